@@ -1,0 +1,189 @@
+"""The two listing feeds, declared as rules. Every job downstream of these rules is shared between them."""
+
+from dataclasses import dataclass, field
+
+from hearthgrid.functions import rental_fields, sale_fields
+from hearthgrid.functions.sphere import is_point
+from hearthgrid.functions.text import Parsed, integer, literal, number
+from hearthgrid.sources.tables import RENTAL_RECORD, SALE_RECORD
+
+CURRENT_SALES = """
+    mls_id bigint, mls_number string, stories int, listing_description string, bedrooms_above int,
+    bedrooms_below int, bedrooms int, bathrooms int, sq_feet_in double, listing_type string,
+    amenities string, price double, property_type string, listing_address string, longitude double,
+    latitude double, ownership_type string, parking string, parking_spaces int, lot_size string,
+    postal_code string, link string, price_change_dt timestamp_ntz, mls_insert_dt timestamp_ntz,
+    scrape_dt timestamp_ntz
+"""
+CURRENT_RENTALS = """
+    rental_id string, price double, listing_description string, sq_feet_in double, avdate timestamp_ntz,
+    link string, rented boolean, smoking string, lease_term string, garage_size string, bedrooms int,
+    den boolean, bathrooms int, cats boolean, dogs boolean, electricity boolean, water boolean, heat boolean,
+    internet boolean, cable boolean, util_check_listing boolean, scrape_dt timestamp_ntz,
+    first_seen_dt timestamp_ntz, longitude double, latitude double
+"""
+POINT_OR_NULLS = {name: f"IF({is_point()}, {name}, NULL)" for name in ("longitude", "latitude")}
+SCRAPE_MIDNIGHT = "CAST(scrape_day AS TIMESTAMP_NTZ)"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """How one feed's raw records become snapshot rows, and those become served rows.
+
+    Attributes:
+        name: 'sale' or 'rental'.
+        table: The input table of raw records.
+        record: The schema of one record as the feed sends it, starting with its id.
+        key: The column that identifies a listing within a day.
+        unwanted: A condition for records that are no home on offer.
+        columns: The snapshot's columns. A record is rejected if any `Parsed` one is bad.
+        required: The columns that may not be null when served, by the reason given.
+        max_lengths: The longest text that the serving schema takes.
+        served: The columns that are narrowed or added when a row is served.
+        serving_schema: The columns and types of the current table.
+        recency: When a served listing last had news.
+        helpers: Values computed once per record for `columns` to share.
+        remarks: Snapshot columns that play no part in telling rows apart.
+        dates_first_sighting: Whether loads keep first_seen_dt, because the feed itself dates nothing.
+        keeps_unknown_keys: Whether snapshots built from JSON name the keys that `record` lacks.
+    """
+
+    name: str
+    table: str
+    record: str
+    key: str
+    unwanted: str
+    columns: dict[str, str | Parsed]
+    required: dict[str, str]
+    max_lengths: dict[str, int]
+    served: dict[str, str]
+    serving_schema: str
+    recency: str
+    helpers: dict[str, str] = field(default_factory=dict)
+    remarks: tuple[str, ...] = ()
+    dates_first_sighting: bool = False
+    keeps_unknown_keys: bool = False
+
+    @property
+    def faults(self) -> dict[str, str]:
+        """Each way in which a record can be unreadable, by the reason given in the quarantine."""
+        return {f"bad_{name}": rule.is_bad for name, rule in self.columns.items() if isinstance(rule, Parsed)}
+
+    @property
+    def values(self) -> dict[str, str]:
+        """The snapshot's columns for a record without faults."""
+        return {name: rule.value if isinstance(rule, Parsed) else rule for name, rule in self.columns.items()}
+
+
+def sale_feed(origin: str, honour_time_marker: bool = False) -> Feed:
+    """The feed of homes for sale on the site at `origin`."""
+    bedrooms = sale_fields.bedrooms("building.bedrooms")
+    return Feed(
+        name="sale",
+        table="sale_listings",
+        record=SALE_RECORD,
+        key="mls_id",
+        unwanted="property.type <=> 'Vacant Land'",
+        columns={
+            "mls_id": "id",
+            "mls_number": "mlsnumber",
+            "stories": number("building.storiestotal"),
+            "listing_description": "publicremarks",
+            "bedrooms_above": bedrooms["bedrooms_above"].value,
+            "bedrooms_below": bedrooms["bedrooms_below"].value,
+            "bedrooms": bedrooms["bedrooms"],
+            "bathrooms": integer("building.bathroomtotal"),
+            "sq_feet_in": sale_fields.floor_area("building.sizeinterior"),
+            "listing_type": "building.type",
+            "amenities": "building.ammenities",
+            "price": sale_fields.RAW_PRICE,
+            "property_type": "property.type",
+            "listing_address": "property.address.addresstext",
+            "longitude": sale_fields.RAW_LONGITUDE,
+            "latitude": sale_fields.RAW_LATITUDE,
+            "ownership_type": "property.ownershiptype",
+            "parking": "property.parkingtype",
+            "parking_spaces": integer("property.parkingspacetotal"),
+            "lot_size": "land.sizetotal",
+            "postal_code": "postalcode",
+            "link": f"concat({literal(origin)}, relativedetailsurl)",
+            "price_change_dt": sale_fields.marked_time("pricechangedateutc", honour_time_marker),
+            "mls_insert_dt": sale_fields.tick_time("inserteddateutc"),
+            "scrape_dt": SCRAPE_MIDNIGHT,
+        },
+        required={"null_id": "mls_id", "null_number": "mls_number"},
+        # The widths of the serving schema's text columns, in characters.
+        max_lengths={
+            "mls_number": 8,
+            "listing_description": 5000,
+            "listing_type": 50,
+            "amenities": 300,
+            "property_type": 50,
+            "listing_address": 200,
+            "ownership_type": 50,
+            "parking": 300,
+            "lot_size": 300,
+            "postal_code": 6,
+            "link": 200,
+        },
+        served={"stories": "int(round(stories))", **POINT_OR_NULLS},
+        serving_schema=CURRENT_SALES,
+        recency="greatest(mls_insert_dt, price_change_dt)",
+    )
+
+
+def rental_feed(origin: str) -> Feed:
+    """The feed of homes for rent on the site at `origin`."""
+    return Feed(
+        name="rental",
+        table="rental_listings",
+        record=RENTAL_RECORD,
+        key="rental_id",
+        unwanted="""coalesce(type IN ('Office Space', 'Parking Spot', 'Storage', 'Shared')
+                             OR avdate = 'No Vacancy', false)""",
+        helpers={"utility_list": rental_fields.utility_list("utilities_included")},
+        columns={
+            "rental_id": rental_fields.unit_id("id", "link"),
+            "user_id": "userid",
+            "listing_type": "type",
+            "neighbourhood": "location",
+            "price": number("price"),
+            "listing_description": "title",
+            "raw_sq_feet": "sq_feet",
+            "sq_feet_in": rental_fields.floor_area("sq_feet"),
+            "avdate": rental_fields.available_date("availability", as_of="scrape_day"),
+            "link": f"concat({literal(origin)}, link)",
+            "rented": "NOT rented <=> 'Not-Rented'",
+            "smoking": "smoking",
+            "lease_term": "lease_term",
+            "garage_size": "garage_size",
+            "bedrooms": rental_fields.bedrooms("bedrooms"),
+            "den": rental_fields.den("den", "bedrooms"),
+            "baths": rental_fields.baths("baths"),
+            "cats": "cats",
+            "dogs": "dogs",
+            **rental_fields.utility_flags("utilities_included", "utility_list"),
+            "longitude": "longitude",
+            "latitude": "latitude",
+            "scrape_dt": SCRAPE_MIDNIGHT,
+        },
+        required={},
+        # The widths of the serving schema's text columns, in characters.
+        max_lengths={
+            "listing_description": 5000,
+            "link": 200,
+            "smoking": 20,
+            "lease_term": 50,
+            "garage_size": 100,
+        },
+        served={"bathrooms": "int(bround(baths))", **POINT_OR_NULLS},
+        serving_schema=CURRENT_RENTALS,
+        recency="first_seen_dt",
+        dates_first_sighting=True,
+        keeps_unknown_keys=True,
+    )
+
+
+SALE = sale_feed("https://sale.example")
+RENTAL = rental_feed("https://rental.example")
+FEEDS = {feed.name: feed for feed in (SALE, RENTAL)}

@@ -1,0 +1,14 @@
+"""From named SQL expressions to DataFrame columns."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Aliased columns for `select`, `groupBy` or `agg`."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
