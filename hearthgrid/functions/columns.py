@@ -12,3 +12,11 @@ def named(**expressions: str) -> list[Column]:
 def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def pinned(expression: str) -> str:
+    """A costly value that is computed once, right where it stands.
+
+    A filter on an ordinary column is pushed down with a copy of its expression. It cannot pass a generator.
+    """
+    return f"explode(array({expression}))"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from hearthgrid.feeds import Feed
-from hearthgrid.functions.columns import named, with_columns
+from hearthgrid.functions.columns import named, pinned, with_columns
 from hearthgrid.functions.text import any_of, names_where
+from hearthgrid.operators.joins import on_all_cores
 
 
 def is_rejected(feed: Feed) -> str:
@@ -14,7 +15,8 @@ def is_rejected(feed: Feed) -> str:
 
 def clean(feed: Feed, raw: DataFrame, *carried: str) -> DataFrame:
     """The snapshot columns of every wanted, readable record, row by row and so usable on a stream."""
-    readable = raw.where(f"NOT {any_of(feed.unwanted, *feed.faults.values())}")
+    judged = with_columns(on_all_cores(raw), _dropped=pinned(any_of(feed.unwanted, *feed.faults.values())))
+    readable = judged.where("NOT _dropped")
     return with_columns(readable, **feed.helpers).select(*named(**feed.values), *carried, "scrape_day")
 
 

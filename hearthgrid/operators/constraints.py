@@ -43,8 +43,9 @@ def accepted(feed: Feed, rows: DataFrame) -> DataFrame:
     """
     keys = [feed.key, "scrape_day"]
     values = [name for name in rows.columns if name not in keys]
-    # Hashing skips nulls, so their positions are hashed as well.
-    content = ", ".join(f"{name}, {name} IS NULL" for name in values)
+    # Hashing skips nulls, so their positions are hashed as well. Using every column twice also makes Spark
+    # generate this step as its own method; merged with the cleaning it is too long for the JVM to compile.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
     marked = rows.where(f"{feed.key} IS NOT NULL").selectExpr(
         "*", f"xxhash64({content}) AS _content", f"{any_of(*_row_violations(feed).values())} AS _violates"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.sphere import is_point
-from hearthgrid.operators.joins import Lookup
+from hearthgrid.operators.joins import Lookup, spread
 from hearthgrid.operators.polygons import SHELL, edge_rows, in_strips, side
 
 _SIDE = side("edge", "_x", "_y")
@@ -54,10 +54,11 @@ class ZoneIndex:
             strip=f"floor(latitude * {self._strips})",
             grid_column=f"floor(longitude * {self._columns})",
         )
-        placed = points.where(is_point()).select(*keys, *cells)
-        met = self._spans.join(placed, ["strip", "grid_column"]).where("_x >= west AND _x < reach")
-        on_outline = f"exists(edges, edge -> {_ON_EDGE})"
-        inside = met.where(f"_x >= east OR ({_RINGS_AT_POINT} = {SHELL} AND NOT {on_outline})")
+        placed = spread(points.where(is_point()).select(*keys, *cells), *keys, "_x", "_y")
+        # Both branches below ask the same of the spans, so that one broadcast or shuffle serves them both.
+        met = self._spans.join(placed, ["strip", "grid_column"]).where("_x >= west AND _x < reach AND east IS NOT NULL")
+        on_outline = f"coalesce(exists(edges, edge -> {_ON_EDGE}), false) <=> true"
+        inside = met.where(f"_x >= east OR ({_RINGS_AT_POINT} = {SHELL} AND NOT ({on_outline}))")
         on_seams = self._surrounded(met.where(f"_x < east AND {on_outline}"), keys)
         return inside.select(*keys, *self.zone).unionByName(on_seams)
 
@@ -67,7 +68,7 @@ class ZoneIndex:
         before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         base = f"strip / {self._strips}"
         edges = with_columns(
-            in_strips(edge_rows(polygons, self.zone), self._strips),
+            spread(in_strips(edge_rows(polygons, self.zone), self._strips), "polygon_id", "strip"),
             after_gap=f"coalesce(west > max(east) OVER ({eastwards} {before}), true)",
         )
         clusters = (

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.text import literal, names_where
 from hearthgrid.operators.containment import ZoneIndex
-from hearthgrid.operators.joins import spread
 from hearthgrid.operators.nearest import NearestIndex
 from hearthgrid.scratch import materialize, side_by_side
 
@@ -146,7 +145,7 @@ class Enricher:
         if self._zones:
             layers = range(1, self._flood_layer + 1)
             masks = named(**{f"_mask_{layer}": f"bit_or(IF(layer = {layer}, bit, 0))" for layer in layers})
-            matches = self._zones.locate(spread(points, *keys), keys)
+            matches = self._zones.locate(points, keys)
             listings = listings.join(matches.groupBy(*keys).agg(*masks), keys, "left")
         if self._stores:
             nearest = self._stores.nearest(points, keys)

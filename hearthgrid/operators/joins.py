@@ -13,6 +13,7 @@ from hearthgrid.sources.folders import Folder
 BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_ROWS = 500_000
 ROWS_PER_SHARD = 100_000
+SMALL_SCAN_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. A large one is left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    """Spread a small scan, which may be a single row group, before costly work. A large one is not shuffled."""
+    if scan.isStreaming or scan._jdf.queryExecution().analyzed().stats().sizeInBytes() > SMALL_SCAN_BYTES:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)

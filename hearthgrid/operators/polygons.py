@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthgrid.functions.columns import named, with_columns
+from hearthgrid.functions.columns import named, pinned, with_columns
 from hearthgrid.functions.geojson import shape_fault, usable_polygons
 
 SHELL = 1
@@ -19,8 +19,7 @@ MARGIN = 1e-9
 
 def parse_shapes(shapes: DataFrame) -> DataFrame:
     """Add the `polygons` of the GeoJSON column `shape`, null where it is unusable."""
-    # Filters cannot be pushed through a generator, so testing the result does not parse the text again.
-    return with_columns(shapes, polygons=f"explode(array({usable_polygons('shape')}))")
+    return with_columns(shapes, polygons=pinned(usable_polygons("shape")))
 
 
 def unusable_shapes(parsed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthgrid.feeds import RENTAL, SALE, Feed
-from hearthgrid.functions.columns import named, with_columns
+from hearthgrid.functions.columns import named, pinned, with_columns
 from hearthgrid.functions.dates import on_days
 from hearthgrid.functions.text import Parsed, any_of, literal, matches
 from hearthgrid.operators.runs import load_days
@@ -39,8 +39,7 @@ def typed_records(feed: Feed, records: DataFrame) -> DataFrame:
             misfits.append(f"{text} IS NOT NULL AND {values[key.lower()]} IS NULL")
         else:
             values[key.lower()] = f"CAST({text} AS {kind.lower()})"
-    # Filters cannot be pushed through a generator, so the JSON is parsed once and not once per rule.
-    parsed = with_columns(records, record=f"explode(array(from_json(raw_json, '{as_text}')))")
+    parsed = with_columns(records, record=pinned(f"from_json(raw_json, '{as_text}')"))
     return parsed.select(*named(**values, is_unfit=any_of(*misfits)), *records.columns)
 
 

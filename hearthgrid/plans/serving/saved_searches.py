@@ -7,7 +7,7 @@ from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.text import all_of
 from hearthgrid.operators.containment import ZoneIndex
 from hearthgrid.operators.enrichment import BAND, OUTSIDE_FLOOD_MAP, Enricher, Surroundings
-from hearthgrid.operators.joins import Lookup, spread
+from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.search import with_newest
 from hearthgrid.plans.feeds.listings import LISTING, Listings, labelled
 from hearthgrid.plans.surroundings.inputs import read_surroundings
@@ -55,7 +55,7 @@ def match_saved_searches(searches: DataFrame, listings: DataFrame, surroundings:
         lambda: Enricher(Surroundings(flood=surroundings.flood, stores=surroundings.stores)),
         lambda: Lookup.of(with_columns(searches.drop("commutes"), bracket=f"explode({brackets})")),
     )
-    located = band_index.locate(spread(listings, *LISTING), LISTING)
+    located = band_index.locate(listings, LISTING)
     described = enricher.enrich(listings, LISTING).join(
         located.groupBy(*LISTING).agg(*named(bands="collect_set(band_id)")), LISTING, "left"
     )

@@ -9,7 +9,6 @@ from hearthgrid.functions.prices import HAS_PRICE_AND_AREA
 from hearthgrid.functions.sphere import EARTH_RADIUS_M
 from hearthgrid.operators.containment import ZoneIndex
 from hearthgrid.operators.enrichment import BAND, Route, Surroundings, band_list, band_name
-from hearthgrid.operators.joins import spread
 from hearthgrid.operators.ranking import summarize
 from hearthgrid.operators.scanlines import fitted_chords, without_overlaps
 from hearthgrid.plans.feeds.listings import LISTING, Listings, latest_of_both_feeds
@@ -63,14 +62,14 @@ def point_in_band_join(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = with_columns(rentals.raw.where("id IS NOT NULL"), load=load_number(loads))
     pins = sightings.groupBy("id", *POINT).agg(*named(**bit_sets))
     days_inside = " + ".join(f"bigint(bit_count(bit_or({name})))" for name in words)
-    matches = index.locate(spread(pins, "id", *POINT), ["id", *words])
+    matches = index.locate(pins, ["id", *words])
     return matches.groupBy("id", *BAND).agg(*named(days_inside=days_inside))
 
 
 def band_nesting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each band nests in the next larger one, by counting the homes lost and gained between them."""
     bands = materialize(band_polygons(spark, data_dir))
-    locations = spread(read_table(spark, data_dir, RENTAL.table).select(*POINT).distinct(), *POINT)
+    locations = read_table(spark, data_dir, RENTAL.table).select(*POINT).distinct()
     # Most locations share their set of cutoffs with many others, so the sets are counted first.
     patterns = (
         ZoneIndex(bands, BAND)
