@@ -126,7 +126,7 @@ def sale_feed(origin: str, honour_time_marker: bool = False) -> Feed:
             "postal_code": 6,
             "link": 200,
         },
-        served={"stories": "int(round(stories))", **POINT_OR_NULLS},
+        served={"stories": "try_cast(round(stories) AS INT)", **POINT_OR_NULLS},
         serving_schema=CURRENT_SALES,
         recency="greatest(mls_insert_dt, price_change_dt)",
     )
@@ -176,7 +176,7 @@ def rental_feed(origin: str) -> Feed:
             "lease_term": 50,
             "garage_size": 100,
         },
-        served={"bathrooms": "int(bround(baths))", **POINT_OR_NULLS},
+        served={"bathrooms": "try_cast(bround(baths) AS INT)", **POINT_OR_NULLS},
         serving_schema=CURRENT_RENTALS,
         recency="first_seen_dt",
         dates_first_sighting=True,

@@ -24,7 +24,7 @@ def bedrooms(text: str) -> dict[str, Parsed]:
     return {
         "bedrooms_above": Parsed(above, is_bad),
         "bedrooms_below": Parsed(below, is_bad),
-        "bedrooms": Parsed(f"{above} + {below}", is_bad),
+        "bedrooms": Parsed(f"try_add({above}, {below})", is_bad),
     }
 
 

@@ -16,6 +16,7 @@ class Parsed:
     """A value read from text. `value` holds only where `is_bad`, which is never null, is false.
 
     Keeping the two apart lets a job filter on `is_bad` and then convert without matching a second time.
+    Spark may still evaluate `value` on bad text when it reorders filters, so it must never raise.
     """
 
     value: str

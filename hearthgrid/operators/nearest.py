@@ -8,7 +8,7 @@ point grows with the logarithm of the targets, whether it stands among them or a
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.columns import named, with_columns
@@ -84,8 +84,9 @@ class NearestIndex:
         found = found.select(*keys, *named(distance_m=_DISTANCE), "target")
         if within_m < math.inf:
             found = found.where(f"distance_m <= {within_m}")
-        nearness: Column = F.expr("floor(distance_m * 100 + 0.5)" if whole_cm else "distance_m")
-        return top_rows(found, keys, [nearness, *self._tie_break], self._count)
+        nearness = F.expr("floor(distance_m * 100 + 0.5)" if whole_cm else "distance_m")
+        ranked = top_rows(found, keys, [nearness, *self._tie_break], self._count)
+        return ranked.select(*keys, "position", "distance_m", "target")
 
     def _pyramid(self, sites: DataFrame) -> DataFrame:
         """Every occupied cell of every depth, with the box around its targets and one of them."""

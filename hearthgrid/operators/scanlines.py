@@ -14,6 +14,8 @@ from hearthgrid.operators.polygons import SHELL, edge_rows, x_at
 
 # An edge that runs this many times further than it rises would be badly sampled by evenly spaced lines.
 FLAT_SLOPE = 4
+# A chord no longer than this, in degrees, is rounding error between two edges that run together.
+NO_WIDTH = 1e-12
 
 
 def even_chords(polygons: DataFrame, zone: Sequence[str], lines_per_degree: int) -> DataFrame:
@@ -56,11 +58,11 @@ def _chords(lines: DataFrame, zone: Sequence[str]) -> DataFrame:
     )
     eastwards = f"OVER (PARTITION BY {', '.join(zone)}, polygon_id, y ORDER BY west)"
     spans = with_columns(crossings, east=f"lead(west) {eastwards}", rings=f"bit_xor(token) {eastwards}")
-    return spans.where(f"rings = {SHELL} AND west < east").select(*zone, "y", "height", "west", "east")
+    return spans.where(f"rings = {SHELL} AND east - west > {NO_WIDTH}").select(*zone, "y", "height", "west", "east")
 
 
 def without_overlaps(chords: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Trim the chords of each group and line so that no ground is counted twice."""
     passed = f"""max(east) OVER (PARTITION BY {", ".join(keys)}, y ORDER BY west
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    return with_columns(chords, west=f"greatest(west, {passed})").where("west < east")
+    return with_columns(chords, west=f"greatest(west, {passed})").where(f"east - west > {NO_WIDTH}")

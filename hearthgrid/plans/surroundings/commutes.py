@@ -10,7 +10,7 @@ from hearthgrid.functions.sphere import EARTH_RADIUS_M
 from hearthgrid.operators.containment import ZoneIndex
 from hearthgrid.operators.enrichment import BAND, Route, Surroundings, band_list, band_name
 from hearthgrid.operators.ranking import summarize
-from hearthgrid.operators.scanlines import fitted_chords, without_overlaps
+from hearthgrid.operators.scanlines import NO_WIDTH, fitted_chords, without_overlaps
 from hearthgrid.plans.feeds.listings import LISTING, Listings, latest_of_both_feeds
 from hearthgrid.plans.surroundings.inputs import band_polygons, prepare_enrichment
 from hearthgrid.scratch import materialize, side_by_side
@@ -100,8 +100,9 @@ def commute_overlap_area(spark: SparkSession, data_dir: str, slabs_per_degree: i
         return rows.alias("a").join(rows.alias("b"), keys).where("a.place_name < b.place_name")
 
     pair = named(place_a="a.place_name", place_b="b.place_name")
-    width = "greatest(least(a.east, b.east) - greatest(a.west, b.west), 0)"
+    width = "least(a.east, b.east) - greatest(a.west, b.west)"
     area = f"sum(radians({width}) * cos(radians(y)) * radians(a.height)) * {(EARTH_RADIUS_M / 1000) ** 2}D"
-    overlaps = of_two_places(materialize(chords), [*shared, "y"]).groupBy(*shared, *pair).agg(*named(overlap_km2=area))
+    common = of_two_places(materialize(chords), [*shared, "y"]).where(f"{width} > {NO_WIDTH}")
+    overlaps = common.groupBy(*shared, *pair).agg(*named(overlap_km2=area))
     pairs = of_two_places(bands.select(*BAND).distinct(), shared).select(*shared, *pair)
     return pairs.join(overlaps, pairs.columns, "left").fillna(0, "overlap_km2")

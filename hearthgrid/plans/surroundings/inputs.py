@@ -12,10 +12,12 @@ from hearthgrid.sources.tables import read_table
 
 
 def band_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable polygon of every commute band, as nested arrays."""
     return polygon_rows(read_table(spark, data_dir, "isochrones"), BAND)
 
 
 def flood_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable polygon of every flood scenario, as nested arrays."""
     return polygon_rows(read_table(spark, data_dir, "flood_features"), ["return_period"])
 
 

@@ -1,8 +1,8 @@
--- uses: distinct_stores
+-- uses: store_points
 WITH RECURSIVE entries AS (
     SELECT *, row_number() OVER (ORDER BY name, store_lon, store_lat) AS entry,
         nullif(upper(trim(regexp_replace(name, '[ \t\r\n]+', ' ', 'g'), ' ')), '') AS name_key
-    FROM distinct_stores
+    FROM store_points
 ), links AS (
     SELECT a.entry AS one, b.entry AS other
     FROM entries AS a JOIN entries AS b USING (name_key)
