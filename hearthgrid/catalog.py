@@ -1,28 +1,128 @@
-"""Finding the library's queries by name."""
+"""The library's queries by name, for the command line and the tests."""
 
-import importlib
-import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthgrid import plans, streaming
+from hearthgrid.plans.archive import backfill, inspection, packing
+from hearthgrid.plans.crawl import paging, tiling
+from hearthgrid.plans.feeds import current, fields, snapshots, validation
+from hearthgrid.plans.flood import loading, risk, shapes
+from hearthgrid.plans.history import changes, ledgers, relisting, rentals
+from hearthgrid.plans.market import sketches, summaries, value
+from hearthgrid.plans.models import estimates, segments
+from hearthgrid.plans.serving import daily, reports, saved_searches, searches, views, wide
+from hearthgrid.plans.streets import isochrones, network, travel
+from hearthgrid.plans.surroundings import band_geometry, bands, commutes, stores
+from hearthgrid.streaming import alerts, ingest, prices, sessions, unpacking
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-
-def _is_query(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+_QUERIES: tuple[Query, ...] = (
+    # Cleaning and loading the feeds
+    fields.sale_building_fields,
+    fields.sale_listing_times,
+    fields.rental_id_and_availability,
+    fields.rental_rooms_and_area,
+    fields.rental_terms,
+    fields.listing_scope,
+    snapshots.sale_daily_snapshots,
+    snapshots.rental_daily_snapshots,
+    snapshots.snapshot_catch_up,
+    validation.sale_constraint_check,
+    validation.rental_constraint_check,
+    validation.feed_load_audit,
+    current.sale_current_load,
+    current.rental_current_load,
+    # The page archive
+    packing.sale_page_archive,
+    packing.rental_page_archive,
+    inspection.archive_page_scan,
+    inspection.archive_day_list,
+    inspection.archive_key_drift,
+    backfill.sale_archive_backfill,
+    backfill.rental_archive_backfill,
+    # Planning and checking crawls
+    paging.page_price_manifest,
+    paging.price_cursor_plan,
+    tiling.grid_tile_counts,
+    tiling.tile_refinement,
+    tiling.tile_saturation,
+    # Commute bands and stores
+    bands.isochrone_table_load,
+    bands.isochrone_request_plan,
+    commutes.commute_bands,
+    commutes.price_by_commute_band,
+    commutes.point_in_band_join,
+    band_geometry.band_nesting_audit,
+    band_geometry.commute_overlap_area,
+    stores.store_table_load,
+    stores.nearest_store,
+    stores.store_catchments,
+    stores.stores_within_walk,
+    stores.store_duplicate_groups,
+    # The flood map
+    loading.flood_map_load,
+    risk.listing_flood_risk,
+    risk.flood_exposure,
+    shapes.flood_connected_zones,
+    shapes.flood_zone_outlines,
+    shapes.flood_cover_by_cell,
+    shapes.flood_shape_simplify,
+    # Searches, reports and the daily runs
+    wide.sale_wide_refresh,
+    wide.rental_wide_refresh,
+    wide.wide_incremental_refresh,
+    searches.search_sale_commuter,
+    searches.search_sale_compact,
+    searches.search_sale_premium,
+    searches.search_rental,
+    searches.search_near_misses,
+    searches.search_daily_changes,
+    saved_searches.saved_search_matches,
+    views.serving_views_setup,
+    reports.candidate_html_reports,
+    daily.sale_daily_run,
+    daily.rental_daily_run,
+    # History
+    changes.sale_daily_changes,
+    changes.sale_price_cuts,
+    relisting.relisting_chains,
+    ledgers.sale_price_history,
+    ledgers.sale_master_upsert,
+    rentals.first_seen_backfill,
+    rentals.rental_time_on_market,
+    # The market
+    summaries.market_rollup,
+    summaries.rent_to_price,
+    summaries.landlord_portfolios,
+    value.sale_comparables,
+    value.best_value_frontier,
+    sketches.price_quantiles_approx,
+    sketches.distinct_listings_approx,
+    # Streets
+    network.map_clip_to_box,
+    network.street_network_islands,
+    travel.drive_time_to_places,
+    travel.street_distance_to_store,
+    isochrones.isochrone_build,
+    # Models
+    estimates.sale_price_model,
+    estimates.rent_model,
+    estimates.rental_area_impute,
+    estimates.sale_type_classifier,
+    estimates.rental_delisting_model,
+    segments.market_segments,
+    # Streams
+    ingest.stream_sale_ingest,
+    ingest.stream_rental_first_seen,
+    alerts.stream_search_alerts,
+    prices.stream_price_changes,
+    sessions.stream_crawl_sessions,
+    unpacking.stream_archive_unpack,
+)
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function that turns just `(spark, data_dir)` into a DataFrame."""
-    found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            found |= {name: query for name, query in functions if not name.startswith("_") and _is_query(query)}
-    return dict(sorted(found.items()))
+    """Each query takes a session and the folder of input tables, and returns a DataFrame."""
+    return {query.__name__: query for query in _QUERIES}

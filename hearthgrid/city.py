@@ -4,7 +4,7 @@ The jobs take all of these as arguments; copy this module to describe another ci
 """
 
 from hearthgrid.feeds import RENTAL, SALE
-from hearthgrid.operators.enrichment import Route
+from hearthgrid.operators.routes import Route
 from hearthgrid.operators.search import Search
 from hearthgrid.operators.tiles import Box, Grid
 

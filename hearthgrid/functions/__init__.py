@@ -1,5 +1,5 @@
-"""Column expressions, written as Spark SQL text.
+"""Column expressions. All of them are made of Spark's built-in functions, so no Python runs per row.
 
-Each helper takes and returns SQL expressions, so the same rule serves `selectExpr`, `where`, a view or a
-saved search, and a long expression reaches the JVM in one call. All of them use built-in functions only.
+Building an expression costs a call into the JVM for every operator. Columns are immutable and belong to no session,
+so throughout the library the long ones are cached.
 """

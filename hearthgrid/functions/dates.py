@@ -1,34 +1,48 @@
-"""Calendar rules. None of them reads the clock or the session's time zone."""
+"""Calendar rules. None of them reads the clock or the session's time zone.
+
+A feed's `loads` are the days on which it was crawled, in order. A day without a crawl is no gap between loads.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-LANDED_LATE = "CAST(landed_at AS DATE) > scrape_day"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def midnight(day: Column) -> Column:
+    return day.cast("timestamp_ntz")
+
+
+def landed_late() -> Column:
+    """Whether a row arrived on a later date than it was crawled."""
+    return F.col("landed_at").cast("date") > F.col("scrape_day")
 
 
-def day_array(days: Sequence[date]) -> str:
-    return "CAST(array(" + ", ".join(f"DATE'{day}'" for day in days) + ") AS array<date>)"
+def day_array(days: Sequence[date]) -> Column:
+    return F.lit(list(map(str, days))).cast("array<date>")
 
 
-def on_days(days: Sequence[date]) -> str:
-    """A filter on scrape_day that reaches the scan."""
-    return "scrape_day IN (" + ", ".join(f"DATE'{day}'" for day in days) + ")" if days else "false"
+def on_days(days: Sequence[date]) -> Column:
+    """A condition on scrape_day that reaches the scan."""
+    return F.col("scrape_day").isin(list(days))
 
 
-def load_number(loads: Sequence[date]) -> str:
-    """A row's place among a feed's loads, from 1. Days without a load leave no gap."""
-    return f"int(array_position({day_array(loads)}, scrape_day))"
+def load_number(loads: Sequence[date]) -> Column:
+    """The place of a row's scrape_day among the loads, from 1."""
+    return F.array_position(day_array(loads), F.col("scrape_day")).cast("int")
 
 
-def next_load(loads: Sequence[date], day: str = "scrape_day") -> str:
-    """The day of the load after `day`, or null for the latest."""
-    return f"get({day_array(loads)}, int(array_position({day_array(loads)}, {day})))"
+def next_load(loads: Sequence[date]) -> Column:
+    """The day of the load after a row's scrape_day, or null for the latest."""
+    return F.get(day_array(loads), load_number(loads))
 
 
-def service_date(as_of: str, wants_weekday: str) -> str:
+def service_date(as_of: Column, wants_weekday: Column) -> Column:
     """The day to ask a router about: a week ahead, moved on to the kind of day that the trip is made on."""
-    ahead = f"date_add({as_of}, 7)"
-    is_weekday = f"(weekday({ahead}) < 5)"
-    return f"""CASE WHEN {wants_weekday} = {is_weekday} THEN {ahead}
-                    WHEN {wants_weekday} THEN next_day({ahead}, 'Monday')
-                    WHEN NOT {wants_weekday} THEN next_day({ahead}, 'Saturday') END"""
+    ahead = F.date_add(as_of, 7)
+    return (
+        F.when(wants_weekday == (F.weekday(ahead) < 5), ahead)
+        .when(wants_weekday, F.next_day(ahead, "Monday"))
+        .when(~wants_weekday, F.next_day(ahead, "Saturday"))
+    )

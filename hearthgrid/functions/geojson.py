@@ -1,41 +1,62 @@
 """GeoJSON polygons as nested arrays: polygons, their rings (shell first), positions, two coordinates."""
 
-from hearthgrid.functions.text import STRICT_JSON, json_object, whole_json
+from functools import cache
 
-POLYGONS = "array<array<array<array<double>>>>"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from hearthgrid.functions.sphere import is_point
+from hearthgrid.functions.text import json_object, whole_json
+
+RINGS = "array<array<array<double>>>"
+POLYGONS = f"array<{RINGS}>"
+
+
+def geometry_type(shape: Column) -> Column:
+    return F.get_json_object(shape, "$.type")
 
-def usable_polygons(shape: str) -> str:
-    """The polygons of a Polygon or MultiPolygon, or null unless all its rings are closed and on the globe."""
-    geometry = whole_json(shape, "struct<type: string, coordinates: string>")
-    nested = """CASE geometry.type WHEN 'MultiPolygon' THEN geometry.coordinates
-                                   WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']') END"""
-    on_globe = "abs(get(position, 0)) <= 180 AND abs(get(position, 1)) <= 90"
-    is_ring = f"size(ring) >= 4 AND ring[0] = element_at(ring, -1) AND forall(ring, position -> {on_globe})"
-    is_usable = f"size(found) > 0 AND forall(found, rings -> size(rings) > 0 AND forall(rings, ring -> {is_ring}))"
-    # transform over a one-element array names a value, so that the text is parsed only once.
-    parsed = f"transform(array({geometry}), geometry -> from_json({nested}, '{POLYGONS}', {STRICT_JSON}))"
-    return f"transform({parsed}, found -> IF({is_usable}, found, NULL))[0]"
-
-
-def shape_fault(shape: str) -> str:
-    """Why a shape that `usable_polygons` turned down is of no use."""
-    return f"""CASE WHEN {json_object(shape)} IS NULL THEN 'no_geometry'
-                    WHEN get_json_object({shape}, '$.type') IN ('Polygon', 'MultiPolygon') THEN 'bad_rings'
-                    ELSE 'not_a_polygon' END"""
 
+def _is_ring(ring: Column) -> Column:
+    on_globe = F.forall(ring, lambda position: is_point(F.get(position, 0), F.get(position, 1)))
+    return (F.size(ring) >= 4) & (ring[0] == F.element_at(ring, -1)) & on_globe
 
-def as_geojson(geometry_type: str, coordinates: str) -> str:
-    return f"to_json(named_struct('type', '{geometry_type}', 'coordinates', {coordinates}))"
 
+def _if_usable(polygons: Column) -> Column:
+    have_rings = F.forall(polygons, lambda rings: (F.size(rings) > 0) & F.forall(rings, _is_ring))
+    return F.when((F.size(polygons) > 0) & have_rings, polygons)
 
-def bounds(rings: str) -> dict[str, str]:
-    """Aggregates for the box around a group of polygons."""
-    longitudes = f"transform(flatten({rings}), position -> position[0])"
-    latitudes = f"transform(flatten({rings}), position -> position[1])"
-    return {
-        "west": f"min(array_min({longitudes}))",
-        "south": f"min(array_min({latitudes}))",
-        "east": f"max(array_max({longitudes}))",
-        "north": f"max(array_max({latitudes}))",
-    }
+
+@cache
+def usable_polygons(column: str) -> Column:
+    """The polygons of a Polygon or MultiPolygon, or null unless all its rings are closed and on the globe."""
+    shape = F.col(column)
+    kind = geometry_type(shape)
+    one = F.array(whole_json(shape, f"struct<coordinates: {RINGS}>")["coordinates"])
+    several = whole_json(shape, f"struct<coordinates: {POLYGONS}>")["coordinates"]
+    polygons = F.when(kind == "Polygon", one).when(kind == "MultiPolygon", several)
+    return F.transform(F.array(polygons), _if_usable)[0]
+
+
+def shape_fault(shape: Column) -> Column:
+    """Why a shape that `usable_polygons` turned down is of no use."""
+    return (
+        F.when(json_object(shape).isNull(), "no_geometry")
+        .when(geometry_type(shape).isin("Polygon", "MultiPolygon"), "bad_rings")
+        .otherwise("not_a_polygon")
+    )
+
+
+def as_geojson(kind: str, coordinates: Column) -> Column:
+    return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
+
+
+def bounds(rings: Column | str) -> list[Column]:
+    """Aggregates for the box around a group of polygons: west, south, east and north."""
+    longitudes = F.transform(F.flatten(rings), lambda position: position[0])
+    latitudes = F.transform(F.flatten(rings), lambda position: position[1])
+    return [
+        F.min(F.array_min(longitudes)).alias("west"),
+        F.min(F.array_min(latitudes)).alias("south"),
+        F.max(F.array_max(longitudes)).alias("east"),
+        F.max(F.array_max(latitudes)).alias("north"),
+    ]

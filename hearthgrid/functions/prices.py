@@ -1,9 +1,18 @@
 """What counts as a price."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Anything below these is a placeholder, such as the price of 1 on a home sold by auction.
 LEAST_SALE_PRICE = 10_000
 LEAST_RENT = 100
 
-HAS_PRICE_AND_AREA = "price > 0 AND sq_feet_in > 0"
-PRICE_PER_SQ_FOOT = f"""(sum(IF({HAS_PRICE_AND_AREA}, price, NULL))
-                         / sum(IF({HAS_PRICE_AND_AREA}, sq_feet_in, NULL)))"""
+
+def has_price_and_area() -> Column:
+    return (F.col("price") > 0) & (F.col("sq_feet_in") > 0)
+
+
+def overall_price_per_sq_foot() -> Column:
+    """An aggregate: total price over total floor area, of the listings that state both."""
+    states_both = has_price_and_area()
+    return F.sum(F.when(states_both, F.col("price"))) / F.sum(F.when(states_both, F.col("sq_feet_in")))

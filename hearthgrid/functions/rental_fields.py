@@ -1,22 +1,12 @@
 """The free-text fields of the rental feed as typed values."""
 
-from hearthgrid.functions.text import INTEGER, NUMBER, Parsed, literal, matches, whole_json
-
-# Month names with their lengths in a common year; the feed's dates carry no year.
-MONTH_DAYS = {
-    "january": 31,
-    "february": 28,
-    "march": 31,
-    "april": 30,
-    "may": 31,
-    "june": 30,
-    "july": 31,
-    "august": 31,
-    "september": 30,
-    "october": 31,
-    "november": 30,
-    "december": 31,
-}
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hearthgrid.functions.dates import midnight
+from hearthgrid.functions.logic import is_true
+from hearthgrid.functions.text import INTEGER, NUMBER, Parsed, matches, whole_json
+
 # Flag columns, and the wording in which the feed lists each included utility.
 UTILITIES = {
     "electricity": "Electricity",
@@ -26,75 +16,70 @@ UTILITIES = {
     "cable": "Cable",
     "util_check_listing": "See Full Description",
 }
+DEN_SUFFIX = " + Den"
+# The feed's dates carry no year. They are read in one without a leap day, so 'February 29' is never a date.
+COMMON_YEAR = 2001
 
 
-def unit_id(ad_id: str, link: str) -> Parsed:
+def unit_id(ad_id: Column, link: Column) -> Parsed:
     """One unit's id. A building's units share the ad id and differ in the '_<n>' that ends their links."""
-    tail = f"substring_index({link}, '/', -1)"
-    is_readable = f"contains({link}, '/') AND {matches(tail, '[0-9]*(?:_[0-9]*)?')}"
-    return Parsed(
-        value=f"IF(contains({tail}, '_'), {tail}, concat({ad_id}, '_0'))",
-        is_bad=f"({ad_id} IS NULL OR NOT coalesce({is_readable}, false))",
-    )
+    tail = F.substring_index(link, "/", -1)
+    is_readable = ad_id.isNotNull() & link.contains("/") & matches(tail, "[0-9]*(?:_[0-9]*)?")
+    first_unit = F.concat(ad_id.cast("string"), F.lit("_0"))
+    return Parsed(F.when(tail.contains("_"), tail).otherwise(first_unit), is_bad=~is_true(is_readable))
 
 
-def available_date(text: str, as_of: str) -> str:
+def available_date(text: Column, as_of: Column) -> Column:
     """Midnight of the day a unit is free: `as_of` for 'Immediate', or the next 'April 1' from then on."""
-    names = ", ".join(map(literal, MONTH_DAYS))
-    lengths = ", ".join(map(str, MONTH_DAYS.values()))
-    is_dated = matches(text, f"(?i)(?:{'|'.join(MONTH_DAYS)}) +[0-9]{{1,2}}")
-    month = f"int(array_position(array({names}), lower(substring_index({text}, ' ', 1))))"
-    day = f"try_cast(substring_index({text}, ' ', -1) AS INT)"
-    real_day = f"IF({day} >= 1 AND {day} <= get(array({lengths}), {month} - 1), {day}, NULL)"
-    has_passed = f"{month} * 100 + {real_day} < month({as_of}) * 100 + day({as_of})"
-    return f"""CAST(CASE WHEN {text} = 'Immediate' THEN {as_of}
-                         WHEN {is_dated} THEN make_date(year({as_of}) + int({has_passed}), {month}, {real_day})
-                    END AS TIMESTAMP_NTZ)"""
-
-
-def floor_area(text: str) -> str:
+    named = F.try_to_date(F.concat(F.lit(f"{COMMON_YEAR} "), F.regexp_replace(text, " +", " ")), "yyyy MMMM d")
+    has_passed = F.add_months(named, 12 * (F.year(as_of) - COMMON_YEAR)) < as_of
+    upcoming = F.add_months(named, 12 * (F.year(as_of) - COMMON_YEAR + has_passed.cast("int")))
+    return midnight(F.when(text == "Immediate", as_of).when(matches(text, "[A-Za-z]+ +[0-9]{1,2}"), upcoming))
+
+
+def floor_area(text: Column) -> Column:
     """Square feet, from text such as '~1,200 sq. ft.'. Open-ended areas and a bare 0 mean unknown."""
-    digits = f"regexp_replace({text}, '[A-Za-z ,.~<>]', '')"
-    is_known = f"NOT {text} RLIKE '(?i)plus' AND {digits} <> '0' AND {matches(digits, INTEGER)}"
-    return f"IF({is_known}, double(try_cast({digits} AS INT)), NULL)"
+    digits = F.regexp_replace(text, "[A-Za-z ,.~<>]", "")
+    is_known = ~text.rlike("(?i)plus") & matches(digits, rf"(?!0\z){INTEGER}")
+    return F.when(is_known, digits.try_cast("int").cast("double"))
 
 
-def bedrooms(text: str) -> Parsed:
+def bedrooms(text: Column) -> Parsed:
     """Bedrooms, not counting a den. A bachelor suite has none."""
-    count = f"replace({text}, ' + Den', '')"
+    count = F.replace(text, F.lit(DEN_SUFFIX))
     return Parsed(
-        value=f"""CASE WHEN {count} IN ('bachelor', 'none') THEN 0
-                       WHEN {count} <> '' THEN try_cast({count} AS INT) END""",
-        is_bad=f"coalesce(NOT {matches(count, f'|bachelor|none|{INTEGER}')}, true)",
+        F.when(count.isin("bachelor", "none"), 0).when(count != "", count.try_cast("int")),
+        is_bad=~is_true(matches(count, f"|bachelor|none|{INTEGER}")),
     )
 
 
-def den(text: str, bedroom_text: str) -> Parsed:
+def den(text: Column, bedroom_text: Column) -> Parsed:
     """Whether there is a den, which landlords state in either of two fields."""
-    has_den = f"coalesce(contains({bedroom_text}, ' + Den') OR {text} = 'Yes', false)"
-    return Parsed(
-        value=f"CASE WHEN {has_den} THEN true WHEN {text} IS NOT NULL THEN false END",
-        is_bad=f"coalesce(NOT {has_den} AND {text} NOT IN ('No', ''), false)",
-    )
+    has_den = is_true(bedroom_text.contains(DEN_SUFFIX) | (text == "Yes"))
+    return Parsed(F.when(has_den | text.isNotNull(), has_den), is_bad=is_true(~has_den & ~text.isin("No", "")))
 
 
-def baths(text: str) -> Parsed:
+def baths(text: Column) -> Parsed:
     """Bathrooms, halves included."""
     return Parsed(
-        value=f"IF({text} IN ('none', ''), NULL, try_cast({text} AS DOUBLE))",
-        is_bad=f"coalesce(NOT {matches(text, f'|none|{NUMBER}')}, false)",
+        F.when(~text.isin("none", ""), text.try_cast("double")),
+        is_bad=is_true(~matches(text, f"|none|{NUMBER}")),
     )
 
 
-def utility_list(text: str) -> str:
+def utility_list(text: Column) -> Column:
     """The included utilities as an array if the feed sent a JSON array, otherwise null."""
-    return rf"IF({text} RLIKE r'^\s*\[', {whole_json(text, 'array<string>')}, NULL)"
+    # Nearly every list is a few plain words, which are picked out far faster than a JSON parser starts up.
+    word = '"[A-Za-z ]*"'
+    is_plain_list = matches(text, rf"\[(?:{word}(?:, ?{word}){{0,20}})?\]")
+    words = F.regexp_extract_all(text, F.lit('"([^"]*)"'))
+    return F.when(is_plain_list, words).when(text.rlike(r"^\s*\["), whole_json(text, "array<string>"))
 
 
-def utility_flags(text: str, as_list: str) -> dict[str, str]:
+def utility_flags(text: Column, as_list: Column) -> dict[str, Column]:
     """One never-null flag per utility: a whole element of the list, or else a part of the plain text."""
+    is_list = as_list.isNotNull()
     return {
-        flag: f"""coalesce(IF({as_list} IS NULL, contains({text}, {literal(name)}),
-                              array_contains({as_list}, {literal(name)})), false)"""
+        flag: is_true(F.when(is_list, F.array_contains(as_list, name)).otherwise(text.contains(name)))
         for flag, name in UTILITIES.items()
     }

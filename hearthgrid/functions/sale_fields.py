@@ -1,10 +1,10 @@
 """The free-text fields of the sale feed as typed values."""
 
-from hearthgrid.functions.text import INTEGER, NUMBER, Parsed, matches, number
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-RAW_PRICE = number("property.priceunformattedvalue")
-RAW_LONGITUDE = number("property.address.longitude")
-RAW_LATITUDE = number("property.address.latitude")
+from hearthgrid.functions.logic import is_true
+from hearthgrid.functions.text import INTEGER, NUMBER, Parsed, matches, number
 
 SQ_FEET_PER_M2 = 10.7639
 TICKS_PER_MICROSECOND = 10
@@ -12,63 +12,67 @@ LAST_TICK_OF_YEAR_9999 = 3_155_378_975_999_999_999
 MARKED_TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]"
 
 
-def bedrooms(text: str) -> dict[str, Parsed]:
+def raw_price() -> Parsed:
+    """The asking price of a raw record."""
+    return number(F.col("property.priceunformattedvalue"))
+
+
+def raw_coordinate(name: str) -> Parsed:
+    """The 'longitude' or 'latitude' of a raw record."""
+    return number(F.col(f"property.address.{name}"))
+
+
+def bedrooms(text: Column) -> tuple[Parsed, Parsed, Parsed]:
     """Bedrooms above grade, below grade and in all. '3 + 1' has both, '2' is all above, 'Studio' is zero."""
-    is_split = f"contains({text}, ' + ')"
-    is_bad = f"coalesce({is_split} AND NOT {matches(text, f'{INTEGER} [+] {INTEGER}')}, false)"
-    above = f"""CASE WHEN {is_split} THEN try_cast(substring_index({text}, ' + ', 1) AS INT)
-                     WHEN {matches(text, INTEGER)} THEN try_cast({text} AS INT)
-                     WHEN {text} IS NOT NULL THEN 0 END"""
-    below = f"""CASE WHEN {is_split} THEN try_cast(substring_index({text}, ' + ', -1) AS INT)
-                     WHEN {text} IS NOT NULL THEN 0 END"""
-    return {
-        "bedrooms_above": Parsed(above, is_bad),
-        "bedrooms_below": Parsed(below, is_bad),
-        "bedrooms": Parsed(f"try_add({above}, {below})", is_bad),
-    }
-
-
-def floor_area(text: str) -> Parsed:
-    """Square feet, from text such as '1200 sqft' or '98.5 m2'."""
-    is_metric = f"contains({text}, 'm2')"
-    amount = f"replace({text}, IF({is_metric}, ' m2', ' sqft'), '')"
-    return Parsed(
-        value=f"{number(amount).value} * IF({is_metric}, {SQ_FEET_PER_M2}D, 1D)",
-        is_bad=f"coalesce({text} <> '' AND NOT {matches(amount, NUMBER)}, false)",
+    is_split = text.contains(" + ")
+    is_bad = is_true(is_split & ~matches(text, f"{INTEGER} [+] {INTEGER}"))
+    above = (
+        F.when(is_split, F.substring_index(text, " + ", 1).try_cast("int"))
+        .when(matches(text, INTEGER), text.try_cast("int"))
+        .when(text.isNotNull(), 0)
     )
+    below = F.when(is_split, F.substring_index(text, " + ", -1).try_cast("int")).when(text.isNotNull(), 0)
+    return Parsed(above, is_bad), Parsed(below, is_bad), Parsed(F.try_add(above, below), is_bad)
+
+
+def floor_area(text: Column) -> Parsed:
+    """Square feet, from text such as '1200 sqft' or '98.5 m2'."""
+    is_stated, is_metric = text != "", text.contains("m2")
+    amount = F.replace(text, F.when(is_metric, " m2").otherwise(" sqft"))
+    sq_feet = amount.try_cast("double") * F.when(is_metric, SQ_FEET_PER_M2).otherwise(1.0)
+    return Parsed(F.when(is_stated, sq_feet), is_bad=is_true(is_stated & ~matches(amount, NUMBER)))
 
 
-def marked_time(text: str, honour_marker: bool = False) -> Parsed:
+def marked_time(text: Column, honour_marker: bool = False) -> Parsed:
     """A time such as '2024-02-17 03:04:05 PM'.
 
     The feed puts the marker after 24-hour times too, so it is ignored unless asked for.
     """
-    value = f"try_cast(substring({text}, 1, 19) AS TIMESTAMP_NTZ)"
-    is_bad = f"({text} IS NOT NULL AND (NOT {matches(text, MARKED_TIME)} OR {value} IS NULL))"
+    time = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    is_bad = text.isNotNull() & (~matches(text, MARKED_TIME) | time.isNull())
     if honour_marker:
-        marker = f"upper(right({text}, 2))"
-        shift = f"""CASE WHEN {marker} = 'PM' AND hour({value}) < 12 THEN 12
-                         WHEN {marker} = 'AM' AND hour({value}) = 12 THEN -12 ELSE 0 END"""
-        value = f"timestampadd(HOUR, {shift}, {value})"
-    return Parsed(value, is_bad)
+        is_afternoon, hour = text.rlike("(?i)pm$"), F.hour(time)
+        shift = F.when(is_afternoon & (hour < 12), 12).when(~is_afternoon & (hour == 12), -12).otherwise(0)
+        time = F.timestamp_add("HOUR", shift, time)
+    return Parsed(time, is_bad)
 
 
-def tick_time(text: str) -> Parsed:
+def tick_time(text: Column) -> Parsed:
     """A time given as 100 ns ticks since the start of year 1."""
-    ticks = f"try_cast({text} AS BIGINT)"
-    in_range = f"({ticks} >= 0 AND {ticks} <= {LAST_TICK_OF_YEAR_9999})"
-    microseconds = f"IF({in_range}, {ticks} div {TICKS_PER_MICROSECOND}, NULL)"
+    ticks = text.try_cast("bigint")
+    in_range = ticks.between(0, LAST_TICK_OF_YEAR_9999)
+    microseconds = F.when(in_range, F.call_function("div", ticks, F.lit(TICKS_PER_MICROSECOND)))
     return Parsed(
-        value=f"timestampadd(MICROSECOND, {microseconds}, TIMESTAMP_NTZ'0001-01-01 00:00:00')",
-        is_bad=f"({text} IS NOT NULL AND NOT coalesce({matches(text, '[0-9]+')} AND {in_range}, false))",
+        F.timestamp_add("MICROSECOND", microseconds, F.lit("0001-01-01").cast("timestamp_ntz")),
+        is_bad=text.isNotNull() & ~is_true(matches(text, "[0-9]+") & in_range),
     )
 
 
-def price_tag(price: str) -> str:
+def price_tag(price: Column) -> Column:
     """A page's top price as it appears in file names: whole, and at least eight digits long."""
-    return f"IF({price} IS NULL, NULL, format_string('%08d', bigint(bround({price}))))"
+    return F.when(price.isNotNull(), F.format_string("%08d", F.bround(price).cast("bigint")))
 
 
-def next_floor(price: str) -> str:
+def next_floor(price: Column) -> Column:
     """Where the next page starts: just under this page's top price, so that pages overlap."""
-    return f"(bigint(bround({price})) - 1)"
+    return F.bround(price).cast("bigint") - 1

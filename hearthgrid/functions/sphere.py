@@ -2,28 +2,31 @@
 
 import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 EARTH_RADIUS_M = 6_371_008.7714
+POINT = ["longitude", "latitude"]
 
 
-def is_point(longitude: str = "longitude", latitude: str = "latitude") -> str:
+def is_point(longitude: Column | str = "longitude", latitude: Column | str = "latitude") -> Column:
     """Whether two coordinates are in range. Null and NaN are not."""
-    return f"coalesce(abs({longitude}) <= 180 AND abs({latitude}) <= 90, false)"
+    return F.coalesce((F.abs(longitude) <= 180) & (F.abs(latitude) <= 90), F.lit(False))
 
 
-def distance_m(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
+def distance_m(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
     """Great-circle metres, by the haversine formula."""
-    haversine = f"""pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"""
-    return f"({2 * EARTH_RADIUS_M}D * asin(sqrt(IF({haversine} > 1, 1D, {haversine}))))"
-
-
-def unit_vector(longitude: str = "longitude", latitude: str = "latitude") -> dict[str, str]:
-    """A point's x, y and z on the unit sphere, where neither the poles nor longitude 180 are special."""
-    return {
-        "x": f"cos(radians({latitude})) * cos(radians({longitude}))",
-        "y": f"cos(radians({latitude})) * sin(radians({longitude}))",
-        "z": f"sin(radians({latitude}))",
-    }
+    northwards = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
+    eastwards = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
+    half_angle = F.asin(F.sqrt(northwards + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * eastwards))
+    # Between opposite points the sine can come out a hair above 1.
+    return 2 * EARTH_RADIUS_M * F.nanvl(half_angle, F.lit(math.pi / 2))
+
+
+def unit_vector() -> dict[str, Column]:
+    """The x, y and z of a row's point on the unit sphere, where neither the poles nor longitude 180 are special."""
+    longitude, latitude = F.radians("longitude"), F.radians("latitude")
+    return {"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}
 
 
 def chord(metres: float) -> float:

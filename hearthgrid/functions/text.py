@@ -3,103 +3,90 @@
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hearthgrid.functions.logic import is_true
+
 # What counts as numeric text: no thousands separators, exponents or NaN.
 INTEGER = " *[+-]?[0-9]{1,9} *"
 NUMBER = " *[+-]?[0-9]{1,9}(?:[.][0-9]+)? *"
 
-STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": " ", "\n": " "}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Parsed:
     """A value read from text. `value` holds only where `is_bad`, which is never null, is false.
 
-    Keeping the two apart lets a job filter on `is_bad` and then convert without matching a second time.
-    Spark may still evaluate `value` on bad text when it reorders filters, so it must never raise.
+    Keeping the two apart lets a job filter on `is_bad` and then convert without matching a second time. Spark may
+    still evaluate `value` on bad text when it reorders filters, so it must never raise.
     """
 
-    value: str
-    is_bad: str
+    value: Column
+    is_bad: Column
 
     @property
-    def or_null(self) -> str:
-        return f"IF({self.is_bad}, NULL, {self.value})"
-
+    def or_null(self) -> Column:
+        return F.when(~self.is_bad, self.value)
 
-def literal(text: str) -> str:
-    """Python text as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-    return f"'{escaped}'"
 
-
-def matches(text: str, pattern: str) -> str:
+def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches a regular expression."""
-    return rf"({text} RLIKE r'^(?:{pattern})\z')"
+    return text.rlike(rf"^(?:{pattern})\z")
 
 
-def number(text: str) -> Parsed:
+def number(text: Column) -> Parsed:
     """A decimal number. Null and empty text give null; other unreadable text is bad."""
-    return _numeric(text, NUMBER, "DOUBLE")
+    return _numeric(text, NUMBER, "double")
 
 
-def integer(text: str) -> Parsed:
+def integer(text: Column) -> Parsed:
     """A whole number. Null and empty text give null; other unreadable text is bad."""
-    return _numeric(text, INTEGER, "INT")
-
-
-def _numeric(text: str, pattern: str, sql_type: str) -> Parsed:
-    return Parsed(
-        value=f"IF({text} = '', NULL, try_cast({text} AS {sql_type}))",
-        is_bad=f"coalesce({text} <> '' AND NOT {matches(text, pattern)}, false)",
-    )
+    return _numeric(text, INTEGER, "int")
 
 
-def any_of(*conditions: str) -> str:
-    return "(" + " OR ".join(f"({condition})" for condition in conditions) + ")" if conditions else "false"
+def _numeric(text: Column, pattern: str, data_type: str) -> Parsed:
+    return Parsed(F.when(text != "", text.try_cast(data_type)), is_bad=is_true(~matches(text, f"|{pattern}")))
 
 
-def all_of(*conditions: str) -> str:
-    return "(" + " AND ".join(f"({condition})" for condition in conditions) + ")" if conditions else "true"
-
-
-def names_where(conditions: dict[str, str]) -> str:
-    """The names of the conditions that hold, in order and joined with commas; empty if none does."""
-    names = ", ".join(f"IF({condition}, {literal(name)}, NULL)" for name, condition in conditions.items())
-    return f"concat_ws(',', {names})"
-
-
-def ascii_upper(text: str) -> str:
+def ascii_upper(text: Column | str) -> Column:
     """Upper case for ASCII letters only, which never changes a code's length."""
-    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
-def district(postal_code: str) -> str:
+def district(postal_code: Column | str) -> Column:
     """The district that a postal code's first three characters name."""
-    return f"coalesce({ascii_upper(f'substring({postal_code}, 1, 3)')}, 'unknown')"
+    return F.coalesce(ascii_upper(F.substring(postal_code, 1, 3)), F.lit("unknown"))
+
+
+def null_if_empty(text: Column | str) -> Column:
+    return F.nullif(text, F.lit(""))
 
 
-def comparable_name(text: str, blanks: str = " ") -> str:
-    """Upper-case text with each run of `blanks` reduced to a space and none at the ends."""
-    return f"upper(trim(regexp_replace({text}, {literal(f'[{blanks}]+')}, ' ')))"
+def comparable_name(text: Column | str, blanks: str = " ") -> Column:
+    """Upper-case text with each run of `blanks` reduced to a space and none at the ends; null if nothing is left."""
+    return null_if_empty(F.upper(F.trim(F.regexp_replace(text, f"[{blanks}]+", " "))))
 
 
-def html_escaped(text: str) -> str:
+def html_escaped(text: Column) -> Column:
     """Text that is safe inside one line of HTML. Null gives an empty string."""
     for character, replacement in HTML_ESCAPES.items():
-        text = f"replace({text}, {literal(character)}, {literal(replacement)})"
-    return f"coalesce({text}, '')"
+        text = F.replace(text, F.lit(character), F.lit(replacement))
+    return F.coalesce(text, F.lit(""))
 
 
-def whole_json(text: str, sql_type: str) -> str:
-    """JSON text as `sql_type`, or null unless all of it is one valid value.
+def whole_json(text: Column, data_type: str) -> Column:
+    """JSON text as `data_type`, or null unless all of it is one valid value.
 
     On its own, from_json overlooks whatever follows the first value; as the first of two elements it cannot.
     """
-    parsed = f"from_json(concat('[', {text}, ',null]'), 'array<{sql_type}>', {STRICT_JSON})"
-    return f"transform(array({parsed}), found -> IF(size(found) = 2, found[0], NULL))[0]"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STRICT_JSON)
+    # Mapping over a one-element array gives the result a name, so that the text is parsed only once.
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 
 
-def json_object(text: str) -> str:
+def json_object(text: Column) -> Column:
     """A JSON object on one line, or null if the text is anything else."""
-    return rf"IF({text} RLIKE r'^\s*[{{]', {whole_json(text, 'string')}, NULL)"
+    return F.when(text.rlike(r"^\s*[{]"), whole_json(text, "string"))

@@ -1,23 +1,30 @@
 """Raw feed records to typed snapshot rows."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import Feed
-from hearthgrid.functions.columns import named, pinned, with_columns
-from hearthgrid.functions.text import any_of, names_where
-from hearthgrid.operators.joins import on_all_cores
+from hearthgrid.functions.logic import any_of, computed_once, names_where
+
+
+@cache
+def is_rejected(feed: Feed) -> Column:
+    """Whether a raw record is wanted but cannot be read."""
+    return ~feed.is_unwanted() & any_of(feed.faults.values())
 
 
-def is_rejected(feed: Feed) -> str:
-    """A condition for raw records that are wanted but cannot be read."""
-    return f"(NOT ({feed.unwanted}) AND {any_of(*feed.faults.values())})"
+@cache
+def _snapshot_columns(feed: Feed) -> list[Column]:
+    return [value.alias(name) for name, value in feed.values.items()]
 
 
 def clean(feed: Feed, raw: DataFrame, *carried: str) -> DataFrame:
     """The snapshot columns of every wanted, readable record, row by row and so usable on a stream."""
-    judged = with_columns(on_all_cores(raw), _dropped=pinned(any_of(feed.unwanted, *feed.faults.values())))
-    readable = judged.where("NOT _dropped")
-    return with_columns(readable, **feed.helpers).select(*named(**feed.values), *carried, "scrape_day")
+    is_dropped = computed_once(any_of([feed.is_unwanted(), *feed.faults.values()]))
+    readable = raw.withColumn("_dropped", is_dropped).where(~F.col("_dropped"))
+    return readable.withColumns(feed.helpers()).select(*_snapshot_columns(feed), *carried, "scrape_day")
 
 
 def snapshot(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -26,9 +33,9 @@ def snapshot(feed: Feed, raw: DataFrame) -> DataFrame:
     if not feed.remarks:
         return rows.distinct()
     identity = [name for name in rows.columns if name not in feed.remarks]
-    return rows.groupBy(*identity).agg(*named(**{name: f"min({name})" for name in feed.remarks}))
+    return rows.groupBy(*identity).agg(*[F.min(name).alias(name) for name in feed.remarks])
 
 
 def rejected(feed: Feed, raw: DataFrame) -> DataFrame:
     """The unreadable records with their raw values, and `reasons` naming each bad field."""
-    return with_columns(raw.where(is_rejected(feed)), reasons=names_where(feed.faults))
+    return raw.where(is_rejected(feed)).withColumn("reasons", names_where(feed.faults))

@@ -1,47 +1,54 @@
 """Single-linkage clusters of points, without pairing the points of a crowded spot (Gunawan, 2013).
 
-Space is cut into cubes so small that everything in one cube is linked anyway. What remains is whether two
-nearby cubes are linked, and one nearest-neighbour search per point and nearby cube settles that.
+Space is cut into cubes so small that everything in one cube is linked anyway. What remains is whether two nearby
+cubes are linked, and one nearest-neighbour search per point and nearby cube settles that.
 """
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.sphere import chord, unit_vector
-from hearthgrid.operators.components import with_components
+from hearthgrid.functions.sphere import POINT, chord, unit_vector
+from hearthgrid.operators.components import connected_components
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.nearest import NearestIndex
-from hearthgrid.scratch import side_by_side
+from hearthgrid.scratch import materialize, side_by_side
 
 _CUBE = ["cube_x", "cube_y", "cube_z"]
-# A link can reach two cubes along each axis. The steps after the middle one visit each pair of cubes once.
-_SPAN = 5
-_FORWARD_STEPS = f"sequence({_SPAN**3 // 2 + 1}, {_SPAN**3 - 1})"
+# A link can reach two cubes each way along an axis, so a cube's neighbours lie in a block this wide.
+_BLOCK = 5
+
+
+def _neighbouring_cubes(cubes: Lookup, by: Sequence[str]) -> DataFrame:
+    """Pairs of occupied cubes, `home` and cube_id, that are near enough to be linked."""
+    # Visiting only the places after the middle of the block finds each pair once.
+    around = cubes.rows.withColumn("place", F.explode(F.sequence(F.lit(_BLOCK**3 // 2 + 1), F.lit(_BLOCK**3 - 1))))
+    steps = [F.floor(F.col("place") / _BLOCK**axis) % _BLOCK - _BLOCK // 2 for axis in range(3)]
+    moved = [(F.col(name) + step).alias(name) for name, step in zip(_CUBE, steps)]
+    visits = around.select(*by, *moved, F.col("cube_id").alias("home"))
+    return cubes.join(visits, [*by, *_CUBE]).select("home", "cube_id")
 
 
 def with_cluster(points: DataFrame, by: Sequence[str], metres: float) -> DataFrame:
     """Add `cluster`, a label shared by points with equal `by` values that are chained at most `metres` apart."""
     side = 0.999 * chord(metres) / math.sqrt(3)
     keys = [*by, *_CUBE]
-    placed = with_columns(
-        points, **{cube: f"floor({axis} / {side}D)" for cube, axis in zip(_CUBE, unit_vector().values())}
-    )
+    placed = points.withColumns({name: F.floor(axis / side) for name, axis in zip(_CUBE, unit_vector().values())})
     # The ids are arbitrary, but are stored before anything uses them.
-    cubes = Lookup.of(with_columns(placed.select(*keys).distinct(), cube_id="monotonically_increasing_id()"))
-    members = cubes.join(placed, keys).select(*points.columns, "cube_id")
-    sites = members.select("cube_id", "longitude", "latitude").distinct()
+    cubes = Lookup.of(placed.select(*keys).distinct().withColumn("cube_id", F.monotonically_increasing_id()))
+    members = materialize(cubes.join(placed, keys).select(*points.columns, "cube_id"))
 
-    moved = {cube: f"{cube} + step div {_SPAN**no} % {_SPAN} - {_SPAN // 2}" for no, cube in enumerate(_CUBE)}
-    around = with_columns(cubes.rows, step=f"explode({_FORWARD_STEPS})").select(*by, *named(**moved, home="cube_id"))
+    sites = members.select("cube_id", *POINT)
     neighbours, index = side_by_side(
         points.sparkSession,
-        lambda: Lookup.of(cubes.join(around, keys).select("home", "cube_id")),
-        lambda: NearestIndex(sites, tie_break=["longitude", "latitude"], by=["cube_id"]),
+        lambda: Lookup.of(_neighbouring_cubes(cubes, by)),
+        lambda: NearestIndex(sites, tie_break=POINT, by=["cube_id"]),
     )
-    searches = neighbours.join(sites.withColumnRenamed("cube_id", "home"), ["home"])
-    links = index.nearest(searches, searches.columns, within_m=metres).selectExpr("home AS a", "cube_id AS b")
-    clusters = Lookup.of(with_components(cubes.rows.select("cube_id"), "cube_id", links.distinct()))
-    return clusters.join(members, ["cube_id"]).selectExpr(*points.columns, "component AS cluster")
+    searches = neighbours.join(sites.distinct().withColumnRenamed("cube_id", "home"), ["home"])
+    links = index.nearest(searches, searches.columns, within_m=metres).select("home", "cube_id").toDF("a", "b")
+
+    clusters = Lookup.of(connected_components(links).toDF("cube_id", "cluster"))
+    labelled = clusters.join(members, ["cube_id"], "left")
+    return labelled.select(*points.columns, F.coalesce("cluster", "cube_id").alias("cluster"))

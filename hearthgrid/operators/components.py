@@ -1,9 +1,9 @@
 """Connected components of a graph of any size, by contracting it inside tasks until nothing is left.
 
-Each task merges whatever its share of the links connects. A node that ends up under different roots in
-different tasks links those roots, and these links form a much smaller graph for the next pass. Roots are
-picked by a scrambled order, so long chains shrink geometrically however their ids run, and a node with very
-many links has at most one row per task.
+Each task merges whatever its share of the links connects. A node that ends up under different roots in different
+tasks links those roots, and these links form a much smaller graph for the next pass. Roots are picked by a
+scrambled order, so long chains shrink geometrically however their ids run, and a node with very many links has at
+most one row per task.
 """
 
 import math
@@ -11,11 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named
-from hearthgrid.operators.joins import Lookup
-from hearthgrid.scratch import materialize
+from hearthgrid.operators.joins import Lookup, with_group_totals
+from hearthgrid.scratch import Staged, materialize, stage
 
 LINKS_PER_TASK = 2_000_000
 # Any odd multiplier permutes the 64-bit integers; this one is 2^64 over the golden ratio.
@@ -38,37 +38,39 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def _roots(links: DataFrame, tasks: int) -> DataFrame:
-    """Each linked node with one node that stands for its whole component."""
-    shares = links.repartitionByRange(tasks, *links.columns).select("a", "b")
-    stars = materialize(shares.mapInArrow(_local_roots, "node bigint, root bigint"))
+def _roots(links: Staged, least_tasks: int = 1) -> DataFrame:
+    """Each linked `node` with a `root` that stands for its whole component."""
+    tasks = max(least_tasks, math.ceil(links.count / LINKS_PER_TASK))
+    shares = links.rows.repartitionByRange(tasks, *links.rows.columns) if tasks > 1 else links.rows.coalesce(1)
+    stars = materialize(shares.select("a", "b").mapInArrow(_local_roots, "node bigint, root bigint"))
     if tasks == 1:
         return stars
-    roots_of_node = stars.groupBy("node").agg(*named(a="min(root)", roots="collect_set(root)"))
-    bridges = materialize(roots_of_node.selectExpr("a", "explode(roots) AS b").where("a <> b").distinct())
-    hooked = stars.groupBy("node").agg(*named(root="min(root)"))
-    remaining = bridges.count()
-    if remaining == 0:
+
+    hooked = stars.groupBy("node").agg(F.min("root").alias("root"))
+    root_pairs = stars.select(F.min("root").over(Window.partitionBy("node")).alias("a"), F.col("root").alias("b"))
+    bridges = stage(root_pairs.where(F.col("a") != F.col("b")).distinct())
+    if not bridges.count:
         return hooked
-    merged = _roots(bridges, math.ceil(remaining / LINKS_PER_TASK)).toDF("root", "merged_root")
-    relabelled = Lookup.counted(merged, 2 * remaining).join(hooked, ["root"], "left")
-    return relabelled.selectExpr("node", "coalesce(merged_root, root) AS root")
+    merged = Lookup.counted(_roots(bridges).toDF("root", "merged_root"), 2 * bridges.count)
+    return merged.join(hooked, ["root"], "left").select("node", F.coalesce("merged_root", "root").alias("root"))
 
 
-def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """Add `component`, an arbitrary label shared by exactly the rows whose bigint `key`s are connected.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each linked `node` with its `component`, an arbitrary node of all those that it is connected to.
 
-    `links` has the columns a and b. Any columns before them say roughly where a link lies; links are dealt
+    `links` has the bigint columns a and b. Any columns before them say roughly where a link lies; links are dealt
     to tasks in that order, so that most merging happens in the first pass.
     """
-    links = materialize(links)
-    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / LINKS_PER_TASK))
-    labelled = rows.join(_roots(links, tasks).toDF(key, "_root"), key, "left")
-    return labelled.selectExpr(*rows.columns, f"coalesce(_root, {key}) AS component")
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return _roots(stage(links.distinct()), least_tasks=cores).withColumnRenamed("root", "component")
+
+
+def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
+    """Add `component`, a label shared by exactly the rows whose unique `key`s are connected."""
+    labelled = rows.join(connected_components(links).withColumnRenamed("node", key), key, "left")
+    return labelled.withColumn("component", F.coalesce("component", key))
 
 
-def with_component_totals(rows: DataFrame, key: str, links: DataFrame, **totals: str) -> DataFrame:
-    """Add aggregates over each row's component. They are joined back, as one component may be enormous."""
-    labelled = materialize(with_components(rows, key, links))
-    by_component = Lookup.of(labelled.groupBy("component").agg(*named(**totals)))
-    return by_component.join(labelled, ["component"]).drop("component")
+def with_component_totals(rows: DataFrame, key: str, links: DataFrame, *totals: Column) -> DataFrame:
+    """Add aggregates over each row's component."""
+    return with_group_totals(with_components(rows, key, links), ["component"], *totals).drop("component")

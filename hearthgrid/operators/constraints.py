@@ -1,64 +1,68 @@
 """The serving schema's constraints: required columns, text widths, and one row per listing and day."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthgrid.feeds import Feed
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.text import any_of, names_where
+from hearthgrid.functions.logic import any_of, is_true, names_where
+from hearthgrid.operators.joins import Lookup
 
 
-def _row_violations(feed: Feed) -> dict[str, str]:
+@cache
+def row_violations(feed: Feed) -> dict[str, Column]:
+    """The constraints that one row can break on its own, by the reason given for refusing it."""
     # Counting bytes is free and rules out nearly every row before code points have to be counted.
-    too_long = [
-        f"octet_length({name}) > {limit} AND length({name}) > {limit}"
-        for name, limit in feed.max_lengths.items()
-    ]
-    missing = {reason: f"{name} IS NULL" for reason, name in feed.required.items()}
-    return missing | {"too_long": f"coalesce({any_of(*too_long)}, false)"}
+    too_long = any_of(
+        (F.octet_length(name) > limit) & (F.length(name) > limit) for name, limit in feed.max_lengths.items()
+    )
+    return {reason: F.isnull(name) for reason, name in feed.required.items()} | {"too_long": is_true(too_long)}
 
 
 def with_reasons(feed: Feed, snapshot: DataFrame) -> DataFrame:
-    """Every snapshot row with the `reasons` for refusing it, empty if there are none.
+    """Every row of a stored snapshot with the `reasons` for refusing it, empty if there are none.
 
-    Conflicting ids are counted and joined back instead of windowed, so an id with very many rows is
-    combined before the shuffle and never has to fit one task.
+    Only the ids are shuffled, to find the few that conflict. Those are then joined back to the full rows.
     """
     keys = ["scrape_day", feed.key]
-    conflicts = snapshot.groupBy(*keys).agg(*named(versions="count(*)")).where("versions > 1")
-    reasons = names_where(_row_violations(feed) | {"duplicate_id": "versions > 1"})
-    return snapshot.join(conflicts, keys, "left").selectExpr(*snapshot.columns, f"{reasons} AS reasons")
+    versions = snapshot.groupBy(*keys).agg(F.count(feed.key).alias("_versions"))
+    is_conflict = F.col("_versions") > 1
+    reasons = names_where(row_violations(feed) | {"duplicate_id": is_conflict})
+    checked = Lookup.of(versions.where(is_conflict)).join(snapshot, keys, "left")
+    return checked.select(*snapshot.columns, reasons.alias("reasons"))
+
 
+def passed(feed: Feed, checked: DataFrame) -> DataFrame:
+    """The rows in which `with_reasons` found no fault, with their served values."""
+    return checked.where(F.col("reasons") == "").drop("reasons").withColumns(feed.served())
 
-def refused(feed: Feed, snapshot: DataFrame) -> DataFrame:
-    """The snapshot rows that may not be served, whole and with their reasons."""
-    return with_reasons(feed, snapshot).where("reasons <> ''")
+
+@cache
+def _row_hash(*columns: str) -> Column:
+    # Hashing skips nulls, so their positions are hashed as well. Using every column twice also makes Spark
+    # generate this step as its own method; merged with the cleaning it is too long for the JVM to compile.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
 def accepted(feed: Feed, rows: DataFrame) -> DataFrame:
-    """The clean rows that may be served, one per listing and day, with their served values.
+    """The same rows as `passed`, but straight from clean rows that are not stored and may hold exact copies.
 
-    `rows` may still hold exact copies. One aggregation drops those and finds conflicts, by comparing hashes
-    within a listing's day, so only the columns that the caller goes on to use are shuffled.
+    One aggregation drops the copies and finds the conflicts, by comparing 64-bit hashes within a listing's day.
+    So only the columns that the caller goes on to use are shuffled, and at most one row per id and task.
     """
     keys = [feed.key, "scrape_day"]
-    values = [name for name in rows.columns if name not in keys]
-    # Hashing skips nulls, so their positions are hashed as well. Using every column twice also makes Spark
-    # generate this step as its own method; merged with the cleaning it is too long for the JVM to compile.
-    content = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
-    marked = rows.where(f"{feed.key} IS NOT NULL").selectExpr(
-        "*", f"xxhash64({content}) AS _content", f"{any_of(*_row_violations(feed).values())} AS _violates"
+    marked = rows.where(F.isnotnull(feed.key)).withColumns(
+        {"_content": _row_hash(*rows.columns), "_violates": any_of(row_violations(feed).values())}
     )
-    merged = marked.groupBy(*keys).agg(
-        *named(**{name: f"first({name})" for name in values}),
-        *named(_passes="min(_content) = max(_content) AND NOT bool_or(_violates)"),
-    )
-    return with_columns(merged.where("_passes").drop("_passes"), **feed.served)
+    passes = (F.min("_content") == F.max("_content")) & ~F.bool_or("_violates")
+    values = [F.first(name).alias(name) for name in rows.columns if name not in keys]
+    merged = marked.groupBy(*keys).agg(*values, passes.alias("_passes"))
+    return merged.where("_passes").drop("_passes").withColumns(feed.served())
 
 
 def in_serving_schema(feed: Feed, rows: DataFrame) -> DataFrame:
     """Exactly the declared columns and types of the feed's current table."""
     declared = StructType.fromDDL(feed.serving_schema)
-    return rows.selectExpr(
-        *[f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in declared]
-    )
+    return rows.select(*declared.names).to(declared)

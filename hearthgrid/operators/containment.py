@@ -1,117 +1,163 @@
 """Point-in-polygon join, as an equi-join on grid cells.
 
-Each polygon is cut into thin strips of latitude. Within a strip, its edges fall into a few clusters with
-edge-free ground between them that is wholly inside or wholly outside. A span is one cluster and the inside
-ground east of it. Most points land on that ground and match by two comparisons; only those among a
-cluster's handful of edges need a crossing test. So the cost per match does not grow with polygon size.
+Each polygon is cut into thin strips of latitude. Within a strip, its edges fall into a few clusters with edge-free
+ground between them that is wholly inside or wholly outside. A span is one cluster and the inside ground east of it:
+
+    outside   |  edges  |     inside ground     |  edges  |   outside
+            west       east                   reach
+
+Most points land on that ground and match by two comparisons. Only those among a cluster's handful of edges need a
+crossing test (Shimrit, 1962), so the cost of a match does not grow with the size of the polygon.
 """
 
+import math
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.sphere import is_point
-from hearthgrid.operators.joins import Lookup, spread
-from hearthgrid.operators.polygons import SHELL, edge_rows, in_strips, side
+from hearthgrid.operators.joins import Lookup
+from hearthgrid.operators.partitioning import spread
+from hearthgrid.operators.polygons import SHELL, Edge, cells_between, edge_rows, in_strips
+from hearthgrid.scratch import stage
 
-_SIDE = side("edge", "_x", "_y")
-_ON_EDGE = f"""({_SIDE} = 0 AND _y >= edge.y1 AND _y <= edge.y2
-                AND _x >= least(edge.x1, edge.x2) AND _x <= greatest(edge.x1, edge.x2))"""
-# For a point on an edge this describes the spot just west of it, and very slightly north.
-_RINGS_AT_POINT = f"""aggregate(edges, rings_west, (rings, edge) ->
-    IF(edge.y1 <= _y AND _y < edge.y2 AND {_SIDE} < 0, rings ^ edge.token, rings))"""
+# Edges through one point whose directions agree to this many decimals of a radian run along one line.
+ANGLE_DECIMALS = 9
 
 
 class ZoneIndex:
     """Polygons prepared for locating any number of points. A zone is all polygons with equal `zone` values.
 
-    The grid suits shapes from a pond to a region. Both resolutions must be powers of two; they change the
-    speed only, never the result.
+    The grid suits shapes from a pond to a region. Both resolutions must be powers of two; they change the speed
+    only, never the result. `digest` is equal for two indexes of the same polygons.
     """
 
     def __init__(
-        self,
-        polygons: DataFrame,
-        zone: Sequence[str],
-        strips_per_degree: int = 256,
-        columns_per_degree: int = 8,
+        self, polygons: DataFrame, zone: Sequence[str], strips_per_degree: int = 256, columns_per_degree: int = 8
     ):
         self.zone = list(zone)
         self._strips = strips_per_degree
         self._columns = columns_per_degree
-        self._spans = Lookup.of(self._by_cell(self._clusters(polygons)))
+        spans = self._by_cell(self._spans_of(polygons))
+        staged = stage(spans, digest=F.bit_xor(F.xxhash64("polygon_id", "strip", "grid_column", "west")))
+        self._spans = Lookup.staged(staged)
+        self.digest: int | None = staged.metrics["digest"]
 
     def locate(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The `keys` of each point with every zone that has it strictly inside the union of its polygons.
 
-        Points have longitude and latitude. Holes and outer edges are outside; seams are inside. A pair
-        appears once for each overlapping polygon, so aggregate the result rather than counting it.
+        Points have longitude and latitude. Holes and outer edges are outside; seams are inside. A pair appears
+        once for each overlapping polygon, so aggregate the result rather than counting it.
         """
-        cells = named(
-            _x="longitude",
-            _y="latitude",
-            strip=f"floor(latitude * {self._strips})",
-            grid_column=f"floor(longitude * {self._columns})",
+        x, y, east = F.col("_x"), F.col("_y"), F.col("east")
+        placed = points.where(is_point()).select(*keys, F.col("longitude").alias("_x"), F.col("latitude").alias("_y"))
+        cell = {"strip": F.floor(y * self._strips), "grid_column": F.floor(x * self._columns)}
+        in_cell = self._spans.join(spread(placed, *placed.columns).withColumns(cell), list(cell))
+        # Both branches below then ask the same of the spans, so that one broadcast or shuffle serves them both.
+        met = in_cell.where((x >= F.col("west")) & (x < F.col("reach")) & east.isNotNull())
+
+        rings = _rings_around("_x", "_y")
+        inside = met.where((x >= east) | (rings == SHELL))
+        on_seams = (
+            met.where((x < east) & rings.isNull())
+            .groupBy(*keys, *self.zone, x, y)
+            .agg(F.collect_set(_view_from("_x", "_y")).alias("views"))
+            .where(_is_surrounded("views"))
         )
-        placed = spread(points.where(is_point()).select(*keys, *cells), *keys, "_x", "_y")
-        # Both branches below ask the same of the spans, so that one broadcast or shuffle serves them both.
-        met = self._spans.join(placed, ["strip", "grid_column"]).where("_x >= west AND _x < reach AND east IS NOT NULL")
-        on_outline = f"coalesce(exists(edges, edge -> {_ON_EDGE}), false) <=> true"
-        inside = met.where(f"_x >= east OR ({_RINGS_AT_POINT} = {SHELL} AND NOT ({on_outline}))")
-        on_seams = self._surrounded(met.where(f"_x < east AND {on_outline}"), keys)
-        return inside.select(*keys, *self.zone).unionByName(on_seams)
-
-    def _clusters(self, polygons: DataFrame) -> DataFrame:
+        return inside.select(*keys, *self.zone).unionByName(on_seams.select(*keys, *self.zone))
+
+    def _spans_of(self, polygons: DataFrame) -> DataFrame:
         strip = [*self.zone, "polygon_id", "strip"]
-        eastwards = f"PARTITION BY {', '.join(strip)} ORDER BY west"
-        before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        base = f"strip / {self._strips}"
-        edges = with_columns(
-            spread(in_strips(edge_rows(polygons, self.zone), self._strips), "polygon_id", "strip"),
-            after_gap=f"coalesce(west > max(east) OVER ({eastwards} {before}), true)",
-        )
+        eastwards = Window.partitionBy(*strip).orderBy("west")
+        passed = F.max("east").over(eastwards.rowsBetween(Window.unboundedPreceding, -1))
+        crosses_base = Edge.of_row().crosses(F.col("strip") / self._strips)
         clusters = (
-            with_columns(edges, cluster=f"count_if(after_gap) OVER ({eastwards})")
+            in_strips(edge_rows(polygons, self.zone), self._strips)
+            .withColumn("after_gap", F.col("west") > passed)
+            .withColumn("cluster", F.count_if("after_gap").over(eastwards))
             .groupBy(*strip, "cluster")
             .agg(
-                *named(
-                    west="min(west)",
-                    east="max(east)",
-                    crossed=f"bit_xor(IF(y1 <= {base} AND {base} < y2, token, 0))",
-                    edges="collect_list(struct(x1, y1, x2, y2, token))",
-                )
+                F.min("west").alias("west"),
+                F.max("east").alias("east"),
+                F.bit_xor(F.when(crosses_base, F.col("token")).otherwise(0)).alias("crossed"),
+                F.collect_list(F.struct(*Edge._fields, "token")).alias("edges"),
             )
         )
-        rings_east = f"bit_xor(crossed) OVER ({eastwards})"
-        return with_columns(
-            clusters,
-            rings_west=f"{rings_east} ^ crossed",
-            reach=f"IF({rings_east} = {SHELL}, lead(west) OVER ({eastwards}), east)",
-        ).drop("cluster", "crossed")
+        rings_east = F.bit_xor("crossed").over(eastwards)
+        sides = {
+            "rings_west": rings_east.bitwiseXOR(F.col("crossed")),
+            "reach": F.when(rings_east == SHELL, F.lead("west").over(eastwards)).otherwise(F.col("east")),
+        }
+        return clusters.withColumns(sides).drop("cluster", "crossed")
 
     def _by_cell(self, spans: DataFrame) -> DataFrame:
-        columns = f"sequence(floor(west * {self._columns}), floor(reach * {self._columns}))"
-        return with_columns(
-            with_columns(spans, grid_column=f"explode({columns})"),
-            edges=f"IF(grid_column <= floor(east * {self._columns}), edges, NULL)",
-        )
+        cells = spans.withColumn("grid_column", cells_between(F.col("west"), F.col("reach"), self._columns))
+        has_edges = F.col("grid_column") <= F.floor(F.col("east") * self._columns)
+        return cells.withColumn("edges", F.when(has_edges, F.col("edges")))
 
-    def _surrounded(self, touches: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Of the points that lie on outlines, those with a polygon of the zone in every direction.
 
-        The edges through a point divide its surroundings into wedges. Turning clockwise from the west and
-        flipping rings at each edge tells which polygons cover which wedge.
-        """
-        heading = "round(atan2(edge.y2 - edge.y1, edge.x2 - edge.x1), 9)"
-        rays = f"""flatten(transform(filter(edges, edge -> {_ON_EDGE}), edge -> array_compact(array(
-            IF(_x = edge.x2 AND _y = edge.y2, NULL, struct({heading} AS angle, edge.token AS token)),
-            IF(_x = edge.x1 AND _y = edge.y1, NULL, struct({heading} - pi() AS angle, edge.token AS token))
-        ))))"""
-        wedge_is_covered = f"""exists(polygons, polygon -> {SHELL} = aggregate(polygon.rays, polygon.rings,
-            (rings, passed) -> IF(passed.angle >= ray.angle, rings ^ passed.token, rings)))"""
-        around = touches.groupBy(*keys, *self.zone, "_x", "_y").agg(
-            *named(polygons=f"collect_set(struct({_RINGS_AT_POINT} AS rings, {rays} AS rays))")
+@cache
+def _rings_around(longitude: str, latitude: str) -> Column:
+    """The rings that hold a point which lies among a span's edges, or null if it is on one of them."""
+    x, y = F.col(longitude), F.col(latitude)
+
+    def cross(rings: Column, item: Column) -> Column:
+        edge = Edge.of_struct(item)
+        side = edge.side(x, y)
+        return (
+            F.when((y < edge.y1) | (y > edge.y2) | (side > 0), rings)
+            .when(side == 0, F.when(~x.between(edge.west(), edge.east()), rings))
+            .when(y < edge.y2, rings.bitwiseXOR(item["token"]))
+            .otherwise(rings)
         )
-        surrounded = around.where(f"forall(flatten(polygons.rays), ray -> {wedge_is_covered})")
-        return surrounded.select(*keys, *self.zone)
+
+    return F.aggregate("edges", "rings_west", cross)
+
+
+def _flipped(rings: Column, tokens: Column) -> Column:
+    return F.aggregate(tokens, rings, lambda so_far, token: so_far.bitwiseXOR(token))
+
+
+@cache
+def _view_from(longitude: str, latitude: str) -> Column:
+    """A span as seen from a point on its edges: the `rings` just west of the point, and the `rays` that leave it."""
+    x, y = F.col(longitude), F.col(latitude)
+
+    def lies_west(item: Column) -> Column:
+        edge = Edge.of_struct(item)
+        return edge.crosses(y) & (edge.side(x, y) < 0)
+
+    def rays_along(item: Column) -> Column:
+        edge = Edge.of_struct(item)
+        passes = (edge.side(x, y) == 0) & y.between(edge.y1, edge.y2) & x.between(edge.west(), edge.east())
+        heading = F.round(F.atan2(edge.y2 - edge.y1, edge.x2 - edge.x1), ANGLE_DECIMALS)
+
+        def towards(end_x: Column, end_y: Column, angle: Column) -> Column:
+            ray = F.struct(angle.alias("angle"), item["token"].alias("token"))
+            return F.when(passes & ((x != end_x) | (y != end_y)), ray)
+
+        return F.array(towards(edge.x2, edge.y2, heading), towards(edge.x1, edge.y1, heading - math.pi))
+
+    rings = _flipped(F.col("rings_west"), F.filter("edges", lies_west)["token"])
+    rays = F.array_compact(F.flatten(F.transform("edges", rays_along)))
+    return F.struct(rings.alias("rings"), rays.alias("rays"))
+
+
+@cache
+def _is_surrounded(views: str) -> Column:
+    """Whether a point on some outlines has one of their polygons in every direction, given its view of each.
+
+    The rays divide the point's surroundings into wedges. Turning clockwise from the west and flipping rings at each
+    ray tells which polygons cover which wedge.
+    """
+
+    def is_covered_after(ray: Column) -> Column:
+        def covers(view: Column) -> Column:
+            passed = F.filter(view["rays"], lambda other: other["angle"] >= ray["angle"])
+            return _flipped(view["rings"], passed["token"]) == SHELL
+
+        return F.exists(views, covers)
+
+    return F.forall(F.flatten(f"{views}.rays"), is_covered_after)

@@ -1,49 +1,36 @@
 """What surrounds a listing: its commute bands, its flood risk and its nearest grocery store.
 
-Bands and flood scenarios are layers of one zone index. A listing's matches are folded into one small bit
-mask per layer before any shuffle, and widened into the many flag columns only in the last projection.
+Every band and flood scenario is a zone of one index and owns one bit. A listing's matches are folded into a few
+64-bit words before any shuffle, and widened into the many flag columns only in the last projection.
 """
 
+import copy
 import hashlib
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from functools import cache, reduce
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.text import literal, names_where
+from hearthgrid.functions.logic import single_bit
+from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.containment import ZoneIndex
 from hearthgrid.operators.nearest import NearestIndex
-from hearthgrid.scratch import materialize, side_by_side
+from hearthgrid.operators.routes import CUTOFFS, ROUTE, Route, band_name, name_of_lowest_bit
+from hearthgrid.scratch import side_by_side
 
-CUTOFFS = tuple(range(10, 61, 5))
-BEYOND_BANDS = f"over_{CUTOFFS[-1]}_or_unknown"
 # Return periods of the flood scenarios, likeliest first.
 SCENARIOS = (20, 100)
 OUTSIDE_FLOOD_MAP = "Outside flood map"
 
-BAND = ["place_name", "commute_mode", "cutoff_time"]
-STORE = ["name", "longitude", "latitude"]
+STORE = ["name", *POINT]
 GROCERY_COLUMNS = ["grocery_store_name", "m_to_grocery"]
 
-
-class Route(NamedTuple):
-    """A destination and a way of getting there."""
-
-    place_name: str
-    commute_mode: str
-
-    @property
-    def label(self) -> str:
-        return f"{self.place_name}_{self.commute_mode.replace(', ', '_')}".lower()
-
-    @property
-    def columns(self) -> list[str]:
-        """The wide table's columns for this route: a flag per cutoff, then the name of the nearest band."""
-        return [*(f"{self.label}_{cutoff}" for cutoff in CUTOFFS), f"{self.label}_time"]
+# Each route, and after them the flood map, has a slot of bits within a word.
+_SLOT_BITS = max(len(CUTOFFS), len(SCENARIOS))
+_SLOTS_PER_WORD = 63 // _SLOT_BITS
 
 
 class MissingScenarioError(ValueError):
@@ -52,7 +39,7 @@ class MissingScenarioError(ValueError):
 
 @dataclass(frozen=True)
 class Surroundings:
-    """Band polygons by BAND, flood polygons by return_period, and stores. None leaves that part out."""
+    """Polygons by band, polygons by flood return_period, and stores. None leaves that part out."""
 
     bands: DataFrame | None = None
     flood: DataFrame | None = None
@@ -60,127 +47,110 @@ class Surroundings:
 
     @property
     def spark(self) -> SparkSession:
-        return next(part for part in vars(self).values() if part is not None).sparkSession
-
-
-def route_array(routes: Sequence[Route]) -> str:
-    """The routes as a constant array of structs."""
-    text = literal(json.dumps([route._asdict() for route in routes]))
-    return f"from_json({text}, 'array<struct<place_name: string, commute_mode: string>>')"
-
-
-def band_flags(mask: str) -> list[str]:
-    """For each cutoff, whether a route's mask has it. Bands need not nest, so each stands alone."""
-    return [f"({mask} & {1 << bit}) <> 0" for bit in range(len(CUTOFFS))]
+        return next(part for part in (self.bands, self.flood, self.stores) if part is not None).sparkSession
 
 
-def band_name(mask: str) -> str:
-    """The name of the smallest band in a route's mask."""
-    return _name_of_lowest_bit(mask, [f"up_to_{cutoff}_min" for cutoff in CUTOFFS], BEYOND_BANDS)
+def check_scenarios(flood: DataFrame) -> None:
+    """Fail unless every flood scenario has a usable shape."""
+    present = flood.where(F.col("return_period").isin(*SCENARIOS)).select("return_period").distinct().collect()
+    for period in SCENARIOS:
+        if (period,) not in present:
+            raise MissingScenarioError(f"the flood map has no usable shape for 1 in {period}")
 
 
-def band_list(mask: str) -> str:
-    """The cutoffs in a route's mask, joined with commas."""
-    return names_where(dict(zip(map(str, CUTOFFS), band_flags(mask))))
+def _as_bits(polygons: DataFrame, slot: Column, value: Column, values: Sequence[int]) -> DataFrame:
+    """The polygons that have a slot and one of `values`, each with the `word` and `bit` that stand for it."""
+    place = slot % _SLOTS_PER_WORD * _SLOT_BITS + F.array_position(F.lit(list(values)), value) - 1
+    wanted = polygons.where((slot >= 0) & value.isin(*values))
+    return wanted.select(F.floor(slot / _SLOTS_PER_WORD).alias("word"), single_bit(place).alias("bit"), "rings")
 
 
-def _name_of_lowest_bit(mask: str, names: Sequence[str], otherwise: str) -> str:
-    lowest = f"bit_count({mask} ^ ({mask} - 1))"
-    return f"IF({mask} = 0, {literal(otherwise)}, elt({lowest}, {', '.join(map(literal, names))}))"
+def _slot_position(slot: int) -> tuple[str, int]:
+    """The column of the word that holds a slot, and the slot's lowest bit within it."""
+    word, place = divmod(slot, _SLOTS_PER_WORD)
+    return f"_word_{word}", place * _SLOT_BITS
 
 
-def _layer(polygons: DataFrame, layer: str, value: str, values: Sequence[int]) -> DataFrame:
-    """Polygons with the number of their layer, from 1, and the bit that stands for `value`."""
-    listed = ", ".join(map(str, values))
-    bit = f"shiftleft(1, int(array_position(array({listed}), {value})) - 1)"
-    chosen = polygons.where(f"{value} IN ({listed}) AND {layer} > 0")
-    return chosen.select(*named(layer=f"int({layer})", bit=bit), "polygon_id", "rings")
+@cache
+def _route_columns(route: Route, slot: int) -> list[Column]:
+    word, shift = _slot_position(slot)
+    # A wide table has well over a hundred flags, and SQL text reaches the JVM in one call for each.
+    flags = [F.expr(f"({word} & {1 << bit}L) <> 0 AS `{name}`") for bit, name in enumerate(route.flag_columns, shift)]
+    return [*flags, band_name(F.shiftright(word, shift)).alias(route.band_column)]
 
 
 class Enricher:
-    """Surroundings indexed once, to enrich any number of tables or micro-batches.
-
-    Two enrichers with the same `fingerprint` give the same answers, so stored answers can be kept.
-    """
+    """Surroundings indexed once, to enrich any number of tables or micro-batches."""
 
     def __init__(self, surroundings: Surroundings, routes: Sequence[Route] = ()):
-        self.routes = list(routes)
+        self.routes = list(dict.fromkeys(routes))
         self._surroundings = surroundings
-        self._flood_layer = len(self.routes) + 1
-        self._layers = self._stack_layers()
-        self._zones, self._stores, self.fingerprint = side_by_side(
-            surroundings.spark, self._index_zones, self._index_stores, self._check_and_digest
+        self._slots = {route: slot for slot, route in enumerate(self.routes)}
+        self._flood_slot = len(self.routes)
+        self._words = list(dict.fromkeys(_slot_position(slot)[0] for slot in range(self._flood_slot + 1)))
+        self._zones, self._stores, _ = side_by_side(
+            surroundings.spark, self._index_zones, self._index_stores, self._check_flood_map
         )
 
+    @property
+    def fingerprint(self) -> str:
+        """Equal for two enrichers that give the same answers, so that stored answers can be kept."""
+        digests = [index.digest if index else "left out" for index in (self._zones, self._stores)]
+        return hashlib.sha256(repr((self.routes, digests)).encode()).hexdigest()
+
+    def limited_to(self, routes: Sequence[Route]) -> Self:
+        """An enricher that shares these indexes but adds the columns of only some of their routes."""
+        limited = copy.copy(self)
+        limited.routes = list(routes)
+        return limited
+
     def enrich(self, listings: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the commute, grocery and flood columns. `listings` are unique by `keys`, and all are kept.
 
         They are read more than once, so pass a stored table.
         """
-        added = {}
-        for layer, route in enumerate(self.routes, 1):
-            mask = f"coalesce(_mask_{layer}, 0)"
-            added |= zip(route.columns, [*band_flags(mask), band_name(mask)])
+        added = [column for route in self.routes for column in _route_columns(route, self._slots[route])]
         if self._stores:
-            added |= zip(GROCERY_COLUMNS, ["_store", "_store_m"])
+            added += GROCERY_COLUMNS
         if self._surroundings.flood is not None:
             risks = [f"1 in {period} flood risk" for period in SCENARIOS]
-            mask = f"coalesce(_mask_{self._flood_layer}, 0)"
-            added["flood_risk"] = _name_of_lowest_bit(mask, risks, OUTSIDE_FLOOD_MAP)
-        selected = [*listings.columns, *(f"{value} AS `{name}`" for name, value in added.items())]
-        return self._with_findings(listings, keys).selectExpr(*selected)
-
-    def by_route(self, listings: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The long form: each listing once per route, with place_name, commute_mode and the route's `mask`."""
-        masks = ", ".join(f"coalesce(_mask_{layer}, 0)" for layer in range(1, len(self.routes) + 1))
-        long = materialize(self._with_findings(listings, keys)).selectExpr(
-            *listings.columns, f"posexplode(CAST(array({masks}) AS array<int>)) AS (_route, mask)"
-        )
-        routes = route_array(self.routes)
-        return with_columns(long, **{name: f"{routes}[_route].{name}" for name in Route._fields}).drop("_route")
-
-    def _with_findings(self, listings: DataFrame, keys: Sequence[str]) -> DataFrame:
-        keys = list(keys)
-        points = listings.select(*dict.fromkeys([*keys, "longitude", "latitude"]))
+            scenarios = F.shiftright(*_slot_position(self._flood_slot))
+            added.append(name_of_lowest_bit(scenarios, risks, OUTSIDE_FLOOD_MAP).alias("flood_risk"))
+        return self._with_findings(listings, list(keys)).select(*listings.columns, *added)
+
+    def with_route_masks(self, listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add `masks`, an array with the listing's bit mask of cutoffs on each route."""
+        slots = [F.shiftright(*_slot_position(self._slots[route])) for route in self.routes]
+        masks = F.array(*[slot.bitwiseAND((1 << _SLOT_BITS) - 1) for slot in slots]).cast("array<int>")
+        return self._with_findings(listings, list(keys)).select(*listings.columns, masks.alias("masks"))
+
+    def _with_findings(self, listings: DataFrame, keys: list[str]) -> DataFrame:
+        found = listings
         if self._zones:
-            layers = range(1, self._flood_layer + 1)
-            masks = named(**{f"_mask_{layer}": f"bit_or(IF(layer = {layer}, bit, 0))" for layer in layers})
-            matches = self._zones.locate(points, keys)
-            listings = listings.join(matches.groupBy(*keys).agg(*masks), keys, "left")
+            word, bit = F.col("word"), F.col("bit")
+            words = [F.bit_or(F.when(word == no, bit).otherwise(0)).alias(name) for no, name in enumerate(self._words)]
+            zones = self._zones.locate(listings, keys).groupBy(*keys).agg(*words)
+            found = found.join(zones, keys, "left").fillna(0, self._words)
         if self._stores:
-            nearest = self._stores.nearest(points, keys)
-            nearest = nearest.select(*keys, *named(_store="target.name", _store_m="distance_m"))
-            listings = listings.join(nearest, keys, "left")
-        return listings
+            nearest = self._stores.nearest(listings, keys).select(*keys, "target.name", "distance_m")
+            found = found.join(nearest.toDF(*keys, *GROCERY_COLUMNS), keys, "left")
+        return found
 
-    def _stack_layers(self) -> list[DataFrame]:
+    def _index_zones(self) -> ZoneIndex | None:
         bands, flood = self._surroundings.bands, self._surroundings.flood
-        layers = []
+        zones = []
         if bands is not None:
-            route_no = f"array_position({route_array(self.routes)}, struct(place_name, commute_mode))"
-            layers.append(_layer(bands, route_no, "cutoff_time", CUTOFFS))
+            known_routes = F.lit(list(map(list, self.routes))).cast("array<array<string>>")
+            slot = F.array_position(known_routes, F.array(*ROUTE)) - 1
+            zones.append(_as_bits(bands, slot, F.col("cutoff_time"), CUTOFFS))
         if flood is not None:
-            layers.append(_layer(flood, str(self._flood_layer), "return_period", SCENARIOS))
-        return layers
-
-    def _index_zones(self) -> ZoneIndex | None:
-        return ZoneIndex(reduce(DataFrame.union, self._layers), ["layer", "bit"]) if self._layers else None
+            zones.append(_as_bits(flood, F.lit(self._flood_slot), F.col("return_period"), SCENARIOS))
+        return ZoneIndex(reduce(DataFrame.unionByName, zones), ["word", "bit"]) if zones else None
 
     def _index_stores(self) -> NearestIndex | None:
         stores = self._surroundings.stores
-        return None if stores is None else NearestIndex(stores, tie_break=STORE)
-
-    def _check_and_digest(self) -> str:
-        """Make sure that no flood scenario is missing, and digest the contents whatever their row order."""
-        hashed = [polygons.selectExpr("layer", "bit", "polygon_id AS hash") for polygons in self._layers]
-        if self._surroundings.stores is not None:
-            store_hash = f"xxhash64({', '.join(STORE)}) AS hash"
-            hashed.append(self._surroundings.stores.selectExpr("0 AS layer", "0 AS bit", store_hash))
-        sums = reduce(DataFrame.union, hashed).groupBy("layer", "bit")
-        zones = sorted(sums.agg(*named(total="sum(CAST(hash AS DECIMAL(28, 0)))")).collect())
+        return None if stores is None else NearestIndex(stores.select(*STORE), tie_break=STORE)
+
+    def _check_flood_map(self) -> None:
         if self._surroundings.flood is not None:
-            present = {zone.bit for zone in zones if zone.layer == self._flood_layer}
-            for number, period in enumerate(SCENARIOS):
-                if 1 << number not in present:
-                    raise MissingScenarioError(f"the flood map has no usable shape for 1 in {period}")
-        return hashlib.sha256(repr((self.routes, zones)).encode()).hexdigest()
+            check_scenarios(self._surroundings.flood)

@@ -2,36 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.operators.joins import Lookup
 
 # Costs are bracketed this finely on a log scale, so that no task sorts a whole group.
 BRACKETS = 256
 
 
-def unbeaten(rows: DataFrame, by: Sequence[str], cost: str, merit: str, grade: str, grades: Sequence[int]) -> DataFrame:
+def _best_before(merit: str, within: Sequence[str], order: str) -> Column:
+    return F.max(merit).over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+
+def unbeaten(
+    rows: DataFrame, by: Sequence[str], cost: str, merit: str, grade: str, grades: Sequence[int]
+) -> DataFrame:
     """The rows for which no other of their group is at least as good in all three columns and better in one.
 
-    Less is better for `cost` and `grade`, more for `merit`. `grade` takes only the few values in `grades`.
-    For each of those, a running maximum over rising cost gives the most merit that can be had for less.
+    Less is better for `cost` and `grade`, more for `merit`. `grade` takes only the few values in `grades`. Each of
+    those is a contest among the rows of that grade or a better one, in which a running maximum over rising cost
+    gives the most merit that can be had for less.
     """
-    levels = f"explode(filter(CAST(array({', '.join(map(str, grades))}) AS array<int>), level -> level >= {grade}))"
+    contest = [*by, "level"]
+    bracket = F.floor(F.signum(cost) * F.log1p(F.abs(cost)) * BRACKETS)
     offers = (
-        with_columns(rows, level=levels)
-        .groupBy(*by, "level", cost, *named(bracket=f"floor(signum({cost}) * log1p(abs({cost})) * {BRACKETS})"))
-        .agg(*named(best=f"max({merit})", best_of_lower_grade=f"max(IF({grade} < level, {merit}, NULL))"))
+        rows.withColumn("level", F.explode(F.lit(list(grades)).cast("array<int>")))
+        .where(F.col(grade) <= F.col("level"))
+        .groupBy(*contest, cost, bracket.alias("bracket"))
+        .agg(
+            F.max(merit).alias("best"),
+            F.max(F.when(F.col(grade) < F.col("level"), F.col(merit))).alias("of_better_grade"),
+        )
     )
-    contest = ", ".join([*by, "level"])
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    brackets = offers.groupBy(*by, "level", "bracket").agg(*named(top="max(best)"))
-    brackets = with_columns(brackets, below=f"max(top) OVER (PARTITION BY {contest} ORDER BY bracket {earlier})")
-    contenders = offers.join(brackets, [*by, "level", "bracket"]).where("below IS NULL OR best > below")
-    cheaper = f"max(best) OVER (PARTITION BY {contest}, bracket ORDER BY {cost} {earlier})"
+    brackets = offers.groupBy(*contest, "bracket").agg(F.max("best").alias("top"))
+    brackets = brackets.withColumn("in_cheaper_bracket", _best_before("top", contest, "bracket"))
+
+    def beats(rival: str) -> Column:
+        return F.isnull(rival) | (F.col("best") > F.col(rival))
+
     winners = (
-        with_columns(contenders, rival=f"greatest({cheaper}, best_of_lower_grade)")
-        .where("rival IS NULL OR best > rival")
-        .selectExpr(*by, cost, f"best AS {merit}", f"level AS {grade}")
+        offers.join(brackets, [*contest, "bracket"])
+        .where(beats("in_cheaper_bracket"))
+        .withColumn("cheaper", _best_before("best", [*contest, "bracket"], cost))
+        .where(beats("cheaper") & beats("of_better_grade"))
+        .select(*by, cost, F.col("best").alias(merit), F.col("level").alias(grade))
     )
     return Lookup.of(winners).join(rows, winners.columns, "left_semi").select(*rows.columns)

@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.scratch import materialize, new_folder
+from hearthgrid.scratch import Staged, materialize, stage
 from hearthgrid.sources.folders import Folder
 
-BROADCAST_BYTES = 16 * 1024 * 1024
+# A table is broadcast only if it stays within both limits. The bytes are those of its Parquet files.
+BROADCAST_BYTES = 32 * 1024 * 1024
 BROADCAST_ROWS = 500_000
+# Beyond them, hot keys are split into shards of this many rows, or larger ones if that gave too many hot keys.
 ROWS_PER_SHARD = 100_000
-SMALL_SCAN_BYTES = 128 * 1024 * 1024
+MOST_HOT_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -24,52 +26,53 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute the table once and measure its files."""
-        path = new_folder(rows.sparkSession, "lookup")
-        stored = materialize(rows, path)
-        return cls(stored, Folder(rows.sparkSession, path).size() <= BROADCAST_BYTES)
+    def of(cls, rows: DataFrame) -> Self:
+        """Compute the table once and measure it."""
+        return cls.staged(stage(rows))
 
     @classmethod
-    def counted(cls, rows: DataFrame, count: int) -> "Lookup":
-        """A stored table of narrow rows whose number is known."""
-        return cls(rows, count <= BROADCAST_ROWS)
+    def staged(cls, table: Staged) -> Self:
+        folder = Folder(table.rows.sparkSession, table.path)
+        return cls(table.rows, table.count <= BROADCAST_ROWS and folder.size() <= BROADCAST_BYTES)
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `rows`, as the left side, to the table. `how` is inner, left, left_semi or left_anti.
+    @classmethod
+    def counted(cls, rows: DataFrame, most_rows: int) -> Self:
+        """A table of narrow rows whose number is known not to exceed `most_rows`."""
+        return cls(rows, most_rows <= BROADCAST_ROWS)
 
-        Beyond the broadcast limit, the rows of each hot key are dealt into shards of bounded size, and
-        only that key's part of the table is repeated for them.
-        """
-        keys = list(keys)
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join `rows`, as the left side, to the table. `how` is inner, left, left_semi or left_anti."""
         if self.is_small:
-            return rows.join(F.broadcast(self.rows), keys, how)
-        rows = materialize(rows)
-        counts = rows.groupBy(*keys).agg(*named(_shards=f"ceil(count(*) / {ROWS_PER_SHARD})"))
-        hot = materialize(counts.where("_shards > 1"))
-        dealt = with_columns(
-            rows.join(hot, keys, "left"), _shard="pmod(xxhash64(*), coalesce(_shards, 1))"
-        ).drop("_shards")
-        repeated = with_columns(
-            self.rows.join(hot, keys, "left"), _shard="explode(sequence(0L, coalesce(_shards, 1) - 1))"
-        ).drop("_shards")
-        return dealt.join(repeated.hint("merge"), [*keys, "_shard"], how).drop("_shard")
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return _salted_join(stage(rows), self.rows, list(keys), how)
+
+
+def _salted_join(left: Staged, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Deal the rows of each hot key into shards, and repeat only that key's part of the table for them."""
+    shard_size = max(ROWS_PER_SHARD, left.count / MOST_HOT_KEYS)
+    sizes = left.rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
+    hot_keys = F.broadcast(materialize(sizes.where(F.col("_shards") > 1)))
+    shards = F.coalesce("_shards", F.lit(1))
+
+    # A row's place in its stored file tells even exact copies apart, and is the same when a task is retried.
+    numbered = left.rows.withColumn("_shard", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    dealt = join_null_safe(numbered, hot_keys, keys, "left").withColumn("_shard", F.pmod("_shard", shards))
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    repeated = table.join(hot_keys, keys, "left").withColumn("_shard", every_shard).drop("_shards")
+    return dealt.join(repeated.hint("merge"), [*keys, "_shard"], how).drop("_shard", "_shards")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other. The keys are taken from the left side."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are small but costly to process, which adaptive execution would merge by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates over each row's group, whose keys are not null.
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a small scan, which may be a single row group, before costly work. A large one is not shuffled."""
-    if scan.isStreaming or scan._jdf.queryExecution().analyzed().stats().sizeInBytes() > SMALL_SCAN_BYTES:
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+    A window would bring a whole group into one task. Here the totals are combined map-side and joined back.
+    """
+    stored = materialize(rows)
+    return Lookup.of(stored.groupBy(*keys).agg(*totals)).join(stored, keys)

@@ -1,8 +1,7 @@
 """Small, sturdy models over listing columns. Each needs only a few passes over its training rows.
 
-The functions take a stored table with a boolean column `trains`, learn from the rows where it is true, and
-return every row with a `prediction`. The other rows' labels are never read. With nothing to learn from, the
-prediction is null.
+The functions take rows with a boolean column `trains`, learn from those where it is true, and return every row
+with a `prediction`. The other rows' labels are never read. With nothing to learn from, the prediction is null.
 """
 
 from collections.abc import Sequence
@@ -10,14 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
+from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.joins import Lookup
-from hearthgrid.scratch import materialize
+from hearthgrid.scratch import Staged, stage
 
 # Map cells per degree at which a place's own price level is learned: about a town, then a neighbourhood.
 PLACE_SCALES = (4, 32)
@@ -27,82 +25,102 @@ PLACE_PRIOR = 3
 OUTLIER = 1.1
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Features:
-    """SQL expressions for a model's inputs.
+    """A model's inputs.
 
-    Each distinct value of a category, and each word of the text, is hashed to one of `slots` weights, so the
-    model stays small however wild the data. A missing number is a category of its own.
+    Each distinct value of a category, and each word of the text, is hashed to one of `slots` weights, so the model
+    stays small however wild the data. A missing number is a category of its own.
     """
 
-    numbers: Sequence[str] = ()
-    categories: Sequence[str] = ()
-    text: str = "''"
+    numbers: Sequence[Column] = ()
+    categories: Sequence[Column | str] = ()
+    text: str | None = None
     slots: int = 512
 
     def added_to(self, rows: DataFrame) -> DataFrame:
         """Add the vector column `features`."""
-        categories = [*self.categories, *(f"({number}) IS NULL" for number in self.numbers)]
-        tokens = ", ".join(f"concat_ws('=', '#{no}', lower(trim(string({value}))))" for no, value in enumerate(categories))
-        words = rf"array_distinct(regexp_extract_all(lower(upper(coalesce({self.text}, ''))), r'\p{{L}}+', 0))"
-        numbers = {f"_number_{no}": f"coalesce(double({number}), 0)" for no, number in enumerate(self.numbers)}
-        described = with_columns(rows, _tokens=f"concat(array({tokens}), {words})", **numbers)
+        numbers = {f"_number_{no}": F.coalesce(number, F.lit(0.0)) for no, number in enumerate(self.numbers)}
+        described = rows.withColumns({"_tokens": self._tokens(), **numbers})
         hashed = HashingTF(inputCol="_tokens", outputCol="_hashed", numFeatures=self.slots).transform(described)
         assembled = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features").transform(hashed)
-        return assembled.select(*rows.columns, "features")
+        # The assembler describes every slot by name. Only their number is worth sending to each task.
+        size = {"ml_attr": {"num_attrs": len(numbers) + self.slots}}
+        return assembled.select(*rows.columns, "features").withMetadata("features", size)
+
+    def _tokens(self) -> Column:
+        categories = [F.col(value) if isinstance(value, str) else value for value in self.categories]
+        categories += [number.isNull() for number in self.numbers]
+        spelled = [F.lower(F.trim(value.cast("string"))) for value in categories]
+        tokens = F.array(*[F.concat_ws("=", F.lit(f"#{no}"), value) for no, value in enumerate(spelled)])
+        if self.text is None:
+            return tokens
+        caseless = F.lower(F.upper(F.coalesce(self.text, F.lit(""))))
+        return F.concat(tokens, F.array_distinct(F.regexp_extract_all(caseless, F.lit(r"\p{L}+"), 0)))
+
+
+def log_ratio(column: str, typical: float, least: float, most: float) -> Column:
+    """A positive quantity as a number that is zero when typical, and null when outside its plausible range."""
+    value = F.col(column)
+    return F.when(value.between(least, most), F.ln(value / typical))
 
 
-def log_ratio(value: str, typical: float, least: float, most: float) -> str:
-    """A positive quantity as a number that is zero when typical, and null when outside its plausible range."""
-    return f"IF({value} >= {least} AND {value} <= {most}, ln({value} / {typical}), NULL)"
+def _encode(rows: DataFrame, target: Column, features: Features) -> Staged:
+    """Store the rows with their features and `_target`, noting the least and the most that the target gets."""
+    encoded = features.added_to(rows).withColumn("_target", F.when(F.col("trains"), target.cast("double")))
+    return stage(encoded, least=F.min("_target"), most=F.max("_target"))
 
 
 def predict_amount(rows: DataFrame, label: str, features: Features) -> DataFrame:
     """Predict a positive amount, such as a price, from features and from the level of its neighbourhood.
 
-    A ridge regression on the logarithm is fitted twice, the second time without gross outliers. What it
-    leaves unexplained is averaged by map cell, so the model grows with the map and needs no list of towns.
-    Predictions stay within the range of the training labels.
+    A ridge regression on the logarithm is fitted twice, the second time without gross outliers. What it leaves
+    unexplained is averaged by map cell, so the model grows with the map and needs no list of towns. Predictions
+    stay within the range of the training labels.
     """
-    encoded = materialize(with_columns(features.added_to(rows), _target=f"IF(trains, ln({label}), NULL)"))
-    least, most = encoded.agg(F.min("_target"), F.max("_target")).first()
+    encoded = _encode(rows, F.ln(label), features)
+    least, most = encoded.metrics["least"], encoded.metrics["most"]
     if least is None:
-        return with_columns(rows, prediction="double(NULL)")
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
 
+    residual = F.col("_target") - F.col("prediction")
+    is_plausible = F.abs(residual) < OUTLIER
+    training = encoded.rows.where("trains")
     ridge = LinearRegression(labelCol="_target", solver="normal", regParam=0.002)
-    rough = ridge.fit(encoded.where("trains")).transform(encoded.where("trains"))
-    weighted = with_columns(rough, _weight=f"IF(abs(_target - prediction) < {OUTLIER}, 1D, 1e-6)").drop("prediction")
-    fitted = ridge.setWeightCol("_weight").fit(weighted).transform(encoded).drop("features")
+    weighted = ridge.fit(training).transform(training).withColumn("_weight", F.when(is_plausible, 1.0).otherwise(1e-6))
+    fitted = ridge.setWeightCol("_weight").fit(weighted.drop("prediction")).transform(encoded.rows).drop("features")
 
-    cell = ["_cell_x", "_cell_y"]
     for scale in PLACE_SCALES:
-        fitted = with_columns(fitted, _cell_x=f"floor(longitude * {scale})", _cell_y=f"floor(latitude * {scale})")
-        levels = fitted.where(f"abs(_target - prediction) < {OUTLIER}").groupBy(*cell)
-        levels = Lookup.of(levels.agg(*named(_level=f"sum(_target - prediction) / (count(*) + {PLACE_PRIOR})")))
-        fitted = with_columns(levels.join(fitted, cell, "left"), prediction="prediction + coalesce(_level, 0)")
-        fitted = fitted.drop("_level")
-    return fitted.selectExpr(*rows.columns, f"round(exp(least(greatest(prediction, {least}D), {most}D)), 2) AS prediction")
-
-
-def _logistic(rows: DataFrame, label_no: str, features: Features) -> DataFrame:
-    encoded = materialize(with_columns(features.added_to(rows), _target=f"IF(trains, double({label_no}), NULL)"))
-    estimator = LogisticRegression(labelCol="_target", regParam=0.01, maxIter=25, tol=1e-4)
-    return estimator.fit(encoded.where("trains")).transform(encoded)
-
-
-def predict_class(rows: DataFrame, label: str, features: Features) -> DataFrame:
-    """Predict a text label that has a handful of values."""
-    classes = sorted(row[0] for row in rows.where("trains").select(label).distinct().collect())
-    if len(classes) < 2:
-        return rows.withColumn("prediction", F.lit(classes[0] if classes else None).cast("string"))
-    numbered = _logistic(rows.withColumn("_classes", F.lit(classes)), f"array_position(_classes, {label}) - 1", features)
-    return numbered.selectExpr(*rows.columns, "_classes[int(prediction)] AS prediction")
+        cell = {f"_cell_{axis}": F.floor(F.col(axis) * scale) for axis in POINT}
+        placed = fitted.withColumns(cell)
+        level = F.sum(residual) / (F.count("*") + PLACE_PRIOR)
+        levels = Lookup.of(placed.where(is_plausible).groupBy(*cell).agg(level.alias("_level")))
+        adjusted = F.col("prediction") + F.zeroifnull("_level")
+        fitted = levels.join(placed, list(cell), "left").withColumn("prediction", adjusted).drop("_level")
+
+    amount = F.exp(F.least(F.greatest("prediction", F.lit(least)), F.lit(most)))
+    return fitted.select(*rows.columns, F.round(amount, 2).alias("prediction"))
+
+
+def predict_class(rows: DataFrame, label: str, classes: Sequence[str], features: Features) -> DataFrame:
+    """Predict a text label that is one of a handful of classes."""
+    names = F.lit(list(classes))
+    encoded = _encode(rows, F.array_position(names, F.col(label)) - 1, features)
+    if encoded.metrics["least"] == encoded.metrics["most"]:
+        predicted = encoded.rows.withColumn("prediction", F.lit(encoded.metrics["least"]))
+    else:
+        softmax = LogisticRegression(labelCol="_target", regParam=0.01, maxIter=25, tol=1e-4)
+        # Declaring the classes keeps the model's shape the same when some of them have no example.
+        labelled = encoded.rows.withMetadata("_target", {"ml_attr": {"type": "nominal", "num_vals": len(classes)}})
+        predicted = softmax.fit(labelled.where("trains")).transform(labelled)
+    return predicted.select(*rows.columns, F.get(names, F.col("prediction").cast("int")).alias("prediction"))
 
 
 def predict_chance(rows: DataFrame, label: str, features: Features) -> DataFrame:
     """Predict the probability that a boolean label is true."""
-    rate = rows.where("trains").agg(F.expr(f"avg(int({label}))")).first()[0]
-    if rate in (None, 0, 1):
-        return rows.withColumn("prediction", F.lit(rate).cast("double"))
-    chance = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return _logistic(rows, f"int({label})", features).select(*rows.columns, chance.alias("prediction"))
+    encoded = _encode(rows, F.col(label), features)
+    if encoded.metrics["least"] == encoded.metrics["most"]:
+        return rows.withColumn("prediction", F.lit(encoded.metrics["least"]).cast("double"))
+    logit = GeneralizedLinearRegression(labelCol="_target", family="binomial", regParam=0.01, maxIter=10, tol=0.01)
+    predicted = logit.fit(encoded.rows.where("trains")).transform(encoded.rows)
+    return predicted.select(*rows.columns, F.round("prediction", 6).alias("prediction"))

@@ -1,71 +1,87 @@
 """Exact nearest-neighbour and radius joins on the globe, with both sides of any size.
 
-Targets are summarised in a pyramid of grid cells. Each point walks down it by one equi-join per level and
-keeps only the cells that could still hold something nearer than a target it already knows. The work per
-point grows with the logarithm of the targets, whether it stands among them or an ocean away.
+Targets are summarised in a pyramid of grid cells. Each point walks down it by one equi-join per level and keeps
+only the cells that could still hold something nearer than a target it already knows. The work per point grows
+with the logarithm of the targets, whether it stands among them or an ocean away.
 """
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.sphere import chord, distance_m, is_point, unit_vector
-from hearthgrid.operators.joins import Lookup, spread
+from hearthgrid.functions.sphere import POINT, chord, distance_m, is_point, unit_vector
+from hearthgrid.operators.joins import Lookup
+from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import top_rows
-from hearthgrid.scratch import materialize
+from hearthgrid.scratch import stage
 
-# A cell at depth d is 360 / 2^d degrees wide: from 45 degrees down to about four centimetres.
+# A cell at depth d is 512 / 2^d degrees wide. The first tier reaches down to under two kilometres, which is enough
+# for most maps. The second, down to five centimetres, is built only where targets crowd.
+ROOT_DEGREES = 512
 DEPTH_STEP = 3
-DEPTHS = range(DEPTH_STEP, 31, DEPTH_STEP)
+TIERS = ((3, 6, 9, 12, 15), (18, 21, 24, 27, 30))
 TOP_CELLS = 16
 LEAF_TARGETS = 64
-# Bounds are loosened by this much, so that rounding never discards a target that ties.
+# Bounds are loosened by this much, so that floating-point error never discards a target that ties.
 SLACK = chord(0.05)
 
-_DISTANCE = distance_m("longitude", "latitude", "target.longitude", "target.latitude")
-_TARGET_VECTOR = {f"site_{axis}": value for axis, value in unit_vector().items()}
 
+def _length(component: Callable[[str], Column]) -> Column:
+    """The length of a vector, given its component along each axis."""
+    return F.sqrt(reduce(operator.add, [part * part for part in map(component, "xyz")]))
 
-def _length(component: str) -> str:
-    """The length of a vector, given its component with {0} for the axis."""
-    return "sqrt(" + " + ".join(f"({component}) * ({component})".format(axis) for axis in "xyz") + ")"
 
+@cache
+def _chord_to_site() -> Column:
+    return _length(lambda axis: F.col(f"site_{axis}") - F.col(axis))
 
-_TO_SITE = _length("site_{0} - {0}")
-_TO_BOX = _length("greatest(low_{0} - {0}, {0} - high_{0}, 0D)")
 
+@cache
+def _chord_to_box() -> Column:
+    return _length(lambda axis: F.least(F.greatest(axis, f"low_{axis}"), f"high_{axis}") - F.col(axis))
 
-def _cell(depth: str) -> str:
-    scale = f"shiftleft(1L, {depth})"
-    return f"shiftleft(floor((longitude + 180) / 360 * {scale}), 32) + floor((latitude + 90) / 360 * {scale})"
+
+@cache
+def _metres_to_target() -> Column:
+    return distance_m(*map(F.col, [*POINT, "target.longitude", "target.latitude"])).alias("distance_m")
+
+
+def _site_vector() -> dict[str, Column]:
+    return {f"site_{axis}": value for axis, value in unit_vector().items()}
+
+
+def _cell(depth: Column) -> Column:
+    """The number of the cell that holds a row's point at some depth."""
+    per_degree = F.pow(F.lit(2), depth) / ROOT_DEGREES
+    column, row = F.floor((F.col("longitude") + 180) * per_degree), F.floor((F.col("latitude") + 90) * per_degree)
+    return F.shiftleft(column, 32) + row
 
 
 class NearestIndex:
     """Targets (rows with longitude and latitude) prepared for finding the `count` nearest to any point.
 
-    Equally near targets are ordered by the `tie_break` columns, nulls last. With `by`, a point sees only
-    the targets that have its own non-null values in those columns.
+    Equally near targets are ordered by the `tie_break` columns, nulls last. With `by`, a point sees only the
+    targets that have its own non-null values in those columns.
     """
 
     def __init__(self, targets: DataFrame, tie_break: Sequence[str], count: int = 1, by: Sequence[str] = ()):
         self._count = count
         self._by = list(by)
         self._tie_break = [F.asc_nulls_last(f"target.{name}") for name in tie_break]
-        packed = targets.where(is_point()).selectExpr(*by, "longitude", "latitude", "struct(*) AS target")
+
+        packed = targets.where(is_point()).select(*by, *POINT, F.struct("*").alias("target"))
         # However many targets share a point, only the first few can ever be chosen.
-        sites = top_rows(packed, [*by, "longitude", "latitude"], self._tie_break, count).drop("position")
-        sites = Lookup.of(with_columns(sites, **_TARGET_VECTOR))
-        pyramid = materialize(self._pyramid(sites.rows))
-        levels = self._useful_levels(pyramid)
-        self._levels = [
-            Lookup.counted(self._level(pyramid, level.depth, is_top=level is levels[0]), level.cells)
-            for level in levels
-        ]
-        leaves = with_columns(sites.rows, parent=_cell(str(levels[-1].depth if levels else 0)))
-        self._sites = Lookup(leaves.drop("longitude", "latitude"), sites.is_small)
+        eligible = top_rows(packed, [*by, *POINT], self._tie_break, count).drop("position")
+        sites = stage(eligible.withColumns(_site_vector()), digest=F.bit_xor(F.xxhash64("target")))
+        self.digest: int | None = sites.metrics["digest"]
+
+        self._levels = self._build_levels(sites.rows)
+        leaves = sites.rows.withColumn("parent", _cell(F.lit(max(self._levels)))).drop(*POINT)
+        self._sites = Lookup(leaves, Lookup.staged(sites).is_small)
 
     def nearest(
         self, points: DataFrame, keys: Sequence[str], within_m: float = math.inf, whole_cm: bool = False
@@ -74,72 +90,82 @@ class NearestIndex:
 
         With `whole_cm`, distances that are equal in whole centimetres count as ties.
         """
-        start = named(**unit_vector(), bound=f"{chord(within_m) + SLACK}D", parent="0L")
-        frontier = spread(points.where(is_point()), *keys).select(
-            *dict.fromkeys([*keys, *self._by, "longitude", "latitude"]), *start
-        )
-        for level in self._levels:
-            frontier = self._descend(frontier, level, keys)
-        found = self._sites.join(frontier, [*self._by, "parent"]).where(f"{_TO_SITE} <= bound")
-        found = found.select(*keys, *named(distance_m=_DISTANCE), "target")
+        to_site, to_box, bound = _chord_to_site(), _chord_to_box(), F.col("bound")
+        tighter_bound = F.least(bound, self._known_reach(keys) + SLACK)
+        start = unit_vector() | {"bound": F.lit(chord(within_m) + SLACK), "parent": _cell(F.lit(0))}
+        own_columns = list(dict.fromkeys([*keys, *self._by, *POINT]))
+        frontier = spread(points.where(is_point()).select(*own_columns), *keys).withColumns(start)
+
+        carried = [F.col(name) for name in frontier.columns if name != "parent"]
+        measures = [F.col("cell").alias("parent"), to_box.alias("to_box"), to_site.alias("to_site")]
+        for level in self._levels.values():
+            children = level.join(frontier, [*self._by, "parent"]).where(to_box <= bound).select(*carried, *measures)
+            frontier = children.withColumn("bound", tighter_bound).where(F.col("to_box") <= bound)
+
+        candidates = self._sites.join(frontier, [*self._by, "parent"]).where(to_site <= bound)
+        measured = candidates.select(*keys, _metres_to_target(), "target")
         if within_m < math.inf:
-            found = found.where(f"distance_m <= {within_m}")
-        nearness = F.expr("floor(distance_m * 100 + 0.5)" if whole_cm else "distance_m")
-        ranked = top_rows(found, keys, [nearness, *self._tie_break], self._count)
+            measured = measured.where(F.col("distance_m") <= within_m)
+        nearness = F.floor(F.col("distance_m") * 100 + 0.5) if whole_cm else F.col("distance_m")
+        ranked = top_rows(measured, keys, [nearness, *self._tie_break], self._count)
         return ranked.select(*keys, "position", "distance_m", "target")
 
-    def _pyramid(self, sites: DataFrame) -> DataFrame:
-        """Every occupied cell of every depth, with the box around its targets and one of them."""
-        depths = with_columns(sites, depth=f"explode(array({', '.join(map(str, DEPTHS))}))")
-        summary = {"targets": "count(*)"}
+    def _known_reach(self, keys: Sequence[str]) -> Column:
+        """Each cell shows one of its targets. Enough of those are known to lie within this chord of the point."""
+        cells_of_point = Window.partitionBy(*keys)
+        if self._count == 1:
+            return F.min("to_site").over(cells_of_point)
+        in_order = cells_of_point.orderBy("to_site").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.nth_value("to_site", self._count).over(in_order)
+
+    def _build_levels(self, sites: DataFrame) -> dict[int, Lookup]:
+        """The levels by depth, from the last that has few cells to the first whose cells all hold few targets."""
+        levels = {}
+        for depths in TIERS:
+            at_depths = [F.col("depth") == depth for depth in depths]
+            tier = stage(
+                self._cells(sites, depths),
+                cells=F.array(*map(F.count_if, at_depths)),
+                last_crowded=F.max(F.when(F.col("targets") > LEAF_TARGETS, F.col("depth"))),
+            )
+            for depth, at_depth, cells in zip(depths, at_depths, tier.metrics["cells"]):
+                level = tier.rows.where(at_depth)
+                if cells <= TOP_CELLS:
+                    levels, level = {}, level.withColumn("parent", F.col("root"))
+                levels[depth] = Lookup.counted(level.drop("depth", "targets", "root"), cells)
+                if depth > (tier.metrics["last_crowded"] or 0):
+                    return levels
+        return levels
+
+    def _cells(self, sites: DataFrame, depths: Sequence[int]) -> DataFrame:
+        """Every occupied cell of some depths, with the box around its targets and the position of one of them."""
+        depth = F.col("depth")
+        summary = [F.count("*").alias("targets"), F.lit(0).cast("bigint").alias("root")]
         for axis in "xyz":
             site = f"site_{axis}"
-            summary |= {f"low_{axis}": f"min({site})", f"high_{axis}": f"max({site})", site: f"first({site})"}
-        cells = named(cell=_cell("depth"), parent=_cell(f"depth - {DEPTH_STEP}"))
-        return depths.groupBy(*self._by, "depth", *cells).agg(*named(**summary))
-
-    @staticmethod
-    def _useful_levels(pyramid: DataFrame) -> list[Row]:
-        """From the last depth with only a few cells to the first whose cells all hold few targets."""
-        sizes = pyramid.groupBy("depth").agg(*named(cells="count(*)", fullest="max(targets)"))
-        useful = []
-        for level in sorted(sizes.collect()):
-            useful = [level] if level.cells <= TOP_CELLS else [*useful, level]
-            if level.fullest <= LEAF_TARGETS:
-                break
-        return useful
-
-    @staticmethod
-    def _level(pyramid: DataFrame, depth: int, is_top: bool) -> DataFrame:
-        cells = pyramid.where(f"depth = {depth}").drop("depth", "targets")
-        return with_columns(cells, parent="least(parent, 0L)") if is_top else cells
-
-    def _descend(self, frontier: DataFrame, level: Lookup, keys: Sequence[str]) -> DataFrame:
-        reachable = level.join(frontier, [*self._by, "parent"]).where(f"{_TO_BOX} <= bound")
-        carried = [name for name in frontier.columns if name != "parent"]
-        measured = reachable.select(*carried, *named(parent="cell", to_box=_TO_BOX, to_site=_TO_SITE))
-        point = f"PARTITION BY {', '.join(keys)}"
-        known = f"min(to_site) OVER ({point})"
-        if self._count > 1:
-            known = f"""nth_value(to_site, {self._count})
-                OVER ({point} ORDER BY to_site ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-        tightened = with_columns(measured, bound=f"least(bound, {known} + {SLACK})")
-        return tightened.where("to_box <= bound").drop("to_box", "to_site")
+            summary += [F.min(site).alias(f"low_{axis}"), F.max(site).alias(f"high_{axis}"), F.first(site).alias(site)]
+        return (
+            sites.withColumn("depth", F.explode(F.lit(list(depths))))
+            .groupBy(*self._by, depth, _cell(depth).alias("cell"), _cell(depth - DEPTH_STEP).alias("parent"))
+            .agg(*summary)
+        )
 
 
 def pairs_within(points: DataFrame, targets: DataFrame, metres: float) -> DataFrame:
     """Each point's columns with distance_m and the struct `target`, for every target at most that far.
 
-    Space is cut into cubes as wide as the search is across, and a target is listed in the eight cubes that
-    its reach can touch. Pass distinct points on both sides where many rows share one.
+    Space is cut into cubes as wide as the search is across, and a target is listed in the eight cubes that its
+    reach can touch. Pass distinct points on both sides where many rows share one.
     """
     reach = chord(metres) + SLACK
-    cubes = [f"cube_{axis}" for axis in "xyz"]
-    listed = targets.where(is_point()).select(*named(target="struct(*)", **_TARGET_VECTOR))
-    for axis, cube in zip("xyz", cubes):
-        lowest = f"floor((site_{axis} - {reach}D) / {2 * reach}D)"
-        listed = with_columns(listed, **{cube: f"explode(array({lowest}, {lowest} + 1))"})
-    placed = with_columns(points.where(is_point()), **unit_vector())
-    placed = with_columns(placed, **{cube: f"floor({axis} / {2 * reach}D)" for axis, cube in zip("xyz", cubes)})
-    near = Lookup.of(listed).join(placed, cubes).where(f"{_TO_SITE} <= {reach}D")
-    return near.select(*points.columns, *named(distance_m=_DISTANCE), "target").where(f"distance_m <= {metres}")
+    cube_of_point = {f"cube_{axis}": F.floor(F.col(axis) / (2 * reach)) for axis in "xyz"}
+    placed = points.where(is_point()).withColumns(unit_vector()).withColumns(cube_of_point)
+
+    site = [value.alias(name) for name, value in _site_vector().items()]
+    listed = targets.where(is_point()).select(F.struct("*").alias("target"), *site)
+    for axis in "xyz":
+        lowest = F.floor((F.col(f"site_{axis}") - reach) / (2 * reach))
+        listed = listed.withColumn(f"cube_{axis}", F.explode(F.array(lowest, lowest + 1)))
+
+    near = Lookup.of(listed).join(placed, list(cube_of_point)).where(_chord_to_site() <= reach)
+    return near.select(*points.columns, _metres_to_target(), "target").where(F.col("distance_m") <= metres)

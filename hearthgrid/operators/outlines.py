@@ -1,21 +1,26 @@
-"""Directed outline edges to GeoJSON. A task holds the edges of one output shape and nothing more."""
+"""Directed outline edges to GeoJSON.
+
+A shape is one text value, so its edges have to meet in one task. Only its finished outline does: whatever lay
+inside has been dropped before. Positions are complex numbers, longitude first.
+"""
 
 import cmath
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
+from hearthgrid.operators.partitioning import spread
 
 Edge = tuple[complex, complex]
 
 
 def _close_gaps(edges: list[Edge]) -> list[Edge]:
-    """Move each loose end to the nearest loose start; rounding parts them where three edges meet."""
+    """Move each loose end to the nearest loose start; floating point parts them where three edges meet."""
     starts, ends = Counter(start for start, _ in edges), Counter(end for _, end in edges)
     loose_starts, loose_ends = list((starts - ends).elements()), ends - starts
     closed = []
@@ -37,8 +42,10 @@ def _rings(edges: list[Edge]) -> Iterator[np.ndarray]:
         path, place, heading = [first], {first: 0}, 1
         while leaving[path[-1]]:
             here = path[-1]
-            turns = [cmath.phase((end - here) / heading) for end in leaving[here]]
-            there = leaving[here].pop(turns.index(max(turns)))
+            exits = leaving[here]
+            if len(exits) > 1:
+                exits.sort(key=lambda end: cmath.phase((end - here) / heading))
+            there = exits.pop()
             heading = there - here
             if there in place:
                 yield np.array(path[place[there] :])
@@ -52,7 +59,7 @@ def _rings(edges: list[Edge]) -> Iterator[np.ndarray]:
 def _area(ring: np.ndarray) -> float:
     """Positive for a ring that runs anticlockwise."""
     local = ring - ring[0]
-    return (local.conj() * np.roll(local, -1)).imag.sum() / 2
+    return (local[:-1].conj() * local[1:]).imag.sum() / 2
 
 
 def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
@@ -62,54 +69,25 @@ def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
 
 def _positions(ring: np.ndarray) -> list[list[float]]:
     """A closed list of a ring's corners, without the positions that lie straight between them."""
-    turns = ((ring - np.roll(ring, 1)).conj() * (np.roll(ring, -1) - ring)).imag
-    corners = ring[turns != 0]
+    steps = np.diff(np.concatenate([ring[-1:], ring, ring[:1]]))
+    corners = ring[(steps[:-1].conj() * steps[1:]).imag != 0].tolist()
     return [[corner.real, corner.imag] for corner in [*corners, corners[0]]]
 
 
 def multipolygon_text(coordinates: Sequence[float]) -> str:
     """A MultiPolygon from a flat list of x1, y1, x2, y2 whose edges have the inside on their left."""
     ends = np.array(coordinates, dtype=float).view(complex).reshape(-1, 2)
-    rings = sorted(_rings(_close_gaps(ends.tolist())), key=_area)
-    polygons = [[ring] for ring in rings if _area(ring) > 0]
-    for hole in (ring for ring in rings if _area(ring) < 0):
-        next((polygon for polygon in polygons if _encloses(polygon[0], hole)), []).append(hole)
+    by_area = sorted(((_area(ring), ring) for ring in _rings(_close_gaps(ends.tolist()))), key=itemgetter(0))
+    polygons = [[ring] for area, ring in by_area if area > 0]
+    for hole in (ring for area, ring in by_area if area < 0 and polygons):
+        # A hole belongs to the smallest shell around it. If that is none of the others, it is the largest.
+        next((polygon for polygon in polygons[:-1] if _encloses(polygon[0], hole)), polygons[-1]).append(hole)
     nested = [[_positions(ring) for ring in polygon] for polygon in reversed(polygons)]
     return json.dumps({"type": "MultiPolygon", "coordinates": nested}, separators=(",", ":"))
 
 
-def gather_outlines(edges: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+def gather_outlines(edges: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per group of directed edges (x1, y1, x2, y2), with the aggregates and a GeoJSON `outline`."""
-    gathered = edges.groupBy(*keys).agg(
-        *named(**aggregates, outline="flatten(sort_array(collect_list(array(x1, y1, x2, y2))))")
-    )
+    coordinates = F.flatten(F.sort_array(F.collect_list(F.array("x1", "y1", "x2", "y2"))))
+    gathered = spread(edges, *keys).groupBy(*keys).agg(*aggregates, coordinates.alias("outline"))
     return gathered.withColumn("outline", F.udf(multipolygon_text, "string", useArrow=True)("outline"))
-
-
-def level_outlines(cells: DataFrame, keys: Sequence[str], levels: Sequence[int], per_degree: int) -> DataFrame:
-    """For each `level`, the directed edges around the cells (cell_x, cell_y, value) with at most that value.
-
-    Every cell side is met by the two cells that share it, and borders the levels between their values.
-    """
-    sides = cells.selectExpr(
-        *keys,
-        "value",
-        """stack(4, cell_x, cell_y, 1, 0, true, cell_x + 1, cell_y, 0, 1, true,
-                    cell_x, cell_y + 1, 1, 0, false, cell_x, cell_y, 0, 1, false) AS (x, y, dx, dy, is_left)""",
-    )
-    between = sides.groupBy(*keys, "x", "y", "dx", "dy").agg(
-        *named(
-            on_left="min(IF(is_left, value, double('infinity')))",
-            on_right="min(IF(is_left, double('infinity'), value))",
-        )
-    )
-    borders = with_columns(
-        between, level=f"explode(array({', '.join(map(str, levels))}))", back="int(on_left > on_right)"
-    ).where("least(on_left, on_right) <= level AND level < greatest(on_left, on_right)")
-    ends = named(
-        x1=f"(x + dx * back) / {per_degree}",
-        y1=f"(y + dy * back) / {per_degree}",
-        x2=f"(x + dx * (1 - back)) / {per_degree}",
-        y2=f"(y + dy * (1 - back)) / {per_degree}",
-    )
-    return borders.select(*keys, "level", *ends)

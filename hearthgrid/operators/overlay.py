@@ -1,16 +1,17 @@
 """Where polygons meet, and the outline of their union, computed edge by edge.
 
-Edges are paired only within small grid cells and cut wherever they meet. A piece belongs to the union's
-outline if the ground on exactly one of its sides is covered, which a point-in-polygon join decides. No task
-ever holds a whole layer.
+Edges are paired only within small grid cells and cut wherever they meet. A piece belongs to the union's outline
+if the ground on exactly one of its sides is covered, which a point-in-polygon join decides. No task ever holds a
+whole layer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.operators.containment import ZoneIndex
-from hearthgrid.operators.joins import Lookup, spread
-from hearthgrid.operators.polygons import edge_rows, in_strips, side
+from hearthgrid.operators.joins import Lookup
+from hearthgrid.operators.partitioning import spread
+from hearthgrid.operators.polygons import Edge, cells_between, edge_rows, in_strips
 from hearthgrid.scratch import materialize, side_by_side
 
 CELLS_PER_DEGREE = 512
@@ -18,133 +19,133 @@ CELLS_PER_DEGREE = 512
 TOLERANCE = 2e-11
 
 _OWNED = ["layer", "owner"]
-_PIECE = ["x1", "y1", "x2", "y2"]
+_CELL = ["layer", "strip", "grid_column"]
 
 
-def _length(edge: str) -> str:
-    return f"hypot({edge}.x2 - {edge}.x1, {edge}.y2 - {edge}.y1)"
+def _boxes_meet(a: Edge, b: Edge, gap: float) -> Column:
+    return (a.y1 <= b.y2 + gap) & (b.y1 <= a.y2 + gap) & (a.west() <= b.east() + gap) & (b.west() <= a.east() + gap)
 
 
-def _along(x: str, y: str) -> str:
-    """How far along edge `a` a point lies: 0 at its start and 1 at its end."""
-    return f"""((({x} - a.x1) * (a.x2 - a.x1) + ({y} - a.y1) * (a.y2 - a.y1))
-                / ((a.x2 - a.x1) * (a.x2 - a.x1) + (a.y2 - a.y1) * (a.y2 - a.y1)))"""
+def _along(edge: Edge, x: Column, y: Column) -> Column:
+    """How far along an edge a point lies: 0 at its start and 1 at its end."""
+    dx, dy = edge.x2 - edge.x1, edge.y2 - edge.y1
+    return ((x - edge.x1) * dx + (y - edge.y1) * dy) / (dx * dx + dy * dy)
 
 
-def _boxes_meet(gap: float) -> str:
-    return f"""(a.y1 <= b.y2 + {gap} AND b.y1 <= a.y2 + {gap}
-                AND least(a.x1, a.x2) <= greatest(b.x1, b.x2) + {gap}
-                AND least(b.x1, b.x2) <= greatest(a.x1, a.x2) + {gap})"""
+def _crossing(edge: Edge, start_side: Column, end_side: Column) -> tuple[Column, Column]:
+    """Where an edge crosses a line, given how far to the side of that line its two ends lie."""
+    share = F.try_divide(start_side, start_side - end_side)
+    return edge.x1 + share * (edge.x2 - edge.x1), edge.y1 + share * (edge.y2 - edge.y1)
 
 
 class Overlay:
-    """Stored polygons (layer, owner, polygon_id, rings) laid over each other. Layers never mix.
+    """Stored polygons (layer, owner, rings) laid over each other. Layers never mix.
 
     An owner is a bigint that names the feature which a polygon belongs to.
     """
 
     def __init__(self, polygons: DataFrame):
         self._polygons = polygons
-        self._index, self._edges = side_by_side(
+        self._a, self._b = Edge.of_struct(F.col("a")), Edge.of_struct(F.col("b"))
+        self._index, self._neighbours = side_by_side(
             polygons.sparkSession,
             lambda: ZoneIndex(polygons, _OWNED, strips_per_degree=CELLS_PER_DEGREE, columns_per_degree=64),
-            lambda: Lookup.of(self._edges_by_cell()),
+            self._pair_edges,
         )
 
     def touching_owners(self) -> DataFrame:
-        """Pairs a, b of owners that share a point: their edges meet, or one lies within the other."""
-        meet = "signum(b_start) * signum(b_end) <= 0 AND signum(a_start) * signum(a_end) <= 0"
-        at_edges = self._neighbours().where(f"a.owner < b.owner AND {_boxes_meet(0)} AND {meet}")
-        corners = self._polygons.select(
-            *named(own_layer="layer", inner="owner", longitude="rings[0][0][0]", latitude="rings[0][0][1]")
-        )
-        nested = self._index.locate(corners, ["own_layer", "inner"]).where("layer = own_layer")
-        return at_edges.select("a.owner", "b.owner").union(nested.select("inner", "owner")).toDF("a", "b").distinct()
+        """Links a, b between owners that share a point: their edges meet, or one lies within the other."""
+        straddle = (F.signum("b_start") * F.signum("b_end") <= 0) & (F.signum("a_start") * F.signum("a_end") <= 0)
+        meet = _boxes_meet(self._a, self._b, 0) & straddle
+        at_edges = self._neighbours.where((F.col("a.owner") < F.col("b.owner")) & meet).select("a.owner", "b.owner")
+
+        corner = F.col("rings")[0][0]
+        corners = self._polygons.select(*_OWNED, corner[0], corner[1])
+        corners = corners.toDF("own_layer", "inner", "longitude", "latitude")
+        nested = self._index.locate(corners, ["own_layer", "inner"]).where(F.col("layer") == F.col("own_layer"))
+        links = at_edges.union(nested.select("inner", "owner")).toDF("a", "b")
+        return links.where(F.col("a") != F.col("b"))
 
     def outline_edges(self) -> DataFrame:
         """The edges of each layer's union with the covered ground on their left: layer, owner, x1 to y2."""
-        pieces = self._pieces().withColumnsRenamed({"layer": "own_layer", "owner": "own_owner"})
-        keys = pieces.columns
-        offset = f"hand * {TOLERANCE} / hypot(x2 - x1, y2 - y1)"
-        probes = with_columns(
-            with_columns(materialize(pieces), hand="explode(array(1, -1))"),
-            longitude=f"(x1 + x2) / 2 - (y2 - y1) * {offset}",
-            latitude=f"(y1 + y2) / 2 + (x2 - x1) * {offset}",
-        )
-        covered = self._index.locate(probes, [*keys, "hand"]).where("layer = own_layer")
-        one_sided = covered.groupBy(*keys).agg(*named(hand="min(hand) + max(hand)")).where("hand <> 0")
-        turned = {name: f"IF(hand > 0, {name}, {other})" for name, other in zip(_PIECE, _PIECE[2:] + _PIECE[:2])}
-        return one_sided.select(*named(layer="own_layer", owner="own_owner", **turned))
-
-    def _edges_by_cell(self) -> DataFrame:
-        edges = spread(edge_rows(self._polygons, _OWNED).select(*_OWNED, *_PIECE), "x1", "y1").distinct()
-        columns = f"sequence(floor(west * {CELLS_PER_DEGREE}), floor(east * {CELLS_PER_DEGREE}))"
-        return in_strips(edges, CELLS_PER_DEGREE).select(
-            "layer", "strip", *named(grid_column=f"explode({columns})", b="struct(x1, y1, x2, y2, owner)")
-        )
+        pieces = materialize(self._pieces().withColumnsRenamed({"layer": "own_layer", "owner": "own_owner"}))
+        piece, hand = Edge.of_row(), F.col("hand")
+        offset = hand * TOLERANCE / piece.length()
+        beside_middle = {
+            "longitude": (piece.x1 + piece.x2) / 2 - (piece.y2 - piece.y1) * offset,
+            "latitude": (piece.y1 + piece.y2) / 2 + (piece.x2 - piece.x1) * offset,
+        }
+        probes = pieces.withColumn("hand", F.explode(F.lit([1, -1]))).withColumns(beside_middle)
+        covered = self._index.locate(probes, [*pieces.columns, "hand"]).where(F.col("layer") == F.col("own_layer"))
+
+        one_sided = covered.groupBy(*pieces.columns).agg((F.min(hand) + F.max(hand)).alias("hand")).where(hand != 0)
+        return one_sided.select("own_layer", "own_owner", *piece.reversed_unless(hand > 0)).toDF(*_OWNED, *Edge._fields)
 
-    def _neighbours(self) -> DataFrame:
+    def _pair_edges(self) -> DataFrame:
         """Edges a and b whose boxes meet, each edge with itself too, and the side that each end lies on."""
-        cell = ["layer", "strip", "grid_column"]
-        pairs = self._edges.join(self._edges.rows.withColumnRenamed("b", "a"), cell)
-        return with_columns(
-            pairs.where(_boxes_meet(TOLERANCE)),
-            b_start=side("a", "b.x1", "b.y1"),
-            b_end=side("a", "b.x2", "b.y2"),
-            a_start=side("b", "a.x1", "a.y1"),
-            a_end=side("b", "a.x2", "a.y2"),
-        )
+        strips = in_strips(edge_rows(self._polygons, _OWNED), CELLS_PER_DEGREE)
+        cells = strips.withColumn("grid_column", cells_between(F.col("west"), F.col("east"), CELLS_PER_DEGREE))
+        edges = Lookup.of(cells.select(*_CELL, F.struct(*Edge._fields, "owner").alias("b")))
+
+        a, b = self._a, self._b
+        sides = {
+            "b_start": a.side(b.x1, b.y1),
+            "b_end": a.side(b.x2, b.y2),
+            "a_start": b.side(a.x1, a.y1),
+            "a_end": b.side(a.x2, a.y2),
+        }
+        pairs = edges.join(edges.rows.withColumnRenamed("b", "a"), _CELL)
+        return pairs.where(_boxes_meet(a, b, TOLERANCE)).withColumns(sides)
 
     def _stops(self) -> DataFrame:
         """The points x, y at which edge `a` is cut, and how far `along` it they lie.
 
-        Where edges run together the least one stands for all: `shadow` goes up by one where a lesser edge
-        joins `a`, and down where it leaves.
+        Where edges run together the least one stands for all: `shadow` goes up by one where a lesser edge joins
+        `a`, and down where it leaves.
         """
-        pairs = with_columns(
-            self._neighbours(),
-            starts_on_line=f"abs(b_start) <= {TOLERANCE} * {_length('a')}",
-            ends_on_line=f"abs(b_end) <= {TOLERANCE} * {_length('a')}",
-            lies_on_b=f"greatest(abs(a_start), abs(a_end)) <= {TOLERANCE} * {_length('b')}",
-            clear_of_b=f"least(abs(a_start), abs(a_end)) > {TOLERANCE} * {_length('b')}",
-            from_along=_along("b.x1", "b.y1"),
-            to_along=_along("b.x2", "b.y2"),
+        a, b = self._a, self._b
+        a_start, a_end, b_start, b_end = map(F.col, ["a_start", "a_end", "b_start", "b_end"])
+        near_a, near_b = TOLERANCE * a.length(), TOLERANCE * b.length()
+        pairs = self._neighbours.withColumns(
+            {
+                "starts_on_a": F.abs(b_start) <= near_a,
+                "ends_on_a": F.abs(b_end) <= near_a,
+                "lies_on_b": F.greatest(F.abs(a_start), F.abs(a_end)) <= near_b,
+                "clear_of_b": F.least(F.abs(a_start), F.abs(a_end)) > near_b,
+                "from_along": _along(a, b.x1, b.y1),
+                "to_along": _along(a, b.x2, b.y2),
+            }
         )
+
+        starts_on_a, ends_on_a, b_is_lesser = F.col("starts_on_a"), F.col("ends_on_a"), F.col("b") < F.col("a")
+        run_together = (starts_on_a & ends_on_a) | F.col("lies_on_b")
+        joins = F.when(b_is_lesser & run_together, F.signum(F.col("to_along") - F.col("from_along"))).otherwise(0.0)
+        crosses = (b_start * b_end < 0) & (a_start * a_end < 0) & F.col("clear_of_b") & ~starts_on_a & ~ends_on_a
         # Both edges of a crossing take its position from the lesser one, so that their pieces join exactly.
-        crossing = {
-            f"crossing_{axis}": f"""IF(a < b,
-                a.{axis}1 + try_divide(a_start, a_start - a_end) * (a.{axis}2 - a.{axis}1),
-                b.{axis}1 + try_divide(b_start, b_start - b_end) * (b.{axis}2 - b.{axis}1))"""
-            for axis in "xy"
-        }
-        pairs = with_columns(
-            pairs,
-            crosses="""b_start * b_end < 0 AND a_start * a_end < 0
-                       AND clear_of_b AND NOT starts_on_line AND NOT ends_on_line""",
-            joins="IF(b < a AND (starts_on_line AND ends_on_line OR lies_on_b), signum(to_along - from_along), 0)",
-            **crossing,
-        )
-        stops = f"""stack(3,
-            starts_on_line OR joins <> 0, from_along, b.x1, b.y1, joins,
-            ends_on_line OR joins <> 0, to_along, b.x2, b.y2, -joins,
-            crosses, {_along("crossing_x", "crossing_y")}, crossing_x, crossing_y, 0D
-        ) AS (is_stop, along, x, y, shadow)"""
-        return pairs.selectExpr("layer", "a", stops).where("is_stop AND (shadow <> 0 OR along >= 0 AND along <= 1)")
+        on_b_and_a = zip(_crossing(b, b_start, b_end), _crossing(a, a_start, a_end))
+        x, y = (F.when(b_is_lesser, on_b).otherwise(on_a) for on_b, on_a in on_b_and_a)
+        pairs = pairs.withColumns({"joins": joins, "crosses": crosses, "crossing_x": x, "crossing_y": y})
+
+        joins, x, y = F.col("joins"), F.col("crossing_x"), F.col("crossing_y")
+        at_start = [starts_on_a | (joins != 0), "from_along", b.x1, b.y1, joins]
+        at_end = [ends_on_a | (joins != 0), "to_along", b.x2, b.y2, -joins]
+        at_crossing = ["crosses", _along(a, x, y), x, y, F.lit(0.0)]
+        stops = F.stack(F.lit(3), *at_start, *at_end, *at_crossing).alias("is_stop", "along", "x", "y", "shadow")
+        matters = F.col("is_stop") & ((F.col("shadow") != 0) | F.col("along").between(0, 1))
+        return pairs.select("layer", "a", stops).where(matters)
 
     def _pieces(self) -> DataFrame:
         """Edges cut at all their stops, so that no two pieces cross or run together."""
-        onwards = "OVER (PARTITION BY layer, a ORDER BY along, x, y)"
+        onwards = Window.partitionBy("layer", "a").orderBy("along", "x", "y")
         steps = spread(self._stops(), "layer", "a").select(
             "layer",
             "a.owner",
             "along",
-            *named(
-                x1="x",
-                y1="y",
-                x2=f"lead(x) {onwards}",
-                y2=f"lead(y) {onwards}",
-                shadows=f"sum(shadow) {onwards}",
-            ),
+            F.col("x").alias("x1"),
+            F.col("y").alias("y1"),
+            F.lead("x").over(onwards).alias("x2"),
+            F.lead("y").over(onwards).alias("y2"),
+            F.sum("shadow").over(onwards).alias("shadows"),
         )
-        is_piece = f"along >= 0 AND along < 1 AND shadows = 0 AND hypot(x2 - x1, y2 - y1) > {TOLERANCE}"
-        return steps.where(is_piece).select(*_OWNED, *_PIECE)
+        is_own = (F.col("along") >= 0) & (F.col("along") < 1) & (F.col("shadows") == 0)
+        return steps.where(is_own & (Edge.of_row().length() > TOLERANCE)).select(*_OWNED, *Edge._fields)

@@ -1,78 +1,125 @@
 """Shapes as rows: one per polygon, then one per edge. Geometry is planar in degrees.
 
-Crossing an edge flips its ring between inside and outside (the even-odd rule). Each ring has a 64-bit
-token, so the XOR of the tokens crossed says which rings a spot is in. It equals SHELL exactly where the
-spot is in the shell and in no hole, whichever way the rings run and however they cross.
+Crossing an edge flips its ring between inside and outside (the even-odd rule). Each ring has a 64-bit token, so
+the XOR of the tokens crossed says which rings a spot is in. It equals SHELL exactly where the spot is in the
+shell and in no hole, whichever way the rings run and however they cross.
 """
 
 from collections.abc import Sequence
+from functools import cache
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, pinned, with_columns
 from hearthgrid.functions.geojson import shape_fault, usable_polygons
+from hearthgrid.functions.logic import computed_once
+from hearthgrid.operators.partitioning import spread
 
 SHELL = 1
 # Far more than floating-point error in degrees, and far less than any feature of a map.
 MARGIN = 1e-9
 
 
+class Edge(NamedTuple):
+    """The columns of a straight edge.
+
+    Edges of polygons point north, or east if level, so two polygons compute the very same numbers for a seam.
+    """
+
+    x1: Column
+    y1: Column
+    x2: Column
+    y2: Column
+
+    @classmethod
+    def of_row(cls) -> Self:
+        return cls(*map(F.col, cls._fields))
+
+    @classmethod
+    def of_struct(cls, edge: Column) -> Self:
+        return cls(*map(edge.getField, cls._fields))
+
+    def length(self) -> Column:
+        return F.hypot(self.x2 - self.x1, self.y2 - self.y1)
+
+    def west(self) -> Column:
+        return F.least(self.x1, self.x2)
+
+    def east(self) -> Column:
+        return F.greatest(self.x1, self.x2)
+
+    def side(self, x: Column, y: Column) -> Column:
+        """Positive if a point is left of the edge, zero on its line, negative on its right."""
+        return (self.x2 - self.x1) * (y - self.y1) - (self.y2 - self.y1) * (x - self.x1)
+
+    def crosses(self, y: Column) -> Column:
+        """Whether the edge crosses a latitude. Its upper end does not count, so no corner is counted twice."""
+        return (self.y1 <= y) & (y < self.y2)
+
+    def x_at(self, y: Column) -> Column:
+        """Where an edge that is not level meets a latitude."""
+        return self.x1 + (y - self.y1) / (self.y2 - self.y1) * (self.x2 - self.x1)
+
+    def reversed_unless(self, condition: Column) -> list[Column]:
+        """The named columns x1 to y2, with the ends swapped where a condition fails."""
+        swapped = (self.x2, self.y2, self.x1, self.y1)
+        return [F.when(condition, a).otherwise(b).alias(name) for name, a, b in zip(self._fields, self, swapped)]
+
+
 def parse_shapes(shapes: DataFrame) -> DataFrame:
     """Add the `polygons` of the GeoJSON column `shape`, null where it is unusable."""
-    return with_columns(shapes, polygons=pinned(usable_polygons("shape")))
+    return shapes.withColumn("polygons", computed_once(usable_polygons("shape")))
 
 
 def unusable_shapes(parsed: DataFrame) -> DataFrame:
     """The rows in which `parse_shapes` found no polygons, with the reason."""
-    return with_columns(parsed.where("polygons IS NULL").drop("polygons"), reasons=shape_fault("shape"))
+    return parsed.where(F.isnull("polygons")).drop("polygons").withColumn("reasons", shape_fault(F.col("shape")))
 
 
 def polygon_rows(shapes: DataFrame, zone: Sequence[str]) -> DataFrame:
-    """The usable polygons in the GeoJSON column `shape`: the `zone` columns, polygon_id and rings."""
-    hashed = with_columns(shapes.select(*zone, "shape").distinct(), shape_id="xxhash64(shape)")
-    parts = hashed.selectExpr(*zone, "shape_id", f"posexplode({usable_polygons('shape')}) AS (part, rings)")
-    return parts.selectExpr(*zone, "xxhash64(shape_id, part) AS polygon_id", "rings")
+    """The usable polygons in the GeoJSON column `shape`: the `zone` columns and rings. Copies are parsed once."""
+    distinct = shapes.select(*zone, "shape").distinct()
+    return distinct.select(*zone, F.explode(usable_polygons("shape")).alias("rings"))
 
 
 def edge_rows(polygons: DataFrame, zone: Sequence[str]) -> DataFrame:
-    """One row per edge: the `zone` columns, polygon_id, its ring's token, and x1, y1, x2, y2.
+    """One row per edge of each distinct polygon: the `zone` columns, polygon_id, its ring's token, and x1 to y2.
 
-    Every edge points north, or east if level, so two polygons compute the very same numbers for a seam.
+    The result is partitioned by polygon_id, so work within a polygon needs no further shuffle.
     """
-    rings = polygons.selectExpr(*zone, "polygon_id", "posexplode(rings) AS (ring_no, ring)")
-    steps = rings.selectExpr(
-        *zone,
-        "polygon_id",
-        f"IF(ring_no = 0, {SHELL}L, xxhash64(ring_no)) AS token",
-        "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))) AS (a, b)",
-    )
-    rises = "(a[1] < b[1] OR a[1] = b[1] AND a[0] < b[0])"
-    ends = named(
-        x1=f"IF({rises}, a[0], b[0])",
-        y1=f"IF({rises}, a[1], b[1])",
-        x2=f"IF({rises}, b[0], a[0])",
-        y2=f"IF({rises}, b[1], a[1])",
-    )
-    return steps.where("a[0] <> b[0] OR a[1] <> b[1]").select(*zone, "polygon_id", "token", *ends)
+    polygon_id = F.xxhash64(*zone, "rings", F.transform("rings", lambda ring: F.size(ring)))
+    distinct = spread(polygons.select(*zone, polygon_id.alias("polygon_id"), "rings"), "polygon_id").distinct()
+    rings = distinct.select(*zone, "polygon_id", F.posexplode("rings").alias("ring_no", "ring"))
+
+    token = F.when(F.col("ring_no") == 0, SHELL).otherwise(F.xxhash64("ring_no"))
+    edges_in_ring = F.size("ring") - 1
+    neighbours = F.arrays_zip(F.slice("ring", 1, edges_in_ring), F.slice("ring", 2, edges_in_ring))
+    steps = rings.select(*zone, "polygon_id", token.alias("token"), F.inline(neighbours).alias("a", "b"))
+    return steps.where("a[0] <> b[0] OR a[1] <> b[1]").select(*zone, "polygon_id", "token", *_pointing_north("a", "b"))
 
 
-def x_at(y: str) -> str:
-    """Where an edge that is not level meets a latitude."""
-    return f"(x1 + ({y} - y1) / (y2 - y1) * (x2 - x1))"
+@cache
+def _pointing_north(start: str, end: str) -> list[Column]:
+    edge = Edge(F.get(start, 0), F.get(start, 1), F.get(end, 0), F.get(end, 1))
+    return edge.reversed_unless((edge.y1 < edge.y2) | ((edge.y1 == edge.y2) & (edge.x1 < edge.x2)))
 
 
-def side(edge: str, x: str, y: str) -> str:
-    """Positive if a point is left of an edge (a struct), zero on its line, negative on its right."""
-    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+def cells_between(low: Column, high: Column, per_degree: int) -> Column:
+    """A generator of the numbers of all grid cells, along one axis, that an interval touches."""
+    return F.explode(F.sequence(F.floor(low * per_degree), F.floor(high * per_degree)))
 
 
 def in_strips(edges: DataFrame, per_degree: int) -> DataFrame:
     """Repeat each edge for every `strip` of latitude it touches, with its `west` and `east` bounds there."""
-    first, last = f"floor((y1 - {MARGIN}) * {per_degree})", f"floor((y2 + {MARGIN}) * {per_degree})"
-    enters = f"IF(y1 = y2, x1, {x_at(f'greatest(y1, strip / {per_degree} - {MARGIN})')})"
-    leaves = f"IF(y1 = y2, x2, {x_at(f'least(y2, (strip + 1) / {per_degree} + {MARGIN})')})"
-    return with_columns(
-        with_columns(edges, strip=f"explode(sequence({first}, {last}))"),
-        west=f"least({enters}, {leaves}) - {MARGIN}",
-        east=f"greatest({enters}, {leaves}) + {MARGIN}",
-    )
+    strips = cells_between(F.col("y1") - MARGIN, F.col("y2") + MARGIN, per_degree)
+    return edges.withColumn("strip", strips).withColumns(_bounds_in_strip(per_degree))
+
+
+@cache
+def _bounds_in_strip(per_degree: int) -> dict[str, Column]:
+    edge, strip = Edge.of_row(), F.col("strip")
+    is_level = edge.y1 == edge.y2
+    enters = F.when(is_level, edge.x1).otherwise(edge.x_at(F.greatest(edge.y1, strip / per_degree - MARGIN)))
+    leaves = F.when(is_level, edge.x2).otherwise(edge.x_at(F.least(edge.y2, (strip + 1) / per_degree + MARGIN)))
+    return {"west": F.least(enters, leaves) - MARGIN, "east": F.greatest(enters, leaves) + MARGIN}

@@ -1,87 +1,36 @@
-"""Exact positions, top rows and medians that never bring a whole group into one task."""
+"""Exact positions and top rows that never bring a whole table or group into one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.operators.joins import Lookup, join_null_safe
 from hearthgrid.scratch import materialize
 
-BINS = 64
-SORTABLE_VALUES = 1_000_000
 
+def with_positions(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Number all rows from 1 as `position`. `order` must break all ties.
 
-def with_positions(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1 as `position`. `order` must break all ties.
-
-    The rows are sorted across tasks and numbered within each; only the tasks' row counts are added up.
+    The rows are sorted across tasks and numbered within each. Only one row count per task is collected.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
-    )
-    sizes = sliced.groupBy(*by, "_slice").agg(*named(_size="count(*)", _first="min(_serial)"))
-    so_far = f"OVER (PARTITION BY {', '.join(by) or '_size > 0'} ORDER BY _slice)"
-    offsets = sizes.select(*by, "_slice", *named(_offset=f"sum(_size) {so_far} - _size - _first + 1"))
-    numbered = join_null_safe(sliced, offsets, [*by, "_slice"])
-    return with_columns(numbered, position="_serial + _offset").drop("_slice", "_serial", "_offset")
+    numbering = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    # A sort samples its input before reading it, so the input is stored first.
+    sliced = materialize(materialize(rows).orderBy(*order).withColumns(numbering))
+    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
+
+    first_positions = accumulate((size for _, size, _ in slices), initial=1)
+    shifts = {number: position - serial for (number, _, serial), position in zip(slices, first_positions)}
+    shift = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])[F.col("_slice")]
+    return sliced.withColumn("position", F.col("_serial") + shift).drop(*numbering)
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group with their `position`. Spark trims groups before the shuffle."""
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {count}")
-
-
-def summarize(
-    rows: DataFrame, keys: Sequence[str], medians: dict[str, str], aggregates: dict[str, str]
-) -> DataFrame:
-    """One row per group with ordinary aggregates and exact medians. `rows` is read several times.
-
-    Spark's own median gathers a group's values in one task. Here a histogram locates the two middle values,
-    and only the bins that hold them are looked at again, more finely, until they are small enough to sort.
-    """
-    measures = ", ".join(f"double({value})" for value in medians.values())
-    values = (
-        rows.selectExpr(*keys, f"posexplode(array({measures})) AS (_measure, _value)")
-        .where("_value IS NOT NULL")
-        .select(*named(series=f"struct({', '.join(keys)}, _measure)", value="_value"))
-    )
-    middles = Lookup.of(_first_bins(values))
-    while not middles.rows.where(f"size > {SORTABLE_VALUES} AND low < high").isEmpty():
-        even_bins = f"IF(low < high, floor((value - low) / (high - low) * {BINS}), 0)"
-        middles = Lookup.of(_narrow(values, middles, even_bins))
-    found = (
-        _narrow(values, middles, "value")
-        .select("series.*", "low")
-        .groupBy(*keys)
-        .agg(*named(**{name: f"avg(IF(_measure = {no}, low, NULL))" for no, name in enumerate(medians)}))
-    )
-    return join_null_safe(rows.groupBy(*keys).agg(*named(**aggregates)), found, keys, "left")
-
-
-def _histogram(values: DataFrame, bin_of_value: str, *groups: str) -> DataFrame:
-    return values.groupBy(*groups, *named(bin=bin_of_value)).agg(
-        *named(size="count(*)", low="min(value)", high="max(value)")
-    )
-
-
-def _first_bins(values: DataFrame) -> DataFrame:
-    bins = _histogram(values, f"floor(signum(value) * log1p(abs(value)) * {BINS})", "series")
-    ranks = "posexplode(array((total + 1) div 2, total div 2 + 1)) AS (middle, rank)"
-    return _bin_at_rank(with_columns(bins, total="sum(size) OVER (PARTITION BY series)").selectExpr("*", ranks))
-
-
-def _narrow(values: DataFrame, middles: Lookup, bin_of_value: str) -> DataFrame:
-    near = middles.join(values, ["series"]).where("value >= low AND value <= high")
-    return _bin_at_rank(_histogram(near, bin_of_value, "series", "middle", "rank"))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def _bin_at_rank(bins: DataFrame) -> DataFrame:
-    """The bin that holds the wanted rank, with the rank counted from that bin's start."""
-    below = "sum(size) OVER (PARTITION BY series, middle ORDER BY bin) - size"
-    inside = with_columns(bins, rank=f"rank - ({below})").where("rank >= 1 AND rank <= size")
-    return inside.select("series", "middle", "rank", "size", "low", "high")
+def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group."""
+    return top_rows(rows, by, order, 1).drop("position")

@@ -11,15 +11,15 @@ from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.operators.joins import Lookup, spread
-from hearthgrid.operators.tiles import split_crowded_tiles, tile_at
-from hearthgrid.scratch import materialize, new_folder
+from hearthgrid.functions.sphere import POINT
+from hearthgrid.operators.partitioning import spread
+from hearthgrid.scratch import materialize, stage
 
 NODES_PER_TILE = 10_000
-TOP_DEPTH, LAST_DEPTH = -4, 16
+SQUARES_PER_DEGREE = (1 / 16, 1 / 4, 1, 4, 16, 64)
 
 _BLOCK = ["network", "tile"]
 _LABEL = pa.schema(
@@ -38,7 +38,7 @@ def _rows(table: pa.Table, *names: str) -> zip:
     return zip(*(table[name].to_numpy().tolist() for name in names))
 
 
-def _settle_tile(block: tuple, labels: pa.Table, arcs: pa.Table) -> pa.Table:
+def _settle(block: tuple, labels: pa.Table, arcs: pa.Table, budget: float) -> pa.Table:
     """Take one tile's offers: the labels that they improve, and new offers for nodes of other tiles."""
     network, tile = (value.as_py() for value in block)
     leaving, tile_of = defaultdict(list), {}
@@ -56,7 +56,7 @@ def _settle_tile(block: tuple, labels: pa.Table, arcs: pa.Table) -> pa.Table:
     for origin, queue in offers.items():
         best = known[origin]
         heapq.heapify(queue)
-        while queue:
+        while queue and queue[0][0] <= budget:
             cost, node = heapq.heappop(queue)
             if cost < best.get(node, math.inf):
                 best[node] = cost
@@ -69,15 +69,13 @@ def _settle_tile(block: tuple, labels: pa.Table, arcs: pa.Table) -> pa.Table:
 
 
 def _tile_nodes(nodes: DataFrame) -> DataFrame:
-    """Each node_id with its tile. Any assignment gives the same routes; this one keeps borders short."""
-    keys = ["depth", "tile_x", "tile_y"]
-    tiles = Lookup.of(split_crowded_tiles(nodes, NODES_PER_TILE, TOP_DEPTH, LAST_DEPTH).select(*keys))
-    candidates = with_columns(
-        with_columns(nodes, depth=f"explode(sequence({TOP_DEPTH}, {LAST_DEPTH}))"),
-        tile_x=tile_at("longitude", "depth"),
-        tile_y=tile_at("latitude", "depth"),
-    )
-    return materialize(tiles.join(candidates, keys).selectExpr("node_id", f"xxhash64({', '.join(keys)}) AS tile"))
+    """Each node_id with its tile: a stretch of a curve that finishes one square of the map before the next.
+
+    Any assignment gives the same routes. This one bounds a tile's nodes and keeps its border short.
+    """
+    squares = [F.floor(F.col(axis) * per_degree) for per_degree in SQUARES_PER_DEGREE for axis in POINT]
+    tile = F.floor(F.monotonically_increasing_id() / NODES_PER_TILE)
+    return materialize(nodes.orderBy(*squares, "node_id").select("node_id", tile.alias("tile")))
 
 
 class Router:
@@ -87,11 +85,10 @@ class Router:
     """
 
     def __init__(self, nodes: DataFrame, arcs: DataFrame):
-        self._tiles = _tile_nodes(nodes.select("node_id", "longitude", "latitude").distinct())
-        cheapest = arcs.groupBy("network", "start", "end").agg(*named(cost="min(cost)"))
-        self._arcs = materialize(
-            cheapest.join(self._tiles.toDF("end", "end_tile"), "end").join(self._tiles.toDF("start", "tile"), "start")
-        )
+        self._tiles = _tile_nodes(nodes.select("node_id", *POINT).distinct())
+        cheapest = arcs.groupBy("network", "start", "end").agg(F.min("cost").alias("cost"))
+        with_end = cheapest.join(self._tiles.toDF("end", "end_tile"), "end")
+        self._arcs = materialize(with_end.join(self._tiles.toDF("start", "tile"), "start"))
 
     def least_costs(self, seeds: DataFrame, budget: float = math.inf) -> DataFrame:
         """The least cost from each origin to every node within the budget: network, origin, node_id, cost.
@@ -99,18 +96,16 @@ class Router:
         `seeds` has the same columns, with the cost already spent at each. An origin may have many seeds.
         """
         spark, schema = seeds.sparkSession, from_arrow_schema(_LABEL)
-        label = ["network", "origin", "node_id"]
-        first = seeds.groupBy(*label).agg(*named(cost="min(cost)", is_offer="true")).join(self._tiles, "node_id")
-        changed, sweeps = first.select(*_LABEL.names), []
+        label, least_cost = ["network", "origin", "node_id"], F.min("cost").alias("cost")
+        first_offers = seeds.groupBy(*label).agg(least_cost, F.lit(True).alias("is_offer"))
+        changed, sweep_paths = first_offers.join(self._tiles, "node_id").select(*schema.names), []
         while True:
-            sweeps.append(new_folder(spark, "sweep"))
-            offers = materialize(changed.where(changed.cost <= budget), sweeps[-1]).where("is_offer")
-            labels = spark.read.schema(schema).parquet(*sweeps)
-            if offers.isEmpty():
-                return labels.groupBy(*label).agg(*named(cost="min(cost)"))
-            active = offers.select(*_BLOCK).distinct()
-            labels, arcs = (
-                spread(rows.join(active, _BLOCK, "left_semi"), *_BLOCK).groupBy(*_BLOCK)
-                for rows in (labels, self._arcs)
-            )
-            changed = labels.cogroup(arcs).applyInArrow(_settle_tile, schema)
+            sweep = stage(changed, offers=F.count_if("is_offer"))
+            sweep_paths.append(sweep.path)
+            labels = spark.read.schema(schema).parquet(*sweep_paths)
+            if not sweep.metrics["offers"]:
+                return labels.where(~F.col("is_offer")).groupBy(*label).agg(least_cost)
+            active = sweep.rows.where("is_offer").select(*_BLOCK)
+            labels, arcs = (rows.join(active, _BLOCK, "left_semi") for rows in (labels, self._arcs))
+            tiles = spread(labels, *_BLOCK).groupBy(*_BLOCK).cogroup(spread(arcs, *_BLOCK).groupBy(*_BLOCK))
+            changed = tiles.applyInArrow(lambda block, offers, roads: _settle(block, offers, roads, budget), schema)

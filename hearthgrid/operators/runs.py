@@ -3,56 +3,54 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.dates import load_number, next_load
+from hearthgrid.functions.dates import load_number, midnight, next_load
 
 
-def load_days(rows: DataFrame) -> list[date]:
+def load_days(rows: DataFrame, column: str = "scrape_day") -> list[date]:
     """The days that have rows, in order. The calendar bounds this list, however many rows there are."""
-    return sorted(row.scrape_day for row in rows.select("scrape_day").distinct().collect())
+    return sorted(day for (day,) in rows.select(column).distinct().collect() if day)
 
 
 def with_runs(rows: DataFrame, key: str, loads: Sequence[date]) -> DataFrame:
     """Mark each listing's unbroken runs of loads with run_no, run_first_day and loads_in_run."""
-    history = f"OVER (PARTITION BY {key} ORDER BY scrape_day)"
-    continues = f"_load <=> lag(_load) {history} + 1"
-    marked = with_columns(with_columns(rows, _load=load_number(loads)), _starts=f"NOT ({continues})")
-    return with_columns(
-        marked,
-        run_no=f"int(count_if(_starts) {history})",
-        run_first_day=f"max(IF(_starts, scrape_day, NULL)) {history}",
-        loads_in_run=f"_load - max(IF(_starts, _load, NULL)) {history} + 1",
-    ).drop("_load", "_starts")
-
-
-def with_first_seen(
-    rows: DataFrame, key: str, loads: Sequence[date], previous: DataFrame | None = None
-) -> DataFrame:
+    history = Window.partitionBy(key).orderBy("scrape_day")
+    load, starts = F.col("_load"), F.col("_starts")
+    marked = rows.withColumn("_load", load_number(loads))
+    marked = marked.withColumn("_starts", ~load.eqNullSafe(F.lag(load).over(history) + 1))
+    runs = {
+        "run_no": F.count_if(starts).over(history).cast("int"),
+        "run_first_day": F.max(F.when(starts, F.col("scrape_day"))).over(history),
+        "loads_in_run": load - F.max(F.when(starts, load)).over(history) + 1,
+    }
+    return marked.withColumns(runs).drop("_load", "_starts")
+
+
+def with_first_seen(rows: DataFrame, key: str, loads: Sequence[date], previous: DataFrame | None = None) -> DataFrame:
     """Add first_seen_dt to the rows of consecutive loads, as applying them one by one would.
 
-    `previous` holds the key and first_seen_dt of the load before them; runs that reach back to it keep
-    its dates.
+    `previous` holds the key and first_seen_dt of the load before them. Runs that reach back to it keep its dates.
     """
     runs = with_runs(rows, key, loads)
-    first_seen = "CAST(run_first_day AS TIMESTAMP_NTZ)"
+    first_seen = midnight(F.col("run_first_day"))
     if previous is not None:
-        runs = runs.join(previous.select(key, *named(_carried="first_seen_dt")), key, "left")
-        first_seen = f"least({first_seen}, IF(run_first_day = DATE'{loads[0]}', _carried, NULL))"
-    return runs.selectExpr(*rows.columns, f"{first_seen} AS first_seen_dt")
+        runs = runs.join(previous.select(key, F.col("first_seen_dt").alias("_carried")), key, "left")
+        first_seen = F.least(first_seen, F.when(F.col("run_first_day") == loads[0], F.col("_carried")))
+    return runs.select(*rows.columns, first_seen.alias("first_seen_dt"))
 
 
 def beside_previous_load(rows: DataFrame, key: str, loads: Sequence[date]) -> DataFrame:
     """Pair each load with the one before: key, scrape_day, and structs `old` and `new`, null where absent."""
-    history = f"OVER (PARTITION BY {key} ORDER BY scrape_day)"
-    values = ", ".join(name for name in rows.columns if name not in (key, "scrape_day"))
-    linked = rows.select(key, "scrape_day", *named(state=f"struct({values})", next_day=next_load(loads)))
-    linked = with_columns(
-        linked,
-        earlier=f"IF(lag(next_day) {history} = scrape_day, lag(state) {history}, NULL)",
-        vanishes=f"NOT next_day <=> lead(scrape_day) {history}",
+    history = Window.partitionBy(key).orderBy("scrape_day")
+    day, next_day, state = F.col("scrape_day"), F.col("next_day"), F.col("state")
+    values = [name for name in rows.columns if name not in (key, "scrape_day")]
+    linked = rows.select(key, day, F.struct(*values).alias("state"), next_load(loads).alias("next_day")).withColumns(
+        {
+            "old": F.when(F.lag(next_day).over(history) == day, F.lag(state).over(history)),
+            "gone_on": F.when(~next_day.eqNullSafe(F.lead(day).over(history)), next_day),
+        }
     )
-    steps = """array(named_struct('scrape_day', scrape_day, 'old', earlier, 'new', state),
-                     named_struct('scrape_day', IF(vanishes, next_day, NULL), 'old', state, 'new', NULL))"""
-    return linked.selectExpr(key, f"inline({steps})").where("scrape_day IS NOT NULL")
+    steps = F.stack(F.lit(2), day, "old", state, "gone_on", state, F.lit(None)).alias("scrape_day", "old", "new")
+    return linked.select(key, steps).dropna(subset="scrape_day")

@@ -1,68 +1,67 @@
 """Areas of unions and intersections, from the chords that polygons cut out of lines of latitude.
 
-A chord has `y`, `height` (the thickness of the slab that its line stands for), `west` and `east`. Along a
-line everything is exact; the only error comes from taking a slab's middle for the whole slab.
+A chord has `y`, `height` (the thickness of the slab that its line stands for), `west` and `east`. Along a line
+everything is exact; the only error comes from taking a slab's middle for the whole slab.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.operators.joins import spread
-from hearthgrid.operators.polygons import SHELL, edge_rows, x_at
+from hearthgrid.operators.partitioning import spread
+from hearthgrid.operators.polygons import SHELL, Edge, cells_between, edge_rows
 
 # An edge that runs this many times further than it rises would be badly sampled by evenly spaced lines.
 FLAT_SLOPE = 4
-# A chord no longer than this, in degrees, is rounding error between two edges that run together.
+# A chord no longer than this, in degrees, is floating-point error between two edges that run together.
 NO_WIDTH = 1e-12
 
 
 def even_chords(polygons: DataFrame, zone: Sequence[str], lines_per_degree: int) -> DataFrame:
     """The chords of each polygon on evenly spaced lines."""
-    lines = f"sequence(floor(y1 * {lines_per_degree}), floor(y2 * {lines_per_degree}))"
-    crossings = with_columns(
-        with_columns(edge_rows(polygons, zone), line=f"explode({lines})"),
-        y=f"(line + 0.5D) / {lines_per_degree}",
-        height=f"1D / {lines_per_degree}",
-    )
-    return _chords(crossings, zone)
+    lines = edge_rows(polygons, zone).withColumn("line", cells_between(F.col("y1"), F.col("y2"), lines_per_degree))
+    slabs = {"y": (F.col("line") + 0.5) / lines_per_degree, "height": F.lit(1 / lines_per_degree)}
+    return _chords(lines.withColumns(slabs), zone)
 
 
 def fitted_chords(polygons: DataFrame, zone: Sequence[str], shared: Sequence[str], per_degree: int) -> DataFrame:
     """The chords of each polygon on lines that polygons with equal `shared` values have in common.
 
-    Slabs are at most 1 / `per_degree` high, and are also cut at the ends of flat edges, so that even a long
-    sliver thinner than a slab is measured well.
+    Slabs are at most 1 / `per_degree` high, and are also cut at the ends of flat edges, so that even a long sliver
+    thinner than a slab is measured well.
     """
-    strip = [*shared, "strip"]
-    strips = f"sequence(floor(y1 * {per_degree}), floor(y2 * {per_degree}))"
-    edges = spread(with_columns(edge_rows(polygons, zone), strip=f"explode({strips})"), *strip)
-    is_flat = f"abs(x2 - x1) > {FLAT_SLOPE} * (y2 - y1)"
-    flat_ends = [
-        f"""collect_set(IF({is_flat} AND floor({y} * {per_degree}) = strip, {y}, NULL))
-            OVER (PARTITION BY {", ".join(strip)})"""
-        for y in ("y1", "y2")
-    ]
-    borders = f"array(strip / {per_degree}, (strip + 1) / {per_degree})"
-    cut = with_columns(edges, cuts=f"sort_array(concat({borders}, {', '.join(flat_ends)}))")
-    slabs = cut.selectExpr(
-        *edges.columns, "inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS (south, north)"
-    ).where("south < north")
-    return _chords(with_columns(slabs, y="(south + north) / 2", height="north - south"), [*zone, "strip"])
+    edge, strip = Edge.of_row(), F.col("strip")
+    edges = edge_rows(polygons, zone).withColumn("strip", cells_between(edge.y1, edge.y2, per_degree))
 
+    is_flat = F.abs(edge.x2 - edge.x1) > FLAT_SLOPE * (edge.y2 - edge.y1)
+    flat_ends = [F.when(is_flat & (F.floor(y * per_degree) == strip), y) for y in (edge.y1, edge.y2)]
+    inner_cuts = [F.collect_set(end).over(Window.partitionBy(*shared, "strip")) for end in flat_ends]
+    cuts = F.sort_array(F.concat(F.array(strip / per_degree, (strip + 1) / per_degree), *inner_cuts))
 
-def _chords(lines: DataFrame, zone: Sequence[str]) -> DataFrame:
-    crossings = lines.where("y1 <= y AND y < y2").select(
-        *zone, "polygon_id", "token", "y", "height", *named(west=x_at("y"))
+    south, north = F.col("south"), F.col("north")
+    between_cuts = F.inline(F.arrays_zip("cuts", F.slice("cuts", 2, F.size("cuts")))).alias("south", "north")
+    slabs = (
+        spread(edges, *shared, "strip")
+        .withColumn("cuts", cuts)
+        .select(*edges.columns, between_cuts)
+        .where(south < north)
+        .withColumns({"y": (south + north) / 2, "height": north - south})
     )
-    eastwards = f"OVER (PARTITION BY {', '.join(zone)}, polygon_id, y ORDER BY west)"
-    spans = with_columns(crossings, east=f"lead(west) {eastwards}", rings=f"bit_xor(token) {eastwards}")
-    return spans.where(f"rings = {SHELL} AND east - west > {NO_WIDTH}").select(*zone, "y", "height", "west", "east")
+    return _chords(slabs, [*zone, "strip"])
+
+
+def _chords(lines: DataFrame, zone: Sequence[str]) -> DataFrame:
+    edge, y = Edge.of_row(), F.col("y")
+    crossings = lines.where(edge.crosses(y)).withColumn("west", edge.x_at(y))
+    eastwards = Window.partitionBy(*zone, "polygon_id", "y").orderBy("west")
+    spans = crossings.withColumns({"east": F.lead("west").over(eastwards), "rings": F.bit_xor("token").over(eastwards)})
+    inside = spans.where((F.col("rings") == SHELL) & (F.col("east") - F.col("west") > NO_WIDTH))
+    return inside.select(*zone, "y", "height", "west", "east")
 
 
 def without_overlaps(chords: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Trim the chords of each group and line so that no ground is counted twice."""
-    passed = f"""max(east) OVER (PARTITION BY {", ".join(keys)}, y ORDER BY west
-                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    return with_columns(chords, west=f"greatest(west, {passed})").where(f"east - west > {NO_WIDTH}")
+    earlier = Window.partitionBy(*keys, "y").orderBy("west").rowsBetween(Window.unboundedPreceding, -1)
+    trimmed = chords.withColumn("west", F.greatest("west", F.max("east").over(earlier)))
+    return trimmed.where(F.col("east") - F.col("west") > NO_WIDTH)

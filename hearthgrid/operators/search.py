@@ -1,67 +1,72 @@
 """A household's search, kept as data, and its results in report order."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid.feeds import Feed
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.text import all_of
-from hearthgrid.operators.enrichment import Route
-from hearthgrid.operators.joins import Lookup
+from hearthgrid.functions.logic import is_true
+from hearthgrid.operators.joins import with_group_totals
 from hearthgrid.operators.ranking import with_positions
+from hearthgrid.operators.routes import Route
 
 
 @dataclass(frozen=True)
 class Search:
     """Named SQL tests over a feed's wide table, and the columns to show. A test on a null value fails.
 
-    Tests of the home itself are kept apart from tests of its surroundings, so that a one-off search can
-    apply them first and enrich only what is left.
+    Tests of the home itself are kept apart from tests of its surroundings, so that a one-off search can apply
+    them first and enrich only what is left.
     """
 
     name: str
     feed: Feed
-    home_tests: dict[str, str]
-    place_tests: dict[str, str]
-    columns: tuple[str, ...]
+    home_tests: Mapping[str, str]
+    place_tests: Mapping[str, str]
+    columns: Sequence[str]
 
     @property
     def tests(self) -> dict[str, str]:
-        return self.home_tests | self.place_tests
+        return {**self.home_tests, **self.place_tests}
 
     def routes_tested(self, routes: Sequence[Route]) -> list[Route]:
-        return _mentioned(routes, " ".join(self.place_tests.values()))
+        return _mentioned(routes, self.place_tests.values())
 
     def routes_used(self, routes: Sequence[Route]) -> list[Route]:
         """The routes that the search tests or shows."""
-        return _mentioned(routes, " ".join([*self.place_tests.values(), *self.columns]))
-
-    def matches(self, wide: DataFrame) -> DataFrame:
-        return wide.where(all_of(*self.tests.values())).selectExpr(self.feed.key, *self.columns)
+        return _mentioned(routes, [*self.place_tests.values(), *self.columns])
 
     def ranked(self, wide: DataFrame) -> DataFrame:
         """The matches with their position: newest first, after those whose age is unknown."""
-        order = [F.expr(self.feed.recency).desc_nulls_first(), F.col(self.feed.key)]
-        return with_positions(self.matches(wide), order).selectExpr(self.feed.key, "position", *self.columns)
+        key, recency = self.feed.key, F.expr(self.feed.recency).alias("_recency")
+        matches = wide.where(passes_all(self.tests)).select(key, *self.columns, recency)
+        numbered = with_positions(matches, [F.desc_nulls_first("_recency"), F.asc(key)])
+        return numbered.select(key, "position", *self.columns)
 
     def as_sql(self, wide_name: str) -> str:
         """The matches in the same order, as a statement over a named wide table."""
-        return f"""SELECT {self.feed.key}, {", ".join(self.columns)} FROM {wide_name}
-                   WHERE {all_of(*self.tests.values())}
-                   ORDER BY {self.feed.recency} DESC NULLS FIRST, {self.feed.key}"""
+        return f"""
+            SELECT {self.feed.key}, {", ".join(self.columns)}
+            FROM {wide_name}
+            WHERE {passes_all(self.tests)}
+            ORDER BY {self.feed.recency} DESC NULLS FIRST, {self.feed.key}
+        """
+
+
+def passes_all(tests: Mapping[str, str]) -> str:
+    """Some tests as one SQL condition."""
+    return " AND ".join(f"({test})" for test in tests.values()) or "true"
 
 
-def _mentioned(routes: Sequence[Route], text: str) -> list[Route]:
-    words = set(re.findall(r"\w+", text))
+def _mentioned(routes: Sequence[Route], texts: Iterable[str]) -> list[Route]:
+    words = set(re.findall(r"\w+", " ".join(texts)))
     return [route for route in routes if words.intersection(route.columns)]
 
 
-def with_newest(matches: DataFrame, search: str, recency: str = "recency") -> DataFrame:
-    """Add is_new: whether a match has exactly the latest recency of its search. Ties all count."""
-    newest = Lookup.of(matches.groupBy(search).agg(*named(_newest=f"max({recency})")))
-    marked = with_columns(newest.join(matches, [search]), is_new=f"coalesce({recency} = _newest, false)")
-    return marked.drop("_newest")
+def with_newest(matches: DataFrame, search: str) -> DataFrame:
+    """Add is_new: whether a match has exactly the latest `recency` of its search. Ties all count."""
+    dated = with_group_totals(matches, [search], F.max("recency").alias("_newest"))
+    return dated.withColumn("is_new", is_true(F.col("recency") == F.col("_newest"))).drop("_newest")

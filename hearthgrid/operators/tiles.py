@@ -2,9 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
-from hearthgrid.functions.columns import named, with_columns
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -16,69 +15,78 @@ class Box:
     east: float
     north: float
 
-    def contains(self, longitude: str, latitude: str) -> str:
-        return f"""({longitude} >= {self.west}D AND {longitude} <= {self.east}D
-                    AND {latitude} >= {self.south}D AND {latitude} <= {self.north}D)"""
+    def contains(self, longitude: str = "longitude", latitude: str = "latitude") -> Column:
+        return F.col(longitude).between(self.west, self.east) & F.col(latitude).between(self.south, self.north)
 
 
 @dataclass(frozen=True)
+class _Axis:
+    """Evenly spaced lines that run from a greater coordinate down to a lesser one."""
+
+    first: float
+    last: float
+    tiles: int
+
+    @property
+    def step(self) -> float:
+        return (self.last - self.first) / self.tiles
+
+    def line(self, number: Column) -> Column:
+        return F.when(number == self.tiles, self.last).otherwise(self.first + number * self.step)
+
+    def tile(self, coordinate: Column) -> Column:
+        # Division finds the nearest line; comparing with that very line settles the side exactly.
+        nearest = F.floor((coordinate - self.first) / self.step + 0.5)
+        return F.least(nearest - (coordinate > self.line(nearest)).cast("int"), F.lit(self.tiles - 1))
+
+
 class Grid:
     """A box cut by evenly spaced lines. Tiles are numbered from north to south, and within that east to west."""
 
-    box: Box
-    lines: int
+    def __init__(self, box: Box, lines: int):
+        if lines < 2:
+            raise ValueError("a grid needs at least two lines each way")
+        self.box = box
+        self._side = lines - 1
+        self._rows = _Axis(box.north, box.south, self._side)
+        self._columns = _Axis(box.east, box.west, self._side)
 
     def tiles(self, spark: SparkSession) -> DataFrame:
         """Every tile with its number, row, column and bounds."""
-        side = self.lines - 1
-        numbered = spark.range(side * side).select(
-            *named(tile_no="int(id)", tile_row=f"int(id div {side})", tile_col=f"int(id % {side})")
-        )
-        return with_columns(
-            numbered,
-            north=self._line("tile_row", self.box.north, self.box.south),
-            south=self._line("tile_row + 1", self.box.north, self.box.south),
-            east=self._line("tile_col", self.box.east, self.box.west),
-            west=self._line("tile_col + 1", self.box.east, self.box.west),
+        number = F.col("id").cast("int")
+        row, column = (number / self._side).cast("int"), number % self._side
+        return spark.range(self._side**2).select(
+            number.alias("tile_no"),
+            row.alias("tile_row"),
+            column.alias("tile_col"),
+            self._rows.line(row).alias("north"),
+            self._rows.line(row + 1).alias("south"),
+            self._columns.line(column).alias("east"),
+            self._columns.line(column + 1).alias("west"),
         )
 
-    def tile_no(self, longitude: str, latitude: str) -> str:
-        """The tile of a point in the box. A tile owns its north and east edges."""
-        row = self._interval(latitude, self.box.north, self.box.south)
-        column = self._interval(longitude, self.box.east, self.box.west)
-        return f"int({row} * {self.lines - 1} + {column})"
-
-    def _line(self, number: str, first: float, last: float) -> str:
-        step = (last - first) / (self.lines - 1)
-        return f"IF({number} = {self.lines - 1}, {last}D, {first}D + ({number}) * {step}D)"
-
-    def _interval(self, value: str, first: float, last: float) -> str:
-        # Division finds the nearest line; comparing with that very line settles the side exactly.
-        nearest = f"floor(({value} - {first}D) / {(last - first) / (self.lines - 1)}D + 0.5)"
-        return f"least({nearest} - int({value} > {self._line(nearest, first, last)}), {self.lines - 2})"
-
-
-def tile_at(coordinate: str, depth: str) -> str:
-    """A coordinate's tile at a depth. Tiles of depth 0 are one degree wide, and each depth halves them."""
-    return f"floor({coordinate} * pow(2, {depth}))"
+    def tile_no(self) -> Column:
+        """The tile of a row's point, which must be in the box. A tile owns its north and east edges."""
+        return (self._rows.tile(F.col("latitude")) * self._side + self._columns.tile(F.col("longitude"))).cast("int")
 
 
-def split_crowded_tiles(points: DataFrame, crowded: int, top_depth: int, last_depth: int) -> DataFrame:
-    """The occupied tiles left once every tile with `crowded` points has been split again and again.
+def split_crowded_tiles(points: DataFrame, crowded: int, last_depth: int) -> DataFrame:
+    """The occupied tiles left once every tile with `crowded` points has been split into four, again and again.
 
-    Returns depth, tile_x, tile_y and entries. No iteration is needed: a tile is final if it is not crowded
-    (or may not be split) while its parent is, and the counts of all depths follow from the deepest.
+    Returns depth, tile_x, tile_y and entries; tiles of depth 0 are one degree wide. No iteration is needed. A tile
+    is final if its parent is crowded while it is not, and the counts of all depths follow from the deepest.
     """
+    depth = F.col("depth")
     finest = points.groupBy(
-        *named(x=tile_at("longitude", str(last_depth)), y=tile_at("latitude", str(last_depth)))
+        F.floor(F.col("longitude") * 2**last_depth).alias("x"), F.floor(F.col("latitude") * 2**last_depth).alias("y")
     ).count()
-    ancestors = with_columns(finest, depth=f"explode(sequence({top_depth}, {last_depth}))")
-    tiles = ancestors.groupBy(
-        "depth", *named(tile_x=f"shiftright(x, {last_depth} - depth)", tile_y=f"shiftright(y, {last_depth} - depth)")
-    ).agg(*named(entries="sum(count)"))
-    siblings = "OVER (PARTITION BY depth, shiftright(tile_x, 1), shiftright(tile_y, 1))"
-    return (
-        with_columns(tiles, in_parent=f"sum(entries) {siblings}")
-        .where(f"(entries < {crowded} OR depth = {last_depth}) AND (in_parent >= {crowded} OR depth = {top_depth})")
-        .drop("in_parent")
+    ancestor = [F.call_function("shiftright", F.col(axis), last_depth - depth).alias(f"tile_{axis}") for axis in "xy"]
+    tiles = (
+        finest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(last_depth))))
+        .groupBy(depth, *ancestor)
+        .agg(F.sum("count").alias("entries"))
     )
+    siblings = Window.partitionBy(depth, F.shiftright("tile_x", 1), F.shiftright("tile_y", 1))
+    exists = (depth == 0) | (F.sum("entries").over(siblings) >= crowded)
+    stays_whole = (depth == last_depth) | (F.col("entries") < crowded)
+    return tiles.withColumn("_is_final", exists & stays_whole).where("_is_final").drop("_is_final")

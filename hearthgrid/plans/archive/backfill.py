@@ -1,15 +1,16 @@
 """Daily snapshots straight from zipped pages. A broken file or record never costs the rest of its day."""
 
-from dataclasses import replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthgrid.feeds import RENTAL, SALE, Feed
-from hearthgrid.functions.columns import named, pinned, with_columns
 from hearthgrid.functions.dates import on_days
-from hearthgrid.functions.text import Parsed, any_of, literal, matches
+from hearthgrid.functions.logic import any_of, computed_once
+from hearthgrid.functions.text import Parsed, matches
 from hearthgrid.operators.runs import load_days
 from hearthgrid.plans.feeds.snapshots import SNAPSHOTS, pending_days, write_snapshots
 from hearthgrid.scratch import materialize, side_by_side
@@ -28,46 +29,53 @@ _SPELLINGS = {
 
 
 def typed_records(feed: Feed, records: DataFrame) -> DataFrame:
-    """Each raw_json as the columns of the feed's raw table, and whether some value `is_unfit` for its column."""
+    """Each raw_json as the columns of the feed's raw table, and whether some value `is_unfit` for its column.
+
+    Every leaf is parsed as text first, because a typed parse would turn a misfit into a silent null.
+    """
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(feed.record)}
-    as_text = ", ".join(f"{key} {'string' if kind in _SPELLINGS else kind}" for key, kind in types.items())
-    values, misfits = {}, []
-    for key, kind in types.items():
-        text = f"record.{key}"
-        if kind in _SPELLINGS:
-            values[key.lower()] = f"IF({matches(text, _SPELLINGS[kind])}, try_cast({text} AS {kind}), NULL)"
-            misfits.append(f"{text} IS NOT NULL AND {values[key.lower()]} IS NULL")
+    values, misfits = [], []
+    for key, data_type in types.items():
+        text = F.col("record")[key]
+        if data_type in _SPELLINGS:
+            value = F.when(matches(text, _SPELLINGS[data_type]), text.try_cast(data_type))
+            misfits.append(text.isNotNull() & value.isNull())
         else:
-            values[key.lower()] = f"CAST({text} AS {kind.lower()})"
-    parsed = with_columns(records, record=pinned(f"from_json(raw_json, '{as_text}')"))
-    return parsed.select(*named(**values, is_unfit=any_of(*misfits)), *records.columns)
+            value = text.cast(data_type.lower())
+        values.append(value.alias(key.lower()))
+
+    as_text = ", ".join(f"{key} {'string' if kind in _SPELLINGS else kind}" for key, kind in types.items())
+    parsed = records.withColumn("record", computed_once(F.from_json("raw_json", as_text)))
+    return parsed.select(*values, any_of(misfits).alias("is_unfit"), *records.columns)
 
 
+@cache
 def _archived(feed: Feed) -> Feed:
     """The feed's rules, extended to keep each record's JSON and to reject values that do not fit."""
-    columns = feed.columns | {"raw_json": Parsed("raw_json", is_bad="is_unfit")}
+    fields = {"raw_json": Parsed(F.col("raw_json"), is_bad=F.col("is_unfit"))}
     if feed.keeps_unknown_keys:
-        known = ", ".join(map(literal, StructType.fromDDL(feed.record).names))
-        unknown = f"array_except(json_object_keys(raw_json), array({known}))"
-        columns["extra_keys"] = f"array_join(sort_array({unknown}), ',')"
-    return replace(feed, columns=columns, remarks=("raw_json",))
+        unknown = F.array_except(F.json_object_keys("raw_json"), F.lit(StructType.fromDDL(feed.record).names))
+        fields["extra_keys"] = F.array_join(F.sort_array(unknown), ",")
+    return feed.with_fields(fields, remarks=["raw_json"])
 
 
 def backfill_snapshots(warehouse: Warehouse, feed: Feed, files: DataFrame, force: bool = False) -> list[date]:
     """Write a snapshot for each pending day of an archive, and return those days.
 
-    `files` is the feed_archives table or the result of `read_archive_folder`. Only the pending days' files
-    are opened.
+    `files` is the feed_archives table or the result of `read_archive_folder`. Only the pending days' files are
+    opened. Those that cannot be read are quarantined with their status.
     """
-    pages = page_files(files).where(f"feed = '{feed.name}'")
+    pages = page_files(files).where(F.col("feed") == feed.name).drop("feed")
     days = pending_days(warehouse, load_days(pages), force)
-    unpacked = materialize(unpack_records(pages.where(on_days(days))))
-    unreadable = unpacked.where("status <> 'ok'").selectExpr("file_path", "status AS reasons", "scrape_day")
-    records = typed_records(feed, unpacked.where("raw_json IS NOT NULL").drop("feed", "status"))
+    unpacked = materialize(typed_records(feed, unpack_records(pages.where(on_days(days)))))
+
+    status = F.col("status")
+    unreadable = unpacked.where(status != "ok").select("file_path", status.alias("reasons"), "scrape_day")
+    records = unpacked.dropna(subset="raw_json").drop("status")
     with warehouse.transaction():
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.replace_days(UNREADABLE_FILES, unreadable, days),
+            lambda: warehouse.replace_partitions(UNREADABLE_FILES, unreadable, days),
             lambda: write_snapshots(warehouse, _archived(feed), records, days, force=True),
         )
     return days
@@ -80,10 +88,13 @@ def _backfilled(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def sale_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sale snapshots that the zipped archive yields, read back from storage."""
+    """The daily sale snapshots that the zipped archive yields, cleaned like the live feed and read back."""
     return _backfilled(spark, data_dir, SALE)
 
 
 def rental_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rental snapshots that the zipped archive yields, naming the keys that no column holds."""
+    """The daily rental snapshots that the zipped archive yields, naming the keys that no column holds.
+
+    The stored snapshots also keep each record's JSON, so the values of those keys are not lost.
+    """
     return _backfilled(spark, data_dir, RENTAL)

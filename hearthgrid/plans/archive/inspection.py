@@ -1,50 +1,62 @@
 """What an archive holds, before anything is cleaned."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.dates import LANDED_LATE
+from hearthgrid.functions.dates import landed_late
 from hearthgrid.sources.archives import count_keys, count_records, page_files, with_page_columns
 from hearthgrid.sources.tables import read_table
 
 
+def scan_pages(files: DataFrame) -> DataFrame:
+    """Each file with its status and number of records. Files that are no page are 'ignored' and not opened."""
+    ignored = with_page_columns(files).where(F.isnull("scrape_day")).withColumn("status", F.lit("ignored"))
+    scanned = count_records(page_files(files)).unionByName(ignored.drop("content"), allowMissingColumns=True)
+    return scanned.select("file_path", "feed", "scrape_day", "status", "records")
+
+
+def list_days(files: DataFrame) -> DataFrame:
+    """One row per feed and day, from the paths alone."""
+    days = (
+        page_files(files)
+        .groupBy("feed", "scrape_day")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_distinct(F.substring_index("file_path", "/", 1)).alias("areas"),
+            F.count_if(landed_late()).alias("late_files"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+    )
+    previous_day = F.lag("scrape_day").over(Window.partitionBy("feed").orderBy("scrape_day"))
+    return days.withColumn("days_since_previous", F.datediff("scrape_day", previous_day))
+
+
+def key_usage(files: DataFrame) -> DataFrame:
+    """One row per feed and dotted key path, with the share of the feed's records that have it."""
+    paths = (
+        count_keys(page_files(files.select("file_path", "content")))
+        .groupBy("feed", "key_path")
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("null_values").alias("null_values"),
+            F.min("scrape_day").alias("first_day"),
+            F.max("scrape_day").alias("last_day"),
+        )
+    )
+    all_records = F.max(F.when(F.isnull("key_path"), F.col("records"))).over(Window.partitionBy("feed"))
+    return paths.withColumn("share", F.try_divide("records", all_records)).dropna(subset="key_path")
+
+
 def archive_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived file with its number of records, or the reason why it gives none."""
-    files = read_table(spark, data_dir, "feed_archives").drop("landed_at")
-    columns = ["file_path", "feed", "scrape_day"]
-    opened = count_records(page_files(files))
-    ignored = with_page_columns(files).where("scrape_day IS NULL")
-    return opened.selectExpr(*columns, "status", "IF(status = 'ok', records, NULL) AS records").union(
-        ignored.selectExpr(*columns, "'ignored'", "NULL")
-    )
+    return scan_pages(read_table(spark, data_dir, "feed_archives"))
 
 
 def archive_day_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days in each feed's archive, with late files and the gap before each. No file is opened."""
-    pages = page_files(read_table(spark, data_dir, "feed_archives"))
-    days = pages.groupBy("feed", "scrape_day").agg(
-        *named(
-            files="count(*)",
-            areas="count(DISTINCT substring_index(file_path, '/', 1))",
-            late_files=f"count_if({LANDED_LATE})",
-            last_landed_at="max(landed_at)",
-        )
-    )
-    previous = "lag(scrape_day) OVER (PARTITION BY feed ORDER BY scrape_day)"
-    return with_columns(days, days_since_previous=f"datediff(scrape_day, {previous})")
+    return list_days(read_table(spark, data_dir, "feed_archives"))
 
 
 def archive_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON keys each feed has sent, how often and between which days, to spot fields that come and go."""
-    counts = count_keys(page_files(read_table(spark, data_dir, "feed_archives").drop("landed_at")))
-    paths = counts.groupBy("feed", "key_path").agg(
-        *named(
-            records="sum(records)",
-            null_values="sum(null_values)",
-            first_day="min(scrape_day)",
-            last_day="max(scrape_day)",
-        )
-    )
-    # The row without a path counts all of a feed's records, so it is the greatest.
-    share = "try_divide(records, max(records) OVER (PARTITION BY feed))"
-    return with_columns(paths, share=share).where("key_path IS NOT NULL")
+    return key_usage(read_table(spark, data_dir, "feed_archives"))

@@ -1,34 +1,35 @@
 """Archiving raw pages as zipped JSON, so that any day can be cleaned again when the rules change."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthgrid.feeds import RENTAL, SALE, Feed
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.sale_fields import price_tag
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.plans.crawl.paging import CRAWL, PAGE, page_top_prices
 from hearthgrid.scratch import new_folder
-from hearthgrid.sources.archives import read_files, unpack_records
+from hearthgrid.sources.archives import open_pages, read_files
 from hearthgrid.sources.named_files import Layout, write_named_files
 from hearthgrid.sources.tables import read_table
+from hearthgrid.sources.zipped import Page
 
 _ZIPPED_ARRAY = Layout("[", ",", "]", zipped=True)
 
 
-def _page_path(feed: Feed, suffix: str) -> str:
-    return f"concat('area_', area_id, '/{feed.name}/', scrape_day, '/{feed.name}_', scrape_day, {suffix}, '.zip')"
+def _page_path(feed: Feed, label: str, value: Column) -> Column:
+    """area_<id>/<feed>/<day>/<feed>_<day>_<label>_<value>.zip"""
+    day, name = F.col("scrape_day").cast("string"), F.lit(feed.name)
+    area_folder = F.concat(F.lit("area_"), F.col("area_id").cast("string"))
+    stem = F.concat_ws("_", name, day, F.lit(label), value.cast("string"))
+    return F.concat(F.concat_ws("/", area_folder, name, day, stem), F.lit(".zip"))
 
 
-def _record_json(feed: Feed) -> str:
+def _record_json(feed: Feed) -> Column:
     """A raw row without its page columns, with its keys spelled as the feed spells them."""
     record = StructType.fromDDL(feed.record)
-    return f"to_json(CAST(struct({', '.join(record.names).lower()}) AS {record.simpleString()}))"
-
-
-def raw_id(feed: Feed) -> str:
-    """A record's id as text, from its raw_json."""
-    return f"get_json_object(raw_json, '$.{feed.record.split()[0]}')"
+    return F.to_json(F.struct(*[name.lower() for name in record.names]).cast(record))
 
 
 def archive_sale_pages(raw: DataFrame, root: str) -> DataFrame:
@@ -36,26 +37,29 @@ def archive_sale_pages(raw: DataFrame, root: str) -> DataFrame:
 
     Pages that share a top price share a file, so that neither replaces the other.
     """
-    path = _page_path(SALE, f"'_maxprice_', {price_tag('coalesce(top_price, 0)')}")
-    paths = Lookup.of(page_top_prices(raw).select(*PAGE, *named(file_path=path)))
-    records = paths.join(raw.select(*PAGE, *named(text=_record_json(SALE))), PAGE)
-    write_named_files(records, root, _ZIPPED_ARRAY)
-    return paths.rows.groupBy("file_path").agg(*named(pages="count(*)"))
+    file_path = _page_path(SALE, "maxprice", price_tag(F.zeroifnull("top_price")))
+    paths = Lookup.of(page_top_prices(raw).select(*PAGE, file_path.alias("file_path")))
+    write_named_files(paths.join(raw.select(*PAGE, _record_json(SALE).alias("text")), PAGE), root, _ZIPPED_ARRAY)
+    return paths.rows.groupBy("file_path").agg(F.count("*").alias("pages"))
 
 
 def archive_rental_pages(raw: DataFrame, root: str) -> None:
     """Write one zip per page, and close each area's day with an empty page, as the feed itself does."""
-    closing = raw.groupBy(*CRAWL).agg(*named(page_no="max(bigint(page_no)) + 1", text="string(NULL)"))
-    records = raw.select(*PAGE, *named(text=_record_json(RENTAL))).unionByName(closing)
-    write_named_files(with_columns(records, file_path=_page_path(RENTAL, "'_page_', page_no")), root, _ZIPPED_ARRAY)
+    closing_pages = raw.groupBy(*CRAWL).agg((F.max("page_no").cast("bigint") + 1).alias("page_no"))
+    records = raw.select(*PAGE, _record_json(RENTAL).alias("text")).unionByName(closing_pages, allowMissingColumns=True)
+    file_path = _page_path(RENTAL, "page", F.col("page_no"))
+    write_named_files(records.withColumn("file_path", file_path), root, _ZIPPED_ARRAY)
 
 
 def archive_contents(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """The records and distinct ids in each file of an archive folder, by opening it."""
-    records = unpack_records(read_files(spark, root).drop("landed_at"))
-    return records.groupBy("file_path").agg(
-        *named(records="count(record_no)", distinct_ids=f"count(DISTINCT {raw_id(feed)})")
-    )
+    id_key = feed.raw_id
+
+    def count(page: Page) -> tuple[int, int]:
+        return len(page.records), len({record.get(id_key) for record in page.records} - {None})
+
+    counts = pa.struct({"records": pa.int64(), "distinct_ids": pa.int64()})
+    return open_pages(read_files(spark, root), "counts", counts, count).select("file_path", "counts.*")
 
 
 def sale_page_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,84 +3,112 @@
 A cursor stalls when a whole page has one price, and everything dearer is then never fetched.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.sale_fields import RAW_PRICE, next_floor, price_tag
-from hearthgrid.operators.joins import spread
+from hearthgrid.feeds import SALE
+from hearthgrid.functions.logic import is_true
+from hearthgrid.functions.sale_fields import next_floor, price_tag, raw_price
+from hearthgrid.operators.partitioning import spread
 from hearthgrid.scratch import materialize
 from hearthgrid.sources.tables import read_table
 
 CRAWL = ["area_id", "scrape_day"]
 PAGE = [*CRAWL, "page_no"]
 
-_STEP = ["price_floor", "entries", "bin", "rank_in_bin", "from_bin"]
+
+class _Step(NamedTuple):
+    """One page of a planned crawl. Its top price is the entry at `rank_in_bin` within a bin of prices."""
+
+    step_no: int
+    price_floor: int
+    entries: int
+    bin: int
+    rank_in_bin: int
+    entries_from_bin_on: int
 
 
 def page_top_prices(raw: DataFrame) -> DataFrame:
-    """Each page's number of `records` and its greatest readable price, `top_price`."""
-    pages = raw.groupBy(*PAGE).agg(*named(records="count(*)", top_price=f"max({RAW_PRICE.or_null})"))
-    return with_columns(pages, top_price="IF(top_price >= 0, top_price, NULL)")
+    """Each page's number of `records` and its `top_price`, the greatest that is readable and not negative."""
+    top_price = F.max(raw_price().or_null)
+    return raw.groupBy(*PAGE).agg(F.count("*").alias("records"), F.when(top_price >= 0, top_price).alias("top_price"))
+
+
+def page_cursors(raw: DataFrame) -> DataFrame:
+    """Each page with its file tag, the floor it started from, the floor it led to, and whether those are equal."""
+    top_price = F.col("top_price")
+    floor_after = next_floor(top_price)
+    floor_before = F.lag(floor_after, default=0).over(Window.partitionBy(*CRAWL).orderBy("page_no"))
+    return (
+        page_top_prices(raw)
+        .withColumns({"file_tag": price_tag(top_price), "price_floor": floor_before, "next_floor": floor_after})
+        .withColumn("is_stalled", is_true(F.col("next_floor") == F.col("price_floor")))
+    )
 
 
-def page_price_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each crawled sale page with its top price and the floors before and after it, flagging stalls."""
-    pages = page_top_prices(read_table(spark, data_dir, "sale_listings"))
-    floor = next_floor("top_price")
-    previous = f"lag({floor}, 1, 0) OVER (PARTITION BY {', '.join(CRAWL)} ORDER BY page_no)"
-    cursors = with_columns(pages, file_tag=price_tag("top_price"), price_floor=previous, next_floor=floor)
-    return with_columns(cursors, is_stalled="coalesce(next_floor = price_floor, false)")
+def _walk(bins: np.ndarray, sizes: np.ndarray, page_size: int) -> Iterator[_Step]:
+    """The cursor's steps over a histogram, until its floor no longer rises."""
+    before = np.concatenate([[0], sizes.cumsum()])
+    total, floor = before[-1], 0
+    for step_no in range(len(bins) + 1):
+        skipped = before[bins.searchsorted(2 * floor)]
+        reached = min(skipped + page_size, total)
+        top = before.searchsorted(reached) - 1
+        yield _Step(step_no, floor, reached - skipped, bins[top], reached - before[top], total - before[top])
+        following = (bins[top] + 1) // 2 - 1
+        if following <= floor:
+            return
+        floor = following
 
 
 def plan_cursor(entries: DataFrame, page_size: int, price_max: int) -> DataFrame:
     """The steps of a price cursor through each crawl's entries (area_id, scrape_day, price).
 
-    Each step depends on the last, so one task must walk a crawl. It is given only a histogram with bins of
-    half a unit, which decide every floor, so its size is bounded by `price_max` and not by the listings.
-    The exact top prices are joined on afterwards.
+    Each step depends on the last, so one task must walk a crawl. It is given only a histogram with bins of half a
+    unit, which decide every floor, so its size is bounded by `price_max` and not by the listings. The exact top
+    prices are joined on afterwards.
     """
 
-    def walk(key: tuple, histogram: pa.Table) -> pa.Table:
+    def walk_crawl(crawl: tuple, histogram: pa.Table) -> pa.Table:
         histogram = histogram.sort_by("bin")
-        bins = histogram["bin"].to_numpy()
-        before = np.concatenate([[0], histogram["size"].to_numpy().cumsum()])
-        steps, floor, following = [], -1, 0
-        while following > floor:
-            floor = following
-            skipped = before[bins.searchsorted(2 * floor)]
-            last = min(skipped + page_size, before[-1])
-            top = before.searchsorted(last) - 1
-            steps.append((floor, last - skipped, bins[top], last - before[top], before[-1] - before[top]))
-            following = (bins[top] + 1) // 2 - 1
-        crawl = {name: pa.repeat(value, len(steps)) for name, value in zip(CRAWL, key)}
-        return pa.table(crawl | {"step_no": np.arange(len(steps))} | dict(zip(_STEP, np.array(steps).T)))
-
-    prices = entries.where(f"price >= 0 AND price <= {price_max}").groupBy(*CRAWL, "price").count()
-    prices = materialize(with_columns(prices, bin="floor(price) + bigint(bround(price))"))
-    histograms = prices.groupBy(*CRAWL, "bin").agg(*named(size="sum(count)"))
-    schema = "area_id bigint, scrape_day date, step_no bigint, " + ", ".join(f"{name} bigint" for name in _STEP)
-    steps = spread(histograms, *CRAWL).groupBy(*CRAWL).applyInArrow(walk, schema)
-
-    ranked = with_columns(prices, reached=f"sum(count) OVER (PARTITION BY {', '.join(CRAWL)}, bin ORDER BY price)")
-    tops = steps.join(ranked, [*CRAWL, "bin"]).where("reached - count < rank_in_bin AND rank_in_bin <= reached")
+        steps = np.array(list(_walk(histogram["bin"].to_numpy(), histogram["size"].to_numpy(), page_size)))
+        keys = {name: pa.repeat(value, len(steps)) for name, value in zip(CRAWL, crawl)}
+        return pa.table(keys | dict(zip(_Step._fields, steps.T)))
+
+    price, reached = F.col("price"), F.col("reached")
+    counted = entries.where(price.between(0, price_max)).groupBy(*CRAWL, price).count()
+    prices = materialize(counted.withColumn("bin", F.floor(price) + F.bround(price).cast("bigint")))
+    histograms = prices.groupBy(*CRAWL, "bin").agg(F.sum("count").alias("size"))
+    schema = ", ".join(["area_id bigint", "scrape_day date", *(f"{name} bigint" for name in _Step._fields)])
+    steps = spread(histograms, *CRAWL).groupBy(*CRAWL).applyInArrow(walk_crawl, schema)
+
+    ranked = prices.withColumn("reached", F.sum("count").over(Window.partitionBy(*CRAWL, "bin").orderBy(price)))
+    holds_rank = F.col("rank_in_bin").between(reached - F.col("count") + 1, reached)
+    tops = steps.join(ranked, [*CRAWL, "bin"]).where(holds_rank)
     return tops.select(
         *CRAWL,
-        *named(
-            step_no="int(step_no)",
-            price_floor="price_floor",
-            entries="int(entries)",
-            top_price="price",
-            remaining="from_bin - reached",
-            is_last=f"{next_floor('price')} <= price_floor",
-        ),
+        F.col("step_no").cast("int"),
+        "price_floor",
+        F.col("entries").cast("int"),
+        price.alias("top_price"),
+        (F.col("entries_from_bin_on") - reached).alias("remaining"),
+        (next_floor(price) <= F.col("price_floor")).alias("is_last"),
     )
 
 
+def page_price_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawled sale page with its top price and the floors before and after it, flagging stalls."""
+    return page_cursors(read_table(spark, data_dir, SALE.table))
+
+
 def price_cursor_plan(
     spark: SparkSession, data_dir: str, page_size: int = 100, price_max: int = 10_000_000
 ) -> DataFrame:
     """The price floors that page through each area's sales, and the listings that a stall would leave out."""
-    raw = read_table(spark, data_dir, "sale_listings").where("id IS NOT NULL")
-    return plan_cursor(raw.select(*CRAWL, "id", *named(price=RAW_PRICE.or_null)).distinct(), page_size, price_max)
+    raw = read_table(spark, data_dir, SALE.table).dropna(subset="id")
+    return plan_cursor(raw.select(*CRAWL, "id", raw_price().or_null.alias("price")).distinct(), page_size, price_max)

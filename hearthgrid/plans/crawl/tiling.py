@@ -1,11 +1,12 @@
 """A map search returns a capped number of results, so an area has to be asked for tile by tile."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.city import SEARCH_GRID
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.sale_fields import RAW_LATITUDE, RAW_LONGITUDE
-from hearthgrid.functions.sphere import is_point
+from hearthgrid.feeds import SALE
+from hearthgrid.functions.sale_fields import raw_coordinate
+from hearthgrid.functions.sphere import POINT, is_point
 from hearthgrid.functions.text import NUMBER, matches
 from hearthgrid.operators.tiles import Grid, split_crowded_tiles
 from hearthgrid.sources.tables import read_table
@@ -13,45 +14,48 @@ from hearthgrid.sources.tables import read_table
 RESULT_CAP = 50
 
 
-def _sale_pins(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "sale_listings").where("id IS NOT NULL")
-    return raw.select("id", *named(longitude=RAW_LONGITUDE.or_null, latitude=RAW_LATITUDE.or_null)).distinct()
+def _sale_pins(raw: DataFrame) -> DataFrame:
+    """Every position at which each sale id has ever been shown."""
+    coordinates = [raw_coordinate(name).or_null.alias(name) for name in POINT]
+    return raw.dropna(subset="id").select("id", *coordinates).distinct()
+
+
+def count_by_tile(pins: DataFrame, grid: Grid) -> DataFrame:
+    """Every tile of a grid, empty ones included, with the number of different ids pinned in it."""
+    in_tiles = pins.where(grid.box.contains()).groupBy(grid.tile_no().alias("tile_no"))
+    counts = in_tiles.agg(F.count_distinct("id").alias("listings"))
+    return grid.tiles(pins.sparkSession).join(counts, "tile_no", "left").fillna(0, "listings")
+
+
+def _corner(text: str, *names: str) -> list[Column]:
+    """The two numbers of 'latitude,longitude' under some names, or two nulls."""
+    parts = F.when(matches(F.col(text), f"{NUMBER},{NUMBER}"), F.split(text, ","))
+    return [parts[place].cast("double").alias(name) for place, name in enumerate(names)]
+
+
+def flag_full_answers(responses: DataFrame, cap: int) -> DataFrame:
+    """One row per searched tile, with its bounds and the length of its longest answer."""
+    most_results = F.greatest(F.max(F.size("results")), F.lit(0))
+    return responses.groupBy("ne_corner", "sw_corner").agg(
+        *_corner("ne_corner", "north", "east"),
+        *_corner("sw_corner", "south", "west"),
+        F.count("*").alias("responses"),
+        most_results.alias("most_results"),
+        (most_results >= cap).alias("is_saturated"),
+    )
 
 
 def grid_tile_counts(spark: SparkSession, data_dir: str, grid: Grid = SEARCH_GRID) -> DataFrame:
     """Every tile of the search grid with the number of homes ever offered for sale in it."""
-    pins = _sale_pins(spark, data_dir).where(grid.box.contains("longitude", "latitude"))
-    counts = pins.groupBy(*named(tile_no=grid.tile_no("longitude", "latitude"))).agg(
-        *named(listings="count(DISTINCT id)")
-    )
-    return grid.tiles(spark).join(counts, "tile_no", "left").fillna(0, "listings")
+    return count_by_tile(_sale_pins(read_table(spark, data_dir, SALE.table)), grid)
 
 
 def tile_refinement(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP, last_depth: int = 16) -> DataFrame:
     """Search tiles split until each stays under the result cap, flagging those that cannot be split enough."""
-    tiles = split_crowded_tiles(_sale_pins(spark, data_dir).where(is_point()), cap, 0, last_depth)
-    return with_columns(tiles, is_saturated=f"entries >= {cap}")
+    pins = _sale_pins(read_table(spark, data_dir, SALE.table)).where(is_point())
+    return split_crowded_tiles(pins, cap, last_depth).withColumn("is_saturated", F.col("entries") >= cap)
 
 
 def tile_saturation(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
     """Every tile of the grocery search, flagged if an answer reached the cap and so may be missing stores."""
-
-    def part(corner: str, number: int) -> str:
-        return f"IF({matches(corner, f'{NUMBER},{NUMBER}')}, double(split_part({corner}, ',', {number})), NULL)"
-
-    most_results = "greatest(max(size(results)), 0)"
-    return (
-        read_table(spark, data_dir, "store_responses")
-        .groupBy("ne_corner", "sw_corner")
-        .agg(
-            *named(
-                north=part("ne_corner", 1),
-                east=part("ne_corner", 2),
-                south=part("sw_corner", 1),
-                west=part("sw_corner", 2),
-                responses="count(*)",
-                most_results=most_results,
-                is_saturated=f"{most_results} >= {cap}",
-            )
-        )
-    )
+    return flag_full_answers(read_table(spark, data_dir, "store_responses"), cap)

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from itertools import dropwhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import RENTAL, SALE, Feed
+from hearthgrid.functions.dates import on_days
 from hearthgrid.operators import constraints
 from hearthgrid.operators.runs import with_first_seen
 from hearthgrid.plans.feeds.listings import Listings
@@ -22,70 +23,81 @@ FIRST_SEEN = "first_seen"
 log = logging.getLogger(__name__)
 
 
-def load_current(
-    warehouse: Warehouse, feed: Feed, day: date | None = None, also_validate: Sequence[date] = ()
-) -> int:
+def load_current(warehouse: Warehouse, feed: Feed, day: date | None = None, also_validate: Sequence[date] = ()) -> int:
     """Replace the current table with a day's accepted rows (by default the latest's); return their number.
 
-    For a feed that keeps first-seen dates, every earlier load that has not been applied, or whose snapshot
-    has changed since, is applied first. The refused rows of all those days, and of the days in
-    `also_validate`, are quarantined. Either all of this is published or none of it.
+    For a feed that keeps first-seen dates, every earlier load that has not been applied, or whose snapshot has
+    changed since, is applied first. The refused rows of all those days, and of the days in `also_validate`, are
+    quarantined. Either all of this is published or none of it.
     """
     snapshots = warehouse.days(SNAPSHOTS)
     if day is not None and day not in snapshots:
         raise LookupError(f"there is no {feed.name} snapshot for {day}")
     loads = [load for load in snapshots if day is None or load <= day]
-    due = _loads_to_apply(warehouse, loads) if feed.dates_first_sighting else loads[-1:]
-
-    def replace() -> DataFrame:
-        rows = constraints.accepted(feed, warehouse.read(SNAPSHOTS, loads[-1:]))
-        if feed.dates_first_sighting:
-            _carry_first_seen(warehouse, feed, due, applied=loads[: len(loads) - len(due)])
-            rows = rows.join(warehouse.read(FIRST_SEEN, loads[-1:]), [feed.key, "scrape_day"])
-        return warehouse.replace(CURRENT, constraints.in_serving_schema(feed, rows))
+    undated = _undated_loads(warehouse, loads) if feed.dates_first_sighting else []
+    days = sorted({*loads[-1:], *undated, *also_validate})
+    checked = constraints.with_reasons(feed, warehouse.read(SNAPSHOTS, days))
 
-    checked = sorted({*due, *also_validate})
     with warehouse.transaction():
-        current, _ = side_by_side(warehouse.spark, replace, lambda: quarantine_refused(warehouse, feed, checked))
-    loaded = current.count()
+        loaded, _ = side_by_side(
+            warehouse.spark,
+            lambda: _replace_current(warehouse, feed, constraints.passed(feed, checked), loads, undated),
+            lambda: quarantine_refused(warehouse, checked, days),
+        )
     log.info("loaded %d current %s listings", loaded, feed.name)
     return loaded
 
 
-def _loads_to_apply(warehouse: Warehouse, loads: list[date]) -> list[date]:
-    """The loads from the first whose stored dates are missing, or older than a snapshot they depend on."""
+def _undated_loads(warehouse: Warehouse, loads: list[date]) -> list[date]:
+    """The loads from the first whose stored first-seen dates are missing, or older than a snapshot they rest on."""
     cleaned, dated = warehouse.days(SNAPSHOTS), warehouse.days(FIRST_SEEN)
-    newest_input, is_fresh = 0, {}
-    for load in loads:
+    newest_input = 0
+    for place, load in enumerate(loads):
         newest_input = max(newest_input, cleaned[load])
-        is_fresh[load] = dated.get(load, 0) >= newest_input
-    return list(dropwhile(is_fresh.get, loads))
+        if dated.get(load, 0) < newest_input:
+            return loads[place:]
+    return []
 
 
-def _carry_first_seen(warehouse: Warehouse, feed: Feed, due: list[date], applied: list[date]) -> None:
-    """Store the first-seen dates of the due loads, merging those stored for the load before them.
+def _replace_current(
+    warehouse: Warehouse, feed: Feed, accepted: DataFrame, loads: list[date], undated: list[date]
+) -> int:
+    rows = accepted.where(on_days(loads[-1:]))
+    if feed.dates_first_sighting:
+        # Every load's dates are kept, so that a late page repairs only the loads from its own day on.
+        dated = loads[: len(loads) - len(undated)]
+        previous = warehouse.read(FIRST_SEEN, dated[-1:]) if dated and undated else None
+        sightings = accepted.where(on_days(undated)).select(feed.key, "scrape_day")
+        warehouse.replace_partitions(FIRST_SEEN, with_first_seen(sightings, feed.key, undated, previous), undated)
+        rows = rows.join(warehouse.read(FIRST_SEEN, loads[-1:]), [feed.key, "scrape_day"])
 
-    Keeping every load's dates means that a late page repairs only the loads from its own day on.
-    """
-    sightings = constraints.accepted(feed, warehouse.read(SNAPSHOTS, due)).select(feed.key, "scrape_day")
-    previous = warehouse.read(FIRST_SEEN, applied[-1:]) if applied and due else None
-    warehouse.replace_days(FIRST_SEEN, with_first_seen(sightings, feed.key, due, previous), due)
+    observation = Observation()
+    counted = constraints.in_serving_schema(feed, rows).observe(observation, F.count("*").alias("rows"))
+    warehouse.replace(CURRENT, counted)
+    return observation.get["rows"]
 
 
 def _after_last_two_loads(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    for previous in list(warehouse.days(SNAPSHOTS))[-2:-1]:
-        load_current(warehouse, feed, previous)
+    loads = list(warehouse.days(SNAPSHOTS))
+    if len(loads) > 1:
+        load_current(warehouse, feed, loads[-2])
     load_current(warehouse, feed)
     return warehouse.read(CURRENT)
 
 
 def sale_current_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The homes now for sale: the stored table after the latest load has replaced the one before it."""
+    """The homes now for sale: the stored table after the latest load has replaced the one before it.
+
+    Storeys are served as whole numbers, and coordinates that form no point as nulls.
+    """
     sales, warehouse = Listings(spark, data_dir, SALE), Warehouse.temporary(spark)
     write_snapshots(warehouse, SALE, sales.raw, sales.loads[-2:])
     return _after_last_two_loads(warehouse, SALE)
 
 
 def rental_current_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The homes now for rent, each with the day since which it has been listed without a break."""
+    """The homes now for rent, each with the day since which it has been listed without a break.
+
+    A rental that misses a load, or is refused in it, counts as new when it returns.
+    """
     return _after_last_two_loads(snapshot_warehouse(spark, data_dir, RENTAL), RENTAL)

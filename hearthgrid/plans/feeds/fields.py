@@ -1,4 +1,7 @@
-"""Row-by-row views of how the feeds' free text is read, for checking a rule against real records."""
+"""Row-by-row views of how the feeds' free text is read, for checking a rule against real records.
+
+Nothing is filtered or deduplicated here, except by the scope of a crawl.
+"""
 
 from collections.abc import Sequence
 
@@ -6,81 +9,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.city import CITY_BOX
-from hearthgrid.feeds import RENTAL
+from hearthgrid.feeds import RENTAL, SALE
 from hearthgrid.functions import rental_fields, sale_fields
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.text import Parsed, any_of, number
+from hearthgrid.functions.logic import any_of
+from hearthgrid.functions.sphere import POINT
+from hearthgrid.functions.text import Parsed, number
 from hearthgrid.operators.tiles import Box
 from hearthgrid.sources.tables import read_table
 
 
 def _readings(raw: DataFrame, **fields: Parsed) -> DataFrame:
-    values = {name: field.or_null for name, field in fields.items()}
-    is_bad = any_of(*dict.fromkeys(field.is_bad for field in fields.values()))
-    return raw.select("id", "scrape_day", *named(**values, is_bad=is_bad))
+    """Each field's value, null where it is bad, and whether any of them `is_bad`."""
+    values = [field.or_null.alias(name) for name, field in fields.items()]
+    is_bad = any_of(field.is_bad for field in fields.values())
+    return raw.select("id", "scrape_day", *values, is_bad.alias("is_bad"))
 
 
 def sale_building_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bedrooms, floor area and storeys of every raw sale record, marking the text that cannot be read."""
+    above, below, bedrooms = sale_fields.bedrooms(F.col("building.bedrooms"))
     return _readings(
-        read_table(spark, data_dir, "sale_listings"),
-        **sale_fields.bedrooms("building.bedrooms"),
-        sq_feet_in=sale_fields.floor_area("building.sizeinterior"),
-        stories=number("building.storiestotal"),
+        read_table(spark, data_dir, SALE.table),
+        bedrooms_above=above,
+        bedrooms_below=below,
+        bedrooms=bedrooms,
+        sq_feet_in=sale_fields.floor_area(F.col("building.sizeinterior")),
+        stories=number(F.col("building.storiestotal")),
     )
 
 
 def sale_listing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each raw sale record was listed and repriced, the latter with and without its AM/PM marker."""
+    repriced = F.col("pricechangedateutc")
     return _readings(
-        read_table(spark, data_dir, "sale_listings"),
-        price_change_dt=sale_fields.marked_time("pricechangedateutc"),
-        price_change_marked_dt=sale_fields.marked_time("pricechangedateutc", honour_marker=True),
-        mls_insert_dt=sale_fields.tick_time("inserteddateutc"),
+        read_table(spark, data_dir, SALE.table),
+        price_change_dt=sale_fields.marked_time(repriced),
+        price_change_marked_dt=sale_fields.marked_time(repriced, honour_marker=True),
+        mls_insert_dt=sale_fields.tick_time(F.col("inserteddateutc")),
     )
 
 
 def rental_id_and_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit that each raw rental record is about, and the day from which it is free."""
-    unit = named(
-        rental_id=rental_fields.unit_id("id", "link").or_null,
-        avdate=rental_fields.available_date("availability", as_of="scrape_day"),
+    return read_table(spark, data_dir, RENTAL.table).select(
+        "id",
+        "link",
+        "scrape_day",
+        rental_fields.unit_id(F.col("id"), F.col("link")).or_null.alias("rental_id"),
+        rental_fields.available_date(F.col("availability"), as_of=F.col("scrape_day")).alias("avdate"),
     )
-    return read_table(spark, data_dir, "rental_listings").select("id", "link", "scrape_day", *unit)
 
 
 def rental_rooms_and_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor area, bedrooms, den and baths of every raw rental record, marking the text that cannot be read."""
     return _readings(
-        read_table(spark, data_dir, "rental_listings"),
-        sq_feet_in=Parsed(rental_fields.floor_area("sq_feet"), is_bad="false"),
-        bedrooms=rental_fields.bedrooms("bedrooms"),
-        den=rental_fields.den("den", "bedrooms"),
-        baths=rental_fields.baths("baths"),
+        read_table(spark, data_dir, RENTAL.table),
+        sq_feet_in=Parsed(rental_fields.floor_area(F.col("sq_feet")), is_bad=F.lit(False)),
+        bedrooms=rental_fields.bedrooms(F.col("bedrooms")),
+        den=rental_fields.den(F.col("den"), F.col("bedrooms")),
+        baths=rental_fields.baths(F.col("baths")),
     )
 
 
 def rental_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each raw rental record offers: whether it is a home on offer, is rented, and includes utilities."""
-    raw = with_columns(read_table(spark, data_dir, "rental_listings"), **RENTAL.helpers)
-    terms = {name: RENTAL.values[name] for name in ("link", "rented", *rental_fields.UTILITIES)}
-    return raw.select("id", "scrape_day", *named(is_home_on_offer=f"NOT {RENTAL.unwanted}", **terms))
+    raw, values = read_table(spark, data_dir, RENTAL.table), RENTAL.values
+    terms = [values[name].alias(name) for name in ("link", "rented", *rental_fields.UTILITIES)]
+    is_home_on_offer = (~RENTAL.is_unwanted()).alias("is_home_on_offer")
+    return raw.withColumns(RENTAL.helpers()).select("id", "scrape_day", is_home_on_offer, *terms)
 
 
 def sales_in_scope(
-    raw: DataFrame, box: Box, price_min: float, price_max: float, property_types: Sequence[str]
+    raw: DataFrame, box: Box, price_range: tuple[float, float], property_types: Sequence[str]
 ) -> DataFrame:
     """The raw sale records within a box, a price range and some property types, with those numbers added."""
-    read = with_columns(
-        raw.where(F.col("property.type").isin(*property_types)),
-        price=sale_fields.RAW_PRICE.or_null,
-        longitude=sale_fields.RAW_LONGITUDE.or_null,
-        latitude=sale_fields.RAW_LATITUDE.or_null,
+    return (
+        raw.where(F.col("property.type").isin(*property_types))
+        .withColumns({name: sale_fields.raw_coordinate(name).or_null for name in POINT})
+        .withColumn("price", sale_fields.raw_price().or_null)
+        .where(box.contains() & F.col("price").between(*price_range))
     )
-    return read.where(box.contains("longitude", "latitude")).where(read.price.between(price_min, price_max))
 
 
-def listing_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_scope(
+    spark: SparkSession,
+    data_dir: str,
+    box: Box = CITY_BOX,
+    price_range: tuple[float, float] = (0, 10_000_000),
+    property_types: Sequence[str] = ("Single Family",),
+) -> DataFrame:
     """The part of the raw sale feed that a crawl for residential property in the city would ask for."""
-    kept = sales_in_scope(read_table(spark, data_dir, "sale_listings"), CITY_BOX, 0, 10_000_000, ["Single Family"])
-    return kept.select("id", "scrape_day", "area_id", "page_no", "price", "longitude", "latitude")
+    kept = sales_in_scope(read_table(spark, data_dir, SALE.table), box, price_range, property_types)
+    return kept.select("id", "scrape_day", "area_id", "page_no", "price", *POINT)

@@ -1,18 +1,21 @@
 """A feed's listings straight from its raw table, for analyses that need no stored snapshots."""
 
 from datetime import date
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import FEEDS, Feed
 from hearthgrid.functions.dates import on_days
+from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators import constraints
 from hearthgrid.operators.cleaning import clean
+from hearthgrid.operators.partitioning import on_all_cores
 from hearthgrid.operators.runs import load_days, with_first_seen
-from hearthgrid.scratch import side_by_side
 from hearthgrid.sources.tables import read_table
 
+# The key under which listings of both feeds share a table.
 LISTING = ["feed", "listing_id"]
 
 
@@ -28,33 +31,34 @@ class Listings:
         """The days on which the feed was crawled, in order."""
         return load_days(self.raw)
 
-    def accepted(self, days: list[date] | None = None) -> DataFrame:
-        """The rows that pass cleaning and the serving constraints, of all loads or of some."""
-        raw = self.raw if days is None else self.raw.where(on_days(days))
-        return constraints.accepted(self.feed, clean(self.feed, raw))
+    def accepted(self) -> DataFrame:
+        """The rows of all loads that pass cleaning and the serving constraints: one per listing and day."""
+        return self._accept(on_all_cores(self.raw))
 
     def latest(self) -> DataFrame:
         """The accepted rows of the latest load."""
-        return self.accepted(self.loads[-1:])
+        latest_day = self.raw.select(F.max("scrape_day")).scalar()
+        return self._accept(self.raw.where(F.col("scrape_day") == latest_day))
 
     def current(self) -> DataFrame:
         """What the feed's current table holds once every load has been applied."""
         rows, key = self.latest(), self.feed.key
         if self.feed.dates_first_sighting:
             dated = with_first_seen(self.accepted().select(key, "scrape_day"), key, self.loads)
-            rows = rows.join(dated.where(on_days(self.loads[-1:])), [key, "scrape_day"])
+            rows = rows.join(dated.where(on_days(self.loads[-1:])).drop("scrape_day"), key)
         return constraints.in_serving_schema(self.feed, rows)
 
+    def _accept(self, raw: DataFrame) -> DataFrame:
+        return constraints.accepted(self.feed, clean(self.feed, raw))
 
-def labelled(feed: Feed, rows: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of one feed's rows, under the key (feed, listing_id) that both feeds can share."""
-    return rows.selectExpr(f"'{feed.name}' AS feed", f"string({feed.key}) AS listing_id", *columns)
 
+def labelled(feed: Feed, rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The point and some other columns of one feed's rows, under the key that both feeds share."""
+    listing_id = F.col(feed.key).cast("string").alias("listing_id")
+    return rows.select(F.lit(feed.name).alias("feed"), listing_id, *POINT, *columns)
 
-def latest_of_both_feeds(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Every current sale and rental with its feed, listing_id, point and the given columns."""
 
-    def latest(feed: Feed) -> DataFrame:
-        return labelled(feed, Listings(spark, data_dir, feed).latest(), "longitude", "latitude", *columns)
-
-    return reduce(DataFrame.union, side_by_side(spark, *[partial(latest, feed) for feed in FEEDS.values()]))
+def latest_of_both_feeds(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """Every current sale and rental with its feed, listing_id, point and the given columns."""
+    feeds = [labelled(feed, Listings(spark, data_dir, feed).latest(), *columns) for feed in FEEDS.values()]
+    return reduce(DataFrame.unionByName, feeds)

@@ -1,14 +1,16 @@
 """One clean, typed Parquet snapshot per feed and day, beside a quarantine of unreadable records."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import RENTAL, SALE, Feed
-from hearthgrid.functions.columns import named
-from hearthgrid.functions.dates import day_array, on_days
+from hearthgrid.functions.dates import day_array, midnight, on_days
 from hearthgrid.operators import cleaning
+from hearthgrid.operators.partitioning import on_all_cores
 from hearthgrid.operators.runs import load_days
 from hearthgrid.scratch import side_by_side
 from hearthgrid.sources.tables import read_table
@@ -17,6 +19,8 @@ from hearthgrid.sources.warehouse import Warehouse
 SNAPSHOTS = "snapshots"
 REJECTED = "rejected"
 
+log = logging.getLogger(__name__)
+
 
 class RejectedRecordError(ValueError):
     """A strict run met a record that cannot be read."""
@@ -38,8 +42,8 @@ def write_snapshots(
 ) -> list[date]:
     """Clean the pending days among `days` (by default, all that have records) and return them.
 
-    A finished day is left alone, late pages and all, unless forced. With `strict`, one unreadable record
-    fails the run and nothing is published.
+    A finished day is left alone, late pages and all, unless forced. With `strict`, one unreadable record fails the
+    run and nothing is published.
     """
     pending = pending_days(warehouse, load_days(raw) if days is None else days, force)
     if not pending and SNAPSHOTS in warehouse:
@@ -48,11 +52,12 @@ def write_snapshots(
     with warehouse.transaction():
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.replace_days(SNAPSHOTS, cleaning.snapshot(feed, raw), pending),
-            lambda: warehouse.replace_days(REJECTED, cleaning.rejected(feed, raw), pending),
+            lambda: warehouse.replace_partitions(SNAPSHOTS, cleaning.snapshot(feed, on_all_cores(raw)), pending),
+            lambda: warehouse.replace_partitions(REJECTED, cleaning.rejected(feed, raw), pending),
         )
         if strict and (example := warehouse.read(REJECTED, pending).first()):
             raise RejectedRecordError(f"a {feed.name} record of {example.scrape_day} has {example.reasons}")
+    log.info("cleaned %d days of the %s feed", len(pending), feed.name)
     return pending
 
 
@@ -64,42 +69,47 @@ def snapshot_warehouse(spark: SparkSession, data_dir: str, feed: Feed) -> Wareho
 
 
 def sale_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day's homes for sale as flat, typed, distinct rows, read back from the stored snapshots."""
+    """Every day's homes for sale as flat, typed, distinct rows, read back from the stored snapshots.
+
+    Vacant land is left out. Null ids and differing rows of one id stay, for the serving constraints to judge.
+    """
     return snapshot_warehouse(spark, data_dir, SALE).read(SNAPSHOTS).drop("scrape_day")
 
 
 def rental_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day's homes for rent as typed, distinct rows, read back from the stored snapshots."""
+    """Every day's homes for rent as typed, distinct rows, read back from the stored snapshots.
+
+    Offices, parking spots, storage, shared rooms and buildings without a vacancy are left out.
+    """
     return snapshot_warehouse(spark, data_dir, RENTAL).read(SNAPSHOTS).drop("scrape_day")
 
 
 def snapshot_catch_up(spark: SparkSession, data_dir: str, outage: timedelta = timedelta(days=5)) -> DataFrame:
     """Rehearse an outage of sale cleaning: each day's stored rows before it, after catching up, and rebuilt.
 
-    The gap between the last two is what late pages of already finished days would add.
+    The first run sees only what had landed when the outage began. The second cleans just the days that it left
+    pending, and the third is forced. The gap between the last two is what late pages of finished days add.
     """
-    raw = read_table(spark, data_dir, SALE.table)
+    raw, warehouse = read_table(spark, data_dir, SALE.table), Warehouse.temporary(spark)
     days = load_days(raw)
-    before_stop = f"landed_at < TIMESTAMP_NTZ'{days[-1] - outage}'" if days else "false"
-    warehouse = Warehouse.temporary(spark)
+    stopped_at = midnight(F.lit(days[-1] - outage if days else None))
 
-    def run(records: DataFrame, name: str, **options) -> tuple[list[date], DataFrame]:
-        written = write_snapshots(warehouse, SALE, records, **options)
-        return written, warehouse.read(SNAPSHOTS).groupBy("scrape_day").agg(*named(**{name: "count(*)"}))
+    def stored_rows(name: str) -> DataFrame:
+        return warehouse.read(SNAPSHOTS).groupBy("scrape_day").agg(F.count("*").alias(name))
 
-    finished, first = run(raw.where(before_stop), "first")
-    caught_up, second = run(raw, "second", days=days)
-    _, forced = run(raw, "forced", days=days, force=True)
+    finished = write_snapshots(warehouse, SALE, raw.where(F.col("landed_at") < stopped_at))
+    first = stored_rows("first")
+    caught_up = write_snapshots(warehouse, SALE, raw, days)
+    second = stored_rows("second")
+    write_snapshots(warehouse, SALE, raw, days, force=True)
 
-    report = spark.sql(f"SELECT explode({day_array(days)}) AS scrape_day")
-    for counts in (first, second, forced):
+    report = spark.range(1).select(F.explode(day_array(days)).alias("scrape_day"))
+    for counts in (first, second, stored_rows("forced")):
         report = report.join(counts, "scrape_day", "left")
     return report.select(
         "scrape_day",
-        *named(
-            was_pending=on_days(caught_up),
-            rows_first=f"IF({on_days(finished)}, coalesce(first, 0), NULL)",
-            rows_second="coalesce(second, 0)",
-            rows_forced="coalesce(forced, 0)",
-        ),
+        on_days(caught_up).alias("was_pending"),
+        F.when(on_days(finished), F.zeroifnull("first")).alias("rows_first"),
+        F.zeroifnull("second").alias("rows_second"),
+        F.zeroifnull("forced").alias("rows_forced"),
     )

@@ -2,77 +2,79 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthgrid.feeds import RENTAL, SALE, Feed
-from hearthgrid.functions.columns import named
+from hearthgrid.feeds import FEEDS, RENTAL, SALE, Feed
+from hearthgrid.functions.logic import any_of
 from hearthgrid.functions.sphere import is_point
 from hearthgrid.operators import cleaning, constraints
+from hearthgrid.operators.partitioning import on_all_cores
 from hearthgrid.plans.feeds.snapshots import SNAPSHOTS, snapshot_warehouse
-from hearthgrid.scratch import materialize, side_by_side
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
 
 REFUSED = "refused"
 
 
-def quarantine_refused(warehouse: Warehouse, feed: Feed, days: Sequence[date]) -> None:
-    """Store the rows of some snapshots that may not be served, whole and with their reasons."""
-    warehouse.replace_days(REFUSED, constraints.refused(feed, warehouse.read(SNAPSHOTS, days)), days)
+def quarantine_refused(warehouse: Warehouse, checked: DataFrame, days: Sequence[date]) -> None:
+    """Store the rows of some days' checked snapshots that may not be served, whole and with their reasons."""
+    warehouse.replace_partitions(REFUSED, checked.where(F.col("reasons") != ""), days)
 
 
 def _constraint_check(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = snapshot_warehouse(spark, data_dir, feed)
-    quarantine_refused(warehouse, feed, list(warehouse.days(SNAPSHOTS)))
     checked = constraints.with_reasons(feed, warehouse.read(SNAPSHOTS))
-    return checked.selectExpr(feed.key, "scrape_dt", "price", "reasons = '' AS is_accepted", "reasons")
+    quarantine_refused(warehouse, checked, list(warehouse.days(SNAPSHOTS)))
+    return checked.select(feed.key, "scrape_dt", "price", (F.col("reasons") == "").alias("is_accepted"), "reasons")
 
 
 def sale_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each sale snapshot row may be served, and if not, why. Refused rows are quarantined."""
+    """Whether each sale snapshot row may be served, and if not, why. Refused rows are quarantined.
+
+    A row needs an id and a listing number, text that fits its columns, and no rival with its id on its day.
+    """
     return _constraint_check(spark, data_dir, SALE)
 
 
 def rental_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each rental snapshot row may be served, and if not, why. Refused rows are quarantined."""
+    """Whether each rental snapshot row may be served, and if not, why. Refused rows are quarantined.
+
+    A row needs text that fits its columns, and no rival with its id on its day.
+    """
     return _constraint_check(spark, data_dir, RENTAL)
 
 
 def audit(feed: Feed, raw: DataFrame) -> DataFrame:
     """Per day, how many raw records were filtered out, rejected, repeated, refused and loaded."""
     arrived = raw.groupBy("scrape_day").agg(
-        *named(
-            raw_rows="count(*)",
-            filtered_rows=f"count_if({feed.unwanted})",
-            rejected_rows=f"count_if({cleaning.is_rejected(feed)})",
-        )
+        F.count("*").alias("raw_rows"),
+        F.count_if(feed.is_unwanted()).alias("filtered_rows"),
+        F.count_if(cleaning.is_rejected(feed)).alias("rejected_rows"),
     )
-    checked = constraints.with_reasons(feed, materialize(cleaning.snapshot(feed, raw)))
-    kept = checked.groupBy("scrape_day").agg(
-        *named(
-            refused_rows="count_if(reasons <> '')",
-            loaded_rows="count_if(reasons = '')",
-            loaded_without_point=f"count_if(reasons = '' AND NOT {is_point()})",
+    listings = (
+        cleaning.snapshot(feed, on_all_cores(raw))
+        .groupBy("scrape_day", feed.key)
+        .agg(
+            F.count("*").alias("versions"),
+            F.bool_or(any_of(constraints.row_violations(feed).values())).alias("violates"),
+            F.bool_or(is_point()).alias("has_point"),
         )
     )
-    return (
-        arrived.join(kept, "scrape_day", "left")
-        .fillna(0)
-        .selectExpr(
-            f"'{feed.name}' AS feed",
-            *arrived.columns,
-            "raw_rows - filtered_rows - rejected_rows - refused_rows - loaded_rows AS repeated_rows",
-            *kept.columns[1:],
-        )
+    is_loaded = (F.col("versions") == 1) & ~F.col("violates")
+    kept = listings.groupBy("scrape_day").agg(
+        F.sum(F.when(~is_loaded, F.col("versions"))).alias("refused_rows"),
+        F.count_if(is_loaded).alias("loaded_rows"),
+        F.count_if(is_loaded & ~F.col("has_point")).alias("loaded_without_point"),
     )
+    repeated = F.expr("raw_rows - filtered_rows - rejected_rows - refused_rows - loaded_rows").alias("repeated_rows")
+    days = arrived.join(kept, "scrape_day", "left").fillna(0)
+    return days.select(F.lit(feed.name).alias("feed"), *arrived.columns, repeated, *kept.columns[1:])
 
 
 def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every raw record of both feeds ended up, day by day, so that silent losses stand out."""
-    sales, rentals = side_by_side(
-        spark,
-        lambda: audit(SALE, read_table(spark, data_dir, SALE.table)),
-        lambda: audit(RENTAL, read_table(spark, data_dir, RENTAL.table)),
-    )
-    return sales.unionByName(rentals)
+    audits = [audit(feed, read_table(spark, data_dir, feed.table)) for feed in FEEDS.values()]
+    return reduce(DataFrame.unionByName, audits)

@@ -3,8 +3,8 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.geojson import bounds
 from hearthgrid.operators.polygons import parse_shapes, unusable_shapes
 from hearthgrid.scratch import materialize, new_folder, side_by_side
@@ -17,17 +17,23 @@ UNUSABLE_FEATURES = "unusable_flood_features"
 
 
 def load_scenario(warehouse: Warehouse, return_period: int, path: str, start_afresh: bool = False) -> None:
-    """Add one scenario's distinct polygons to the flood map, or begin a new map with them.
+    """Put one scenario's distinct polygons into the flood map beside the others, or begin a new map with them.
 
     A polygon's `features` counts the usable features that begin with it, so that they add up to all.
     """
-    features = read_feature_collections(warehouse.spark, path)
-    parsed = materialize(parse_shapes(with_columns(features, return_period=str(return_period))))
-    parts = parsed.selectExpr("return_period", "posexplode(polygons) AS (part, rings)")
-    polygons = parts.groupBy("return_period", "rings").agg(
-        *named(features="count_if(part = 0)", polygon_id="xxhash64(rings, transform(rings, ring -> size(ring)))")
+    features = read_feature_collections(warehouse.spark, path).withColumn("return_period", F.lit(return_period))
+    parsed = materialize(parse_shapes(features))
+    polygons = (
+        parsed.select("return_period", F.posexplode("polygons").alias("part", "rings"))
+        .groupBy("return_period", "rings")
+        .agg(F.count_if(F.col("part") == 0).alias("features"))
     )
-    store = warehouse.replace if start_afresh else warehouse.append
+
+    def store(table: str, rows: DataFrame) -> None:
+        if start_afresh:
+            warehouse.forget(table)
+        warehouse.replace_partitions(table, rows, [return_period], by="return_period")
+
     with warehouse.transaction():
         side_by_side(
             warehouse.spark,
@@ -45,25 +51,21 @@ def load_flood_map(warehouse: Warehouse, scenario_paths: Mapping[int, str]) -> N
 
 def describe_flood_map(warehouse: Warehouse) -> DataFrame:
     """Per stored scenario, its features, how many were unusable, and the size and extent of the rest."""
-    unusable = warehouse.read(UNUSABLE_FEATURES).selectExpr("return_period", "1L AS features")
+    unusable = warehouse.read(UNUSABLE_FEATURES).select("return_period", F.lit(1).alias("features"))
     stored = warehouse.read(FLOOD_MAP).unionByName(unusable, allowMissingColumns=True)
-    return stored.groupBy(*named(scenario="concat('1 in ', return_period, ' chance flood')")).agg(
-        *named(
-            features="sum(features)",
-            rejected="count_if(rings IS NULL)",
-            polygons="count(rings)",
-            holes="sum(greatest(size(rings) - 1, 0))",
-            **bounds("rings"),
-        )
+    return stored.groupBy(F.format_string("1 in %d chance flood", "return_period").alias("scenario")).agg(
+        F.sum("features").alias("features"),
+        F.count_if(F.isnull("rings")).alias("rejected"),
+        F.count("rings").alias("polygons"),
+        F.sum(F.zeroifnull(F.array_size("rings") - 1)).alias("holes"),
+        *bounds("rings"),
     )
 
 
 def flood_map_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each flood scenario as GeoJSON, load the files into one flood map, and describe what it holds."""
-    features = read_table(spark, data_dir, "flood_features")
     root, warehouse = new_folder(spark, "flood"), Warehouse.temporary(spark)
-    write_feature_collections(features, root, folder="return_period")
-    periods = [row.return_period for row in features.select("return_period").distinct().collect()]
+    scenario_paths = write_feature_collections(read_table(spark, data_dir, "flood_features"), root)
     # Without any feature there is no scenario folder, and the empty root starts an empty map.
-    load_flood_map(warehouse, {period: f"{root}/{period}" for period in periods} or {0: root})
+    load_flood_map(warehouse, scenario_paths or {0: root})
     return describe_flood_map(warehouse)

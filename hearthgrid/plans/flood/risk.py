@@ -1,39 +1,52 @@
 """Which homes lie in flood zones, and what that does to their prices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import SALE
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.prices import PRICE_PER_SQ_FOOT
+from hearthgrid.functions.prices import overall_price_per_sq_foot
+from hearthgrid.functions.sphere import POINT
 from hearthgrid.functions.text import district
 from hearthgrid.operators.enrichment import OUTSIDE_FLOOD_MAP, Surroundings
 from hearthgrid.plans.feeds.listings import LISTING, Listings, latest_of_both_feeds
 from hearthgrid.plans.surroundings.inputs import flood_polygons, prepare_enrichment
 
 
+def exposure_by_district(sales: DataFrame) -> DataFrame:
+    """Sales that have a flood_risk, summed by district and risk and compared with the district's dry land."""
+    risks = sales.groupBy(district("postal_code").alias("district"), "flood_risk").agg(
+        F.count("*").alias("listings"),
+        F.zeroifnull(F.sum("price")).alias("total_price"),
+        overall_price_per_sq_foot().alias("price_per_sq_foot"),
+    )
+    in_district, per_sq_foot = Window.partitionBy("district"), F.col("price_per_sq_foot")
+    on_dry_land = F.max(F.when(F.col("flood_risk") == OUTSIDE_FLOOD_MAP, per_sq_foot)).over(in_district)
+    return risks.select(
+        "district",
+        "flood_risk",
+        "listings",
+        (F.col("listings") / F.sum("listings").over(in_district)).alias("share"),
+        "total_price",
+        per_sq_foot,
+        (per_sq_foot / on_dry_land).alias("ratio_to_outside"),
+    )
+
+
 def listing_flood_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest flood scenario that covers each current sale and rental. Fails if a scenario is missing."""
+    """The likeliest flood scenario that covers each current sale and rental.
+
+    If the map lacks a scenario this fails, since every home would otherwise look safe from it.
+    """
     listings, enricher = prepare_enrichment(
-        spark, lambda: latest_of_both_feeds(spark, data_dir), Surroundings(flood=flood_polygons(spark, data_dir))
+        lambda: latest_of_both_feeds(spark, data_dir), Surroundings(flood=flood_polygons(spark, data_dir))
     )
-    return enricher.enrich(listings, LISTING).select(*LISTING, "flood_risk")
+    return enricher.enrich(listings, LISTING).drop(*POINT)
 
 
 def flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share and asking value of each district's sales at each flood risk, and their discount to dry land."""
-    columns = ["mls_id", "longitude", "latitude", "price", "sq_feet_in", f"{district('postal_code')} AS district"]
     sales, enricher = prepare_enrichment(
-        spark,
-        lambda: Listings(spark, data_dir, SALE).latest().selectExpr(*columns),
+        lambda: Listings(spark, data_dir, SALE).latest().select("mls_id", *POINT, "price", "sq_feet_in", "postal_code"),
         Surroundings(flood=flood_polygons(spark, data_dir)),
     )
-    totals = named(listings="count(*)", total_price="coalesce(sum(price), 0)", price_per_sq_foot=PRICE_PER_SQ_FOOT)
-    risks = enricher.enrich(sales, ["mls_id"]).groupBy("district", "flood_risk").agg(*totals)
-    in_district = "OVER (PARTITION BY district)"
-    on_dry_land = f"max(IF(flood_risk = '{OUTSIDE_FLOOD_MAP}', price_per_sq_foot, NULL)) {in_district}"
-    compared = with_columns(
-        risks, share=f"listings / sum(listings) {in_district}", ratio_to_outside=f"price_per_sq_foot / {on_dry_land}"
-    )
-    return compared.select(
-        "district", "flood_risk", "listings", "share", "total_price", "price_per_sq_foot", "ratio_to_outside"
-    )
+    return exposure_by_district(enricher.enrich(sales, ["mls_id"]))

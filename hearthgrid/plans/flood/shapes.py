@@ -1,14 +1,15 @@
 """The flood map's own geometry. Rivers arrive cut into sheets, with ponds that may overlap them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.geojson import as_geojson
+from hearthgrid.functions.geojson import as_geojson, geometry_type, usable_polygons
 from hearthgrid.operators.components import with_component_totals
-from hearthgrid.operators.joins import Lookup, on_all_cores
+from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.outlines import gather_outlines, multipolygon_text
 from hearthgrid.operators.overlay import Overlay
-from hearthgrid.operators.polygons import parse_shapes, polygon_rows
+from hearthgrid.operators.partitioning import on_all_cores
+from hearthgrid.operators.polygons import Edge, cells_between, parse_shapes
 from hearthgrid.operators.scanlines import even_chords, without_overlaps
 from hearthgrid.operators.simplify import simplified
 from hearthgrid.plans.surroundings.inputs import flood_polygons
@@ -20,107 +21,112 @@ FLOOD_OUTLINES = "flood_outlines"
 
 
 class FloodZones:
-    """The contiguous zones of a table of flood features.
+    """The contiguous zones of a table of flood features. A zone is named by its least feature_id.
 
-    Features with the very same shape are overlaid once, as their least feature_id, the owner.
+    Features of a scenario with the very same shape are overlaid only once, under their least id, the owner.
     """
 
     def __init__(self, features: DataFrame):
-        keyed = with_columns(features.where("shape IS NOT NULL"), layer="return_period", digest="sha2(shape, 256)")
-        owners = materialize(keyed.groupBy("layer", "digest").agg(*named(owner="min(feature_id)", shape="first(shape)")))
-        self._features = keyed.select("feature_id", "return_period", "layer", "digest")
-        self._polygons = materialize(polygon_rows(owners, ["layer", "owner", "digest"]))
+        self._features = features.withColumns({"layer": F.col("return_period"), "digest": F.sha2("shape", 256)})
+        shapes = self._features.groupBy("layer", "digest").agg(
+            F.min("feature_id").alias("owner"), F.count("*").alias("copies"), F.first("shape").alias("shape")
+        )
+        parts = F.posexplode(usable_polygons("shape")).alias("part", "rings")
+        self._polygons = materialize(shapes.select("layer", "digest", "owner", "copies", parts))
         self._overlay = Overlay(self._polygons)
 
     def members(self) -> DataFrame:
-        """Each usable feature with its zone's least feature_id, `zone_id`, and its number of features."""
-        features = Lookup.of(self._owners()).join(self._features, ["layer", "digest"])
+        """Each usable feature with its zone_id and the zone's number of features."""
+        features = Lookup.of(self._zones_of_owners()).join(self._features.drop("shape"), ["layer", "digest"])
         return features.select("feature_id", "return_period", "zone_id", "zone_features")
 
     def outlines(self) -> DataFrame:
         """Each zone's merged outline as GeoJSON, with its area and the length of its boundary in degrees."""
         owners, edges = side_by_side(
             self._features.sparkSession,
-            lambda: Lookup.of(self._owners().select("owner", "layer", "zone_id", "zone_features", "meridian")),
+            lambda: Lookup.of(self._zones_of_owners().drop("digest")),
             lambda: materialize(self._overlay.outline_edges()),
         )
         # Measuring from a meridian through the zone keeps the digits that a far origin would cancel.
-        merged = gather_outlines(
-            owners.join(edges, ["owner", "layer"]),
-            ["zone_id"],
-            area="sum(((x1 - meridian) + (x2 - meridian)) / 2 * (y2 - y1))",
-            boundary="sum(hypot(x2 - x1, y2 - y1))",
-        )
-        zones = owners.rows.where("owner = zone_id").join(merged, "zone_id", "left")
-        return zones.select(
-            *named(
-                return_period="layer",
-                zone_id="zone_id",
-                features="zone_features",
-                area_sq_deg="coalesce(area, 0)",
-                boundary_deg="coalesce(boundary, 0)",
-                outline=f"coalesce(outline, '{multipolygon_text([])}')",
-            )
+        edge, meridian = Edge.of_row(), F.col("meridian")
+        area = F.sum(((edge.x1 - meridian) + (edge.x2 - meridian)) / 2 * (edge.y2 - edge.y1))
+        measures = [area.alias("area"), F.sum(edge.length()).alias("length")]
+        merged = gather_outlines(owners.join(edges, ["layer", "owner"]), ["zone_id"], *measures)
+        zones = owners.rows.where(F.col("owner") == F.col("zone_id"))
+        return zones.join(merged, "zone_id", "left").select(
+            F.col("layer").alias("return_period"),
+            "zone_id",
+            F.col("zone_features").alias("features"),
+            F.zeroifnull("area").alias("area_sq_deg"),
+            F.zeroifnull("length").alias("boundary_deg"),
+            F.coalesce("outline", F.lit(multipolygon_text([]))).alias("outline"),
         )
 
-    def _owners(self) -> DataFrame:
-        copies = self._features.groupBy("layer", "digest").count()
-        owners = self._polygons.groupBy("layer", "digest", "owner").agg(*named(x="min(rings[0][0][0])"))
+    def _zones_of_owners(self) -> DataFrame:
+        first_longitude = F.col("rings")[0][0][0].alias("longitude")
+        owners = self._polygons.where(F.col("part") == 0).select("layer", "digest", "owner", "copies", first_longitude)
         return with_component_totals(
-            owners.join(copies, ["layer", "digest"]),
+            owners,
             "owner",
             self._overlay.touching_owners(),
-            zone_id="min(owner)",
-            zone_features="sum(count)",
-            meridian="min(x)",
+            F.min("owner").alias("zone_id"),
+            F.sum("copies").alias("zone_features"),
+            F.min("longitude").alias("meridian"),
         )
 
 
-def flood_connected_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contiguous zone of each flood feature: all features of its scenario that it touches, in any chain."""
-    return FloodZones(read_table(spark, data_dir, "flood_features")).members()
-
-
 def dissolve_flood_map(warehouse: Warehouse, features: DataFrame) -> DataFrame:
     """Replace the stored table of merged zone outlines."""
     return warehouse.replace(FLOOD_OUTLINES, FloodZones(features).outlines())
 
 
+def cover_by_cell(polygons: DataFrame, cells_per_degree: int, lines_per_cell: int = 128) -> DataFrame:
+    """The share of each square map cell that each scenario's polygons cover, measured along evenly spaced lines."""
+    cell_x, west, east = F.col("cell_x"), F.col("west"), F.col("east")
+    chords = (
+        even_chords(polygons, ["return_period"], cells_per_degree * lines_per_cell)
+        .withColumn("cell_x", cells_between(west, east, cells_per_degree))
+        .withColumn("west", F.greatest(west, cell_x / cells_per_degree))
+        .withColumn("east", F.least(east, (cell_x + 1) / cells_per_degree))
+    )
+    cell_y = F.floor(F.col("y") * cells_per_degree)
+    share = F.sum((east - west) * F.col("height")) * cells_per_degree**2
+    return (
+        without_overlaps(chords, ["return_period", "cell_x"])
+        .groupBy("return_period", cell_x.cast("int").alias("cell_x"), cell_y.cast("int").alias("cell_y"))
+        .agg(F.least(share, F.lit(1.0)).alias("covered_share"))
+    )
+
+
+def simplify_features(features: DataFrame, tolerance: float) -> DataFrame:
+    """Each usable feature as thinned-out GeoJSON of the same type, with its positions before and after."""
+    usable = parse_shapes(features).dropna(subset="polygons")
+    kept, is_single = F.col("kept"), geometry_type(F.col("shape")) == "Polygon"
+    return usable.withColumn("kept", simplified("polygons", tolerance)).select(
+        "feature_id",
+        F.size(F.flatten("polygons")).alias("rings"),
+        F.size(F.flatten(F.flatten("polygons"))).alias("positions_before"),
+        F.size(F.flatten(F.flatten(kept))).alias("positions_after"),
+        F.when(is_single, as_geojson("Polygon", kept[0])).otherwise(as_geojson("MultiPolygon", kept)).alias("shape"),
+    )
+
+
+def flood_connected_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contiguous zone of each flood feature: all features of its scenario that it touches, in any chain."""
+    return FloodZones(read_table(spark, data_dir, "flood_features")).members()
+
+
 def flood_zone_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flood zone dissolved into one outline without seams or overlaps, read back from storage."""
     return dissolve_flood_map(Warehouse.temporary(spark), read_table(spark, data_dir, "flood_features"))
 
 
-def flood_cover_by_cell(
-    spark: SparkSession, data_dir: str, cells_per_degree: int = 64, lines_per_cell: int = 128
-) -> DataFrame:
-    """The share of each map cell under each flood scenario, estimated along evenly spaced lines."""
-    chords = even_chords(flood_polygons(spark, data_dir), ["return_period"], cells_per_degree * lines_per_cell)
-    columns = f"sequence(int(floor(west * {cells_per_degree})), int(floor(east * {cells_per_degree})))"
-    clipped = with_columns(
-        with_columns(chords, cell_x=f"explode({columns})"),
-        west=f"greatest(west, cell_x / {cells_per_degree})",
-        east=f"least(east, (cell_x + 1) / {cells_per_degree})",
-    )
-    return (
-        without_overlaps(clipped, ["return_period", "cell_x"])
-        .groupBy("return_period", "cell_x", *named(cell_y=f"int(floor(y * {cells_per_degree}))"))
-        .agg(*named(covered_share=f"least(sum((east - west) * height) * {cells_per_degree**2}, 1)"))
-    )
+def flood_cover_by_cell(spark: SparkSession, data_dir: str, cells_per_degree: int = 64) -> DataFrame:
+    """The share of each map cell under each flood scenario, for a heat map. Overlaps count once."""
+    return cover_by_cell(flood_polygons(spark, data_dir), cells_per_degree)
 
 
 def flood_shape_simplify(spark: SparkSession, data_dir: str, tolerance: float = 0.0005) -> DataFrame:
     """Each flood feature with fewer positions, for drawing on a map, straying at most `tolerance` degrees."""
-    features = on_all_cores(read_table(spark, data_dir, "flood_features").select("feature_id", "shape"))
-    thinned = parse_shapes(features).where("polygons IS NOT NULL").withColumn("kept", simplified("polygons", tolerance))
-    shape = f"""IF(get_json_object(shape, '$.type') = 'Polygon',
-                   {as_geojson("Polygon", "kept[0]")}, {as_geojson("MultiPolygon", "kept")})"""
-    return thinned.select(
-        "feature_id",
-        *named(
-            rings="size(flatten(polygons))",
-            positions_before="size(flatten(flatten(polygons)))",
-            positions_after="size(flatten(flatten(kept)))",
-            shape=shape,
-        ),
-    )
+    features = read_table(spark, data_dir, "flood_features").select("feature_id", "shape")
+    return simplify_features(on_all_cores(features), tolerance)

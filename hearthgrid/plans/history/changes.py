@@ -1,88 +1,69 @@
-"""What changes in the sale feed, which only ever sends full snapshots."""
+"""What changes in a feed, which only ever sends full snapshots."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.feeds import SALE
-from hearthgrid.functions.columns import named
 from hearthgrid.functions.dates import on_days
+from hearthgrid.functions.logic import names_where
 from hearthgrid.functions.prices import LEAST_SALE_PRICE
-from hearthgrid.functions.text import comparable_name, district, names_where
-from hearthgrid.operators.components import with_component_totals
-from hearthgrid.operators.joins import Lookup
+from hearthgrid.functions.text import district
 from hearthgrid.operators.ranking import top_rows
 from hearthgrid.operators.runs import beside_previous_load
 from hearthgrid.plans.feeds.listings import Listings
-from hearthgrid.scratch import materialize
-from hearthgrid.sources.tables import read_table
 
 
-def sale_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed: the sale listings added, removed or changed by each load, and which columns differ."""
-    sales = Listings(spark, data_dir, SALE)
-    compared = sorted(set(SALE.columns) - {"mls_id", "scrape_dt"})
-    steps = beside_previous_load(sales.accepted().select("mls_id", "scrape_day", *compared), "mls_id", sales.loads)
-    differing = names_where({name: f"NOT old.{name} <=> new.{name}" for name in compared})
-    return steps.where("NOT old <=> new").select(
-        "mls_id",
-        "scrape_day",
-        *named(
-            change="CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END",
-            changed_columns=f"IF(old IS NULL OR new IS NULL, '', {differing})",
-            old_price="old.price",
-            new_price="new.price",
-        ),
+def change_feed(accepted: DataFrame, key: str, loads: Sequence[date]) -> DataFrame:
+    """One row per listing and load at which it was added, removed or changed, naming the columns that differ."""
+    compared = sorted(set(accepted.columns) - {key, "scrape_day", "scrape_dt"})
+    old, new = F.col("old"), F.col("new")
+    differing = names_where({name: ~old[name].eqNullSafe(new[name]) for name in compared})
+    return (
+        beside_previous_load(accepted.select(key, "scrape_day", *compared), key, loads)
+        .where(~old.eqNullSafe(new))
+        .select(
+            key,
+            "scrape_day",
+            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change"),
+            F.when(old.isNull() | new.isNull(), "").otherwise(differing).alias("changed_columns"),
+            old["price"].alias("old_price"),
+            new["price"].alias("new_price"),
+        )
     )
 
 
-def sale_price_cuts(spark: SparkSession, data_dir: str, per_district: int = 10) -> DataFrame:
-    """Each district's current sales with the deepest cuts from the highest price they ever asked."""
-    sales = Listings(spark, data_dir, SALE)
-    is_current = on_days(sales.loads[-1:])
-    homes = (
-        sales.accepted()
-        .groupBy("mls_id")
-        .agg(
-            *named(
-                peak="max(struct(price, scrape_day))",
-                price=f"max(IF({is_current}, price, NULL))",
-                postal_code=f"max(IF({is_current}, postal_code, NULL))",
-            )
-        )
+def deepest_cuts(accepted: DataFrame, loads: Sequence[date], per_district: int) -> DataFrame:
+    """Each district's current sales that ask the most below their peak price, with the last day of that peak."""
+    is_current, price, peak_price = on_days(loads[-1:]), F.col("price"), F.col("peak.price")
+    homes = accepted.groupBy("mls_id").agg(
+        F.max(F.struct("price", "scrape_day")).alias("peak"),
+        F.max(F.when(is_current, price)).alias("price"),
+        F.max(F.when(is_current, F.col("postal_code"))).alias("postal_code"),
     )
-    cuts = homes.where(f"postal_code IS NOT NULL AND price >= {LEAST_SALE_PRICE} AND price < peak.price").select(
+    reduced = homes.where(F.isnotnull("postal_code") & (price >= LEAST_SALE_PRICE) & (price < peak_price))
+    cuts = reduced.withColumns({"district": district("postal_code"), "cut": peak_price - price})
+    return top_rows(cuts, ["district"], [F.desc("cut"), "mls_id"], per_district).select(
+        "district",
+        "position",
         "mls_id",
-        "price",
-        *named(
-            peak_price="peak.price",
-            peak_day="peak.scrape_day",
-            cut="peak.price - price",
-            cut_share="(peak.price - price) / peak.price",
-            district=district("postal_code"),
-        ),
+        price,
+        peak_price.alias("peak_price"),
+        F.col("peak.scrape_day").alias("peak_day"),
+        "cut",
+        (F.col("cut") / peak_price).alias("cut_share"),
     )
-    deepest = top_rows(cuts, ["district"], [F.desc("cut"), "mls_id"], per_district)
-    return deepest.select("district", "position", *cuts.columns[:-1])
 
 
-def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale ids that are one home listed again, linked by listing number or address, and its true first day."""
-    raw = read_table(spark, data_dir, SALE.table).where("id IS NOT NULL")
-    versions = materialize(
-        raw.groupBy("id", "mlsnumber", "postalcode", *named(address="property.address.addresstext")).agg(
-            *named(first_day="min(scrape_day)")
-        )
-    )
-    # A postal code without spaces ends at the first space, so two different addresses never give one mark.
-    postal_code = "nullif(upper(replace(postalcode, ' ', '')), '')"
-    by_address = f"concat('address ', {postal_code}, ' ', nullif({comparable_name('address')}, ''))"
-    marks = versions.selectExpr("id", f"explode(array('number ' || nullif(mlsnumber, ''), {by_address})) AS mark")
-    marks = marks.where("mark IS NOT NULL")
-    # Each id is linked to the least id with its mark, so a mark shared by n ids gives n links and not n squared.
-    shared = Lookup.of(marks.groupBy("mark").agg(*named(a="min(id)", last="max(id)")).where("a < last"))
-    links = shared.join(marks, ["mark"]).where("a < id").selectExpr("a", "id AS b")
-    ids = versions.groupBy("id").agg(*named(first_day="min(first_day)"))
-    homes = with_component_totals(
-        ids, "id", links, home_id="min(id)", home_ids="count(*)", home_first_day="min(first_day)"
-    )
-    return homes.select("id", "home_id", "home_ids", "first_day", "home_first_day")
+def sale_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A change feed: the sale listings added, removed or changed by each load, and which columns differ."""
+    sales = Listings(spark, data_dir, SALE)
+    return change_feed(sales.accepted(), SALE.key, sales.loads)
+
+
+def sale_price_cuts(spark: SparkSession, data_dir: str, per_district: int = 10) -> DataFrame:
+    """Each district's current sales with the deepest cuts from the highest price they ever asked."""
+    sales = Listings(spark, data_dir, SALE)
+    return deepest_cuts(sales.accepted(), sales.loads, per_district)

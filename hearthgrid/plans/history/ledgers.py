@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import SALE
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.dates import next_load, on_days
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.sources.warehouse import Warehouse
@@ -15,86 +15,105 @@ PRICE_HISTORY = "price_history"
 MASTER = "master"
 LOADS_PER_COMMIT = 6
 
-# How two partial rows of the master table combine. Each rule is commutative, so order cannot matter.
-_MASTER_RULES = {
-    "mls_number": "max_by(mls_number, last_day)",
-    "first_day": "min(first_day)",
-    "last_day": "max(last_day)",
-    "days_seen": "int(sum(days_seen))",
-    "first_price": "min_by(first_price, first_day)",
-    "last_price": "max_by(last_price, last_day)",
-    "lowest_price": "min(lowest_price)",
-}
-
 
 def _join_spans(spans: DataFrame) -> DataFrame:
     """Join a listing's spans (valid_from, valid_to, price) that meet at one price into numbered versions."""
-    in_time = "OVER (PARTITION BY mls_id ORDER BY valid_from)"
-    continues = f"valid_from <=> lag(valid_to) {in_time} AND price <=> lag(price) {in_time}"
-    marked = with_columns(spans, opens=f"NOT ({continues})", step=f"price - lag(price) {in_time}")
-    numbered = with_columns(marked, version_no=f"int(count_if(opens) {in_time})")
-    return numbered.groupBy("mls_id", "version_no").agg(
-        *named(
-            valid_from="min(valid_from)",
-            valid_to="max_by(valid_to, valid_from)",
-            price="min(price)",
-            price_delta="min_by(step, valid_from)",
+    in_time = Window.partitionBy("mls_id").orderBy("valid_from")
+    price, previous_price = F.col("price"), F.lag("price").over(in_time)
+    continues = F.col("valid_from").eqNullSafe(F.lag("valid_to").over(in_time)) & price.eqNullSafe(previous_price)
+    return (
+        spans.withColumns({"opens": ~continues, "step": price - previous_price})
+        .withColumn("version_no", F.count_if("opens").over(in_time).cast("int"))
+        .groupBy("mls_id", "version_no")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.min(price).alias("price"),
+            F.min_by("step", "valid_from").alias("price_delta"),
         )
     )
 
 
 def merge_price_history(warehouse: Warehouse, accepted: DataFrame, loads: Sequence[date]) -> DataFrame:
-    """Extend the stored price versions by those of the consecutive `loads` that are newer than it.
+    """Extend the stored price versions by those of the consecutive `loads` that are newer than they are.
 
     An open version goes on if the next load has its listing at its price, and is closed otherwise.
     """
     due = [day for day in loads if str(day) > warehouse.notes.get("price_history_through", "")]
     if not due and PRICE_HISTORY in warehouse:
         return warehouse.read(PRICE_HISTORY)
+
     spans = accepted.where(on_days(due)).select(
-        "mls_id", *named(valid_from="scrape_day", valid_to=next_load(due)), "price"
+        "mls_id", F.col("scrape_day").alias("valid_from"), next_load(due).alias("valid_to"), "price"
     )
     if PRICE_HISTORY in warehouse:
-        stored = with_columns(warehouse.read(PRICE_HISTORY), valid_to=f"coalesce(valid_to, DATE'{due[0]}')")
-        spans = spans.union(stored.select(*spans.columns))
+        until_now = warehouse.read(PRICE_HISTORY).withColumn("valid_to", F.coalesce("valid_to", F.lit(due[0])))
+        spans = spans.unionByName(until_now.select(*spans.columns))
     with warehouse.transaction():
         warehouse.notes["price_history_through"] = max(map(str, due), default="")
         return warehouse.replace(PRICE_HISTORY, _join_spans(spans))
 
 
-def sale_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asking price of each sale listing with the days it held, after merging in the latest load."""
-    sales, warehouse = Listings(spark, data_dir, SALE), Warehouse.temporary(spark)
-    accepted = sales.accepted()
-    merge_price_history(warehouse, accepted, sales.loads[:-1])
-    return merge_price_history(warehouse, accepted, sales.loads)
+def arrival_order(raw: DataFrame) -> list[date]:
+    """The loads in the order in which their last pages landed."""
+    landings = raw.groupBy("scrape_day").agg(F.max("landed_at")).collect()
+    return [day for _, day in sorted((completed_at, day) for day, completed_at in landings)]
 
 
 def upsert_master(warehouse: Warehouse, accepted: DataFrame, loads: Sequence[date]) -> DataFrame:
-    """Merge the loads that the master table has not seen yet, in the order given and a few per commit."""
+    """Merge the loads that the master table has not seen yet, in the order given.
+
+    Each commit rewrites the table, so a backlog is merged a few loads at a time. A stop loses only the last few.
+    """
     due = [day for day in loads if str(day) not in warehouse.notes.get("master_loads", [])]
-    groups = [due[start : start + LOADS_PER_COMMIT] for start in range(0, len(due), LOADS_PER_COMMIT)]
-    for days in groups if groups or MASTER in warehouse else [[]]:
-        _upsert(warehouse, accepted.where(on_days(days)), days)
+    while due or MASTER not in warehouse:
+        _upsert(warehouse, accepted, due[:LOADS_PER_COMMIT])
+        due = due[LOADS_PER_COMMIT:]
     return warehouse.read(MASTER)
 
 
-def _upsert(warehouse: Warehouse, sightings: DataFrame, days: Sequence[date]) -> None:
-    dates = named(first_day="scrape_day", last_day="scrape_day", days_seen="1")
-    prices = named(first_price="price", last_price="price", lowest_price="price")
-    parts = sightings.select("mls_id", "mls_number", *dates, *prices)
-    if MASTER in warehouse:
-        parts = parts.unionByName(warehouse.read(MASTER).drop("is_active"))
+def _upsert(warehouse: Warehouse, accepted: DataFrame, days: Sequence[date]) -> None:
+    sightings = accepted.where(on_days(days)).select(
+        "mls_id",
+        "mls_number",
+        F.lit(1).alias("days_seen"),
+        *[F.col("scrape_day").alias(name) for name in ("first_day", "last_day")],
+        *[F.col("price").alias(name) for name in ("first_price", "last_price", "lowest_price")],
+    )
+    known = warehouse.read_or_empty(MASTER, sightings.schema).drop("is_active")
+    # Every rule goes by the days themselves, so the order of merging cannot matter.
+    merged = (
+        sightings.unionByName(known)
+        .groupBy("mls_id")
+        .agg(
+            F.max_by("mls_number", "last_day").alias("mls_number"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.sum("days_seen").cast("int").alias("days_seen"),
+            F.min_by("first_price", "first_day").alias("first_price"),
+            F.max_by("last_price", "last_day").alias("last_price"),
+            F.min("lowest_price").alias("lowest_price"),
+        )
+    )
     merged_loads = sorted({*warehouse.notes.get("master_loads", []), *map(str, days)})
-    is_active = f"last_day = DATE'{merged_loads[-1]}'" if merged_loads else "false"
+    latest_load = F.lit(max(merged_loads, default=None)).cast("date")
     with warehouse.transaction():
         warehouse.notes["master_loads"] = merged_loads
-        warehouse.replace(MASTER, with_columns(parts.groupBy("mls_id").agg(*named(**_MASTER_RULES)), is_active=is_active))
+        warehouse.replace(MASTER, merged.withColumn("is_active", F.col("last_day") == latest_load))
+
+
+def sale_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asking price of each sale listing with the days it held, after merging in the latest load.
+
+    A version ends at a new price or a missed load. valid_to is the first load after it, or null while it lasts.
+    """
+    sales, warehouse = Listings(spark, data_dir, SALE), Warehouse.temporary(spark)
+    accepted = sales.accepted()
+    merge_price_history(warehouse, accepted, sales.loads[:-1])
+    return merge_price_history(warehouse, accepted, sales.loads)
 
 
 def sale_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sale listing ever seen, built by merging loads in the order in which they finished landing."""
     sales = Listings(spark, data_dir, SALE)
-    landings = sales.raw.groupBy("scrape_day").agg(*named(completed_at="max(landed_at)")).collect()
-    arrivals = [load.scrape_day for load in sorted(landings, key=lambda load: (load.completed_at, load.scrape_day))]
-    return upsert_master(Warehouse.temporary(spark), sales.accepted(), arrivals)
+    return upsert_master(Warehouse.temporary(spark), sales.accepted(), arrival_order(sales.raw))

@@ -1,50 +1,56 @@
 """How long rentals stay on offer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import RENTAL
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.dates import on_days
+from hearthgrid.functions.dates import midnight, on_days
 from hearthgrid.operators.runs import with_runs
 from hearthgrid.plans.feeds.listings import Listings
 
 
-def first_seen_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rental's first-seen date on every day, recovered from the whole history in one pass."""
-    rentals = Listings(spark, data_dir, RENTAL)
-    runs = with_runs(rentals.accepted().select("rental_id", "scrape_day"), "rental_id", rentals.loads)
-    first_seen = named(first_seen_dt="CAST(run_first_day AS TIMESTAMP_NTZ)")
-    return runs.select("rental_id", "scrape_day", *first_seen, "run_no", "loads_in_run")
-
-
-def rental_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def survival_curves(accepted: DataFrame, loads: Sequence[date]) -> DataFrame:
     """For each type of rental, the chance of still being listed after so many loads (Kaplan and Meier, 1958).
 
-    Rentals still on offer count for as long as they have been seen. Those already there at the first load
-    are left out, since nobody knows when they appeared.
+    Rentals still on offer count for as long as they have been seen. Those already there at the first load are left
+    out, since nobody knows when they appeared.
     """
-    rentals = Listings(spark, data_dir, RENTAL)
-    sightings = rentals.accepted().select("rental_id", "scrape_day", "listing_type")
     runs = (
-        with_runs(sightings, "rental_id", rentals.loads)
+        with_runs(accepted, "rental_id", loads)
         .groupBy("rental_id", "run_no")
         .agg(
-            *named(
-                listing_type="coalesce(min_by(listing_type, scrape_day), 'unknown')",
-                length="max(loads_in_run)",
-                began_unseen=f"bool_or({on_days(rentals.loads[:1])})",
-                has_ended=f"NOT bool_or({on_days(rentals.loads[-1:])})",
-            )
+            F.coalesce(F.min_by("listing_type", "scrape_day"), F.lit("unknown")).alias("listing_type"),
+            F.max("loads_in_run").alias("length"),
+            F.bool_or(on_days(loads[:1])).alias("began_unseen"),
+            F.bool_or(on_days(loads[-1:])).alias("goes_on"),
         )
     )
-    lengths = runs.where("NOT began_unseen").groupBy("listing_type", "length", "has_ended").count()
-    table = (
-        with_columns(lengths, loads="explode(sequence(1, length))")
+    lengths = runs.where(~F.col("began_unseen")).groupBy("listing_type", "length", "goes_on").count()
+    ends_here = ~F.col("goes_on") & (F.col("loads") == F.col("length"))
+    life_table = (
+        lengths.withColumn("loads", F.explode(F.sequence(F.lit(1), "length")))
         .groupBy("listing_type", "loads")
-        .agg(*named(at_risk="sum(count)", ended="sum(IF(has_ended AND loads = length, count, 0))"))
+        .agg(F.sum("count").alias("at_risk"), F.sum(F.when(ends_here, F.col("count")).otherwise(0)).alias("ended"))
     )
-    return with_columns(table, _stays="1 - ended / at_risk").selectExpr(
-        *table.columns,
-        """aggregate(collect_list(_stays) OVER (PARTITION BY listing_type ORDER BY loads), 1D,
-                     (so_far, stays) -> so_far * stays) AS survival""",
+    so_far = Window.partitionBy("listing_type").orderBy("loads")
+    return life_table.withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
+
+
+def first_seen_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rental's first-seen date on every day, recovered from the whole history in one pass.
+
+    It gives the same dates as applying the loads one by one, so it can rebuild them after a loss.
+    """
+    rentals = Listings(spark, data_dir, RENTAL)
+    return with_runs(rentals.accepted(), "rental_id", rentals.loads).select(
+        "rental_id", "scrape_day", midnight(F.col("run_first_day")).alias("first_seen_dt"), "run_no", "loads_in_run"
     )
+
+
+def rental_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each type of rental stays listed, as a survival curve that allows for those still on offer."""
+    rentals = Listings(spark, data_dir, RENTAL)
+    return survival_curves(rentals.accepted(), rentals.loads)

@@ -1,75 +1,94 @@
 """Exact market summaries. Their medians hold up when one district or landlord has much of the stock."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import RENTAL, SALE
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.dates import on_days
-from hearthgrid.functions.prices import PRICE_PER_SQ_FOOT
-from hearthgrid.functions.text import ascii_upper
-from hearthgrid.operators.ranking import summarize
+from hearthgrid.functions.prices import overall_price_per_sq_foot
+from hearthgrid.functions.sphere import is_point
+from hearthgrid.functions.text import ascii_upper, null_if_empty
+from hearthgrid.operators.medians import summarize
+from hearthgrid.operators.ranking import first_rows
 from hearthgrid.plans.feeds.listings import Listings, latest_of_both_feeds
-from hearthgrid.scratch import materialize
+from hearthgrid.scratch import materialize, stage
 
 
-def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale stock, median price and price per square foot on each day: by postal code, by district and overall."""
-    sales = Listings(spark, data_dir, SALE).accepted()
-    sales = materialize(sales.select("scrape_day", "price", "sq_feet_in", *named(postal=ascii_upper("postal_code"))))
-    levels = "stack(3, 'postal_code', postal, 'district', substring(postal, 1, 3), 'all', '') AS (level, code)"
+def roll_up(sales: DataFrame) -> DataFrame:
+    """Each day's stock and prices at three levels. A sale without a postal code counts only overall."""
+    stored = materialize(sales.select("scrape_day", "price", "sq_feet_in", ascii_upper("postal_code").alias("code")))
+    codes = {"postal_code": F.col("code"), "district": F.substring("code", 1, 3), "all": F.lit("")}
+    levels = stored.withColumns(codes).unpivot(["scrape_day", "price", "sq_feet_in"], list(codes), "level", "code")
     return summarize(
-        sales.selectExpr("*", levels).where("code IS NOT NULL"),
+        levels.dropna(subset="code"),
         ["scrape_day", "level", "code"],
-        medians={"median_price": "price"},
-        aggregates={"listings": "count(*)", "price_per_sq_foot": PRICE_PER_SQ_FOOT},
+        aggregates=[F.count("*").alias("listings"), overall_price_per_sq_foot().alias("price_per_sq_foot")],
+        medians={"median_price": F.col("price")},
     ).select("scrape_day", "level", "code", "listings", "median_price", "price_per_sq_foot")
 
 
-def rent_to_price(spark: SparkSession, data_dir: str, cells_per_degree: int = 16) -> DataFrame:
-    """Renting against buying: a year's median rent over the median price, by map cell and number of bedrooms."""
-    listings = latest_of_both_feeds(spark, data_dir, "bedrooms", "price")
-    placed = with_columns(
-        listings.where("longitude IS NOT NULL AND bedrooms IS NOT NULL AND price > 0"),
-        cell_x=f"int(floor(longitude * {cells_per_degree}))",
-        cell_y=f"int(floor(latitude * {cells_per_degree}))",
+def gross_yields(listings: DataFrame, cells_per_degree: int) -> DataFrame:
+    """A year's median rent over the median price, for each map cell and number of bedrooms that has both."""
+    price, is_sale = F.col("price"), F.col("feed") == SALE.name
+    placed = listings.where(is_point() & F.isnotnull("bedrooms") & (price > 0)).select(
+        F.floor(F.col("longitude") * cells_per_degree).cast("int").alias("cell_x"),
+        F.floor(F.col("latitude") * cells_per_degree).cast("int").alias("cell_y"),
+        "bedrooms",
+        "feed",
+        price,
     )
-    keys = ["cell_x", "cell_y", "bedrooms"]
     cells = summarize(
-        materialize(placed.select(*keys, "feed", "price")),
-        keys,
-        medians={"median_price": "IF(feed = 'sale', price, NULL)", "median_rent": "IF(feed = 'rental', price, NULL)"},
-        aggregates={"sale_count": "count_if(feed = 'sale')", "rental_count": "count_if(feed = 'rental')"},
+        materialize(placed),
+        ["cell_x", "cell_y", "bedrooms"],
+        aggregates=[F.count_if(is_sale).alias("sale_count"), F.count_if(~is_sale).alias("rental_count")],
+        medians={"median_price": F.when(is_sale, price), "median_rent": F.when(~is_sale, price)},
     )
-    return with_columns(cells.where("sale_count > 0 AND rental_count > 0"), gross_yield="12 * median_rent / median_price")
+    return cells.withColumn("gross_yield", 12 * F.col("median_rent") / F.col("median_price")).dropna()
 
 
-def landlord_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landlord's units ever and now on offer, share of the market, median rent and main neighbourhood."""
-    rentals = Listings(spark, data_dir, RENTAL)
-    is_current = on_days(rentals.loads[-1:])
-    units = materialize(
-        rentals.accepted()
-        .groupBy("user_id", "rental_id", *named(neighbourhood="nullif(lower(trim(neighbourhood)), '')"))
-        .agg(*named(days="count(*)", on_offer=f"count_if({is_current})", rent=f"max(IF({is_current}, price, NULL))"))
+def profile_landlords(rentals: DataFrame, loads: Sequence[date]) -> DataFrame:
+    """One row per landlord among the accepted rentals of all loads."""
+    is_current = on_days(loads[-1:])
+    neighbourhood = null_if_empty(F.lower(F.trim("neighbourhood"))).alias("neighbourhood")
+    units = stage(
+        rentals.groupBy("user_id", "rental_id", neighbourhood).agg(
+            F.count("*").alias("days"),
+            F.count_if(is_current).alias("on_offer"),
+            F.max(F.when(is_current, F.col("price"))).alias("rent"),
+        ),
+        market=F.count_if(F.col("on_offer") > 0),
     )
-    market = units.where("on_offer > 0").count()
-    owned = units.where("user_id IS NOT NULL")
+    owned = units.rows.dropna(subset="user_id")
     portfolios = summarize(
         owned,
         ["user_id"],
-        medians={"median_rent": "rent"},
-        aggregates={
-            "units": "count(DISTINCT rental_id)",
-            "unit_days": "sum(days)",
-            "current_units": "sum(on_offer)",
-            "current_share": f"try_divide(sum(on_offer), {market})",
-        },
-    )
-    main_neighbourhoods = (
-        owned.where("neighbourhood IS NOT NULL")
-        .groupBy("user_id", "neighbourhood")
-        .count()
-        .groupBy("user_id")
-        .agg(*named(main_neighbourhood="min(struct(-count, neighbourhood)).neighbourhood"))
+        aggregates=[
+            F.count_distinct("rental_id").alias("units"),
+            F.sum("days").alias("unit_days"),
+            F.sum("on_offer").alias("current_units"),
+            F.try_divide(F.sum("on_offer"), F.lit(units.metrics["market"])).alias("current_share"),
+        ],
+        medians={"median_rent": F.col("rent")},
     )
-    return portfolios.join(main_neighbourhoods, "user_id", "left")
+    by_neighbourhood = owned.dropna(subset="neighbourhood").groupBy("user_id", "neighbourhood").count()
+    main = first_rows(by_neighbourhood, ["user_id"], [F.desc("count"), "neighbourhood"]).drop("count")
+    return portfolios.join(main.withColumnRenamed("neighbourhood", "main_neighbourhood"), "user_id", "left")
+
+
+def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale stock, median price and price per square foot on each day: by postal code, by district and overall."""
+    return roll_up(Listings(spark, data_dir, SALE).accepted())
+
+
+def rent_to_price(spark: SparkSession, data_dir: str, cells_per_degree: int = 16) -> DataFrame:
+    """Renting against buying: a year's median rent over the median price, by map cell and number of bedrooms."""
+    return gross_yields(latest_of_both_feeds(spark, data_dir, "bedrooms", "price"), cells_per_degree)
+
+
+def landlord_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landlord's units ever and now on offer, share of the market, median rent and main neighbourhood."""
+    rentals = Listings(spark, data_dir, RENTAL)
+    return profile_landlords(rentals.accepted(), rentals.loads)

@@ -1,50 +1,65 @@
 """Judging one home's asking price against similar homes: those of the same type and number of bedrooms."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import SALE
-from hearthgrid.functions.columns import named
 from hearthgrid.functions.prices import LEAST_SALE_PRICE
+from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.containment import ZoneIndex
-from hearthgrid.operators.enrichment import Route
 from hearthgrid.operators.frontier import unbeaten
 from hearthgrid.operators.nearest import NearestIndex
 from hearthgrid.operators.ranking import top_rows
+from hearthgrid.operators.routes import Route
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.surroundings.inputs import band_polygons
-from hearthgrid.scratch import materialize, side_by_side
+from hearthgrid.scratch import materialize, side_by_side, stage
 
 SIMILAR = ["listing_type", "bedrooms"]
 DRIVE_TO_WORK = Route("work", "CAR")
 
 
-def _priced_homes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    sales = Listings(spark, data_dir, SALE).latest().where(f"price >= {LEAST_SALE_PRICE}")
-    return materialize(sales.select("mls_id", *SIMILAR, "price", *columns, "longitude", "latitude").dropna())
+def _comparable_homes(sales: DataFrame, *columns: str) -> DataFrame:
+    """The sales with a real price and everything else that a comparison needs."""
+    priced = sales.where(F.col("price") >= LEAST_SALE_PRICE)
+    return materialize(priced.select("mls_id", *SIMILAR, "price", *columns, *POINT).dropna())
 
 
-def sale_comparables(spark: SparkSession, data_dir: str, count: int = 5, within_m: float = 2000) -> DataFrame:
-    """The nearest similar homes to every current sale, with their prices, as a check on its own."""
-    homes = _priced_homes(spark, data_dir)
+def find_comparables(sales: DataFrame, count: int, within_m: float) -> DataFrame:
+    """Up to `count` similar homes per sale, nearest first and then by id. Homes in one tower count too."""
+    homes = _comparable_homes(sales)
     # One more than is wanted, because a home may find itself.
     index = NearestIndex(homes, tie_break=["mls_id"], count=count + 1, by=SIMILAR)
-    others = index.nearest(homes, ["mls_id"], within_m, whole_cm=True).where("target.mls_id <> mls_id")
+    others = index.nearest(homes, ["mls_id"], within_m, whole_cm=True).where(F.col("target.mls_id") != F.col("mls_id"))
     return top_rows(others, ["mls_id"], ["position"], count).select(
-        "mls_id", "position", *named(comparable_id="target.mls_id", comparable_price="target.price"), "distance_m"
+        "mls_id",
+        "position",
+        F.col("target.mls_id").alias("comparable_id"),
+        F.col("target.price").alias("comparable_price"),
+        "distance_m",
     )
 
 
-def best_value_frontier(spark: SparkSession, data_dir: str, route: Route = DRIVE_TO_WORK) -> DataFrame:
-    """The homes for sale that no similar home beats on price, floor area and the drive to work all at once."""
-    bands = band_polygons(spark, data_dir)
-    bands = bands.where((bands.place_name == route.place_name) & (bands.commute_mode == route.commute_mode))
-    homes, index, cutoffs = side_by_side(
-        spark,
-        lambda: _priced_homes(spark, data_dir, "sq_feet_in"),
+def find_best_value(sales: DataFrame, bands: DataFrame) -> DataFrame:
+    """The sales within one route's bands that no similar home beats on price, floor area and minutes together."""
+    homes, index = side_by_side(
+        sales.sparkSession,
+        lambda: _comparable_homes(sales.where(F.col("sq_feet_in") > 0), "sq_feet_in"),
         lambda: ZoneIndex(bands, ["cutoff_time"]),
-        lambda: [band.cutoff_time for band in bands.select("cutoff_time").distinct().collect()],
     )
-    columns = ["mls_id", *SIMILAR, "price", "sq_feet_in"]
-    located = index.locate(homes.where("sq_feet_in > 0"), columns)
-    candidates = materialize(located.groupBy(*columns).agg(*named(work_minutes="min(cutoff_time)")))
-    return unbeaten(candidates, SIMILAR, cost="price", merit="sq_feet_in", grade="work_minutes", grades=cutoffs)
+    columns = homes.drop(*POINT).columns
+    timed = index.locate(homes, columns).groupBy(*columns).agg(F.min("cutoff_time").alias("work_minutes"))
+    candidates = stage(timed, cutoffs=F.collect_set("work_minutes"))
+    criteria = {"cost": "price", "merit": "sq_feet_in", "grade": "work_minutes"}
+    return unbeaten(candidates.rows, SIMILAR, **criteria, grades=candidates.metrics["cutoffs"])
+
+
+def sale_comparables(spark: SparkSession, data_dir: str, count: int = 5, within_m: float = 2000) -> DataFrame:
+    """The nearest similar homes to every current sale, with their prices, as a check on its own."""
+    return find_comparables(Listings(spark, data_dir, SALE).latest(), count, within_m)
+
+
+def best_value_frontier(spark: SparkSession, data_dir: str, route: Route = DRIVE_TO_WORK) -> DataFrame:
+    """The homes for sale that no similar home beats on price, floor area and the drive to work all at once."""
+    on_route = (F.col("place_name") == route.place_name) & (F.col("commute_mode") == route.commute_mode)
+    return find_best_value(Listings(spark, data_dir, SALE).latest(), band_polygons(spark, data_dir).where(on_route))

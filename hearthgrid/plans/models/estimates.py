@@ -1,114 +1,135 @@
 """Estimates for each listing. The newest listings are held out, so every result shows its own accuracy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import RENTAL, SALE
-from hearthgrid.functions.columns import with_columns
 from hearthgrid.functions.dates import on_days
 from hearthgrid.functions.prices import LEAST_RENT, LEAST_SALE_PRICE
 from hearthgrid.functions.rental_fields import UTILITIES
-from hearthgrid.functions.text import literal
-from hearthgrid.operators.enrichment import Route
+from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.learning import Features, log_ratio, predict_amount, predict_chance, predict_class
+from hearthgrid.operators.routes import Route
 from hearthgrid.operators.runs import with_runs
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.surroundings.inputs import prepare_enrichment, read_surroundings
-from hearthgrid.scratch import materialize
 
 HELD_OUT_LOADS = 4
 LEAST_AREA, MOST_AREA = 100, 10_000
 BUILDING_TYPES = ("House", "Apartment", "Row / Townhouse", "Duplex", "Mobile Home")
 PRICED_ROUTES = (Route("downtown", "CAR"), Route("downtown", "WALK, TRANSIT"), Route("work", "CAR"))
 
-_POINT = ("longitude", "latitude")
-_AREA = log_ratio("sq_feet_in", 1000, LEAST_AREA, MOST_AREA)
-_RENT = log_ratio("price", 1500, LEAST_RENT, 100 * LEAST_RENT)
-_HOME_TRAITS = ("bedrooms_above", "bedrooms_below", "bathrooms", "stories", "parking_spaces", "ownership_type")
-_UNIT_TRAITS = ("listing_type", "bedrooms", "den", "baths", "garage_size", *UTILITIES)
-# Where the floor area is unknown, the number of bedrooms has to stand in for it.
-_SIZE_GUESS = f"IF({_AREA} IS NULL, concat(listing_type, bedrooms), NULL)"
+HOME_TRAITS = ("bedrooms_above", "bedrooms_below", "bathrooms", "stories", "parking_spaces", "ownership_type")
+UNIT_TRAITS = ("listing_type", "bedrooms", "den", "baths", "garage_size", *UTILITIES)
+
+
+def _area() -> Column:
+    return log_ratio("sq_feet_in", typical=1000, least=LEAST_AREA, most=MOST_AREA)
+
+
+def _rent() -> Column:
+    return log_ratio("price", typical=1500, least=LEAST_RENT, most=100 * LEAST_RENT)
+
+
+def _kind_and_size() -> Column:
+    return F.concat("listing_type", F.col("bedrooms").cast("string"))
+
 
+def _size_guess() -> Column:
+    """Where the floor area is unknown, the number of bedrooms has to stand in for it."""
+    return F.when(_area().isNull(), _kind_and_size())
 
-def _latest_sightings(listings: Listings, *columns: str) -> DataFrame:
-    """Each listing as last accepted, and whether it `is_recent`: first accepted in one of the held-out loads."""
-    history = f"OVER (PARTITION BY {listings.feed.key})"
-    rows = listings.accepted().selectExpr(
+
+def _examples(listings: Listings, label: Column, *columns: str) -> DataFrame:
+    """Each listing as last accepted, with its `label` and whether it is `held_out` or `trains` the model.
+
+    A listing with a label is held out if it first appeared in one of the last few loads.
+    """
+    history = Window.partitionBy(listings.feed.key)
+    is_recent = F.bool_and(on_days(listings.loads[-HELD_OUT_LOADS:])).over(history)
+    sightings = listings.accepted().select(
         listings.feed.key,
         *columns,
-        f"bool_and({on_days(listings.loads[-HELD_OUT_LOADS:])}) {history} AS is_recent",
-        f"scrape_day = max(scrape_day) {history} AS _is_latest",
+        label.alias("label"),
+        (label.isNotNull() & is_recent).alias("held_out"),
+        (label.isNotNull() & ~is_recent).alias("trains"),
+        (F.col("scrape_day") == F.max("scrape_day").over(history)).alias("is_latest"),
     )
-    return rows.where("_is_latest").drop("_is_latest")
+    return sightings.where("is_latest").drop("is_latest")
+
+
+def _report(predicted: DataFrame, key: str, label_name: str, prediction_name: str) -> DataFrame:
+    return predicted.select(key, "held_out", "label", "prediction").toDF(key, "held_out", label_name, prediction_name)
 
 
-def _split(rows: DataFrame, label: str) -> DataFrame:
-    known = f"{label} IS NOT NULL"
-    return with_columns(rows, held_out=f"{known} AND is_recent", trains=f"{known} AND NOT is_recent")
+def delisting_chances(accepted: DataFrame, loads: Sequence[date]) -> DataFrame:
+    """For each rental and day of the last few loads, whether it was `gone` by the next, and the model's chance."""
+    traits = ["rented", "listing_type", "bedrooms"]
+    next_run = F.lead("run_no").over(Window.partitionBy("rental_id").orderBy("scrape_day"))
+    outcome = {
+        "gone": F.when(~on_days(loads[-1:]), ~next_run.eqNullSafe(F.col("run_no"))),
+        "trains": on_days(loads[:-HELD_OUT_LOADS]),
+    }
+    runs = with_runs(accepted.select("rental_id", "scrape_day", "price", "sq_feet_in", *traits), "rental_id", loads)
+    features = Features(numbers=[_rent(), _area()], categories=[*traits, F.col("run_no") > 1])
+    predicted = predict_chance(runs.withColumns(outcome), "gone", features).where(~F.col("trains"))
+    return predicted.select("rental_id", "scrape_day", "gone", F.col("prediction").alias("probability"))
 
 
 def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each home for sale would be expected to ask, given its features and surroundings, to spot bargains."""
-    columns = ["price", "sq_feet_in", "listing_type", "bedrooms", *_HOME_TRAITS, *_POINT]
+    sales, price = Listings(spark, data_dir, SALE), F.col("price")
+    described = ["sq_feet_in", "listing_type", "bedrooms", *HOME_TRAITS, *POINT]
     homes, enricher = prepare_enrichment(
-        spark,
-        lambda: _latest_sightings(Listings(spark, data_dir, SALE), *columns).where(f"price >= {LEAST_SALE_PRICE}"),
+        lambda: _examples(sales, price, *described).where(F.col("label") >= LEAST_SALE_PRICE),
         read_surroundings(spark, data_dir),
         PRICED_ROUTES,
     )
-    bands = [route.columns[-1] for route in PRICED_ROUTES]
+    commutes = [route.band_column for route in PRICED_ROUTES]
     features = Features(
-        numbers=[_AREA, log_ratio("m_to_grocery", 500, 10, 20_000)],
-        categories=["listing_type", *_HOME_TRAITS, _SIZE_GUESS, "flood_risk", *bands],
+        numbers=[_area(), log_ratio("m_to_grocery", typical=500, least=10, most=20_000)],
+        categories=["listing_type", *HOME_TRAITS, _size_guess(), "flood_risk", *commutes],
     )
-    predicted = predict_amount(_split(enricher.enrich(homes, ["mls_id"]), "price"), "price", features)
-    return predicted.selectExpr("mls_id", "held_out", "price", "prediction AS predicted_price")
+    flags = [flag for route in PRICED_ROUTES for flag in route.flag_columns]
+    predicted = predict_amount(enricher.enrich(homes, [SALE.key]).drop(*flags), "label", features)
+    return _report(predicted, SALE.key, "price", "predicted_price")
 
 
 def rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rental would be expected to cost, given its features and position, to judge an offer."""
-    units = _latest_sightings(Listings(spark, data_dir, RENTAL), "price", "sq_feet_in", *_UNIT_TRAITS, *_POINT)
-    features = Features(numbers=[_AREA], categories=[*_UNIT_TRAITS, _SIZE_GUESS])
-    predicted = predict_amount(_split(units.where(f"price >= {LEAST_RENT}"), "price"), "price", features)
-    return predicted.selectExpr("rental_id", "held_out", "price", "prediction AS predicted_price")
+    units = _examples(Listings(spark, data_dir, RENTAL), F.col("price"), "sq_feet_in", *UNIT_TRAITS, *POINT)
+    features = Features(numbers=[_area()], categories=[*UNIT_TRAITS, _size_guess()])
+    predicted = predict_amount(units.where(F.col("label") >= LEAST_RENT), "label", features)
+    return _report(predicted, RENTAL.key, "price", "predicted_price")
 
 
 def rental_area_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated floor area for every rental, beside the stated one where that is believable."""
-    known = f"IF(sq_feet_in BETWEEN {LEAST_AREA} AND {MOST_AREA}, sq_feet_in, NULL) AS known_sq_feet"
-    units = _latest_sightings(Listings(spark, data_dir, RENTAL), known, "price", *_UNIT_TRAITS, *_POINT)
-    features = Features(numbers=[_RENT], categories=[*_UNIT_TRAITS, "concat(listing_type, bedrooms)"])
-    predicted = predict_amount(_split(units, "known_sq_feet"), "known_sq_feet", features)
-    return predicted.selectExpr("rental_id", "held_out", "known_sq_feet", "prediction AS predicted_sq_feet")
+    believable = F.when(F.col("sq_feet_in").between(LEAST_AREA, MOST_AREA), F.col("sq_feet_in"))
+    units = _examples(Listings(spark, data_dir, RENTAL), believable, "price", *UNIT_TRAITS, *POINT)
+    features = Features(numbers=[_rent()], categories=[*UNIT_TRAITS, _kind_and_size()])
+    return _report(predict_amount(units, "label", features), RENTAL.key, "known_sq_feet", "predicted_sq_feet")
 
 
 def sale_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest building type of every sale, from its remarks and features, since many state none."""
-    known = f"IF(listing_type IN ({', '.join(map(literal, BUILDING_TYPES))}), listing_type, NULL) AS known_type"
-    traits = [*_HOME_TRAITS, "parking", "amenities"]
-    homes = _latest_sightings(
-        Listings(spark, data_dir, SALE), known, "listing_description", "price", "sq_feet_in", "lot_size", *traits
-    )
+    traits = [*HOME_TRAITS, "parking", "amenities"]
+    stated = F.when(F.col("listing_type").isin(*BUILDING_TYPES), F.col("listing_type"))
+    described = ["listing_description", "price", "sq_feet_in", "lot_size", *traits]
     features = Features(
-        numbers=[_AREA, log_ratio("price", 400_000, LEAST_SALE_PRICE, 1000 * LEAST_SALE_PRICE)],
-        categories=[*traits, "lot_size IS NULL"],
+        numbers=[_area(), log_ratio("price", typical=400_000, least=LEAST_SALE_PRICE, most=1000 * LEAST_SALE_PRICE)],
+        categories=[*traits, F.isnull("lot_size")],
         text="listing_description",
         slots=4096,
     )
-    predicted = predict_class(materialize(_split(homes, "known_type")), "known_type", features)
-    return predicted.selectExpr("mls_id", "held_out", "known_type", "prediction AS predicted_type")
+    homes = _examples(Listings(spark, data_dir, SALE), stated, *described)
+    return _report(predict_class(homes, "label", BUILDING_TYPES, features), SALE.key, "known_type", "predicted_type")
 
 
 def rental_delisting_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the rentals of the last few loads, the chance of being gone by the next, and whether they were."""
+    """The chance that each recent rental is gone by the next load, so that renters know where to hurry."""
     rentals = Listings(spark, data_dir, RENTAL)
-    traits = ["rented", "listing_type", "bedrooms"]
-    sightings = rentals.accepted().select("rental_id", "scrape_day", "price", "sq_feet_in", *traits)
-    stays = "lead(run_no) OVER (PARTITION BY rental_id ORDER BY scrape_day) <=> run_no"
-    labelled = with_columns(
-        with_runs(sightings, "rental_id", rentals.loads),
-        gone=f"IF({on_days(rentals.loads[-1:])}, NULL, NOT {stays})",
-        trains=on_days(rentals.loads[:-HELD_OUT_LOADS]),
-    )
-    features = Features(numbers=[_RENT, _AREA], categories=[*traits, "run_no > 1"])
-    predicted = predict_chance(materialize(labelled), "gone", features).where("NOT trains")
-    return predicted.selectExpr("rental_id", "scrape_day", "gone", "prediction AS probability")
+    return delisting_chances(rentals.accepted(), rentals.loads)

@@ -6,22 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.feeds import SALE
-from hearthgrid.functions.columns import with_columns
 from hearthgrid.functions.prices import LEAST_SALE_PRICE
 from hearthgrid.plans.feeds.listings import Listings
-from hearthgrid.scratch import materialize
+from hearthgrid.scratch import stage
 
-TRAITS = ("ln(price)", "ln(sq_feet_in)", "bedrooms", "bathrooms")
 
+def segment_sales(sales: DataFrame, segments: int, seed: int) -> DataFrame:
+    """The sales that state a price, an area and their rooms, each with its k-means `segment`.
 
-def market_segments(spark: SparkSession, data_dir: str, segments: int = 8, seed: int = 1) -> DataFrame:
-    """Each current sale with its segment of homes alike in price, size and rooms, found by k-means."""
-    sales = Listings(spark, data_dir, SALE).latest().where(f"price >= {LEAST_SALE_PRICE} AND sq_feet_in > 0")
-    homes = materialize(sales.select("mls_id", "price", "sq_feet_in", "bedrooms", "bathrooms").dropna())
-    moments = homes.selectExpr(*[f"struct(avg({trait}), stddev_pop({trait}))" for trait in TRAITS]).first()
-    scaled = [f"({trait} - {mean}D) / {spread}D" for trait, (mean, spread) in zip(TRAITS, moments) if spread]
-    if not scaled:
-        return with_columns(homes, segment="0")
-    points = homes.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    Price and area enter as logarithms, and every trait is standardised so that none outweighs the others.
+    """
+    traits = [F.ln("price"), F.ln("sq_feet_in"), F.col("bedrooms"), F.col("bathrooms")]
+    plausible = sales.where((F.col("price") >= LEAST_SALE_PRICE) & (F.col("sq_feet_in") > 0))
+    homes = stage(
+        plausible.select("mls_id", "price", "sq_feet_in", "bedrooms", "bathrooms").dropna(),
+        means=F.array(*map(F.avg, traits)),
+        deviations=F.array(*map(F.stddev_pop, traits)),
+    )
+    moments = zip(traits, homes.metrics["means"], homes.metrics["deviations"])
+    varying = [(trait - mean) / deviation for trait, mean, deviation in moments if deviation]
+    if not varying:
+        return homes.rows.withColumn("segment", F.lit(0))
+
+    points = homes.rows.withColumn("features", array_to_vector(F.array(*varying)))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
+
+
+def market_segments(spark: SparkSession, data_dir: str, segments: int = 8, seed: int = 1) -> DataFrame:
+    """Each current sale with its segment of homes alike in price, size and rooms."""
+    return segment_sales(Listings(spark, data_dir, SALE).latest(), segments, seed)

@@ -4,17 +4,19 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid import city
 from hearthgrid.feeds import RENTAL, SALE, Feed
-from hearthgrid.operators.enrichment import GROCERY_COLUMNS, Enricher, Route, Surroundings
+from hearthgrid.operators.enrichment import GROCERY_COLUMNS, Enricher, Surroundings
+from hearthgrid.operators.routes import Route
 from hearthgrid.operators.search import Search
 from hearthgrid.plans.feeds.current import load_current
 from hearthgrid.plans.feeds.snapshots import write_snapshots
 from hearthgrid.plans.serving.reports import publish_reports, read_reports
 from hearthgrid.plans.serving.wide import refresh_wide
 from hearthgrid.plans.surroundings.inputs import read_surroundings
-from hearthgrid.scratch import new_folder, side_by_side
+from hearthgrid.scratch import new_folder, scratch_scope, side_by_side
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
 
@@ -32,30 +34,45 @@ def run_day(
     force: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Clean the pending days up to `day` (by default the latest), load and enrich it, and publish reports.
+    """Clean the pending days, load and enrich one of them, and publish its reports.
 
-    Tables go to `<output_dir>/<feed>` and reports to `<output_dir>/reports`. The current and wide tables
-    change together. After a stop at any point, run it again: finished days are not cleaned twice. Returns the
-    wide rows as published, with search_name, report and position.
+    The current and wide tables change together or not at all. After a stop at any point, run the job again: finished
+    days are not cleaned twice, and no first-seen date is lost.
+
+    Args:
+        spark: The session to run in.
+        feed: The feed to process.
+        input_dir: The folder of input tables.
+        output_dir: Tables go to `<output_dir>/<feed>` and reports to `<output_dir>/reports`.
+        day: The day to load, by default the latest. Later records are ignored.
+        searches: The searches to publish, by default the city's for this feed.
+        routes: The routes that get columns in the wide table, by default the city's for this feed.
+        surroundings: Bands, flood map and stores, by default those among the input tables.
+        force: Clean finished days again, which takes in their late pages.
+        strict: Fail on an unreadable record instead of quarantining it.
+
+    Returns:
+        The wide rows that the published files list, with search_name, report and position.
     """
     searches = searches or city.SEARCHES[feed.name]
     routes = routes or city.WIDE_ROUTES[feed.name]
     warehouse, reports = Warehouse(spark, f"{output_dir}/{feed.name}"), f"{output_dir}/reports"
     raw = read_table(spark, input_dir, feed.table)
     if day is not None:
-        raw = raw.where(f"scrape_day <= DATE'{day}'")
+        raw = raw.where(F.col("scrape_day") <= day)
 
-    enricher, _ = side_by_side(
-        spark,
-        lambda: Enricher(surroundings or read_surroundings(spark, input_dir), routes),
-        lambda: write_snapshots(warehouse, feed, raw, force=force, strict=strict),
-    )
-    with warehouse.transaction():
-        load_current(warehouse, feed, day)
-        wide = refresh_wide(warehouse, feed, enricher)
-    publish_reports(wide, feed, searches, reports)
+    with scratch_scope(spark):
+        enricher, _ = side_by_side(
+            spark,
+            lambda: Enricher(surroundings or read_surroundings(spark, input_dir), routes),
+            lambda: write_snapshots(warehouse, feed, raw, force=force, strict=strict),
+        )
+        with warehouse.transaction():
+            load_current(warehouse, feed, day)
+            wide = refresh_wide(warehouse, feed, enricher)
+        publish_reports(wide, feed, searches, reports)
 
-    listed = wide.selectExpr("*", f"string({feed.key}) AS listing_id")
+    listed = wide.withColumn("listing_id", F.col(feed.key).cast("string"))
     return read_reports(spark, searches, reports).join(listed, "listing_id").drop("listing_id")
 
 

@@ -1,18 +1,16 @@
 """Publishing each search as two HTML files: all its matches, and only the newest."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.city import SEARCHES
 from hearthgrid.feeds import RENTAL, SALE, Feed
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.text import all_of, literal
-from hearthgrid.operators.ranking import with_positions
-from hearthgrid.operators.search import Search, with_newest
-from hearthgrid.plans.serving.wide import WIDE, serve_feed
-from hearthgrid.scratch import materialize, new_folder, side_by_side
+from hearthgrid.operators.search import Search, passes_all, with_newest
+from hearthgrid.plans.serving.wide import WIDE, serve_feeds
+from hearthgrid.scratch import new_folder, side_by_side
 from hearthgrid.sources.html_reports import read_html_tables, table_cells, write_html_tables
 
 REPORTS = ("full", "new")
@@ -22,44 +20,45 @@ def _report_columns(searches: Sequence[Search]) -> dict[str, Sequence[str]]:
     return {f"{search.name}/{report}.html": search.columns for search in searches for report in REPORTS}
 
 
+def _rendered_matches(wide: DataFrame, feed: Feed, searches: Sequence[Search]) -> DataFrame:
+    """Each search's matches with their recency and table cells, from one scan of the wide table."""
+    cells = [F.when(F.expr(passes_all(search.tests)), table_cells(search.columns)) for search in searches]
+    by_search = F.map_from_arrays(F.lit([search.name for search in searches]), F.array(*cells))
+    rendered = wide.select(feed.key, F.expr(feed.recency).alias("recency"), F.explode(by_search))
+    return rendered.withColumnsRenamed({"key": "search_name", "value": "cells"}).dropna(subset="cells")
+
+
 def publish_reports(wide: DataFrame, feed: Feed, searches: Sequence[Search], root: str) -> None:
-    """Write `<search>/full.html` and `<search>/new.html` for some searches, in one scan of the wide table."""
-    hits = ", ".join(f"IF({all_of(*search.tests.values())}, {literal(search.name)}, NULL)" for search in searches)
-    cells = " ".join(f"WHEN {literal(search.name)} THEN {table_cells(search.columns)}" for search in searches)
-    matches = materialize(
-        wide.selectExpr("*", f"explode(array({hits})) AS search_name")
-        .where("search_name IS NOT NULL")
-        .select("search_name", feed.key, *named(recency=feed.recency, cells=f"CASE search_name {cells} END"))
-    )
-    entries = with_columns(
-        with_newest(matches, "search_name"), report="explode(IF(is_new, array('full', 'new'), array('full')))"
-    )
-    entries = with_columns(
-        entries, file_path="concat(search_name, '/', report, '.html')", listing_id=f"string({feed.key})"
+    """Write `<search>/full.html` and `<search>/new.html` for some searches, in place of any earlier ones."""
+    matches = with_newest(_rendered_matches(wide, feed, searches), "search_name")
+    entries = (
+        matches.withColumn("report", F.explode(F.lit(list(REPORTS))))
+        .where(F.col("is_new") | (F.col("report") == "full"))
+        .withColumn("file_path", F.format_string("%s/%s.html", "search_name", "report"))
+        .withColumn("listing_id", F.col(feed.key).cast("string"))
     )
-    ranked = with_positions(entries, [F.desc_nulls_first("recency"), F.asc(feed.key)], by=["file_path"])
-    write_html_tables(ranked, root, _report_columns(searches))
+    write_html_tables(entries, root, _report_columns(searches), [F.desc_nulls_first("recency"), F.asc(feed.key)])
 
 
-def read_reports(
-    spark: SparkSession, searches: Sequence[Search], root: str, columns: Sequence[str] = ()
-) -> DataFrame:
+def read_reports(spark: SparkSession, searches: Sequence[Search], root: str, columns: Sequence[str] = ()) -> DataFrame:
     """What the published files list: search_name, report, position, listing_id and some cells' markup."""
-    rows = read_html_tables(spark, root, list(_report_columns(searches)), columns)
-    report = named(
-        search_name="substring_index(file_path, '/', 1)", report="regexp_extract(file_path, '/(.*)[.]html')"
+    return read_html_tables(spark, root, list(_report_columns(searches)), columns).select(
+        F.substring_index("file_path", "/", 1).alias("search_name"),
+        F.regexp_extract("file_path", "/(.*)[.]html", 1).alias("report"),
+        "position",
+        "listing_id",
+        *columns,
     )
-    return rows.select(*report, "position", "listing_id", *columns)
 
 
 def candidate_html_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all four searches as HTML, and return each row's link and description as found in the files."""
-    root = new_folder(spark, "reports")
+    root, warehouses = new_folder(spark, "reports"), serve_feeds(spark, data_dir, SALE, RENTAL)
 
     def publish(feed: Feed) -> None:
-        publish_reports(serve_feed(spark, data_dir, feed).read(WIDE), feed, SEARCHES[feed.name], root)
+        publish_reports(warehouses[feed].read(WIDE), feed, SEARCHES[feed.name], root)
 
-    side_by_side(spark, lambda: publish(SALE), lambda: publish(RENTAL))
+    side_by_side(spark, *[partial(publish, feed) for feed in warehouses])
     markup = {"link": "link_html", "listing_description": "description_html"}
-    searches = [*SEARCHES[SALE.name], *SEARCHES[RENTAL.name]]
+    searches = [search for feed in warehouses for search in SEARCHES[feed.name]]
     return read_reports(spark, searches, root, list(markup)).withColumnsRenamed(markup)

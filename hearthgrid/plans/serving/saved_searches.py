@@ -1,78 +1,83 @@
 """Searches that households keep in a table, all run in one pass over the current listings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthgrid.feeds import RENTAL, SALE
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.text import all_of
+from hearthgrid.feeds import RENTAL, SALE, Feed
+from hearthgrid.functions.logic import all_of
 from hearthgrid.operators.containment import ZoneIndex
-from hearthgrid.operators.enrichment import BAND, OUTSIDE_FLOOD_MAP, Enricher, Surroundings
+from hearthgrid.operators.enrichment import OUTSIDE_FLOOD_MAP, Enricher, Surroundings
 from hearthgrid.operators.joins import Lookup
+from hearthgrid.operators.routes import BAND
 from hearthgrid.operators.search import with_newest
 from hearthgrid.plans.feeds.listings import LISTING, Listings, labelled
 from hearthgrid.plans.surroundings.inputs import read_surroundings
 from hearthgrid.scratch import materialize, side_by_side
 from hearthgrid.sources.tables import read_table
 
-# Prices are bracketed on a log scale, four brackets to a doubling. Listings without a price get their own.
-_NO_PRICE, _TOP_BRACKET = -1, 120
+# Prices are bracketed on a log scale. Listings without a price get a bracket below all others.
+BRACKETS_PER_DOUBLING = 4
+NO_PRICE, TOP_BRACKET = -1, 120
 
-_LIMITS = {
-    "price_min": "price >= price_min",
-    "price_max": "price <= price_max",
-    "min_bedrooms": "bedrooms >= min_bedrooms",
-    "min_bathrooms": "bathrooms >= min_bathrooms",
-    "max_m_to_grocery": "m_to_grocery <= max_m_to_grocery",
-    "avoid_flood": f"NOT avoid_flood OR flood_risk = '{OUTSIDE_FLOOD_MAP}'",
-    "wanted_bands": "forall(wanted_bands, band -> array_contains(bands, band))",
-}
 
+def _bracket(price: str, if_null: int) -> Column:
+    bracket = F.floor(BRACKETS_PER_DOUBLING * F.log2(F.greatest(F.nanvl(price, F.lit(float("inf"))), F.lit(1))))
+    return F.when(F.isnull(price), if_null).otherwise(F.least(bracket, F.lit(TOP_BRACKET)))
 
-def _bracket(price: str) -> str:
-    return f"int(least(floor(4 * log2(greatest({price}, 1))), {_TOP_BRACKET}))"
 
+def _band_id(band: Column) -> Column:
+    """A number for a struct that names a band, or null if any part of the name is missing."""
+    parts = [band[name] for name in BAND]
+    return F.when(all_of(part.isNotNull() for part in parts), F.xxhash64(*parts))
 
-def _band_id(prefix: str = "") -> str:
-    parts = [f"{prefix}{name}" for name in BAND]
-    return f"IF({' OR '.join(f'{part} IS NULL' for part in parts)}, NULL, xxhash64({', '.join(parts)}))"
+
+def _meets_limits() -> Column:
+    """Whether a listing meets a search. A null limit is no limit, and a set limit fails on a null value."""
+    tests = {
+        "price_min": F.col("price") >= F.col("price_min"),
+        "price_max": F.col("price") <= F.col("price_max"),
+        "min_bedrooms": F.col("bedrooms") >= F.col("min_bedrooms"),
+        "min_bathrooms": F.col("bathrooms") >= F.col("min_bathrooms"),
+        "max_m_to_grocery": F.col("m_to_grocery") <= F.col("max_m_to_grocery"),
+        "avoid_flood": ~F.col("avoid_flood") | (F.col("flood_risk") == OUTSIDE_FLOOD_MAP),
+        "wanted_bands": F.forall("wanted_bands", lambda band: F.array_contains("bands", band)),
+    }
+    return all_of(F.isnull(limit) | test for limit, test in tests.items())
 
 
 def match_saved_searches(searches: DataFrame, listings: DataFrame, surroundings: Surroundings) -> DataFrame:
     """Each search with the listings of its feed that meet all its limits, and whether each is its newest.
 
-    `listings` has feed, listing_id, a point, price, bedrooms, bathrooms and recency. A search is filed under
-    the price brackets that it covers, so that a listing meets only the searches that it could afford.
+    `listings` has feed, listing_id, a point, price, bedrooms, bathrooms and recency. A search is filed under the
+    price brackets that it covers, so a listing meets only the searches that could afford it. Only the bands that
+    some search names are indexed.
     """
-    searches = with_columns(searches, wanted_bands=f"transform(commutes, commute -> {_band_id('commute.')})")
-    wanted = searches.selectExpr("explode(wanted_bands) AS band_id")
-    bands = with_columns(surroundings.bands, band_id=_band_id()).join(wanted, "band_id", "left_semi")
-    brackets = f"""sequence(IF(price_min IS NULL, {_NO_PRICE}, {_bracket("price_min")}),
-                            IF(price_max IS NULL, {_TOP_BRACKET}, {_bracket("price_max")}))"""
-    listings, band_index, enricher, filed = side_by_side(
+    searches = searches.withColumn("wanted_bands", F.transform("commutes", _band_id)).drop("commutes")
+    brackets = F.sequence(_bracket("price_min", if_null=NO_PRICE), _bracket("price_max", if_null=TOP_BRACKET))
+    wanted = searches.select(F.explode("wanted_bands").alias("band_id"))
+    bands = surroundings.bands.withColumn("band_id", _band_id(F.struct(*BAND))).join(wanted, "band_id", "left_semi")
+
+    stored, filed, band_index, enricher = side_by_side(
         searches.sparkSession,
         lambda: materialize(listings),
+        lambda: Lookup.of(searches.withColumn("bracket", F.explode(brackets))),
         lambda: ZoneIndex(bands, ["band_id"]),
         lambda: Enricher(Surroundings(flood=surroundings.flood, stores=surroundings.stores)),
-        lambda: Lookup.of(with_columns(searches.drop("commutes"), bracket=f"explode({brackets})")),
-    )
-    located = band_index.locate(listings, LISTING)
-    described = enricher.enrich(listings, LISTING).join(
-        located.groupBy(*LISTING).agg(*named(bands="collect_set(band_id)")), LISTING, "left"
-    )
-    bracketed = with_columns(described, bracket=f"IF(price IS NULL, {_NO_PRICE}, {_bracket('price')})")
-    matches = filed.join(bracketed, ["feed", "bracket"]).where(
-        all_of(*[f"{limit} IS NULL OR {test}" for limit, test in _LIMITS.items()])
     )
-    stored = materialize(matches.select("search_id", "listing_id", "requestor", "price", "recency"))
-    return with_newest(stored, "search_id").drop("recency")
+    in_bands = band_index.locate(stored, LISTING).groupBy(*LISTING).agg(F.collect_set("band_id").alias("bands"))
+    described = enricher.enrich(stored, LISTING).join(in_bands, LISTING, "left")
+
+    offers = filed.join(described.withColumn("bracket", _bracket("price", if_null=NO_PRICE)), ["feed", "bracket"])
+    matches = offers.where(_meets_limits()).select("search_id", "listing_id", "requestor", "price", "recency")
+    return with_newest(matches, "search_id").drop("recency")
 
 
 def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's saved search against the current sales and rentals, marking its newest matches."""
-    columns = ["longitude", "latitude", "price", "bedrooms", "bathrooms"]
-    sales, rentals = (
-        labelled(feed, Listings(spark, data_dir, feed).current(), *columns, f"{feed.recency} AS recency")
-        for feed in (SALE, RENTAL)
-    )
-    searches = read_table(spark, data_dir, "saved_searches")
-    return match_saved_searches(searches, sales.union(rentals), read_surroundings(spark, data_dir))
+
+    def current(feed: Feed) -> DataFrame:
+        recency = F.expr(feed.recency).alias("recency")
+        return labelled(feed, Listings(spark, data_dir, feed).current(), "price", "bedrooms", "bathrooms", recency)
+
+    searches, listings = read_table(spark, data_dir, "saved_searches"), current(SALE).unionByName(current(RENTAL))
+    return match_saved_searches(searches, listings, read_surroundings(spark, data_dir))

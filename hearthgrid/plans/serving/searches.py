@@ -1,31 +1,74 @@
 """The households' searches run on their own, and what they nearly find, gain and lose."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid import city
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.text import all_of, names_where
-from hearthgrid.operators.enrichment import Surroundings
-from hearthgrid.operators.joins import Lookup
+from hearthgrid.functions.logic import is_true, names_where, number_true
+from hearthgrid.functions.sphere import POINT
+from hearthgrid.operators.enrichment import Enricher, Surroundings
+from hearthgrid.operators.joins import with_group_totals
 from hearthgrid.operators.runs import beside_previous_load
-from hearthgrid.operators.search import Search
+from hearthgrid.operators.search import Search, passes_all
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.surroundings.inputs import band_polygons, prepare_enrichment, read_surroundings
-from hearthgrid.scratch import materialize
 
 
 def run_search(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     """One search without a stored wide table: only suitable homes are enriched, and only on its own routes."""
     feed = search.feed
     homes, enricher = prepare_enrichment(
-        spark,
-        lambda: Listings(spark, data_dir, feed).current().where(all_of(*search.home_tests.values())),
+        lambda: Listings(spark, data_dir, feed).current().where(passes_all(search.home_tests)),
         read_surroundings(spark, data_dir),
         search.routes_used(city.WIDE_ROUTES[feed.name]),
     )
     return search.ranked(enricher.enrich(homes, [feed.key]))
 
 
+def _failures(tests: Mapping[str, str]) -> dict[str, Column]:
+    return {name: ~is_true(F.expr(test)) for name, test in tests.items()}
+
+
+def near_misses(wide: DataFrame, search: Search) -> DataFrame:
+    """The homes that fail exactly one test, with that failed_test and how many homes fail only it."""
+    failures = _failures(search.tests)
+    misses = wide.where(number_true(failures.values()) == 1).select(
+        search.feed.key, names_where(failures).alias("failed_test"), "price", "link"
+    )
+    counted = with_group_totals(misses, ["failed_test"], F.count("*").alias("gain_if_dropped"))
+    return counted.select(*misses.columns, "gain_if_dropped")
+
+
+def replay(history: DataFrame, loads: Sequence[date], search: Search, enricher: Enricher) -> DataFrame:
+    """The loads at which each home entered or left a search, with the cause and its price then.
+
+    `history` is a stored table of every load's accepted homes: the key, scrape_day, price, point, and whether the
+    home itself `suits` the search.
+    """
+    key = search.feed.key
+    # A home rarely moves, so each of its pins is located once and not once per load.
+    pin = [key, *POINT]
+    pins = enricher.enrich(history.where("suits").select(*pin).distinct(), pin)
+    judged = history.join(pins.select(*pin, F.expr(passes_all(search.place_tests)).alias("is_near")), pin, "left")
+    states = judged.select(key, "scrape_day", "price", (F.col("suits") & F.col("is_near")).alias("is_match"))
+
+    was_match, is_match = is_true(F.col("old.is_match")), is_true(F.col("new.is_match"))
+    return (
+        beside_previous_load(states, key, loads)
+        .where(was_match != is_match)
+        .select(
+            key,
+            "scrape_day",
+            F.when(is_match, "entered").otherwise("left").alias("change"),
+            F.when(F.isnull("old"), "listed").when(F.isnull("new"), "delisted").otherwise("changed").alias("cause"),
+            "new.price",
+        )
+    )
+
+
 def search_sale_commuter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Family homes for sale within reach of work, a relative and downtown, newest first."""
     return run_search(spark, data_dir, city.COMMUTER_SEARCH)
@@ -46,56 +89,23 @@ def search_rental(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_search(spark, data_dir, city.RENTAL_SEARCH)
 
 
-def _failures(tests: dict[str, str]) -> dict[str, str]:
-    return {name: f"({test}) IS NOT TRUE" for name, test in tests.items()}
-
-
-def _number_of(conditions: dict[str, str]) -> str:
-    return " + ".join(f"int({condition})" for condition in conditions.values())
-
-
 def search_near_misses(spark: SparkSession, data_dir: str, search: Search = city.COMMUTER_SEARCH) -> DataFrame:
-    """The homes that fail just one test of a search, and how many matches dropping that test would gain."""
-    feed, failures = search.feed, _failures(search.tests)
+    """The homes that miss a search by just one test, so that a household sees which wish costs it the most."""
+    feed, has_a_chance = search.feed, number_true(_failures(search.home_tests).values()) <= 1
     homes, enricher = prepare_enrichment(
-        spark,
-        lambda: Listings(spark, data_dir, feed).latest().where(f"{_number_of(_failures(search.home_tests))} <= 1"),
+        lambda: Listings(spark, data_dir, feed).latest().where(has_a_chance),
         Surroundings(bands=band_polygons(spark, data_dir)),
         search.routes_tested(city.WIDE_ROUTES[feed.name]),
     )
-    misses = materialize(
-        enricher.enrich(homes, [feed.key])
-        .where(f"{_number_of(failures)} = 1")
-        .select(feed.key, *named(failed_test=names_where(failures)), "price", "link")
-    )
-    gains = Lookup.counted(misses.groupBy("failed_test").agg(*named(gain_if_dropped="count(*)")), len(failures))
-    return gains.join(misses, ["failed_test"]).select(*misses.columns, "gain_if_dropped")
+    return near_misses(enricher.enrich(homes, [feed.key]), search)
 
 
 def search_daily_changes(spark: SparkSession, data_dir: str, search: Search = city.COMMUTER_SEARCH) -> DataFrame:
     """A search replayed over every load: when each home entered or left it, and for what reason."""
-    listings, key = Listings(spark, data_dir, search.feed), search.feed.key
-    suits = f"{all_of(*search.home_tests.values())} IS TRUE AS suits"
+    listings, suits = Listings(spark, data_dir, search.feed), F.expr(passes_all(search.home_tests))
     history, enricher = prepare_enrichment(
-        spark,
-        lambda: listings.accepted().selectExpr(key, "scrape_day", "longitude", "latitude", "price", suits),
+        lambda: listings.accepted().select(search.feed.key, "scrape_day", "price", *POINT, suits.alias("suits")),
         Surroundings(bands=band_polygons(spark, data_dir)),
         search.routes_tested(city.WIDE_ROUTES[search.feed.name]),
     )
-    # A home rarely moves, so each of its pins is located once and not once per load.
-    pin = [key, "longitude", "latitude"]
-    pins = enricher.enrich(history.where("suits").select(*pin).distinct(), pin)
-    well_placed = pins.select(*pin, *named(is_well_placed=all_of(*search.place_tests.values())))
-    states = history.join(well_placed, pin, "left").select(
-        key, "scrape_day", "price", *named(is_match="(suits AND is_well_placed) IS TRUE")
-    )
-    steps = beside_previous_load(states, key, listings.loads)
-    return steps.where("(old.is_match IS TRUE) <> (new.is_match IS TRUE)").select(
-        key,
-        "scrape_day",
-        *named(
-            change="IF(new.is_match, 'entered', 'left')",
-            cause="CASE WHEN old IS NULL THEN 'listed' WHEN new IS NULL THEN 'delisted' ELSE 'changed' END",
-            price="new.price",
-        ),
-    )
+    return replay(history, listings.loads, search, enricher)

@@ -1,25 +1,30 @@
 """Names for querying a feed's tables and searches with SQL."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.city import SEARCHES
-from hearthgrid.feeds import FEEDS, Feed
+from hearthgrid.feeds import RENTAL, SALE, Feed
 from hearthgrid.operators.constraints import in_serving_schema
 from hearthgrid.operators.enrichment import GROCERY_COLUMNS
 from hearthgrid.operators.search import Search
 from hearthgrid.plans.feeds.current import CURRENT
-from hearthgrid.plans.serving.wide import WIDE, serve_feed
-from hearthgrid.scratch import side_by_side
+from hearthgrid.plans.serving.wide import WIDE, serve_feeds
 from hearthgrid.sources.warehouse import Warehouse
 
 
 class ServingViews:
-    """`<feed>_current` and `<feed>_wide`, the wide table's three shares, and `<search>_candidates`."""
+    """A feed's named objects in one session.
+
+    `<feed>_current` and `<feed>_wide` are the stored tables. `<feed>_commutes`, `<feed>_grocery` and `<feed>_flood`
+    show one share each of the wide table, and `<search>_candidates` shows a search's matches.
+    """
 
     def __init__(self, warehouse: Warehouse, feed: Feed, searches: Sequence[Search]):
+        self._spark = warehouse.spark
         self._warehouse = warehouse
         self._feed = feed
         self._searches = searches
@@ -27,49 +32,60 @@ class ServingViews:
     @property
     def names(self) -> list[str]:
         """All objects, each after those that it depends on."""
-        parts = (CURRENT, WIDE, "commutes", "grocery", "flood")
-        searches = [f"{search.name}_candidates" for search in self._searches]
-        return [f"{self._feed.name}_{part}" for part in parts] + searches
+        own = [self._name(part) for part in (CURRENT, WIDE, "commutes", "grocery", "flood")]
+        return own + [f"{search.name}_candidates" for search in self._searches]
 
     def create(self) -> None:
-        current, wide = self.refresh()
-        wide_name, others = f"{self._feed.name}_{WIDE}", {*current.columns, *GROCERY_COLUMNS, "flood_risk"}
-        shares = ([name for name in wide.columns if name not in others], GROCERY_COLUMNS, ["flood_risk"])
-        statements = [f"SELECT {', '.join([self._feed.key, *columns])} FROM {wide_name}" for columns in shares]
-        statements += [search.as_sql(wide_name) for search in self._searches]
-        for name, statement in zip(self.names[2:], statements):
-            self._warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
-
-    def refresh(self) -> tuple[DataFrame, DataFrame]:
+        self.refresh()
+        wide_name = self._name(WIDE)
+        not_commutes = {*self._spark.table(self._name(CURRENT)).columns, *GROCERY_COLUMNS, "flood_risk"}
+        shares = {
+            "commutes": [name for name in self._spark.table(wide_name).columns if name not in not_commutes],
+            "grocery": GROCERY_COLUMNS,
+            "flood": ["flood_risk"],
+        }
+        for share, columns in shares.items():
+            quoted = ", ".join(f"`{name}`" for name in [self._feed.key, *columns])
+            self._define(self._name(share), f"SELECT {quoted} FROM {wide_name}")
+        for search in self._searches:
+            self._define(f"{search.name}_candidates", search.as_sql(wide_name))
+
+    def refresh(self) -> None:
         """Point the two table names at what is stored now. The views go by name, so they follow."""
-        current, wide = in_serving_schema(self._feed, self._warehouse.read(CURRENT)), self._warehouse.read(WIDE)
-        for name, table in zip(self.names, (current, wide)):
-            table.createOrReplaceTempView(name)
-        return current, wide
+        in_serving_schema(self._feed, self._warehouse.read(CURRENT)).createOrReplaceTempView(self._name(CURRENT))
+        self._warehouse.read(WIDE).createOrReplaceTempView(self._name(WIDE))
 
     def drop(self) -> None:
         """Forget the names, dependants first. Missing ones are no error, and the stored data stays."""
         for name in reversed(self.names):
-            self._warehouse.spark.catalog.dropTempView(name)
+            self._spark.catalog.dropTempView(name)
 
     def describe(self) -> DataFrame:
         """Each object's row count and its least and greatest id as text, read by name."""
-        listing_id = f"string({self._feed.key})"
-        summary = f"count(*) AS row_count, min({listing_id}) AS least_id, max({listing_id}) AS greatest_id"
-        return self._warehouse.spark.sql(
-            " UNION ALL ".join(f"SELECT '{name}' AS object_name, {summary} FROM {name}" for name in self.names)
-        )
+        listing_id = F.col(self._feed.key).cast("string")
+        summary = [
+            F.count("*").alias("row_count"),
+            F.min(listing_id).alias("least_id"),
+            F.max(listing_id).alias("greatest_id"),
+        ]
+        objects = [self._spark.table(name).select(F.lit(name).alias("object_name"), *summary) for name in self.names]
+        return reduce(DataFrame.unionByName, objects)
 
+    def _name(self, part: str) -> str:
+        return f"{self._feed.name}_{part}"
 
-def serving_views_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up both feeds' named tables and views, tear them down, rebuild them, and describe each."""
+    def _define(self, name: str, statement: str) -> None:
+        self._spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
 
-    def rebuild(feed: Feed) -> DataFrame:
-        views = ServingViews(serve_feed(spark, data_dir, feed), feed, SEARCHES[feed.name])
-        for _ in range(2):
-            views.drop()
-            views.create()
-        return views.describe()
 
-    sales, rentals = side_by_side(spark, *[partial(rebuild, feed) for feed in FEEDS.values()])
-    return sales.union(rentals)
+def serving_views_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up both feeds' named tables and views, tear them down, rebuild them, and describe each."""
+    descriptions = []
+    for feed, warehouse in serve_feeds(spark, data_dir, SALE, RENTAL).items():
+        views = ServingViews(warehouse, feed, SEARCHES[feed.name])
+        views.drop()
+        views.create()
+        views.drop()
+        views.create()
+        descriptions.append(views.describe())
+    return reduce(DataFrame.unionByName, descriptions)

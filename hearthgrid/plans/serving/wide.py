@@ -1,12 +1,17 @@
 """The wide table: current listings with their commute flags and bands, nearest store and flood risk."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.city import WIDE_ROUTES
 from hearthgrid.feeds import RENTAL, SALE, Feed
-from hearthgrid.functions.columns import named
+from hearthgrid.functions.dates import on_days
+from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.constraints import in_serving_schema
 from hearthgrid.operators.enrichment import GROCERY_COLUMNS, Enricher
+from hearthgrid.operators.joins import join_null_safe
 from hearthgrid.plans.feeds.current import CURRENT
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.surroundings.inputs import read_surroundings
@@ -19,18 +24,15 @@ WIDE = "wide"
 def refresh_wide(warehouse: Warehouse, feed: Feed, enricher: Enricher) -> DataFrame:
     """Bring the stored wide table up to the current table, all or nothing, and return it.
 
-    Enrichment depends only on a listing's point, so listings that have not moved keep theirs. If the bands,
-    stores, flood map or routes differ from those of the last refresh, everything is enriched again.
+    Enrichment depends only on a listing's point, so listings that have not moved keep theirs. If the bands, stores,
+    flood map or routes differ from those of the last refresh, everything is enriched again.
     """
     current = warehouse.read(CURRENT)
     if WIDE in warehouse and warehouse.notes.get("surroundings") == enricher.fingerprint:
-        stored = warehouse.read(WIDE)
-        added = [name for name in stored.columns if name not in current.columns]
-        # Structs compare two nulls as equal, so a listing that still has no point counts as unmoved.
-        pin = named(_pin=f"struct({feed.key}, longitude, latitude)")
-        known, pinned = stored.select(*pin, *added), current.select("*", *pin)
-        changed = materialize(pinned.join(known, "_pin", "left_anti").drop("_pin"))
-        wide = pinned.join(known, "_pin").drop("_pin").union(enricher.enrich(changed, [feed.key]))
+        pin = [feed.key, *POINT]
+        known = warehouse.read(WIDE).drop(*[name for name in current.columns if name not in pin])
+        new_or_moved = materialize(join_null_safe(current, known, pin, "left_anti"))
+        wide = join_null_safe(current, known, pin).unionByName(enricher.enrich(new_or_moved, [feed.key]))
     else:
         wide = enricher.enrich(current, [feed.key])
     with warehouse.transaction():
@@ -38,45 +40,60 @@ def refresh_wide(warehouse: Warehouse, feed: Feed, enricher: Enricher) -> DataFr
         return warehouse.replace(WIDE, wide)
 
 
-def serve_feed(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:
-    """A scratch warehouse with a feed's current and wide tables."""
-    warehouse = Warehouse.temporary(spark)
-    enricher, _ = side_by_side(
-        spark,
-        lambda: Enricher(read_surroundings(spark, data_dir), WIDE_ROUTES[feed.name]),
-        lambda: warehouse.replace(CURRENT, Listings(spark, data_dir, feed).current()),
+def serve_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> dict[Feed, Warehouse]:
+    """A scratch warehouse per feed with its current and wide tables. The surroundings are indexed once for all."""
+    warehouses = {feed: Warehouse.temporary(spark) for feed in feeds}
+    routes = [route for feed in feeds for route in WIDE_ROUTES[feed.name]]
+
+    def load(feed: Feed) -> None:
+        warehouses[feed].replace(CURRENT, Listings(spark, data_dir, feed).current())
+
+    enricher, *_ = side_by_side(
+        spark, lambda: Enricher(read_surroundings(spark, data_dir), routes), *[partial(load, feed) for feed in feeds]
     )
-    refresh_wide(warehouse, feed, enricher)
-    return warehouse
+
+    def refresh(feed: Feed) -> None:
+        refresh_wide(warehouses[feed], feed, enricher.limited_to(WIDE_ROUTES[feed.name]))
+
+    side_by_side(spark, *[partial(refresh, feed) for feed in feeds])
+    return warehouses
+
+
+def refresh_actions(previous: DataFrame, updated: DataFrame, key: str) -> DataFrame:
+    """Each listing of either table with its updated columns and its `action`: insert, delete, move or reuse."""
+    old, new = F.col("_old_point"), F.col("_new_point")
+    before = previous.select(key, F.struct(*POINT).alias("_old_point"))
+    after = updated.withColumn("_new_point", F.struct(*POINT))
+    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old == new, "reuse").otherwise("move")
+    return before.join(after, key, "full").select(*updated.columns, action.alias("action"))
 
 
 def sale_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current sale with flags and bands for five places and three modes, its store and its flood risk."""
-    return serve_feed(spark, data_dir, SALE).read(WIDE)
+    return serve_feeds(spark, data_dir, SALE)[SALE].read(WIDE)
 
 
 def rental_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current rental with flags and bands for four places and three modes, its store and its flood risk."""
-    return serve_feed(spark, data_dir, RENTAL).read(WIDE)
+    return serve_feeds(spark, data_dir, RENTAL)[RENTAL].read(WIDE)
 
 
 def wide_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the wide sale table from the previous load to the latest, and report what happened to each home."""
+    """Update the wide sale table from the previous load to the latest, and report what happened to each home.
+
+    Only the inserted and the moved homes are enriched, which on most days is a small share of all.
+    """
     sales, warehouse = Listings(spark, data_dir, SALE), Warehouse.temporary(spark)
+    previous_load = in_serving_schema(SALE, sales.accepted().where(on_days(sales.loads[-2:-1])))
     enricher, previous, latest = side_by_side(
         spark,
         lambda: Enricher(read_surroundings(spark, data_dir), WIDE_ROUTES[SALE.name]),
-        lambda: warehouse.replace(CURRENT, in_serving_schema(SALE, sales.accepted(sales.loads[-2:-1]))),
+        lambda: warehouse.replace(CURRENT, previous_load),
         lambda: materialize(sales.current()),
     )
     refresh_wide(warehouse, SALE, enricher)
     with warehouse.transaction():
         warehouse.replace(CURRENT, latest)
         updated = refresh_wide(warehouse, SALE, enricher)
-
     shown = ["price", "work_car_time", "downtown_walk_transit_time", *GROCERY_COLUMNS, "flood_risk"]
-    before = previous.select("mls_id", *named(old="struct(longitude, latitude)"))
-    after = updated.select("mls_id", *shown, *named(new="struct(longitude, latitude)"))
-    action = """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
-                     WHEN old = new THEN 'reuse' ELSE 'move' END"""
-    return before.join(after, "mls_id", "full").select("mls_id", *named(action=action), *shown)
+    return refresh_actions(previous, updated, SALE.key).select(SALE.key, "action", *shown)

@@ -4,65 +4,62 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.sphere import EARTH_RADIUS_M
-from hearthgrid.functions.text import literal
-from hearthgrid.operators.enrichment import BAND, CUTOFFS
-from hearthgrid.operators.outlines import gather_outlines, level_outlines
+from hearthgrid.operators.contours import contour_edges
+from hearthgrid.operators.outlines import gather_outlines
+from hearthgrid.operators.polygons import Edge
+from hearthgrid.operators.routes import BAND, CUTOFFS
 from hearthgrid.plans.streets.network import StreetMap
-from hearthgrid.plans.streets.travel import TRAVEL_MODES, TravelMode, minutes_to_places, moves
+from hearthgrid.plans.streets.travel import TRAVEL_MODES, WALKING_SPEED, TravelMode, minutes_to_places, moves
+from hearthgrid.plans.surroundings.bands import every_band
 from hearthgrid.scratch import materialize, new_folder
 from hearthgrid.sources.exchange import write_isochrone_json
 from hearthgrid.sources.tables import read_table
 
-# Bands are drawn on cells about 200 m high. A trip may begin with a walk to the street from this many cells away.
+# Bands are drawn on cells about 200 m high. A trip may begin with a straight walk to the street.
 CELLS_PER_DEGREE = 512
-CELLS_TO_STREET = 2
-WALK_M_PER_MINUTE = 5000 / 60
+CELL_M = math.radians(1 / CELLS_PER_DEGREE) * EARTH_RADIUS_M
+LONGEST_WALK_TO_STREET_M = 500
 
-_TRIP = ["network", "origin"]
+_TRIP = ["origin", "network"]
 
 
 def _street_cells(allowed: DataFrame, times: DataFrame) -> DataFrame:
     """The least minutes from each cell that a street passes through, counting the part of a move still to go."""
-    onwards = with_columns(allowed, node_id="end.node_id").join(times, ["network", "node_id"])
-    extent = "greatest(abs(end.longitude - start.longitude), abs(end.latitude - start.latitude))"
-    sampled = with_columns(onwards, samples=f"greatest(ceil({extent} * {CELLS_PER_DEGREE}), 1)")
-    in_time = f"coalesce(floor(samples * least(try_divide({CUTOFFS[-1]} - cost, minutes), 1)), 0)"
-    sampled = with_columns(sampled, sample=f"explode(sequence(0L, {in_time}))")
-    cell = {
-        f"cell_{axis}": f"floor((end.{name} + (start.{name} - end.{name}) * sample / samples) * {CELLS_PER_DEGREE})"
-        for axis, name in (("x", "longitude"), ("y", "latitude"))
-    }
-    return sampled.groupBy(*_TRIP, *named(**cell)).agg(*named(value="min(cost + minutes * sample / samples)"))
-
-
-def _with_walk_to_street(cells: DataFrame) -> DataFrame:
-    steps = f"explode(sequence(-{CELLS_TO_STREET}, {CELLS_TO_STREET}))"
-    cell_minutes = math.radians(1 / CELLS_PER_DEGREE) * EARTH_RADIUS_M / WALK_M_PER_MINUTE
-    around = with_columns(cells, narrowing=f"cos(radians(cell_y / {CELLS_PER_DEGREE}))")
-    around = with_columns(with_columns(around, dx=steps), dy=steps)
-    walk = f"{cell_minutes}D * sqrt(dx * dx * narrowing * narrowing + dy * dy)"
-    return around.groupBy(*_TRIP, *named(cell_x="cell_x + dx", cell_y="cell_y + dy")).agg(
-        *named(value=f"min(value + {walk})")
+    back = Edge(F.col("end.longitude"), F.col("end.latitude"), F.col("start.longitude"), F.col("start.latitude"))
+    extent = F.greatest(F.abs(back.x2 - back.x1), F.abs(back.y2 - back.y1))
+    share_in_time = F.least(F.try_divide(CUTOFFS[-1] - F.col("cost"), "minutes"), F.lit(1.0))
+    samples = (
+        allowed.withColumn("node_id", F.col("end.node_id"))
+        .join(times, ["network", "node_id"])
+        .withColumn("steps", F.greatest(F.ceil(extent * CELLS_PER_DEGREE), F.lit(1)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.floor(F.col("steps") * share_in_time))))
     )
+    share = F.col("step") / F.col("steps")
+    return samples.groupBy(
+        *_TRIP,
+        F.floor((back.x1 + (back.x2 - back.x1) * share) * CELLS_PER_DEGREE).alias("cell_x"),
+        F.floor((back.y1 + (back.y2 - back.y1) * share) * CELLS_PER_DEGREE).alias("cell_y"),
+    ).agg(F.min(F.col("cost") + F.col("minutes") * share).alias("cost"))
 
 
 def build_isochrones(streets: StreetMap, places: DataFrame, modes: Sequence[TravelMode] = TRAVEL_MODES) -> DataFrame:
-    """The ground from which each place is reached within each cutoff: BAND, area_km2 and a GeoJSON `shape`.
+    """The ground from which each place is reached within each cutoff: the band, area_km2 and a GeoJSON `shape`.
 
     The bands of a route always nest. A place without a point gets null shapes.
     """
     allowed = materialize(moves(streets.segments(), modes))
-    cells = _with_walk_to_street(_street_cells(allowed, minutes_to_places(allowed, places, modes)))
+    cells = _street_cells(allowed, minutes_to_places(allowed, places, modes))
+    on_foot = {"reach": LONGEST_WALK_TO_STREET_M / CELL_M, "cost_per_cell": CELL_M / (WALKING_SPEED * 1000 / 60)}
+    edges = contour_edges(cells, _TRIP, CUTOFFS, CELLS_PER_DEGREE, **on_foot)
+
     # The area on the sphere to the left of directed edges that follow parallels and meridians.
-    area = f"sum(radians(x1 - x2) * sin(radians(y1))) * {(EARTH_RADIUS_M / 1000) ** 2}D"
-    edges = level_outlines(cells, _TRIP, CUTOFFS, CELLS_PER_DEGREE)
-    drawn = gather_outlines(edges, ["origin", "network", "level"], area_km2=area).toDF(*BAND, "area_km2", "shape")
-    names = ", ".join(literal(mode.name) for mode in modes)
-    wanted = places.selectExpr("place_name", f"explode(array({names})) AS commute_mode")
-    return with_columns(wanted, cutoff_time=f"explode(array{CUTOFFS})").join(drawn, BAND, "left").fillna(0, "area_km2")
+    area = F.sum(F.radians(F.col("x1") - F.col("x2")) * F.sin(F.radians("y1"))) * (EARTH_RADIUS_M / 1000) ** 2
+    drawn = gather_outlines(edges, [*_TRIP, "level"], area).toDF(*BAND, "area_km2", "shape")
+    wanted = every_band(places.select("place_name"), [mode.name for mode in modes])
+    return wanted.join(drawn, BAND, "left").fillna(0, "area_km2")
 
 
 def save_isochrones(streets: StreetMap, places: DataFrame, json_path: str) -> DataFrame:

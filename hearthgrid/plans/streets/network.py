@@ -1,15 +1,17 @@
 """The street map as a graph of segments, cut to a city and checked for islands."""
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hearthgrid.city import STREET_MAP_BOX
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.sphere import distance_m, is_point
-from hearthgrid.operators.components import with_component_totals
+from hearthgrid.operators.components import connected_components
+from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.tiles import Box
-from hearthgrid.scratch import materialize, side_by_side
+from hearthgrid.scratch import materialize, side_by_side, stage
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
 
@@ -25,7 +27,7 @@ class StreetMap:
     way_nodes: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "StreetMap":
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
         return cls(*(read_table(spark, data_dir, name) for name in MAP_TABLES))
 
     def segments(self) -> DataFrame:
@@ -33,56 +35,71 @@ class StreetMap:
 
         A node that is missing, or is no point, breaks its way at that spot.
         """
-        points = self.nodes.where(is_point("lon", "lat")).select(
-            "node_id", *named(node="struct(node_id, lon AS longitude, lat AS latitude)")
-        )
+        node = F.struct("node_id", F.col("lon").alias("longitude"), F.col("lat").alias("latitude"))
+        points = self.nodes.where(is_point("lon", "lat")).select("node_id", node)
         located = (
             self._steps()
-            .join(self.ways.where("highway IS NOT NULL"), "way_id")
+            .join(self.ways.dropna(subset="highway"), "way_id")
             .join(points.toDF("node_id", "a"), "node_id")
             .join(points.toDF("next_id", "b"), "next_id")
         )
-        length = named(length_m=distance_m("a.longitude", "a.latitude", "b.longitude", "b.latitude"))
-        return located.select("a", "b", *length, "highway", "oneway", "maxspeed")
+        length = distance_m(F.col("a.longitude"), F.col("a.latitude"), F.col("b.longitude"), F.col("b.latitude"))
+        return located.select("a", "b", length.alias("length_m"), "highway", "oneway", "maxspeed")
 
     def _steps(self) -> DataFrame:
-        rows = with_columns(self.way_nodes, stretch=f"floor(seq / {STRETCH})")
-        along = "OVER (PARTITION BY way_id, stretch ORDER BY seq)"
-        within = rows.select("way_id", "node_id", *named(next_id=f"lead(node_id) {along}"))
-        ends = rows.groupBy("way_id", "stretch").agg(*named(head="min_by(node_id, seq)", tail="max_by(node_id, seq)"))
-        between = ends.selectExpr("way_id", "tail", "lead(head) OVER (PARTITION BY way_id ORDER BY stretch)")
-        return within.union(between).where("next_id IS NOT NULL")
+        """Each way_id and node_id with the next_id along the way."""
+        rows = self.way_nodes.withColumn("stretch", F.floor(F.col("seq") / STRETCH))
+        next_in_stretch = F.lead("node_id").over(Window.partitionBy("way_id", "stretch").orderBy("seq"))
+        within = rows.select("way_id", "node_id", next_in_stretch.alias("next_id"))
+
+        stretches = rows.groupBy("way_id", "stretch").agg(
+            F.min_by("node_id", "seq").alias("first_id"), F.max_by("node_id", "seq").alias("node_id")
+        )
+        first_of_next = F.lead("first_id").over(Window.partitionBy("way_id").orderBy("stretch"))
+        between = stretches.select("way_id", "node_id", first_of_next.alias("next_id"))
+        return within.unionByName(between).dropna(subset="next_id")
 
 
 def clip_map(warehouse: Warehouse, streets: StreetMap, box: Box) -> StreetMap:
     """Store the nodes in a box and every way with a node in it, whole, so that no road ends at the border."""
     in_box = box.contains("lon", "lat")
-    touching = streets.way_nodes.join(streets.nodes.where(in_box), "node_id", "left_semi").select("way_id").distinct()
+    touching = streets.way_nodes.join(streets.nodes.where(in_box), "node_id", "left_semi")
+    kept_ways = Lookup.of(touching.select("way_id").distinct())
+
+    def store_kept(table: str, rows: DataFrame) -> DataFrame:
+        return warehouse.replace(table, kept_ways.join(rows, ["way_id"], "left_semi"))
+
     with warehouse.transaction():
-        way_nodes = warehouse.replace("map_way_nodes", streets.way_nodes.join(touching, "way_id", "left_semi"))
-        beyond = streets.nodes.where(f"NOT {in_box}").join(way_nodes.select("node_id").distinct(), "node_id")
-        nodes, ways = side_by_side(
+        ways, way_nodes = side_by_side(
             warehouse.spark,
-            lambda: warehouse.replace("map_nodes", streets.nodes.where(in_box).union(beyond)),
-            lambda: warehouse.replace("map_ways", streets.ways.join(way_nodes.select("way_id").distinct(), "way_id")),
+            lambda: store_kept("map_ways", streets.ways),
+            lambda: store_kept("map_way_nodes", streets.way_nodes),
         )
+        beyond = streets.nodes.where(~in_box).join(way_nodes.select("node_id").distinct(), "node_id", "left_semi")
+        nodes = warehouse.replace("map_nodes", streets.nodes.where(in_box).unionByName(beyond))
     return StreetMap(nodes, ways, way_nodes)
 
 
+def find_islands(segments: DataFrame) -> DataFrame:
+    """Each node with its connected piece of the network, named by its least node, and whether that is the largest."""
+    links = segments.select(F.floor(F.col("a.longitude") * 4), "a.latitude", "a.node_id", "b.node_id")
+    nodes = materialize(connected_components(links.toDF("column", "latitude", "a", "b")))
+    sizes = nodes.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("component_nodes"))
+    pieces = stage(sizes, main=F.min_by("component_id", F.array(-F.col("component_nodes"), "component_id")))
+
+    is_main = F.col("component_id") == F.lit(pieces.metrics["main"])
+    labelled = Lookup.staged(pieces).join(nodes, ["component"]).withColumnRenamed("node", "node_id")
+    return labelled.select("node_id", "component_id", "component_nodes", is_main.alias("is_main"))
+
+
 def map_clip_to_box(spark: SparkSession, data_dir: str, box: Box = STREET_MAP_BOX) -> DataFrame:
     """Cut the regional street map down to the city, and list the stored nodes with the ways that use them."""
     city = clip_map(Warehouse.temporary(spark), StreetMap.read(spark, data_dir), box)
-    uses = city.way_nodes.groupBy("node_id").agg(*named(kept_ways="count(DISTINCT way_id)"))
-    return with_columns(city.nodes, in_box=box.contains("lon", "lat")).join(uses, "node_id", "left").fillna(0, "kept_ways")
+    uses = city.way_nodes.groupBy("node_id").agg(F.count_distinct("way_id").alias("kept_ways"))
+    nodes = city.nodes.withColumn("in_box", box.contains("lon", "lat"))
+    return nodes.join(uses, "node_id", "left").fillna(0, "kept_ways")
 
 
 def street_network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected piece of the street network that each node is on, to find cut-off streets before routing."""
-    segments = StreetMap.read(spark, data_dir).segments()
-    links = materialize(
-        segments.select(*named(column="floor(a.longitude * 4)", row="a.latitude", a="a.node_id", b="b.node_id"))
-    )
-    nodes = links.selectExpr("explode(array(a, b)) AS node_id").distinct()
-    pieces = with_component_totals(nodes, "node_id", links, component_id="min(node_id)", component_nodes="count(*)")
-    main = pieces.selectExpr("min(struct(-component_nodes, component_id)).component_id")
-    return pieces.withColumn("is_main", pieces.component_id == main.scalar())
+    return find_islands(StreetMap.read(spark, data_dir).segments())

@@ -1,20 +1,25 @@
 """Travel along the streets: minutes to the commute destinations, and metres to the nearest store."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.text import integer, literal
-from hearthgrid.operators.enrichment import CUTOFFS
+from hearthgrid.functions.sphere import POINT
+from hearthgrid.functions.text import integer
 from hearthgrid.operators.nearest import NearestIndex
+from hearthgrid.operators.routes import CUTOFFS
 from hearthgrid.operators.routing import Router
 from hearthgrid.plans.streets.network import StreetMap
 from hearthgrid.plans.surroundings.inputs import distinct_stores
 from hearthgrid.scratch import materialize, side_by_side
 from hearthgrid.sources.tables import read_table
 
+# Speeds in km/h. The map has no timetables, so transit is a bus along every main road, stops and waits included.
+UNPOSTED_SPEED, WALKING_SPEED, CYCLING_SPEED, BUS_SPEED = 50, 5, 15, 20
+MAIN_ROADS = ("primary", "secondary")
+# A place is entered from this many of its nearest street nodes, so that one dead end cannot cut it off.
 ENTRANCES = 3
 
 
@@ -23,42 +28,53 @@ class TravelMode:
     """How fast a mode is on a segment, in km/h and null where it is barred, and whether one-way signs apply."""
 
     name: str
-    speed: str
+    speed: Callable[[], Column]
     obeys_oneway: bool = False
 
 
-_POSTED_SPEED = integer("maxspeed").or_null
-_ON_MAIN_ROAD = "highway IN ('primary', 'secondary')"
+def _driving() -> Column:
+    posted = integer(F.col("maxspeed")).or_null
+    return F.when(~F.col("highway").isin("footway", "cycleway"), F.when(posted > 0, posted).otherwise(UNPOSTED_SPEED))
 
-CAR = TravelMode(
-    "CAR", f"IF(highway IN ('footway', 'cycleway'), NULL, IF({_POSTED_SPEED} > 0, {_POSTED_SPEED}, 50))", True
-)
-WALK = TravelMode("WALK", "IF(highway = 'motorway', NULL, 5)")
-BICYCLE = TravelMode("BICYCLE", "CASE highway WHEN 'motorway' THEN NULL WHEN 'footway' THEN 5 ELSE 15 END", True)
-# The map has no timetables, so transit stands for a bus along every main road, at its speed with stops and waits.
-WALK_TRANSIT = TravelMode("WALK, TRANSIT", f"IF({_ON_MAIN_ROAD}, 20, {WALK.speed})")
-BICYCLE_TRANSIT = TravelMode("WALK, BICYCLE, TRANSIT", f"IF({_ON_MAIN_ROAD}, 20, {BICYCLE.speed})")
+
+def _walking() -> Column:
+    return F.when(F.col("highway") != "motorway", WALKING_SPEED)
+
+
+def _cycling() -> Column:
+    return F.when(F.col("highway") == "footway", WALKING_SPEED).when(F.col("highway") != "motorway", CYCLING_SPEED)
+
+
+def _bus_or(own_speed: Column) -> Column:
+    return F.when(F.col("highway").isin(*MAIN_ROADS), BUS_SPEED).otherwise(own_speed)
+
+
+CAR = TravelMode("CAR", _driving, obeys_oneway=True)
+WALK = TravelMode("WALK", _walking)
+BICYCLE = TravelMode("BICYCLE", _cycling, obeys_oneway=True)
+WALK_TRANSIT = TravelMode("WALK, TRANSIT", lambda: _bus_or(_walking()))
+BICYCLE_TRANSIT = TravelMode("WALK, BICYCLE, TRANSIT", lambda: _bus_or(_cycling()))
 TRAVEL_MODES = (CAR, WALK, BICYCLE, WALK_TRANSIT, BICYCLE_TRANSIT)
 
 
 def moves(segments: DataFrame, modes: Sequence[TravelMode]) -> DataFrame:
     """Every allowed move along a segment: the mode as `network`, nodes `start` and `end`, length_m and minutes."""
-    rules = ", ".join(f"{literal(mode.name)}, {mode.speed}, {mode.obeys_oneway}" for mode in modes)
-    usable = segments.selectExpr("*", f"stack({len(modes)}, {rules}) AS (network, speed, obeys_oneway)")
-    directed = usable.where("speed IS NOT NULL").selectExpr(
-        "*", "stack(2, a, b, '-1', b, a, 'yes') AS (start, end, barred_by)"
-    )
-    return directed.where("NOT (obeys_oneway AND oneway <=> barred_by)").selectExpr(
-        "network", "start", "end", "length_m", "length_m / (speed * 1000D / 60) AS minutes"
-    )
+    rules = [value for mode in modes for value in (F.lit(mode.name), mode.speed(), F.lit(mode.obeys_oneway))]
+    by_mode = F.stack(F.lit(len(modes)), *rules).alias("network", "speed", "obeys_oneway")
+    both_ways = F.stack(F.lit(2), "a", "b", F.lit("-1"), "b", "a", F.lit("yes")).alias("start", "end", "barred_by")
+    is_barred = F.isnull("speed") | (F.col("obeys_oneway") & F.col("oneway").eqNullSafe(F.col("barred_by")))
+    minutes = F.col("length_m") / (F.col("speed") * 1000.0 / 60)
+    allowed = segments.select("*", by_mode).select("*", both_ways).where(~is_barred)
+    return allowed.select("network", "start", "end", "length_m", minutes.alias("minutes"))
 
 
 def _prepare(arcs: DataFrame, entrances: int) -> tuple[Router, NearestIndex]:
-    """A router over stored arcs, and an index of each network's nodes for attaching places to them."""
-    nodes = materialize(arcs.selectExpr("network", "inline(array(start, end))").distinct())
+    """A router over stored moves that have a `cost`, and an index of each network's nodes to attach places to."""
+    nodes = materialize(arcs.select("network", F.inline(F.array("start", "end"))).distinct())
+    by_id = arcs.withColumns({"start": F.col("start.node_id"), "end": F.col("end.node_id")})
     router, index = side_by_side(
         arcs.sparkSession,
-        lambda: Router(nodes, arcs.selectExpr("network", "start.node_id AS start", "end.node_id AS end", "cost")),
+        lambda: Router(nodes, by_id),
         lambda: NearestIndex(nodes, tie_break=["node_id"], count=entrances, by=["network"]),
     )
     return router, index
@@ -67,39 +83,40 @@ def _prepare(arcs: DataFrame, entrances: int) -> tuple[Router, NearestIndex]:
 def minutes_to_places(allowed: DataFrame, places: DataFrame, modes: Sequence[TravelMode]) -> DataFrame:
     """The least minutes from each node to each place within the last cutoff: network, origin, node_id, cost.
 
-    `allowed` is a stored table of `moves`. Trips end at a place, so the search starts at its nearest nodes
-    and follows the moves backwards.
+    `allowed` is a stored table of `moves`. Trips end at a place, so the search starts at its entrances and follows
+    the moves backwards.
     """
-    backwards = allowed.selectExpr("network", "end AS start", "start AS end", "minutes AS cost")
+    backwards = allowed.select("network", "start", "end", "minutes").toDF("network", "end", "start", "cost")
     router, nodes = _prepare(backwards, ENTRANCES)
-    destinations = places.select(
-        *named(
-            network=f"explode(array({', '.join(literal(mode.name) for mode in modes)}))",
-            origin="place_name",
-            latitude="get(coordinate, 0)",
-            longitude="get(coordinate, 1)",
-        )
+    trips = places.select(
+        F.explode(F.lit([mode.name for mode in modes])).alias("network"),
+        F.col("place_name").alias("origin"),
+        F.get("coordinate", 0).alias("latitude"),
+        F.get("coordinate", 1).alias("longitude"),
     )
-    seeds = nodes.nearest(destinations, ["network", "origin"]).selectExpr("network", "origin", "target.node_id", "0D AS cost")
+    entrances = nodes.nearest(trips, ["network", "origin"])
+    seeds = entrances.select("network", "origin", "target.node_id", F.lit(0.0).alias("cost"))
     return router.least_costs(seeds, budget=CUTOFFS[-1])
 
 
+def metres_to_stores(segments: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each walkable node with walk_m, the shortest walk to any store. A store stands off its nearest node."""
+    walks = materialize(moves(segments, [WALK]).withColumnRenamed("length_m", "cost"))
+    router, nodes = _prepare(walks, entrances=1)
+    doors = nodes.nearest(stores.select(*POINT).distinct().withColumn("network", F.lit(WALK.name)), POINT)
+    seeds = doors.select("target.*", F.lit("any store").alias("origin"), F.col("distance_m").alias("cost"))
+    reached = router.least_costs(seeds).select("node_id", F.col("cost").alias("walk_m"))
+    return walks.select("start.node_id").distinct().join(reached, "node_id", "left")
+
+
 def drive_time_to_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driving time from every street node within an hour of each commute destination, and its band."""
     allowed = materialize(moves(StreetMap.read(spark, data_dir).segments(), [CAR]))
-    times = minutes_to_places(allowed, read_table(spark, data_dir, "places"), [CAR])
-    cutoff = "CASE " + " ".join(f"WHEN cost <= {cutoff} THEN {cutoff}" for cutoff in CUTOFFS) + " END"
-    return times.select(*named(place_name="origin", node_id="node_id", minutes="cost", cutoff_time=cutoff))
+    times, minutes = minutes_to_places(allowed, read_table(spark, data_dir, "places"), [CAR]), F.col("cost")
+    band = F.coalesce(*[F.when(minutes <= cutoff, cutoff) for cutoff in CUTOFFS])
+    return times.select("origin", "node_id", minutes, band).toDF("place_name", "node_id", "minutes", "cutoff_time")
 
 
 def street_distance_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metres on foot from every street node to its nearest grocery store; null where none can be reached."""
-    walks = materialize(moves(StreetMap.read(spark, data_dir).segments(), [WALK]).withColumnRenamed("length_m", "cost"))
-    router, nodes = _prepare(walks, entrances=1)
-    point = ["longitude", "latitude"]
-    stores = with_columns(distinct_stores(spark, data_dir).select(*point).distinct(), network=literal(WALK.name))
-    seeds = nodes.nearest(stores, point).selectExpr(
-        "target.network", "'any store' AS origin", "target.node_id", "distance_m AS cost"
-    )
-    reached = router.least_costs(seeds).selectExpr("node_id", "cost AS walk_m")
-    return walks.select("start.node_id").distinct().join(reached, "node_id", "left")
+    return metres_to_stores(StreetMap.read(spark, data_dir).segments(), distinct_stores(spark, data_dir))

@@ -4,14 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.city import ROUTER_MODES
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.dates import day_array, service_date
 from hearthgrid.functions.geojson import bounds
-from hearthgrid.functions.text import literal
-from hearthgrid.operators.enrichment import BAND, CUTOFFS
 from hearthgrid.operators.polygons import parse_shapes, unusable_shapes
+from hearthgrid.operators.routes import BAND, CUTOFFS
 from hearthgrid.plans.surroundings.inputs import band_polygons
 from hearthgrid.scratch import materialize, new_folder, side_by_side
 from hearthgrid.sources import exchange
@@ -23,60 +22,71 @@ UNUSABLE_BANDS = "unusable_bands"
 
 
 def load_bands(warehouse: Warehouse, json_path: str, is_array: bool = False) -> DataFrame:
-    """Replace the band table from a router's JSON: one row per polygon of each distinct usable shape."""
+    """Replace the band table from a router's JSON: one row per polygon of each distinct usable shape.
+
+    `part` numbers the polygons of a shape from 0. Unusable shapes are quarantined with the reason.
+    """
     parsed = materialize(parse_shapes(exchange.read_isochrone_json(warehouse.spark, json_path, is_array)))
-    shapes = parsed.where("polygons IS NOT NULL").groupBy(*BAND, "polygons").agg(*named(shape_id="min(xxhash64(shape))"))
-    parts = shapes.selectExpr(*BAND, "shape_id", "posexplode(polygons) AS (part, rings)")
-    polygons = parts.selectExpr(*BAND, "shape_id", "xxhash64(shape_id, part) AS polygon_id", "rings")
+    shapes = parsed.select(*BAND, "polygons").distinct()
+    polygons = shapes.select(*BAND, F.posexplode("polygons").alias("part", "rings"))
     with warehouse.transaction():
-        stored, _ = side_by_side(
+        side_by_side(
             warehouse.spark,
             lambda: warehouse.replace(BANDS, polygons),
             lambda: warehouse.replace(UNUSABLE_BANDS, unusable_shapes(parsed)),
         )
-    return stored
+    return warehouse.read(BANDS)
 
 
-def isochrone_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the router's isochrones as JSON, load them as the band table, and describe each band's geometry."""
-    json_path = new_folder(spark, "isochrones")
-    exchange.write_isochrone_json(read_table(spark, data_dir, "isochrones"), json_path)
-    geometry = named(
-        shapes="count(DISTINCT shape_id)",
-        polygons="count(*)",
-        holes="sum(size(rings) - 1)",
-        positions="sum(size(flatten(rings)))",
-        **bounds("rings"),
+def describe_bands(bands: DataFrame) -> DataFrame:
+    """The size and extent of each band of the band table."""
+    return bands.groupBy(*BAND).agg(
+        F.count_if(F.col("part") == 0).alias("shapes"),
+        F.count("*").alias("polygons"),
+        F.sum(F.size("rings") - 1).alias("holes"),
+        F.sum(F.size(F.flatten("rings"))).alias("positions"),
+        *bounds("rings"),
     )
-    return load_bands(Warehouse.temporary(spark), json_path).groupBy(*BAND).agg(*geometry)
+
+
+def every_band(places: DataFrame, modes: Sequence[str]) -> DataFrame:
+    """Each place once for every commute_mode and cutoff_time."""
+    routes = places.withColumn("commute_mode", F.explode(F.lit(list(modes))))
+    return routes.withColumn("cutoff_time", F.explode(F.lit(list(CUTOFFS))))
 
 
 def plan_requests(
     places: DataFrame, bands: DataFrame, as_of_days: Sequence[date], modes: Sequence[str] = ROUTER_MODES
 ) -> DataFrame:
     """A router request for every day, place, mode and cutoff, and whether `bands` already has its answer."""
-    wanted = with_columns(places, as_of=f"explode({day_array(as_of_days)})")
-    wanted = with_columns(wanted, commute_mode=f"explode(array({', '.join(map(literal, modes))}))")
-    wanted = with_columns(wanted, cutoff_time=f"explode(array{CUTOFFS})")
-    loaded = with_columns(bands.select(*BAND).distinct(), is_loaded="true")
+    wanted = every_band(places, modes).withColumn("as_of", F.explode(day_array(as_of_days)))
+    loaded = bands.select(*BAND).distinct().withColumn("found", F.lit(True))
     return wanted.join(loaded, BAND, "left").select(
         "as_of",
         *BAND,
-        *named(
-            cutoff_sec="60 * cutoff_time",
-            latitude="get(coordinate, 0)",
-            longitude="get(coordinate, 1)",
-            arrive_time="arrive_time",
-            service_date=f"date_format({service_date('as_of', 'weekday')}, 'MM-dd-yyyy')",
-            is_loaded="is_loaded IS NOT NULL",
-        ),
+        (F.col("cutoff_time") * 60).alias("cutoff_sec"),
+        F.get("coordinate", 0).alias("latitude"),
+        F.get("coordinate", 1).alias("longitude"),
+        "arrive_time",
+        F.date_format(service_date(F.col("as_of"), F.col("weekday")), "MM-dd-yyyy").alias("service_date"),
+        F.isnotnull("found").alias("is_loaded"),
     )
 
 
+def isochrone_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the router's isochrones as JSON, load them as the band table, and describe each band's geometry."""
+    json_path = new_folder(spark, "isochrones")
+    exchange.write_isochrone_json(read_table(spark, data_dir, "isochrones"), json_path)
+    return describe_bands(load_bands(Warehouse.temporary(spark), json_path))
+
+
 def isochrone_request_plan(
     spark: SparkSession, data_dir: str, as_of_days: Sequence[date] = (date(2024, 3, 6), date(2024, 3, 10))
 ) -> DataFrame:
-    """The bands to ask a router for, with the date to ask about, marking those that are already loaded."""
+    """The bands to ask a router for, with the date to ask about, marking those that are already loaded.
+
+    The places are exported to, and read from, the JSON file in which a household keeps them.
+    """
     folder = new_folder(spark, "places")
     exchange.write_places_json(read_table(spark, data_dir, "places"), folder)
     return plan_requests(exchange.read_places_json(spark, folder), band_polygons(spark, data_dir), as_of_days)

@@ -1,54 +1,86 @@
 """Which travel-time bands homes lie in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import RENTAL
-from hearthgrid.functions.columns import named, with_columns
 from hearthgrid.functions.dates import load_number
-from hearthgrid.functions.prices import HAS_PRICE_AND_AREA
-from hearthgrid.functions.sphere import EARTH_RADIUS_M
+from hearthgrid.functions.logic import single_bit
+from hearthgrid.functions.prices import has_price_and_area
+from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.containment import ZoneIndex
-from hearthgrid.operators.enrichment import BAND, Route, Surroundings, band_list, band_name
-from hearthgrid.operators.ranking import summarize
-from hearthgrid.operators.scanlines import NO_WIDTH, fitted_chords, without_overlaps
+from hearthgrid.operators.enrichment import Enricher, Surroundings
+from hearthgrid.operators.medians import summarize
+from hearthgrid.operators.routes import BAND, ROUTE, Route, band_list, band_name
 from hearthgrid.plans.feeds.listings import LISTING, Listings, latest_of_both_feeds
 from hearthgrid.plans.surroundings.inputs import band_polygons, prepare_enrichment
 from hearthgrid.scratch import materialize, side_by_side
 from hearthgrid.sources.tables import read_table
 
-ROUTE = list(Route._fields)
-POINT = ["longitude", "latitude"]
+
+def stored_routes(isochrones: DataFrame) -> list[Route]:
+    """Every place and mode of the router's answers. These are settings, and do not grow with the listings."""
+    return sorted(Route(*row) for row in isochrones.select(*ROUTE).distinct().collect())
+
+
+def by_route(listings: DataFrame, keys: Sequence[str], enricher: Enricher) -> DataFrame:
+    """Each listing once per route, with place_name, commute_mode, mode_label and the route's `mask` of cutoffs."""
+    located = materialize(enricher.with_route_masks(listings, keys))
+    names = {
+        name: F.lit([getattr(route, name) for route in enricher.routes]).cast("array<string>")[F.col("route_no")]
+        for name in (*ROUTE, "mode_label")
+    }
+    long = located.select(*listings.columns, F.posexplode("masks").alias("route_no", "mask"))
+    return long.withColumns(names).drop("route_no")
 
 
-def _listings_by_route(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    # Routes are configuration: a few destinations times a few modes, however many listings there are.
-    routes = [Route(*row) for row in sorted(read_table(spark, data_dir, "isochrones").select(*ROUTE).distinct().collect())]
+def _current_by_route(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     listings, enricher = prepare_enrichment(
-        spark,
         lambda: latest_of_both_feeds(spark, data_dir, *columns),
         Surroundings(bands=band_polygons(spark, data_dir)),
-        routes,
+        stored_routes(read_table(spark, data_dir, "isochrones")),
     )
-    return enricher.by_route(listings, LISTING)
+    return by_route(listings, LISTING, enricher)
+
+
+def days_in_zones(sightings: DataFrame, loads: Sequence[date], index: ZoneIndex) -> DataFrame:
+    """Each id with every zone that it was ever seen in, and on how many days.
+
+    An ad repeats on every crawl. Each of its pins is located only once, carrying its loads as a set of bits.
+    """
+    load = F.col("load")
+    words = [f"loads_{number}" for number in range(len(loads) // 64 + 1)]
+    bit_sets = [
+        F.bit_or(F.when(F.shiftright(load, 6) == number, single_bit(load % 64)).otherwise(0)).alias(word)
+        for number, word in enumerate(words)
+    ]
+    pins = sightings.withColumn("load", load_number(loads)).groupBy("id", *POINT).agg(*bit_sets)
+    days_inside = sum(F.bit_count(F.bit_or(word)) for word in words).cast("bigint")
+    return index.locate(pins, ["id", *words]).groupBy("id", *index.zone).agg(days_inside.alias("days_inside"))
 
 
 def commute_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every current listing and every place and mode, the cutoffs it is within and its nearest band."""
-    return _listings_by_route(spark, data_dir).select(
-        *LISTING,
-        *ROUTE,
-        *named(mode_label="lower(replace(commute_mode, ', ', '_'))", cutoffs=band_list("mask"), band=band_name("mask")),
+    """For every current listing and every place and mode, the cutoffs it is within and its smallest band.
+
+    This is the long form of the wide tables' commute columns, and covers cycling and all other places too.
+    """
+    mask = F.col("mask")
+    return _current_by_route(spark, data_dir).select(
+        *LISTING, *ROUTE, "mode_label", band_list(mask).alias("cutoffs"), band_name(mask).alias("band")
     )
 
 
 def price_by_commute_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a shorter commute costs: median prices and rents in each band of each place and mode."""
-    per_sq_foot = f"IF({HAS_PRICE_AND_AREA}, price / sq_feet_in, NULL) AS per_sq_foot"
+    per_sq_foot = F.when(has_price_and_area(), F.col("price") / F.col("sq_feet_in")).alias("per_sq_foot")
     return summarize(
-        with_columns(_listings_by_route(spark, data_dir, "price", per_sq_foot), band=band_name("mask")),
+        _current_by_route(spark, data_dir, "price", per_sq_foot).withColumn("band", band_name(F.col("mask"))),
         ["feed", *ROUTE, "band"],
-        medians={"median_price": "price", "median_price_per_sq_foot": "per_sq_foot"},
-        aggregates={"listings": "count(*)"},
+        aggregates=[F.count("*").alias("listings")],
+        medians={"median_price": F.col("price"), "median_price_per_sq_foot": F.col("per_sq_foot")},
     )
 
 
@@ -56,53 +88,4 @@ def point_in_band_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rental ad with each band that it has ever stood in, and on how many days it did."""
     rentals = Listings(spark, data_dir, RENTAL)
     index, loads = side_by_side(spark, lambda: ZoneIndex(band_polygons(spark, data_dir), BAND), lambda: rentals.loads)
-    # An ad repeats on every crawl. Each of its pins is located once, carrying its loads as a bit set.
-    words = [f"loads_{word}" for word in range(len(loads) // 64 + 1)]
-    bit_sets = {name: f"bit_or(IF(load div 64 = {no}, shiftleft(1L, load % 64), 0))" for no, name in enumerate(words)}
-    sightings = with_columns(rentals.raw.where("id IS NOT NULL"), load=load_number(loads))
-    pins = sightings.groupBy("id", *POINT).agg(*named(**bit_sets))
-    days_inside = " + ".join(f"bigint(bit_count(bit_or({name})))" for name in words)
-    matches = index.locate(pins, ["id", *words])
-    return matches.groupBy("id", *BAND).agg(*named(days_inside=days_inside))
-
-
-def band_nesting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each band nests in the next larger one, by counting the homes lost and gained between them."""
-    bands = materialize(band_polygons(spark, data_dir))
-    locations = read_table(spark, data_dir, RENTAL.table).select(*POINT).distinct()
-    # Most locations share their set of cutoffs with many others, so the sets are counted first.
-    patterns = (
-        ZoneIndex(bands, BAND)
-        .locate(locations, POINT)
-        .groupBy(*POINT, *ROUTE)
-        .agg(*named(cutoffs="sort_array(collect_set(cutoff_time))"))
-        .groupBy(*ROUTE, "cutoffs")
-        .count()
-    )
-    next_cutoff = f"lead(cutoff_time) OVER (PARTITION BY {', '.join(ROUTE)} ORDER BY cutoff_time)"
-    steps = with_columns(bands.select(*BAND).distinct(), next_cutoff=next_cutoff).where("next_cutoff IS NOT NULL")
-    inside, in_next = "array_contains(cutoffs, cutoff_time)", "array_contains(cutoffs, next_cutoff)"
-    counts = named(
-        locations_inside=f"sum(IF({inside}, count, 0))",
-        locations_lost=f"sum(IF({inside} AND NOT {in_next}, count, 0))",
-        locations_gained=f"sum(IF({in_next} AND NOT {inside}, count, 0))",
-    )
-    return steps.join(patterns, ROUTE, "left").groupBy(*BAND, "next_cutoff").agg(*counts)
-
-
-def commute_overlap_area(spark: SparkSession, data_dir: str, slabs_per_degree: int = 1024) -> DataFrame:
-    """The square kilometres within reach of two places at once, for each pair of places, mode and cutoff."""
-    shared = ["commute_mode", "cutoff_time"]
-    bands = materialize(band_polygons(spark, data_dir))
-    chords = without_overlaps(fitted_chords(bands, BAND, shared, slabs_per_degree), [*BAND, "strip"])
-
-    def of_two_places(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.alias("a").join(rows.alias("b"), keys).where("a.place_name < b.place_name")
-
-    pair = named(place_a="a.place_name", place_b="b.place_name")
-    width = "least(a.east, b.east) - greatest(a.west, b.west)"
-    area = f"sum(radians({width}) * cos(radians(y)) * radians(a.height)) * {(EARTH_RADIUS_M / 1000) ** 2}D"
-    common = of_two_places(materialize(chords), [*shared, "y"]).where(f"{width} > {NO_WIDTH}")
-    overlaps = common.groupBy(*shared, *pair).agg(*named(overlap_km2=area))
-    pairs = of_two_places(bands.select(*BAND).distinct(), shared).select(*shared, *pair)
-    return pairs.join(overlaps, pairs.columns, "left").fillna(0, "overlap_km2")
+    return days_in_zones(rentals.raw.dropna(subset="id"), loads, index)

@@ -3,10 +3,13 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.functions.sphere import is_point
-from hearthgrid.operators.enrichment import BAND, Enricher, Route, Surroundings
+from hearthgrid.functions.text import null_if_empty
+from hearthgrid.operators.enrichment import STORE, Enricher, Surroundings
 from hearthgrid.operators.polygons import polygon_rows
+from hearthgrid.operators.routes import BAND, Route
 from hearthgrid.scratch import materialize, side_by_side
 from hearthgrid.sources.tables import read_table
 
@@ -23,26 +26,28 @@ def flood_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_entries(responses: DataFrame) -> DataFrame:
     """Every result of every saved grocery search: name, latitude and longitude."""
-    results = responses.selectExpr("explode(results) AS result")
-    return results.selectExpr(
-        "nullif(result.name, '') AS name", "result.geocodes.main.latitude", "result.geocodes.main.longitude"
-    )
+    results = responses.select(F.explode("results").alias("result"))
+    return results.select(null_if_empty("result.name").alias("name"), "result.geocodes.main.*")
 
 
 def distinct_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name on each point once, however many searches found it."""
-    return store_entries(read_table(spark, data_dir, "store_responses")).where(is_point()).distinct()
+    return store_entries(read_table(spark, data_dir, "store_responses")).where(is_point()).select(*STORE).distinct()
 
 
 def read_surroundings(spark: SparkSession, data_dir: str) -> Surroundings:
     return Surroundings(
-        band_polygons(spark, data_dir), flood_polygons(spark, data_dir), distinct_stores(spark, data_dir)
+        bands=band_polygons(spark, data_dir),
+        flood=flood_polygons(spark, data_dir),
+        stores=distinct_stores(spark, data_dir),
     )
 
 
 def prepare_enrichment(
-    spark: SparkSession, listings: Callable[[], DataFrame], surroundings: Surroundings, routes: Sequence[Route] = ()
+    listings: Callable[[], DataFrame], surroundings: Surroundings, routes: Sequence[Route] = ()
 ) -> tuple[DataFrame, Enricher]:
     """Store some listings and index their surroundings, both at the same time."""
-    stored, enricher = side_by_side(spark, lambda: materialize(listings()), lambda: Enricher(surroundings, routes))
+    stored, enricher = side_by_side(
+        surroundings.spark, lambda: materialize(listings()), lambda: Enricher(surroundings, routes)
+    )
     return stored, enricher

@@ -1,16 +1,16 @@
 """Grocery stores: the store table, and how near listings are to them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthgrid.feeds import SALE
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.sphere import is_point
+from hearthgrid.functions.sphere import POINT, is_point
 from hearthgrid.functions.text import comparable_name
 from hearthgrid.operators.clustering import with_cluster
 from hearthgrid.operators.enrichment import STORE, Surroundings
 from hearthgrid.operators.joins import Lookup, join_null_safe
+from hearthgrid.operators.medians import summarize
 from hearthgrid.operators.nearest import NearestIndex, pairs_within
-from hearthgrid.operators.ranking import summarize
 from hearthgrid.plans.feeds.listings import LISTING, Listings, latest_of_both_feeds
 from hearthgrid.plans.surroundings.inputs import distinct_stores, prepare_enrichment, store_entries
 from hearthgrid.scratch import materialize, new_folder, side_by_side
@@ -19,16 +19,63 @@ from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
 
 STORES = "stores"
-BLANKS = " \t\r\n"
+SHORT_WALK_M, LONG_WALK_M = 500, 1000
 
 
 def load_stores(warehouse: Warehouse, csv_path: str) -> DataFrame:
     """Replace the store table with the contents of a CSV file or folder."""
-    return warehouse.replace(STORES, with_columns(read_store_csv(warehouse.spark, csv_path), has_point=is_point()))
+    return warehouse.replace(STORES, read_store_csv(warehouse.spark, csv_path).withColumn("has_point", is_point()))
+
+
+def catchments(listings: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every store with the count, distances and median sale price of the listings that are closest to it."""
+    stored, index = side_by_side(
+        stores.sparkSession, lambda: materialize(listings), lambda: NearestIndex(stores, tie_break=STORE)
+    )
+    assigned = index.nearest(stored, [*LISTING, "price"]).select("feed", "price", "distance_m", "target.*")
+    is_sale = F.col("feed") == SALE.name
+    served = summarize(
+        materialize(assigned),
+        STORE,
+        aggregates=[
+            F.count_if(is_sale).alias("sale_count"),
+            F.count_if(~is_sale).alias("rental_count"),
+            F.avg("distance_m").alias("mean_m"),
+            F.max("distance_m").alias("max_m"),
+        ],
+        medians={"median_sale_price": F.when(is_sale, F.col("price"))},
+    )
+    return join_null_safe(stores, served, STORE, "left").fillna(0, ["sale_count", "rental_count"])
+
+
+def with_stores_nearby(listings: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the number of stores within a short and a long walk of each stored listing; null without a point."""
+    counts = {
+        f"stores_{SHORT_WALK_M}m": F.count_if(F.col("distance_m") <= SHORT_WALK_M),
+        f"stores_{LONG_WALK_M}m": F.count("*"),
+        f"names_{LONG_WALK_M}m": F.count_distinct("target.name"),
+    }
+    # The homes of a tower share a point, which is searched once for all of them.
+    near = pairs_within(listings.select(*POINT).distinct(), stores, LONG_WALK_M)
+    by_point = Lookup.of(near.groupBy(*POINT).agg(*[count.alias(name) for name, count in counts.items()]))
+    counted = by_point.join(listings, POINT, "left")
+    return counted.withColumns({name: F.when(is_point(), F.zeroifnull(name)) for name in counts})
+
+
+def merge_duplicates(stores: DataFrame, metres: float) -> DataFrame:
+    """One row per shop, at the mean position of its entries. An entry without a name is a shop of its own."""
+    keyed = materialize(stores.select(comparable_name("name", blanks=" \t\r\n").alias("name_key"), *POINT))
+    shops = (
+        with_cluster(keyed.dropna(subset="name_key"), ["name_key"], metres)
+        .groupBy("name_key", "cluster")
+        .agg(F.count("*").alias("entries"), *[F.avg(name).alias(name) for name in POINT])
+    )
+    nameless = keyed.where(F.isnull("name_key")).withColumn("entries", F.lit(1))
+    return shops.drop("cluster").unionByName(nameless)
 
 
 def store_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the saved grocery searches into CSV, and return the store table loaded from it."""
+    """Flatten the saved grocery searches into CSV, and return the store table loaded from it, repeats and all."""
     csv_path = new_folder(spark, "stores")
     write_store_csv(store_entries(read_table(spark, data_dir, "store_responses")), csv_path)
     return load_stores(Warehouse.temporary(spark), csv_path)
@@ -37,57 +84,22 @@ def store_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest grocery store to every current sale and rental, however far, and the metres to it."""
     listings, enricher = prepare_enrichment(
-        spark, lambda: latest_of_both_feeds(spark, data_dir), Surroundings(stores=distinct_stores(spark, data_dir))
+        lambda: latest_of_both_feeds(spark, data_dir), Surroundings(stores=distinct_stores(spark, data_dir))
     )
-    return enricher.enrich(listings, LISTING).drop("longitude", "latitude")
+    return enricher.enrich(listings, LISTING).drop(*POINT)
 
 
 def store_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each store, the homes on offer that have it as their closest: how many, how far and how dear."""
-    stores = distinct_stores(spark, data_dir).select(*STORE)
-    listings, index = side_by_side(
-        spark,
-        lambda: materialize(latest_of_both_feeds(spark, data_dir, "price")),
-        lambda: NearestIndex(stores, tie_break=STORE),
-    )
-    assigned = index.nearest(listings, [*LISTING, "price"]).select("feed", "price", "distance_m", "target.*")
-    catchments = summarize(
-        materialize(assigned),
-        STORE,
-        medians={"median_sale_price": "IF(feed = 'sale', price, NULL)"},
-        aggregates={
-            "sale_count": "count_if(feed = 'sale')",
-            "rental_count": "count_if(feed = 'rental')",
-            "mean_m": "avg(distance_m)",
-            "max_m": "max(distance_m)",
-        },
-    )
-    return join_null_safe(stores, catchments, STORE, "left").fillna(0, ["sale_count", "rental_count"])
+    return catchments(latest_of_both_feeds(spark, data_dir, "price"), distinct_stores(spark, data_dir))
 
 
 def stores_within_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many grocery stores, and how many different ones, lie within a short and a longer walk of each sale."""
-    point = ["longitude", "latitude"]
-    sales = materialize(Listings(spark, data_dir, SALE).latest().select("mls_id", *point))
-    # The homes of a tower share a point, which is searched once for all of them.
-    near = pairs_within(sales.select(*point).distinct(), distinct_stores(spark, data_dir), 1000)
-    counts = {
-        "stores_500m": "count_if(distance_m <= 500)",
-        "stores_1000m": "count(*)",
-        "names_1000m": "count(DISTINCT target.name)",
-    }
-    counted = Lookup.of(near.groupBy(*point).agg(*named(**counts))).join(sales, point, "left")
-    return counted.select("mls_id", *named(**{name: f"IF({is_point()}, coalesce({name}, 0), NULL)" for name in counts}))
+    """How many grocery stores, and how many different ones, lie within walking distance of each current sale."""
+    sales = materialize(Listings(spark, data_dir, SALE).latest().select("mls_id", *POINT))
+    return with_stores_nearby(sales, distinct_stores(spark, data_dir)).drop(*POINT)
 
 
 def store_duplicate_groups(spark: SparkSession, data_dir: str, metres: float = 50) -> DataFrame:
     """One row per real shop, merging entries with the same tidied name that are chained a few doors apart."""
-    name_key = f"nullif({comparable_name('name', blanks=BLANKS)}, '')"
-    stores = materialize(with_columns(distinct_stores(spark, data_dir), name_key=name_key))
-    shops = (
-        with_cluster(stores.where("name_key IS NOT NULL"), ["name_key"], metres)
-        .groupBy("name_key", "cluster")
-        .agg(*named(entries="count(*)", longitude="avg(longitude)", latitude="avg(latitude)"))
-    )
-    nameless = stores.where("name_key IS NULL").selectExpr("name_key", "1L AS entries", "longitude", "latitude")
-    return shops.drop("cluster").unionByName(nameless)
+    return merge_duplicates(distinct_stores(spark, data_dir), metres)

@@ -1,16 +1,36 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor.
+
+A result is written there as Parquet when it is read more than once, or when its size decides how a later step
+runs. Unlike a cached or checkpointed DataFrame, it can then be measured and read a few columns at a time.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from hearthgrid.sources.folders import TemporaryFolder
+
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
-from hearthgrid.sources.folders import Folder
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows read back from scratch, with their number and whatever else was measured as they were written."""
+
+    rows: DataFrame
+    path: str
+    count: int
+    metrics: dict[str, Any]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,26 +44,51 @@ def shared_root(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-@cache
-def _session_folder(spark: SparkSession, root: str) -> str:
-    return Folder(spark, root).temporary_child("hearthgrid")
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = TemporaryFolder(spark, shared_root(spark), "hearthgrid").uri
+    return _application_folders[application]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared root that lasts as long as the application."""
-    return f"{_session_folder(spark, shared_root(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path under the shared root. It lasts as long as the application, or the enclosing scope."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the block's intermediate results when it ends, so that a stream does not pile them up."""
+    folder = TemporaryFolder(spark, shared_root(spark), "hearthgrid")
+    token = _scope_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute rows once into Parquet and return them with their lineage cut and their true size known."""
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "step")
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, and return them with their lineage cut."""
+    return _write_and_read(rows, new_folder(rows.sparkSession, "step"))
+
+
+def stage(rows: DataFrame, **metrics: Column) -> Staged:
+    """Materialize rows, counting them and computing the aggregates in `metrics` in the same pass."""
+    path, observation = new_folder(rows.sparkSession, "step"), Observation()
+    aggregates = [value.alias(name) for name, value in metrics.items()]
+    stored = _write_and_read(rows.observe(observation, F.count("*").alias("_count"), *aggregates), path)
+    observed = observation.get
+    return Staged(stored, path, observed.pop("_count"), observed)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

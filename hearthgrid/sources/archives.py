@@ -1,15 +1,9 @@
 """Reading an archive of zipped JSON pages: one small file per crawled page, in folders by area, feed and day.
 
-Python only opens the zips, which Spark cannot. Paths are filtered before that and records are typed after
-it, both in the JVM.
+Python only opens the zips, which Spark cannot. Paths are filtered before that and records are typed after it,
+both in the JVM.
 """
 
-import io
-import json
-import lzma
-import struct
-import zipfile
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -17,45 +11,44 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from hearthgrid.functions.columns import with_columns
 from hearthgrid.functions.text import matches
-from hearthgrid.operators.joins import on_all_cores
+from hearthgrid.operators.partitioning import on_all_cores
 from hearthgrid.sources.folders import Folder
-from hearthgrid.sources.named_files import member_name
+from hearthgrid.sources.zipped import Page, open_page
+
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+PAGES_PER_BATCH = 64
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PAGE_PATH = f"area_[0-9]+/(?:sale/{_DAY}/sale_[^/]*_maxprice_|rental/{_DAY}/rental_[^/]*_page_)[^/]*[.]zip"
-# Everything that the zip reader and its codecs raise on damaged or unsupported content.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    lzma.LZMAError,
-    zlib.error,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-_PAGES_PER_BATCH = 64
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _as_archive(files: DataFrame, root_uri: str) -> DataFrame:
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return files.select(
+        F.substr("path", F.lit(len(root_uri) + 2)).alias("file_path"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("landed_at"),
+        "content",
+    )
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """The files with content below a folder: file_path relative to it, landed_at and content."""
     uri = Folder(spark, root).uri
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
-    return files.selectExpr(
-        f"substring(path, {len(uri) + 2}) AS file_path",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01') AS landed_at",
-        "content",
-    )
+    return _as_archive(spark.read.format("binaryFile").load(uri, recursiveFileLookup=True), uri)
+
+
+def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same files as a stream, each taken once as it lands."""
+    uri = Folder(spark, root).uri
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _as_archive(reader.load(uri), uri)
 
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -67,68 +60,40 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     prefix = len(urlsplit(Folder(spark, root).uri).path) + 1
     names = pa.array([unquote(urlsplit(uri).path)[prefix:] for uri in files.inputFiles()], pa.string())
     empty = spark.createDataFrame(pa.table({"file_path": names})).join(files, "file_path", "left_anti")
-    return files.unionByName(with_columns(empty, content="X''"), allowMissingColumns=True)
+    return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
 
 
 def with_page_columns(files: DataFrame) -> DataFrame:
     """Add the feed and scrape_day that a file's folders name. Both are null for files that are no page."""
-    day = f"IF({matches('file_path', _PAGE_PATH)}, try_cast(split_part(file_path, '/', 3) AS DATE), NULL)"
-    dated = with_columns(files, scrape_day=day)
-    return with_columns(dated, feed="IF(scrape_day IS NULL, NULL, split_part(file_path, '/', 2))")
+    folders = F.split("file_path", "/")
+    day = F.when(matches(F.col("file_path"), _PAGE_PATH), F.get(folders, 2).try_cast("date"))
+    return files.withColumns({"feed": F.when(day.isNotNull(), F.get(folders, 1)), "scrape_day": day})
 
 
 def page_files(files: DataFrame) -> DataFrame:
     """Only the files that are pages, with their feed and scrape_day."""
-    return with_page_columns(files).where("scrape_day IS NOT NULL")
-
-
-def _open_page(file_path: str, content: bytes) -> tuple[str, str, list[dict]]:
-    """A page's status, JSON text and records."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            if member_name(file_path) not in archive.namelist():
-                return "no_member", "", []
-            member = archive.read(member_name(file_path))
-    except _DAMAGE:
-        return "bad_zip", "", []
-    try:
-        text = member.decode()
-        records = json.loads(text, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return "bad_json", "", []
-    if isinstance(records, list) and all(isinstance(record, dict) for record in records):
-        return "ok", text, records
-    return "bad_json", "", []
-
-
-def _opened(pages: DataFrame, name: str, kind: pa.DataType, extract: Callable[[str, list], Any]) -> DataFrame:
-    """Replace each page's content with its status and one value extracted from its text and records."""
-
-    def open_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return with_page_columns(files).where(F.col("scrape_day").isNotNull())
+
+
+def open_pages(pages: DataFrame, name: str, kind: pa.DataType, extract: Callable[[Page], Any]) -> DataFrame:
+    """Replace each page's content with its `status` and one column extracted from the opened page."""
+
+    def open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _PAGES_PER_BATCH):
-                few = batch.slice(start, _PAGES_PER_BATCH)
-                opened = list(map(_open_page, few["file_path"].to_pylist(), few["content"].to_pylist()))
-                statuses = pa.array([status for status, _, _ in opened])
-                values = pa.array([extract(text, records) for _, text, records in opened], kind)
+            for start in range(0, len(batch), PAGES_PER_BATCH):
+                few = batch.slice(start, PAGES_PER_BATCH)
+                opened = list(map(open_page, few["file_path"].to_pylist(), few["content"].to_pylist()))
+                statuses = pa.array([page.status for page in opened])
+                values = pa.array([extract(page) for page in opened], kind)
                 yield few.drop_columns("content").append_column("status", statuses).append_column(name, values)
 
-    kept = StructType([field for field in pages.schema if field.name != "content"])
-    return on_all_cores(pages).mapInArrow(open_pages, kept.add("status", "string").add(name, from_arrow_type(kind)))
+    schema = StructType([field for field in pages.schema if field.name != "content"])
+    return on_all_cores(pages).mapInArrow(open_batches, schema.add("status", "string").add(name, from_arrow_type(kind)))
 
 
 def count_records(pages: DataFrame) -> DataFrame:
-    """Each page's status (ok, bad_zip, no_member or bad_json) and its number of `records`."""
-    return _opened(pages, "records", pa.int64(), lambda _, records: len(records))
-
-
-def _record_texts(text: str, records: list[dict]) -> list[str]:
-    decoder, texts, end = json.JSONDecoder(), [], 0
-    for _ in records:
-        start = text.index("{", end)
-        _, end = decoder.raw_decode(text, start)
-        texts.append(text[start:end])
-    return texts
+    """Each page with its status and its number of `records`, which is null if it cannot be read."""
+    return open_pages(pages, "records", pa.int64(), lambda page: len(page.records) if page.status == "ok" else None)
 
 
 def unpack_records(pages: DataFrame) -> DataFrame:
@@ -136,8 +101,8 @@ def unpack_records(pages: DataFrame) -> DataFrame:
 
     An empty or unreadable page gives one row in which the last two are null.
     """
-    opened = _opened(pages, "records", pa.list_(pa.string()), _record_texts)
-    return opened.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, raw_json)")
+    opened = open_pages(pages, "records", pa.list_(pa.string()), lambda page: list(page.record_texts()))
+    return opened.select("*", F.posexplode_outer("records").alias("record_no", "raw_json")).drop("records")
 
 
 def _key_paths(record: dict) -> Iterator[tuple[str, bool]]:
@@ -150,14 +115,14 @@ def _key_paths(record: dict) -> Iterator[tuple[str, bool]]:
                 pending.append((f"{prefix}{key}.", value))
 
 
-def _key_counts(_: str, records: list[dict]) -> list[tuple]:
+def _key_counts(page: Page) -> list[tuple]:
     present, null = Counter(), Counter()
-    for record in records:
+    for record in page.records:
         paths = list(_key_paths(record))
         present.update({path for path, _ in paths})
         null.update({path for path, is_null in paths if is_null})
     counts = [(path.encode(errors="replace"), count, null[path]) for path, count in present.items()]
-    return [(None, len(records), 0), *counts]
+    return [(None, len(page.records), 0), *counts]
 
 
 def count_keys(pages: DataFrame) -> DataFrame:
@@ -166,4 +131,4 @@ def count_keys(pages: DataFrame) -> DataFrame:
     The row with a null key_path counts all of the page's records.
     """
     entry = pa.struct({"key_path": pa.string(), "records": pa.int64(), "null_values": pa.int64()})
-    return _opened(pages, "keys", pa.list_(entry), _key_counts).selectExpr("* EXCEPT (keys)", "inline(keys)")
+    return open_pages(pages, "keys", pa.list_(entry), _key_counts).select("*", F.inline("keys")).drop("keys")

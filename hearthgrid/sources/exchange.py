@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthgrid.functions.text import json_object
+from hearthgrid.functions.text import json_object, null_if_empty
 from hearthgrid.sources.named_files import Layout, write_named_files
 
 STORE_CSV = "name string, latitude double, longitude double"
@@ -21,7 +22,17 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_KEEP_NULLS = "map('ignoreNullFields', 'false')"
+
+
+def _json_members(value: Column) -> Column:
+    """A struct or map as the inside of a JSON object, without the braces."""
+    return F.regexp_extract(F.to_json(value, {"ignoreNullFields": "false"}), r"(?s)\{(.*)\}", 1)
+
+
+def _json_with_shape(record: Column, key: str) -> Column:
+    """A struct as JSON, with the column `shape` nested under `key` as an object, or as null if it is none."""
+    shape = F.coalesce(json_object(F.col("shape")), F.lit("null"))
+    return F.concat(F.lit("{"), _json_members(record), F.lit(f',"{key}":'), shape, F.lit("}"))
 
 
 def write_store_csv(stores: DataFrame, path: str) -> None:
@@ -31,27 +42,28 @@ def write_store_csv(stores: DataFrame, path: str) -> None:
 def read_store_csv(spark: SparkSession, path: str) -> DataFrame:
     """Stores from headed CSV files. CSV cannot tell an empty name from a missing one; both become null."""
     stores = spark.read.schema(STORE_CSV).options(**_CSV_OPTIONS, multiLine=True).csv(path)
-    return stores.selectExpr("nullif(name, '') AS name", "latitude", "longitude")
+    return stores.withColumn("name", null_if_empty("name"))
 
 
 def write_places_json(places: DataFrame, folder: str, name: str = "places.json") -> None:
     """Write commute destinations as one JSON object keyed by name."""
-    entry = "to_json(map(place_name, named_struct('coordinate', coordinate, 'time', arrive_time, 'weekday', weekday)))"
-    members = places.selectExpr(f"'{name}' AS file_path", f"substring({entry}, 2, length({entry}) - 2) AS text")
+    details = F.struct("coordinate", F.col("arrive_time").alias("time"), "weekday")
+    member = _json_members(F.create_map("place_name", details))
+    members = places.select(F.lit(name).alias("file_path"), member.alias("text"))
     write_named_files(members, folder, Layout("{", ",\n", "}\n"), order=["text"])
 
 
 def read_places_json(spark: SparkSession, path: str) -> DataFrame:
     """Commute destinations from a JSON object keyed by name, in the shape of the places table."""
-    entries = spark.read.text(path, wholetext=True).selectExpr(f"explode(from_json(value, '{PLACES_JSON}'))")
-    return entries.selectExpr("key AS place_name", "value.coordinate", "value.time AS arrive_time", "value.weekday")
+    files = spark.read.text(path, wholetext=True)
+    entries = files.select(F.explode(F.from_json("value", PLACES_JSON)).alias("place_name", "details"))
+    return entries.select("place_name", "details.*").withColumnRenamed("time", "arrive_time")
 
 
 def write_isochrone_json(isochrones: DataFrame, path: str) -> None:
-    """Write isochrones as JSON Lines with the shape nested as an object, or null if it is none."""
-    band = f"to_json(struct(place_name, commute_mode AS mode, cutoff_time), {_KEEP_NULLS})"
-    line = f"""concat(rtrim('}}', {band}), ',"shape":', coalesce({json_object("shape")}, 'null'), '}}')"""
-    isochrones.selectExpr(line).write.text(path)
+    """Write isochrones as JSON Lines, each with its shape as a nested GeoJSON object."""
+    band = F.struct("place_name", F.col("commute_mode").alias("mode"), "cutoff_time")
+    isochrones.select(_json_with_shape(band, "shape")).write.text(path)
 
 
 def read_isochrone_json(spark: SparkSession, path: str, is_array: bool = False) -> DataFrame:
@@ -60,21 +72,25 @@ def read_isochrone_json(spark: SparkSession, path: str, is_array: bool = False)
     return records.withColumnRenamed("mode", "commute_mode")
 
 
-def write_feature_collections(features: DataFrame, root: str, folder: str) -> None:
-    """Write features (feature_id, shape) as FeatureCollections, into the subfolder that `folder` computes.
+def write_feature_collections(features: DataFrame, root: str) -> dict[int, str]:
+    """Write flood features as FeatureCollections, and return the folder that each return period went to.
 
     A collection can only be read whole, so each is kept to a few hundred features.
     """
-    files = max(1, math.ceil(features.count() / FEATURES_PER_FILE))
-    rows = features.selectExpr(
-        f"concat({folder}, '/part_', pmod(xxhash64(feature_id), {files}), '.geojson') AS file_path",
-        f"""concat('{{"type":"Feature","id":', feature_id, ',"properties":{{}},"geometry":',
-                   coalesce({json_object("shape")}, 'null'), '}}') AS text""",
+    sizes = dict(features.groupBy("return_period").count().collect())
+    files = math.ceil(max(sizes.values(), default=1) / FEATURES_PER_FILE)
+    file_path = F.format_string("%d/part_%d.geojson", "return_period", F.pmod(F.xxhash64("feature_id"), F.lit(files)))
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.col("feature_id").alias("id"),
+        F.struct("return_period").alias("properties"),
     )
+    rows = features.select(file_path.alias("file_path"), _json_with_shape(feature, "geometry").alias("text"))
     write_named_files(rows, root, Layout('{"type":"FeatureCollection","features":[\n', ",\n", "\n]}\n"))
+    return {period: f"{root}/{period}" for period in sizes}
 
 
 def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
     """One row per feature: its id as text and its geometry as the GeoJSON text `shape`."""
-    reader = spark.read.schema(FEATURE_COLLECTION).options(multiLine=True, mode="FAILFAST")
-    return reader.json(path).selectExpr("inline(features) AS (feature_id, shape)")
+    collections = spark.read.schema(FEATURE_COLLECTION).options(multiLine=True, mode="FAILFAST").json(path)
+    return collections.select(F.inline("features").alias("feature_id", "shape"))

@@ -21,9 +21,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def create(self) -> None:
-        self._files.mkdirs(self._path)
-
     def size(self) -> int:
         """The bytes held by all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -48,9 +45,15 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
-    def temporary_child(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that goes away when this application ends."""
-        child = self._to_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that goes away when the application ends, if it is not removed before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,49 +1,85 @@
-"""Reports as HTML tables, one listing per line so that Spark can both write and read them in parallel."""
+"""Reports as HTML tables, one listing per line so that Spark can both write and read them in parallel.
 
-from collections.abc import Mapping, Sequence
+All executors render and sort the lines, as part files in scratch. Only the last step is one task per report: it
+strings the parts together and holds a line at a time.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import io
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
 
-from hearthgrid.functions.text import html_escaped, literal
-from hearthgrid.sources.named_files import Layout, write_named_files
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_PAGE = Layout(
-    head='<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>Homes</title></head><body><table>\n',
-    separator="\n",
-    tail="\n</tbody></table></body></html>\n",
-)
+from hearthgrid.functions.text import html_escaped
+from hearthgrid.scratch import new_folder
+from hearthgrid.sources.named_files import Publisher, file_system, publishing
 
+_HEAD = """<!DOCTYPE html>
+<html><head><meta charset="utf-8"><title>Homes</title></head><body><table>
+<thead><tr>{}</tr></thead><tbody>
+"""
+_TAIL = "</tbody></table></body></html>\n"
 
-def table_cells(columns: Sequence[str]) -> str:
+
+@cache
+def _cell(name: str) -> Column:
+    content = html_escaped(F.col(name).cast("string"))
+    if name == "link":
+        anchor = F.format_string('<a href="%1$s" target="_blank">%1$s</a>', content)
+        content = F.when(F.isnull(name), "").otherwise(anchor)
+    return F.concat(F.lit(f'<td class="{name}">'), content, F.lit("</td>"))
+
+
+def table_cells(columns: Sequence[str]) -> Column:
     """The escaped cells of one listing. The column `link` becomes a clickable link."""
-    cells = []
-    for name in columns:
-        content = html_escaped(f"CAST({name} AS STRING)")
-        if name == "link":
-            anchor = f"""concat('<a href="', {content}, '" target="_blank">', {content}, '</a>')"""
-            content = f"IF(link IS NULL, '', {anchor})"
-        cells.append(f"""'<td class="{name}">', {content}, '</td>'""")
-    return f"concat({', '.join(cells)})"
-
-
-def write_html_tables(rows: DataFrame, root: str, headers: Mapping[str, Sequence[str]]) -> None:
-    """Write rows (file_path, position, listing_id, cells). Every path in `headers` gets a file, even if empty."""
-    heads = []
-    for path, columns in headers.items():
-        head = "<thead><tr>" + "".join(f"<th>{name}</th>" for name in columns) + "</tr></thead><tbody>"
-        heads.append(f"({literal(path)}, 0L, {literal(head)})")
-    line = f"""concat('<tr data-position="', position, '" data-listing="', {html_escaped("listing_id")}, '">',
-                      cells, '</tr>')"""
-    lines = rows.selectExpr("file_path", "position", f"{line} AS text")
-    write_named_files(lines.union(rows.sparkSession.sql(f"VALUES {', '.join(heads)}")), root, _PAGE, ["position"])
+    return F.concat(*map(_cell, columns))
+
+
+def _lines_of_parts(folder_uri: str) -> Iterator[bytes]:
+    files, folder = file_system(folder_uri)
+    entries = files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    parts = [entry.path for entry in entries if entry.base_name.startswith("part-")]
+    # Part numbers outgrow their padding in very large jobs, so shorter names come first.
+    for path in sorted(parts, key=lambda path: (len(path), path)):
+        with files.open_input_stream(path) as part:
+            yield from io.BufferedReader(part)
+
+
+def _assemble(publisher: Publisher, file_path: str, columns: Sequence[str], parts_uri: str) -> None:
+    with publisher.open(file_path) as out:
+        out.write(_HEAD.format("".join(f"<th>{name}</th>" for name in columns)).encode())
+        for position, line in enumerate(_lines_of_parts(parts_uri), 1):
+            out.write(line.replace(b"<tr", b'<tr data-position="%d"' % position, 1))
+        out.write(_TAIL.encode())
+
+
+def write_html_tables(
+    rows: DataFrame, root: str, headers: Mapping[str, Sequence[str]], order: Sequence[Column]
+) -> None:
+    """Write rows (file_path, listing_id, cells) in `order`. Every path in `headers` gets a file, even if empty."""
+    spark = rows.sparkSession
+    parts = new_folder(spark, "report-parts")
+    line = F.format_string('<tr data-listing="%s">%s</tr>', html_escaped(F.col("listing_id")), "cells")
+    (
+        rows.withColumn("file_no", F.array_position(F.lit(list(headers)), F.col("file_path")))
+        .orderBy("file_no", *order)
+        .select("file_no", line.alias("line"))
+        .write.partitionBy("file_no")
+        .text(parts, compression="none")
+    )
+    files = [(path, columns, f"{parts}/file_no={no}") for no, (path, columns) in enumerate(headers.items(), 1)]
+    with publishing(spark, root) as publisher:
+        spark.sparkContext.parallelize(files, len(files)).foreach(lambda file: _assemble(publisher, *file))
 
 
 def read_html_tables(spark: SparkSession, root: str, paths: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """The listings in published files: file_path, position, listing_id and the markup of some columns."""
     lines = spark.read.text([f"{root}/{path}" for path in paths], lineSep="\n")
-    return lines.where("startswith(value, '<tr data-position=')").selectExpr(
-        "substring_index(_metadata.file_path, '/', -2) AS file_path",
-        """bigint(regexp_extract(value, 'data-position="([0-9]+)"')) AS position""",
-        """regexp_extract(value, 'data-listing="([^"]*)"') AS listing_id""",
-        *[f"""regexp_extract(value, '(?s)<td class="{name}">(.*?)</td>') AS {name}""" for name in columns],
+    return lines.where(F.col("value").startswith("<tr data-position=")).select(
+        F.substring_index("_metadata.file_path", "/", -2).alias("file_path"),
+        F.regexp_extract("value", 'data-position="([0-9]+)"', 1).cast("bigint").alias("position"),
+        F.regexp_extract("value", 'data-listing="([^"]*)"', 1).alias("listing_id"),
+        *[F.regexp_extract("value", f'(?s)<td class="{name}">(.*?)</td>', 1).alias(name) for name in columns],
     )

@@ -1,14 +1,13 @@
 """A sink for files whose names and framing matter, which Spark's own writers cannot produce.
 
-Executors stream the rows of each file to shared storage, so a file may be larger than memory. A file is
-written under a hidden draft name and then moved into place, which makes retried tasks and reruns harmless.
+Executors stream the rows of each file to shared storage, so a file may be larger than memory. A file is written
+as a draft and then moved into place, which makes retried tasks and reruns harmless.
 """
 
 import posixpath
 import uuid
-import zipfile
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -16,10 +15,12 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthgrid.operators.joins import spread
-from hearthgrid.sources.folders import Folder
+from hearthgrid.operators.partitioning import spread
+from hearthgrid.sources.folders import Folder, TemporaryFolder
+from hearthgrid.sources.zipped import new_member
 
 
 @dataclass(frozen=True)
@@ -32,34 +33,47 @@ class Layout:
     zipped: bool = False
 
 
-def member_name(zip_path: str) -> str:
-    """The name of the JSON member inside a page's zip."""
-    return posixpath.basename(zip_path).removesuffix(".zip") + ".json"
-
-
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """How a Python task reaches a Hadoop path."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+@dataclass(frozen=True)
+class Publisher:
+    """The handle through which tasks create files below `root`, each appearing whole or not at all."""
+
+    root: str
+    drafts: str
+
+    @contextmanager
+    def open(self, file_path: str) -> Iterator[BinaryIO]:
+        files, target = file_system(f"{self.root}/{file_path}")
+        _, draft = file_system(f"{self.drafts}/{uuid.uuid4().hex}")
+        with files.open_output_stream(draft, buffer_size=1 << 16) as stream:
+            yield stream
+        files.create_dir(posixpath.dirname(target))
+        files.move(draft, target)
+
+
 @contextmanager
-def _published(files: fs.FileSystem, path: str, zipped: bool) -> Iterator[BinaryIO]:
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    files.create_dir(folder)
-    stream = files.open_output_stream(draft, buffer_size=1 << 16)
+def publishing(spark: SparkSession, root: str) -> Iterator[Publisher]:
+    """A publisher for one job. Drafts left by failed tasks and lost executors go when the block ends."""
+    drafts = TemporaryFolder(spark, root, ".drafts")
     try:
-        with stream, ExitStack() as stack:
-            if zipped:
-                archive = stack.enter_context(zipfile.ZipFile(stream, "w", zipfile.ZIP_LZMA))
-                yield stack.enter_context(archive.open(member_name(path), "w", force_zip64=True))
-            else:
-                yield stream
-        files.move(draft, path)
-    except BaseException:
-        files.delete_file(draft)
-        raise
+        yield Publisher(Folder(spark, root).uri, drafts.uri)
+    finally:
+        drafts.remove()
+
+
+def _write_file(publisher: Publisher, file_path: str, layout: Layout, texts: Iterator[bytes]) -> None:
+    separator = layout.separator.encode()
+    with publisher.open(file_path) as file, new_member(file, file_path) if layout.zipped else nullcontext(file) as out:
+        out.write(layout.head.encode())
+        for number, text in enumerate(texts):
+            out.write(separator + text if number else text)
+        out.write(layout.tail.encode())
 
 
 def write_named_files(rows: DataFrame, root: str, layout: Layout, order: Sequence[str] = ()) -> None:
@@ -67,21 +81,14 @@ def write_named_files(rows: DataFrame, root: str, layout: Layout, order: Sequenc
 
     A row whose text is null adds nothing, but makes sure that its file exists.
     """
-    folder = Folder(rows.sparkSession, root)
-    folder.create()
-    uri = folder.uri
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _file_system(uri)
-        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        for file_path, group in groupby(pairs, itemgetter(0)):
-            with _published(files, f"{base}/{file_path}", layout.zipped) as out:
-                out.write(layout.head.encode())
-                for number, text in enumerate(text for _, text in group if text is not None):
-                    out.write(layout.separator.encode() + text if number else text)
-                out.write(layout.tail.encode())
-        yield from ()
-
     in_order = spread(rows, "file_path").sortWithinPartitions("file_path", *order)
-    as_bytes = in_order.selectExpr("file_path", "CAST(text AS BINARY) AS text")
-    as_bytes.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    as_bytes = in_order.select("file_path", F.col("text").cast("binary"))
+    with publishing(rows.sparkSession, root) as publisher:
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+            for file_path, group in groupby(pairs, itemgetter(0)):
+                _write_file(publisher, file_path, layout, (text for _, text in group if text is not None))
+            yield from ()
+
+        as_bytes.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()

@@ -1,8 +1,8 @@
 """An output folder of Parquet tables that are replaced all or nothing.
 
-Every write goes to a fresh folder, and a small JSON manifest then names the folders that make up each
-table. Until that manifest appears, readers see the old tables, so a half-written table or day never counts.
-Nothing is overwritten or deleted; `superseded` lists what a retention rule may expire.
+Every write goes to a fresh folder, and a small JSON manifest then names the folders that make up each table.
+Until that manifest appears, readers see the old tables, so a half-written table or day never counts. Nothing is
+overwritten or deleted; `superseded` lists what a retention rule may expire.
 """
 
 import copy
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from hearthgrid.scratch import new_folder
 from hearthgrid.sources.folders import Folder
 
+Partitions = Iterable[date | int]
+
 
 class Warehouse:
     """The tables of one job. One job writes to a root at a time; a second one fails at its commit."""
@@ -28,16 +31,19 @@ class Warehouse:
         self.root = Folder(spark, root).uri
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._in_transaction = False
-        committed = [name for name in self._manifests.names() if name.endswith(".json")]
         self._manifest = {"version": 0, "tables": {}, "notes": {}}
-        if committed:
+        if committed := [name for name in self._manifests.names() if name.endswith(".json")]:
             self._manifest = json.loads(self._manifests.read_text(committed[-1]))
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse in the shared scratch folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
+    @property
+    def tables(self) -> list[str]:
+        return sorted(self._manifest["tables"])
+
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]
 
@@ -48,7 +54,10 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all writes of the block together. Inside it, this object already reads the new tables."""
+        """Publish all writes of the block together. Inside it, this object already reads the new tables.
+
+        Within a transaction, different tables may be written from different threads.
+        """
         if self._in_transaction:
             yield
             return
@@ -66,70 +75,81 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table, and return it as stored."""
-        return self._write(table, rows, kept=[])
+        with self.transaction():
+            folder = self._fresh_folder()
+            rows.write.parquet(f"{self.root}/{table}/{folder}")
+            self._manifest["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
+        return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without touching its files, and return the whole table."""
-        return self._write(table, rows, kept=self._manifest["tables"].get(table, {}).get("folders", []))
+    def replace_partitions(self, table: str, rows: DataFrame, partitions: Partitions, by: str = "scrape_day") -> None:
+        """Replace some partitions of a table and leave the others alone. One without rows is finished too."""
+        self._write_partitions(table, rows, partitions, by, append=False)
 
-    def replace_days(self, table: str, rows: DataFrame, days: Iterable[date]) -> None:
-        """Replace the given days of a table kept by scrape_day. A day without rows is finished too."""
-        self._write_days(table, rows, days, append=False)
+    def append_partitions(self, table: str, rows: DataFrame, partitions: Partitions, by: str = "scrape_day") -> None:
+        """Add rows to some partitions of a table without touching their files."""
+        self._write_partitions(table, rows, partitions, by, append=True)
 
-    def append_days(self, table: str, rows: DataFrame, days: Iterable[date]) -> None:
-        """Add rows to the given days of a table kept by scrape_day."""
-        self._write_days(table, rows, days, append=True)
+    def forget(self, table: str) -> None:
+        """Take a table out of the warehouse, if it is there. Its files stay."""
+        with self.transaction():
+            self._manifest["tables"].pop(table, None)
 
     def days(self, table: str) -> dict[date, int]:
-        """The finished days of a table in order, each with the version that last wrote it."""
-        stored = self._manifest["tables"].get(table, {}).get("days", {})
+        """The finished days of a table partitioned by day, in order, each with the version that last wrote it."""
+        stored = self._partitions(table)
         return {date.fromisoformat(day): stored[day]["version"] for day in sorted(stored)}
 
-    def read(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
-        """Read a table with its recorded schema. With `days`, no other day's files are even listed."""
+    def read(self, table: str, partitions: Partitions | None = None) -> DataFrame:
+        """Read a table with its recorded schema. With `partitions`, no other files are even listed."""
+        if table not in self:
+            raise LookupError(f"{self.root} has no table {table}")
         schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
-        paths = [f"{self.root}/{table}/{folder}" for folder in self._folders(table, days)]
+        paths = [f"{self.root}/{table}/{folder}" for folder in self._folders(table, partitions)]
         if not paths:
-            return self.spark.range(0).select(
-                *[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            )
+            return self._empty(schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*paths).drop("_write")
+        return reader.parquet(*paths).select(*schema.names)
+
+    def read_or_empty(self, table: str, schema: StructType, partitions: Partitions | None = None) -> DataFrame:
+        """Read a table that the first run of a job has yet to create."""
+        return self.read(table, partitions) if table in self else self._empty(schema)
 
     def superseded(self) -> list[str]:
-        """Folders that no table uses any more: replaced versions and the remains of failed writes."""
+        """Folders that their table no longer uses: replaced versions and the remains of failed writes."""
         unused = []
-        for table in self._manifest["tables"]:
+        for table in self.tables:
             live = {folder.split("/")[0] for folder in self._folders(table, None)}
             written = Folder(self.spark, f"{self.root}/{table}").names()
             unused += [f"{self.root}/{table}/{name}" for name in written if name not in live]
         return unused
 
-    def _folders(self, table: str, days: Iterable[date] | None) -> list[str]:
-        entry = self._manifest["tables"][table]
-        if "days" not in entry:
-            return entry["folders"]
-        wanted = entry["days"].keys() if days is None else entry["days"].keys() & map(str, days)
-        return [folder for day in sorted(wanted) for folder in entry["days"][day]["folders"]]
+    def _empty(self, schema: StructType) -> DataFrame:
+        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+    def _partitions(self, table: str) -> dict[str, dict]:
+        return self._manifest["tables"].get(table, {}).get("partitions", {})
+
+    def _folders(self, table: str, partitions: Partitions | None) -> list[str]:
+        stored = self._partitions(table)
+        wanted = stored.keys() if partitions is None else stored.keys() & map(str, partitions)
+        unpartitioned = self._manifest["tables"][table].get("folders", [])
+        return unpartitioned + [folder for value in sorted(wanted) for folder in stored[value]["folders"]]
 
     def _fresh_folder(self) -> str:
         return f"_write=v{self._manifest['version']}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        with self.transaction():
-            folder = self._fresh_folder()
-            rows.write.parquet(f"{self.root}/{table}/{folder}")
-            self._manifest["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
-        return self.read(table)
-
-    def _write_days(self, table: str, rows: DataFrame, days: Iterable[date], append: bool) -> None:
+    def _write_partitions(self, table: str, rows: DataFrame, partitions: Partitions, by: str, append: bool) -> None:
+        subfolders = {str(value): f"{by}={value}" for value in partitions}
         with self.transaction():
             folder = self._fresh_folder()
-            rows.write.partitionBy("scrape_day").parquet(f"{self.root}/{table}/{folder}")
-            written = Folder(self.spark, f"{self.root}/{table}/{folder}").names()
-            stored = self._manifest["tables"].get(table, {}).get("days", {})
-            for day in map(str, days):
-                kept = stored[day]["folders"] if append and day in stored else []
-                added = [f"{folder}/scrape_day={day}"] if f"scrape_day={day}" in written else []
-                stored[day] = {"version": self._manifest["version"], "folders": kept + added}
-            self._manifest["tables"][table] = {"schema": rows.schema.jsonValue(), "days": stored}
+            rows.write.partitionBy(by).parquet(f"{self.root}/{table}/{folder}")
+            written = {name for name in Folder(self.spark, f"{self.root}/{table}/{folder}").names() if "=" in name}
+            if strays := written.difference(subfolders.values()):
+                raise ValueError(f"rows for {table} lie outside the partitions being written: {sorted(strays)}")
+
+            stored = self._partitions(table)
+            for value, subfolder in subfolders.items():
+                kept = stored[value]["folders"] if append and value in stored else []
+                added = [f"{folder}/{subfolder}"] if subfolder in written else []
+                stored[value] = {"version": self._manifest["version"], "folders": kept + added}
+            self._manifest["tables"][table] = {"schema": rows.schema.jsonValue(), "partitions": stored}

@@ -1,15 +1,16 @@
 """Telling a household about a home as soon as one record of it matches their search."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthgrid.city import RENTAL_SEARCH, WIDE_ROUTES
-from hearthgrid.functions.columns import with_columns
-from hearthgrid.functions.text import all_of
+from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.cleaning import clean
 from hearthgrid.operators.enrichment import GROCERY_COLUMNS, Enricher
-from hearthgrid.operators.ranking import top_rows
-from hearthgrid.operators.search import Search
+from hearthgrid.operators.ranking import first_rows
+from hearthgrid.operators.runs import load_days
+from hearthgrid.operators.search import Search, passes_all
 from hearthgrid.plans.surroundings.inputs import read_surroundings
 from hearthgrid.scratch import materialize
 from hearthgrid.sources.tables import stream_table
@@ -18,11 +19,19 @@ from hearthgrid.streaming.runner import follow
 
 ALERTS = "alerts"
 
-_EARLIEST = ["alerted_at", "scrape_day", "price", "longitude", "latitude"]
+# The order in which a listing's matching records compete for its one alert.
+_EARLIEST = ["alerted_at", "scrape_day", "price", *POINT]
 
 
-def _earliest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return top_rows(rows, keys, _EARLIEST, 1).drop("position")
+def _merge_alerts(warehouse: Warehouse, key: str, candidates: DataFrame) -> None:
+    """Store the candidates that are a listing's first or earlier than its alert, rewriting only the days affected."""
+    claim, raised = F.struct(*_EARLIEST), F.col("raised")
+    stored = warehouse.read_or_empty(ALERTS, candidates.schema).select(key, claim.alias("raised"))
+    news = materialize(candidates.join(stored, key, "left").where(raised.isNull() | (claim < raised)))
+
+    days = load_days(news.select(F.explode(F.array("scrape_day", "raised.scrape_day")).alias("scrape_day")))
+    standing = warehouse.read_or_empty(ALERTS, candidates.schema, days).join(news, key, "left_anti")
+    warehouse.replace_partitions(ALERTS, standing.unionByName(news.drop("raised")), days)
 
 
 def raise_alerts(
@@ -30,20 +39,17 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Keep one stored alert per listing that ever matched, describing its earliest matching record.
 
-    A match that landed earlier but is read later replaces the alert; repeats and returns add none.
+    Each record is judged alone. A match that landed earlier but is read later replaces the alert; repeats and
+    returns add none.
     """
-    feed = search.feed
-    pin = [feed.key, "longitude", "latitude"]
-    records = with_columns(clean(feed, stream, "landed_at"), **feed.served, alerted_at="landed_at")
-    suitable = records.where(all_of(*search.home_tests.values())).select(feed.key, *_EARLIEST)
+    feed, pin = search.feed, [search.feed.key, *POINT]
+    records = clean(feed, stream, "landed_at").withColumns(feed.served()).withColumnRenamed("landed_at", "alerted_at")
+    suitable = records.where(passes_all(search.home_tests)).select(feed.key, *_EARLIEST)
 
     def apply(batch: DataFrame) -> None:
-        placed = enricher.enrich(materialize(_earliest(batch, pin)), pin)
-        matches = placed.where(all_of(*search.place_tests.values()))
-        alerts = matches.select(feed.key, *_EARLIEST, "flood_risk", *GROCERY_COLUMNS)
-        if ALERTS in warehouse:
-            alerts = alerts.unionByName(warehouse.read(ALERTS))
-        warehouse.replace(ALERTS, _earliest(alerts, [feed.key]))
+        placed = enricher.enrich(materialize(first_rows(batch, pin, _EARLIEST)), pin)
+        matches = first_rows(placed.where(passes_all(search.place_tests)), [feed.key], _EARLIEST)
+        _merge_alerts(warehouse, feed.key, matches.select(feed.key, *_EARLIEST, "flood_risk", *GROCERY_COLUMNS))
 
     return follow(suitable, warehouse, apply, every)
 
@@ -53,4 +59,4 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, search: Search = RE
     warehouse = Warehouse.temporary(spark)
     enricher = Enricher(read_surroundings(spark, data_dir), search.routes_tested(WIDE_ROUTES[search.feed.name]))
     raise_alerts(stream_table(spark, data_dir, search.feed.table), warehouse, search, enricher)
-    return warehouse.read(ALERTS).drop("longitude", "latitude")
+    return warehouse.read(ALERTS).drop(*POINT)

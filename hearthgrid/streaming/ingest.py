@@ -1,10 +1,12 @@
 """Keeping a feed's snapshots, quarantines and current table up to date as its pages land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthgrid.feeds import RENTAL, SALE, Feed
 from hearthgrid.operators import cleaning, constraints
+from hearthgrid.operators.partitioning import on_all_cores
 from hearthgrid.operators.runs import load_days
 from hearthgrid.plans.feeds.current import CURRENT, load_current
 from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS
@@ -17,19 +19,18 @@ from hearthgrid.streaming.runner import follow
 def ingest(stream: DataFrame, warehouse: Warehouse, feed: Feed, every: str | None = None) -> StreamingQuery:
     """Renew the snapshot of every day that a batch touches, and then the current table.
 
-    Records are cleaned one by one, so a day's new snapshot is its old one plus the batch, without copies.
-    No raw record is read twice.
+    Records are cleaned one by one, so a day's new snapshot is its old one plus the batch, without copies. Earlier
+    raw records are never read again.
     """
 
     def apply(batch: DataFrame) -> None:
         days = load_days(batch)
-        rows = cleaning.clean(feed, batch)
-        if SNAPSHOTS in warehouse:
-            rows = rows.unionByName(warehouse.read(SNAPSHOTS, days))
+        landed = cleaning.clean(feed, on_all_cores(batch))
+        renewed = landed.unionByName(warehouse.read_or_empty(SNAPSHOTS, landed.schema, days)).distinct()
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.replace_days(SNAPSHOTS, rows.distinct(), days),
-            lambda: warehouse.append_days(REJECTED, cleaning.rejected(feed, batch), days),
+            lambda: warehouse.replace_partitions(SNAPSHOTS, renewed, days),
+            lambda: warehouse.append_partitions(REJECTED, cleaning.rejected(feed, batch), days),
         )
         load_current(warehouse, feed, also_validate=days)
 
@@ -43,15 +44,24 @@ def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:
 
 
 def stream_sale_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the sale feed as a stream, and list every day's accepted sales and whether they are current."""
+    """Ingest the sale feed as a stream, and list every day's accepted sales and whether they are current.
+
+    A late page adds its listings to its own day, and can turn an accepted id into a conflicting one.
+    """
     warehouse = _ingested(spark, data_dir, SALE)
-    current = warehouse.read(CURRENT).selectExpr("mls_id", "scrape_dt", "true AS is_current")
-    accepted = constraints.accepted(SALE, warehouse.read(SNAPSHOTS)).join(current, ["mls_id", "scrape_dt"], "left")
-    columns = ["mls_id", "scrape_day", "price", "bedrooms", "sq_feet_in", "mls_insert_dt", "is_current"]
-    return accepted.select(*columns).fillna(False)
+    current = warehouse.read(CURRENT).select("mls_id", "scrape_dt", F.lit(True).alias("is_current"))
+    return (
+        constraints.accepted(SALE, warehouse.read(SNAPSHOTS))
+        .join(current, ["mls_id", "scrape_dt"], "left")
+        .select("mls_id", "scrape_day", "price", "bedrooms", "sq_feet_in", "mls_insert_dt", "is_current")
+        .fillna(False)
+    )
 
 
 def stream_rental_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the rental feed as a stream, and list the current rentals with their first-seen dates."""
+    """Ingest the rental feed as a stream, and list the current rentals with their first-seen dates.
+
+    A late page can close a gap and move a date back. A late day is a new load, and restarts the rentals it lacks.
+    """
     current = _ingested(spark, data_dir, RENTAL).read(CURRENT)
     return current.select("rental_id", "price", "rented", "scrape_dt", "first_seen_dt")

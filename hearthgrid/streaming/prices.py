@@ -1,11 +1,12 @@
 """Changes of asking price as pages land, corrected when days arrive out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthgrid.functions.columns import named
+from hearthgrid.feeds import SALE
 from hearthgrid.functions.dates import on_days
-from hearthgrid.functions.sale_fields import RAW_PRICE
+from hearthgrid.functions.sale_fields import raw_price
 from hearthgrid.operators.runs import load_days
 from hearthgrid.scratch import materialize
 from hearthgrid.sources.tables import stream_table
@@ -17,13 +18,18 @@ PRICE_CHANGES = "price_changes"
 
 
 def _least_per_day(prices: DataFrame) -> DataFrame:
-    return prices.groupBy("id", "scrape_day").agg(*named(price="min(price)")).where("price IS NOT NULL")
+    return prices.groupBy("id", "scrape_day").agg(F.min("price").alias("price")).dropna()
 
 
 def _changes(daily_prices: DataFrame) -> DataFrame:
-    in_time = "OVER (PARTITION BY id ORDER BY scrape_day)"
-    steps = named(previous_day=f"lag(scrape_day) {in_time}", old_price=f"lag(price) {in_time}", new_price="price")
-    return daily_prices.select("id", "scrape_day", *steps).where("old_price <> new_price")
+    in_time = Window.partitionBy("id").orderBy("scrape_day")
+    return daily_prices.select(
+        "id",
+        "scrape_day",
+        F.lag("scrape_day").over(in_time).alias("previous_day"),
+        F.lag("price").over(in_time).alias("old_price"),
+        F.col("price").alias("new_price"),
+    ).where(F.col("old_price") != F.col("new_price"))
 
 
 def track_price_changes(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -35,23 +41,19 @@ def track_price_changes(stream: DataFrame, warehouse: Warehouse, every: str | No
     def apply(batch: DataFrame) -> None:
         landed = materialize(_least_per_day(batch))
         days = load_days(landed)
-        prices = landed
-        if DAILY_PRICES in warehouse:
-            prices = _least_per_day(landed.unionByName(warehouse.read(DAILY_PRICES, days)))
-        warehouse.replace_days(DAILY_PRICES, prices, days)
+        known = warehouse.read_or_empty(DAILY_PRICES, landed.schema, days)
+        warehouse.replace_partitions(DAILY_PRICES, _least_per_day(landed.unionByName(known)), days)
 
         affected = [day for day in warehouse.days(DAILY_PRICES) if days and day >= days[0]]
-        changes = _changes(warehouse.read(DAILY_PRICES).join(landed, "id", "left_semi")).where(on_days(affected))
-        if PRICE_CHANGES in warehouse:
-            changes = changes.unionByName(warehouse.read(PRICE_CHANGES, affected).join(landed, "id", "left_anti"))
-        warehouse.replace_days(PRICE_CHANGES, changes, affected)
+        renewed = _changes(warehouse.read(DAILY_PRICES).join(landed, "id", "left_semi")).where(on_days(affected))
+        standing = warehouse.read_or_empty(PRICE_CHANGES, renewed.schema, affected).join(landed, "id", "left_anti")
+        warehouse.replace_partitions(PRICE_CHANGES, renewed.unionByName(standing), affected)
 
-    prices = stream.where("id IS NOT NULL").select("id", "scrape_day", *named(price=RAW_PRICE.or_null))
-    return follow(prices, warehouse, apply, every)
+    return follow(stream.select("id", "scrape_day", raw_price().or_null.alias("price")), warehouse, apply, every)
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the sale feed as a stream, and list every change of asking price with the day it is compared to."""
     warehouse = Warehouse.temporary(spark)
-    track_price_changes(stream_table(spark, data_dir, "sale_listings"), warehouse)
-    return warehouse.read(PRICE_CHANGES).select("id", "scrape_day", "previous_day", "old_price", "new_price")
+    track_price_changes(stream_table(spark, data_dir, SALE.table), warehouse)
+    return warehouse.read(PRICE_CHANGES)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hearthgrid.scratch import scratch_scope
 from hearthgrid.sources.warehouse import Warehouse
 
 
@@ -24,14 +25,14 @@ def start(writer: DataStreamWriter, root: str, every: str | None = None) -> Stre
 def follow(
     stream: DataFrame, warehouse: Warehouse, apply: Callable[[DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
-    """Apply each micro-batch in one transaction.
+    """Apply each micro-batch in one transaction. A warehouse serves one stream.
 
     A batch's number is committed with its tables, so a batch that Spark replays after a crash is skipped.
     """
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no >= warehouse.notes.get("next_batch", batch_no):
-            with warehouse.transaction():
+            with scratch_scope(warehouse.spark), warehouse.transaction():
                 apply(batch)
                 warehouse.notes["next_batch"] = batch_no + 1
 

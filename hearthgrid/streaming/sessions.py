@@ -1,13 +1,16 @@
 """Watching the crawlers: when each area's records arrive, in what bursts, and how late."""
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthgrid.feeds import FEEDS
-from hearthgrid.functions.columns import named, with_columns
-from hearthgrid.functions.dates import LANDED_LATE
+from hearthgrid.functions.dates import landed_late
+from hearthgrid.operators.runs import load_days
+from hearthgrid.scratch import materialize
 from hearthgrid.sources.tables import PAGE_COLUMNS, stream_table
 from hearthgrid.sources.warehouse import Warehouse
 from hearthgrid.streaming.runner import follow
@@ -15,25 +18,50 @@ from hearthgrid.streaming.runner import follow
 SESSIONS = "sessions"
 LONGEST_PAUSE = timedelta(minutes=10)
 
-# For each column of a session: its value for one record, and how the values of two sessions combine.
-_MEASURES = {
-    "first_landed_at": ("landed_at", "min"),
-    "last_landed_at": ("landed_at", "max"),
-    "records": ("1", "sum"),
-    "late_records": (f"int({LANDED_LATE})", "sum"),
-    "oldest_day": ("scrape_day", "min"),
-}
+_CRAWLER = ["feed", "area_id"]
 
 
 def arrivals(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Both feeds as one stream of feed, area_id, scrape_day and landed_at."""
-    sales, rentals = (
-        stream_table(spark, data_dir, feed.table, files_per_batch, PAGE_COLUMNS).selectExpr(
-            f"'{feed.name}' AS feed", "area_id", "scrape_day", "landed_at"
-        )
+    """Both feeds as one stream of their page columns and the feed's name."""
+    streams = [
+        stream_table(spark, data_dir, feed.table, files_per_batch, PAGE_COLUMNS).withColumn("feed", F.lit(feed.name))
         for feed in FEEDS.values()
+    ]
+    return reduce(DataFrame.unionByName, streams)
+
+
+def _combined(spans: GroupedData) -> DataFrame:
+    """One span per group of spans, with the last_day under which it is stored."""
+    return spans.agg(
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"),
+        F.sum("records").alias("records"),
+        F.sum("late_records").alias("late_records"),
+        F.min("oldest_day").alias("oldest_day"),
+        F.max("last_landed_at").cast("date").alias("last_day"),
     )
-    return sales.union(rentals)
+
+
+def _in_slots(records: DataFrame, pause: timedelta) -> DataFrame:
+    """Records combined into slots as long as the pause, within which no session can end."""
+    spans = records.select(
+        *_CRAWLER,
+        F.col("landed_at").alias("first_landed_at"),
+        F.col("landed_at").alias("last_landed_at"),
+        F.lit(1).alias("records"),
+        landed_late().cast("int").alias("late_records"),
+        F.col("scrape_day").alias("oldest_day"),
+    )
+    slot = F.window("first_landed_at", f"{pause.total_seconds()} seconds")
+    return _combined(spans.groupBy(*_CRAWLER, slot)).drop("window")
+
+
+def _in_sessions(spans: DataFrame, pause: timedelta) -> DataFrame:
+    in_time = Window.partitionBy(*_CRAWLER).orderBy("first_landed_at")
+    busy_until = F.max("last_landed_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("after_pause", F.col("first_landed_at") > busy_until + F.lit(pause))
+    numbered = marked.withColumn("session_no", F.count_if("after_pause").over(in_time))
+    return _combined(numbered.groupBy(*_CRAWLER, "session_no")).drop("session_no")
 
 
 def track_sessions(
@@ -41,25 +69,17 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep each feed's and area's crawl sessions. A late record can extend a session or bridge two.
 
-    Records are first combined into slots as long as the pause, within which no session can end. So even the
-    busiest area brings only a few rows per hour to the step that joins sessions.
+    Even the busiest area brings only a few slots per hour to the step that joins them. Sessions that ended well
+    before a batch's first record are neither read nor rewritten.
     """
-    seconds = int(pause.total_seconds())
-    slot = f"timestampdiff(SECOND, TIMESTAMP_NTZ'0001-01-01', landed_at) div {seconds}"
-    in_time = "PARTITION BY feed, area_id ORDER BY first_landed_at"
+    look_back = timedelta(days=(2 * pause).days + 1)
 
     def apply(batch: DataFrame) -> None:
-        slots = batch.groupBy("feed", "area_id", *named(slot=slot))
-        spans = slots.agg(*named(**{name: f"{how}({one})" for name, (one, how) in _MEASURES.items()})).drop("slot")
-        if SESSIONS in warehouse:
-            spans = spans.unionByName(warehouse.read(SESSIONS))
-        busy_until = f"max(last_landed_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        marked = with_columns(spans, after_pause=f"first_landed_at > {busy_until} + INTERVAL {seconds} SECONDS")
-        sessions = with_columns(marked, session=f"count_if(after_pause) OVER ({in_time})").groupBy(
-            "feed", "area_id", "session"
-        )
-        joined = sessions.agg(*named(**{name: f"{how}({name})" for name, (_, how) in _MEASURES.items()}))
-        warehouse.replace(SESSIONS, joined.drop("session"))
+        slots = materialize(_in_slots(batch, pause))
+        days = load_days(slots, "last_day")
+        reachable = [day for day in warehouse.days(SESSIONS) if days and days[0] - day <= look_back]
+        spans = slots.unionByName(warehouse.read_or_empty(SESSIONS, slots.schema, reachable))
+        warehouse.replace_partitions(SESSIONS, _in_sessions(spans, pause), {*days, *reachable}, by="last_day")
 
     return follow(stream, warehouse, apply, every)
 
@@ -68,4 +88,4 @@ def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow both feeds as streams, and list each area's crawl sessions with their records and late records."""
     warehouse = Warehouse.temporary(spark)
     track_sessions(arrivals(spark, data_dir), warehouse)
-    return warehouse.read(SESSIONS)
+    return warehouse.read(SESSIONS).drop("last_day")

@@ -1,18 +1,19 @@
 """Unpacking zipped pages into a table of raw records as they land, each file exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthgrid.feeds import FEEDS
-from hearthgrid.functions.columns import named
-from hearthgrid.plans.archive.packing import raw_id
 from hearthgrid.scratch import new_folder
 from hearthgrid.sources.archives import page_files, unpack_records
 from hearthgrid.sources.tables import stream_table
 from hearthgrid.streaming.runner import start
 
-_UNPACKED = """file_path string, landed_at timestamp_ntz, record_no int, raw_json string,
-               status string, feed string, scrape_day date"""
+_UNPACKED = """
+    file_path string, landed_at timestamp_ntz, record_no int, raw_json string,
+    status string, feed string, scrape_day date
+"""
 
 
 def unpack_archive(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -21,7 +22,7 @@ def unpack_archive(files: DataFrame, root: str, every: str | None = None) -> Str
     Unreadable files land in the partitions of their status, which are the quarantine. Nothing here is ever
     corrected, so Spark's own file sink gives exactly-once output.
     """
-    unpacked = unpack_records(page_files(files)).where("status <> 'ok' OR raw_json IS NOT NULL")
+    unpacked = unpack_records(page_files(files)).where((F.col("status") != "ok") | F.isnotnull("raw_json"))
     writer = unpacked.writeStream.format("parquet").partitionBy("status", "feed", "scrape_day")
     return start(writer.option("path", f"{root}/pages"), root, every)
 
@@ -31,18 +32,20 @@ def _unpacked(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpacked_records(spark: SparkSession, root: str) -> DataFrame:
-    return _unpacked(spark, root).where("status = 'ok'").drop("status")
+    return _unpacked(spark, root).where(F.col("status") == "ok").drop("status")
 
 
 def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
-    return _unpacked(spark, root).where("status <> 'ok'").drop("record_no", "raw_json")
+    return _unpacked(spark, root).where(F.col("status") != "ok").drop("record_no", "raw_json")
 
 
 def stream_archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the page archive as a stream, and list every stored record by file, place and id."""
     root = new_folder(spark, "unpacked")
     unpack_archive(stream_table(spark, data_dir, "feed_archives"), root)
-    by_feed = " ".join(f"WHEN '{name}' THEN {raw_id(feed)}" for name, feed in FEEDS.items())
+    ids = [
+        F.when(F.col("feed") == feed.name, F.get_json_object("raw_json", f"$.{feed.raw_id}")) for feed in FEEDS.values()
+    ]
     return unpacked_records(spark, root).select(
-        "file_path", "record_no", "feed", "scrape_day", "landed_at", *named(raw_id=f"CASE feed {by_feed} END")
+        "file_path", "record_no", "feed", "scrape_day", "landed_at", F.coalesce(*ids).alias("raw_id")
     )

@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import pytest
 
 from hearthgrid.plans.flood.shapes import flood_cover_by_cell, flood_shape_simplify, flood_zone_outlines
-from hearthgrid.plans.surroundings.commutes import commute_overlap_area
+from hearthgrid.plans.surroundings.band_geometry import commute_overlap_area
 from tests.awkward import BROKEN_SHAPES
 from tests.brute_force import covers, edges_of, shared_area, trapezoids
 from tests.made_up import band, flood, multipolygon, polygon, read_rows, rectangle

@@ -3,6 +3,7 @@ import random
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthgrid.operators import components, routing
 from tests.brute_force import least_connected
@@ -21,7 +22,7 @@ def test_components_over_several_passes(spark, monkeypatch):
         spark.createDataFrame([(node,) for node in nodes], "node bigint"),
         "node",
         spark.createDataFrame(links, "a bigint, b bigint"),
-        least="min(node)",
+        F.min("node"),
     )
 
     assert sorted(map(tuple, found.collect())) == sorted(least_connected(nodes, links).items())

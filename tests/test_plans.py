@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from hearthgrid.feeds import RENTAL, SALE
 from hearthgrid.operators import joins
 from hearthgrid.operators.joins import Lookup
+from hearthgrid.operators.partitioning import on_all_cores
 from hearthgrid.plans.archive.inspection import archive_day_list
+from hearthgrid.plans.feeds import listings
 from hearthgrid.plans.feeds.fields import listing_scope
 from hearthgrid.plans.feeds.listings import Listings
 
@@ -33,9 +35,15 @@ def test_scans_read_and_keep_only_what_is_needed(spark, small_dir, plan):
     assert "EqualTo(scrape_day," in plan(Listings(spark, small_dir, SALE).latest())
 
 
+def test_only_a_scan_with_too_few_splits_is_dealt_out(spark):
+    enough = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
+    assert on_all_cores(enough) is enough
+    assert on_all_cores(enough.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("feed", [SALE, RENTAL], ids=["sale", "rental"])
 def test_a_large_feed_is_cleaned_in_compiled_code_with_one_narrow_shuffle(spark, small_dir, plan, monkeypatch, feed):
-    monkeypatch.setattr(joins, "SMALL_SCAN_BYTES", 0)
+    monkeypatch.setattr(listings, "on_all_cores", lambda scan: scan)
     spark.conf.set("spark.sql.adaptive.enabled", False)
     try:
         accepted = Listings(spark, small_dir, feed).accepted()

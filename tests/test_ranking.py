@@ -1,15 +1,16 @@
 import random
 import statistics
-from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from hearthgrid.operators import ranking
+from hearthgrid.operators import medians, ranking
 from hearthgrid.operators.frontier import unbeaten
 
 
-def test_medians_are_exact_after_repeated_narrowing(spark, either_join, monkeypatch):
-    monkeypatch.setattr(ranking, "SORTABLE_VALUES", 5)
+@pytest.mark.parametrize("sortable_values", [5, 1000], ids=["narrowed repeatedly", "sorted"])
+def test_medians_are_exact(spark, either_join, monkeypatch, sortable_values):
+    monkeypatch.setattr(medians, "SORTABLE_VALUES", sortable_values)
     chance = random.Random(1)
     groups = {
         "crowded": [1000 + chance.random() / 1000 for _ in range(1000)],
@@ -20,30 +21,29 @@ def test_medians_are_exact_after_repeated_narrowing(spark, either_join, monkeypa
     }
     rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key string, v double")
 
-    found = ranking.summarize(rows, ["key"], {"up": "v", "down": "-v"}, {"size": "count(*)"}).collect()
+    both_ways = {"up": F.col("v"), "down": -F.col("v")}
+    found = medians.summarize(rows, ["key"], [F.count("*").alias("size")], both_ways).collect()
 
     assert len(found) == len(groups)
     for row in found:
         values = [value for value in groups[row.key] if value is not None]
         assert row.size == len(groups[row.key])
-        assert (row.up, row.down) == ((statistics.median(values), -statistics.median(values)) if values else (None, None))
+        assert row.up == (statistics.median(values) if values else None)
+        assert row.down == (-row.up if values else None)
 
 
 def test_positions_run_on_across_tasks(spark):
     chance = random.Random(2)
-    rows = [(chance.choice(["a", "a", "a", "b", None]), chance.choice([1, 2, None]), no) for no in range(500)]
+    rows = [(chance.choice([1, 1, 1, 2, None]), no) for no in range(500)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
-        frame = spark.createDataFrame(rows, "report string, age int, no int")
-        found = ranking.with_positions(frame, [F.desc_nulls_first("age"), F.col("no")], by=["report"]).collect()
+        frame = spark.createDataFrame(rows, "age int, no int")
+        found = ranking.with_positions(frame, [F.desc_nulls_first("age"), F.col("no")]).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
-    expected = defaultdict(list)
-    for report, _, no in sorted(rows, key=lambda row: (-(row[1] or 9), row[2])):
-        expected[report].append(no)
-    assert len(found) == len(rows)
-    assert all(row.position == expected[row.report].index(row.no) + 1 for row in found)
+    expected = [no for _, no in sorted(rows, key=lambda row: (-(row[0] or 9), row[1]))]
+    assert sorted((row.position, row.no) for row in found) == list(enumerate(expected, 1))
 
 
 def test_frontier_matches_all_pairs(spark):

@@ -6,7 +6,9 @@ import pytest
 
 from hearthgrid import city
 from hearthgrid.feeds import FEEDS, RENTAL, SALE
-from hearthgrid.operators.enrichment import CUTOFFS, Enricher, MissingScenarioError
+from hearthgrid.functions.dates import on_days
+from hearthgrid.operators.enrichment import Enricher, MissingScenarioError
+from hearthgrid.operators.routes import CUTOFFS
 from hearthgrid.plans.feeds.current import CURRENT
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.feeds.snapshots import SNAPSHOTS
@@ -71,7 +73,7 @@ def test_refresh_enriches_only_what_changed_and_views_follow(spark, tables, ware
         return enrich(self, listings, keys)
 
     monkeypatch.setattr(Enricher, "enrich", spy)
-    warehouse.replace(CURRENT, sales.accepted([march(9)]).select(*sales.current().columns))
+    warehouse.replace(CURRENT, sales.accepted().where(on_days([march(9)])).select(*sales.current().columns))
     wide.refresh_wide(warehouse, SALE, enricher)
     views = ServingViews(warehouse, SALE, [city.COMMUTER_SEARCH])
     views.create()

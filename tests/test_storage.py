@@ -34,10 +34,10 @@ def test_a_failed_transaction_publishes_nothing(spark, warehouse):
 
 
 def test_days_are_replaced_on_their_own(spark, warehouse):
-    warehouse.replace_days("table", on_days(spark, 1, 2), [march(1), march(2)])
+    warehouse.replace_partitions("table", on_days(spark, 1, 2), [march(1), march(2)])
     files_of_first = warehouse.read("table", [march(1)]).inputFiles()
-    warehouse.replace_days("table", on_days(spark, 3), [march(2), march(3)])
-    warehouse.append_days("table", on_days(spark, 3), [march(3)])
+    warehouse.replace_partitions("table", on_days(spark, 3), [march(2), march(3)])
+    warehouse.append_partitions("table", on_days(spark, 3), [march(3)])
 
     reopened = Warehouse(spark, warehouse.root)
     assert list(reopened.days("table")) == [march(1), march(2), march(3)]
@@ -72,7 +72,7 @@ def test_a_stopped_write_leaves_the_old_file(spark, tmp_path):
     with pytest.raises(Exception, match="encode"):
         write_named_files(numbers.limit(1), str(tmp_path), Layout("[", ",", tail=None))
 
-    assert [path.name for path in (tmp_path / "in").iterdir()] == ["numbers.json"]
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["in", "numbers.json"]
     assert (tmp_path / "in/numbers.json").read_text() == "[0,1,2]"
 
 
@@ -102,14 +102,14 @@ def test_bands_load_from_a_json_array(spark, warehouse, tmp_path):
 
 def test_a_flood_scenario_is_appended_or_starts_afresh(spark, warehouse, tmp_path):
     features = frame(spark, "flood_features", flood(polygon(rectangle(0, 0, 1, 1)), "{cut off"))
-    exchange.write_feature_collections(features, str(tmp_path), "'map'")
-    (collection,) = (tmp_path / "map").iterdir()
+    (collection,) = Path(exchange.write_feature_collections(features, str(tmp_path))[100]).iterdir()
     assert len(json.loads(collection.read_text())["features"]) == 2
 
     load_scenario(warehouse, 500, str(collection))
     load_scenario(warehouse, 100, str(collection), start_afresh=True)
     first_files = set(warehouse.read(FLOOD_MAP).inputFiles())
-    load_scenario(warehouse, 20, str(collection))
+    for _ in range(2):
+        load_scenario(warehouse, 20, str(collection))
 
     assert first_files < set(warehouse.read(FLOOD_MAP).inputFiles())
     assert_same_rows(warehouse.read(FLOOD_MAP).select("return_period").collect(), [(20,), (100,)])
