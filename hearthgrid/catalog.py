@@ -32,6 +32,7 @@ _QUERIES: tuple[Query, ...] = (
     validation.sale_constraint_check,
     validation.rental_constraint_check,
     validation.feed_load_audit,
+    validation.quarantine_reasons,
     current.sale_current_load,
     current.rental_current_load,
     # The page archive
@@ -86,6 +87,7 @@ _QUERIES: tuple[Query, ...] = (
     daily.rental_daily_run,
     # History
     changes.sale_daily_changes,
+    changes.rental_daily_changes,
     changes.sale_price_cuts,
     relisting.relisting_chains,
     ledgers.sale_price_history,

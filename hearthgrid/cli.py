@@ -9,21 +9,25 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from hearthgrid.catalog import all_queries
+from hearthgrid.city import SEARCHES
 from hearthgrid.feeds import FEEDS, RENTAL, SALE
 from hearthgrid.plans.archive.backfill import backfill_snapshots
 from hearthgrid.plans.archive.packing import archive_rental_pages, archive_sale_pages
 from hearthgrid.plans.flood.loading import load_flood_map
 from hearthgrid.plans.serving.daily import run_day
+from hearthgrid.plans.serving.views import ServingViews
+from hearthgrid.plans.serving.wide import WIDE
 from hearthgrid.plans.streets.isochrones import save_isochrones
 from hearthgrid.plans.streets.network import StreetMap
 from hearthgrid.plans.surroundings.bands import load_bands
 from hearthgrid.plans.surroundings.stored import stored_surroundings
 from hearthgrid.plans.surroundings.stores import load_stores
 from hearthgrid.session import build_session
-from hearthgrid.sources.archives import read_archive_folder
+from hearthgrid.sources.archives import read_archive_folder, stream_files
 from hearthgrid.sources.tables import read_table, stream_table
 from hearthgrid.sources.warehouse import Warehouse
 from hearthgrid.streaming.ingest import ingest
+from hearthgrid.streaming.unpacking import unpack_archive
 
 
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,6 +58,11 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"wrote {len(days)} days")
 
 
+def unpack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the records of newly landed zipped pages to a table of raw JSON."""
+    unpack_archive(stream_files(spark, args.input, args.files_per_batch), args.output, args.every).awaitTermination()
+
+
 def surroundings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load commute bands, flood scenarios or grocery stores from their providers' files."""
     warehouse = Warehouse(spark, args.output)
@@ -71,6 +80,21 @@ def isochrones(spark: SparkSession, args: argparse.Namespace) -> None:
     save_isochrones(StreetMap.read(spark, args.input), read_table(spark, args.input, "places"), args.output)
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a statement over the named tables and searches in the output folder of the daily runs."""
+    for feed in FEEDS.values():
+        warehouse = Warehouse(spark, f"{args.output}/{feed.name}")
+        if WIDE in warehouse:
+            ServingViews(warehouse, feed, SEARCHES[feed.name]).create()
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a feed's tables that are no longer read and may be expired."""
+    for folder in Warehouse(spark, f"{args.output}/{args.feed}").superseded():
+        print(folder)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query, and show its first rows or write all of them as Parquet."""
     result = all_queries()[args.name](spark, args.input)
@@ -103,10 +127,16 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--force", action="store_true", help="clean finished days again")
     options.add_argument("--strict", action="store_true", help="fail on an unreadable record")
 
-    options = command(follow, "input", "output")
-    options.add_argument("feed", choices=FEEDS)
-    options.add_argument("--every", help="keep running with this interval, such as '1 minute'")
-    options.add_argument("--files-per-batch", type=int)
+    streaming = argparse.ArgumentParser(add_help=False)
+    streaming.add_argument("--every", help="keep running with this interval, such as '1 minute'")
+    streaming.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
+    command(follow, "input", "output", parents=[streaming]).add_argument("feed", choices=FEEDS)
+    command(unpack, "input", "output", parents=[streaming])
+
+    options = command(sql, "output")
+    options.add_argument("statement", help="such as 'SELECT * FROM commuter_candidates'")
+    options.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    command(superseded, "output").add_argument("feed", choices=FEEDS)
 
     command(archive, "input", "output")
     options = command(backfill, "input", "output")

@@ -1,6 +1,7 @@
 """Points and distances on the globe."""
 
 import math
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ def distance_m(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Co
     return 2 * EARTH_RADIUS_M * F.nanvl(half_angle, F.lit(math.pi / 2))
 
 
+@cache
+def metres_to(struct: str) -> Column:
+    """The distance from a row's point to the point in one of its structs."""
+    return distance_m(*map(F.col, [*POINT, f"{struct}.longitude", f"{struct}.latitude"]))
+
+
 def unit_vector() -> dict[str, Column]:
     """The x, y and z of a row's point on the unit sphere, where neither the poles nor longitude 180 are special."""
     longitude, latitude = F.radians("longitude"), F.radians("latitude")

@@ -95,7 +95,8 @@ class ZoneIndex:
     def _by_cell(self, spans: DataFrame) -> DataFrame:
         cells = spans.withColumn("grid_column", cells_between(F.col("west"), F.col("reach"), self._columns))
         has_edges = F.col("grid_column") <= F.floor(F.col("east") * self._columns)
-        return cells.withColumn("edges", F.when(has_edges, F.col("edges")))
+        # A point visits all spans of its cell, which is several times faster when they lie together in memory.
+        return cells.withColumn("edges", F.when(has_edges, F.col("edges"))).sortWithinPartitions("strip", "grid_column")
 
 
 @cache

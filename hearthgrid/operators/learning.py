@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.sphere import POINT
+from hearthgrid.functions.text import ascii_upper
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.scratch import Staged, stage
 
-# Map cells per degree at which a place's own price level is learned: about a town, then a neighbourhood.
-PLACE_SCALES = (4, 32)
+# Map cells per degree at which a place's own price level is learned.
+TOWN, NEIGHBOURHOOD = 4, 32
 # A cell's level is pulled towards its surroundings as if by this many ordinary listings.
 PLACE_PRIOR = 3
 # Labels that are off by more than this on the log scale, a factor of three, are taken for typing errors.
@@ -51,7 +52,7 @@ class Features:
     def _tokens(self) -> Column:
         categories = [F.col(value) if isinstance(value, str) else value for value in self.categories]
         categories += [number.isNull() for number in self.numbers]
-        spelled = [F.lower(F.trim(value.cast("string"))) for value in categories]
+        spelled = [ascii_upper(F.trim(value.cast("string"))) for value in categories]
         tokens = F.array(*[F.concat_ws("=", F.lit(f"#{no}"), value) for no, value in enumerate(spelled)])
         if self.text is None:
             return tokens
@@ -71,7 +72,9 @@ def _encode(rows: DataFrame, target: Column, features: Features) -> Staged:
     return stage(encoded, least=F.min("_target"), most=F.max("_target"))
 
 
-def predict_amount(rows: DataFrame, label: str, features: Features) -> DataFrame:
+def predict_amount(
+    rows: DataFrame, label: str, features: Features, place_scales: Sequence[int] = (TOWN, NEIGHBOURHOOD)
+) -> DataFrame:
     """Predict a positive amount, such as a price, from features and from the level of its neighbourhood.
 
     A ridge regression on the logarithm is fitted twice, the second time without gross outliers. What it leaves
@@ -90,7 +93,7 @@ def predict_amount(rows: DataFrame, label: str, features: Features) -> DataFrame
     weighted = ridge.fit(training).transform(training).withColumn("_weight", F.when(is_plausible, 1.0).otherwise(1e-6))
     fitted = ridge.setWeightCol("_weight").fit(weighted.drop("prediction")).transform(encoded.rows).drop("features")
 
-    for scale in PLACE_SCALES:
+    for scale in place_scales:
         cell = {f"_cell_{axis}": F.floor(F.col(axis) * scale) for axis in POINT}
         placed = fitted.withColumns(cell)
         level = F.sum(residual) / (F.count("*") + PLACE_PRIOR)

@@ -1,4 +1,4 @@
-"""Exact nearest-neighbour and radius joins on the globe, with both sides of any size.
+"""Exact nearest-neighbour join on the globe, with both sides of any size.
 
 Targets are summarised in a pyramid of grid cells. Each point walks down it by one equi-join per level and keeps
 only the cells that could still hold something nearer than a target it already knows. The work per point grows
@@ -13,7 +13,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.sphere import POINT, chord, distance_m, is_point, unit_vector
+from hearthgrid.functions.sphere import POINT, chord, is_point, metres_to, unit_vector
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import top_rows
@@ -45,15 +45,6 @@ def _chord_to_box() -> Column:
     return _length(lambda axis: F.least(F.greatest(axis, f"low_{axis}"), f"high_{axis}") - F.col(axis))
 
 
-@cache
-def _metres_to_target() -> Column:
-    return distance_m(*map(F.col, [*POINT, "target.longitude", "target.latitude"])).alias("distance_m")
-
-
-def _site_vector() -> dict[str, Column]:
-    return {f"site_{axis}": value for axis, value in unit_vector().items()}
-
-
 def _cell(depth: Column) -> Column:
     """The number of the cell that holds a row's point at some depth."""
     per_degree = F.pow(F.lit(2), depth) / ROOT_DEGREES
@@ -76,7 +67,8 @@ class NearestIndex:
         packed = targets.where(is_point()).select(*by, *POINT, F.struct("*").alias("target"))
         # However many targets share a point, only the first few can ever be chosen.
         eligible = top_rows(packed, [*by, *POINT], self._tie_break, count).drop("position")
-        sites = stage(eligible.withColumns(_site_vector()), digest=F.bit_xor(F.xxhash64("target")))
+        vector = {f"site_{axis}": value for axis, value in unit_vector().items()}
+        sites = stage(eligible.withColumns(vector), digest=F.bit_xor(F.xxhash64("target")))
         self.digest: int | None = sites.metrics["digest"]
 
         self._levels = self._build_levels(sites.rows)
@@ -91,10 +83,12 @@ class NearestIndex:
         With `whole_cm`, distances that are equal in whole centimetres count as ties.
         """
         to_site, to_box, bound = _chord_to_site(), _chord_to_box(), F.col("bound")
-        tighter_bound = F.least(bound, self._known_reach(keys) + SLACK)
+        # Spark shuffles again for a window over floating-point keys, unless the rows are spread by a hash of them.
+        point = ["key_hash", *keys]
+        tighter_bound = F.least(bound, self._known_reach(point) + SLACK)
         start = unit_vector() | {"bound": F.lit(chord(within_m) + SLACK), "parent": _cell(F.lit(0))}
-        own_columns = list(dict.fromkeys([*keys, *self._by, *POINT]))
-        frontier = spread(points.where(is_point()).select(*own_columns), *keys).withColumns(start)
+        own_columns = [F.xxhash64(*keys).alias("key_hash"), *dict.fromkeys([*keys, *self._by, *POINT])]
+        frontier = spread(points.where(is_point()).select(*own_columns), "key_hash").withColumns(start)
 
         carried = [F.col(name) for name in frontier.columns if name != "parent"]
         measures = [F.col("cell").alias("parent"), to_box.alias("to_box"), to_site.alias("to_site")]
@@ -103,11 +97,11 @@ class NearestIndex:
             frontier = children.withColumn("bound", tighter_bound).where(F.col("to_box") <= bound)
 
         candidates = self._sites.join(frontier, [*self._by, "parent"]).where(to_site <= bound)
-        measured = candidates.select(*keys, _metres_to_target(), "target")
+        measured = candidates.select(*point, metres_to("target").alias("distance_m"), "target")
         if within_m < math.inf:
             measured = measured.where(F.col("distance_m") <= within_m)
         nearness = F.floor(F.col("distance_m") * 100 + 0.5) if whole_cm else F.col("distance_m")
-        ranked = top_rows(measured, keys, [nearness, *self._tie_break], self._count)
+        ranked = top_rows(measured, point, [nearness, *self._tie_break], self._count)
         return ranked.select(*keys, "position", "distance_m", "target")
 
     def _known_reach(self, keys: Sequence[str]) -> Column:
@@ -149,23 +143,3 @@ class NearestIndex:
             .groupBy(*self._by, depth, _cell(depth).alias("cell"), _cell(depth - DEPTH_STEP).alias("parent"))
             .agg(*summary)
         )
-
-
-def pairs_within(points: DataFrame, targets: DataFrame, metres: float) -> DataFrame:
-    """Each point's columns with distance_m and the struct `target`, for every target at most that far.
-
-    Space is cut into cubes as wide as the search is across, and a target is listed in the eight cubes that its
-    reach can touch. Pass distinct points on both sides where many rows share one.
-    """
-    reach = chord(metres) + SLACK
-    cube_of_point = {f"cube_{axis}": F.floor(F.col(axis) / (2 * reach)) for axis in "xyz"}
-    placed = points.where(is_point()).withColumns(unit_vector()).withColumns(cube_of_point)
-
-    site = [value.alias(name) for name, value in _site_vector().items()]
-    listed = targets.where(is_point()).select(F.struct("*").alias("target"), *site)
-    for axis in "xyz":
-        lowest = F.floor((F.col(f"site_{axis}") - reach) / (2 * reach))
-        listed = listed.withColumn(f"cube_{axis}", F.explode(F.array(lowest, lowest + 1)))
-
-    near = Lookup.of(listed).join(placed, list(cube_of_point)).where(_chord_to_site() <= reach)
-    return near.select(*points.columns, _metres_to_target(), "target").where(F.col("distance_m") <= metres)

@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by some keys into the session's full number of partitions, which adaptive execution then keeps."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Partition by some keys into a fixed number of tasks, which adaptive execution then does not merge.
+
+    The number is the session's shuffle partitions, or one per core if nobody has sized that setting.
+    """
+    spark = rows.sparkSession
+    tasks = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(tasks), *keys)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

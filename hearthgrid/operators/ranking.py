@@ -1,4 +1,4 @@
-"""Exact positions and top rows that never bring a whole table or group into one task."""
+"""Exact positions, top rows and neighbours that never bring a whole table or group into one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from hearthgrid.scratch import materialize
 
+STRETCH = 1 << 16
+
 
 def with_positions(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number all rows from 1 as `position`. `order` must break all ties.
@@ -34,3 +36,22 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str],
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group."""
     return top_rows(rows, by, order, 1).drop("position")
+
+
+def with_previous(rows: DataFrame, by: Sequence[str], number: str, *columns: str) -> DataFrame:
+    """Add `previous`, a struct of some columns of the row before in each group, or null in its first row.
+
+    The integer column `number` orders a group and is unique within it. A group is sorted in stretches of numbers,
+    and each stretch hands its last row on to the next, so even an endless group cannot fill a task.
+    """
+    values, stretch = F.struct(*columns), [*by, "_stretch"]
+    cut = rows.withColumn("_stretch", F.floor(F.col(number) / STRETCH))
+    handed_on = (
+        cut.groupBy(*stretch)
+        .agg(F.max_by(values, number).alias("_last"))
+        .select(*stretch, F.lag("_last").over(Window.partitionBy(*by).orderBy("_stretch")).alias("_handed_on"))
+        .where(F.isnotnull("_handed_on"))
+    )
+    within = cut.withColumn("previous", F.lag(values).over(Window.partitionBy(*stretch).orderBy(number)))
+    previous = F.coalesce("previous", "_handed_on").alias("previous")
+    return within.join(handed_on, stretch, "left").select(*rows.columns, previous)

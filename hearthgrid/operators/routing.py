@@ -8,6 +8,7 @@ jobs follows the tiles that a route crosses, not its segments, and later sweeps
 import heapq
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthgrid.functions.sphere import POINT
+from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
 from hearthgrid.scratch import materialize, stage
 
 NODES_PER_TILE = 10_000
+ARCS_PER_NODE = 10_000
 SQUARES_PER_DEGREE = (1 / 16, 1 / 4, 1, 4, 16, 64)
 
 _BLOCK = ["network", "tile"]
@@ -38,13 +41,29 @@ def _rows(table: pa.Table, *names: str) -> zip:
     return zip(*(table[name].to_numpy().tolist() for name in names))
 
 
+def _improve(best: dict, offers: list, leaving: dict, budget: float) -> Iterator[tuple[int, float]]:
+    """Dijkstra's algorithm from some offers (cost, node): each node that gets cheaper than `best`, with its cost."""
+    heapq.heapify(offers)
+    while offers and offers[0][0] <= budget:
+        cost, node = heapq.heappop(offers)
+        if cost < best.get(node, math.inf):
+            best[node] = cost
+            yield node, cost
+            for end, step in leaving.get(node, ()):
+                if cost + step < best.get(end, math.inf):
+                    heapq.heappush(offers, (cost + step, end))
+
+
 def _settle(block: tuple, labels: pa.Table, arcs: pa.Table, budget: float) -> pa.Table:
     """Take one tile's offers: the labels that they improve, and new offers for nodes of other tiles."""
     network, tile = (value.as_py() for value in block)
-    leaving, tile_of = defaultdict(list), {}
+    leaving, crossing = defaultdict(list), defaultdict(list)
     for start, end, end_tile, cost in _rows(arcs, "start", "end", "end_tile", "cost"):
-        leaving[start].append((end, cost))
-        tile_of[end] = end_tile
+        if end_tile == tile:
+            leaving[start].append((end, cost))
+        else:
+            crossing[start].append((end_tile, end, cost))
+
     known, offers = defaultdict(dict), defaultdict(list)
     for origin, node, cost, is_offer in _rows(labels, "origin", "node_id", "cost", "is_offer"):
         if is_offer:
@@ -53,18 +72,12 @@ def _settle(block: tuple, labels: pa.Table, arcs: pa.Table, budget: float) -> pa
             known[origin][node] = min(cost, known[origin].get(node, math.inf))
 
     changed = []
-    for origin, queue in offers.items():
-        best = known[origin]
-        heapq.heapify(queue)
-        while queue and queue[0][0] <= budget:
-            cost, node = heapq.heappop(queue)
-            if cost < best.get(node, math.inf):
-                best[node] = cost
-                home = tile_of.get(node, tile)
-                changed.append((network, home, origin, node, cost, home != tile))
-                for end, step in leaving.get(node, ()):
-                    if cost + step < best.get(end, math.inf):
-                        heapq.heappush(queue, (cost + step, end))
+    for origin in offers:
+        for node, cost in _improve(known[origin], offers[origin], leaving, budget):
+            changed.append((network, tile, origin, node, cost, False))
+            for end_tile, end, step in crossing.get(node, ()):
+                if cost + step <= budget:
+                    changed.append((network, end_tile, origin, end, cost + step, True))
     return pa.table(list(zip(*changed)), schema=_LABEL) if changed else _LABEL.empty_table()
 
 
@@ -78,6 +91,19 @@ def _tile_nodes(nodes: DataFrame) -> DataFrame:
     return materialize(nodes.orderBy(*squares, "node_id").select("node_id", tile.alias("tile")))
 
 
+def _split_hubs(arcs: DataFrame) -> DataFrame:
+    """Deal the arcs of a node that has very many into tiles of their own, which the node reaches at no cost."""
+    degrees = arcs.groupBy("network", "start").agg(F.ceil(F.count("*") / ARCS_PER_NODE).alias("shares"))
+    hubs = stage(degrees.where(F.col("shares") > 1))
+    if not hubs.count:
+        return arcs
+    share_tile = F.when(F.isnotnull("shares"), F.xxhash64("start", F.pmod(F.xxhash64("end"), "shares")))
+    dealt = Lookup.staged(hubs).join(arcs, ["network", "start"], "left")
+    gate = {"end": F.col("start"), "end_tile": share_tile, "cost": F.lit(0.0)}
+    gates = dealt.dropna(subset="shares").withColumns(gate).distinct()
+    return materialize(dealt.withColumn("tile", F.coalesce(share_tile, "tile")).unionByName(gates).drop("shares"))
+
+
 class Router:
     """Several networks over the same nodes (node_id, longitude, latitude), searched together.
 
@@ -88,7 +114,7 @@ class Router:
         self._tiles = _tile_nodes(nodes.select("node_id", *POINT).distinct())
         cheapest = arcs.groupBy("network", "start", "end").agg(F.min("cost").alias("cost"))
         with_end = cheapest.join(self._tiles.toDF("end", "end_tile"), "end")
-        self._arcs = materialize(with_end.join(self._tiles.toDF("start", "tile"), "start"))
+        self._arcs = _split_hubs(materialize(with_end.join(self._tiles.toDF("start", "tile"), "start")))
 
     def least_costs(self, seeds: DataFrame, budget: float = math.inf) -> DataFrame:
         """The least cost from each origin to every node within the budget: network, origin, node_id, cost.

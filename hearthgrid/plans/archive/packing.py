@@ -1,5 +1,8 @@
 """Archiving raw pages as zipped JSON, so that any day can be cleaned again when the rules change."""
 
+from collections import Counter
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from hearthgrid.scratch import new_folder
 from hearthgrid.sources.archives import open_pages, read_files
 from hearthgrid.sources.named_files import Layout, write_named_files
 from hearthgrid.sources.tables import read_table
-from hearthgrid.sources.zipped import Page
+from hearthgrid.sources.zipped import Record
 
 _ZIPPED_ARRAY = Layout("[", ",", "]", zipped=True)
 
@@ -55,8 +58,9 @@ def archive_contents(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """The records and distinct ids in each file of an archive folder, by opening it."""
     id_key = feed.raw_id
 
-    def count(page: Page) -> tuple[int, int]:
-        return len(page.records), len({record.get(id_key) for record in page.records} - {None})
+    def count(records: Iterator[Record]) -> tuple[int, int]:
+        ids = Counter(record.fields.get(id_key) for record in records)
+        return ids.total(), len(ids.keys() - {None})
 
     counts = pa.struct({"records": pa.int64(), "distinct_ids": pa.int64()})
     return open_pages(read_files(spark, root), "counts", counts, count).select("file_path", "counts.*")

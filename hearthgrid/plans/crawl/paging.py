@@ -15,6 +15,7 @@ from hearthgrid.feeds import SALE
 from hearthgrid.functions.logic import is_true
 from hearthgrid.functions.sale_fields import next_floor, price_tag, raw_price
 from hearthgrid.operators.partitioning import spread
+from hearthgrid.operators.ranking import with_previous
 from hearthgrid.scratch import materialize
 from hearthgrid.sources.tables import read_table
 
@@ -41,14 +42,13 @@ def page_top_prices(raw: DataFrame) -> DataFrame:
 
 def page_cursors(raw: DataFrame) -> DataFrame:
     """Each page with its file tag, the floor it started from, the floor it led to, and whether those are equal."""
-    top_price = F.col("top_price")
-    floor_after = next_floor(top_price)
-    floor_before = F.lag(floor_after, default=0).over(Window.partitionBy(*CRAWL).orderBy("page_no"))
-    return (
-        page_top_prices(raw)
-        .withColumns({"file_tag": price_tag(top_price), "price_floor": floor_before, "next_floor": floor_after})
-        .withColumn("is_stalled", is_true(F.col("next_floor") == F.col("price_floor")))
-    )
+    cursor = {
+        "file_tag": price_tag(F.col("top_price")),
+        "price_floor": F.when(F.isnull("previous"), 0).otherwise(next_floor(F.col("previous.top_price"))),
+        "next_floor": next_floor(F.col("top_price")),
+    }
+    pages = with_previous(materialize(page_top_prices(raw)), CRAWL, "page_no", "top_price").withColumns(cursor)
+    return pages.withColumn("is_stalled", is_true(F.col("next_floor") == F.col("price_floor"))).drop("previous")
 
 
 def _walk(bins: np.ndarray, sizes: np.ndarray, page_size: int) -> Iterator[_Step]:

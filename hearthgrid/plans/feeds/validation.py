@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from hearthgrid.functions.logic import any_of
 from hearthgrid.functions.sphere import is_point
 from hearthgrid.operators import cleaning, constraints
 from hearthgrid.operators.partitioning import on_all_cores
-from hearthgrid.plans.feeds.snapshots import SNAPSHOTS, snapshot_warehouse
+from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS, snapshot_warehouse
+from hearthgrid.scratch import side_by_side
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
 
@@ -24,10 +25,15 @@ def quarantine_refused(warehouse: Warehouse, checked: DataFrame, days: Sequence[
     warehouse.replace_partitions(REFUSED, checked.where(F.col("reasons") != ""), days)
 
 
-def _constraint_check(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    warehouse = snapshot_warehouse(spark, data_dir, feed)
+def validate_snapshots(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Every stored snapshot row with its `reasons`, after quarantining those that have any."""
     checked = constraints.with_reasons(feed, warehouse.read(SNAPSHOTS))
     quarantine_refused(warehouse, checked, list(warehouse.days(SNAPSHOTS)))
+    return checked
+
+
+def _constraint_check(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    checked = validate_snapshots(snapshot_warehouse(spark, data_dir, feed), feed)
     return checked.select(feed.key, "scrape_dt", "price", (F.col("reasons") == "").alias("is_accepted"), "reasons")
 
 
@@ -78,3 +84,28 @@ def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every raw record of both feeds ended up, day by day, so that silent losses stand out."""
     audits = [audit(feed, read_table(spark, data_dir, feed.table)) for feed in FEEDS.values()]
     return reduce(DataFrame.unionByName, audits)
+
+
+def count_reasons(warehouse: Warehouse) -> DataFrame:
+    """Per day, quarantine and reason: the rows held for it, and those held for nothing else."""
+    held = [
+        warehouse.read(table).select("scrape_day", F.lit(table).alias("quarantine"), "reasons")
+        for table in (REJECTED, REFUSED)
+    ]
+    return (
+        reduce(DataFrame.unionByName, held)
+        .withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy("scrape_day", "quarantine", "reason")
+        .agg(F.count("*").alias("held_rows"), F.count_if(F.col("reasons") == F.col("reason")).alias("only_reason_rows"))
+    )
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each day's records of both feeds were quarantined, to notice a changed format and see which rule to mend."""
+
+    def count(feed: Feed) -> DataFrame:
+        warehouse = snapshot_warehouse(spark, data_dir, feed)
+        validate_snapshots(warehouse, feed)
+        return count_reasons(warehouse).select(F.lit(feed.name).alias("feed"), "*")
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, *[partial(count, feed) for feed in FEEDS.values()]))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.feeds import SALE
+from hearthgrid.feeds import RENTAL, SALE
 from hearthgrid.functions.dates import on_days
 from hearthgrid.functions.logic import names_where
 from hearthgrid.functions.prices import LEAST_SALE_PRICE
@@ -63,6 +63,15 @@ def sale_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed(sales.accepted(), SALE.key, sales.loads)
 
 
+def rental_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A change feed of the rentals, which shows rent changes and units that were taken or came back.
+
+    The date from which a unit is free is not compared, because 'Immediate' moves on with every crawl.
+    """
+    rentals = Listings(spark, data_dir, RENTAL)
+    return change_feed(rentals.accepted().drop("avdate"), RENTAL.key, rentals.loads)
+
+
 def sale_price_cuts(spark: SparkSession, data_dir: str, per_district: int = 10) -> DataFrame:
     """Each district's current sales with the deepest cuts from the highest price they ever asked."""
     sales = Listings(spark, data_dir, SALE)

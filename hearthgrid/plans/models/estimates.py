@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.feeds import RENTAL, SALE
-from hearthgrid.functions.dates import on_days
+from hearthgrid.functions.dates import next_load, on_days
 from hearthgrid.functions.prices import LEAST_RENT, LEAST_SALE_PRICE
 from hearthgrid.functions.rental_fields import UTILITIES
 from hearthgrid.functions.sphere import POINT
-from hearthgrid.operators.learning import Features, log_ratio, predict_amount, predict_chance, predict_class
+from hearthgrid.operators.learning import TOWN, Features, log_ratio, predict_amount, predict_chance, predict_class
 from hearthgrid.operators.routes import Route
-from hearthgrid.operators.runs import with_runs
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.surroundings.inputs import prepare_enrichment, read_surroundings
 
@@ -65,18 +64,32 @@ def _report(predicted: DataFrame, key: str, label_name: str, prediction_name: st
     return predicted.select(key, "held_out", "label", "prediction").toDF(key, "held_out", label_name, prediction_name)
 
 
+def _rent_features() -> Features:
+    return Features(numbers=[_area()], categories=[*UNIT_TRAITS, _size_guess()])
+
+
 def delisting_chances(accepted: DataFrame, loads: Sequence[date]) -> DataFrame:
-    """For each rental and day of the last few loads, whether it was `gone` by the next, and the model's chance."""
-    traits = ["rented", "listing_type", "bedrooms"]
-    next_run = F.lead("run_no").over(Window.partitionBy("rental_id").orderBy("scrape_day"))
-    outcome = {
-        "gone": F.when(~on_days(loads[-1:]), ~next_run.eqNullSafe(F.col("run_no"))),
-        "trains": on_days(loads[:-HELD_OUT_LOADS]),
-    }
-    runs = with_runs(accepted.select("rental_id", "scrape_day", "price", "sq_feet_in", *traits), "rental_id", loads)
-    features = Features(numbers=[_rent(), _area()], categories=[*traits, F.col("run_no") > 1])
-    predicted = predict_chance(runs.withColumns(outcome), "gone", features).where(~F.col("trains"))
-    return predicted.select("rental_id", "scrape_day", "gone", F.col("prediction").alias("probability"))
+    """For each rental and day of the last few loads, whether it was `gone` by the next, and the model's chance.
+
+    Bargains go first, so a rent model is fitted on the way to tell how much more than expected each unit asks. Both
+    models learn only from the earlier loads.
+    """
+    is_early = on_days(loads[:-HELD_OUT_LOADS])
+    seen_next_on = F.lead("scrape_day").over(Window.partitionBy("rental_id").orderBy("scrape_day"))
+    gone = F.when(~on_days(loads[-1:]), ~seen_next_on.eqNullSafe(next_load(loads)))
+    described = ["price", "rented", "sq_feet_in", *UNIT_TRAITS, *POINT]
+    sightings = accepted.select("rental_id", "scrape_day", *described, gone.alias("gone"))
+
+    real_rents = sightings.withColumn("trains", is_early & (F.col("price") >= LEAST_RENT))
+    # A unit is seen on many days, so on a finer map it would set the level that it is then compared with.
+    expected = predict_amount(real_rents, "price", _rent_features(), place_scales=[TOWN])
+    judged = expected.withColumns({"markup": F.col("price") / F.col("prediction"), "trains": is_early})
+
+    markup = log_ratio("markup", typical=1, least=0.5, most=2)
+    features = Features(numbers=[markup], categories=["rented", "listing_type"])
+    predicted = predict_chance(judged.drop("prediction"), "gone", features)
+    recent = predicted.where(~is_early).withColumnRenamed("prediction", "probability")
+    return recent.select("rental_id", "scrape_day", "gone", "probability")
 
 
 def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +114,7 @@ def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rental would be expected to cost, given its features and position, to judge an offer."""
     units = _examples(Listings(spark, data_dir, RENTAL), F.col("price"), "sq_feet_in", *UNIT_TRAITS, *POINT)
-    features = Features(numbers=[_area()], categories=[*UNIT_TRAITS, _size_guess()])
-    predicted = predict_amount(units.where(F.col("label") >= LEAST_RENT), "label", features)
+    predicted = predict_amount(units.where(F.col("label") >= LEAST_RENT), "label", _rent_features())
     return _report(predicted, RENTAL.key, "price", "predicted_price")
 
 

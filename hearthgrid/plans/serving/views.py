@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hearthgrid.city import SEARCHES
 from hearthgrid.feeds import RENTAL, SALE, Feed
-from hearthgrid.operators.constraints import in_serving_schema
 from hearthgrid.operators.enrichment import GROCERY_COLUMNS
 from hearthgrid.operators.search import Search
 from hearthgrid.plans.feeds.current import CURRENT
@@ -36,8 +35,10 @@ class ServingViews:
         return own + [f"{search.name}_candidates" for search in self._searches]
 
     def create(self) -> None:
-        self.refresh()
+        """Define all names. The views go by name, so they follow the tables when those are refreshed."""
         wide_name = self._name(WIDE)
+        self._warehouse.expose(CURRENT, self._name(CURRENT))
+        self._warehouse.expose(WIDE, wide_name)
         not_commutes = {*self._spark.table(self._name(CURRENT)).columns, *GROCERY_COLUMNS, "flood_risk"}
         shares = {
             "commutes": [name for name in self._spark.table(wide_name).columns if name not in not_commutes],
@@ -50,15 +51,10 @@ class ServingViews:
         for search in self._searches:
             self._define(f"{search.name}_candidates", search.as_sql(wide_name))
 
-    def refresh(self) -> None:
-        """Point the two table names at what is stored now. The views go by name, so they follow."""
-        in_serving_schema(self._feed, self._warehouse.read(CURRENT)).createOrReplaceTempView(self._name(CURRENT))
-        self._warehouse.read(WIDE).createOrReplaceTempView(self._name(WIDE))
-
     def drop(self) -> None:
         """Forget the names, dependants first. Missing ones are no error, and the stored data stays."""
         for name in reversed(self.names):
-            self._spark.catalog.dropTempView(name)
+            self._warehouse.withdraw(name)
 
     def describe(self) -> DataFrame:
         """Each object's row count and its least and greatest id as text, read by name."""

@@ -3,21 +3,20 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.city import STREET_MAP_BOX
 from hearthgrid.functions.sphere import distance_m, is_point
 from hearthgrid.operators.components import connected_components
 from hearthgrid.operators.joins import Lookup
+from hearthgrid.operators.ranking import with_previous
 from hearthgrid.operators.tiles import Box
 from hearthgrid.scratch import materialize, side_by_side, stage
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
 
 MAP_TABLES = ("map_nodes", "map_ways", "map_way_nodes")
-# A way is sorted in stretches of this many sequence numbers, so that an endless one cannot fill a task.
-STRETCH = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -38,27 +37,15 @@ class StreetMap:
         node = F.struct("node_id", F.col("lon").alias("longitude"), F.col("lat").alias("latitude"))
         points = self.nodes.where(is_point("lon", "lat")).select("node_id", node)
         located = (
-            self._steps()
+            with_previous(self.way_nodes, ["way_id"], "seq", "node_id")
+            .select("way_id", F.col("previous.node_id").alias("previous_id"), "node_id")
             .join(self.ways.dropna(subset="highway"), "way_id")
-            .join(points.toDF("node_id", "a"), "node_id")
-            .join(points.toDF("next_id", "b"), "next_id")
+            .join(points.toDF("previous_id", "a"), "previous_id")
+            .join(points.toDF("node_id", "b"), "node_id")
         )
         length = distance_m(F.col("a.longitude"), F.col("a.latitude"), F.col("b.longitude"), F.col("b.latitude"))
         return located.select("a", "b", length.alias("length_m"), "highway", "oneway", "maxspeed")
 
-    def _steps(self) -> DataFrame:
-        """Each way_id and node_id with the next_id along the way."""
-        rows = self.way_nodes.withColumn("stretch", F.floor(F.col("seq") / STRETCH))
-        next_in_stretch = F.lead("node_id").over(Window.partitionBy("way_id", "stretch").orderBy("seq"))
-        within = rows.select("way_id", "node_id", next_in_stretch.alias("next_id"))
-
-        stretches = rows.groupBy("way_id", "stretch").agg(
-            F.min_by("node_id", "seq").alias("first_id"), F.max_by("node_id", "seq").alias("node_id")
-        )
-        first_of_next = F.lead("first_id").over(Window.partitionBy("way_id").orderBy("stretch"))
-        between = stretches.select("way_id", "node_id", first_of_next.alias("next_id"))
-        return within.unionByName(between).dropna(subset="next_id")
-
 
 def clip_map(warehouse: Warehouse, streets: StreetMap, box: Box) -> StreetMap:
     """Store the nodes in a box and every way with a node in it, whole, so that no road ends at the border."""

@@ -10,7 +10,8 @@ from hearthgrid.operators.clustering import with_cluster
 from hearthgrid.operators.enrichment import STORE, Surroundings
 from hearthgrid.operators.joins import Lookup, join_null_safe
 from hearthgrid.operators.medians import summarize
-from hearthgrid.operators.nearest import NearestIndex, pairs_within
+from hearthgrid.operators.nearest import NearestIndex
+from hearthgrid.operators.radius import RadiusIndex
 from hearthgrid.plans.feeds.listings import LISTING, Listings, latest_of_both_feeds
 from hearthgrid.plans.surroundings.inputs import distinct_stores, prepare_enrichment, store_entries
 from hearthgrid.scratch import materialize, new_folder, side_by_side
@@ -48,17 +49,25 @@ def catchments(listings: DataFrame, stores: DataFrame) -> DataFrame:
     return join_null_safe(stores, served, STORE, "left").fillna(0, ["sale_count", "rental_count"])
 
 
+def _index_by_chain(stores: DataFrame) -> RadiusIndex:
+    """Stores grouped by `chain`, a name that several of them have. All other names can simply be added up."""
+    chains = stores.groupBy("name").count().where(F.col("count") > 1).select("name", F.col("name").alias("chain"))
+    weights = {"stores": F.lit(1), "own_names": (F.isnotnull("name") & F.isnull("chain")).cast("int")}
+    return RadiusIndex(Lookup.of(chains).join(stores, ["name"], "left").withColumns(weights), list(weights), ["chain"])
+
+
 def with_stores_nearby(listings: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the number of stores within a short and a long walk of each stored listing; null without a point."""
+    """Add the number of stores within a short and a long walk of each listing; null if it has no point."""
+    stored, index = side_by_side(stores.sparkSession, lambda: materialize(listings), lambda: _index_by_chain(stores))
     counts = {
-        f"stores_{SHORT_WALK_M}m": F.count_if(F.col("distance_m") <= SHORT_WALK_M),
-        f"stores_{LONG_WALK_M}m": F.count("*"),
-        f"names_{LONG_WALK_M}m": F.count_distinct("target.name"),
+        f"stores_{SHORT_WALK_M}m": F.sum(F.when(F.col("distance_m") <= SHORT_WALK_M, F.col("target.stores"))),
+        f"stores_{LONG_WALK_M}m": F.sum("target.stores"),
+        f"names_{LONG_WALK_M}m": F.sum("target.own_names") + F.count_distinct("target.chain"),
     }
     # The homes of a tower share a point, which is searched once for all of them.
-    near = pairs_within(listings.select(*POINT).distinct(), stores, LONG_WALK_M)
+    near = index.within(stored.select(*POINT).distinct(), [SHORT_WALK_M, LONG_WALK_M])
     by_point = Lookup.of(near.groupBy(*POINT).agg(*[count.alias(name) for name, count in counts.items()]))
-    counted = by_point.join(listings, POINT, "left")
+    counted = by_point.join(stored, POINT, "left")
     return counted.withColumns({name: F.when(is_point(), F.zeroifnull(name)) for name in counts})
 
 
@@ -96,7 +105,7 @@ def store_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stores_within_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many grocery stores, and how many different ones, lie within walking distance of each current sale."""
-    sales = materialize(Listings(spark, data_dir, SALE).latest().select("mls_id", *POINT))
+    sales = Listings(spark, data_dir, SALE).latest().select("mls_id", *POINT)
     return with_stores_nearby(sales, distinct_stores(spark, data_dir)).drop(*POINT)
 
 

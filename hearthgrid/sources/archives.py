@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 from hearthgrid.functions.text import matches
 from hearthgrid.operators.partitioning import on_all_cores
 from hearthgrid.sources.folders import Folder
-from hearthgrid.sources.zipped import Page, open_page
+from hearthgrid.sources.zipped import Record, UnreadablePageError, read_page
+
+Extract = Callable[[Iterator[Record]], Any]
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 PAGES_PER_BATCH = 64
@@ -75,25 +77,35 @@ def page_files(files: DataFrame) -> DataFrame:
     return with_page_columns(files).where(F.col("scrape_day").isNotNull())
 
 
-def open_pages(pages: DataFrame, name: str, kind: pa.DataType, extract: Callable[[Page], Any]) -> DataFrame:
-    """Replace each page's content with its `status` and one column extracted from the opened page."""
+def _open(file_path: str, content: bytes, extract: Extract) -> tuple[str, Any]:
+    try:
+        return "ok", extract(read_page(file_path, content))
+    except UnreadablePageError as error:
+        return error.status, None
+
+
+def open_pages(pages: DataFrame, name: str, kind: pa.DataType, extract: Extract) -> DataFrame:
+    """Replace each page's content with its `status` and one column extracted from all of its records.
+
+    The status is ok, bad_zip, no_member or bad_json. For all but the first, the column is null.
+    """
 
     def open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), PAGES_PER_BATCH):
                 few = batch.slice(start, PAGES_PER_BATCH)
-                opened = list(map(open_page, few["file_path"].to_pylist(), few["content"].to_pylist()))
-                statuses = pa.array([page.status for page in opened])
-                values = pa.array([extract(page) for page in opened], kind)
-                yield few.drop_columns("content").append_column("status", statuses).append_column(name, values)
+                files = zip(few["file_path"].to_pylist(), few["content"].to_pylist())
+                statuses, values = zip(*[_open(file_path, content, extract) for file_path, content in files])
+                opened = few.drop_columns("content").append_column("status", pa.array(statuses))
+                yield opened.append_column(name, pa.array(values, kind))
 
     schema = StructType([field for field in pages.schema if field.name != "content"])
     return on_all_cores(pages).mapInArrow(open_batches, schema.add("status", "string").add(name, from_arrow_type(kind)))
 
 
 def count_records(pages: DataFrame) -> DataFrame:
-    """Each page with its status and its number of `records`, which is null if it cannot be read."""
-    return open_pages(pages, "records", pa.int64(), lambda page: len(page.records) if page.status == "ok" else None)
+    """Each page with its status and its number of `records`."""
+    return open_pages(pages, "records", pa.int64(), lambda records: sum(1 for _ in records))
 
 
 def unpack_records(pages: DataFrame) -> DataFrame:
@@ -101,8 +113,8 @@ def unpack_records(pages: DataFrame) -> DataFrame:
 
     An empty or unreadable page gives one row in which the last two are null.
     """
-    opened = open_pages(pages, "records", pa.list_(pa.string()), lambda page: list(page.record_texts()))
-    return opened.select("*", F.posexplode_outer("records").alias("record_no", "raw_json")).drop("records")
+    opened = open_pages(pages, "texts", pa.list_(pa.string()), lambda records: [record.text for record in records])
+    return opened.select("*", F.posexplode_outer("texts").alias("record_no", "raw_json")).drop("texts")
 
 
 def _key_paths(record: dict) -> Iterator[tuple[str, bool]]:
@@ -115,14 +127,14 @@ def _key_paths(record: dict) -> Iterator[tuple[str, bool]]:
                 pending.append((f"{prefix}{key}.", value))
 
 
-def _key_counts(page: Page) -> list[tuple]:
+def _key_counts(records: Iterator[Record]) -> list[tuple]:
     present, null = Counter(), Counter()
-    for record in page.records:
-        paths = list(_key_paths(record))
-        present.update({path for path, _ in paths})
+    for record in records:
+        paths = list(_key_paths(record.fields))
+        present.update({None, *(path for path, _ in paths)})
         null.update({path for path, is_null in paths if is_null})
-    counts = [(path.encode(errors="replace"), count, null[path]) for path, count in present.items()]
-    return [(None, len(page.records), 0), *counts]
+    # JSON can spell half of a surrogate pair, which UTF-8 cannot.
+    return [(path and path.encode(errors="replace"), count, null[path]) for path, count in present.items()]
 
 
 def count_keys(pages: DataFrame) -> DataFrame:

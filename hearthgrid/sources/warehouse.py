@@ -31,6 +31,7 @@ class Warehouse:
         self.root = Folder(spark, root).uri
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._in_transaction = False
+        self._exposed: dict[str, str] = {}
         self._manifest = {"version": 0, "tables": {}, "notes": {}}
         if committed := [name for name in self._manifests.names() if name.endswith(".json")]:
             self._manifest = json.loads(self._manifests.read_text(committed[-1]))
@@ -72,6 +73,8 @@ class Warehouse:
             raise
         finally:
             self._in_transaction = False
+        for view, table in self._exposed.items():
+            self.read(table).createOrReplaceTempView(view)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table, and return it as stored."""
@@ -114,6 +117,16 @@ class Warehouse:
         """Read a table that the first run of a job has yet to create."""
         return self.read(table, partitions) if table in self else self._empty(schema)
 
+    def expose(self, table: str, view: str) -> None:
+        """Give a table a name in SQL. It shows the new rows after every commit made through this object."""
+        self.read(table).createOrReplaceTempView(view)
+        self._exposed[view] = table
+
+    def withdraw(self, view: str) -> None:
+        """Take a name out of SQL, if it is there."""
+        self._exposed.pop(view, None)
+        self.spark.catalog.dropTempView(view)
+
     def superseded(self) -> list[str]:
         """Folders that their table no longer uses: replaced versions and the remains of failed writes."""
         unused = []

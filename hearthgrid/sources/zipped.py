@@ -4,10 +4,11 @@ import io
 import json
 import lzma
 import posixpath
+import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
 
@@ -23,22 +24,22 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_JSON_SPACE = " \t\r\n"
 
 
-class Page(NamedTuple):
-    """What opening a file gave. The status is ok, bad_zip, no_member or bad_json."""
+class Record(NamedTuple):
+    """One record of a page, parsed and exactly as it was sent."""
 
-    status: str
-    text: str = ""
-    records: Sequence[dict] = ()
+    fields: dict
+    text: str
 
-    def record_texts(self) -> Iterator[str]:
-        """Each record's JSON exactly as it was sent."""
-        decoder, end = json.JSONDecoder(), 0
-        for _ in self.records:
-            start = self.text.index("{", end)
-            _, end = decoder.raw_decode(self.text, start)
-            yield self.text[start:end]
+
+class UnreadablePageError(ValueError):
+    """A file is no page. Its `status` is bad_zip, no_member or bad_json."""
+
+    def __init__(self, status: str):
+        super().__init__(status)
+        self.status = status
 
 
 def member_name(file_path: str) -> str:
@@ -49,23 +50,31 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def open_page(file_path: str, content: bytes) -> Page:
-    """Read one file. Damage of any kind becomes a status and never an exception."""
+def _array_of_objects(text: str) -> Iterator[Record]:
+    decoder, position, expected = json.JSONDecoder(parse_constant=_refuse_constant), 0, "["
+    while (start := text.find("{", position)) >= 0:
+        if text[position:start].strip(_JSON_SPACE) != expected:
+            raise ValueError(f"expected {expected} before the object at {start}")
+        fields, position = decoder.raw_decode(text, start)
+        expected = ","
+        yield Record(fields, text[start:position])
+    if re.sub(f"[{_JSON_SPACE}]", "", text[position:]) != ("]" if position else "[]"):
+        raise ValueError(f"expected the end of the array at {position}")
+
+
+def read_page(file_path: str, content: bytes) -> Iterator[Record]:
+    """A file's records one at a time. Damage raises UnreadablePageError, possibly after some of them."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            if member_name(file_path) not in archive.namelist():
-                return Page("no_member")
             member = archive.read(member_name(file_path))
-    except _DAMAGE:
-        return Page("bad_zip")
+    except KeyError as error:
+        raise UnreadablePageError("no_member") from error
+    except _DAMAGE as error:
+        raise UnreadablePageError("bad_zip") from error
     try:
-        text = member.decode()
-        records = json.loads(text, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return Page("bad_json")
-    if isinstance(records, list) and all(isinstance(record, dict) for record in records):
-        return Page("ok", text, records)
-    return Page("bad_json")
+        yield from _array_of_objects(member.decode())
+    except (ValueError, RecursionError) as error:
+        raise UnreadablePageError("bad_json") from error
 
 
 class _QuickLzma:

@@ -141,7 +141,9 @@ def _streets() -> dict[str, list[dict]]:
             for no, (highway, oneway, speed, _) in enumerate(ways, 1)
         ],
         "map_way_nodes": [
-            {"way_id": -no, "seq": seq, "node_id": node} for no, way in enumerate(ways, 1) for seq, node in way[3].items()
+            {"way_id": -no, "seq": seq, "node_id": node}
+            for no, (*_, nodes_by_seq) in enumerate(ways, 1)
+            for seq, node in nodes_by_seq.items()
         ],
     }
 

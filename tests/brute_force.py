@@ -35,7 +35,8 @@ def strictly_inside(polygons: Polygons, x: int, y: int) -> bool:
             headings |= {round(math.atan2(y2 - y1, x2 - x1) % math.pi, 9)}
     around = sorted(headings) + [heading + math.pi for heading in sorted(headings)] + [min(headings) + math.tau]
     middles = [(one + other) / 2 for one, other in pairwise(around)]
-    return all(covers(polygons, x + Fraction(math.cos(to)) / 10**6, y + Fraction(math.sin(to)) / 10**6) for to in middles)
+    steps = [(Fraction(math.cos(middle)) / 10**6, Fraction(math.sin(middle)) / 10**6) for middle in middles]
+    return all(covers(polygons, x + dx, y + dy) for dx, dy in steps)
 
 
 def trapezoids(*layers: Polygons) -> Iterator[tuple[float, float]]:

@@ -1,5 +1,6 @@
 """The zipped page archive. The damaged files and records are made up for the test."""
 
+import io
 import json
 import zipfile
 
@@ -7,14 +8,20 @@ import pytest
 
 from hearthgrid.feeds import RENTAL, SALE
 from hearthgrid.operators import cleaning
-from hearthgrid.plans.archive.backfill import UNREADABLE_FILES, backfill_snapshots, sale_archive_backfill
+from hearthgrid.plans.archive.backfill import (
+    UNREADABLE_FILES,
+    backfill_snapshots,
+    rental_archive_backfill,
+    sale_archive_backfill,
+)
 from hearthgrid.plans.archive.inspection import archive_key_drift, archive_page_scan
 from hearthgrid.plans.archive.packing import archive_rental_pages, archive_sale_pages
 from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS
 from hearthgrid.sources.archives import read_archive_folder
 from hearthgrid.sources.tables import read_table
-from tests.comparing import assert_same_frames, assert_same_rows
-from tests.made_up import archived_page, frame, march, zipped
+from hearthgrid.sql_specs import sql_specs
+from tests.comparing import assert_matches_sql, assert_same_frames, assert_same_rows
+from tests.made_up import archived_page, frame, march, read_rows, zipped
 
 
 def test_every_file_gets_its_status(spark, tables):
@@ -31,7 +38,8 @@ def test_every_file_gets_its_status(spark, tables):
         (archived_page(5, b"") | {"content": good["content"][:-9]}, "bad_zip", None),
         (archived_page(6, b"") | {"content": good["content"]}, "no_member", None),
     ]
-    not_arrays_of_objects = [b"", b"[{}", b"[{}] x", b'{"error": 1}', b"[{}, 1]", b'[{"a": NaN}]', b'[{"\xff": 1}]', b"[" * 10**5]
+    not_arrays_of_objects = [b"", b"[{}", b"[{}] x", b'{"error": 1}', b"[{}, 1]", b'[{"a": NaN}]', b'[{"\xff": 1}]']
+    not_arrays_of_objects += [b"[" * 10**5, b'[{"a":' + b"[" * 10**5, b"[{},]", b"[{} {}]", b'["{}"]', b"[[{}]]", b"]"]
     expected += [(archived_page(10 + no, text), "bad_json", None) for no, text in enumerate(not_arrays_of_objects)]
     strays = ["notes.txt", "area_1/rental/2024-02-30/rental_x_page_1.zip", "area_1/sale/2024-03-01/rental_x_page_1.zip"]
     expected += [(good | {"file_path": path}, "ignored", None) for path in [*strays, good["file_path"] + "\n"]]
@@ -54,14 +62,17 @@ def test_key_drift_counts_paths_once_per_record(spark, tables):
     assert_same_rows(drift.collect(), [("a", 2, 0, march(1), march(3), 0.5), *expected])
 
 
-@pytest.mark.parametrize(("feed", "archive"), [(SALE, archive_sale_pages), (RENTAL, archive_rental_pages)], ids=["sale", "rental"])
+@pytest.mark.parametrize(
+    ("feed", "archive"), [(SALE, archive_sale_pages), (RENTAL, archive_rental_pages)], ids=["sale", "rental"]
+)
 def test_archived_pages_give_back_the_same_snapshots(spark, awkward_dir, warehouse, tmp_path, feed, archive):
     raw, root = read_table(spark, awkward_dir, feed.table), tmp_path / "page archive"
     for _ in range(2):
         archive(raw, str(root))
     files = [path for path in root.rglob("*") if path.is_file()]
     with zipfile.ZipFile(files[0]) as page:
-        assert [(entry.filename, entry.compress_type) for entry in page.infolist()] == [(f"{files[0].stem}.json", zipfile.ZIP_LZMA)]
+        (member,) = page.infolist()
+    assert (member.filename, member.compress_type) == (f"{files[0].stem}.json", zipfile.ZIP_LZMA)
     assert sum(len(json.loads(zipfile.Path(path, f"{path.stem}.json").read_bytes())) for path in files) == raw.count()
     failed_download = files[0].with_stem(f"{files[0].stem}_empty")
     failed_download.touch()
@@ -75,6 +86,26 @@ def test_archived_pages_give_back_the_same_snapshots(spark, awkward_dir, warehou
     assert_same_rows(unreadable, [(str(failed_download.relative_to(root)), "bad_zip")])
 
 
+def as_table_row(members: list[tuple]) -> dict:
+    """A JSON object with the keys and value types of the raw tables."""
+    row = {key.lower(): json.dumps(value) if isinstance(value, list) else value for key, value in members}
+    return row | ({"id": int(row["id"])} if row.get("id") else {})
+
+
+@pytest.mark.parametrize(("feed", "query"), [("sale", sale_archive_backfill), ("rental", rental_archive_backfill)])
+def test_the_sample_archive_is_cleaned_like_the_same_records_in_a_table(spark, sample_dir, tables, feed, query):
+    contents = {file["file_path"]: file["content"] for file in read_rows(sample_dir, "feed_archives")}
+    records = []
+    for page in archive_page_scan(spark, sample_dir).where(f"feed = '{feed}' AND status = 'ok'").collect():
+        with zipfile.ZipFile(io.BytesIO(contents[page.file_path])) as archive:
+            rows = json.loads(archive.read(archive.namelist()[0]), object_pairs_hook=as_table_row)
+        records += [row | {"scrape_day": page.scrape_day} for row in rows]
+
+    assert records
+    as_table = tables(**{f"{feed}_listings": records})
+    assert_matches_sql(query(spark, sample_dir).drop("extra_keys"), as_table, sql_specs()[f"{feed}_daily_snapshots"])
+
+
 def test_rental_backfill_keeps_unknown_keys_and_rejects_misfits(spark, warehouse):
     base = '"link": "/a/", "bedrooms": 2'
     kept = f'{{"id": 1,  {base}, "price": 1500.50, "zeta": {{"x": 1}}, "Alpha": null, "utilities_included": ["Heat"]}}'

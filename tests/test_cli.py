@@ -3,7 +3,8 @@ import json
 import pytest
 
 from hearthgrid.cli import main
-from tests.made_up import rental, sale, small_town
+from hearthgrid.streaming.unpacking import unpacked_records
+from tests.made_up import land, rental, sale, small_town
 
 
 def test_help_describes_every_query(capsys):
@@ -13,7 +14,7 @@ def test_help_describes_every_query(capsys):
     assert "nearest_store: The closest grocery store" in listed and ": \n" not in listed
 
 
-def test_a_daily_run_on_surroundings_loaded_from_files(spark, tables, tmp_path):
+def test_a_daily_run_on_surroundings_loaded_from_files(spark, tables, tmp_path, capsys):
     town = small_town()
     bands = [band | {"mode": band["commute_mode"], "shape": json.loads(band["shape"])} for band in town["isochrones"]]
     files = {"bands.json": json.dumps(bands), "stores.csv": 'name,latitude,longitude\r\n"Shop, The",51.0,-114.0\r\n'}
@@ -25,7 +26,8 @@ def test_a_daily_run_on_surroundings_loaded_from_files(spark, tables, tmp_path):
 
     main(
         f"""surroundings --output {tmp_path}/around --bands {tmp_path}/bands.json --bands-are-array
-            --stores {tmp_path}/stores.csv --flood 20 {tmp_path}/20.geojson --flood 100 {tmp_path}/100.geojson""".split()
+            --stores {tmp_path}/stores.csv
+            --flood 20 {tmp_path}/20.geojson --flood 100 {tmp_path}/100.geojson""".split()
     )
     main(f"daily sale --input {data_dir} --output {tmp_path}/out --surroundings {tmp_path}/around".split())
 
@@ -33,13 +35,29 @@ def test_a_daily_run_on_surroundings_loaded_from_files(spark, tables, tmp_path):
     assert "Shop, The" in report and "1 in 20 flood risk" in report
     assert "data-listing" not in (tmp_path / "out/reports/premium/full.html").read_text()
 
+    main(["sql", "--output", f"{tmp_path}/out", "SELECT link FROM commuter_candidates JOIN sale_flood USING (mls_id)"])
+    assert "https://sale.example/homes/1" in capsys.readouterr().out
+
 
 def test_archiving_backfilling_and_querying(spark, tables, tmp_path, capsys):
     data_dir = tables(sale_listings=[sale(1, 1), sale(1, 2)], rental_listings=[rental(1)])
 
     main(f"archive --input {data_dir} --output {tmp_path}/zips".split())
     main(f"backfill sale --input {tmp_path}/zips --output {tmp_path}/out".split())
+    main(f"unpack --input {tmp_path}/zips --output {tmp_path}/raw --files-per-batch 3".split())
     main(f"query sale_building_fields --input {data_dir} --output {tmp_path}/fields".split())
 
     assert "wrote 2 days" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/fields").count() == 2
+    unpacked = unpacked_records(spark, f"{tmp_path}/raw")
+    assert sorted(row.feed for row in unpacked.collect()) == ["rental", "sale", "sale"]
+
+
+def test_following_a_feed_leaves_superseded_folders_to_expire(spark, tables, tmp_path, capsys):
+    data_dir = tables(sale_listings=[sale(1, 1)])
+    land(data_dir, "sale_listings", [sale(1, 2)])
+
+    main(f"follow sale --input {data_dir} --output {tmp_path} --files-per-batch 1".split())
+    main(f"superseded sale --output {tmp_path}".split())
+
+    assert sum("/sale/current/" in folder for folder in capsys.readouterr().out.splitlines()) == 1

@@ -55,7 +55,7 @@ def test_types_are_mostly_right(spark, sample_dir):
 
 def test_delisting_chances_rank_and_add_up(spark, sample_dir):
     rows = estimates.rental_delisting_model(spark, sample_dir).toPandas()
-    accepted = connect(sample_dir).sql(f"SELECT rental_id, loads_ago, scrape_day FROM ({sql_specs()['accepted_rentals']})")
+    accepted = connect(sample_dir).sql(sql_specs()["accepted_rentals"]).select("rental_id, loads_ago, scrape_day")
     seen = {(rental_id, ago): day for rental_id, ago, day in accepted.fetchall()}
     outcomes = {(key, day): (key, ago - 1) not in seen if ago else None for (key, ago), day in seen.items() if ago < 4}
     assert {(row.rental_id, row.scrape_day): row.gone for row in rows.itertuples()} == outcomes
@@ -93,7 +93,10 @@ def test_segments_are_tight(spark, sample_dir):
 def test_price_quantiles_are_within_a_percentage_point(spark, awkward_dir):
     with connect(awkward_dir) as duck:
         prices = {
-            feed: duck.sql(f"SELECT scrape_day, price FROM ({sql_specs()[f'accepted_{feed}s']}) WHERE price NOT NULL").fetchall()
+            feed: duck.sql(sql_specs()[f"accepted_{feed}s"])
+            .filter("price IS NOT NULL")
+            .select("scrape_day, price")
+            .fetchall()
             for feed in ("sale", "rental")
         }
     rows = sketches.price_quantiles_approx(spark, awkward_dir).collect()
@@ -110,13 +113,17 @@ def test_sketches_stay_accurate_on_many_rows_added_day_by_day(spark, warehouse):
     for day in (1, 2, 8):
         first_id = 100_000 * day
         rows = spark.range(first_id, first_id + 200_000).selectExpr(
-            "id", "double(id) AS price", "IF(id % 2 = 0, 'zza001', NULL) AS postalcode", f"DATE'{march(day)}' AS scrape_day"
+            "id",
+            "double(id) AS price",
+            "IF(id % 2 = 0, 'zza001', NULL) AS postalcode",
+            f"DATE'{march(day)}' AS scrape_day",
         )
         sketches.summarize_prices(warehouse, rows, [march(day)])
         sketches.summarize_ids(warehouse, rows.union(rows), [march(day)])
 
     medians = sketches.price_quantiles(warehouse, [50]).where("span = 'to_date'").select("scrape_day", "estimate")
-    assert [estimate for _, estimate in sorted(medians.collect())] == pytest.approx([200_000, 250_000, 300_000], abs=3000)
+    expected = [200_000, 250_000, 300_000]
+    assert [estimate for _, estimate in sorted(medians.collect())] == pytest.approx(expected, abs=3000)
     weeks = {(row.district, row.scrape_day.day): row for row in sketches.trailing_listings(warehouse).collect()}
     assert len(weeks) == 9
     for (district, day), week in weeks.items():
@@ -129,3 +136,12 @@ def test_distinct_listings_ignore_repeats_and_null_ids(spark, tables):
     rows = [sale(1, 1), sale(1, 1), sale(1, 7), sale(2, 7), sale(None, 7), sale(3, 14)]
     weeks = sketches.distinct_listings_approx(spark, tables(sale_listings=rows)).where("district = 'ZZA'")
     assert [(row.records, row.listings) for row in sorted(weeks.collect())] == [(2, 1), (4, 2), (1, 1)]
+
+
+def test_distinct_estimates_do_not_depend_on_order_or_repeats(spark, warehouse):
+    ids = spark.range(60_000).selectExpr("id", "'ZZA001' AS postalcode", f"DATE'{march(1)}' AS scrape_day")
+    estimated = set()
+    for rows in (ids.coalesce(1), ids.union(ids).orderBy(ids.id.desc()).repartition(5)):
+        sketches.summarize_ids(warehouse, rows, [march(1)])
+        estimated |= {row.listings for row in sketches.trailing_listings(warehouse).collect()}
+    assert len(estimated) == 1

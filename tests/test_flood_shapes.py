@@ -16,11 +16,11 @@ from tests.shapes import NAMED, lattice_cases, placed
 
 def as_scenarios(cases: list) -> list[dict]:
     """Each case as a scenario of its own, with its first polygon repeated and some unusable features."""
-    return [
-        feature
-        for no, case in enumerate(cases)
-        for feature in flood(*[polygon(*rings) for rings in [*case, case[0]]], None, return_period=no, first_id=100 * no)
-    ]
+    features = []
+    for no, case in enumerate(cases):
+        shapes = [polygon(*rings) for rings in case]
+        features += flood(*shapes, shapes[0], None, return_period=no, first_id=100 * no)
+    return features
 
 
 def turned(nested: list, angle: float) -> list:
@@ -101,6 +101,10 @@ def test_overlap_is_close_to_the_true_area(spark, tables):
         assert row.overlap_km2 == (pytest.approx(true, rel=0.005, abs=0.02) if true else 0)
 
 
+def rings_of(shape: dict) -> list:
+    return sum(shape["coordinates"], []) if shape["type"] == "MultiPolygon" else shape["coordinates"]
+
+
 def strays(ring: list, first: int, last: int) -> float:
     start, edge = complex(*ring[first]), complex(*ring[last]) - complex(*ring[first])
     offsets = [complex(*position) - start for position in ring[first:last]]
@@ -121,7 +125,7 @@ def test_simplified_rings_stay_close_and_keep_little(spark, tables, sample_dir):
     for row in rows:
         before, after = json.loads(texts[row.feature_id]), json.loads(row.shape)
         assert before["type"] == after["type"]
-        old, new = (sum(s["coordinates"], []) if s["type"] == "MultiPolygon" else s["coordinates"] for s in (before, after))
+        old, new = rings_of(before), rings_of(after)
         assert row[1:4] == (len(new), sum(map(len, old)), sum(map(len, new)))
         for ring, thinned in zip(old, new, strict=True):
             kept = [0]

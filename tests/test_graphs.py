@@ -28,12 +28,14 @@ def test_components_over_several_passes(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == sorted(least_connected(nodes, links).items())
 
 
-def test_routes_across_many_tiles(spark, monkeypatch):
+def test_routes_across_many_tiles_and_through_a_hub(spark, monkeypatch):
     monkeypatch.setattr(routing, "NODES_PER_TILE", 30)
+    monkeypatch.setattr(routing, "ARCS_PER_NODE", 10)
     chance = random.Random(2)
     nodes = [(10 * x + y, x / 100 - 0.045, y / 100 - 0.025) for x, y in product(range(10), repeat=2)]
     steps = [(a, b) for (a, *here), (b, *there) in product(nodes, repeat=2) if math.dist(here, there) < 0.011]
     arcs = [(net, a, b, chance.choice([0.0, 1.0, 2.5, 9.0])) for net in "xy" for a, b in steps if chance.random() < 0.8]
+    arcs += [("x", 42, node, 6.0) for node in range(0, 100, 3)]
     seeds = [("x", "one", 0, 0.0), ("x", "many", 99, 1.0), ("x", "many", 42, 3.0), ("y", "one", 55, 0.0)]
 
     router = routing.Router(

@@ -7,15 +7,16 @@ from hearthgrid.plans.feeds import current
 from hearthgrid.plans.feeds.current import CURRENT, FIRST_SEEN, load_current
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS, RejectedRecordError, write_snapshots
-from hearthgrid.plans.feeds.validation import REFUSED
+from hearthgrid.plans.feeds.validation import REFUSED, quarantine_reasons
 from hearthgrid.plans.history.ledgers import merge_price_history, upsert_master
 from hearthgrid.sources.warehouse import Warehouse
 from hearthgrid.sql_specs import sql_specs
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import frame, march, rental, sale
 
 # Loads on the 1st, 2nd, 4th and 5th. Rental 2 misses one; rental 3 conflicts with itself on the 4th.
-RENTALS = [rental(no, day) for no in (1, 2, 3) for day in (1, 2, 4, 5) if (no, day) != (2, 2)] + [rental(3, 4, price="1")]
+RENTALS = [rental(no, day) for no in (1, 2, 3) for day in (1, 2, 4, 5) if (no, day) != (2, 2)]
+RENTALS += [rental(3, 4, price="1")]
 
 
 def first_seen(warehouse: Warehouse) -> dict[str, int]:
@@ -55,11 +56,30 @@ def test_a_sale_load_replaces_the_table_and_quarantines_conflicts(spark, warehou
     assert load_current(warehouse, SALE) == 1
 
     assert [row.mls_id for row in warehouse.read(CURRENT).collect()] == [3]
-    assert {(row.bedrooms, row.reasons) for row in warehouse.read(REFUSED).collect()} == {(1, "duplicate_id"), (4, "duplicate_id")}
+    refused = {(row.bedrooms, row.reasons) for row in warehouse.read(REFUSED).collect()}
+    assert refused == {(1, "duplicate_id"), (4, "duplicate_id")}
     with pytest.raises(LookupError):
         load_current(warehouse, SALE, march(3))
 
 
+def test_quarantined_rows_are_counted_under_each_of_their_reasons(spark, tables):
+    sales = [sale(1, sizeinterior="large", bathroomtotal="x"), sale(2, sizeinterior="large"), sale(None, 9), sale(3)]
+    rentals = [rental(1), rental(1, price="1", smoking="x" * 21), rental(2), rental(2)]
+
+    counted = quarantine_reasons(spark, tables(sale_listings=sales, rental_listings=rentals))
+
+    assert_same_rows(
+        counted.collect(),
+        [
+            ("sale", march(10), "rejected", "bad_sq_feet_in", 2, 1),
+            ("sale", march(10), "rejected", "bad_bathrooms", 1, 0),
+            ("sale", march(9), "refused", "null_id", 1, 1),
+            ("rental", march(10), "refused", "duplicate_id", 2, 1),
+            ("rental", march(10), "refused", "too_long", 1, 0),
+        ],
+    )
+
+
 def test_first_seen_dates_are_carried_load_by_load_and_repaired(spark, warehouse, monkeypatch):
     write_snapshots(warehouse, RENTAL, frame(spark, RENTAL.table, RENTALS))
     for day in (1, 2, 4):
@@ -83,7 +103,12 @@ def test_first_seen_dates_are_carried_load_by_load_and_repaired(spark, warehouse
 
 @pytest.fixture
 def repriced(tables) -> str:
-    prices = {1: ["5", "5", "4", "4"], 2: ["5", "gone", "5", "5"], 3: [None, None, "5", None], 4: ["gone", "5", "5", "gone"]}
+    prices = {
+        1: ["5", "5", "4", "4"],
+        2: ["5", "gone", "5", "5"],
+        3: [None, None, "5", None],
+        4: ["gone", "5", "5", "gone"],
+    }
     days = (1, 2, 4, 5)
     rows = [sale(no, day, priceunformattedvalue=price) for no in prices for day, price in zip(days, prices[no])]
     return tables(sale_listings=rows)

@@ -1,11 +1,13 @@
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from hearthgrid.operators.clustering import with_cluster
-from hearthgrid.operators.nearest import NearestIndex, pairs_within
+from hearthgrid.operators.nearest import NearestIndex
+from hearthgrid.operators.radius import RadiusIndex, pairs_within
 from tests.brute_force import least_connected, metres
 
 POINTS = "no bigint, kind int, longitude double, latitude double"
@@ -53,6 +55,24 @@ def test_radius_join_matches_all_pairs(spark, either_join):
     assert sorted(map(tuple, pairs.select("no", "target.no").collect())) == expected
 
 
+def test_counts_in_a_crowd_are_exact_from_few_rows(spark, either_join):
+    chance = random.Random(6)
+    crowd = [(chance.choice([None, 1]), chance.gauss(-114, 0.0003), chance.gauss(51, 0.0002)) for _ in range(2000)]
+    points, targets = scattered(7)[150:], crowd + [(None, *target[2:]) for target in scattered(8)]
+    weighted = spark.createDataFrame(targets, "kind int, longitude double, latitude double").selectExpr("*", "1 AS one")
+
+    found = RadiusIndex(weighted, ["one"], ["kind"]).within(spark.createDataFrame(points, POINTS), [150, 400]).collect()
+
+    counted = Counter()
+    for row in found:
+        counted[row.no, row.target.kind, row.distance_m <= 150] += row.target.one
+    distances = ((no, kind, metres(spot, other)) for no, _, *spot in points for kind, *other in targets)
+    assert counted == Counter((no, kind, distance <= 150) for no, kind, distance in distances if distance <= 400)
+    # Targets of kind 1 are all in the crowd; the others include lone ones, which no bundle can stand for.
+    bundle_sizes = [row.target.one for row in found if row.target.kind == 1]
+    assert len(bundle_sizes) < sum(bundle_sizes) / 10
+
+
 def test_clusters_match_all_pairs(spark):
     points = scattered(5) + [(1000 + no, 0, 20 + no * 0.00044, 0.0) for no in range(40)]
 

@@ -49,7 +49,10 @@ def test_positions_run_on_across_tasks(spark):
 def test_frontier_matches_all_pairs(spark):
     chance = random.Random(3)
     costs = [chance.choice([1000, 2000, 9000]) + chance.randrange(8) for _ in range(600)]
-    rows = [(no, no % 2, cost, cost // 500 + chance.randrange(9), chance.choice([10, 20, 45])) for no, cost in enumerate(costs)]
+    rows = [
+        (no, no % 2, cost, cost // 500 + chance.randrange(9), chance.choice([10, 20, 45]))
+        for no, cost in enumerate(costs)
+    ]
     frame = spark.createDataFrame(rows, "no int, kind int, price int, area int, minutes int")
 
     found = unbeaten(frame, ["kind"], "price", "area", "minutes", [10, 15, 20, 45]).collect()
@@ -58,3 +61,13 @@ def test_frontier_matches_all_pairs(spark):
         return a[1] == b[1] and a[2] <= b[2] and a[3] >= b[3] and a[4] <= b[4] and a[2:] != b[2:]
 
     assert sorted(map(tuple, found)) == [row for row in rows if not any(beats(other, row) for other in rows)]
+
+
+def test_the_previous_row_is_found_across_stretches_and_gaps(spark):
+    numbers = [-3, 0, 1, ranking.STRETCH - 1, ranking.STRETCH, 5 * ranking.STRETCH, 2**31 - 1]
+    rows = [(way, number, None if number == 1 else number) for way in "ab" for number in numbers]
+
+    found = ranking.with_previous(spark.createDataFrame(rows, "way string, no int, value int"), ["way"], "no", "value")
+
+    expected = [None, *[(value,) for _, _, value in rows[: len(numbers) - 1]]]
+    assert [row.previous for row in sorted(found.collect())] == expected * 2

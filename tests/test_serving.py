@@ -45,7 +45,8 @@ class Table(HTMLParser):
 def test_wide_table_agrees_with_the_sql_of_its_parts(spark, awkward_dir, name, query):
     feed, specs, routes = FEEDS[name], sql_specs(), city.WIDE_ROUTES[name]
     table = query(spark, awkward_dir)
-    added = [*(column for route in routes for column in route.columns), "grocery_store_name", "m_to_grocery", "flood_risk"]
+    added = [column for route in routes for column in route.columns]
+    added += ["grocery_store_name", "m_to_grocery", "flood_risk"]
 
     assert table.columns[-len(added) :] == added
     assert_matches_sql(table.drop(*added), awkward_dir, specs[f"{name}_current_load"])
@@ -65,7 +66,8 @@ def test_refresh_enriches_only_what_changed_and_views_follow(spark, tables, ware
     before = [sale(1, 9), sale(2, 9), sale(3, 9), sale(4, 9, longitude=None)]
     after = [sale(1, priceunformattedvalue="1"), sale(2, longitude="-114.025"), sale(4, longitude=None), sale(5)]
     data_dir = tables(sale_listings=before + after, **small_town())
-    sales, around, routes = Listings(spark, data_dir, SALE), read_surroundings(spark, data_dir), city.WIDE_ROUTES["sale"]
+    sales, routes = Listings(spark, data_dir, SALE), city.WIDE_ROUTES["sale"]
+    around = read_surroundings(spark, data_dir)
     enricher, enrich, enriched = Enricher(around, routes), Enricher.enrich, []
 
     def spy(self, listings, keys):
@@ -81,11 +83,11 @@ def test_refresh_enriches_only_what_changed_and_views_follow(spark, tables, ware
 
     current = warehouse.replace(CURRENT, sales.current())
     assert_same_frames(wide.refresh_wide(warehouse, SALE, enricher), enrich(enricher, current, ["mls_id"]))
-    views.refresh()
     risks = dict(spark.sql("SELECT mls_id, flood_risk FROM commuter_candidates").collect())
     assert risks == {2: "1 in 100 flood risk", 5: "Outside flood map"}
 
-    without_stores = wide.refresh_wide(warehouse, SALE, Enricher(replace(around, stores=around.stores.limit(0)), routes))
+    emptied = Enricher(replace(around, stores=around.stores.limit(0)), routes)
+    without_stores = wide.refresh_wide(warehouse, SALE, emptied)
     assert {row.m_to_grocery for row in without_stores.collect()} == {None}
     assert enriched == [{1, 2, 3, 4}, {2, 5}, {1, 2, 4, 5}]
 

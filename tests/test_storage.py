@@ -1,16 +1,20 @@
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from hearthgrid import scratch
 from hearthgrid.plans.flood.loading import FLOOD_MAP, UNUSABLE_FEATURES, load_scenario
 from hearthgrid.plans.surroundings.bands import UNUSABLE_BANDS, load_bands
 from hearthgrid.sources import exchange
-from hearthgrid.sources.named_files import Layout, write_named_files
+from hearthgrid.sources.folders import Folder
+from hearthgrid.sources.named_files import Layout, publishing, write_named_files
 from hearthgrid.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 from tests.made_up import flood, frame, march, polygon, rectangle
@@ -46,6 +50,12 @@ def test_days_are_replaced_on_their_own(spark, warehouse):
     assert reopened.read("table", [march(2)]).dtypes == on_days(spark).dtypes
 
 
+def test_rows_outside_the_named_partitions_are_an_error(spark, warehouse):
+    with pytest.raises(ValueError, match="2024-03-02"):
+        warehouse.replace_partitions("table", on_days(spark, 1, 2), [march(1)])
+    assert "table" not in warehouse
+
+
 def test_the_second_of_two_writers_fails(spark, warehouse):
     rival = Warehouse(spark, warehouse.root)
     warehouse.replace("table", spark.range(1))
@@ -59,6 +69,16 @@ def test_scratch_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_its_own_scratch_from_all_threads_and_nothing_else(spark):
+    kept = scratch.stage(spark.range(3))
+    with scratch.scratch_scope(spark):
+        (discarded,) = scratch.side_by_side(spark, lambda: scratch.stage(spark.range(4), top=F.max("id")))
+        assert (discarded.count, discarded.metrics) == (4, {"top": 3})
+
+    assert not Folder(spark, discarded.path).names()
+    assert kept.rows.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -76,7 +96,24 @@ def test_a_stopped_write_leaves_the_old_file(spark, tmp_path):
     assert (tmp_path / "in/numbers.json").read_text() == "[0,1,2]"
 
 
-NAMES = st.none() | st.text(st.sampled_from(list('a,"\\\r\n\t #\x00\ufeff🏡')) | st.characters(codec="utf-8"), max_size=6)
+def test_a_worker_lost_in_mid_file_leaves_nothing_behind(spark, tmp_path):
+    with publishing(spark, str(tmp_path)) as publisher:
+
+        def write(_) -> None:
+            with publisher.open("report.txt") as out:
+                out.write(b"first half, ")
+                out.flush()
+                if TaskContext.get().attemptNumber() == 0:
+                    os._exit(1)
+                out.write(b"second half")
+
+        spark.range(0, 1, numPartitions=1).foreach(write)
+
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"report.txt": "first half, second half"}
+
+
+TROUBLESOME = st.sampled_from(list('a,"\\\r\n\t #\x00\ufeff🏡'))
+NAMES = st.none() | st.text(TROUBLESOME | st.characters(codec="utf-8"), max_size=6)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -113,4 +150,5 @@ def test_a_flood_scenario_is_appended_or_starts_afresh(spark, warehouse, tmp_pat
 
     assert first_files < set(warehouse.read(FLOOD_MAP).inputFiles())
     assert_same_rows(warehouse.read(FLOOD_MAP).select("return_period").collect(), [(20,), (100,)])
-    assert_same_rows(warehouse.read(UNUSABLE_FEATURES).select("feature_id", "reasons").collect(), [("2", "no_geometry")] * 2)
+    unusable = warehouse.read(UNUSABLE_FEATURES).select("feature_id", "reasons")
+    assert_same_rows(unusable.collect(), [("2", "no_geometry")] * 2)

@@ -1,14 +1,17 @@
 import json
+from itertools import pairwise
 
 import pytest
 
 from hearthgrid.operators.tiles import Box
-from hearthgrid.plans.streets.isochrones import save_isochrones
+from hearthgrid.plans.streets.isochrones import isochrone_build, save_isochrones
 from hearthgrid.plans.streets.network import StreetMap, clip_map
 from hearthgrid.plans.surroundings.bands import load_bands
 from hearthgrid.sources.tables import read_table
+from hearthgrid.sql_specs import sql_specs
 from tests.brute_force import covers, shared_area
-from tests.comparing import assert_same_frames
+from tests.comparing import assert_same_frames, connect
+from tests.made_up import read_rows
 
 KM = 1 / 111.19508
 
@@ -45,11 +48,22 @@ def test_isochrones_reach_as_far_as_each_mode_travels(spark, crossroads, warehou
         assert row.area_km2 == pytest.approx(shared_area(shape) / KM**2, rel=1e-4)
         for speed, (dx, dy) in zip(km_per_hour[row.commute_mode], [(1, 0), (0, 1), (-1, 0)]):
             reach = speed * row.cutoff_time / 60
-            inside = [covers(shape, dx * km * KM + 1e-9, dy * km * KM + 1e-9) for km in (max(reach - 0.5, 0), reach + 0.8)]
+            near_and_far = (max(reach - 0.5, 0), reach + 0.8)
+            inside = [covers(shape, dx * km * KM + 1e-9, dy * km * KM + 1e-9) for km in near_and_far]
             assert inside == [True, False], row[:3]
     assert load_bands(warehouse, str(tmp_path / "json")).select("commute_mode", "cutoff_time").distinct().count() == 55
 
 
+def test_drawn_bands_grow_and_hold_every_node_that_drives_there_in_time(spark, small_dir):
+    bands = sorted(isochrone_build(spark, small_dir).collect())
+
+    assert all(inner.area_km2 <= outer.area_km2 + 1e-6 for inner, outer in pairwise(bands) if inner[:2] == outer[:2])
+    shapes = {band[:3]: json.loads(band.shape)["coordinates"] for band in bands}
+    points = {node["node_id"]: (node["lon"], node["lat"]) for node in read_rows(small_dir, "map_nodes")}
+    drives = connect(small_dir).sql(sql_specs()["drive_time_to_places"]).fetchall()
+    assert drives and all(covers(shapes[place, "CAR", cutoff], *points[node]) for place, node, _, cutoff in drives)
+
+
 def test_clipping_twice_changes_nothing(spark, crossroads, warehouse):
     box = Box(west=0.5 * KM, south=-1, east=1.5 * KM, north=1)
     once = clip_map(warehouse, StreetMap.read(spark, crossroads), box)
