@@ -47,8 +47,9 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write both feeds' raw pages as zipped JSON files."""
-    archive_sale_pages(read_table(spark, args.input, SALE.table), args.output)
-    archive_rental_pages(read_table(spark, args.input, RENTAL.table), args.output)
+    for feed, write_pages in ((SALE, archive_sale_pages), (RENTAL, archive_rental_pages)):
+        raw = read_table(spark, args.input, feed.table)
+        write_pages(raw.where(raw.scrape_day == args.day) if args.day else raw, args.output)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,7 +139,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--rows", type=int, default=20, help="how many rows to show")
     command(superseded, "output").add_argument("feed", choices=FEEDS)
 
-    command(archive, "input", "output")
+    options = command(archive, "input", "output")
+    options.add_argument("--day", type=date.fromisoformat, help="the day to archive (default: all)")
+
     options = command(backfill, "input", "output")
     options.add_argument("feed", choices=FEEDS)
     options.add_argument("--force", action="store_true", help="build finished days again")

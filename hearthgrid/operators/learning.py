@@ -101,7 +101,8 @@ def predict_amount(
         adjusted = F.col("prediction") + F.zeroifnull("_level")
         fitted = levels.join(placed, list(cell), "left").withColumn("prediction", adjusted).drop("_level")
 
-    amount = F.exp(F.least(F.greatest("prediction", F.lit(least)), F.lit(most)))
+    # Four decimals of the logarithm hide the order in which tasks happened to add up their sums.
+    amount = F.exp(F.least(F.greatest(F.round("prediction", 4), F.lit(least)), F.lit(most)))
     return fitted.select(*rows.columns, F.round(amount, 2).alias("prediction"))
 
 

@@ -11,7 +11,6 @@ from hearthgrid.feeds import RENTAL, SALE, Feed
 from hearthgrid.functions.dates import on_days
 from hearthgrid.functions.logic import any_of, computed_once
 from hearthgrid.functions.text import Parsed, matches
-from hearthgrid.operators.runs import load_days
 from hearthgrid.plans.feeds.snapshots import SNAPSHOTS, pending_days, write_snapshots
 from hearthgrid.scratch import materialize, side_by_side
 from hearthgrid.sources.archives import page_files, unpack_records
@@ -66,7 +65,7 @@ def backfill_snapshots(warehouse: Warehouse, feed: Feed, files: DataFrame, force
     opened. Those that cannot be read are quarantined with their status.
     """
     pages = page_files(files).where(F.col("feed") == feed.name).drop("feed")
-    days = pending_days(warehouse, load_days(pages), force)
+    days = pending_days(warehouse, pages, force)
     unpacked = materialize(typed_records(feed, unpack_records(pages.where(on_days(days)))))
 
     status = F.col("status")

@@ -48,7 +48,10 @@ def key_usage(files: DataFrame) -> DataFrame:
 
 
 def archive_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived file with its number of records, or the reason why it gives none."""
+    """Every archived file with its number of records, or the reason why it gives none.
+
+    The status is ok, ignored (the path is not that of a page), bad_zip, no_member or bad_json.
+    """
     return scan_pages(read_table(spark, data_dir, "feed_archives"))
 
 
@@ -58,5 +61,8 @@ def archive_day_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which JSON keys each feed has sent, how often and between which days, to spot fields that come and go."""
+    """Which JSON keys each feed has sent, how often and between which days, to spot fields that come and go.
+
+    Nested keys are joined with dots, as in Property.Address.Latitude. Arrays are not looked into.
+    """
     return key_usage(read_table(spark, data_dir, "feed_archives"))

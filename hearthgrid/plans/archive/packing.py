@@ -67,7 +67,10 @@ def archive_contents(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
 
 
 def sale_page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the raw sale feed as zips named by day and top price, and list what they hold when reopened."""
+    """Archive the raw sale feed as zips named by day and top price, and list what they hold when reopened.
+
+    Records are archived as they came, repeats and vacant land included. Running it again replaces the files.
+    """
     root = new_folder(spark, "archive")
     written = archive_sale_pages(read_table(spark, data_dir, SALE.table), root)
     return written.join(archive_contents(spark, root, SALE), "file_path", "left")

@@ -102,13 +102,20 @@ def plan_cursor(entries: DataFrame, page_size: int, price_max: int) -> DataFrame
 
 
 def page_price_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each crawled sale page with its top price and the floors before and after it, flagging stalls."""
+    """Each crawled sale page with its top price and the floors before and after it, flagging stalls.
+
+    The first page of a crawl starts from 0. A page without a readable price leads to a null floor.
+    """
     return page_cursors(read_table(spark, data_dir, SALE.table))
 
 
 def price_cursor_plan(
     spark: SparkSession, data_dir: str, page_size: int = 100, price_max: int = 10_000_000
 ) -> DataFrame:
-    """The price floors that page through each area's sales, and the listings that a stall would leave out."""
+    """The price floors that page through each area's sales, and the listings that a stall would leave out.
+
+    The plan goes by the prices alone, not by the pages that were fetched. In a crawl's last step, `remaining` counts
+    the listings that it never reaches.
+    """
     raw = read_table(spark, data_dir, SALE.table).dropna(subset="id")
     return plan_cursor(raw.select(*CRAWL, "id", raw_price().or_null.alias("price")).distinct(), page_size, price_max)

@@ -46,16 +46,25 @@ def flag_full_answers(responses: DataFrame, cap: int) -> DataFrame:
 
 
 def grid_tile_counts(spark: SparkSession, data_dir: str, grid: Grid = SEARCH_GRID) -> DataFrame:
-    """Every tile of the search grid with the number of homes ever offered for sale in it."""
+    """Every tile of the search grid with the number of homes ever offered for sale in it.
+
+    A home whose pin moved counts in each tile that it stood in. Homes outside the grid's box count nowhere.
+    """
     return count_by_tile(_sale_pins(read_table(spark, data_dir, SALE.table)), grid)
 
 
 def tile_refinement(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP, last_depth: int = 16) -> DataFrame:
-    """Search tiles split until each stays under the result cap, flagging those that cannot be split enough."""
+    """Search tiles split until each stays under the result cap, flagging those that cannot be split enough.
+
+    Every position of every sale id counts as one result. A tower can fill even the smallest tile.
+    """
     pins = _sale_pins(read_table(spark, data_dir, SALE.table)).where(is_point())
     return split_crowded_tiles(pins, cap, last_depth).withColumn("is_saturated", F.col("entries") >= cap)
 
 
 def tile_saturation(spark: SparkSession, data_dir: str, cap: int = RESULT_CAP) -> DataFrame:
-    """Every tile of the grocery search, flagged if an answer reached the cap and so may be missing stores."""
+    """Every tile of the grocery search, flagged if an answer reached the cap and so may be missing stores.
+
+    A tile that was asked for more than once is judged by its longest answer.
+    """
     return flag_full_answers(read_table(spark, data_dir, "store_responses"), cap)

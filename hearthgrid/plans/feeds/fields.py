@@ -26,7 +26,10 @@ def _readings(raw: DataFrame, **fields: Parsed) -> DataFrame:
 
 
 def sale_building_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bedrooms, floor area and storeys of every raw sale record, marking the text that cannot be read."""
+    """Bedrooms, floor area and storeys of every raw sale record, marking the text that cannot be read.
+
+    A field that cannot be read is null, and sets is_bad. Cleaning would reject such a record.
+    """
     above, below, bedrooms = sale_fields.bedrooms(F.col("building.bedrooms"))
     return _readings(
         read_table(spark, data_dir, SALE.table),
@@ -50,7 +53,11 @@ def sale_listing_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rental_id_and_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unit that each raw rental record is about, and the day from which it is free."""
+    """The unit that each raw rental record is about, and the day from which it is free.
+
+    Dates count from the day of the crawl, so cleaning an old day again gives the same answer. A record whose link is
+    malformed has no rental_id.
+    """
     return read_table(spark, data_dir, RENTAL.table).select(
         "id",
         "link",
@@ -98,6 +105,9 @@ def listing_scope(
     price_range: tuple[float, float] = (0, 10_000_000),
     property_types: Sequence[str] = ("Single Family",),
 ) -> DataFrame:
-    """The part of the raw sale feed that a crawl for residential property in the city would ask for."""
+    """The part of the raw sale feed that a crawl for residential property in the city would ask for.
+
+    All limits are inclusive. A record whose price or coordinates cannot be read is out of scope.
+    """
     kept = sales_in_scope(read_table(spark, data_dir, SALE.table), box, price_range, property_types)
     return kept.select("id", "scrape_day", "area_id", "page_no", "price", *POINT)

@@ -18,6 +18,7 @@ from hearthgrid.sources.warehouse import Warehouse
 
 SNAPSHOTS = "snapshots"
 REJECTED = "rejected"
+DAYS_PER_COMMIT = 14
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +27,12 @@ class RejectedRecordError(ValueError):
     """A strict run met a record that cannot be read."""
 
 
-def pending_days(warehouse: Warehouse, days: Sequence[date], force: bool = False) -> list[date]:
-    """The days that have no finished snapshot yet, or all of them when forced."""
-    finished = {} if force else warehouse.days(SNAPSHOTS)
-    return [day for day in days if day not in finished]
+def pending_days(warehouse: Warehouse, rows: DataFrame, force: bool = False) -> list[date]:
+    """The days of some rows that have no finished snapshot yet, or all of them when forced.
+
+    Finished days are filtered out first, so that their partitions are not even opened.
+    """
+    return load_days(rows if force else rows.where(~on_days(list(warehouse.days(SNAPSHOTS)))))
 
 
 def write_snapshots(
@@ -42,23 +45,33 @@ def write_snapshots(
 ) -> list[date]:
     """Clean the pending days among `days` (by default, all that have records) and return them.
 
-    A finished day is left alone, late pages and all, unless forced. With `strict`, one unreadable record fails the
-    run and nothing is published.
+    A finished day is left alone, late pages and all, unless forced. A long backlog is committed a few days at a
+    time. With `strict`, one unreadable record fails the run before its day is published.
     """
-    pending = pending_days(warehouse, load_days(raw) if days is None else days, force)
-    if not pending and SNAPSHOTS in warehouse:
-        return []
-    raw = raw.where(on_days(pending))
+    if days is None:
+        pending = pending_days(warehouse, raw, force)
+    else:
+        pending = sorted(set(days) if force else set(days) - set(warehouse.days(SNAPSHOTS)))
+
+    for start in range(0, len(pending), DAYS_PER_COMMIT):
+        _clean_days(warehouse, feed, raw, pending[start : start + DAYS_PER_COMMIT], strict)
+    if SNAPSHOTS not in warehouse:
+        # A feed without records still gets its tables, so that later steps find them.
+        _clean_days(warehouse, feed, raw, [], strict)
+    log.info("cleaned %d days of the %s feed", len(pending), feed.name)
+    return pending
+
+
+def _clean_days(warehouse: Warehouse, feed: Feed, raw: DataFrame, days: Sequence[date], strict: bool) -> None:
+    raw = raw.where(on_days(days))
     with warehouse.transaction():
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.replace_partitions(SNAPSHOTS, cleaning.snapshot(feed, on_all_cores(raw)), pending),
-            lambda: warehouse.replace_partitions(REJECTED, cleaning.rejected(feed, raw), pending),
+            lambda: warehouse.replace_partitions(SNAPSHOTS, cleaning.snapshot(feed, on_all_cores(raw)), days),
+            lambda: warehouse.replace_partitions(REJECTED, cleaning.rejected(feed, raw), days),
         )
-        if strict and (example := warehouse.read(REJECTED, pending).first()):
+        if strict and (example := warehouse.read(REJECTED, days).first()):
             raise RejectedRecordError(f"a {feed.name} record of {example.scrape_day} has {example.reasons}")
-    log.info("cleaned %d days of the %s feed", len(pending), feed.name)
-    return pending
 
 
 def snapshot_warehouse(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:

@@ -81,7 +81,10 @@ def audit(feed: Feed, raw: DataFrame) -> DataFrame:
 
 
 def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every raw record of both feeds ended up, day by day, so that silent losses stand out."""
+    """Where every raw record of both feeds ended up, day by day, so that silent losses stand out.
+
+    Each record counts in exactly one of the five outcomes, so they add up to raw_rows.
+    """
     audits = [audit(feed, read_table(spark, data_dir, feed.table)) for feed in FEEDS.values()]
     return reduce(DataFrame.unionByName, audits)
 

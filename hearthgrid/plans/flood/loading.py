@@ -63,7 +63,10 @@ def describe_flood_map(warehouse: Warehouse) -> DataFrame:
 
 
 def flood_map_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each flood scenario as GeoJSON, load the files into one flood map, and describe what it holds."""
+    """Export each flood scenario as GeoJSON, load the files into one flood map, and describe what it holds.
+
+    Lines, broken rings and missing shapes are quarantined and counted as rejected. Outlines are not merged here.
+    """
     root, warehouse = new_folder(spark, "flood"), Warehouse.temporary(spark)
     scenario_paths = write_feature_collections(read_table(spark, data_dir, "flood_features"), root)
     # Without any feature there is no scenario folder, and the empty root starts an empty map.

@@ -44,7 +44,10 @@ def listing_flood_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share and asking value of each district's sales at each flood risk, and their discount to dry land."""
+    """The share and asking value of each district's sales at each flood risk, and their discount to dry land.
+
+    ratio_to_outside is the price per square foot over that of the same district's homes outside the flood map.
+    """
     sales, enricher = prepare_enrichment(
         lambda: Listings(spark, data_dir, SALE).latest().select("mls_id", *POINT, "price", "sq_feet_in", "postal_code"),
         Surroundings(flood=flood_polygons(spark, data_dir)),

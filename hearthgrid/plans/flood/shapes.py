@@ -112,12 +112,18 @@ def simplify_features(features: DataFrame, tolerance: float) -> DataFrame:
 
 
 def flood_connected_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contiguous zone of each flood feature: all features of its scenario that it touches, in any chain."""
+    """The contiguous zone of each flood feature: all features of its scenario that it touches, in any chain.
+
+    One shared point is enough, but no gap is bridged. An island in another feature's hole is a zone of its own.
+    """
     return FloodZones(read_table(spark, data_dir, "flood_features")).members()
 
 
 def flood_zone_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flood zone dissolved into one outline without seams or overlaps, read back from storage."""
+    """Each flood zone dissolved into one outline without seams or overlaps, read back from storage.
+
+    Dry ground that a zone encloses becomes a hole. Area and boundary are measured in the plane of degrees.
+    """
     return dissolve_flood_map(Warehouse.temporary(spark), read_table(spark, data_dir, "flood_features"))
 
 
@@ -127,6 +133,9 @@ def flood_cover_by_cell(spark: SparkSession, data_dir: str, cells_per_degree: in
 
 
 def flood_shape_simplify(spark: SparkSession, data_dir: str, tolerance: float = 0.0005) -> DataFrame:
-    """Each flood feature with fewer positions, for drawing on a map, straying at most `tolerance` degrees."""
+    """Each flood feature with fewer positions, for drawing on a map, straying at most `tolerance` degrees.
+
+    Features are thinned one by one, so seams between them may open. Use the full shapes for judging risk.
+    """
     features = read_table(spark, data_dir, "flood_features").select("feature_id", "shape")
     return simplify_features(on_all_cores(features), tolerance)

@@ -58,7 +58,10 @@ def deepest_cuts(accepted: DataFrame, loads: Sequence[date], per_district: int)
 
 
 def sale_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed: the sale listings added, removed or changed by each load, and which columns differ."""
+    """A change feed: the sale listings added, removed or changed by each load, and which columns differ.
+
+    Each load is compared with the one before, so a listing that returns after a gap is added again.
+    """
     sales = Listings(spark, data_dir, SALE)
     return change_feed(sales.accepted(), SALE.key, sales.loads)
 
@@ -73,6 +76,9 @@ def rental_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_price_cuts(spark: SparkSession, data_dir: str, per_district: int = 10) -> DataFrame:
-    """Each district's current sales with the deepest cuts from the highest price they ever asked."""
+    """Each district's current sales with the deepest cuts from the highest price they ever asked.
+
+    The highest price may lie before a gap in the listing's history. Sales without a postal code are left out.
+    """
     sales = Listings(spark, data_dir, SALE)
     return deepest_cuts(sales.accepted(), sales.loads, per_district)

@@ -114,6 +114,9 @@ def sale_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per sale listing ever seen, built by merging loads in the order in which they finished landing."""
+    """One row per sale listing ever seen, built by merging loads in the order in which they finished landing.
+
+    It keeps each listing's first, last and lowest price. A day that arrives late never overwrites newer values.
+    """
     sales = Listings(spark, data_dir, SALE)
     return upsert_master(Warehouse.temporary(spark), sales.accepted(), arrival_order(sales.raw))

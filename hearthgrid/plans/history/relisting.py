@@ -42,5 +42,9 @@ def link_relistings(raw: DataFrame) -> DataFrame:
 
 
 def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale ids that are one home listed again, linked by listing number or address, and its true first day."""
+    """Sale ids that are one home listed again, linked by listing number or address, and its true first day.
+
+    A home is named by its least id. Addresses are compared together with their postal codes, whatever their case and
+    spacing.
+    """
     return link_relistings(read_table(spark, data_dir, SALE.table))

@@ -79,16 +79,26 @@ def profile_landlords(rentals: DataFrame, loads: Sequence[date]) -> DataFrame:
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale stock, median price and price per square foot on each day: by postal code, by district and overall."""
+    """Sale stock, median price and price per square foot on each day: by postal code, by district and overall.
+
+    `level` says which of the three a row is, and `code` names its postal code or district. The medians are exact.
+    """
     return roll_up(Listings(spark, data_dir, SALE).accepted())
 
 
 def rent_to_price(spark: SparkSession, data_dir: str, cells_per_degree: int = 16) -> DataFrame:
-    """Renting against buying: a year's median rent over the median price, by map cell and number of bedrooms."""
+    """Renting against buying: a year's median rent over the median price, by map cell and number of bedrooms.
+
+    A high gross_yield means that renting is dear compared with buying. Only cells with both kinds of home appear.
+    """
     return gross_yields(latest_of_both_feeds(spark, data_dir, "bedrooms", "price"), cells_per_degree)
 
 
 def landlord_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landlord's units ever and now on offer, share of the market, median rent and main neighbourhood."""
+    """Each landlord's units ever and now on offer, share of the market, median rent and main neighbourhood.
+
+    The market includes the rentals without a known landlord. The main neighbourhood is the one with most of the
+    landlord's units, whatever its spelling's case.
+    """
     rentals = Listings(spark, data_dir, RENTAL)
     return profile_landlords(rentals.accepted(), rentals.loads)

@@ -55,11 +55,18 @@ def find_best_value(sales: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def sale_comparables(spark: SparkSession, data_dir: str, count: int = 5, within_m: float = 2000) -> DataFrame:
-    """The nearest similar homes to every current sale, with their prices, as a check on its own."""
+    """The nearest similar homes to every current sale, with their prices, as a check on its own.
+
+    A sale in a thin market has fewer than `count` rows, or none.
+    """
     return find_comparables(Listings(spark, data_dir, SALE).latest(), count, within_m)
 
 
 def best_value_frontier(spark: SparkSession, data_dir: str, route: Route = DRIVE_TO_WORK) -> DataFrame:
-    """The homes for sale that no similar home beats on price, floor area and the drive to work all at once."""
+    """The homes for sale that no similar home beats on price, floor area and the drive to work all at once.
+
+    The drive is the cutoff of the smallest band that holds the home. Homes that are equal in all three stay or go
+    together.
+    """
     on_route = (F.col("place_name") == route.place_name) & (F.col("commute_mode") == route.commute_mode)
     return find_best_value(Listings(spark, data_dir, SALE).latest(), band_polygons(spark, data_dir).where(on_route))

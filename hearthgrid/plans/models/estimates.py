@@ -93,7 +93,10 @@ def delisting_chances(accepted: DataFrame, loads: Sequence[date]) -> DataFrame:
 
 
 def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each home for sale would be expected to ask, given its features and surroundings, to spot bargains."""
+    """What each home for sale would be expected to ask, given its features and surroundings, to spot bargains.
+
+    Each home appears once, as last seen. Homes first listed in the last few loads are held out of training.
+    """
     sales, price = Listings(spark, data_dir, SALE), F.col("price")
     described = ["sq_feet_in", "listing_type", "bedrooms", *HOME_TRAITS, *POINT]
     homes, enricher = prepare_enrichment(
@@ -112,14 +115,20 @@ def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each rental would be expected to cost, given its features and position, to judge an offer."""
+    """What each rental would be expected to cost, given its features and position, to judge an offer.
+
+    Each unit appears once, as last seen. Units first listed in the last few loads are held out of training.
+    """
     units = _examples(Listings(spark, data_dir, RENTAL), F.col("price"), "sq_feet_in", *UNIT_TRAITS, *POINT)
     predicted = predict_amount(units.where(F.col("label") >= LEAST_RENT), "label", _rent_features())
     return _report(predicted, RENTAL.key, "price", "predicted_price")
 
 
 def rental_area_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated floor area for every rental, beside the stated one where that is believable."""
+    """An estimated floor area for every rental, beside the stated one where that is believable.
+
+    The estimate rests on rooms, type, rent and position. It never reads the unit's own area text.
+    """
     believable = F.when(F.col("sq_feet_in").between(LEAST_AREA, MOST_AREA), F.col("sq_feet_in"))
     units = _examples(Listings(spark, data_dir, RENTAL), believable, "price", *UNIT_TRAITS, *POINT)
     features = Features(numbers=[_rent()], categories=[*UNIT_TRAITS, _kind_and_size()])
@@ -127,7 +136,10 @@ def rental_area_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest building type of every sale, from its remarks and features, since many state none."""
+    """The likeliest building type of every sale, from its remarks and features, since many state none.
+
+    The searches depend on the type, so a missing one hides a home from them.
+    """
     traits = [*HOME_TRAITS, "parking", "amenities"]
     stated = F.when(F.col("listing_type").isin(*BUILDING_TYPES), F.col("listing_type"))
     described = ["listing_description", "price", "sq_feet_in", "lot_size", *traits]

@@ -77,14 +77,20 @@ def run_day(
 
 
 def sale_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily sale job, and return what the three searches' full and newest reports list."""
+    """Run the whole daily sale job, and return what the three searches' full and newest reports list.
+
+    The newest report holds the matches whose listing or change of price is the very latest of their search.
+    """
     published = run_day(spark, SALE, data_dir, new_folder(spark, "daily"))
     shown = ["link", "price", "mls_insert_dt", "price_change_dt", "flood_risk", *GROCERY_COLUMNS]
     return published.select("search_name", "report", "mls_id", "position", *shown)
 
 
 def rental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily rental job, and return what the rental search's full and newest reports list."""
+    """Run the whole daily rental job, and return what the rental search's full and newest reports list.
+
+    The newest report holds the matches that were first seen most recently, which need not be today.
+    """
     published = run_day(spark, RENTAL, data_dir, new_folder(spark, "daily"))
     shown = ["link", "price", "first_seen_dt", "scrape_dt", "flood_risk", *GROCERY_COLUMNS]
     return published.select("report", "rental_id", "position", *shown)

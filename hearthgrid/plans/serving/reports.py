@@ -52,7 +52,10 @@ def read_reports(spark: SparkSession, searches: Sequence[Search], root: str, col
 
 
 def candidate_html_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all four searches as HTML, and return each row's link and description as found in the files."""
+    """Publish all four searches as HTML, and return each row's link and description as found in the files.
+
+    Every search gets a full and a new report, even without matches. All text is escaped, and none is shortened.
+    """
     root, warehouses = new_folder(spark, "reports"), serve_feeds(spark, data_dir, SALE, RENTAL)
 
     def publish(feed: Feed) -> None:

@@ -73,7 +73,10 @@ def match_saved_searches(searches: DataFrame, listings: DataFrame, surroundings:
 
 
 def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every household's saved search against the current sales and rentals, marking its newest matches."""
+    """Every household's saved search against the current sales and rentals, marking its newest matches.
+
+    A listing must lie in every band that the search names, so naming a band that does not exist matches nothing.
+    """
 
     def current(feed: Feed) -> DataFrame:
         recency = F.expr(feed.recency).alias("recency")

@@ -70,22 +70,35 @@ def replay(history: DataFrame, loads: Sequence[date], search: Search, enricher:
 
 
 def search_sale_commuter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Family homes for sale within reach of work, a relative and downtown, newest first."""
+    """Family homes for sale within reach of work, a relative and downtown, newest first.
+
+    The household's limits are those of `city.COMMUTER_SEARCH`. A home is as new as its listing or its last change of
+    price.
+    """
     return run_search(spark, data_dir, city.COMMUTER_SEARCH)
 
 
 def search_sale_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apartments and low homes for sale with covered parking, close to a relative, newest first."""
+    """Apartments and low homes for sale with covered parking, close to a relative, newest first.
+
+    The household's limits are those of `city.COMPACT_SEARCH`.
+    """
     return run_search(spark, data_dir, city.COMPACT_SEARCH)
 
 
 def search_sale_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Large houses for sale near downtown but not on a relative's doorstep, newest first."""
+    """Large houses for sale near downtown but not on a relative's doorstep, newest first.
+
+    The household's limits are those of `city.PREMIUM_SEARCH`. A home that states no type may be a house, so it stays.
+    """
     return run_search(spark, data_dir, city.PREMIUM_SEARCH)
 
 
 def search_rental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Family rentals that take dogs, within reach of work, a relative and downtown, newest first."""
+    """Family rentals that take dogs, within reach of work, a relative and downtown, newest first.
+
+    The household's limits are those of `city.RENTAL_SEARCH`. A rental is as new as its first-seen date.
+    """
     return run_search(spark, data_dir, city.RENTAL_SEARCH)
 
 
@@ -101,7 +114,11 @@ def search_near_misses(spark: SparkSession, data_dir: str, search: Search = city
 
 
 def search_daily_changes(spark: SparkSession, data_dir: str, search: Search = city.COMMUTER_SEARCH) -> DataFrame:
-    """A search replayed over every load: when each home entered or left it, and for what reason."""
+    """A search replayed over every load: when each home entered or left it, and for what reason.
+
+    The cause is 'listed' or 'delisted' if the home itself came or went, and 'changed' if only its values or its pin
+    did.
+    """
     listings, suits = Listings(spark, data_dir, search.feed), F.expr(passes_all(search.home_tests))
     history, enricher = prepare_enrichment(
         lambda: listings.accepted().select(search.feed.key, "scrape_day", "price", *POINT, suits.alias("suits")),

@@ -75,7 +75,11 @@ class ServingViews:
 
 
 def serving_views_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up both feeds' named tables and views, tear them down, rebuild them, and describe each."""
+    """Set up both feeds' named tables and views, tear them down, rebuild them, and describe each.
+
+    The names stay registered in the session afterwards. A feed's two tables and three shares must agree in every
+    value.
+    """
     descriptions = []
     for feed, warehouse in serve_feeds(spark, data_dir, SALE, RENTAL).items():
         views = ServingViews(warehouse, feed, SEARCHES[feed.name])

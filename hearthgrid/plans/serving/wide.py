@@ -69,7 +69,11 @@ def refresh_actions(previous: DataFrame, updated: DataFrame, key: str) -> DataFr
 
 
 def sale_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current sale with flags and bands for five places and three modes, its store and its flood risk."""
+    """Every current sale with flags and bands for five places and three modes, its store and its flood risk.
+
+    This is the table that the sale searches run over. Each route has a flag per cutoff, such as work_car_30, and the
+    name of its smallest band, such as work_car_time.
+    """
     return serve_feeds(spark, data_dir, SALE)[SALE].read(WIDE)
 
 

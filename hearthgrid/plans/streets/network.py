@@ -80,7 +80,10 @@ def find_islands(segments: DataFrame) -> DataFrame:
 
 
 def map_clip_to_box(spark: SparkSession, data_dir: str, box: Box = STREET_MAP_BOX) -> DataFrame:
-    """Cut the regional street map down to the city, and list the stored nodes with the ways that use them."""
+    """Cut the regional street map down to the city, and list the stored nodes with the ways that use them.
+
+    A way is kept if one of its nodes lies in the box; passing over the box between two nodes is not enough.
+    """
     city = clip_map(Warehouse.temporary(spark), StreetMap.read(spark, data_dir), box)
     uses = city.way_nodes.groupBy("node_id").agg(F.count_distinct("way_id").alias("kept_ways"))
     nodes = city.nodes.withColumn("in_box", box.contains("lon", "lat"))
@@ -88,5 +91,8 @@ def map_clip_to_box(spark: SparkSession, data_dir: str, box: Box = STREET_MAP_BO
 
 
 def street_network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connected piece of the street network that each node is on, to find cut-off streets before routing."""
+    """The connected piece of the street network that each node is on, to find cut-off streets before routing.
+
+    Direction is ignored, and roads that cross without sharing a node are not connected.
+    """
     return find_islands(StreetMap.read(spark, data_dir).segments())

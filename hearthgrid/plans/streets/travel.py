@@ -110,7 +110,11 @@ def metres_to_stores(segments: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def drive_time_to_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The driving time from every street node within an hour of each commute destination, and its band."""
+    """The driving time from every street node within an hour of each commute destination, and its band.
+
+    Cars keep to posted speeds and one-way signs, and lose no time at turns. cutoff_time is the first band that the
+    time fits.
+    """
     allowed = materialize(moves(StreetMap.read(spark, data_dir).segments(), [CAR]))
     times, minutes = minutes_to_places(allowed, read_table(spark, data_dir, "places"), [CAR]), F.col("cost")
     band = F.coalesce(*[F.when(minutes <= cutoff, cutoff) for cutoff in CUTOFFS])
@@ -118,5 +122,8 @@ def drive_time_to_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def street_distance_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metres on foot from every street node to its nearest grocery store; null where none can be reached."""
+    """The metres on foot from every street node to its nearest grocery store; null where none can be reached.
+
+    Any road but a motorway can be walked both ways. The last leg runs straight from the street to the store.
+    """
     return metres_to_stores(StreetMap.read(spark, data_dir).segments(), distinct_stores(spark, data_dir))

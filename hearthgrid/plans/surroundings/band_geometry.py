@@ -81,5 +81,8 @@ def band_nesting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commute_overlap_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The square kilometres within reach of two places at once, for households with two commutes."""
+    """The square kilometres within reach of two places at once, for households with two commutes.
+
+    Every two places with a band of the same mode and cutoff get a row, with 0 if they share no ground.
+    """
     return overlap_areas(materialize(band_polygons(spark, data_dir)))

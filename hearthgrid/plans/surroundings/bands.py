@@ -74,7 +74,10 @@ def plan_requests(
 
 
 def isochrone_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the router's isochrones as JSON, load them as the band table, and describe each band's geometry."""
+    """Save the router's isochrones as JSON, load them as the band table, and describe each band's geometry.
+
+    A band that the router sent twice with the same outline has one shape; with two outlines it has both.
+    """
     json_path = new_folder(spark, "isochrones")
     exchange.write_isochrone_json(read_table(spark, data_dir, "isochrones"), json_path)
     return describe_bands(load_bands(Warehouse.temporary(spark), json_path))

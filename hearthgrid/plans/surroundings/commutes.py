@@ -12,7 +12,7 @@ from hearthgrid.functions.logic import single_bit
 from hearthgrid.functions.prices import has_price_and_area
 from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.containment import ZoneIndex
-from hearthgrid.operators.enrichment import Enricher, Surroundings
+from hearthgrid.operators.enrichment import Surroundings
 from hearthgrid.operators.medians import summarize
 from hearthgrid.operators.routes import BAND, ROUTE, Route, band_list, band_name
 from hearthgrid.plans.feeds.listings import LISTING, Listings, latest_of_both_feeds
@@ -26,24 +26,23 @@ def stored_routes(isochrones: DataFrame) -> list[Route]:
     return sorted(Route(*row) for row in isochrones.select(*ROUTE).distinct().collect())
 
 
-def by_route(listings: DataFrame, keys: Sequence[str], enricher: Enricher) -> DataFrame:
-    """Each listing once per route, with place_name, commute_mode, mode_label and the route's `mask` of cutoffs."""
-    located = materialize(enricher.with_route_masks(listings, keys))
-    names = {
-        name: F.lit([getattr(route, name) for route in enricher.routes]).cast("array<string>")[F.col("route_no")]
-        for name in (*ROUTE, "mode_label")
-    }
-    long = located.select(*listings.columns, F.posexplode("masks").alias("route_no", "mask"))
-    return long.withColumns(names).drop("route_no")
-
-
-def _current_by_route(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+def _current_by_route(spark: SparkSession, data_dir: str, *columns: Column | str) -> tuple[DataFrame, list[Route]]:
+    """Each current listing once per route_no, with that route's `mask` of cutoffs; and the routes themselves."""
     listings, enricher = prepare_enrichment(
         lambda: latest_of_both_feeds(spark, data_dir, *columns),
         Surroundings(bands=band_polygons(spark, data_dir)),
         stored_routes(read_table(spark, data_dir, "isochrones")),
     )
-    return by_route(listings, LISTING, enricher)
+    located = materialize(enricher.with_route_masks(listings, LISTING))
+    return located.select(*listings.columns, F.posexplode("masks").alias("route_no", "mask")), enricher.routes
+
+
+def _route_names(routes: Sequence[Route], *attributes: str) -> list[Column]:
+    """Columns that spell out some attributes of a row's route_no."""
+    return [
+        F.get(F.lit([getattr(route, name) for route in routes]).cast("array<string>"), "route_no").alias(name)
+        for name in attributes
+    ]
 
 
 def days_in_zones(sightings: DataFrame, loads: Sequence[date], index: ZoneIndex) -> DataFrame:
@@ -67,25 +66,34 @@ def commute_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the long form of the wide tables' commute columns, and covers cycling and all other places too.
     """
-    mask = F.col("mask")
-    return _current_by_route(spark, data_dir).select(
-        *LISTING, *ROUTE, "mode_label", band_list(mask).alias("cutoffs"), band_name(mask).alias("band")
-    )
+    long, routes = _current_by_route(spark, data_dir)
+    names, mask = _route_names(routes, *ROUTE, "mode_label"), F.col("mask")
+    return long.select(*LISTING, *names, band_list(mask).alias("cutoffs"), band_name(mask).alias("band"))
 
 
 def price_by_commute_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a shorter commute costs: median prices and rents in each band of each place and mode."""
+    """What a shorter commute costs: median prices and rents in each band of each place and mode.
+
+    A listing counts only in its smallest band, so the bands of a route add up to all current listings.
+    """
     per_sq_foot = F.when(has_price_and_area(), F.col("price") / F.col("sq_feet_in")).alias("per_sq_foot")
-    return summarize(
-        _current_by_route(spark, data_dir, "price", per_sq_foot).withColumn("band", band_name(F.col("mask"))),
-        ["feed", *ROUTE, "band"],
+    long, routes = _current_by_route(spark, data_dir, "price", per_sq_foot)
+    # Routes and bands stay numbers until after the medians, which take several passes over every listing's rows.
+    bands = summarize(
+        long.withColumn("lowest_bit", F.col("mask").bitwiseAND(-F.col("mask"))),
+        ["feed", "route_no", "lowest_bit"],
         aggregates=[F.count("*").alias("listings")],
         medians={"median_price": F.col("price"), "median_price_per_sq_foot": F.col("per_sq_foot")},
     )
+    names = [*_route_names(routes, *ROUTE), band_name(F.col("lowest_bit")).alias("band")]
+    return bands.select("feed", *names, "listings", "median_price", "median_price_per_sq_foot")
 
 
 def point_in_band_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rental ad with each band that it has ever stood in, and on how many days it did."""
+    """Every rental ad with each band that it has ever stood in, and on how many days it did.
+
+    It goes by the raw records, so it also covers ads that cleaning would drop, and by bands of any cutoff.
+    """
     rentals = Listings(spark, data_dir, RENTAL)
     index, loads = side_by_side(spark, lambda: ZoneIndex(band_polygons(spark, data_dir), BAND), lambda: rentals.loads)
     return days_in_zones(rentals.raw.dropna(subset="id"), loads, index)

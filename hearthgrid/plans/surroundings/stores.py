@@ -91,7 +91,10 @@ def store_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closest grocery store to every current sale and rental, however far, and the metres to it."""
+    """The closest grocery store to every current sale and rental, however far, and the metres to it.
+
+    Equally near stores are told apart by name. Both columns are null for a listing without a point.
+    """
     listings, enricher = prepare_enrichment(
         lambda: latest_of_both_feeds(spark, data_dir), Surroundings(stores=distinct_stores(spark, data_dir))
     )
@@ -99,16 +102,26 @@ def nearest_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each store, the homes on offer that have it as their closest: how many, how far and how dear."""
+    """For each store, the homes on offer that have it as their closest: how many, how far and how dear.
+
+    Every listing with a point belongs to exactly one store. A store that is nobody's closest has counts of 0.
+    """
     return catchments(latest_of_both_feeds(spark, data_dir, "price"), distinct_stores(spark, data_dir))
 
 
 def stores_within_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many grocery stores, and how many different ones, lie within walking distance of each current sale."""
+    """How many grocery stores, and how many different ones, lie within walking distance of each current sale.
+
+    Distances are as the crow flies, and stores differ by their exact names.
+    """
     sales = Listings(spark, data_dir, SALE).latest().select("mls_id", *POINT)
     return with_stores_nearby(sales, distinct_stores(spark, data_dir)).drop(*POINT)
 
 
 def store_duplicate_groups(spark: SparkSession, data_dir: str, metres: float = 50) -> DataFrame:
-    """One row per real shop, merging entries with the same tidied name that are chained a few doors apart."""
+    """One row per real shop, merging entries with the same tidied name that are chained a few doors apart.
+
+    Names are compared without regard to case and spacing. Links carry on, so a shop's ends may be further apart than
+    `metres`.
+    """
     return merge_duplicates(distinct_stores(spark, data_dir), metres)

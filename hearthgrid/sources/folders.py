@@ -15,9 +15,13 @@ class Folder:
         self._path = self._files.makeQualified(location)
         self.uri: str = self._path.toString()
 
+    def exists(self) -> bool:
+        """Whether the path is there and is a folder."""
+        return self._files.exists(self._path) and self._files.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthgrid.sources.folders import Folder
+
 # The records of the two feeds, with keys spelled as the feeds send them. Tables use lower case.
 SALE_RECORD = """
     Id bigint, MlsNumber string, PublicRemarks string,
@@ -46,7 +48,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
+    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files, partitioned or not."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -64,5 +66,6 @@ def stream_table(
     reader = spark.readStream.schema(schema or SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = f"{data_dir}/{name}.parquet"
     # The file source accepts a lone file only through a glob, hence the braces.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(path if Folder(spark, path).exists() else f"{data_dir}/{{{name}.parquet}}")

@@ -3,7 +3,7 @@
 import pytest
 
 from hearthgrid.feeds import RENTAL, SALE
-from hearthgrid.plans.feeds import current
+from hearthgrid.plans.feeds import current, snapshots
 from hearthgrid.plans.feeds.current import CURRENT, FIRST_SEEN, load_current
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS, RejectedRecordError, write_snapshots
@@ -48,6 +48,16 @@ def test_unreadable_records_are_quarantined_or_fail_a_strict_run(spark, warehous
     assert (record.building.sizeinterior, record.reasons) == ("large", "bad_sq_feet_in,bad_price")
 
 
+def test_a_stopped_backlog_keeps_the_days_it_finished(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(snapshots, "DAYS_PER_COMMIT", 2)
+    raw = frame(spark, SALE.table, [sale(1, 1), sale(1, 2), sale(1, 3, sizeinterior="large")])
+
+    with pytest.raises(RejectedRecordError):
+        write_snapshots(warehouse, SALE, raw, strict=True)
+
+    assert write_snapshots(Warehouse(spark, warehouse.root), SALE, raw) == [march(3)]
+
+
 def test_a_sale_load_replaces_the_table_and_quarantines_conflicts(spark, warehouse):
     raw = [sale(1, 1), sale(2, 1), sale(2, 2), sale(2, 2, bedrooms="1"), sale(3, 2)]
     write_snapshots(warehouse, SALE, frame(spark, SALE.table, raw))
