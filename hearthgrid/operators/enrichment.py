@@ -125,16 +125,25 @@ class Enricher:
         return self._with_findings(listings, list(keys)).select(*listings.columns, masks.alias("masks"))
 
     def _with_findings(self, listings: DataFrame, keys: list[str]) -> DataFrame:
-        found = listings
-        if self._zones:
-            word, bit = F.col("word"), F.col("bit")
-            words = [F.bit_or(F.when(word == no, bit).otherwise(0)).alias(name) for no, name in enumerate(self._words)]
-            zones = self._zones.locate(listings, keys).groupBy(*keys).agg(*words)
-            found = found.join(zones, keys, "left").fillna(0, self._words)
-        if self._stores:
-            nearest = self._stores.nearest(listings, keys).select(*keys, "target.name", "distance_m")
-            found = found.join(nearest.toDF(*keys, *GROCERY_COLUMNS), keys, "left")
-        return found
+        zones, stores = side_by_side(
+            listings.sparkSession, lambda: self._find_zones(listings, keys), lambda: self._find_stores(listings, keys)
+        )
+        if zones is not None:
+            listings = listings.join(zones, keys, "left").fillna(0, self._words)
+        return listings if stores is None else listings.join(stores, keys, "left")
+
+    def _find_zones(self, listings: DataFrame, keys: list[str]) -> DataFrame | None:
+        if self._zones is None:
+            return None
+        word, bit = F.col("word"), F.col("bit")
+        words = [F.bit_or(F.when(word == no, bit).otherwise(0)).alias(name) for no, name in enumerate(self._words)]
+        return self._zones.locate(listings, keys).groupBy(*keys).agg(*words)
+
+    def _find_stores(self, listings: DataFrame, keys: list[str]) -> DataFrame | None:
+        if self._stores is None:
+            return None
+        nearest = self._stores.nearest(listings, keys)
+        return nearest.select(*keys, "target.name", "distance_m").toDF(*keys, *GROCERY_COLUMNS)
 
     def _index_zones(self) -> ZoneIndex | None:
         bands, flood = self._surroundings.bands, self._surroundings.flood

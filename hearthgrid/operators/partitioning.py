@@ -1,9 +1,9 @@
 """Giving costly work enough tasks. Spark sizes tasks by bytes, which says little about geometry or compression."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by some keys into a fixed number of tasks, which adaptive execution then does not merge.
 
     The number is the session's shuffle partitions, or one per core if nobody has sized that setting.

@@ -37,7 +37,8 @@ def pairs_within(points: DataFrame, targets: DataFrame, metres: float) -> DataFr
         lowest = F.floor((value - reach) / (2 * reach))
         listed = listed.withColumn(name, F.explode(F.array(lowest, lowest + 1)))
 
-    placed = spread(points.where(is_point()), *points.columns).withColumns(cube)
+    # Distinct points are already partitioned by their columns, and Spark would drop a second shuffle by the same.
+    placed = spread(points.where(is_point()), F.xxhash64(*points.columns)).withColumns(cube)
     pairs = Lookup.of(listed.select(*cube, "target")).join(placed, list(cube)).select(*points.columns, "target")
     return pairs.withColumn("distance_m", metres_to("target")).where(F.col("distance_m") <= metres)
 

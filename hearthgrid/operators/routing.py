@@ -11,14 +11,13 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
-from hearthgrid.scratch import materialize, stage
+from hearthgrid.scratch import Staged, materialize, stage
 
 NODES_PER_TILE = 10_000
 ARCS_PER_NODE = 10_000
@@ -112,26 +111,41 @@ class Router:
 
     def __init__(self, nodes: DataFrame, arcs: DataFrame):
         self._tiles = _tile_nodes(nodes.select("node_id", *POINT).distinct())
-        cheapest = arcs.groupBy("network", "start", "end").agg(F.min("cost").alias("cost"))
-        with_end = cheapest.join(self._tiles.toDF("end", "end_tile"), "end")
-        self._arcs = _split_hubs(materialize(with_end.join(self._tiles.toDF("start", "tile"), "start")))
+        tiled = (
+            arcs.groupBy("network", "start", "end")
+            .agg(F.min("cost").alias("cost"))
+            .join(self._tiles.toDF("end", "end_tile"), "end")
+            .join(self._tiles.toDF("start", "tile"), "start")
+        )
+        self._arcs = _split_hubs(materialize(tiled.sortWithinPartitions("tile")))
 
     def least_costs(self, seeds: DataFrame, budget: float = math.inf) -> DataFrame:
         """The least cost from each origin to every node within the budget: network, origin, node_id, cost.
 
         `seeds` has the same columns, with the cost already spent at each. An origin may have many seeds.
         """
-        spark, schema = seeds.sparkSession, from_arrow_schema(_LABEL)
         label, least_cost = ["network", "origin", "node_id"], F.min("cost").alias("cost")
         first_offers = seeds.groupBy(*label).agg(least_cost, F.lit(True).alias("is_offer"))
-        changed, sweep_paths = first_offers.join(self._tiles, "node_id").select(*schema.names), []
+        changed, sweep_paths = first_offers.join(self._tiles, "node_id").select(*_LABEL.names), []
+        offered_tile = F.when(F.col("is_offer"), F.col("tile"))
         while True:
-            sweep = stage(changed, offers=F.count_if("is_offer"))
+            sweep = stage(changed, first_tile=F.min(offered_tile), last_tile=F.max(offered_tile))
             sweep_paths.append(sweep.path)
-            labels = spark.read.schema(schema).parquet(*sweep_paths)
-            if not sweep.metrics["offers"]:
+            labels = seeds.sparkSession.read.schema(sweep.rows.schema).parquet(*sweep_paths)
+            if sweep.metrics["first_tile"] is None:
                 return labels.where(~F.col("is_offer")).groupBy(*label).agg(least_cost)
-            active = sweep.rows.where("is_offer").select(*_BLOCK)
-            labels, arcs = (rows.join(active, _BLOCK, "left_semi") for rows in (labels, self._arcs))
-            tiles = spread(labels, *_BLOCK).groupBy(*_BLOCK).cogroup(spread(arcs, *_BLOCK).groupBy(*_BLOCK))
-            changed = tiles.applyInArrow(lambda block, offers, roads: _settle(block, offers, roads, budget), schema)
+            changed = self._take_offers(sweep, labels, budget)
+
+    def _take_offers(self, sweep: Staged, labels: DataFrame, budget: float) -> DataFrame:
+        """Settle the tiles that the last sweep made offers to."""
+        active = sweep.rows.where("is_offer").select(*_BLOCK)
+        # Neighbouring tiles have nearby numbers, so this range lets the scans skip most of a large map.
+        in_range = F.col("tile").between(sweep.metrics["first_tile"], sweep.metrics["last_tile"])
+
+        def by_active_tile(rows: DataFrame) -> GroupedData:
+            return spread(rows.where(in_range).join(active, _BLOCK, "left_semi"), *_BLOCK).groupBy(*_BLOCK)
+
+        def settle(block: tuple, own_labels: pa.Table, own_arcs: pa.Table) -> pa.Table:
+            return _settle(block, own_labels, own_arcs, budget)
+
+        return by_active_tile(labels).cogroup(by_active_tile(self._arcs)).applyInArrow(settle, sweep.rows.schema)
