@@ -20,18 +20,22 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.sphere import is_point
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
-from hearthgrid.operators.polygons import SHELL, Edge, cells_between, edge_rows, in_strips
+from hearthgrid.operators.polygons import SHELL, Edge, edge_rows, in_strips
 from hearthgrid.scratch import stage
 
 # Edges through one point whose directions agree to this many decimals of a radian run along one line.
 ANGLE_DECIMALS = 9
+# A span that crosses more grid columns than this is filed under columns that are this many times as wide.
+LONG_SPAN = 32
+
+_CELL = ["strip", "is_long", "grid_column"]
 
 
 class ZoneIndex:
     """Polygons prepared for locating any number of points. A zone is all polygons with equal `zone` values.
 
-    The grid suits shapes from a pond to a region. Both resolutions must be powers of two; they change the speed
-    only, never the result. `digest` is equal for two indexes of the same polygons.
+    Both resolutions must be powers of two; they change the speed only, never the result. `digest` is equal for two
+    indexes of the same polygons.
     """
 
     def __init__(
@@ -40,9 +44,13 @@ class ZoneIndex:
         self.zone = list(zone)
         self._strips = strips_per_degree
         self._columns = columns_per_degree
-        spans = self._by_cell(self._spans_of(polygons))
-        staged = stage(spans, digest=F.bit_xor(F.xxhash64("polygon_id", "strip", "grid_column", "west")))
+        staged = stage(
+            self._by_cell(self._spans_of(polygons)),
+            digest=F.bit_xor(F.xxhash64("polygon_id", "west", *_CELL)),
+            has_long=F.bool_or("is_long"),
+        )
         self._spans = Lookup.staged(staged)
+        self._kinds_of_span = [False, True] if staged.metrics["has_long"] else [False]
         self.digest: int | None = staged.metrics["digest"]
 
     def locate(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,8 +61,12 @@ class ZoneIndex:
         """
         x, y, east = F.col("_x"), F.col("_y"), F.col("east")
         placed = points.where(is_point()).select(*keys, F.col("longitude").alias("_x"), F.col("latitude").alias("_y"))
-        cell = {"strip": F.floor(y * self._strips), "grid_column": F.floor(x * self._columns)}
-        in_cell = self._spans.join(spread(placed, *placed.columns).withColumns(cell), list(cell))
+        probes = (
+            spread(placed, *placed.columns)
+            .withColumn("is_long", F.explode(F.lit(self._kinds_of_span)))
+            .withColumns({"strip": F.floor(y * self._strips), "grid_column": self._grid_column("_x")})
+        )
+        in_cell = self._spans.join(probes, _CELL)
         # Both branches below then ask the same of the spans, so that one broadcast or shuffle serves them both.
         met = in_cell.where((x >= F.col("west")) & (x < F.col("reach")) & east.isNotNull())
 
@@ -93,10 +105,18 @@ class ZoneIndex:
         return clusters.withColumns(sides).drop("cluster", "crossed")
 
     def _by_cell(self, spans: DataFrame) -> DataFrame:
-        cells = spans.withColumn("grid_column", cells_between(F.col("west"), F.col("reach"), self._columns))
-        has_edges = F.col("grid_column") <= F.floor(F.col("east") * self._columns)
-        # A point visits all spans of its cell, which is several times faster when they lie together in memory.
-        return cells.withColumn("edges", F.when(has_edges, F.col("edges"))).sortWithinPartitions("strip", "grid_column")
+        has_edges = F.col("grid_column") <= self._grid_column("east")
+        cells = (
+            spans.withColumn("is_long", F.col("reach") - F.col("west") > LONG_SPAN / self._columns)
+            .withColumn("grid_column", F.explode(F.sequence(self._grid_column("west"), self._grid_column("reach"))))
+            .withColumn("edges", F.when(has_edges, F.col("edges")))
+        )
+        # A point visits all spans of its cell, which is faster when they lie together in memory.
+        return cells.sortWithinPartitions(*_CELL)
+
+    def _grid_column(self, longitude: str) -> Column:
+        per_degree = F.when(F.col("is_long"), self._columns / LONG_SPAN).otherwise(self._columns)
+        return F.floor(F.col(longitude) * per_degree)
 
 
 @cache

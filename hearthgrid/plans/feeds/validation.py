@@ -25,10 +25,11 @@ def quarantine_refused(warehouse: Warehouse, checked: DataFrame, days: Sequence[
     warehouse.replace_partitions(REFUSED, checked.where(F.col("reasons") != ""), days)
 
 
-def validate_snapshots(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """Every stored snapshot row with its `reasons`, after quarantining those that have any."""
-    checked = constraints.with_reasons(feed, warehouse.read(SNAPSHOTS))
-    quarantine_refused(warehouse, checked, list(warehouse.days(SNAPSHOTS)))
+def validate_snapshots(warehouse: Warehouse, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
+    """The stored snapshot rows of some days, or of all, with their `reasons`. Those with any are quarantined."""
+    days = list(warehouse.days(SNAPSHOTS)) if days is None else days
+    checked = constraints.with_reasons(feed, warehouse.read(SNAPSHOTS, days))
+    quarantine_refused(warehouse, checked, days)
     return checked
 
 

@@ -10,6 +10,7 @@ from hearthgrid.operators.partitioning import on_all_cores
 from hearthgrid.operators.runs import load_days
 from hearthgrid.plans.feeds.current import CURRENT, load_current
 from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS
+from hearthgrid.plans.feeds.validation import validate_snapshots
 from hearthgrid.scratch import side_by_side
 from hearthgrid.sources.tables import stream_table
 from hearthgrid.sources.warehouse import Warehouse
@@ -17,7 +18,7 @@ from hearthgrid.streaming.runner import follow
 
 
 def ingest(stream: DataFrame, warehouse: Warehouse, feed: Feed, every: str | None = None) -> StreamingQuery:
-    """Renew the snapshot of every day that a batch touches, and then the current table.
+    """Renew the snapshot of every day that a batch touches, and the current table if it depends on them.
 
     Records are cleaned one by one, so a day's new snapshot is its old one plus the batch, without copies. Earlier
     raw records are never read again.
@@ -32,7 +33,11 @@ def ingest(stream: DataFrame, warehouse: Warehouse, feed: Feed, every: str | Non
             lambda: warehouse.replace_partitions(SNAPSHOTS, renewed, days),
             lambda: warehouse.append_partitions(REJECTED, cleaning.rejected(feed, batch), days),
         )
-        load_current(warehouse, feed, also_validate=days)
+        is_all_late = days and days[-1] < max(warehouse.days(SNAPSHOTS))
+        if is_all_late and not feed.dates_first_sighting:
+            validate_snapshots(warehouse, feed, days)
+        else:
+            load_current(warehouse, feed, also_validate=days)
 
     return follow(stream, warehouse, apply, every)
 

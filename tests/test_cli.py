@@ -61,3 +61,15 @@ def test_following_a_feed_leaves_superseded_folders_to_expire(spark, tables, tmp
     main(f"superseded sale --output {tmp_path}".split())
 
     assert sum("/sale/current/" in folder for folder in capsys.readouterr().out.splitlines()) == 1
+
+
+def test_archiving_one_day(spark, tables, tmp_path):
+    data_dir = tables(sale_listings=[sale(1, 1), sale(1, 2)], rental_listings=[rental(1, 2, page=4)])
+
+    main(f"archive --input {data_dir} --output {tmp_path} --day 2024-03-02".split())
+
+    assert sorted(path.name for path in tmp_path.rglob("*.zip")) == [
+        "rental_2024-03-02_page_4.zip",
+        "rental_2024-03-02_page_5.zip",
+        "sale_2024-03-02_maxprice_00400000.zip",
+    ]

@@ -27,6 +27,27 @@ def test_points_match_exact_arithmetic(spark, either_join, scale, west, south):
     assert {(row.zone, row.i, row.j) for row in found.collect()} == INSIDE
 
 
+def test_long_spans_are_found_under_wider_columns(spark, either_join):
+    shapes = [(zone, polygon(*rings)) for zone, case in enumerate(CASES) for rings in case]
+    polygons = polygon_rows(spark.createDataFrame(shapes, "zone int, shape string"), ["zone"])
+    points = spark.createDataFrame([(float(x), float(y)) for x, y in SPOTS], ["longitude", "latitude"])
+
+    found = ZoneIndex(polygons, ["zone"], strips_per_degree=2, columns_per_degree=16).locate(points, points.columns)
+
+    assert {(row.zone, row.longitude, row.latitude) for row in found.collect()} == INSIDE
+
+
+def test_a_zone_may_cover_the_globe(spark):
+    globe_with_hole = polygon(rectangle(-180, -90, 180, 90), rectangle(0, 0, 1, 1))
+    shapes = spark.createDataFrame([(1, globe_with_hole)], ["zone", "shape"])
+    spots = [("far north", -179.9, 89.9), ("in the hole", 0.5, 0.5), ("on the rim", 180.0, 0.0), ("east", 170.0, 0.5)]
+
+    index = ZoneIndex(polygon_rows(shapes, ["zone"]), ["zone"])
+    found = index.locate(spark.createDataFrame(spots, ["name", "longitude", "latitude"]), ["name"])
+
+    assert sorted(row.name for row in found.collect()) == ["east", "far north"]
+
+
 def test_unusable_shapes_are_named(spark):
     off_globe, with_height = polygon(rectangle(0, 0, 1e300, 1)), polygon([[*spot, 5] for spot in rectangle(0, 0, 1, 1)])
     shapes = spark.createDataFrame([(shape,) for shape in [*BROKEN_SHAPES, off_globe, with_height]], "shape string")
