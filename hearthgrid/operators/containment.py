@@ -28,8 +28,6 @@ ANGLE_DECIMALS = 9
 # A span that crosses more grid columns than this is filed under columns that are this many times as wide.
 LONG_SPAN = 32
 
-_CELL = ["strip", "is_long", "grid_column"]
-
 
 class ZoneIndex:
     """Polygons prepared for locating any number of points. A zone is all polygons with equal `zone` values.
@@ -46,7 +44,7 @@ class ZoneIndex:
         self._columns = columns_per_degree
         staged = stage(
             self._by_cell(self._spans_of(polygons)),
-            digest=F.bit_xor(F.xxhash64("polygon_id", "west", *_CELL)),
+            digest=F.bit_xor(F.xxhash64("polygon_id", "west", "cell")),
             has_long=F.bool_or("is_long"),
         )
         self._spans = Lookup.staged(staged)
@@ -64,9 +62,10 @@ class ZoneIndex:
         probes = (
             spread(placed, *placed.columns)
             .withColumn("is_long", F.explode(F.lit(self._kinds_of_span)))
-            .withColumns({"strip": F.floor(y * self._strips), "grid_column": self._grid_column("_x")})
+            .withColumn("cell", _cell(F.floor(y * self._strips), self._grid_column("_x")))
+            .drop("is_long")
         )
-        in_cell = self._spans.join(probes, _CELL)
+        in_cell = self._spans.join(probes, ["cell"])
         # Both branches below then ask the same of the spans, so that one broadcast or shuffle serves them both.
         met = in_cell.where((x >= F.col("west")) & (x < F.col("reach")) & east.isNotNull())
 
@@ -110,15 +109,21 @@ class ZoneIndex:
             spans.withColumn("is_long", F.col("reach") - F.col("west") > LONG_SPAN / self._columns)
             .withColumn("grid_column", F.explode(F.sequence(self._grid_column("west"), self._grid_column("reach"))))
             .withColumn("edges", F.when(has_edges, F.col("edges")))
+            .withColumn("cell", _cell(F.col("strip"), F.col("grid_column")))
         )
         # A point visits all spans of its cell, which is faster when they lie together in memory.
-        return cells.sortWithinPartitions(*_CELL)
+        return cells.drop("strip", "grid_column").sortWithinPartitions("cell")
 
     def _grid_column(self, longitude: str) -> Column:
         per_degree = F.when(F.col("is_long"), self._columns / LONG_SPAN).otherwise(self._columns)
         return F.floor(F.col(longitude) * per_degree)
 
 
+def _cell(strip: Column, grid_column: Column) -> Column:
+    """One bigint for a strip, a column and the kind of span. Spark joins fastest on a single such key."""
+    return (F.shiftleft(strip, 31) + grid_column) * 2 + F.col("is_long").cast("int")
+
+
 @cache
 def _rings_around(longitude: str, latitude: str) -> Column:
     """The rings that hold a point which lies among a span's edges, or null if it is on one of them."""
