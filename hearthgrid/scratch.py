@@ -78,6 +78,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, "step"))
 
 
+def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and discard the intermediate results that it took to get there."""
+    path = new_folder(spark, "result")
+    with scratch_scope(spark):
+        return _write_and_read(compute(), path)
+
+
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Materialize rows, counting them and computing the aggregates in `metrics` in the same pass."""
     path, observation = new_folder(rows.sparkSession, "step"), Observation()
