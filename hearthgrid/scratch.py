@@ -68,6 +68,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def shuffles_discarded(spark: SparkSession) -> Iterator[None]:
+    """Free each step's shuffle files as soon as its result is stored, and not when the JVM next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
