@@ -46,6 +46,10 @@ class Lookup:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         return _salted_join(stage(rows), self.rows, list(keys), how)
 
+    def join_even(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """The same for rows of which few share a key, such as an id. They need no salt, and so no stored copy."""
+        return rows.join(F.broadcast(self.rows) if self.is_small else self.rows, list(keys), how)
+
 
 def _salted_join(left: Staged, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal the rows of each hot key into shards, and repeat only that key's part of the table for them."""

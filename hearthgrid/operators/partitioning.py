@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by some keys into a fixed number of tasks, which adaptive execution then does not merge.
 
-    The number is the session's shuffle partitions, or one per core if nobody has sized that setting.
+    The number is the session's shuffle partitions. If nobody has sized that setting, it is one per core on a single
+    machine, and on a cluster at least Spark's default.
     """
-    spark = rows.sparkSession
-    tasks = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    return rows.repartition(int(tasks), *keys)
+    settings, context, name = rows.sparkSession.conf, rows.sparkSession.sparkContext, "spark.sql.shuffle.partitions"
+    least = 1 if context.master.startswith("local") else int(settings.get(name))
+    return rows.repartition(int(settings.get(name, None) or max(context.defaultParallelism, least)), *keys)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
