@@ -1,11 +1,14 @@
 """The element tree of a page, with the tags that its author left out implied the way browsers do."""
 
+import html
+import re
+from collections.abc import Collection
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 # Classes of elements, from the parsing and rendering sections of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
+RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 BLOCKS = HEADINGS | LISTS | frozenset(
@@ -36,27 +39,59 @@ IMPLIED_ENDS = {
 # As in browsers, elements nested deeper than this become siblings. No text is lost.
 DEEPEST = 200
 
+# A comment, a tag with its slash, name and attributes, or a declaration. One that is never closed runs to the end of
+# the page, so no text is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(/?) ([A-Za-z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+
 
 @dataclass(slots=True)
 class Element:
     tag: str
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
 
 
-class Page(HTMLParser):
+def _unescaped(text: str) -> str:
+    # Python refuses to read a number of thousands of digits, which would name no character anyway.
+    return html.unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text)) if "&" in text else text
+
+
+class Page:
     """A parsed page: its `body`, the text of its first `title`, and its `style_sheets`. Any text is a page."""
 
-    def __init__(self, html: str):
-        super().__init__()
+    def __init__(self, source: str):
         self.body = Element("body")
         self.title: str | None = None
         self.style_sheets: list[str] = []
         self._open = [self.body]
-        self.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff"))
-        self.close()
+        self._read(source.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff"))
 
-    def _outermost(self, tags: set[str] | frozenset[str], shields: set[str] | frozenset[str]) -> int | None:
+    def _read(self, source: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(source, position):
+            self._text(_unescaped(source[position : markup.start()]))
+            (slash, name, attributes), position = markup.groups(""), markup.end()
+            if slash:
+                self._end_tag(name.lower())
+            elif tag := name.lower():
+                pairs = reversed(_ATTRIBUTE.findall(attributes))
+                self._start_tag(tag, {key.lower(): "".join(value) for key, *value in pairs})
+                if attributes.endswith("/") and tag not in VOID and self._outermost({"math", "svg"}, SCOPES):
+                    self._end_tag(tag)
+                elif tag in RAW_TEXT:
+                    raw = source[position : _RAW_TEXT_ENDS[tag].search(source, position).start()]
+                    self._text(_unescaped(raw) if tag in ("textarea", "title") else raw)
+                    position += len(raw)
+        self._text(_unescaped(source[position:]))
+
+    def _outermost(self, tags: Collection[str], shields: Collection[str] = ()) -> int | None:
         """The depth of the outermost open element with one of the tags, on this side of any shield."""
         found = None
         for depth in range(len(self._open) - 1, 0, -1):
@@ -66,11 +101,11 @@ class Page(HTMLParser):
                 break
         return found
 
-    def _end(self, tags: set[str] | frozenset[str], shields: set[str] | frozenset[str]) -> None:
+    def _end(self, tags: Collection[str], shields: Collection[str]) -> None:
         if depth := self._outermost(tags, shields):
             del self._open[depth:]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if self._open[-1].tag == "head" and tag not in HEAD_CONTENT:
             self._open.pop()
         if tag in ("html", "body", "colgroup") or tag in TABLE_PARTS and not self._outermost({"table"}, {"template"}):
@@ -82,22 +117,17 @@ class Page(HTMLParser):
         while tag in TABLE_PARTS and self._open[-1].tag not in TABLE_FRAME:
             self._open.pop()
         if tag in CELLS and self._open[-1].tag != "tr":
-            self.handle_starttag("tr", [])
+            self._start_tag("tr", {})
 
-        element = Element(tag, dict(reversed(attrs)))
+        element = Element(tag, attributes)
         del self._open[DEEPEST:]
         self._open[-1].children.append(element)
         if tag not in VOID:
             self._open.append(element)
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag == "br" or tag == "p" and not self._outermost({"p"}, SCOPES):
-            self.handle_starttag(tag, [])
+            self._start_tag(tag, {})
         tags = HEADINGS if tag in HEADINGS else (tag,)
         shields = () if tag == "template" else ("table",) if tag in TABLE_PARTS or tag == "table" else SCOPES
         for depth in range(len(self._open) - 1, 0, -1):
@@ -109,13 +139,15 @@ class Page(HTMLParser):
             if self._open[depth].tag in shields:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
+        if not data:
+            return
         if self._open[-1].tag == "head" and not data.isspace():
             self._open.pop()
         parent = self._open[-1]
-        if parent.tag == "style" and not self._outermost({"noscript", "template"}, set()):
+        if parent.tag == "style" and not self._outermost({"template"}):
             if (parent.attributes.get("media") or "all").lower() in ("all", "screen"):
                 self.style_sheets.append(data)
-        elif parent.tag == "title" and self.title is None and not self._outermost({"svg"}, set()):
+        elif parent.tag == "title" and self.title is None and not self._outermost({"svg"}):
             self.title = " ".join(data.split())
         parent.children.append(data)
