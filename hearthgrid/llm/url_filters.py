@@ -23,10 +23,19 @@ def _labels(url: Column) -> Column:
 
 
 def _segments(url: Column) -> Column:
-    """The non-empty segments of a URL's path, with escapes undone so that they cannot hide a listed path."""
-    path = F.trim(F.regexp_extract(url, URL, 2))
-    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.filter(F.split(decoded, "/"), lambda segment: ~segment.isin("", "."))
+    """The segments of a URL's path, with escapes and dot segments undone so that they cannot hide a listed path."""
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(so_far, segment))
+
+    def resolved(segments: Column) -> Column:
+        followed = F.aggregate(segments, F.array().cast("array<string>"), follow)
+        return F.when(F.array_contains(segments, ".."), followed).otherwise(segments)
+
+    path = F.regexp_replace(F.trim(F.regexp_extract(url, URL, 2)), r"%(?!\p{XDigit}{2})", "%25")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return let(F.filter(F.split(decoded, "/"), lambda segment: ~segment.isin("", ".")), resolved)
 
 
 def _entry(labels: Column, segments: Column) -> Column:
