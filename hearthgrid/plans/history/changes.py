@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.feeds import RENTAL, SALE
@@ -16,14 +16,22 @@ from hearthgrid.operators.runs import beside_previous_load
 from hearthgrid.plans.feeds.listings import Listings
 
 
-def change_feed(accepted: DataFrame, key: str, loads: Sequence[date]) -> DataFrame:
-    """One row per listing and load at which it was added, removed or changed, naming the columns that differ."""
+def change_feed(accepted: DataFrame, key: str, loads: Sequence[date], may_mean_today: Sequence[str] = ()) -> DataFrame:
+    """One row per listing and load at which it was added, removed or changed, naming the columns that differ.
+
+    A date in `may_mean_today` has not changed if it was the day of the crawl both times.
+    """
     compared = sorted(set(accepted.columns) - {key, "scrape_day", "scrape_dt"})
     old, new = F.col("old"), F.col("new")
-    differing = names_where({name: ~old[name].eqNullSafe(new[name]) for name in compared})
+
+    def differs(name: str) -> Column:
+        stays_today = old[name].eqNullSafe(old["scrape_dt"]) & new[name].eqNullSafe(new["scrape_dt"])
+        return ~old[name].eqNullSafe(new[name]) & (~stays_today if name in may_mean_today else True)
+
+    differing = names_where({name: differs(name) for name in compared})
     return (
-        beside_previous_load(accepted.select(key, "scrape_day", *compared), key, loads)
-        .where(~old.eqNullSafe(new))
+        beside_previous_load(accepted.select(key, "scrape_day", "scrape_dt", *compared), key, loads)
+        .where(old.isNull() | new.isNull() | (differing != ""))
         .select(
             key,
             "scrape_day",
@@ -69,10 +77,10 @@ def sale_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rental_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed of the rentals, which shows rent changes and units that were taken or came back.
 
-    The date from which a unit is free is not compared, because 'Immediate' moves on with every crawl.
+    A unit that stays free 'Immediate' has not changed, although its date moves on with every crawl.
     """
     rentals = Listings(spark, data_dir, RENTAL)
-    return change_feed(rentals.accepted().drop("avdate"), RENTAL.key, rentals.loads)
+    return change_feed(rentals.accepted(), RENTAL.key, rentals.loads, may_mean_today=["avdate"])
 
 
 def sale_price_cuts(spark: SparkSession, data_dir: str, per_district: int = 10) -> DataFrame:
