@@ -1,18 +1,24 @@
-"""Stored tables that accumulate the sale feed's history, so that a new load never rereads the old ones."""
+"""Stored tables that accumulate the sale feed's history, so that a new load never rereads the old ones.
 
-from collections.abc import Sequence
+Each load comes with a revision, a text that changes when more of its pages land. A ledger remembers the revisions
+that it has merged, so it takes in late days and late pages alike, and merging anything twice changes nothing.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.feeds import SALE
-from hearthgrid.functions.dates import next_load, on_days
+from hearthgrid.functions.dates import day_array, next_load, on_days
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.sources.warehouse import Warehouse
 
 PRICE_HISTORY = "price_history"
 MASTER = "master"
+SIGHTINGS = "master_sightings"
 LOADS_PER_COMMIT = 6
 
 
@@ -34,72 +40,110 @@ def _join_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def merge_price_history(warehouse: Warehouse, accepted: DataFrame, loads: Sequence[date]) -> DataFrame:
-    """Extend the stored price versions by those of the consecutive `loads` that are newer than they are.
+def load_revisions(raw: DataFrame) -> dict[date, str]:
+    """Each load's revision, in the order in which the loads' last pages landed."""
+    landings = raw.groupBy("scrape_day").agg(F.max("landed_at"), F.count("*")).collect()
+    in_order = sorted((completed_at, day, records) for day, completed_at, records in landings)
+    return {day: f"{records} records by {completed_at}" for completed_at, day, records in in_order}
+
+
+def _merged_loads(warehouse: Warehouse, table: str) -> dict[date, str]:
+    return {date.fromisoformat(day): revision for day, revision in warehouse.notes.get(table, {}).items()}
+
+
+def _due_loads(warehouse: Warehouse, table: str, loads: Mapping[date, str]) -> list[date]:
+    merged = _merged_loads(warehouse, table)
+    return [day for day, revision in loads.items() if merged.get(day) != revision]
+
+
+def _note_merged(warehouse: Warehouse, table: str, loads: Mapping[date, str], days: Sequence[date]) -> None:
+    warehouse.notes[table] = warehouse.notes.get(table, {}) | {str(day): loads[day] for day in days}
+
+
+def _outside(spans: DataFrame, days: Sequence[date], all_loads: Sequence[date]) -> DataFrame:
+    """What is left of some spans when the loads on `days` are cut out of them."""
+    run_starts = [next(run) for _, run in groupby(all_loads, set(days).__contains__)]
+    kept = [(start, end or date.max) for start, end in pairwise([*run_starts, None]) if start not in days]
+    runs = F.arrays_zip(day_array([start for start, _ in kept]), day_array([end for _, end in kept]))
+    cut = spans.select("*", F.inline(runs).alias("start", "end")).withColumns(
+        {"valid_from": F.greatest("valid_from", "start"), "valid_to": F.least("valid_to", "end")}
+    )
+    left = cut.where(F.col("valid_from") < F.col("valid_to"))
+    return left.withColumn("valid_to", F.nullif("valid_to", day_array([date.max])[0])).select(*spans.columns)
+
 
-    An open version goes on if the next load has its listing at its price, and is closed otherwise.
+def merge_price_history(warehouse: Warehouse, accepted: DataFrame, loads: Mapping[date, str]) -> DataFrame:
+    """Take the new and revised ones among `loads` into the stored price versions, in any order of days.
+
+    Only those loads' rows are read. A load in the past splits the versions that it contradicts, and joins those
+    that it connects.
     """
-    due = [day for day in loads if str(day) > warehouse.notes.get("price_history_through", "")]
+    due = _due_loads(warehouse, PRICE_HISTORY, loads)
     if not due and PRICE_HISTORY in warehouse:
         return warehouse.read(PRICE_HISTORY)
 
+    all_loads = sorted({*_merged_loads(warehouse, PRICE_HISTORY), *due})
     spans = accepted.where(on_days(due)).select(
-        "mls_id", F.col("scrape_day").alias("valid_from"), next_load(due).alias("valid_to"), "price"
+        "mls_id", F.col("scrape_day").alias("valid_from"), next_load(all_loads).alias("valid_to"), "price"
     )
     if PRICE_HISTORY in warehouse:
-        until_now = warehouse.read(PRICE_HISTORY).withColumn("valid_to", F.coalesce("valid_to", F.lit(due[0])))
-        spans = spans.unionByName(until_now.select(*spans.columns))
+        spans = spans.unionByName(_outside(warehouse.read(PRICE_HISTORY).select(*spans.columns), due, all_loads))
     with warehouse.transaction():
-        warehouse.notes["price_history_through"] = max(map(str, due), default="")
+        _note_merged(warehouse, PRICE_HISTORY, loads, due)
         return warehouse.replace(PRICE_HISTORY, _join_spans(spans))
 
 
-def arrival_order(raw: DataFrame) -> list[date]:
-    """The loads in the order in which their last pages landed."""
-    landings = raw.groupBy("scrape_day").agg(F.max("landed_at")).collect()
-    return [day for _, day in sorted((completed_at, day) for day, completed_at in landings)]
-
-
-def upsert_master(warehouse: Warehouse, accepted: DataFrame, loads: Sequence[date]) -> DataFrame:
-    """Merge the loads that the master table has not seen yet, in the order given.
+def upsert_master(warehouse: Warehouse, accepted: DataFrame, loads: Mapping[date, str]) -> DataFrame:
+    """Merge the new and revised ones among `loads` into the master table, in the order given.
 
     Each commit rewrites the table, so a backlog is merged a few loads at a time. A stop loses only the last few.
     """
-    due = [day for day in loads if str(day) not in warehouse.notes.get("master_loads", [])]
+    due = _due_loads(warehouse, MASTER, loads)
     while due or MASTER not in warehouse:
-        _upsert(warehouse, accepted, due[:LOADS_PER_COMMIT])
+        with warehouse.transaction():
+            _upsert(warehouse, accepted, due[:LOADS_PER_COMMIT])
+            _note_merged(warehouse, MASTER, loads, due[:LOADS_PER_COMMIT])
         due = due[LOADS_PER_COMMIT:]
     return warehouse.read(MASTER)
 
 
-def _upsert(warehouse: Warehouse, accepted: DataFrame, days: Sequence[date]) -> None:
-    sightings = accepted.where(on_days(days)).select(
+def _as_master_rows(sightings: DataFrame) -> DataFrame:
+    return sightings.select(
         "mls_id",
         "mls_number",
         F.lit(1).alias("days_seen"),
         *[F.col("scrape_day").alias(name) for name in ("first_day", "last_day")],
         *[F.col("price").alias(name) for name in ("first_price", "last_price", "lowest_price")],
     )
-    known = warehouse.read_or_empty(MASTER, sightings.schema).drop("is_active")
+
+
+def _upsert(warehouse: Warehouse, accepted: DataFrame, days: Sequence[date]) -> None:
+    merged_loads = _merged_loads(warehouse, MASTER)
+    revised = [day for day in days if day in merged_loads]
+    sightings = accepted.where(on_days(days)).select("mls_id", "mls_number", "price", "scrape_day")
+    before = warehouse.read_or_empty(SIGHTINGS, sightings.schema, revised)
+    warehouse.replace_partitions(SIGHTINGS, sightings, days)
+
+    added = _as_master_rows(warehouse.read(SIGHTINGS, set(days) - set(revised)))
+    rows = added.unionByName(warehouse.read_or_empty(MASTER, added.schema).drop("is_active"))
+    if revised:
+        # A late page can also take a sighting away, by contradicting it. So its listings start again from all days.
+        after = warehouse.read(SIGHTINGS, revised)
+        touched = before.exceptAll(after).union(after.exceptAll(before)).select("mls_id")
+        recounted = _as_master_rows(warehouse.read(SIGHTINGS).join(touched, "mls_id", "left_semi"))
+        rows = rows.join(touched, "mls_id", "left_anti").unionByName(recounted)
     # Every rule goes by the days themselves, so the order of merging cannot matter.
-    merged = (
-        sightings.unionByName(known)
-        .groupBy("mls_id")
-        .agg(
-            F.max_by("mls_number", "last_day").alias("mls_number"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-            F.sum("days_seen").cast("int").alias("days_seen"),
-            F.min_by("first_price", "first_day").alias("first_price"),
-            F.max_by("last_price", "last_day").alias("last_price"),
-            F.min("lowest_price").alias("lowest_price"),
-        )
+    merged = rows.groupBy("mls_id").agg(
+        F.max_by("mls_number", "last_day").alias("mls_number"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.sum("days_seen").cast("int").alias("days_seen"),
+        F.min_by("first_price", "first_day").alias("first_price"),
+        F.max_by("last_price", "last_day").alias("last_price"),
+        F.min("lowest_price").alias("lowest_price"),
     )
-    merged_loads = sorted({*warehouse.notes.get("master_loads", []), *map(str, days)})
-    latest_load = F.lit(max(merged_loads, default=None)).cast("date")
-    with warehouse.transaction():
-        warehouse.notes["master_loads"] = merged_loads
-        warehouse.replace(MASTER, merged.withColumn("is_active", F.col("last_day") == latest_load))
+    latest_load = F.lit(max([*merged_loads, *days], default=None))
+    warehouse.replace(MASTER, merged.withColumn("is_active", F.col("last_day") == latest_load))
 
 
 def sale_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +152,9 @@ def sale_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A version ends at a new price or a missed load. valid_to is the first load after it, or null while it lasts.
     """
     sales, warehouse = Listings(spark, data_dir, SALE), Warehouse.temporary(spark)
-    accepted = sales.accepted()
-    merge_price_history(warehouse, accepted, sales.loads[:-1])
-    return merge_price_history(warehouse, accepted, sales.loads)
+    accepted, loads = sales.accepted(), load_revisions(sales.raw)
+    merge_price_history(warehouse, accepted, dict(sorted(loads.items())[:-1]))
+    return merge_price_history(warehouse, accepted, loads)
 
 
 def sale_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +163,4 @@ def sale_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     It keeps each listing's first, last and lowest price. A day that arrives late never overwrites newer values.
     """
     sales = Listings(spark, data_dir, SALE)
-    return upsert_master(Warehouse.temporary(spark), sales.accepted(), arrival_order(sales.raw))
+    return upsert_master(Warehouse.temporary(spark), sales.accepted(), load_revisions(sales.raw))

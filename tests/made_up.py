@@ -143,7 +143,9 @@ def land(folder: str | Path, name: str, rows: list[dict]) -> None:
     """Add one file to a table's folder."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(exist_ok=True)
-    pq.write_table(_arrow(name, rows), table / f"{uuid.uuid4().hex}.parquet")
+    # A running stream ignores the hidden draft, and so never sees half a file.
+    pq.write_table(_arrow(name, rows), table / ".draft")
+    (table / ".draft").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def read_rows(folder: str, name: str) -> list[dict]:

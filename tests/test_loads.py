@@ -8,11 +8,11 @@ from hearthgrid.plans.feeds.current import CURRENT, FIRST_SEEN, load_current
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS, RejectedRecordError, write_snapshots
 from hearthgrid.plans.feeds.validation import REFUSED, quarantine_reasons
-from hearthgrid.plans.history.ledgers import merge_price_history, upsert_master
+from hearthgrid.plans.history.ledgers import load_revisions, merge_price_history, upsert_master
 from hearthgrid.sources.warehouse import Warehouse
 from hearthgrid.sql_specs import sql_specs
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import frame, march, rental, sale
+from tests.made_up import frame, land, march, rental, sale
 
 # Loads on the 1st, 2nd, 4th and 5th. Rental 2 misses one; rental 3 conflicts with itself on the 4th.
 RENTALS = [rental(no, day) for no in (1, 2, 3) for day in (1, 2, 4, 5) if (no, day) != (2, 2)]
@@ -127,12 +127,35 @@ def repriced(tables) -> str:
 def test_price_history_merged_load_by_load_equals_the_whole(spark, warehouse, repriced):
     sales = Listings(spark, repriced, SALE)
     for day in [*sales.loads, sales.loads[-1]]:
-        history = merge_price_history(Warehouse(spark, warehouse.root), sales.accepted(), [day])
+        history = merge_price_history(Warehouse(spark, warehouse.root), sales.accepted(), {day: "whole"})
     assert_matches_sql(history, repriced, sql_specs()["sale_price_history"])
 
 
 def test_master_table_ignores_order_and_repeats(spark, warehouse, repriced):
     sales = Listings(spark, repriced, SALE)
     for days in ([5], [1, 5], [4, 2, 1], [2]):
-        master = upsert_master(Warehouse(spark, warehouse.root), sales.accepted(), list(map(march, days)))
+        loads = dict.fromkeys(map(march, days), "whole")
+        master = upsert_master(Warehouse(spark, warehouse.root), sales.accepted(), loads)
     assert_matches_sql(master, repriced, sql_specs()["sale_master_upsert"])
+
+
+def test_both_ledgers_take_in_a_late_day_and_then_a_late_page(spark, warehouse, tables):
+    def merged(*sightings: tuple) -> tuple[list, list]:
+        land(data_dir, SALE.table, [sale(no, day, priceunformattedvalue=price) for no, day, price in sightings])
+        sales = Listings(spark, data_dir, SALE)
+        arguments = (Warehouse(spark, warehouse.root), sales.accepted(), load_revisions(sales.raw))
+        history = merge_price_history(*arguments).selectExpr("mls_id", "day(valid_from)", "day(valid_to)", "price")
+        master = upsert_master(*arguments).select("mls_id", "days_seen", "lowest_price", "is_active")
+        return sorted(history.collect()), sorted(master.collect())
+
+    data_dir = tables()
+    merged((1, 1, "5"), (1, 3, "5"), (2, 1, "7"), (2, 3, "7"))
+
+    history, master = merged((1, 2, "4"))
+    assert history == [(1, 1, 2, 5), (1, 2, 3, 4), (1, 3, None, 5), (2, 1, 2, 7), (2, 3, None, 7)]
+    assert master == [(1, 3, 4, True), (2, 2, 7, True)]
+
+    # The page fills home 2's gap, brings home 3, and contradicts home 1, which is then refused on that day.
+    history, master = merged((2, 2, "7"), (3, 2, "9"), (1, 2, "6"))
+    assert history == [(1, 1, 2, 5), (1, 3, None, 5), (2, 1, None, 7), (3, 2, 3, 9)]
+    assert master == [(1, 2, 5, True), (2, 3, 7, True), (3, 1, 9, False)]
