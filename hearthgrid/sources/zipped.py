@@ -77,25 +77,6 @@ def read_page(file_path: str, content: bytes) -> Iterator[Record]:
         raise UnreadablePageError("bad_json") from error
 
 
-class _QuickLzma:
-    """LZMA at its fastest preset, framed as a zip member."""
-
-    DICTIONARY_BYTES = 1 << 18
-
-    def __init__(self):
-        settings = {"id": lzma.FILTER_LZMA1, "preset": 0, "dict_size": self.DICTIONARY_BYTES}
-        self._encoder = lzma.LZMACompressor(lzma.FORMAT_RAW, filters=[settings])
-        # Codec version 9.4, then five bytes of properties: the default bit counts and the dictionary's size.
-        self._header = struct.pack("<BBHBI", 9, 4, 5, 0x5D, self.DICTIONARY_BYTES)
-
-    def compress(self, data: bytes) -> bytes:
-        header, self._header = self._header, b""
-        return header + self._encoder.compress(data)
-
-    def flush(self) -> bytes:
-        return self._header + self._encoder.flush()
-
-
 @contextmanager
 def new_member(file: BinaryIO, file_path: str) -> Iterator[BinaryIO]:
     """Turn an open file into a page's zip, and give the stream that its JSON is written to."""
@@ -103,6 +84,4 @@ def new_member(file: BinaryIO, file_path: str) -> Iterator[BinaryIO]:
         zipfile.ZipFile(file, "w", zipfile.ZIP_LZMA) as archive,
         archive.open(member_name(file_path), "w", force_zip64=True) as member,
     ):
-        # zipfile ignores compresslevel for LZMA, and its own preset would take most of the job's time.
-        member._compressor = _QuickLzma()
         yield member
