@@ -1,11 +1,11 @@
 """GeoJSON polygons as nested arrays: polygons, their rings (shell first), positions, two coordinates."""
 
 from functools import cache
+from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.sphere import is_point
 from hearthgrid.functions.text import json_object, whole_json
 
 RINGS = "array<array<array<double>>>"
@@ -17,8 +17,8 @@ def geometry_type(shape: Column) -> Column:
 
 
 def _is_ring(ring: Column) -> Column:
-    on_globe = F.forall(ring, lambda position: is_point(F.get(position, 0), F.get(position, 1)))
-    return (F.size(ring) >= 4) & (ring[0] == F.element_at(ring, -1)) & on_globe
+    is_finite = F.forall(ring, lambda position: (F.abs(F.get(position, 0)) < inf) & (F.abs(F.get(position, 1)) < inf))
+    return (F.size(ring) >= 4) & (ring[0] == F.element_at(ring, -1)) & is_finite
 
 
 def _if_usable(polygons: Column) -> Column:
@@ -28,7 +28,7 @@ def _if_usable(polygons: Column) -> Column:
 
 @cache
 def usable_polygons(column: str) -> Column:
-    """The polygons of a Polygon or MultiPolygon, or null unless all its rings are closed and on the globe."""
+    """The polygons of a Polygon or MultiPolygon, or null unless all its rings are closed. They may leave the globe."""
     shape = F.col(column)
     kind = geometry_type(shape)
     one = F.array(whole_json(shape, f"struct<coordinates: {RINGS}>")["coordinates"])

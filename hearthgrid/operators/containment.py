@@ -11,7 +11,7 @@ crossing test (Shimrit, 1962), so the cost of a match does not grow with the siz
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,26 +20,37 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.sphere import is_point
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
-from hearthgrid.operators.polygons import SHELL, Edge, edge_rows, in_strips
+from hearthgrid.operators.polygons import SHELL, Edge, edge_rows, grid_cell, in_strips
 from hearthgrid.scratch import stage
 
 # Edges through one point whose directions agree to this many decimals of a radian run along one line.
 ANGLE_DECIMALS = 9
 # A span that crosses more grid columns than this is filed under columns that are this many times as wide.
 LONG_SPAN = 32
+# Edges are counted along one line per strip, at this share of its height, where no round coordinate lies.
+COUNTING_LINE = 0.4142135623730951
 
 
 class ZoneIndex:
     """Polygons prepared for locating any number of points. A zone is all polygons with equal `zone` values.
 
+    The polygons have `rings`, or come as their `edge_rows`. With `by`, a point meets only the polygons that have its
+    own values in those columns, which must be among its keys.
+
     Both resolutions must be powers of two; they change the speed only, never the result. `digest` is equal for two
     indexes of the same polygons.
     """
 
     def __init__(
-        self, polygons: DataFrame, zone: Sequence[str], strips_per_degree: int = 256, columns_per_degree: int = 8
+        self,
+        polygons: DataFrame,
+        zone: Sequence[str],
+        strips_per_degree: int = 256,
+        columns_per_degree: int = 8,
+        by: Sequence[str] = (),
     ):
         self.zone = list(zone)
+        self._by = list(by)
         self._strips = strips_per_degree
         self._columns = columns_per_degree
         staged = stage(
@@ -51,41 +62,62 @@ class ZoneIndex:
         self._kinds_of_span = [False, True] if staged.metrics["has_long"] else [False]
         self.digest: int | None = staged.metrics["digest"]
 
-    def locate(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def locate(self, points: DataFrame, keys: Sequence[str], only_on_globe: bool = True) -> DataFrame:
         """The `keys` of each point with every zone that has it strictly inside the union of its polygons.
 
-        Points have longitude and latitude. Holes and outer edges are outside; seams are inside. A pair appears
-        once for each overlapping polygon, so aggregate the result rather than counting it.
+        Points have longitude and latitude. Holes and outer edges are outside; seams are inside.
         """
-        x, y, east = F.col("_x"), F.col("_y"), F.col("east")
-        placed = points.where(is_point()).select(*keys, F.col("longitude").alias("_x"), F.col("latitude").alias("_y"))
+        pairs = self._matches(points, keys, only_on_globe).groupBy("_point", *keys, "_x", "_y", *self.zone)
+        seen = pairs.agg(F.bool_or(F.isnull("view")).alias("is_clear"), F.collect_set("view").alias("views"))
+        return seen.where(F.col("is_clear") | _is_surrounded("views")).select(*keys, *self.zone)
+
+    def bit_sets(self, points: DataFrame, words: Mapping[str, Column]) -> DataFrame:
+        """Each longitude and latitude that is inside a zone, with the bitwise or of some `words` over its zones.
+
+        Unlike `locate`, this merges a point's many plain matches in a hash table, without sorting them.
+        """
+        merged = [F.bit_or(name).alias(name) for name in words]
+        on_edge_of = F.when(F.isnotnull("view"), F.struct(*self.zone)).alias("on_edge_of")
+        return (
+            self._matches(points, [], only_on_globe=True)
+            .withColumns(dict(words))
+            .groupBy("_point", "_x", "_y", on_edge_of, "view")
+            .agg(*merged)
+            .groupBy("_point", "_x", "_y", "on_edge_of")
+            .agg(*merged, F.collect_list("view").alias("views"))
+            .where(F.isnull("on_edge_of") | _is_surrounded("views"))
+            .groupBy("_point", F.col("_x").alias("longitude"), F.col("_y").alias("latitude"))
+            .agg(*merged)
+            .drop("_point")
+        )
+
+    def _matches(self, points: DataFrame, keys: Sequence[str], only_on_globe: bool) -> DataFrame:
+        """A row for each polygon that a point is in or on, partitioned by `_point`. Only one on it has a `view`."""
+        x, y, rings = F.col("_x"), F.col("_y"), F.col("rings")
+        wanted = points.where(is_point()) if only_on_globe else points
+        placed = wanted.select(*keys, F.col("longitude").alias("_x"), F.col("latitude").alias("_y"))
+        # Spark would shuffle again to group by floating-point keys, unless the rows are spread by a hash of them.
         probes = (
-            spread(placed, *placed.columns)
+            spread(placed.withColumn("_point", F.xxhash64(*placed.columns)), "_point")
             .withColumn("is_long", F.explode(F.lit(self._kinds_of_span)))
-            .withColumn("cell", _cell(F.floor(y * self._strips), self._grid_column("_x")))
+            .withColumn("cell", _cell(grid_cell(y, self._strips), self._grid_column("_x")))
             .drop("is_long")
         )
-        in_cell = self._spans.join(probes, ["cell"])
-        # Both branches below then ask the same of the spans, so that one broadcast or shuffle serves them both.
-        met = in_cell.where((x >= F.col("west")) & (x < F.col("reach")) & east.isNotNull())
-
-        rings = _rings_around("_x", "_y")
-        inside = met.where((x >= east) | (rings == SHELL))
-        on_seams = (
-            met.where((x < east) & rings.isNull())
-            .groupBy(*keys, *self.zone, x, y)
-            .agg(F.collect_set(_view_from("_x", "_y")).alias("views"))
-            .where(_is_surrounded("views"))
-        )
-        return inside.select(*keys, *self.zone).unionByName(on_seams.select(*keys, *self.zone))
+        met = self._spans.join(probes, ["cell", *self._by]).where((x >= F.col("west")) & (x < F.col("reach")))
+        around = F.when(x >= F.col("east"), SHELL).otherwise(_rings_around("_x", "_y"))
+        # Filtering within the generator keeps the crossing test from being evaluated twice.
+        classified = met.withColumn("rings", F.explode(F.filter(F.array(around), _is_shell_or_edge)))
+        view = F.when(rings.isNull(), _view_from("_x", "_y")).alias("view")
+        return classified.select("_point", *placed.columns, *self.zone, view)
 
     def _spans_of(self, polygons: DataFrame) -> DataFrame:
-        strip = [*self.zone, "polygon_id", "strip"]
+        strip = [*self._by, *self.zone, "polygon_id", "strip"]
         eastwards = Window.partitionBy(*strip).orderBy("west")
         passed = F.max("east").over(eastwards.rowsBetween(Window.unboundedPreceding, -1))
-        crosses_base = Edge.of_row().crosses(F.col("strip") / self._strips)
+        crosses_base = Edge.of_row().crosses((F.col("strip") + COUNTING_LINE) / self._strips)
+        edges = edge_rows(polygons, [*self._by, *self.zone]) if "rings" in polygons.columns else polygons
         clusters = (
-            in_strips(edge_rows(polygons, self.zone), self._strips)
+            in_strips(edges, self._strips)
             .withColumn("after_gap", F.col("west") > passed)
             .withColumn("cluster", F.count_if("after_gap").over(eastwards))
             .groupBy(*strip, "cluster")
@@ -116,7 +148,7 @@ class ZoneIndex:
 
     def _grid_column(self, longitude: str) -> Column:
         per_degree = F.when(F.col("is_long"), self._columns / LONG_SPAN).otherwise(self._columns)
-        return F.floor(F.col(longitude) * per_degree)
+        return grid_cell(F.col(longitude), per_degree)
 
 
 def _cell(strip: Column, grid_column: Column) -> Column:
@@ -124,6 +156,10 @@ def _cell(strip: Column, grid_column: Column) -> Column:
     return (F.shiftleft(strip, 31) + grid_column) * 2 + F.col("is_long").cast("int")
 
 
+def _is_shell_or_edge(rings: Column) -> Column:
+    return rings.isNull() | (rings == SHELL)
+
+
 @cache
 def _rings_around(longitude: str, latitude: str) -> Column:
     """The rings that hold a point which lies among a span's edges, or null if it is on one of them."""

@@ -1,6 +1,7 @@
 """What surrounds a listing: its commute bands, its flood risk and its nearest grocery store.
 
-Every band and flood scenario is a zone of one index and owns one bit. A listing's matches are folded into a few
+Bands and the flood map have an index each, so the fixed bands stay broadcast however large the flood map grows. Each
+distinct point is looked up once. Every band and flood scenario owns one bit; a point's matches are folded into a few
 64-bit words before any shuffle, and widened into the many flag columns only in the last projection.
 """
 
@@ -8,7 +9,7 @@ import copy
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.logic import single_bit
 from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.containment import ZoneIndex
+from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.nearest import NearestIndex
 from hearthgrid.operators.routes import CUTOFFS, ROUTE, Route, band_name, name_of_lowest_bit
 from hearthgrid.scratch import side_by_side
@@ -88,14 +90,14 @@ class Enricher:
         self._slots = {route: slot for slot, route in enumerate(self.routes)}
         self._flood_slot = len(self.routes)
         self._words = list(dict.fromkeys(_slot_position(slot)[0] for slot in range(self._flood_slot + 1)))
-        self._zones, self._stores, _ = side_by_side(
-            surroundings.spark, self._index_zones, self._index_stores, self._check_flood_map
+        self._bands, self._flood, self._stores, _ = side_by_side(
+            surroundings.spark, self._index_bands, self._index_flood, self._index_stores, self._check_flood_map
         )
 
     @property
     def fingerprint(self) -> str:
         """Equal for two enrichers that give the same answers, so that stored answers can be kept."""
-        digests = [index.digest if index else "left out" for index in (self._zones, self._stores)]
+        digests = [index.digest if index else "left out" for index in (self._bands, self._flood, self._stores)]
         return hashlib.sha256(repr((self.routes, digests)).encode()).hexdigest()
 
     def limited_to(self, routes: Sequence[Route]) -> Self:
@@ -104,8 +106,8 @@ class Enricher:
         limited.routes = list(routes)
         return limited
 
-    def enrich(self, listings: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the commute, grocery and flood columns. `listings` are unique by `keys`, and all are kept.
+    def enrich(self, listings: DataFrame) -> DataFrame:
+        """Add the commute, grocery and flood columns. All `listings` are kept.
 
         They are read more than once, so pass a stored table.
         """
@@ -116,45 +118,49 @@ class Enricher:
             risks = [f"1 in {period} flood risk" for period in SCENARIOS]
             scenarios = F.shiftright(*_slot_position(self._flood_slot))
             added.append(name_of_lowest_bit(scenarios, risks, OUTSIDE_FLOOD_MAP).alias("flood_risk"))
-        return self._with_findings(listings, list(keys)).select(*listings.columns, *added)
+        return self._with_findings(listings).select(*listings.columns, *added)
 
-    def with_route_masks(self, listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def with_route_masks(self, listings: DataFrame) -> DataFrame:
         """Add `masks`, an array with the listing's bit mask of cutoffs on each route."""
         slots = [F.shiftright(*_slot_position(self._slots[route])) for route in self.routes]
         masks = F.array(*[slot.bitwiseAND((1 << _SLOT_BITS) - 1) for slot in slots]).cast("array<int>")
-        return self._with_findings(listings, list(keys)).select(*listings.columns, masks.alias("masks"))
+        return self._with_findings(listings).select(*listings.columns, masks.alias("masks"))
 
-    def _with_findings(self, listings: DataFrame, keys: list[str]) -> DataFrame:
-        zones, stores = side_by_side(
-            listings.sparkSession, lambda: self._find_zones(listings, keys), lambda: self._find_stores(listings, keys)
-        )
-        if zones is not None:
-            listings = listings.join(zones, keys, "left").fillna(0, self._words)
-        return listings if stores is None else listings.join(stores, keys, "left")
+    def findings(self, points: DataFrame) -> DataFrame:
+        """For each of some distinct points that has any, its words of zone bits and its nearest store."""
+        searches = [partial(self._find_zones, index, points) for index in (self._bands, self._flood) if index]
+        merged = [F.bit_or(word).alias(word) for word in self._words if searches]
+        if self._stores:
+            searches.append(partial(self._find_stores, points))
+            merged += [F.max(name).alias(name) for name in GROCERY_COLUMNS]
+        found = side_by_side(points.sparkSession, *searches)
+        stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), found)
+        return stacked.groupBy(*POINT).agg(*merged) if len(found) > 1 else stacked
 
-    def _find_zones(self, listings: DataFrame, keys: list[str]) -> DataFrame | None:
-        if self._zones is None:
-            return None
+    def _with_findings(self, listings: DataFrame) -> DataFrame:
+        found = Lookup.of(self.findings(listings.select(*POINT).distinct()))
+        return found.join(listings, POINT, "left").fillna(0, self._words if self._bands or self._flood else [])
+
+    def _find_zones(self, index: ZoneIndex, points: DataFrame) -> DataFrame:
         word, bit = F.col("word"), F.col("bit")
-        words = [F.bit_or(F.when(word == no, bit).otherwise(0)).alias(name) for no, name in enumerate(self._words)]
-        return self._zones.locate(listings, keys).groupBy(*keys).agg(*words)
+        return index.bit_sets(points, {name: F.when(word == no, bit) for no, name in enumerate(self._words)})
+
+    def _find_stores(self, points: DataFrame) -> DataFrame:
+        nearest = self._stores.nearest(points, POINT)
+        return nearest.select(*POINT, "target.name", "distance_m").toDF(*POINT, *GROCERY_COLUMNS)
+
+    def _index_bands(self) -> ZoneIndex | None:
+        if self._surroundings.bands is None:
+            return None
+        known_routes = F.lit(list(map(list, self.routes))).cast("array<array<string>>")
+        slot = F.array_position(known_routes, F.array(*ROUTE)) - 1
+        return ZoneIndex(_as_bits(self._surroundings.bands, slot, F.col("cutoff_time"), CUTOFFS), ["word", "bit"])
 
-    def _find_stores(self, listings: DataFrame, keys: list[str]) -> DataFrame | None:
-        if self._stores is None:
+    def _index_flood(self) -> ZoneIndex | None:
+        if self._surroundings.flood is None:
             return None
-        nearest = self._stores.nearest(listings, keys)
-        return nearest.select(*keys, "target.name", "distance_m").toDF(*keys, *GROCERY_COLUMNS)
-
-    def _index_zones(self) -> ZoneIndex | None:
-        bands, flood = self._surroundings.bands, self._surroundings.flood
-        zones = []
-        if bands is not None:
-            known_routes = F.lit(list(map(list, self.routes))).cast("array<array<string>>")
-            slot = F.array_position(known_routes, F.array(*ROUTE)) - 1
-            zones.append(_as_bits(bands, slot, F.col("cutoff_time"), CUTOFFS))
-        if flood is not None:
-            zones.append(_as_bits(flood, F.lit(self._flood_slot), F.col("return_period"), SCENARIOS))
-        return ZoneIndex(reduce(DataFrame.unionByName, zones), ["word", "bit"]) if zones else None
+        scenarios = _as_bits(self._surroundings.flood, F.lit(self._flood_slot), F.col("return_period"), SCENARIOS)
+        return ZoneIndex(scenarios, ["word", "bit"])
 
     def _index_stores(self) -> NearestIndex | None:
         stores = self._surroundings.stores

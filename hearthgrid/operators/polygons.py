@@ -19,6 +19,8 @@ from hearthgrid.operators.partitioning import spread
 SHELL = 1
 # Far more than floating-point error in degrees, and far less than any feature of a map.
 MARGIN = 1e-9
+# Grids end just beyond the globe. Their outermost cells reach on without end, so a wild coordinate adds no cells.
+GRID_DEGREES = 181
 
 
 class Edge(NamedTuple):
@@ -66,6 +68,9 @@ class Edge(NamedTuple):
         swapped = (self.x2, self.y2, self.x1, self.y1)
         return [F.when(condition, a).otherwise(b).alias(name) for name, a, b in zip(self._fields, self, swapped)]
 
+    def pointing_north(self) -> list[Column]:
+        return self.reversed_unless((self.y1 < self.y2) | ((self.y1 == self.y2) & (self.x1 < self.x2)))
+
 
 def parse_shapes(shapes: DataFrame) -> DataFrame:
     """Add the `polygons` of the GeoJSON column `shape`, null where it is unusable."""
@@ -101,25 +106,38 @@ def edge_rows(polygons: DataFrame, zone: Sequence[str]) -> DataFrame:
 
 @cache
 def _pointing_north(start: str, end: str) -> list[Column]:
-    edge = Edge(F.get(start, 0), F.get(start, 1), F.get(end, 0), F.get(end, 1))
-    return edge.reversed_unless((edge.y1 < edge.y2) | ((edge.y1 == edge.y2) & (edge.x1 < edge.x2)))
+    return Edge(F.get(start, 0), F.get(start, 1), F.get(end, 0), F.get(end, 1)).pointing_north()
+
+
+def grid_cell(degrees: Column, per_degree: Column | float) -> Column:
+    """The number of the cell, along one axis, that holds a coordinate."""
+    return F.floor(F.greatest(F.least(degrees, F.lit(GRID_DEGREES)), F.lit(-GRID_DEGREES)) * per_degree)
 
 
-def cells_between(low: Column, high: Column, per_degree: int) -> Column:
+def cells_between(low: Column, high: Column, per_degree: Column | int) -> Column:
     """A generator of the numbers of all grid cells, along one axis, that an interval touches."""
-    return F.explode(F.sequence(F.floor(low * per_degree), F.floor(high * per_degree)))
+    return F.explode(F.sequence(grid_cell(low, per_degree), grid_cell(high, per_degree)))
 
 
 def in_strips(edges: DataFrame, per_degree: int) -> DataFrame:
     """Repeat each edge for every `strip` of latitude it touches, with its `west` and `east` bounds there."""
     strips = cells_between(F.col("y1") - MARGIN, F.col("y2") + MARGIN, per_degree)
-    return edges.withColumn("strip", strips).withColumns(_bounds_in_strip(per_degree))
+    return edges.withColumn("strip", strips).withColumns(bounds_in_strip(per_degree))
+
+
+def in_cells(edges: DataFrame, per_degree: int) -> DataFrame:
+    """Repeat each edge for every `strip` and `grid_column` of a square grid that it touches."""
+    columns = cells_between(F.col("west"), F.col("east"), per_degree)
+    return in_strips(edges, per_degree).withColumn("grid_column", columns).drop("west", "east")
 
 
 @cache
-def _bounds_in_strip(per_degree: int) -> dict[str, Column]:
-    edge, strip = Edge.of_row(), F.col("strip")
+def bounds_in_strip(strips_per_degree: int | str) -> dict[str, Column]:
+    """An edge's `west` and `east` bounds in its row's `strip`. The resolution may be the name of a column."""
+    edge, strip, per_degree = Edge.of_row(), F.col("strip"), F.expr(str(strips_per_degree))
+    south = F.when(strip > -GRID_DEGREES * per_degree, strip / per_degree - MARGIN)
+    north = F.when(strip < GRID_DEGREES * per_degree, (strip + 1) / per_degree + MARGIN)
     is_level = edge.y1 == edge.y2
-    enters = F.when(is_level, edge.x1).otherwise(edge.x_at(F.greatest(edge.y1, strip / per_degree - MARGIN)))
-    leaves = F.when(is_level, edge.x2).otherwise(edge.x_at(F.least(edge.y2, (strip + 1) / per_degree + MARGIN)))
+    enters = F.when(is_level, edge.x1).otherwise(edge.x_at(F.greatest(edge.y1, south)))
+    leaves = F.when(is_level, edge.x2).otherwise(edge.x_at(F.least(edge.y2, north)))
     return {"west": F.least(enters, leaves) - MARGIN, "east": F.greatest(enters, leaves) + MARGIN}

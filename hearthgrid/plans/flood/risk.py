@@ -8,7 +8,7 @@ from hearthgrid.functions.prices import overall_price_per_sq_foot
 from hearthgrid.functions.sphere import POINT
 from hearthgrid.functions.text import district
 from hearthgrid.operators.enrichment import OUTSIDE_FLOOD_MAP, Surroundings
-from hearthgrid.plans.feeds.listings import LISTING, Listings, latest_of_both_feeds
+from hearthgrid.plans.feeds.listings import Listings, latest_of_both_feeds
 from hearthgrid.plans.surroundings.inputs import flood_polygons, prepare_enrichment
 
 
@@ -40,7 +40,7 @@ def listing_flood_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     listings, enricher = prepare_enrichment(
         lambda: latest_of_both_feeds(spark, data_dir), Surroundings(flood=flood_polygons(spark, data_dir))
     )
-    return enricher.enrich(listings, LISTING).drop(*POINT)
+    return enricher.enrich(listings).drop(*POINT)
 
 
 def flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Listings(spark, data_dir, SALE).latest().select("mls_id", *POINT, "price", "sq_feet_in", "postal_code"),
         Surroundings(flood=flood_polygons(spark, data_dir)),
     )
-    return exposure_by_district(enricher.enrich(sales, ["mls_id"]))
+    return exposure_by_district(enricher.enrich(sales))

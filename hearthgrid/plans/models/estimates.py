@@ -110,7 +110,7 @@ def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
         categories=["listing_type", *HOME_TRAITS, _size_guess(), "flood_risk", *commutes],
     )
     flags = [flag for route in PRICED_ROUTES for flag in route.flag_columns]
-    predicted = predict_amount(enricher.enrich(homes, [SALE.key]).drop(*flags), "label", features)
+    predicted = predict_amount(enricher.enrich(homes).drop(*flags), "label", features)
     return _report(predicted, SALE.key, "price", "predicted_price")
 
 

@@ -65,7 +65,7 @@ def match_saved_searches(searches: DataFrame, listings: DataFrame, surroundings:
         lambda: Enricher(Surroundings(flood=surroundings.flood, stores=surroundings.stores)),
     )
     in_bands = band_index.locate(stored, LISTING).groupBy(*LISTING).agg(F.collect_set("band_id").alias("bands"))
-    described = enricher.enrich(stored, LISTING).join(in_bands, LISTING, "left")
+    described = enricher.enrich(stored).join(in_bands, LISTING, "left")
 
     offers = filed.join(described.withColumn("bracket", _bracket("price", if_null=NO_PRICE)), ["feed", "bracket"])
     matches = offers.where(_meets_limits()).select("search_id", "listing_id", "requestor", "price", "recency")

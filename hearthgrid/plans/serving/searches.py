@@ -25,7 +25,7 @@ def run_search(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
         read_surroundings(spark, data_dir),
         search.routes_used(city.WIDE_ROUTES[feed.name]),
     )
-    return search.ranked(enricher.enrich(homes, [feed.key]))
+    return search.ranked(enricher.enrich(homes))
 
 
 def _failures(tests: Mapping[str, str]) -> dict[str, Column]:
@@ -51,7 +51,7 @@ def replay(history: DataFrame, loads: Sequence[date], search: Search, enricher:
     key = search.feed.key
     # A home rarely moves, so each of its pins is located once and not once per load.
     pin = [key, *POINT]
-    pins = enricher.enrich(history.where("suits").select(*pin).distinct(), pin)
+    pins = enricher.enrich(history.where("suits").select(*pin).distinct())
     judged = history.join(pins.select(*pin, F.expr(passes_all(search.place_tests)).alias("is_near")), pin, "left")
     states = judged.select(key, "scrape_day", "price", (F.col("suits") & F.col("is_near")).alias("is_match"))
 
@@ -110,7 +110,7 @@ def search_near_misses(spark: SparkSession, data_dir: str, search: Search = city
         Surroundings(bands=band_polygons(spark, data_dir)),
         search.routes_tested(city.WIDE_ROUTES[feed.name]),
     )
-    return near_misses(enricher.enrich(homes, [feed.key]), search)
+    return near_misses(enricher.enrich(homes), search)
 
 
 def search_daily_changes(spark: SparkSession, data_dir: str, search: Search = city.COMMUTER_SEARCH) -> DataFrame:

@@ -32,9 +32,9 @@ def refresh_wide(warehouse: Warehouse, feed: Feed, enricher: Enricher) -> DataFr
         pin = [feed.key, *POINT]
         known = warehouse.read(WIDE).drop(*[name for name in current.columns if name not in pin])
         new_or_moved = materialize(join_null_safe(current, known, pin, "left_anti"))
-        wide = join_null_safe(current, known, pin).unionByName(enricher.enrich(new_or_moved, [feed.key]))
+        wide = join_null_safe(current, known, pin).unionByName(enricher.enrich(new_or_moved))
     else:
-        wide = enricher.enrich(current, [feed.key])
+        wide = enricher.enrich(current)
     with warehouse.transaction():
         warehouse.notes["surroundings"] = enricher.fingerprint
         return warehouse.replace(WIDE, wide)

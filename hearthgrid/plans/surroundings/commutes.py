@@ -33,7 +33,7 @@ def _current_by_route(spark: SparkSession, data_dir: str, *columns: Column | str
         Surroundings(bands=band_polygons(spark, data_dir)),
         stored_routes(read_table(spark, data_dir, "isochrones")),
     )
-    located = materialize(enricher.with_route_masks(listings, LISTING))
+    located = materialize(enricher.with_route_masks(listings))
     return located.select(*listings.columns, F.posexplode("masks").alias("route_no", "mask")), enricher.routes
 
 

@@ -98,7 +98,7 @@ def nearest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     listings, enricher = prepare_enrichment(
         lambda: latest_of_both_feeds(spark, data_dir), Surroundings(stores=distinct_stores(spark, data_dir))
     )
-    return enricher.enrich(listings, LISTING).drop(*POINT)
+    return enricher.enrich(listings).drop(*POINT)
 
 
 def store_catchments(spark: SparkSession, data_dir: str) -> DataFrame:

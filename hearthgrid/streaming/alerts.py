@@ -47,7 +47,7 @@ def raise_alerts(
     suitable = records.where(passes_all(search.home_tests)).select(feed.key, *_EARLIEST)
 
     def apply(batch: DataFrame) -> None:
-        placed = enricher.enrich(materialize(first_rows(batch, pin, _EARLIEST)), pin)
+        placed = enricher.enrich(materialize(first_rows(batch, pin, _EARLIEST)))
         matches = first_rows(placed.where(passes_all(search.place_tests)), [feed.key], _EARLIEST)
         _merge_alerts(warehouse, feed.key, matches.select(feed.key, *_EARLIEST, "flood_risk", *GROCERY_COLUMNS))
 

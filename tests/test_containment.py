@@ -48,13 +48,24 @@ def test_a_zone_may_cover_the_globe(spark):
     assert sorted(row.name for row in found.collect()) == ["east", "far north"]
 
 
+def test_a_zone_may_reach_beyond_the_globe(spark):
+    boxes = {"just over": (179.9, 10, 180.01, 10.1), "far over": (179, -1e12, 1e300, 20), "off": (200, 0, 201, 20)}
+    shapes = spark.createDataFrame([(name, polygon(rectangle(*box))) for name, box in boxes.items()], ["zone", "shape"])
+    homes = spark.createDataFrame([(179.95, 10.05), (179.5, -89.0), (178.0, 10.05)], ["longitude", "latitude"])
+
+    found = ZoneIndex(polygon_rows(shapes, ["zone"]), ["zone"]).locate(homes, ["longitude"])
+
+    assert sorted(found.collect()) == [(179.5, "far over"), (179.95, "far over"), (179.95, "just over")]
+
+
 def test_unusable_shapes_are_named(spark):
     off_globe, with_height = polygon(rectangle(0, 0, 1e300, 1)), polygon([[*spot, 5] for spot in rectangle(0, 0, 1, 1)])
-    shapes = spark.createDataFrame([(shape,) for shape in [*BROKEN_SHAPES, off_globe, with_height]], "shape string")
+    no_number = polygon(rectangle(0, 0, None, 1))
+    shapes = spark.createDataFrame(zip([*BROKEN_SHAPES, no_number, off_globe, with_height]), "shape string")
 
     reasons = dict(unusable_shapes(parse_shapes(shapes)).collect())
 
-    assert reasons.keys() == {*BROKEN_SHAPES, off_globe}
+    assert reasons.keys() == {*BROKEN_SHAPES, no_number}
     assert reasons[None] == reasons["[]"] == reasons[polygon(rectangle(0, 0, 1, 1))[:-1]] == "no_geometry"
     assert reasons['{"type":"Point","coordinates":[1,2]}'] == "not_a_polygon"
-    assert reasons[off_globe] == "bad_rings"
+    assert reasons[no_number] == "bad_rings"

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 
 from hearthgrid.feeds import RENTAL, SALE
 from hearthgrid.operators import joins
+from hearthgrid.operators.enrichment import Enricher, Surroundings
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import on_all_cores
+from hearthgrid.operators.routes import Route
 from hearthgrid.plans.archive.inspection import archive_day_list
 from hearthgrid.plans.feeds import listings
 from hearthgrid.plans.feeds.fields import listing_scope
 from hearthgrid.plans.feeds.listings import Listings
+from hearthgrid.plans.surroundings.inputs import band_polygons, flood_polygons
+from tests.made_up import flood, polygon, rectangle, small_town
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -69,3 +73,22 @@ def test_a_lookup_is_broadcast_only_while_small(spark, plan, monkeypatch):
         salted = large.join(rows, ["key"], how)
         assert re.search(r"hashpartitioning\(key#\w+, _shard", plan(salted))
         assert sorted(salted.collect()) == sorted(rows.join(table, "key", how).collect())
+
+
+def test_bands_stay_in_one_broadcast_join_when_the_flood_map_outgrows_the_limit(spark, tables, plan, monkeypatch):
+    town = small_town()
+    town["flood_features"] += flood(polygon(rectangle(10, 0, 10.01, 8)), first_id=3)
+    data_dir = tables(**town)
+    around = Surroundings(band_polygons(spark, data_dir), flood_polygons(spark, data_dir))
+    points = spark.createDataFrame([(-114.07, 51.05), (-114.015, 51.05), (10.005, 4.0)], ["longitude", "latitude"])
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1000)
+
+    enricher = Enricher(around, [Route("work", "CAR")])
+
+    joins_on_cells = re.findall(r"(\w+Join) \[cell#.* Inner", plan(enricher.findings(points), "simple"))
+    assert joins_on_cells == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert sorted(enricher.enrich(points).select("longitude", "work_car_30", "flood_risk").collect()) == [
+        (-114.07, True, "Outside flood map"),
+        (-114.015, True, "1 in 20 flood risk"),
+        (10.005, False, "1 in 100 flood risk"),
+    ]
