@@ -1,93 +1,141 @@
 """Directed outline edges to GeoJSON.
 
 A shape is one text value, so its edges have to meet in one task. Only its finished outline does: whatever lay
-inside has been dropped before. Positions are complex numbers, longitude first.
+inside has been dropped before. All rings of an Arrow batch are traced together on flat arrays, in which positions
+are complex numbers, longitude first.
 """
 
-import cmath
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from operator import itemgetter
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthgrid.functions.geojson import POLYGONS, as_geojson
 from hearthgrid.operators.partitioning import spread
 
-Edge = tuple[complex, complex]
-
-
-def _close_gaps(edges: list[Edge]) -> list[Edge]:
-    """Move each loose end to the nearest loose start; floating point parts them where three edges meet."""
-    starts, ends = Counter(start for start, _ in edges), Counter(end for _, end in edges)
-    loose_starts, loose_ends = list((starts - ends).elements()), ends - starts
-    closed = []
-    for start, end in edges:
-        if loose_ends[end] > 0:
-            loose_ends[end] -= 1
-            end = loose_starts.pop(np.abs(np.array(loose_starts) - end).argmin())
-        if start != end:
-            closed.append((start, end))
-    return closed
-
-
-def _rings(edges: list[Edge]) -> Iterator[np.ndarray]:
-    """Follow edges into simple rings. Turning left at a junction keeps polygons that only touch apart."""
-    leaving = defaultdict(list)
-    for start, end in edges:
-        leaving[start].append(end)
-    for first in list(leaving):
-        path, place, heading = [first], {first: 0}, 1
-        while leaving[path[-1]]:
-            here = path[-1]
-            exits = leaving[here]
-            if len(exits) > 1:
-                exits.sort(key=lambda end: cmath.phase((end - here) / heading))
-            there = exits.pop()
-            heading = there - here
-            if there in place:
-                yield np.array(path[place[there] :])
-                while path[-1] != there:
-                    del place[path.pop()]
-            else:
-                place[there] = len(path)
-                path.append(there)
-
-
-def _area(ring: np.ndarray) -> float:
-    """Positive for a ring that runs anticlockwise."""
-    local = ring - ring[0]
-    return (local[:-1].conj() * local[1:]).imag.sum() / 2
+NO_POLYGONS = '{"type":"MultiPolygon","coordinates":[]}'
+# Floating point parts the ends of edges where three meet. A wider gap than this, in degrees, is a fault.
+WIDEST_GAP = 1e-9
+
+
+class OpenOutlineError(ValueError):
+    """Some edges do not form closed rings."""
+
+
+def _numbered(*keys: np.ndarray) -> np.ndarray:
+    """A number that rows share exactly if they agree in all keys."""
+    order = np.lexsort(keys)
+    is_new = np.any([key[order][1:] != key[order][:-1] for key in keys], axis=0)
+    numbers = np.zeros(len(order), np.intp)
+    numbers[order[1:]] = np.cumsum(is_new)
+    return numbers
+
+
+def _corners(shapes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the corners that each edge leaves and reaches. A loose end reaches a loose start beside it."""
+    positions = np.concatenate([starts, ends])
+    leaves, reaches = np.split(_numbered(positions.real, positions.imag, np.tile(shapes, 2)), 2)
+    surplus = np.bincount(reaches, minlength=len(positions)) - np.bincount(leaves, minlength=len(positions))
+
+    def square(edge: int, position: complex) -> tuple:
+        return shapes[edge], position.real // WIDEST_GAP, position.imag // WIDEST_GAP
+
+    loose_starts = defaultdict(list)
+    for edge in np.flatnonzero(surplus[leaves] < 0):
+        loose_starts[square(edge, starts[edge])].append(edge)
+    for edge in np.flatnonzero(surplus[reaches] > 0):
+        if surplus[reaches[edge]] > 0:
+            shape, x, y = square(edge, ends[edge])
+            around = (loose_starts[shape, x + dx, y + dy] for dx, dy in product((-1, 0, 1), repeat=2))
+            gaps = [(abs(starts[other] - ends[edge]), leaves[other]) for others in around for other in others]
+            gap, corner = min(((gap, corner) for gap, corner in gaps if surplus[corner] < 0), default=(np.inf, None))
+            if gap > WIDEST_GAP:
+                raise OpenOutlineError(f"an outline breaks off at ({ends[edge].real}, {ends[edge].imag})")
+            surplus[[reaches[edge], corner]] += -1, 1
+            reaches[edge] = corner
+    return leaves, reaches
+
+
+def _successors(leaves: np.ndarray, reaches: np.ndarray, headings: np.ndarray, turn_left: bool) -> np.ndarray:
+    """The edge that follows each, with the sharpest turn. Around a corner, edges arrive and leave by turns."""
+    back, onwards = np.angle(-headings + 0), np.angle(headings + 0)
+    arriving, leaving = np.lexsort((back, reaches)), np.lexsort((onwards, leaves))
+    first, last = (np.searchsorted(leaves[leaving], leaves[leaving], side) for side in ("left", "right"))
+    shift = (onwards[leaving[first]] < back[arriving[first]]).astype(np.intp) - turn_left
+    successors = np.empty_like(leaving)
+    successors[arriving] = leaving[first + (np.arange(len(first)) - first + shift) % (last - first)]
+    return successors
+
+
+def _rings(successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each edge, the least edge of its ring and the number of steps to it, found in doubling jumps."""
+    least, steps, jump = np.arange(len(successors)), np.zeros(len(successors), np.intp), 1
+    while (is_less := least[successors] < least).any():
+        least, steps = np.where(is_less, least[successors], least), np.where(is_less, steps[successors] + jump, steps)
+        successors, jump = successors[successors], 2 * jump
+    return least, steps
 
 
 def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
     rays = shell - (hole[0] + hole[1]) / 2
-    return abs(np.angle(np.roll(rays, -1) * rays.conj()).sum()) > np.pi
-
-
-def _positions(ring: np.ndarray) -> list[list[float]]:
-    """A closed list of a ring's corners, without the positions that lie straight between them."""
-    steps = np.diff(np.concatenate([ring[-1:], ring, ring[:1]]))
-    corners = ring[(steps[:-1].conj() * steps[1:]).imag != 0].tolist()
-    return [[corner.real, corner.imag] for corner in [*corners, corners[0]]]
-
-
-def multipolygon_text(coordinates: Sequence[float]) -> str:
-    """A MultiPolygon from a flat list of x1, y1, x2, y2 whose edges have the inside on their left."""
-    ends = np.array(coordinates, dtype=float).view(complex).reshape(-1, 2)
-    by_area = sorted(((_area(ring), ring) for ring in _rings(_close_gaps(ends.tolist()))), key=itemgetter(0))
-    polygons = [[ring] for area, ring in by_area if area > 0]
-    for hole in (ring for area, ring in by_area if area < 0 and polygons):
-        # A hole belongs to the smallest shell around it. If that is none of the others, it is the largest.
-        next((polygon for polygon in polygons[:-1] if _encloses(polygon[0], hole)), polygons[-1]).append(hole)
-    nested = [[_positions(ring) for ring in polygon] for polygon in reversed(polygons)]
-    return json.dumps({"type": "MultiPolygon", "coordinates": nested}, separators=(",", ":"))
+    return abs(np.angle(rays[1:] * rays[:-1].conj()).sum()) > np.pi
+
+
+def _shells(positions: np.ndarray, offsets: np.ndarray, shapes: np.ndarray, areas: np.ndarray) -> np.ndarray:
+    """For each ring, itself if it is a shell, and otherwise the smallest shell of its shape around it."""
+    by_size = np.flatnonzero(areas > 0)[np.lexsort((areas[areas > 0], shapes[areas > 0]))]
+    first, last = (np.searchsorted(shapes[by_size], shapes, side) for side in ("left", "right"))
+    if (first == last).any():
+        raise OpenOutlineError("an outline has a hole but no shell")
+    shells = np.where(areas > 0, np.arange(len(areas)), by_size[last - 1])
+    sides = np.stack([positions.real, positions.imag, -positions.real, -positions.imag], axis=1)
+    boxes, rings = np.maximum.reduceat(sides, offsets[:-1]), np.split(positions, offsets[1:-1])
+    for hole in np.flatnonzero((areas < 0) & (last - first > 1)):
+        lesser = by_size[first[hole] : last[hole] - 1]
+        around = lesser[(boxes[lesser] >= boxes[hole]).all(axis=1)]
+        shells[hole] = next((shell for shell in around if _encloses(rings[shell], rings[hole])), shells[hole])
+    return shells
+
+
+def _lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, lengths)), pa.int32()), values)
+
+
+def trace_polygons(outlines: pa.Array) -> pa.Array:
+    """Nested polygons from flat lists of x1, y1, x2, y2 whose edges have the inside on their left."""
+    starts, ends = outlines.flatten().to_numpy().view(complex).reshape(-1, 2).T
+    shapes = np.repeat(np.arange(len(outlines)), outlines.value_lengths().to_numpy() // 4)
+    (leaves, reaches), headings = _corners(shapes, starts, ends), ends - starts
+
+    # Turning left keeps polygons that only touch apart. Turning right within each then parts the holes that touch.
+    ring_of, _ = _rings(_successors(leaves, reaches, headings, turn_left=True))
+    own_corners = np.split(_numbered(np.append(leaves, reaches), np.tile(ring_of, 2)), 2)
+    successors = _successors(*own_corners, headings, turn_left=False)
+    ring_of, steps = _rings(successors)
+    local = starts - starts[ring_of]
+    areas = np.bincount(ring_of, (local.conj() * local[successors]).imag, len(starts))
+
+    # Only the positions at which a ring turns are kept, and the first is repeated at its end.
+    turning = successors[(headings.conj() * headings[successors]).imag != 0]
+    is_ring = (areas != 0) & (np.bincount(ring_of[turning], minlength=len(starts)) >= 3)
+    turning = turning[is_ring[ring_of[turning]]]
+    turning = turning[np.lexsort((-steps[turning], ring_of[turning]))]
+    rings, firsts, sizes = np.unique(ring_of[turning], return_index=True, return_counts=True)
+    positions = starts[np.insert(turning, firsts + sizes, turning[firsts])]
+
+    shells = _shells(positions, np.cumsum(np.append(0, sizes + 1)), shapes[rings], areas[rings])
+    as_rings = _lists(_lists(pa.array(positions.view(float)), np.full(len(positions), 2)), sizes + 1)
+    polygons, ring_counts = np.unique(shells, return_counts=True)
+    as_polygons = _lists(as_rings.take(np.lexsort((-areas[rings], shells))), ring_counts)
+    return _lists(as_polygons, np.bincount(shapes[rings[polygons]], minlength=len(outlines)))
 
 
 def gather_outlines(edges: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per group of directed edges (x1, y1, x2, y2), with the aggregates and a GeoJSON `outline`."""
     coordinates = F.flatten(F.sort_array(F.collect_list(F.array("x1", "y1", "x2", "y2"))))
     gathered = spread(edges, *keys).groupBy(*keys).agg(*aggregates, coordinates.alias("outline"))
-    return gathered.withColumn("outline", F.udf(multipolygon_text, "string", useArrow=True)("outline"))
+    return gathered.withColumn("outline", as_geojson("MultiPolygon", F.arrow_udf(trace_polygons, POLYGONS)("outline")))

@@ -3,25 +3,55 @@
 Edges are paired only within small grid cells and cut wherever they meet. A piece belongs to the union's outline
 if the ground on exactly one of its sides is covered, which a point-in-polygon join decides. No task ever holds a
 whole layer.
+
+Two things keep a crowded cell from pairing everything with everything. Its polygons are first dissolved in small
+lots, then lots of lots, so that each step sees only the edges that are still exposed. And a cell that has many
+edges even so is split into smaller ones.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthgrid.functions.sphere import POINT
+from hearthgrid.operators.components import with_component_totals
 from hearthgrid.operators.containment import ZoneIndex
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
-from hearthgrid.operators.polygons import Edge, cells_between, edge_rows, in_strips
-from hearthgrid.scratch import materialize, side_by_side
+from hearthgrid.operators.polygons import MARGIN, Edge, bounds_in_strip, edge_rows, grid_cell, in_cells
+from hearthgrid.scratch import materialize, side_by_side, stage
 
 CELLS_PER_DEGREE = 512
 # Edges closer than this (two micrometres, in degrees) are one line when outlines are merged.
 TOLERANCE = 2e-11
+# A cell is crowded beyond this many edges. It is then split so that a line across it has a quarter as many per part.
+CROWDED_EDGES = 128
+# So many polygons of a crowded cell are dissolved together at a time.
+LOT_SIZE = 16
+# A piece is probed at this share of its length, which is unlikely to be level with any corner.
+PROBED_SHARE = 0.4321
 
 _OWNED = ["layer", "owner"]
 _CELL = ["layer", "strip", "grid_column"]
 
 
+def _edge(struct: Column | str) -> Edge:
+    return Edge.of_struct(F.col(struct) if isinstance(struct, str) else struct)
+
+
+def _uncut(struct: str) -> Column:
+    """The edge of a given polygon that an edge is, or is a piece of."""
+    return F.coalesce(f"{struct}.uncut", F.struct(*(f"{struct}.{name}" for name in Edge._fields)))
+
+
+def _sides(a: Edge, b: Edge) -> dict[str, Column]:
+    """On which side of the other edge each end lies."""
+    ends_of_b = {"b_start": a.side(b.x1, b.y1), "b_end": a.side(b.x2, b.y2)}
+    return ends_of_b | {"a_start": b.side(a.x1, a.y1), "a_end": b.side(a.x2, a.y2)}
+
+
 def _boxes_meet(a: Edge, b: Edge, gap: float) -> Column:
     return (a.y1 <= b.y2 + gap) & (b.y1 <= a.y2 + gap) & (a.west() <= b.east() + gap) & (b.west() <= a.east() + gap)
 
@@ -38,6 +68,171 @@ def _crossing(edge: Edge, start_side: Column, end_side: Column) -> tuple[Column,
     return edge.x1 + share * (edge.x2 - edge.x1), edge.y1 + share * (edge.y2 - edge.y1)
 
 
+class _Cells:
+    """Edges filed under the grid cells that they touch, with a measure of the most crowded cell."""
+
+    def __init__(self, edges: DataFrame):
+        packed = F.struct(*Edge._fields, "owner", "uncut").alias("b")
+        self._filed = stage(in_cells(edges, CELLS_PER_DEGREE).select(*_CELL, "polygon_id", packed))
+        split = F.pow(2, F.ceil(F.log2(4 * F.count("*") / CROWDED_EDGES))).cast("bigint").alias("split")
+        sizes = self._filed.rows.groupBy(*_CELL).agg(split, F.count_distinct("polygon_id").alias("polygons"))
+        self._crowds = stage(sizes.where(F.col("split") > 4), split=F.max("split"), polygons=F.max("polygons"))
+        self.finest_split: int = self._crowds.metrics["split"] or 1
+        self.most_polygons: int = self._crowds.metrics["polygons"] or 0
+
+    def crowding_polygons(self) -> DataFrame:
+        """The ids of the polygons that are in a crowded cell with more than a lot of others."""
+        in_crowds = Lookup.staged(self._crowds).join(self._filed.rows.drop("b"), _CELL)
+        return in_crowds.where(F.col("polygons") > LOT_SIZE).select("polygon_id").distinct()
+
+    def pairs(self) -> DataFrame:
+        """The `layer` and edges `a` and `b` whose boxes meet, each edge with itself too."""
+        cells = stage(self._split()) if self._crowds.count else self._filed
+        edges = Lookup(cells.rows.drop("polygon_id"), Lookup.staged(cells).is_small)
+        pairs = edges.join(edges.rows.withColumnRenamed("b", "a"), edges.rows.drop("b").columns)
+        return pairs.where(_boxes_meet(_edge("a"), _edge("b"), TOLERANCE)).select("layer", "a", "b")
+
+    def _split(self) -> DataFrame:
+        split = F.col("split")
+
+        def parts_of(cell: str, low: Column, high: Column) -> Column:
+            first, last = F.col(cell) * split, (F.col(cell) + 1) * split - 1
+            ends = (F.least(F.greatest(grid_cell(end, CELLS_PER_DEGREE * split), first), last) for end in (low, high))
+            return F.explode(F.sequence(*ends))
+
+        return (
+            Lookup.staged(self._crowds)
+            .join(self._filed.rows, _CELL, "left")
+            .select(*_CELL, F.coalesce(split, F.lit(1)).alias("split"), "b", "b.*")
+            .withColumn("per_degree", CELLS_PER_DEGREE * split)
+            .withColumn("strip", parts_of("strip", F.col("y1") - MARGIN, F.col("y2") + MARGIN))
+            .withColumn("grid_column", parts_of("grid_column", *bounds_in_strip("per_degree").values()))
+            .select(*_CELL, "split", "b")
+        )
+
+
+def _index(edges: DataFrame, split: int = 1) -> ZoneIndex:
+    return ZoneIndex(edges, ["owner"], CELLS_PER_DEGREE * split, columns_per_degree=64, by=["layer"])
+
+
+def _locate(indexes: Sequence[ZoneIndex], points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return reduce(DataFrame.union, [index.locate(points, keys, only_on_globe=False) for index in indexes])
+
+
+def _touching(pairs: DataFrame, indexes: Sequence[ZoneIndex], corners: DataFrame) -> DataFrame:
+    """Links a, b between owners whose edges meet, or of which one has a corner within the other.
+
+    Cutting rounds an edge's ends, so whether two meet is decided on the edges as they were given.
+    """
+    a, b = _edge(_uncut("a")), _edge(_uncut("b"))
+    b_start, b_end, a_start, a_end = map(F.signum, _sides(a, b).values())
+    meet = _boxes_meet(a, b, 0) & (b_start * b_end <= 0) & (a_start * a_end <= 0)
+    at_edges = pairs.where((F.col("a.owner") < F.col("b.owner")) & meet).select("a.owner", "b.owner")
+    nested = _locate(indexes, corners.withColumnRenamed("owner", "inner"), ["layer", "inner"])
+    return at_edges.union(nested.select("inner", "owner")).toDF("a", "b").where(F.col("a") != F.col("b"))
+
+
+def _stops(pairs: DataFrame) -> DataFrame:
+    """The points x, y at which edge `a` is cut, and how far `along` it they lie.
+
+    Where edges run together the least one stands for all: `shadow` goes up by one where a lesser edge joins
+    `a`, and down where it leaves.
+    """
+    a, b = _edge("a"), _edge("b")
+    a_start, a_end, b_start, b_end = map(F.col, ["a_start", "a_end", "b_start", "b_end"])
+    near_a, near_b = TOLERANCE * a.length(), TOLERANCE * b.length()
+    pairs = pairs.withColumns(_sides(a, b)).withColumns(
+        {
+            "starts_on_a": F.abs(b_start) <= near_a,
+            "ends_on_a": F.abs(b_end) <= near_a,
+            "lies_on_b": F.greatest(F.abs(a_start), F.abs(a_end)) <= near_b,
+            "clear_of_b": F.least(F.abs(a_start), F.abs(a_end)) > near_b,
+            "from_along": _along(a, b.x1, b.y1),
+            "to_along": _along(a, b.x2, b.y2),
+        }
+    )
+
+    starts_on_a, ends_on_a, b_is_lesser = F.col("starts_on_a"), F.col("ends_on_a"), F.col("b") < F.col("a")
+    run_together = (starts_on_a & ends_on_a) | F.col("lies_on_b")
+    joins = F.when(b_is_lesser & run_together, F.signum(F.col("to_along") - F.col("from_along"))).otherwise(0.0)
+    crosses = (b_start * b_end < 0) & (a_start * a_end < 0) & F.col("clear_of_b") & ~starts_on_a & ~ends_on_a
+    # Both edges of a crossing take its position from the lesser one, so that their pieces join exactly.
+    on_b_and_a = zip(_crossing(b, b_start, b_end), _crossing(a, a_start, a_end))
+    x, y = (F.when(b_is_lesser, on_b).otherwise(on_a) for on_b, on_a in on_b_and_a)
+    pairs = pairs.withColumns({"joins": joins, "crosses": crosses, "crossing_x": x, "crossing_y": y})
+
+    joins, x, y = F.col("joins"), F.col("crossing_x"), F.col("crossing_y")
+    at_start = [starts_on_a | (joins != 0), "from_along", b.x1, b.y1, joins]
+    at_end = [ends_on_a | (joins != 0), "to_along", b.x2, b.y2, -joins]
+    at_crossing = ["crosses", _along(a, x, y), x, y, F.lit(0.0)]
+    stops = F.stack(F.lit(3), *at_start, *at_end, *at_crossing).alias("is_stop", "along", "x", "y", "shadow")
+    matters = F.col("is_stop") & ((F.col("shadow") != 0) | F.col("along").between(0, 1))
+    return pairs.select("layer", "a", stops).where(matters)
+
+
+def _pieces(pairs: DataFrame) -> DataFrame:
+    """Edges cut at all their stops, so that no two pieces cross or run together."""
+    onwards = Window.partitionBy("layer", "a").orderBy("along", "x", "y")
+    steps = spread(_stops(pairs), "layer", "a").select(
+        "layer",
+        "a.owner",
+        _uncut("a").alias("uncut"),
+        "along",
+        F.col("x").alias("x1"),
+        F.col("y").alias("y1"),
+        F.lead("x").over(onwards).alias("x2"),
+        F.lead("y").over(onwards).alias("y2"),
+        F.sum("shadow").over(onwards).alias("shadows"),
+    )
+    is_own = (F.col("along") >= 0) & (F.col("along") < 1) & (F.col("shadows") == 0)
+    return steps.where(is_own & (Edge.of_row().length() > TOLERANCE)).select(*_OWNED, *Edge._fields, "uncut")
+
+
+def _exposed(pairs: DataFrame, indexes: Sequence[ZoneIndex], with_bare: bool = False) -> DataFrame:
+    """The pieces that have covered ground on one `hand` only: 1 for left and -1 for right.
+
+    `with_bare` adds those with none on either, such as spikes, whose hand is 0.
+    """
+    pieces = materialize(_pieces(pairs).withColumnRenamed("owner", "own_owner").drop(*[] if with_bare else ["uncut"]))
+    piece, hand = Edge.of_row(), F.col("hand")
+    offset = hand * TOLERANCE / piece.length()
+    beside = {
+        "longitude": piece.x1 + (piece.x2 - piece.x1) * PROBED_SHARE - (piece.y2 - piece.y1) * offset,
+        "latitude": piece.y1 + (piece.y2 - piece.y1) * PROBED_SHARE + (piece.x2 - piece.x1) * offset,
+    }
+    probes = pieces.withColumn("hand", F.explode(F.lit([1, -1]))).withColumns(beside)
+    covered = _locate(indexes, probes, [*pieces.columns, "hand"]).drop("owner")
+    if with_bare:
+        covered = covered.unionByName(pieces.withColumn("hand", F.lit(0)))
+    hands = covered.groupBy(*pieces.columns).agg(F.min(hand).alias("least"), F.max(hand).alias("most"))
+    exposed = hands.where(F.col("most") - F.col("least") < 2).withColumnRenamed("own_owner", "owner")
+    return exposed.withColumn("hand", F.signum(F.col("least") + F.col("most")).cast("bigint")).drop("least", "most")
+
+
+def _dissolve_lots(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge the polygons that touch within each `lot`: the merged polygons' edges, and links between their owners."""
+
+    def laid_out(layer: Column, rows: DataFrame) -> tuple[DataFrame, list[ZoneIndex]]:
+        relabelled = rows.withColumns({"layer": layer, "owner": F.col("polygon_id")})
+        cells = _Cells(relabelled)
+        pairs, index = side_by_side(rows.sparkSession, cells.pairs, lambda: _index(relabelled, cells.finest_split))
+        return pairs, [index]
+
+    edges, lot = materialize(edges), F.xxhash64("layer", "lot")
+    corner = F.min(F.coalesce("uncut", F.struct(*Edge._fields))).alias("corner")
+    parts = edges.groupBy("polygon_id", "lot", *_OWNED).agg(corner)
+    corners = parts.select(lot, "polygon_id", "corner.x1", "corner.y1").toDF(*_OWNED, *POINT)
+    least = [F.min("polygon_id").alias("merged_id"), F.min("owner").alias("least_owner")]
+    merged = with_component_totals(parts, "polygon_id", _touching(*laid_out(lot, edges), corners), *least)
+
+    members = edges.join(merged.select("polygon_id", "merged_id"), "polygon_id")
+    exposed = _exposed(*laid_out(F.col("merged_id"), members), with_bare=True)
+    outlines = exposed.drop("layer").withColumnRenamed("owner", "polygon_id").join(merged, "polygon_id")
+    renamed = {"owner": F.col("least_owner"), "polygon_id": F.col("merged_id"), "token": F.abs("hand")}
+    northwards = dict(zip(Edge._fields, Edge.of_row().pointing_north()))
+    return outlines.withColumns(renamed | northwards).select(*edges.columns), merged.select("owner", "least_owner")
+
+
 class Overlay:
     """Stored polygons (layer, owner, rings) laid over each other. Layers never mix.
 
@@ -45,107 +240,38 @@ class Overlay:
     """
 
     def __init__(self, polygons: DataFrame):
-        self._polygons = polygons
-        self._a, self._b = Edge.of_struct(F.col("a")), Edge.of_struct(F.col("b"))
-        self._index, self._neighbours = side_by_side(
-            polygons.sparkSession,
-            lambda: ZoneIndex(polygons, _OWNED, strips_per_degree=CELLS_PER_DEGREE, columns_per_degree=64),
-            self._pair_edges,
-        )
+        uncut = F.lit(None).cast(f"struct<{', '.join(f'{name}: double' for name in Edge._fields)}>")
+        edges, corner = edge_rows(polygons, _OWNED).withColumn("uncut", uncut), F.col("rings")[0][0]
+        self._corners = polygons.select(*_OWNED, corner[0], corner[1]).toDF(*_OWNED, *POINT)
+        self._links: list[DataFrame] = []
+        cells, *self._indexes = side_by_side(polygons.sparkSession, lambda: _Cells(edges), lambda: _index(edges))
+        if cells.most_polygons > LOT_SIZE:
+            cells = self._dissolve_crowds(edges, cells)
+        self._pairs = cells.pairs()
 
     def touching_owners(self) -> DataFrame:
-        """Links a, b between owners that share a point: their edges meet, or one lies within the other."""
-        straddle = (F.signum("b_start") * F.signum("b_end") <= 0) & (F.signum("a_start") * F.signum("a_end") <= 0)
-        meet = _boxes_meet(self._a, self._b, 0) & straddle
-        at_edges = self._neighbours.where((F.col("a.owner") < F.col("b.owner")) & meet).select("a.owner", "b.owner")
-
-        corner = F.col("rings")[0][0]
-        corners = self._polygons.select(*_OWNED, corner[0], corner[1])
-        corners = corners.toDF("own_layer", "inner", "longitude", "latitude")
-        nested = self._index.locate(corners, ["own_layer", "inner"]).where(F.col("layer") == F.col("own_layer"))
-        links = at_edges.union(nested.select("inner", "owner")).toDF("a", "b")
-        return links.where(F.col("a") != F.col("b"))
+        """Links a, b that connect the owners which share a point: their edges meet, or one lies within the other."""
+        return reduce(DataFrame.union, self._links, _touching(self._pairs, self._indexes, self._corners))
 
     def outline_edges(self) -> DataFrame:
-        """The edges of each layer's union with the covered ground on their left: layer, owner, x1 to y2."""
-        pieces = materialize(self._pieces().withColumnsRenamed({"layer": "own_layer", "owner": "own_owner"}))
-        piece, hand = Edge.of_row(), F.col("hand")
-        offset = hand * TOLERANCE / piece.length()
-        beside_middle = {
-            "longitude": (piece.x1 + piece.x2) / 2 - (piece.y2 - piece.y1) * offset,
-            "latitude": (piece.y1 + piece.y2) / 2 + (piece.x2 - piece.x1) * offset,
-        }
-        probes = pieces.withColumn("hand", F.explode(F.lit([1, -1]))).withColumns(beside_middle)
-        covered = self._index.locate(probes, [*pieces.columns, "hand"]).where(F.col("layer") == F.col("own_layer"))
-
-        one_sided = covered.groupBy(*pieces.columns).agg((F.min(hand) + F.max(hand)).alias("hand")).where(hand != 0)
-        return one_sided.select("own_layer", "own_owner", *piece.reversed_unless(hand > 0)).toDF(*_OWNED, *Edge._fields)
-
-    def _pair_edges(self) -> DataFrame:
-        """Edges a and b whose boxes meet, each edge with itself too, and the side that each end lies on."""
-        strips = in_strips(edge_rows(self._polygons, _OWNED), CELLS_PER_DEGREE)
-        cells = strips.withColumn("grid_column", cells_between(F.col("west"), F.col("east"), CELLS_PER_DEGREE))
-        edges = Lookup.of(cells.select(*_CELL, F.struct(*Edge._fields, "owner").alias("b")))
-
-        a, b = self._a, self._b
-        sides = {
-            "b_start": a.side(b.x1, b.y1),
-            "b_end": a.side(b.x2, b.y2),
-            "a_start": b.side(a.x1, a.y1),
-            "a_end": b.side(a.x2, a.y2),
-        }
-        pairs = edges.join(edges.rows.withColumnRenamed("b", "a"), _CELL)
-        return pairs.where(_boxes_meet(a, b, TOLERANCE)).withColumns(sides)
+        """The edges of each layer's union with the covered ground on their left: layer, owner, x1 to y2.
 
-    def _stops(self) -> DataFrame:
-        """The points x, y at which edge `a` is cut, and how far `along` it they lie.
-
-        Where edges run together the least one stands for all: `shadow` goes up by one where a lesser edge joins
-        `a`, and down where it leaves.
+        The owner is that of the edge, or another that is connected to it.
         """
-        a, b = self._a, self._b
-        a_start, a_end, b_start, b_end = map(F.col, ["a_start", "a_end", "b_start", "b_end"])
-        near_a, near_b = TOLERANCE * a.length(), TOLERANCE * b.length()
-        pairs = self._neighbours.withColumns(
-            {
-                "starts_on_a": F.abs(b_start) <= near_a,
-                "ends_on_a": F.abs(b_end) <= near_a,
-                "lies_on_b": F.greatest(F.abs(a_start), F.abs(a_end)) <= near_b,
-                "clear_of_b": F.least(F.abs(a_start), F.abs(a_end)) > near_b,
-                "from_along": _along(a, b.x1, b.y1),
-                "to_along": _along(a, b.x2, b.y2),
-            }
-        )
+        return _exposed(self._pairs, self._indexes).select(*_OWNED, *Edge.of_row().reversed_unless(F.col("hand") > 0))
 
-        starts_on_a, ends_on_a, b_is_lesser = F.col("starts_on_a"), F.col("ends_on_a"), F.col("b") < F.col("a")
-        run_together = (starts_on_a & ends_on_a) | F.col("lies_on_b")
-        joins = F.when(b_is_lesser & run_together, F.signum(F.col("to_along") - F.col("from_along"))).otherwise(0.0)
-        crosses = (b_start * b_end < 0) & (a_start * a_end < 0) & F.col("clear_of_b") & ~starts_on_a & ~ends_on_a
-        # Both edges of a crossing take its position from the lesser one, so that their pieces join exactly.
-        on_b_and_a = zip(_crossing(b, b_start, b_end), _crossing(a, a_start, a_end))
-        x, y = (F.when(b_is_lesser, on_b).otherwise(on_a) for on_b, on_a in on_b_and_a)
-        pairs = pairs.withColumns({"joins": joins, "crosses": crosses, "crossing_x": x, "crossing_y": y})
-
-        joins, x, y = F.col("joins"), F.col("crossing_x"), F.col("crossing_y")
-        at_start = [starts_on_a | (joins != 0), "from_along", b.x1, b.y1, joins]
-        at_end = [ends_on_a | (joins != 0), "to_along", b.x2, b.y2, -joins]
-        at_crossing = ["crosses", _along(a, x, y), x, y, F.lit(0.0)]
-        stops = F.stack(F.lit(3), *at_start, *at_end, *at_crossing).alias("is_stop", "along", "x", "y", "shadow")
-        matters = F.col("is_stop") & ((F.col("shadow") != 0) | F.col("along").between(0, 1))
-        return pairs.select("layer", "a", stops).where(matters)
-
-    def _pieces(self) -> DataFrame:
-        """Edges cut at all their stops, so that no two pieces cross or run together."""
-        onwards = Window.partitionBy("layer", "a").orderBy("along", "x", "y")
-        steps = spread(self._stops(), "layer", "a").select(
-            "layer",
-            "a.owner",
-            "along",
-            F.col("x").alias("x1"),
-            F.col("y").alias("y1"),
-            F.lead("x").over(onwards).alias("x2"),
-            F.lead("y").over(onwards).alias("y2"),
-            F.sum("shadow").over(onwards).alias("shadows"),
-        )
-        is_own = (F.col("along") >= 0) & (F.col("along") < 1) & (F.col("shadows") == 0)
-        return steps.where(is_own & (Edge.of_row().length() > TOLERANCE)).select(*_OWNED, *Edge._fields)
+    def _dissolve_crowds(self, edges: DataFrame, cells: _Cells) -> _Cells:
+        """Replace the polygons of crowded cells by the outlines of at most LOT_SIZE lots of them."""
+        crowding, lots = Lookup.of(cells.crowding_polygons()), LOT_SIZE
+        calm, crowd = (crowding.join_even(edges, ["polygon_id"], how) for how in ("left_anti", "left_semi"))
+        while lots * LOT_SIZE < cells.most_polygons:
+            lots *= LOT_SIZE
+        crowd = crowd.withColumn("lot", F.col("polygon_id"))
+        while lots > 1:
+            crowd, links = _dissolve_lots(crowd.withColumn("lot", F.pmod("lot", F.lit(lots))))
+            self._links.append(links)
+            lots //= LOT_SIZE
+        crowd = materialize(crowd.drop("lot"))
+        cells = _Cells(calm.unionByName(crowd))
+        self._indexes = side_by_side(calm.sparkSession, lambda: _index(calm), lambda: _index(crowd, cells.finest_split))
+        return cells

@@ -6,7 +6,7 @@ everything is exact; the only error comes from taking a slab's middle for the wh
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.operators.partitioning import spread
@@ -16,13 +16,8 @@ from hearthgrid.operators.polygons import SHELL, Edge, cells_between, edge_rows
 FLAT_SLOPE = 4
 # A chord no longer than this, in degrees, is floating-point error between two edges that run together.
 NO_WIDTH = 1e-12
-
-
-def even_chords(polygons: DataFrame, zone: Sequence[str], lines_per_degree: int) -> DataFrame:
-    """The chords of each polygon on evenly spaced lines."""
-    lines = edge_rows(polygons, zone).withColumn("line", cells_between(F.col("y1"), F.col("y2"), lines_per_degree))
-    slabs = {"y": (F.col("line") + 0.5) / lines_per_degree, "height": F.lit(1 / lines_per_degree)}
-    return _chords(lines.withColumns(slabs), zone)
+# A flat edge shorter than this, in degrees, misplaces too little ground to be worth a line across a whole map.
+LONG_RUN = 0.005
 
 
 def fitted_chords(polygons: DataFrame, zone: Sequence[str], shared: Sequence[str], per_degree: int) -> DataFrame:
@@ -40,26 +35,72 @@ def fitted_chords(polygons: DataFrame, zone: Sequence[str], shared: Sequence[str
     cuts = F.sort_array(F.concat(F.array(strip / per_degree, (strip + 1) / per_degree), *inner_cuts))
 
     south, north = F.col("south"), F.col("north")
-    between_cuts = F.inline(F.arrays_zip("cuts", F.slice("cuts", 2, F.size("cuts")))).alias("south", "north")
     slabs = (
         spread(edges, *shared, "strip")
         .withColumn("cuts", cuts)
-        .select(*edges.columns, between_cuts)
+        .select(*edges.columns, _between_cuts())
         .where(south < north)
         .withColumns({"y": (south + north) / 2, "height": north - south})
     )
-    return _chords(slabs, [*zone, "strip"])
+    return chords_on_lines(slabs, [*zone, "strip"])
+
+
+def common_lines(edges: DataFrame, per_degree: int) -> DataFrame:
+    """Lines for all of some edges to share: each `strip` of latitude, cut at the ends of long, flat edges.
+
+    A line has its `y`, and the `south`, `north` and `height` of its slab.
+    """
+    edge, strip, south, north = Edge.of_row(), F.col("strip"), F.col("south"), F.col("north")
+    run = F.abs(edge.x2 - edge.x1)
+    is_cut = (run > LONG_RUN) & (run > FLAT_SLOPE * (edge.y2 - edge.y1))
+    inner = [F.collect_set(F.when(is_cut & (F.floor(y * per_degree) == strip), y)) for y in (edge.y1, edge.y2)]
+    cuts = F.sort_array(F.concat(F.array(strip / per_degree, (strip + 1) / per_degree), *inner)).alias("cuts")
+    strips = edges.withColumn("strip", cells_between(edge.y1, edge.y2, per_degree)).groupBy("strip").agg(cuts)
+    slabs = strips.select("strip", _between_cuts()).where(south < north)
+    return slabs.withColumns({"y": (south + north) / 2, "height": north - south})
+
+
+def _between_cuts() -> Column:
+    return F.inline(F.arrays_zip("cuts", F.slice("cuts", 2, F.size("cuts")))).alias("south", "north")
 
 
-def _chords(lines: DataFrame, zone: Sequence[str]) -> DataFrame:
+def chords_on_lines(lines: DataFrame, zone: Sequence[str]) -> DataFrame:
+    """The chords of each polygon, from rows that pair its edges with the lines that they may cross."""
     edge, y = Edge.of_row(), F.col("y")
     crossings = lines.where(edge.crosses(y)).withColumn("west", edge.x_at(y))
     eastwards = Window.partitionBy(*zone, "polygon_id", "y").orderBy("west")
     spans = crossings.withColumns({"east": F.lead("west").over(eastwards), "rings": F.bit_xor("token").over(eastwards)})
-    inside = spans.where((F.col("rings") == SHELL) & (F.col("east") - F.col("west") > NO_WIDTH))
+    on_globe = spans.where(F.abs(y) < 90).withColumns({"west": _within_180("west"), "east": _within_180("east")})
+    inside = on_globe.where((F.col("rings") == SHELL) & (F.col("east") - F.col("west") > NO_WIDTH))
     return inside.select(*zone, "y", "height", "west", "east")
 
 
+def _within_180(longitude: str) -> Column:
+    return F.greatest(F.least(longitude, F.lit(180.0)), F.lit(-180.0))
+
+
+def merged_chords(chords: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the chords of each group and line that touch or overlap."""
+    eastwards = Window.partitionBy(*keys, "y").orderBy("west")
+    after_gap = F.col("west") > F.max("east").over(eastwards.rowsBetween(Window.unboundedPreceding, -1)) + NO_WIDTH
+    runs = chords.withColumn("after_gap", after_gap).withColumn("run", F.count_if("after_gap").over(eastwards))
+    return runs.groupBy(*keys, "y", "run").agg(F.min("west").alias("west"), F.max("east").alias("east")).drop("run")
+
+
+def stepped_outline(chords: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Directed edges x1 to y2 around the slabs, from `south` to `north`, of chords that do not overlap."""
+    turn = F.col("turn")
+    ends = chords.select(*keys, "south", "north", F.expr("stack(2, west, 1, east, -1) AS (x, turn)"))
+    sides = ends.groupBy(*keys, "south", "north", "x").agg(F.sum(turn).alias("turn")).where(turn != 0)
+    upright = sides.select(*keys, *Edge(*map(F.col, ("x", "north", "x", "south"))).reversed_unless(turn > 0))
+
+    corners = sides.select(*keys, "x", F.expr("stack(2, south, turn, north, -turn) AS (y, turn)"))
+    eastwards = Window.partitionBy(*keys, "y").orderBy("x")
+    steps = corners.withColumns({"above": F.sum(turn).over(eastwards), "next_x": F.lead("x").over(eastwards)})
+    level = Edge(*map(F.col, ("x", "y", "next_x", "y"))).reversed_unless(F.col("above") > 0)
+    return upright.union(steps.where((F.col("above") != 0) & (F.col("x") < F.col("next_x"))).select(*keys, *level))
+
+
 def without_overlaps(chords: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Trim the chords of each group and line so that no ground is counted twice."""
     earlier = Window.partitionBy(*keys, "y").orderBy("west").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,8 +1,11 @@
-"""Thinning out polygon rings within a fixed error (Douglas and Peucker, 1973, with a clean-up pass)."""
+"""Thinning out polygon rings within a fixed error (Douglas and Peucker, 1973, with a clean-up pass).
 
-import heapq
+All rings of an Arrow batch lie end to end in one flat array of positions, and each step works on all of them.
+"""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,43 +14,59 @@ from hearthgrid.functions.geojson import POLYGONS
 LEAST_POSITIONS = 4
 
 
-def _farthest(points: np.ndarray, first: int, last: int) -> tuple[float, int]:
-    """The greatest distance of a position between two others from the edge that joins them, and its index."""
-    edge, offsets = points[last] - points[first], points[first + 1 : last] - points[first]
-    distances = np.abs(offsets - np.clip((offsets / edge).real, 0, 1) * edge if edge else offsets)
-    worst = int(distances.argmax())
-    return distances[worst], first + 1 + worst
-
-
-def kept_positions(ring: list[list[float]], tolerance: float) -> list[int]:
-    """The indexes to keep of a closed ring: both ends, and at least four in all."""
-    points = np.array([complex(*position[:2]) for position in ring])
-    kept, spans = [0, len(ring) - 1], []
-
-    def consider(first: int, last: int) -> None:
-        if last - first > 1:
-            error, index = _farthest(points, first, last)
-            heapq.heappush(spans, (-error, first, index, last))
-
-    consider(*kept)
-    while spans and (-spans[0][0] > tolerance or len(kept) < LEAST_POSITIONS):
-        _, first, index, last = heapq.heappop(spans)
-        kept.append(index)
-        consider(first, index)
-        consider(index, last)
-
-    # A position that was kept early can be made needless by those kept later.
-    kept.sort()
-    for place in range(len(kept) - 2, 0, -1):
-        if len(kept) > LEAST_POSITIONS and _farthest(points, kept[place - 1], kept[place + 1])[0] <= tolerance:
-            del kept[place]
+def _strays(points: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position's distance from the edge between the kept positions around it, and the number of that edge."""
+    anchors, edge_of = np.flatnonzero(kept), np.cumsum(kept) - 1
+    edges, offsets = np.diff(points[anchors], append=0)[edge_of], points - points[anchors][edge_of]
+    along = np.divide(offsets, edges, out=np.zeros_like(offsets), where=edges != 0).real
+    return np.abs(offsets - np.clip(along, 0, 1) * edges), edge_of
+
+
+def _first_of_each(chosen: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    indexes = np.flatnonzero(chosen)
+    return indexes[np.diff(groups[indexes], prepend=-1) != 0]
+
+
+def kept_positions(points: np.ndarray, lengths: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which positions to keep of closed rings with some lengths: the ends of each, and at least four in all."""
+    ring_of, firsts = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths) - lengths
+    is_end = np.zeros(len(points), bool)
+    is_end[firsts] = is_end[firsts + lengths - 1] = True
+    kept = is_end.copy()
+    while True:
+        strays, edge_of = _strays(points, kept)
+        strays[kept] = -1
+        too_far = (strays > tolerance) & (strays == np.maximum.reduceat(strays, np.flatnonzero(kept))[edge_of])
+        too_few = np.bincount(ring_of, kept | too_far)[ring_of] < LEAST_POSITIONS
+        needed = too_few & (strays == np.maximum.reduceat(strays, firsts)[ring_of])
+        if not (too_far | needed).any():
+            break
+        kept[_first_of_each(too_far, edge_of)] = kept[_first_of_each(needed, ring_of)] = True
+
+    # A position that was kept early can be made needless by those kept later. Neighbours are tried in turn.
+    for tried in np.flatnonzero(kept & ~is_end)[::2], np.flatnonzero(kept & ~is_end)[1::2]:
+        spare = np.bincount(ring_of, kept) - LEAST_POSITIONS
+        kept[tried] = False
+        strays, edge_of = _strays(points, kept)
+        needless = tried[np.maximum.reduceat(strays, np.flatnonzero(kept))[edge_of[tried]] <= tolerance]
+        place_in_ring = np.arange(len(needless)) - np.searchsorted(ring_of[needless], ring_of[needless])
+        kept[tried] = True
+        kept[needless[place_in_ring < spare[ring_of[needless]]]] = False
     return kept
 
 
 def simplified(polygons: str, tolerance: float) -> Column:
     """The same polygons and rings, with every dropped position within `tolerance` degrees of its new edge."""
 
-    def thin_out(shape: list) -> list:
-        return [[[ring[index] for index in kept_positions(ring, tolerance)] for ring in rings] for rings in shape]
+    @F.arrow_udf(POLYGONS)
+    def thin_out(shapes: pa.Array) -> pa.Array:
+        parts = shapes.flatten()
+        positions, lengths = parts.flatten().flatten(), parts.flatten().value_lengths().to_numpy()
+        longitudes, latitudes = (pc.list_element(positions, axis).to_numpy() for axis in (0, 1))
+        kept = kept_positions(longitudes + 1j * latitudes, lengths, tolerance)
+        nested, ring_ends = positions.filter(kept), np.cumsum(kept)[np.cumsum(lengths) - 1]
+        for ends in ring_ends, np.cumsum(parts.value_lengths()), np.cumsum(shapes.value_lengths()):
+            nested = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), nested)
+        return nested
 
-    return F.udf(thin_out, POLYGONS, useArrow=True)(polygons)
+    return thin_out(polygons)

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from hearthgrid.functions.geojson import as_geojson, geometry_type, usable_polygons
 from hearthgrid.operators.components import with_component_totals
+from hearthgrid.operators.coverage import covered_shares
 from hearthgrid.operators.joins import Lookup
-from hearthgrid.operators.outlines import gather_outlines, multipolygon_text
+from hearthgrid.operators.outlines import NO_POLYGONS, gather_outlines
 from hearthgrid.operators.overlay import Overlay
 from hearthgrid.operators.partitioning import on_all_cores
-from hearthgrid.operators.polygons import Edge, cells_between, parse_shapes
-from hearthgrid.operators.scanlines import even_chords, without_overlaps
+from hearthgrid.operators.polygons import Edge, parse_shapes
 from hearthgrid.operators.simplify import simplified
 from hearthgrid.plans.surroundings.inputs import flood_polygons
-from hearthgrid.scratch import materialize, side_by_side
+from hearthgrid.scratch import materialize, only_result, scratch_scope, side_by_side
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ class FloodZones:
             F.col("zone_features").alias("features"),
             F.zeroifnull("area").alias("area_sq_deg"),
             F.zeroifnull("length").alias("boundary_deg"),
-            F.coalesce("outline", F.lit(multipolygon_text([]))).alias("outline"),
+            F.coalesce("outline", F.lit(NO_POLYGONS)).alias("outline"),
         )
 
     def _zones_of_owners(self) -> DataFrame:
@@ -77,25 +77,15 @@ class FloodZones:
 
 def dissolve_flood_map(warehouse: Warehouse, features: DataFrame) -> DataFrame:
     """Replace the stored table of merged zone outlines."""
-    return warehouse.replace(FLOOD_OUTLINES, FloodZones(features).outlines())
+    with scratch_scope(warehouse.spark):
+        return warehouse.replace(FLOOD_OUTLINES, FloodZones(features).outlines())
 
 
-def cover_by_cell(polygons: DataFrame, cells_per_degree: int, lines_per_cell: int = 128) -> DataFrame:
-    """The share of each square map cell that each scenario's polygons cover, measured along evenly spaced lines."""
-    cell_x, west, east = F.col("cell_x"), F.col("west"), F.col("east")
-    chords = (
-        even_chords(polygons, ["return_period"], cells_per_degree * lines_per_cell)
-        .withColumn("cell_x", cells_between(west, east, cells_per_degree))
-        .withColumn("west", F.greatest(west, cell_x / cells_per_degree))
-        .withColumn("east", F.least(east, (cell_x + 1) / cells_per_degree))
-    )
-    cell_y = F.floor(F.col("y") * cells_per_degree)
-    share = F.sum((east - west) * F.col("height")) * cells_per_degree**2
-    return (
-        without_overlaps(chords, ["return_period", "cell_x"])
-        .groupBy("return_period", cell_x.cast("int").alias("cell_x"), cell_y.cast("int").alias("cell_y"))
-        .agg(F.least(share, F.lit(1.0)).alias("covered_share"))
-    )
+def cover_by_cell(polygons: DataFrame, cells_per_degree: int) -> DataFrame:
+    """The share of each square map cell that each scenario's polygons cover, from the outline of their union."""
+    layers = polygons.select(F.col("return_period").alias("layer"), F.xxhash64("rings").alias("owner"), "rings")
+    outline = only_result(polygons.sparkSession, lambda: Overlay(materialize(layers)).outline_edges())
+    return covered_shares(outline.withColumnRenamed("layer", "return_period"), ["return_period"], cells_per_degree)
 
 
 def simplify_features(features: DataFrame, tolerance: float) -> DataFrame:
@@ -116,7 +106,7 @@ def flood_connected_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One shared point is enough, but no gap is bridged. An island in another feature's hole is a zone of its own.
     """
-    return FloodZones(read_table(spark, data_dir, "flood_features")).members()
+    return only_result(spark, lambda: FloodZones(read_table(spark, data_dir, "flood_features")).members())
 
 
 def flood_zone_outlines(spark: SparkSession, data_dir: str) -> DataFrame:

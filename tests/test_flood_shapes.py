@@ -4,8 +4,11 @@ import random
 from collections import defaultdict
 from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
 
+from hearthgrid.operators import overlay
+from hearthgrid.operators.outlines import OpenOutlineError, trace_polygons
 from hearthgrid.plans.flood.shapes import flood_cover_by_cell, flood_shape_simplify, flood_zone_outlines
 from hearthgrid.plans.surroundings.band_geometry import commute_overlap_area
 from tests.awkward import BROKEN_SHAPES
@@ -30,8 +33,11 @@ def turned(nested: list, angle: float) -> list:
     return [spot.real, spot.imag]
 
 
-@pytest.mark.parametrize("angle", [0, 0.7])
-def test_outlines_bound_exactly_the_union(spark, tables, angle):
+@pytest.mark.parametrize(("angle", "all_crowded"), [(0, False), (0.7, False), (0.7, True)])
+def test_outlines_bound_exactly_the_union(spark, tables, monkeypatch, angle, all_crowded):
+    if all_crowded:
+        monkeypatch.setattr(overlay, "CROWDED_EDGES", 3)
+        monkeypatch.setattr(overlay, "LOT_SIZE", 2)
     cases = [placed(turned(case, angle), 0.0013, -114.07, 51.03) for case in lattice_cases(60)]
     zones = defaultdict(list)
     for zone in flood_zone_outlines(spark, tables(flood_features=as_scenarios(cases))).collect():
@@ -69,7 +75,49 @@ def test_outlines_have_the_right_polygons_and_holes(spark, tables, either_join):
     assert found == list(rings_per_polygon.values())
 
 
-def test_cover_is_close_to_the_true_share(spark, tables):
+def test_an_outline_may_have_rounding_gaps_but_no_wider_ones():
+    def triangle(gap: float) -> pa.Array:
+        return pa.array([[0, 0, 1, 0, 1, 0, 0, 1 + gap, 0, 1, 0, 0]])
+
+    (((ring,),),) = trace_polygons(triangle(1e-12)).to_pylist()
+    assert sorted(ring[1:]) == [[0, 0], [0, 1], [1, 0]] and ring[0] == ring[-1]
+    with pytest.raises(OpenOutlineError, match="breaks off"):
+        trace_polygons(triangle(1e-8))
+
+
+def test_thousands_of_different_ponds_in_one_cell_are_not_all_paired(spark, tables, monkeypatch):
+    # Squares that each lie one step further north-east make a staircase. A far corner of the cell holds a puddle.
+    count, side, step = 2000, 2**-11, 2**-22
+    ponds = [rectangle(no * step, no * step, no * step + side, no * step + side) for no in range(1, count + 1)]
+    features = flood(*map(polygon, [*ponds, rectangle(3 * side, step, 3 * side + step, 2 * step)]))
+    pairs, paired = overlay._Cells.pairs, []
+
+    def counted(cells):
+        found = pairs(cells)
+        paired.append(found.count())
+        return found
+
+    monkeypatch.setattr(overlay._Cells, "pairs", counted)
+    staircase, puddle = sorted(flood_zone_outlines(spark, tables(flood_features=features)).collect())
+
+    assert (staircase.features, puddle.features, puddle.area_sq_deg) == (count, 1, step**2)
+    assert staircase.area_sq_deg == pytest.approx(side**2 + (count - 1) * (2 * side * step - step**2), rel=1e-9)
+    assert staircase.boundary_deg == pytest.approx(4 * (side + (count - 1) * step), rel=1e-9)
+    # The squares' edges cross in four million places.
+    assert sum(paired) < 400 * count
+
+
+def test_no_strip_is_too_thin_to_cover_its_share(spark, tables):
+    strips = [[rectangle(0, no / 8192 - 0.000048, 1 / 64, no / 8192 + 0.000048)] for no in range(1, 6)]
+    cases = [strips, [[rectangle(-114.25, 51.00007, -114.0, 51.00017)]], [[rectangle(179.75, 51, 180.25, 51.001)]]]
+
+    cover = flood_cover_by_cell(spark, tables(flood_features=as_scenarios(cases))).collect()
+
+    shares = [[row.covered_share for row in cover if row.return_period == no] for no in range(3)]
+    assert shares == [pytest.approx([0.03072]), pytest.approx([0.0064] * 16), pytest.approx([0.064] * 32)]
+
+
+def test_cover_is_the_true_share(spark, tables):
     cases = [placed(case, 0.0031, -0.011, -0.013) for case in lattice_cases(15)]
     rows = flood_cover_by_cell(spark, tables(flood_features=as_scenarios(cases))).collect()
     found = {(row.return_period, row.cell_x, row.cell_y): row.covered_share for row in rows}
@@ -80,7 +128,7 @@ def test_cover_is_close_to_the_true_share(spark, tables):
             true = shared_area(case, [[placed(rectangle(x, y, x + 1, y + 1), 1 / 64)]]) * 64**2
             assert true > 0 or (no, x, y) not in found
             errors.append(found.pop((no, x, y), 0) - true)
-        assert max(map(abs, errors)) < 0.01 and abs(sum(errors)) < 0.02
+        assert max(map(abs, errors)) < 1e-6
     assert not found
 
 
