@@ -21,6 +21,8 @@ from hearthgrid.scratch import Staged, materialize, stage
 
 NODES_PER_TILE = 10_000
 ARCS_PER_NODE = 10_000
+# After so many sweeps their labels are merged into the best one per node, so that later sweeps open few tables.
+SWEEPS_PER_COMPACTION = 6
 SQUARES_PER_DEGREE = (1 / 16, 1 / 4, 1, 4, 16, 64)
 
 _BLOCK = ["network", "tile"]
@@ -135,6 +137,9 @@ class Router:
             if sweep.metrics["first_tile"] is None:
                 return labels.where(~F.col("is_offer")).groupBy(*label).agg(least_cost)
             changed = self._take_offers(sweep, labels, budget)
+            if len(sweep_paths) > SWEEPS_PER_COMPACTION:
+                best = labels.where(~F.col("is_offer")).groupBy(*label, "tile", "is_offer").agg(least_cost)
+                sweep_paths = [stage(best.sortWithinPartitions("tile")).path]
 
     def _take_offers(self, sweep: Staged, labels: DataFrame, budget: float) -> DataFrame:
         """Settle the tiles that the last sweep made offers to."""

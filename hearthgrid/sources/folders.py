@@ -61,3 +61,18 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+class OwnFiles(Folder):
+    """A record of what this run has made below a folder. Nothing else can be removed through it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._made: set[str] = set()
+
+    def add(self, name: str) -> None:
+        self._made.add(name)
+
+    def remove(self, name: str) -> None:
+        self._made.remove(name)
+        self._files.delete(self._to_path(self._path, name), True)

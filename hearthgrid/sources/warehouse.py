@@ -2,13 +2,14 @@
 
 Every write goes to a fresh folder, and a small JSON manifest then names the folders that make up each table.
 Until that manifest appears, readers see the old tables, so a half-written table or day never counts. Nothing is
-overwritten or deleted; `superseded` lists what a retention rule may expire.
+overwritten. A long-running job can `expire` the versions that it wrote itself, and `superseded` lists what earlier
+runs have left for a retention rule.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from typing import Self
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthgrid.scratch import new_folder
-from hearthgrid.sources.folders import Folder
+from hearthgrid.sources.folders import Folder, OwnFiles
 
 Partitions = Iterable[date | int]
 
@@ -31,7 +32,9 @@ class Warehouse:
         self.root = Folder(spark, root).uri
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._in_transaction = False
-        self._exposed: dict[str, str] = {}
+        self._exposed: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {}
+        self._own_files = OwnFiles(spark, self.root)
+        self._last_used: dict[str, int] = {}
         self._manifest = {"version": 0, "tables": {}, "notes": {}}
         if committed := [name for name in self._manifests.names() if name.endswith(".json")]:
             self._manifest = json.loads(self._manifests.read_text(committed[-1]))
@@ -67,19 +70,20 @@ class Warehouse:
         self._manifest["version"] += 1
         try:
             yield
-            self._manifests.publish_text(f"{self._manifest['version']:09d}.json", json.dumps(self._manifest))
+            self._publish()
         except BaseException:
             self._manifest = before
             raise
         finally:
             self._in_transaction = False
-        for view, table in self._exposed.items():
-            self.read(table).createOrReplaceTempView(view)
+        for view, (table, shown) in self._exposed.items():
+            if self._manifest["tables"][table] != before["tables"].get(table):
+                shown(self.read(table)).createOrReplaceTempView(view)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table, and return it as stored."""
         with self.transaction():
-            folder = self._fresh_folder()
+            folder = self._fresh_folder(table)
             rows.write.parquet(f"{self.root}/{table}/{folder}")
             self._manifest["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
         return self.read(table)
@@ -117,10 +121,10 @@ class Warehouse:
         """Read a table that the first run of a job has yet to create."""
         return self.read(table, partitions) if table in self else self._empty(schema)
 
-    def expose(self, table: str, view: str) -> None:
-        """Give a table a name in SQL. It shows the new rows after every commit made through this object."""
-        self.read(table).createOrReplaceTempView(view)
-        self._exposed[view] = table
+    def expose(self, table: str, view: str, shown: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Name a table in SQL, or what is `shown` of it. The name follows every commit made through this object."""
+        shown(self.read(table)).createOrReplaceTempView(view)
+        self._exposed[view] = (table, shown)
 
     def withdraw(self, view: str) -> None:
         """Take a name out of SQL, if it is there."""
@@ -129,12 +133,29 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """Folders that their table no longer uses: replaced versions and the remains of failed writes."""
-        unused = []
-        for table in self.tables:
-            live = {folder.split("/")[0] for folder in self._folders(table, None)}
-            written = Folder(self.spark, f"{self.root}/{table}").names()
-            unused += [f"{self.root}/{table}/{name}" for name in written if name not in live]
-        return unused
+        folders = {table: Folder(self.spark, f"{self.root}/{table}").names() for table in self.tables}
+        written = {f"{table}/{name}" for table, names in folders.items() for name in names}
+        return [f"{self.root}/{path}" for path in sorted(written - self._in_use())]
+
+    def expire(self, kept_versions: int) -> None:
+        """Remove the folders and manifests that this object wrote and that none of the last versions uses."""
+        for path, version in list(self._last_used.items()):
+            if version <= self._manifest["version"] - max(kept_versions, 1):
+                self._own_files.remove(path)
+                del self._last_used[path]
+
+    def _in_use(self) -> set[str]:
+        return {f"{table}/{folder.split('/')[0]}" for table in self.tables for folder in self._folders(table, None)}
+
+    def _publish(self) -> None:
+        version = self._manifest["version"]
+        name = f"{version:09d}.json"
+        # The name alone cannot tell that another job was faster, as that job may have expired its manifest since.
+        if max(self._manifests.names(), default="") > name:
+            raise FileExistsError(f"{self.root} was written by another job")
+        self._manifests.publish_text(name, json.dumps(self._manifest))
+        self._own_files.add(f"_manifests/{name}")
+        self._last_used |= dict.fromkeys([f"_manifests/{name}", *self._last_used.keys() & self._in_use()], version)
 
     def _empty(self, schema: StructType) -> DataFrame:
         return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
@@ -148,13 +169,16 @@ class Warehouse:
         unpartitioned = self._manifest["tables"][table].get("folders", [])
         return unpartitioned + [folder for value in sorted(wanted) for folder in stored[value]["folders"]]
 
-    def _fresh_folder(self) -> str:
-        return f"_write=v{self._manifest['version']}-{uuid.uuid4().hex[:12]}"
+    def _fresh_folder(self, table: str) -> str:
+        name = f"_write=v{self._manifest['version']}-{uuid.uuid4().hex[:12]}"
+        self._own_files.add(f"{table}/{name}")
+        self._last_used[f"{table}/{name}"] = self._manifest["version"]
+        return name
 
     def _write_partitions(self, table: str, rows: DataFrame, partitions: Partitions, by: str, append: bool) -> None:
         subfolders = {str(value): f"{by}={value}" for value in partitions}
         with self.transaction():
-            folder = self._fresh_folder()
+            folder = self._fresh_folder(table)
             rows.write.partitionBy(by).parquet(f"{self.root}/{table}/{folder}")
             written = {name for name in Folder(self.spark, f"{self.root}/{table}/{folder}").names() if "=" in name}
             if strays := written.difference(subfolders.values()):

@@ -1,19 +1,21 @@
 """Changes of asking price as pages land, corrected when days arrive out of order."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthgrid.feeds import SALE
-from hearthgrid.functions.dates import on_days
 from hearthgrid.functions.sale_fields import raw_price
-from hearthgrid.operators.runs import load_days
-from hearthgrid.scratch import materialize
+from hearthgrid.operators.ranking import top_rows
+from hearthgrid.scratch import side_by_side, stage
 from hearthgrid.sources.tables import stream_table
 from hearthgrid.sources.warehouse import Warehouse
 from hearthgrid.streaming.runner import follow
 
 DAILY_PRICES = "daily_prices"
+RECENT_PRICES = "recent_prices"
 PRICE_CHANGES = "price_changes"
 
 
@@ -35,18 +37,32 @@ def _changes(daily_prices: DataFrame) -> DataFrame:
 def track_price_changes(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each sale id's least price per day, and the days on which it differs from the price before.
 
-    A batch can affect only its own ids, and only from its earliest day on, so nothing else is recomputed.
+    A batch can affect only its own ids, each from its earliest day in the batch on. Every id's last two prices are
+    kept at hand, so the older days are read only for rows that are older than their id's last price.
     """
 
     def apply(batch: DataFrame) -> None:
-        landed = materialize(_least_per_day(batch))
-        days = load_days(landed)
-        known = warehouse.read_or_empty(DAILY_PRICES, landed.schema, days)
-        warehouse.replace_partitions(DAILY_PRICES, _least_per_day(landed.unionByName(known)), days)
+        staged = stage(_least_per_day(batch), days=F.collect_set(F.col("scrape_day").cast("string")))
+        landed, days = staged.rows, sorted(map(date.fromisoformat, staged.metrics["days"]))
+        same_days = landed.unionByName(warehouse.read_or_empty(DAILY_PRICES, landed.schema, days))
+        recent = warehouse.read_or_empty(RECENT_PRICES, landed.schema)
+        history = _least_per_day(landed.unionByName(recent))
+        last_two = top_rows(history, ["id"], [F.desc("scrape_day")], 2).drop("position")
+        touched, is_affected = landed.groupBy("id").agg(F.min("scrape_day").alias("since")), "scrape_day >= since"
+        late, *_ = side_by_side(
+            warehouse.spark,
+            lambda: stage(recent.join(touched, "id").where("scrape_day > since").select("id")),
+            lambda: warehouse.replace_partitions(DAILY_PRICES, _least_per_day(same_days), days),
+            lambda: warehouse.replace(RECENT_PRICES, last_two),
+        )
+        if late.count:
+            older = warehouse.read(DAILY_PRICES).join(late.rows, "id", "left_semi")
+            history = _least_per_day(history.unionByName(older))
 
         affected = [day for day in warehouse.days(DAILY_PRICES) if days and day >= days[0]]
-        renewed = _changes(warehouse.read(DAILY_PRICES).join(landed, "id", "left_semi")).where(on_days(affected))
-        standing = warehouse.read_or_empty(PRICE_CHANGES, renewed.schema, affected).join(landed, "id", "left_anti")
+        renewed = _changes(history).join(touched, "id").where(is_affected).drop("since")
+        stored = warehouse.read_or_empty(PRICE_CHANGES, renewed.schema, affected)
+        standing = stored.join(touched, "id", "left").where(f"({is_affected}) IS NOT TRUE").drop("since")
         warehouse.replace_partitions(PRICE_CHANGES, renewed.unionByName(standing), affected)
 
     return follow(stream.select("id", "scrape_day", raw_price().or_null.alias("price")), warehouse, apply, every)
