@@ -32,6 +32,11 @@ class Search:
     def tests(self) -> dict[str, str]:
         return {**self.home_tests, **self.place_tests}
 
+    @property
+    def result_columns(self) -> list[str]:
+        """The columns of the search's results, views and reports."""
+        return [self.feed.key, "position", *self.columns]
+
     def routes_tested(self, routes: Sequence[Route]) -> list[Route]:
         return _mentioned(routes, self.place_tests.values())
 
@@ -44,16 +49,7 @@ class Search:
         key, recency = self.feed.key, F.expr(self.feed.recency).alias("_recency")
         matches = wide.where(passes_all(self.tests)).select(key, *self.columns, recency)
         numbered = with_positions(matches, [F.desc_nulls_first("_recency"), F.asc(key)])
-        return numbered.select(key, "position", *self.columns)
-
-    def as_sql(self, wide_name: str) -> str:
-        """The matches in the same order, as a statement over a named wide table."""
-        return f"""
-            SELECT {self.feed.key}, {", ".join(self.columns)}
-            FROM {wide_name}
-            WHERE {passes_all(self.tests)}
-            ORDER BY {self.feed.recency} DESC NULLS FIRST, {self.feed.key}
-        """
+        return numbered.select(*self.result_columns)
 
 
 def passes_all(tests: Mapping[str, str]) -> str:

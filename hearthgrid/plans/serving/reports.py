@@ -17,12 +17,12 @@ REPORTS = ("full", "new")
 
 
 def _report_columns(searches: Sequence[Search]) -> dict[str, Sequence[str]]:
-    return {f"{search.name}/{report}.html": search.columns for search in searches for report in REPORTS}
+    return {f"{search.name}/{report}.html": search.result_columns for search in searches for report in REPORTS}
 
 
 def _rendered_matches(wide: DataFrame, feed: Feed, searches: Sequence[Search]) -> DataFrame:
     """Each search's matches with their recency and table cells, from one scan of the wide table."""
-    cells = [F.when(F.expr(passes_all(search.tests)), table_cells(search.columns)) for search in searches]
+    cells = [F.when(F.expr(passes_all(search.tests)), table_cells(search.result_columns)) for search in searches]
     by_search = F.map_from_arrays(F.lit([search.name for search in searches]), F.array(*cells))
     rendered = wide.select(feed.key, F.expr(feed.recency).alias("recency"), F.explode(by_search))
     return rendered.withColumnsRenamed({"key": "search_name", "value": "cells"}).dropna(subset="cells")

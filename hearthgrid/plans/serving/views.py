@@ -1,7 +1,7 @@
 """Names for querying a feed's tables and searches with SQL."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from hearthgrid.operators.enrichment import GROCERY_COLUMNS
 from hearthgrid.operators.search import Search
 from hearthgrid.plans.feeds.current import CURRENT
 from hearthgrid.plans.serving.wide import WIDE, serve_feeds
+from hearthgrid.scratch import ScratchTable
 from hearthgrid.sources.warehouse import Warehouse
 
 
@@ -19,7 +20,8 @@ class ServingViews:
     """A feed's named objects in one session.
 
     `<feed>_current` and `<feed>_wide` are the stored tables. `<feed>_commutes`, `<feed>_grocery` and `<feed>_flood`
-    show one share each of the wide table, and `<search>_candidates` shows a search's matches.
+    show one share each of the wide table, and `<search>_candidates` shows a search's matches with their
+    position. Numbering them in SQL would take one task, so they are ranked and kept whenever the wide table changes.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed, searches: Sequence[Search]):
@@ -27,6 +29,7 @@ class ServingViews:
         self._warehouse = warehouse
         self._feed = feed
         self._searches = searches
+        self._ranked = {search.name: ScratchTable() for search in searches}
 
     @property
     def names(self) -> list[str]:
@@ -35,7 +38,7 @@ class ServingViews:
         return own + [f"{search.name}_candidates" for search in self._searches]
 
     def create(self) -> None:
-        """Define all names. The views go by name, so they follow the tables when those are refreshed."""
+        """Define all names. They follow the tables when those are refreshed through the same warehouse."""
         wide_name = self._name(WIDE)
         self._warehouse.expose(CURRENT, self._name(CURRENT))
         self._warehouse.expose(WIDE, wide_name)
@@ -49,12 +52,14 @@ class ServingViews:
             quoted = ", ".join(f"`{name}`" for name in [self._feed.key, *columns])
             self._define(self._name(share), f"SELECT {quoted} FROM {wide_name}")
         for search in self._searches:
-            self._define(f"{search.name}_candidates", search.as_sql(wide_name))
+            self._warehouse.expose(WIDE, f"{search.name}_candidates", partial(self._rank, search))
 
     def drop(self) -> None:
         """Forget the names, dependants first. Missing ones are no error, and the stored data stays."""
         for name in reversed(self.names):
             self._warehouse.withdraw(name)
+        for matches in self._ranked.values():
+            matches.drop()
 
     def describe(self) -> DataFrame:
         """Each object's row count and its least and greatest id as text, read by name."""
@@ -67,6 +72,9 @@ class ServingViews:
         objects = [self._spark.table(name).select(F.lit(name).alias("object_name"), *summary) for name in self.names]
         return reduce(DataFrame.unionByName, objects)
 
+    def _rank(self, search: Search, wide: DataFrame) -> DataFrame:
+        return self._ranked[search.name].replace(self._spark, lambda: search.ranked(wide)).orderBy("position")
+
     def _name(self, part: str) -> str:
         return f"{self._feed.name}_{part}"
 

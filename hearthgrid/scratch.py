@@ -106,6 +106,26 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     return Staged(stored, path, observed.pop("_count"), observed)
 
 
+class ScratchTable:
+    """A result that outlasts every scope, and gives its storage back when it is replaced or dropped."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+        folder = TemporaryFolder(spark, _application_folder(spark), "table")
+        with scratch_scope(spark):
+            stored = _write_and_read(compute(), f"{folder.uri}/rows")
+        self.drop()
+        self._folder = folder
+        return stored
+
+    def drop(self) -> None:
+        if self._folder:
+            self._folder.remove()
+        self._folder = None
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -21,11 +21,12 @@ _HEAD = """<!DOCTYPE html>
 <thead><tr>{}</tr></thead><tbody>
 """
 _TAIL = "</tbody></table></body></html>\n"
+_POSITION_CELL = b'<td class="position">'
 
 
 @cache
 def _cell(name: str) -> Column:
-    content = html_escaped(F.col(name).cast("string"))
+    content = F.lit("") if name == "position" else html_escaped(F.col(name).cast("string"))
     if name == "link":
         anchor = F.format_string('<a href="%1$s" target="_blank">%1$s</a>', content)
         content = F.when(F.isnull(name), "").otherwise(anchor)
@@ -33,7 +34,10 @@ def _cell(name: str) -> Column:
 
 
 def table_cells(columns: Sequence[str]) -> Column:
-    """The escaped cells of one listing. The column `link` becomes a clickable link."""
+    """The escaped cells of one listing. The column `link` becomes a clickable link.
+
+    A column `position` stays empty until the row takes its place in the file.
+    """
     return F.concat(*map(_cell, columns))
 
 
@@ -51,7 +55,8 @@ def _assemble(publisher: Publisher, file_path: str, columns: Sequence[str], part
     with publisher.open(file_path) as out:
         out.write(_HEAD.format("".join(f"<th>{name}</th>" for name in columns)).encode())
         for position, line in enumerate(_lines_of_parts(parts_uri), 1):
-            out.write(line.replace(b"<tr", b'<tr data-position="%d"' % position, 1))
+            numbered = line.replace(_POSITION_CELL, b"%s%d" % (_POSITION_CELL, position), 1)
+            out.write(numbered.replace(b"<tr", b'<tr data-position="%d"' % position, 1))
         out.write(_TAIL.encode())
 
 

@@ -14,6 +14,7 @@ from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.feeds.snapshots import SNAPSHOTS
 from hearthgrid.plans.flood.risk import listing_flood_risk
 from hearthgrid.plans.serving import daily, wide
+from hearthgrid.plans.serving.reports import publish_reports
 from hearthgrid.plans.serving.views import ServingViews
 from hearthgrid.plans.surroundings.inputs import read_surroundings
 from hearthgrid.sources.warehouse import Warehouse
@@ -21,6 +22,23 @@ from hearthgrid.sql_specs import sql_specs
 from tests.comparing import assert_matches_sql, assert_same_frames, connect
 from tests.made_up import flood, march, polygon, rectangle, rental, sale, small_town
 
+COLUMNS = {
+    "commuter": """
+        mls_id position link price mls_insert_dt price_change_dt scrape_dt flood_risk downtown_walk_time
+        downtown_walk_transit_time work_car_time relative_a_car_time highway_car_time grocery_store_name m_to_grocery
+        sq_feet_in listing_description""",
+    "compact": """
+        mls_id position link price mls_insert_dt price_change_dt scrape_dt flood_risk relative_a_car_time
+        downtown_car_time work_car_time grocery_store_name m_to_grocery listing_description""",
+    "premium": """
+        mls_id position mls_number link price mls_insert_dt price_change_dt scrape_dt flood_risk listing_description
+        downtown_walk_time downtown_walk_transit_time downtown_car_time highway_car_time relative_b_car_time
+        grocery_store_name m_to_grocery""",
+    "rental": """
+        rental_id position link price first_seen_dt scrape_dt flood_risk downtown_walk_time downtown_walk_transit_time
+        work_car_time relative_a_car_time grocery_store_name m_to_grocery listing_description""",
+}
+
 
 class Table(HTMLParser):
     """The text of a report's cells, as a browser would show them."""
@@ -70,9 +88,9 @@ def test_refresh_enriches_only_what_changed_and_views_follow(spark, tables, ware
     around = read_surroundings(spark, data_dir)
     enricher, enrich, enriched = Enricher(around, routes), Enricher.enrich, []
 
-    def spy(self, listings, keys):
+    def spy(self, listings):
         enriched.append({row.mls_id for row in listings.collect()})
-        return enrich(self, listings, keys)
+        return enrich(self, listings)
 
     monkeypatch.setattr(Enricher, "enrich", spy)
     warehouse.replace(CURRENT, sales.accepted().where(on_days([march(9)])).select(*sales.current().columns))
@@ -82,7 +100,7 @@ def test_refresh_enriches_only_what_changed_and_views_follow(spark, tables, ware
     assert {row.mls_id for row in spark.table("commuter_candidates").collect()} == {1, 2, 3}
 
     current = warehouse.replace(CURRENT, sales.current())
-    assert_same_frames(wide.refresh_wide(warehouse, SALE, enricher), enrich(enricher, current, ["mls_id"]))
+    assert_same_frames(wide.refresh_wide(warehouse, SALE, enricher), enrich(enricher, current))
     risks = dict(spark.sql("SELECT mls_id, flood_risk FROM commuter_candidates").collect())
     assert risks == {2: "1 in 100 flood risk", 5: "Outside flood map"}
 
@@ -96,6 +114,23 @@ def test_refresh_enriches_only_what_changed_and_views_follow(spark, tables, ware
     assert not any(map(spark.catalog.tableExists, views.names))
 
 
+def test_reports_and_views_show_each_search_with_its_id_and_position(spark, tables, tmp_path, capsys):
+    homes = {"sale_listings": [sale(5), sale(40, inserteddateutc="638410000000000000")], "rental_listings": [rental(1)]}
+    expected = {"commuter": [["40", "1"], ["5", "2"]], "compact": [], "premium": [], "rental": [["1_0", "1"]]}
+
+    for feed, warehouse in wide.serve_feeds(spark, tables(**homes, **small_town()), SALE, RENTAL).items():
+        publish_reports(warehouse.read(wide.WIDE), feed, city.SEARCHES[feed.name], str(tmp_path))
+        ServingViews(warehouse, feed, city.SEARCHES[feed.name]).create()
+
+    for search, columns in COLUMNS.items():
+        view, (full, new) = spark.table(f"{search}_candidates"), map(Table, sorted((tmp_path / search).iterdir()))
+        assert view.columns == full.rows[0] == new.rows[0] == columns.split()
+        assert [row[:2] for row in full.rows[1:]] == [list(map(str, row[:2])) for row in view.collect()]
+        assert [row[:2] for row in full.rows[1:]] == expected[search]
+        view.explain()
+        assert "Window" not in capsys.readouterr().out
+
+
 def test_a_missing_flood_scenario_is_an_error(spark, tables):
     features = flood(polygon(rectangle(0, 0, 1, 1))) + flood(None, return_period=20, first_id=2)
     with pytest.raises(MissingScenarioError, match="1 in 20"):
@@ -109,7 +144,7 @@ def test_daily_run_resumes_after_a_stop_and_replaces_its_reports(spark, tables,
     reports = tmp_path / "reports/rental"
 
     assert daily.run_day(*arguments, march(1)).isEmpty()
-    assert Table(reports / "new.html").rows == [list(city.RENTAL_SEARCH.columns)]
+    assert Table(reports / "new.html").rows == [COLUMNS["rental"].split()]
 
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(daily, "refresh_wide", lambda *_: 1 / 0)
