@@ -11,9 +11,9 @@ from hearthgrid.feeds import RENTAL, SALE, Feed
 from hearthgrid.functions.dates import on_days
 from hearthgrid.functions.logic import any_of, computed_once
 from hearthgrid.functions.text import Parsed, matches
-from hearthgrid.plans.feeds.snapshots import SNAPSHOTS, pending_days, write_snapshots
-from hearthgrid.scratch import materialize, side_by_side
-from hearthgrid.sources.archives import page_files, unpack_records
+from hearthgrid.plans.feeds.snapshots import SNAPSHOTS, write_snapshots
+from hearthgrid.scratch import materialize, scratch_scope
+from hearthgrid.sources.archives import page_files, read_archive_folder, unpack_records
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
 
@@ -58,26 +58,28 @@ def _archived(feed: Feed) -> Feed:
     return feed.with_fields(fields, remarks=["raw_json"])
 
 
-def backfill_snapshots(warehouse: Warehouse, feed: Feed, files: DataFrame, force: bool = False) -> list[date]:
-    """Write a snapshot for each pending day of an archive, and return those days.
+def backfill_snapshots(
+    warehouse: Warehouse, feed: Feed, archive: DataFrame | str, force: bool = False, through: date | None = None
+) -> list[date]:
+    """Write a snapshot for each pending day of an archive, up to `through` if given, and return those days.
 
-    `files` is the feed_archives table or the result of `read_archive_folder`. Only the pending days' files are
-    opened. Those that cannot be read are quarantined with their status.
+    `archive` is the feed_archives table or a folder of zipped pages. Only the pending days' files are opened. Those
+    that cannot be read are quarantined with their status. A day without any readable record is no load: it gets no
+    snapshot and stays pending.
     """
-    pages = page_files(files).where(F.col("feed") == feed.name).drop("feed")
-    days = pending_days(warehouse, pages, force)
-    unpacked = materialize(typed_records(feed, unpack_records(pages.where(on_days(days)))))
-
+    finished = [] if force else list(warehouse.days(SNAPSHOTS))
+    wanted = (F.col("feed") == feed.name) & ~on_days(finished) & (F.col("scrape_day") <= str(through or date.max))
     status = F.col("status")
-    unreadable = unpacked.where(status != "ok").select("file_path", status.alias("reasons"), "scrape_day")
-    records = unpacked.dropna(subset="raw_json").drop("status")
-    with warehouse.transaction():
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.replace_partitions(UNREADABLE_FILES, unreadable, days),
-            lambda: write_snapshots(warehouse, _archived(feed), records, days, force=True),
-        )
-    return days
+    with scratch_scope(warehouse.spark):
+        files = read_archive_folder(warehouse.spark, archive, wanted) if isinstance(archive, str) else archive
+        unpacked = materialize(typed_records(feed, unpack_records(page_files(files).where(wanted).drop("feed"))))
+        records_by_day = dict(unpacked.groupBy("scrape_day").agg(F.count("raw_json")).collect())
+        loads = sorted(day for day, records in records_by_day.items() if records)
+
+        unreadable = unpacked.where(status != "ok").select("file_path", status.alias("reasons"), "scrape_day")
+        warehouse.replace_partitions(UNREADABLE_FILES, unreadable, records_by_day)
+        records = unpacked.dropna(subset="raw_json").drop("status")
+        return write_snapshots(warehouse, _archived(feed), records, loads, force=True)
 
 
 def _backfilled(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

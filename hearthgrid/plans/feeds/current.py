@@ -12,7 +12,7 @@ from hearthgrid.functions.dates import on_days
 from hearthgrid.operators import constraints
 from hearthgrid.operators.runs import with_first_seen
 from hearthgrid.plans.feeds.listings import Listings
-from hearthgrid.plans.feeds.snapshots import SNAPSHOTS, snapshot_warehouse, write_snapshots
+from hearthgrid.plans.feeds.snapshots import SNAPSHOTS, read_snapshots, snapshot_warehouse, write_snapshots
 from hearthgrid.plans.feeds.validation import quarantine_refused
 from hearthgrid.scratch import side_by_side
 from hearthgrid.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def load_current(warehouse: Warehouse, feed: Feed, day: date | None = None, also
     loads = [load for load in snapshots if day is None or load <= day]
     undated = _undated_loads(warehouse, loads) if feed.dates_first_sighting else []
     days = sorted({*loads[-1:], *undated, *also_validate})
-    checked = constraints.with_reasons(feed, warehouse.read(SNAPSHOTS, days))
+    checked = constraints.with_reasons(feed, read_snapshots(warehouse, feed, days))
 
     with warehouse.transaction():
         loaded, _ = side_by_side(

@@ -74,6 +74,13 @@ def _clean_days(warehouse: Warehouse, feed: Feed, raw: DataFrame, days: Sequence
             raise RejectedRecordError(f"a {feed.name} record of {example.scrape_day} has {example.reasons}")
 
 
+def read_snapshots(warehouse: Warehouse, feed: Feed, days: Sequence[date]) -> DataFrame:
+    """The distinct rows of some days in the feed's own columns, without what a backfill keeps beside them."""
+    stored = warehouse.read(SNAPSHOTS, days)
+    own = stored.select(*feed.values, "scrape_day")
+    return own.distinct() if feed.keeps_unknown_keys and own.columns != stored.columns else own
+
+
 def snapshot_warehouse(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:
     """A scratch warehouse with a snapshot for every day of a feed."""
     warehouse = Warehouse.temporary(spark)

@@ -12,7 +12,7 @@ from hearthgrid.functions.logic import any_of
 from hearthgrid.functions.sphere import is_point
 from hearthgrid.operators import cleaning, constraints
 from hearthgrid.operators.partitioning import on_all_cores
-from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS, snapshot_warehouse
+from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS, read_snapshots, snapshot_warehouse
 from hearthgrid.scratch import side_by_side
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def quarantine_refused(warehouse: Warehouse, checked: DataFrame, days: Sequence[
 def validate_snapshots(warehouse: Warehouse, feed: Feed, days: Sequence[date] | None = None) -> DataFrame:
     """The stored snapshot rows of some days, or of all, with their `reasons`. Those with any are quarantined."""
     days = list(warehouse.days(SNAPSHOTS)) if days is None else days
-    checked = constraints.with_reasons(feed, warehouse.read(SNAPSHOTS, days))
+    checked = constraints.with_reasons(feed, read_snapshots(warehouse, feed, days))
     quarantine_refused(warehouse, checked, days)
     return checked
 

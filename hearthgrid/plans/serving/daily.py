@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid import city
-from hearthgrid.feeds import RENTAL, SALE, Feed
+from hearthgrid.feeds import FEEDS, RENTAL, SALE, Feed
 from hearthgrid.operators.enrichment import GROCERY_COLUMNS, Enricher, Surroundings
 from hearthgrid.operators.routes import Route
 from hearthgrid.operators.search import Search
+from hearthgrid.plans.archive.backfill import backfill_snapshots
 from hearthgrid.plans.feeds.current import load_current
-from hearthgrid.plans.feeds.snapshots import write_snapshots
+from hearthgrid.plans.feeds.snapshots import SNAPSHOTS, write_snapshots
 from hearthgrid.plans.serving.reports import publish_reports, read_reports
 from hearthgrid.plans.serving.wide import refresh_wide
 from hearthgrid.plans.surroundings.inputs import read_surroundings
@@ -67,13 +69,48 @@ def run_day(
             lambda: Enricher(surroundings or read_surroundings(spark, input_dir), routes),
             lambda: write_snapshots(warehouse, feed, raw, force=force, strict=strict),
         )
-        with warehouse.transaction():
-            load_current(warehouse, feed, day)
-            wide = refresh_wide(warehouse, feed, enricher)
-        publish_reports(wide, feed, searches, reports)
+        return _load_and_publish(warehouse, feed, day, enricher, searches, reports).drop("listing_id")
 
+
+def _load_and_publish(
+    warehouse: Warehouse, feed: Feed, day: date | None, enricher: Enricher, searches: Sequence[Search], reports: str
+) -> DataFrame:
+    with warehouse.transaction():
+        load_current(warehouse, feed, day)
+        wide = refresh_wide(warehouse, feed, enricher)
+    publish_reports(wide, feed, searches, reports)
     listed = wide.withColumn("listing_id", F.col(feed.key).cast("string"))
-    return read_reports(spark, searches, reports).join(listed, "listing_id").drop("listing_id")
+    return read_reports(warehouse.spark, searches, reports).join(listed, "listing_id")
+
+
+def run_archive_day(
+    spark: SparkSession,
+    archive: DataFrame | str,
+    surroundings: Surroundings,
+    output_dir: str,
+    day: date | None = None,
+    force: bool = False,
+) -> DataFrame:
+    """Run both feeds' daily jobs from zipped pages, and return what the published reports list.
+
+    `archive` is a folder of pages or the feed_archives table. Each feed loads its latest day up to `day`, and one
+    without any gets empty reports. Everything else is as in `run_day`, with the city's searches and routes.
+    """
+    warehouses = {feed: Warehouse(spark, f"{output_dir}/{feed.name}") for feed in FEEDS.values()}
+    routes = [route for feed in warehouses for route in city.WIDE_ROUTES[feed.name]]
+
+    def publish(feed: Feed) -> DataFrame:
+        warehouse, own_routes = warehouses[feed], enricher.limited_to(city.WIDE_ROUTES[feed.name])
+        loads = list(warehouse.days(SNAPSHOTS))
+        due = max((load for load in loads if load <= (day or load)), default=day if loads else None)
+        rows = _load_and_publish(warehouse, feed, due, own_routes, city.SEARCHES[feed.name], f"{output_dir}/reports")
+        shown = ["link", "price", F.expr(feed.recency).alias("recency"), "scrape_dt", "flood_risk", *GROCERY_COLUMNS]
+        return rows.select("search_name", "report", "listing_id", "position", *shown)
+
+    with scratch_scope(spark):
+        backfills = [partial(backfill_snapshots, warehouses[feed], feed, archive, force, day) for feed in warehouses]
+        enricher, *_ = side_by_side(spark, lambda: Enricher(surroundings, routes), *backfills)
+        return reduce(DataFrame.union, side_by_side(spark, *[partial(publish, feed) for feed in warehouses]))
 
 
 def sale_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +131,12 @@ def rental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     published = run_day(spark, RENTAL, data_dir, new_folder(spark, "daily"))
     shown = ["link", "price", "first_seen_dt", "scrape_dt", "flood_risk", *GROCERY_COLUMNS]
     return published.select("report", "rental_id", "position", *shown)
+
+
+def archive_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both feeds' whole daily jobs from the zipped page archive, and return what all eight reports list.
+
+    A day counts as a load only if some readable page of it holds a record.
+    """
+    archive = read_table(spark, data_dir, "feed_archives")
+    return run_archive_day(spark, archive, read_surroundings(spark, data_dir), new_folder(spark, "daily"))

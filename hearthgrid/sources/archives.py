@@ -6,18 +6,22 @@ both in the JVM.
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import Any
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from hearthgrid.functions.text import matches
-from hearthgrid.operators.partitioning import on_all_cores
+from hearthgrid.operators.partitioning import on_all_cores, spread
+from hearthgrid.scratch import materialize
 from hearthgrid.sources.folders import Folder
+from hearthgrid.sources.named_files import file_system
+from hearthgrid.sources.tables import SCHEMAS
 from hearthgrid.sources.zipped import Record, UnreadablePageError, read_page
 
 Extract = Callable[[Iterator[Record]], Any]
@@ -53,16 +57,47 @@ def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = N
     return _as_archive(reader.load(uri), uri)
 
 
-def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """A folder of page files in the shape of the feed_archives table.
+def _entries_of(folders: DataFrame, root_uri: str, want_files: bool) -> DataFrame:
+    """The files, or else the folders, directly within each `file_path`. Tasks do the listing."""
 
-    Spark lists empty files but does not scan them. They are failed downloads, so they are put back.
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = file_system(root_uri)
+        for folder in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+            listed = files.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
+            if found := [entry for entry in listed if entry.is_file == want_files]:
+                paths = [entry.path[len(root) + 1 :] for entry in found]
+                times = pa.array([(entry.mtime_ns or 0) // 1000 for entry in found], pa.timestamp("us"))
+                yield pa.record_batch({"file_path": paths, "landed_at": times})
+
+    return folders.mapInArrow(entries, "file_path string, landed_at timestamp_ntz")
+
+
+def read_archive_folder(spark: SparkSession, root: str, wanted: Column | str = "true") -> DataFrame:
+    """The files in a folder's day folders, in the shape of the feed_archives table. Empty files count too.
+
+    `wanted` is a condition on feed and scrape_day. The folders of other days are not even listed.
     """
-    files = read_files(spark, root)
-    prefix = len(urlsplit(Folder(spark, root).uri).path) + 1
-    names = pa.array([unquote(urlsplit(uri).path)[prefix:] for uri in files.inputFiles()], pa.string())
-    empty = spark.createDataFrame(pa.table({"file_path": names})).join(files, "file_path", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    root_uri, names = Folder(spark, root).uri, F.split("file_path", "/")
+    areas = _entries_of(spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), root_uri, False)
+    days = _entries_of(_entries_of(spread(areas, "file_path"), root_uri, False), root_uri, False)
+    due = days.withColumns({"feed": names[1], "scrape_day": names[2].try_cast("date")}).where(wanted)
+    listing = materialize(_entries_of(spread(due, "file_path"), root_uri, want_files=True))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = file_system(root_uri)
+
+        def content(file_path: str) -> bytes:
+            with files.open_input_file(f"{folder}/{file_path}") as file:
+                return file.read()
+
+        for few in _in_small_batches(batches):
+            yield few.append_column("content", pa.array(map(content, few["file_path"].to_pylist()), pa.binary()))
+
+    return spread(listing, "file_path").mapInArrow(read, SCHEMAS["feed_archives"])
+
+
+def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, PAGES_PER_BATCH) for batch in batches for start in range(0, len(batch), PAGES_PER_BATCH))
 
 
 def with_page_columns(files: DataFrame) -> DataFrame:
@@ -91,13 +126,11 @@ def open_pages(pages: DataFrame, name: str, kind: pa.DataType, extract: Extract)
     """
 
     def open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), PAGES_PER_BATCH):
-                few = batch.slice(start, PAGES_PER_BATCH)
-                files = zip(few["file_path"].to_pylist(), few["content"].to_pylist())
-                statuses, values = zip(*[_open(file_path, content, extract) for file_path, content in files])
-                opened = few.drop_columns("content").append_column("status", pa.array(statuses))
-                yield opened.append_column(name, pa.array(values, kind))
+        for few in _in_small_batches(batches):
+            files = zip(few["file_path"].to_pylist(), few["content"].to_pylist())
+            statuses, values = zip(*[_open(file_path, content, extract) for file_path, content in files])
+            opened = few.drop_columns("content").append_column("status", pa.array(statuses))
+            yield opened.append_column(name, pa.array(values, kind))
 
     schema = StructType([field for field in pages.schema if field.name != "content"])
     return on_all_cores(pages).mapInArrow(open_batches, schema.add("status", "string").add(name, from_arrow_type(kind)))

@@ -17,11 +17,13 @@ from hearthgrid.plans.archive.backfill import (
 from hearthgrid.plans.archive.inspection import archive_key_drift, archive_page_scan
 from hearthgrid.plans.archive.packing import archive_rental_pages, archive_sale_pages
 from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS
-from hearthgrid.sources.archives import read_archive_folder
+from hearthgrid.plans.serving.daily import archive_daily_run, run_archive_day
+from hearthgrid.plans.surroundings.inputs import read_surroundings
 from hearthgrid.sources.tables import read_table
+from hearthgrid.sources.warehouse import Warehouse
 from hearthgrid.sql_specs import sql_specs
 from tests.comparing import assert_matches_sql, assert_same_frames, assert_same_rows
-from tests.made_up import archived_page, frame, march, read_rows, zipped
+from tests.made_up import archived_page, frame, march, read_rows, rental, small_town, zipped
 
 
 def test_every_file_gets_its_status(spark, tables):
@@ -77,8 +79,8 @@ def test_archived_pages_give_back_the_same_snapshots(spark, awkward_dir, warehou
     failed_download = files[0].with_stem(f"{files[0].stem}_empty")
     failed_download.touch()
 
-    assert backfill_snapshots(warehouse, feed, read_archive_folder(spark, str(root)))
-    assert not backfill_snapshots(warehouse, feed, read_archive_folder(spark, str(root)))
+    assert backfill_snapshots(warehouse, feed, str(root))
+    assert not backfill_snapshots(warehouse, feed, str(root))
 
     assert_same_frames(warehouse.read(SNAPSHOTS).drop("raw_json", "extra_keys"), cleaning.snapshot(feed, raw))
     assert warehouse.read(REJECTED).count() == cleaning.rejected(feed, raw).count()
@@ -127,3 +129,28 @@ def test_sale_backfill_takes_only_whole_ids(spark, tables):
     rows = sale_archive_backfill(spark, tables(feed_archives=files)).select("mls_id", "bedrooms").collect()
 
     assert_same_rows(rows, [(7, 2), (8, 2), (None, 2), (2**63 - 1, 2)])
+
+
+def test_the_daily_run_gives_the_same_reports_from_a_folder_and_from_the_table(spark, tables, tmp_path):
+    def page(number: int, day: int, *ads: int, **unknown_keys) -> dict:
+        records = [{key: value for key, value in rental(ad).items() if f"{key} " in RENTAL.record} for ad in ads]
+        return archived_page(number, json.dumps([record | unknown_keys for record in records]).encode(), day)
+
+    # The 2nd and the 4th have no readable record, so they neither break a run nor replace the current rentals.
+    files = [page(0, 1, 1), page(0, 2), page(0, 3, 1, 2), page(1, 3, 1, view="park"), archived_page(0, b"{", day=4)]
+    data_dir, folder, output = tables(feed_archives=files, **small_town()), tmp_path / "pages", str(tmp_path / "out")
+    for file in files:
+        (folder / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+        (folder / file["file_path"]).write_bytes(file["content"])
+    (folder / "notes.txt").write_text("no page")
+
+    first_day = run_archive_day(spark, str(folder), read_surroundings(spark, data_dir), output, march(2)).collect()
+    finished = Warehouse(spark, f"{output}/rental").days(SNAPSHOTS)
+    from_folder = run_archive_day(spark, str(folder), read_surroundings(spark, data_dir), output)
+
+    assert {(row.listing_id, row.scrape_dt.day) for row in first_day} == {("1_0", 1)}
+    listed = from_folder.selectExpr("report", "position", "listing_id", "day(recency)", "day(scrape_dt)").collect()
+    assert sorted(listed) == [("full", 1, "2_0", 3, 3), ("full", 2, "1_0", 1, 3), ("new", 1, "2_0", 3, 3)]
+    assert finished.items() < Warehouse(spark, f"{output}/rental").days(SNAPSHOTS).items()
+    assert len(list(tmp_path.glob("out/reports/*/*.html"))) == 8
+    assert_same_frames(archive_daily_run(spark, data_dir), from_folder)
