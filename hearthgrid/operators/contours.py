@@ -10,24 +10,25 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid.operators.partitioning import spread
 
 BLOCK_CELLS = 128
-# Cells narrow towards the poles. A reach is followed in full wherever they are at least this wide for their height.
-LEAST_WIDTH = 0.5
 
 _ENDS = ["x1", "y1", "x2", "y2"]
 
 
-def _with_approach(cost: np.ndarray, widths: np.ndarray, reach: float, cost_per_cell: float) -> np.ndarray:
+def _with_approach(
+    cost: np.ndarray, widths: np.ndarray, columns: int, reach: float, cost_per_cell: float
+) -> np.ndarray:
     """The least cost from each cell if it may first go straight to one up to `reach` cell heights away.
 
-    `widths` holds each row's cell width as a share of its height. Cells within reach of the rim are not valid.
+    `widths` holds each row's cell width as a share of its height, and `columns` is how many of the narrowest lie
+    within reach. Cells within reach of the rim are not valid.
     """
-    least, columns, rows = cost, int(reach / LEAST_WIDTH), int(reach)
+    least, rows = cost, int(reach)
     for dx, dy in product(range(-columns, columns + 1), range(-rows, rows + 1)):
         distance = np.sqrt((dx * widths) ** 2 + dy**2)
         approach = np.where(distance <= reach, cost_per_cell * distance, np.inf)
@@ -51,16 +52,19 @@ def contour_edges(
     `cells` has the keys and one `cost` per cell_x and cell_y. Ground up to `reach` cell heights away from them
     counts too, at `cost_per_cell` for every cell height of distance.
     """
-    margin = int(reach / LEAST_WIDTH) + 1
+    margin_y = int(reach) + 1
 
     def trace(block: tuple, known: pa.Table) -> pa.Table:
         *group, block_x, block_y = block
-        west, south, size = block_x.as_py() * BLOCK_CELLS, block_y.as_py() * BLOCK_CELLS, BLOCK_CELLS + 2 * margin
-        cost = np.full((size, size), np.inf)
+        west, south = block_x.as_py() * BLOCK_CELLS, block_y.as_py() * BLOCK_CELLS
+        margin_x = known["margin_x"][0].as_py()
+        cost = np.full((BLOCK_CELLS + 2 * margin_x, BLOCK_CELLS + 2 * margin_y), np.inf)
         x, y = known["cell_x"].to_numpy() - west, known["cell_y"].to_numpy() - south
-        cost[x + margin, y + margin] = known["cost"].to_numpy()
-        widths = np.array([math.cos(math.radians((south - margin + row) / per_degree)) for row in range(size)])
-        cost = _with_approach(cost, widths, reach, cost_per_cell)[margin - 1 : -margin, margin - 1 : -margin]
+        cost[x + margin_x, y + margin_y] = known["cost"].to_numpy()
+        latitudes = (south - margin_y + np.arange(cost.shape[1])) / per_degree
+        widths = np.array([math.cos(math.radians(latitude)) for latitude in latitudes])
+        cost = _with_approach(cost, widths, margin_x - 1, reach, cost_per_cell)
+        cost = cost[margin_x - 1 : -margin_x, margin_y - 1 : -margin_y]
 
         edges = [np.concatenate(list(_borders(cost <= level))) for level in levels]
         degrees = (np.concatenate(edges) + [west, south, west, south]) / per_degree
@@ -68,10 +72,18 @@ def contour_edges(
         columns["level"] = np.repeat(np.int32(levels), list(map(len, edges)))
         return pa.table(columns | dict(zip(_ENDS, degrees.T)))
 
-    for axis in "xy":
-        cell = F.col(f"cell_{axis}")
-        touched = F.sequence(F.floor((cell - margin) / BLOCK_CELLS), F.floor((cell + margin) / BLOCK_CELLS))
-        cells = cells.withColumn(f"block_{axis}", F.explode(touched))
+    def blocks_around(cell: str, margin: Column | int) -> Column:
+        first, last = (F.floor((F.col(cell) + side * margin) / BLOCK_CELLS) for side in (-1, 1))
+        return F.explode(F.sequence(first, last))
+
+    # Cells narrow towards the poles, so the margin to the east and west goes by a block's most poleward row.
+    poleward = (F.abs(F.col("block_y") + 0.5) * BLOCK_CELLS + BLOCK_CELLS / 2 + margin_y) / per_degree
+    narrowest = F.cos(F.radians(F.least(poleward, F.lit(90 - 1 / per_degree))))
+    cells = (
+        cells.withColumn("block_y", blocks_around("cell_y", margin_y))
+        .withColumn("margin_x", F.floor(reach / narrowest) + 1)
+        .withColumn("block_x", blocks_around("cell_x", F.col("margin_x")))
+    )
     block = [*keys, "block_x", "block_y"]
     schema = f"{cells.select(*keys).schema.toDDL()}, level int, x1 double, y1 double, x2 double, y2 double"
     return spread(cells, *block).groupBy(*block).applyInArrow(trace, schema)

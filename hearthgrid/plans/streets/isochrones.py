@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.sphere import EARTH_RADIUS_M
+from hearthgrid.functions.sphere import EARTH_RADIUS_M, POINT
 from hearthgrid.operators.contours import contour_edges
 from hearthgrid.operators.outlines import gather_outlines
 from hearthgrid.operators.polygons import Edge
@@ -26,22 +26,26 @@ LONGEST_WALK_TO_STREET_M = 500
 _TRIP = ["origin", "network"]
 
 
-def _street_cells(allowed: DataFrame, times: DataFrame) -> DataFrame:
-    """The least minutes from each cell that a street passes through, counting the part of a move still to go."""
-    back = Edge(F.col("end.longitude"), F.col("end.latitude"), F.col("start.longitude"), F.col("start.latitude"))
-    extent = F.greatest(F.abs(back.x2 - back.x1), F.abs(back.y2 - back.y1))
+def street_cells(allowed: DataFrame, times: DataFrame, per_degree: int, leaving: bool = False) -> DataFrame:
+    """The least minutes for each cell that a street passes through, counting parts of moves.
+
+    A move is sampled less than a cell apart, from its end that is nearer in time to the place.
+    """
+    near, far = ("start", "end") if leaving else ("end", "start")
+    way = Edge(*(F.col(f"{node}.{axis}") for node in (near, far) for axis in POINT))
+    extent = F.greatest(F.abs(way.x2 - way.x1), F.abs(way.y2 - way.y1))
     share_in_time = F.least(F.try_divide(CUTOFFS[-1] - F.col("cost"), "minutes"), F.lit(1.0))
     samples = (
-        allowed.withColumn("node_id", F.col("end.node_id"))
+        allowed.withColumn("node_id", F.col(f"{near}.node_id"))
         .join(times, ["network", "node_id"])
-        .withColumn("steps", F.greatest(F.ceil(extent * CELLS_PER_DEGREE), F.lit(1)))
+        .withColumn("steps", F.floor(extent * per_degree) + 1)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.floor(F.col("steps") * share_in_time))))
     )
     share = F.col("step") / F.col("steps")
     return samples.groupBy(
         *_TRIP,
-        F.floor((back.x1 + (back.x2 - back.x1) * share) * CELLS_PER_DEGREE).alias("cell_x"),
-        F.floor((back.y1 + (back.y2 - back.y1) * share) * CELLS_PER_DEGREE).alias("cell_y"),
+        F.floor((way.x1 + (way.x2 - way.x1) * share) * per_degree).alias("cell_x"),
+        F.floor((way.y1 + (way.y2 - way.y1) * share) * per_degree).alias("cell_y"),
     ).agg(F.min(F.col("cost") + F.col("minutes") * share).alias("cost"))
 
 
@@ -51,7 +55,7 @@ def build_isochrones(streets: StreetMap, places: DataFrame, modes: Sequence[Trav
     The bands of a route always nest. A place without a point gets null shapes.
     """
     allowed = materialize(moves(streets.segments(), modes))
-    cells = _street_cells(allowed, minutes_to_places(allowed, places, modes))
+    cells = street_cells(allowed, minutes_to_places(allowed, places, modes), CELLS_PER_DEGREE)
     on_foot = {"reach": LONGEST_WALK_TO_STREET_M / CELL_M, "cost_per_cell": CELL_M / (WALKING_SPEED * 1000 / 60)}
     edges = contour_edges(cells, _TRIP, CUTOFFS, CELLS_PER_DEGREE, **on_foot)
 

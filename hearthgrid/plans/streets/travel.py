@@ -68,6 +68,17 @@ def moves(segments: DataFrame, modes: Sequence[TravelMode]) -> DataFrame:
     return allowed.select("network", "start", "end", "length_m", minutes.alias("minutes"))
 
 
+def nearest_nodes(allowed: DataFrame, points: DataFrame) -> DataFrame:
+    """Each distinct longitude and latitude with the `node_id` of the nearest end of a move, and its `distance_m`."""
+    nodes = NearestIndex(allowed.select(F.inline(F.array("start", "end"))).distinct(), tie_break=["node_id"])
+    return nodes.nearest(points.select(*POINT).distinct(), POINT).select(*POINT, "target.node_id", "distance_m")
+
+
+def first_cutoff(minutes: Column) -> Column:
+    """The least cutoff that some minutes fit, or null if there is none."""
+    return F.coalesce(*[F.when(minutes <= cutoff, cutoff) for cutoff in CUTOFFS])
+
+
 def _prepare(arcs: DataFrame, entrances: int) -> tuple[Router, NearestIndex]:
     """A router over stored moves that have a `cost`, and an index of each network's nodes to attach places to."""
     nodes = materialize(arcs.select("network", F.inline(F.array("start", "end"))).distinct())
@@ -80,14 +91,17 @@ def _prepare(arcs: DataFrame, entrances: int) -> tuple[Router, NearestIndex]:
     return router, index
 
 
-def minutes_to_places(allowed: DataFrame, places: DataFrame, modes: Sequence[TravelMode]) -> DataFrame:
+def minutes_to_places(
+    allowed: DataFrame, places: DataFrame, modes: Sequence[TravelMode], leaving: bool = False
+) -> DataFrame:
     """The least minutes from each node to each place within the last cutoff: network, origin, node_id, cost.
 
-    `allowed` is a stored table of `moves`. Trips end at a place, so the search starts at its entrances and follows
-    the moves backwards.
+    `allowed` is a stored table of `moves`. The search starts at a place's entrances and follows the moves
+    backwards, or forwards for trips `leaving` the place.
     """
-    backwards = allowed.select("network", "start", "end", "minutes").toDF("network", "end", "start", "cost")
-    router, nodes = _prepare(backwards, ENTRANCES)
+    ends = ["start", "end"] if leaving else ["end", "start"]
+    arcs = allowed.select("network", "start", "end", "minutes").toDF("network", *ends, "cost")
+    router, nodes = _prepare(arcs, ENTRANCES)
     trips = places.select(
         F.explode(F.lit([mode.name for mode in modes])).alias("network"),
         F.col("place_name").alias("origin"),
@@ -117,7 +131,7 @@ def drive_time_to_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     allowed = materialize(moves(StreetMap.read(spark, data_dir).segments(), [CAR]))
     times, minutes = minutes_to_places(allowed, read_table(spark, data_dir, "places"), [CAR]), F.col("cost")
-    band = F.coalesce(*[F.when(minutes <= cutoff, cutoff) for cutoff in CUTOFFS])
+    band = first_cutoff(minutes)
     return times.select("origin", "node_id", minutes, band).toDF("place_name", "node_id", "minutes", "cutoff_time")
 
 

@@ -1,15 +1,18 @@
 import json
+import math
 from itertools import pairwise
 
 import pytest
 
+from hearthgrid.operators.contours import contour_edges
 from hearthgrid.operators.tiles import Box
+from hearthgrid.plans.streets.departures import departure_bands
 from hearthgrid.plans.streets.isochrones import isochrone_build, save_isochrones
 from hearthgrid.plans.streets.network import StreetMap, clip_map
 from hearthgrid.plans.surroundings.bands import load_bands
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sql_specs import sql_specs
-from tests.brute_force import covers, shared_area
+from tests.brute_force import covers, edges_of, shared_area
 from tests.comparing import assert_same_frames, connect
 from tests.made_up import read_rows
 
@@ -64,6 +67,27 @@ def test_drawn_bands_grow_and_hold_every_node_that_drives_there_in_time(spark, s
     assert drives and all(covers(shapes[place, "CAR", cutoff], *points[node]) for place, node, _, cutoff in drives)
 
 
+@pytest.mark.parametrize(("latitude", "columns"), [(0, 2), (65, 5), (-70, 6), (85, 26)])
+def test_a_walk_reaches_as_far_east_and_west_at_any_latitude(spark, latitude, columns):
+    cell = spark.createDataFrame([("trip", 1, latitude * 512, 0.0)], ["name", "cell_x", "cell_y", "cost"])
+    edges = contour_edges(cell, ["name"], [10], per_degree=512, reach=2.3, cost_per_cell=1)
+    assert edges.selectExpr("min(x1) * 512", "max(x1) * 512").first() == (1 - columns, 2 + columns)
+
+
+def test_departure_bands_follow_one_way_streets_outwards(spark, crossroads):
+    bands = sorted(departure_bands(spark, crossroads).collect())
+
+    # The entrances are the centre and its two neighbours. West, at 50 km/h, no road leads back; east is 12 km/h.
+    counts = [("centre", minutes, 7 + (minutes >= 40), 2 + (minutes >= 40)) for minutes in range(10, 61, 5)]
+    assert [band[:4] for band in bands] == counts
+    for band in bands:
+        shape = json.loads(band.shape)["coordinates"]
+        west, east = -min(0.01 + 50 * band.cutoff_time / 60, 30), 0.01 + 12 * band.cutoff_time / 60
+        assert all(covers(shape, (west + (east - west) * step / 500) * KM, 1e-12) for step in range(501))
+        beyond = [math.hypot(max(west - x / KM, x / KM - east, 0), y / KM) for x, y, *_ in edges_of(shape)]
+        assert 0 < min(beyond) and max(beyond) < 0.5
+
+
 def test_clipping_twice_changes_nothing(spark, crossroads, warehouse):
     box = Box(west=0.5 * KM, south=-1, east=1.5 * KM, north=1)
     once = clip_map(warehouse, StreetMap.read(spark, crossroads), box)
