@@ -1,6 +1,7 @@
 """Points and distances on the globe."""
 
 import math
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -30,9 +31,9 @@ def metres_to(struct: str) -> Column:
     return distance_m(*map(F.col, [*POINT, f"{struct}.longitude", f"{struct}.latitude"]))
 
 
-def unit_vector() -> dict[str, Column]:
+def unit_vector(point: Sequence[str] = POINT) -> dict[str, Column]:
     """The x, y and z of a row's point on the unit sphere, where neither the poles nor longitude 180 are special."""
-    longitude, latitude = F.radians("longitude"), F.radians("latitude")
+    longitude, latitude = map(F.radians, point)
     return {"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}
 
 

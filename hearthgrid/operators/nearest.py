@@ -13,7 +13,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.sphere import POINT, chord, is_point, metres_to, unit_vector
+from hearthgrid.functions.sphere import EARTH_RADIUS_M, POINT, chord, is_point, metres_to, unit_vector
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import top_rows
@@ -65,10 +65,8 @@ class NearestIndex:
         self._tie_break = [F.asc_nulls_last(f"target.{name}") for name in tie_break]
 
         packed = targets.where(is_point()).select(*by, *POINT, F.struct("*").alias("target"))
-        # However many targets share a point, only the first few can ever be chosen.
-        eligible = top_rows(packed, [*by, *POINT], self._tie_break, count).drop("position")
         vector = {f"site_{axis}": value for axis, value in unit_vector().items()}
-        sites = stage(eligible.withColumns(vector), digest=F.bit_xor(F.xxhash64("target")))
+        sites = stage(self._eligible(packed).withColumns(vector), digest=F.bit_xor(F.xxhash64("target")))
         self.digest: int | None = sites.metrics["digest"]
 
         self._levels = self._build_levels(sites.rows)
@@ -96,14 +94,26 @@ class NearestIndex:
             children = level.join(frontier, [*self._by, "parent"]).where(to_box <= bound).select(*carried, *measures)
             frontier = children.withColumn("bound", tighter_bound).where(F.col("to_box") <= bound)
 
-        candidates = self._sites.join(frontier, [*self._by, "parent"]).where(to_site <= bound)
-        measured = candidates.select(*point, metres_to("target").alias("distance_m"), "target")
+        candidates = self._sites.join(frontier, [*self._by, "parent"])
+        measured = self._measure(candidates).select(*point, "distance_m", "target")
         if within_m < math.inf:
             measured = measured.where(F.col("distance_m") <= within_m)
         nearness = F.floor(F.col("distance_m") * 100 + 0.5) if whole_cm else F.col("distance_m")
         ranked = top_rows(measured, point, [nearness, *self._tie_break], self._count)
         return ranked.select(*keys, "position", "distance_m", "target")
 
+    def _eligible(self, targets: DataFrame) -> DataFrame:
+        """However many targets share a point, only the first few can ever be chosen."""
+        return top_rows(targets, [*self._by, *POINT], self._tie_break, self._count).drop("position")
+
+    def _extent(self, axis: str) -> tuple[Column, Column]:
+        """How far a target reaches along one axis."""
+        return F.col(f"site_{axis}"), F.col(f"site_{axis}")
+
+    def _measure(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that lie within their point's bound, with distance_m."""
+        return candidates.where(_chord_to_site() <= F.col("bound")).withColumn("distance_m", metres_to("target"))
+
     def _known_reach(self, keys: Sequence[str]) -> Column:
         """Each cell shows one of its targets. Enough of those are known to lie within this chord of the point."""
         cells_of_point = Window.partitionBy(*keys)
@@ -136,10 +146,36 @@ class NearestIndex:
         depth = F.col("depth")
         summary = [F.count("*").alias("targets"), F.lit(0).cast("bigint").alias("root")]
         for axis in "xyz":
-            site = f"site_{axis}"
-            summary += [F.min(site).alias(f"low_{axis}"), F.max(site).alias(f"high_{axis}"), F.first(site).alias(site)]
+            site, (low, high) = f"site_{axis}", self._extent(axis)
+            summary += [F.min(low).alias(f"low_{axis}"), F.max(high).alias(f"high_{axis}"), F.first(site).alias(site)]
         return (
             sites.withColumn("depth", F.explode(F.lit(list(depths))))
             .groupBy(*self._by, depth, _cell(depth).alias("cell"), _cell(depth - DEPTH_STEP).alias("parent"))
             .agg(*summary)
         )
+
+
+class SegmentIndex(NearestIndex):
+    """Short lines, each from its point to its end_longitude and end_latitude, prepared for finding the nearest.
+
+    A line is taken to be straight in space, which is off by millimetres if it is a few hundred metres long.
+    """
+
+    def __init__(self, segments: DataFrame, by: Sequence[str] = ()):
+        super().__init__(segments.distinct(), tie_break=POINT, by=by)
+
+    def _eligible(self, targets: DataFrame) -> DataFrame:
+        end = unit_vector(["target.end_longitude", "target.end_latitude"])
+        return targets.withColumns({f"end_{axis}": value for axis, value in end.items()})
+
+    def _extent(self, axis: str) -> tuple[Column, Column]:
+        return F.least(f"site_{axis}", f"end_{axis}"), F.greatest(f"site_{axis}", f"end_{axis}")
+
+    def _measure(self, candidates: DataFrame) -> DataFrame:
+        line = {axis: F.col(f"end_{axis}") - F.col(f"site_{axis}") for axis in "xyz"}
+        offset = {axis: F.col(axis) - F.col(f"site_{axis}") for axis in "xyz"}
+        along = F.try_divide(*(sum(line[axis] * other[axis] for axis in "xyz") for other in (offset, line)))
+        to_line = _length(lambda axis: offset[axis] - F.col("along") * line[axis])
+        metres = 2 * EARTH_RADIUS_M * F.asin(F.least(to_line / 2, F.lit(1.0)))
+        closest = candidates.withColumn("along", F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0)))
+        return closest.where(to_line <= F.col("bound")).withColumn("distance_m", metres)

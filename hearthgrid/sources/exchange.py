@@ -1,6 +1,7 @@
 """The file formats in which surroundings are exchanged: store CSV, places and isochrone JSON, GeoJSON."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,14 @@ def read_isochrone_json(spark: SparkSession, path: str, is_array: bool = False)
     return records.withColumnRenamed("mode", "commute_mode")
 
 
+def write_features(rows: DataFrame, root: str, key: str, properties: Sequence[str]) -> None:
+    """Write each row's GeoJSON `shape` as a feature of the FeatureCollection at its `file_path` below `root`."""
+    described = F.struct(*properties).alias("properties")
+    feature = F.struct(F.lit("Feature").alias("type"), F.col(key).alias("id"), described)
+    texts = rows.select("file_path", _json_with_shape(feature, "geometry").alias("text"))
+    write_named_files(texts, root, Layout('{"type":"FeatureCollection","features":[\n', ",\n", "\n]}\n"))
+
+
 def write_feature_collections(features: DataFrame, root: str) -> dict[int, str]:
     """Write flood features as FeatureCollections, and return the folder that each return period went to.
 
@@ -80,13 +89,7 @@ def write_feature_collections(features: DataFrame, root: str) -> dict[int, str]:
     sizes = dict(features.groupBy("return_period").count().collect())
     files = math.ceil(max(sizes.values(), default=1) / FEATURES_PER_FILE)
     file_path = F.format_string("%d/part_%d.geojson", "return_period", F.pmod(F.xxhash64("feature_id"), F.lit(files)))
-    feature = F.struct(
-        F.lit("Feature").alias("type"),
-        F.col("feature_id").alias("id"),
-        F.struct("return_period").alias("properties"),
-    )
-    rows = features.select(file_path.alias("file_path"), _json_with_shape(feature, "geometry").alias("text"))
-    write_named_files(rows, root, Layout('{"type":"FeatureCollection","features":[\n', ",\n", "\n]}\n"))
+    write_features(features.withColumn("file_path", file_path), root, "feature_id", ["return_period"])
     return {period: f"{root}/{period}" for period in sizes}
 
 
