@@ -35,10 +35,13 @@ class Listings:
         """The rows of all loads that pass cleaning and the serving constraints: one per listing and day."""
         return self._accept(on_all_cores(self.raw))
 
+    def latest_records(self) -> DataFrame:
+        """The raw records of the latest load."""
+        return self.raw.where(F.col("scrape_day") == self.raw.select(F.max("scrape_day")).scalar())
+
     def latest(self) -> DataFrame:
         """The accepted rows of the latest load."""
-        latest_day = self.raw.select(F.max("scrape_day")).scalar()
-        return self._accept(self.raw.where(F.col("scrape_day") == latest_day))
+        return self._accept(self.latest_records())
 
     def current(self) -> DataFrame:
         """What the feed's current table holds once every load has been applied."""
