@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthgrid.plans.archive import backfill, inspection, packing
 from hearthgrid.plans.crawl import paging, tiling
-from hearthgrid.plans.feeds import current, fields, snapshots, validation
-from hearthgrid.plans.flood import loading, risk, shapes
+from hearthgrid.plans.feeds import current, fields, pins, snapshots, validation
+from hearthgrid.plans.flood import access, distance, loading, risk, shapes
 from hearthgrid.plans.history import changes, ledgers, relisting, rentals
-from hearthgrid.plans.market import sketches, summaries, value
+from hearthgrid.plans.market import price_index, sketches, summaries, value
 from hearthgrid.plans.models import estimates, segments
-from hearthgrid.plans.serving import daily, reports, saved_searches, searches, views, wide
-from hearthgrid.plans.streets import isochrones, network, travel
+from hearthgrid.plans.serving import areas, daily, reports, saved_searches, searches, views, wide
+from hearthgrid.plans.streets import comparison, departures, isochrones, network, travel
 from hearthgrid.plans.surroundings import band_geometry, bands, commutes, stores
 from hearthgrid.streaming import alerts, ingest, prices, sessions, unpacking
 
@@ -35,6 +35,7 @@ _QUERIES: tuple[Query, ...] = (
     validation.quarantine_reasons,
     current.sale_current_load,
     current.rental_current_load,
+    pins.sale_pin_repair,
     # The page archive
     packing.sale_page_archive,
     packing.rental_page_archive,
@@ -70,6 +71,8 @@ _QUERIES: tuple[Query, ...] = (
     shapes.flood_zone_outlines,
     shapes.flood_cover_by_cell,
     shapes.flood_shape_simplify,
+    distance.flood_zone_distance,
+    access.flood_road_access,
     # Searches, reports and the daily runs
     wide.sale_wide_refresh,
     wide.rental_wide_refresh,
@@ -81,10 +84,12 @@ _QUERIES: tuple[Query, ...] = (
     searches.search_near_misses,
     searches.search_daily_changes,
     saved_searches.saved_search_matches,
+    areas.saved_search_areas,
     views.serving_views_setup,
     reports.candidate_html_reports,
     daily.sale_daily_run,
     daily.rental_daily_run,
+    daily.archive_daily_run,
     # History
     changes.sale_daily_changes,
     changes.rental_daily_changes,
@@ -98,6 +103,7 @@ _QUERIES: tuple[Query, ...] = (
     summaries.market_rollup,
     summaries.rent_to_price,
     summaries.landlord_portfolios,
+    price_index.asking_price_index,
     value.sale_comparables,
     value.best_value_frontier,
     sketches.price_quantiles_approx,
@@ -108,6 +114,8 @@ _QUERIES: tuple[Query, ...] = (
     travel.drive_time_to_places,
     travel.street_distance_to_store,
     isochrones.isochrone_build,
+    departures.departure_bands,
+    comparison.router_drive_comparison,
     # Models
     estimates.sale_price_model,
     estimates.rent_model,

@@ -14,16 +14,18 @@ from hearthgrid.feeds import FEEDS, RENTAL, SALE
 from hearthgrid.plans.archive.backfill import backfill_snapshots
 from hearthgrid.plans.archive.packing import archive_rental_pages, archive_sale_pages
 from hearthgrid.plans.flood.loading import load_flood_map
-from hearthgrid.plans.serving.daily import run_day
+from hearthgrid.plans.serving.daily import run_archive_day, run_day
 from hearthgrid.plans.serving.views import ServingViews
 from hearthgrid.plans.serving.wide import WIDE
+from hearthgrid.plans.streets.departures import save_departure_bands
 from hearthgrid.plans.streets.isochrones import save_isochrones
 from hearthgrid.plans.streets.network import StreetMap
 from hearthgrid.plans.surroundings.bands import load_bands
+from hearthgrid.plans.surroundings.inputs import read_surroundings
 from hearthgrid.plans.surroundings.stored import stored_surroundings
 from hearthgrid.plans.surroundings.stores import load_stores
 from hearthgrid.session import build_session
-from hearthgrid.sources.archives import read_archive_folder, stream_files
+from hearthgrid.sources.archives import stream_files
 from hearthgrid.sources.tables import read_table, stream_table
 from hearthgrid.sources.warehouse import Warehouse
 from hearthgrid.streaming.ingest import ingest
@@ -38,6 +40,14 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     published.groupBy("search_name", "report").count().orderBy("search_name", "report").show()
 
 
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run both feeds' daily jobs from a folder of zipped JSON pages."""
+    loaded = args.surroundings and stored_surroundings(Warehouse(spark, args.surroundings))
+    around = loaded or read_surroundings(spark, args.tables)
+    published = run_archive_day(spark, args.input, around, args.output, args.day, args.force)
+    published.groupBy("search_name", "report").count().orderBy("search_name", "report").show()
+
+
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a feed's snapshots and current table up to date from its files as they land."""
     feed = FEEDS[args.feed]
@@ -55,7 +65,7 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a feed's missing snapshots from a folder of zipped JSON pages."""
     warehouse = Warehouse(spark, f"{args.output}/{args.feed}")
-    days = backfill_snapshots(warehouse, FEEDS[args.feed], read_archive_folder(spark, args.input), args.force)
+    days = backfill_snapshots(warehouse, FEEDS[args.feed], args.input, args.force)
     print(f"wrote {len(days)} days")
 
 
@@ -78,7 +88,8 @@ def surroundings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def isochrones(spark: SparkSession, args: argparse.Namespace) -> None:
     """Draw commute bands from the street map and save them as JSON."""
-    save_isochrones(StreetMap.read(spark, args.input), read_table(spark, args.input, "places"), args.output)
+    save = save_departure_bands if args.leaving else save_isochrones
+    save(StreetMap.read(spark, args.input), read_table(spark, args.input, "places"), args.output)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,6 +139,13 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--force", action="store_true", help="clean finished days again")
     options.add_argument("--strict", action="store_true", help="fail on an unreadable record")
 
+    options = command(replay, "input", "output")
+    options.add_argument("--day", type=date.fromisoformat, help="the last day to load (default: the latest)")
+    options.add_argument("--force", action="store_true", help="build finished days again")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--surroundings", help="a folder of loaded surroundings")
+    source.add_argument("--tables", help="a folder of input tables to take the surroundings from")
+
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--every", help="keep running with this interval, such as '1 minute'")
     streaming.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
@@ -146,7 +164,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("feed", choices=FEEDS)
     options.add_argument("--force", action="store_true", help="build finished days again")
 
-    command(isochrones, "input", "output")
+    options = command(isochrones, "input", "output")
+    options.add_argument("--leaving", action="store_true", help="draw car bands for trips that start at the places")
+
     options = command(surroundings, "output")
     options.add_argument("--bands", help="isochrones as JSON Lines")
     options.add_argument("--bands-are-array", action="store_true", help="the isochrones are a JSON array")
