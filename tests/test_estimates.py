@@ -9,7 +9,7 @@ from hearthgrid.plans.models import estimates
 from hearthgrid.plans.models.segments import market_segments
 from hearthgrid.sql_specs import sql_specs
 from tests.comparing import connect
-from tests.made_up import march, rental, sale
+from tests.made_up import march, rental, sale, small_town
 
 
 @pytest.mark.parametrize(
@@ -45,6 +45,25 @@ def test_held_out_rents_and_absurd_features_do_no_harm(spark, tables):
     assert len(cheap) == 34 and all(1000 <= price <= 1580 for price in cheap.values())
 
 
+@pytest.mark.parametrize(
+    ("query", "record", "field", "values"),
+    [
+        (estimates.sale_price_model, sale, "priceunformattedvalue", ("300000", "900000")),
+        (estimates.rental_area_impute, rental, "sq_feet", ("500", "2000")),
+        (estimates.sale_type_classifier, sale, "building_type", ("House", "Apartment")),
+    ],
+)
+def test_held_out_labels_change_no_prediction(spark, tables, query, record, field, values):
+    def predictions(held_out_value: str) -> dict:
+        training = [record(no, 1, bedrooms=str(1 + no % 2 * 3), **{field: values[no % 2]}) for no in range(20)]
+        held_out = [record(no, 2 + no % 4, bedrooms="4", **{field: held_out_value}) for no in range(100, 160)]
+        data_dir = tables(**{f"{record.__name__}_listings": training + held_out}, **small_town())
+        return {row[0]: row[-1] for row in query(spark, data_dir).collect()}
+
+    one, other = map(predictions, values)
+    assert one == pytest.approx(other) and len(one) == 80 and len(set(one.values())) > 1
+
+
 def test_types_are_mostly_right(spark, sample_dir):
     rows = estimates.sale_type_classifier(spark, sample_dir).toPandas()
     held_out, commonest = rows[rows.held_out], rows[~rows.held_out].known_type.mode()[0]
@@ -145,3 +164,15 @@ def test_distinct_estimates_do_not_depend_on_order_or_repeats(spark, warehouse):
         sketches.summarize_ids(warehouse, rows, [march(1)])
         estimated |= {row.listings for row in sketches.trailing_listings(warehouse).collect()}
     assert len(estimated) == 1
+
+
+def test_running_sketches_take_new_and_late_days(spark, warehouse):
+    rows = [(march(day), 10.0 * day) for day in (1, 2, 2, 2, 4)]
+    prices = spark.createDataFrame(rows, "scrape_day date, price double")
+    for day in (3, 1, 4, 2):
+        sketches.summarize_prices(warehouse, prices, [march(day)])
+
+    medians = sketches.price_quantiles(warehouse, [50]).where("span = 'to_date'").drop("span", "percent")
+
+    assert sorted(medians.collect()) == [(march(1), 1, 10), (march(2), 4, 20), (march(4), 5, 20)]
+    assert warehouse.days(sketches.RUNNING_SKETCHES)[march(1)] == 2
