@@ -22,6 +22,7 @@ from hearthgrid.llm import vectors
 from hearthgrid.llm.nn_descent import neighbour_graph
 from hearthgrid.llm.tables import read_table
 from hearthgrid.operators.partitioning import spread
+from hearthgrid.operators.ranking import top_rows
 from hearthgrid.scratch import materialize, shuffles_discarded, stage
 
 # A walk starts from about this many random nodes, and from the node with the query's own vector if there is one.
@@ -77,7 +78,8 @@ class NeighbourIndex:
         """Each query's nearest found: `query_id`, `rank` from 1, `vec_id`, and the exact inner product as `score`.
 
         Queries have the columns of the indexed rows and follow the same rules. Ties go to the smaller id. A wider
-        `beam` finds more of the true neighbours and costs in proportion.
+        `beam` finds more of the true neighbours and costs in proportion. A query gets all candidates if there are
+        too few, and no rows from an empty index.
         """
         if not 0 < neighbours <= self.most_neighbours:
             raise ValueError(f"this index answers for 1 to {self.most_neighbours} neighbours")
@@ -138,6 +140,28 @@ class NeighbourIndex:
             graph.unpersist()
 
 
+def measure_recall(found: DataFrame, embeddings: DataFrame, neighbours: int = 20, most_queries: int = 200) -> float:
+    """The share of their true neighbours that a search among `embeddings` has `found` for some of them.
+
+    Up to `most_queries` of the queries, picked by a hash, are compared with every vector. A result that ties with the
+    last true neighbour counts as one. Without any result there is nothing to miss, and the recall is 1.
+    """
+    rows = vectors.usable_vectors(embeddings)
+    picked = found.select("query_id").toDF("vec_id").distinct().orderBy(F.xxhash64("vec_id")).limit(most_queries)
+    block = rows.join(F.broadcast(picked), "vec_id").agg(F.collect_list(F.struct("vec_id", "vector"))).scalar()
+    scored = (
+        spread(rows, "vec_id")
+        .withColumn("block", block)
+        .select("vec_id", "vector", F.inline("block").alias("query_id", "query"))
+        .where(F.col("vec_id") != F.col("query_id"))
+        .select("query_id", vectors.inner_product("query", "vector").alias("exact"))
+    )
+    nearest = top_rows(scored, ["query_id"], [F.desc("exact")], neighbours).groupBy("query_id")
+    truth = stage(nearest.agg(F.min("exact").alias("least"), F.count("*").alias("wanted")), wanted=F.sum("wanted"))
+    hits = found.join(truth.rows, "query_id").where((F.col("score") >= F.col("least")) & (F.col("rank") <= neighbours))
+    return hits.count() / truth.metrics["wanted"] if truth.count else 1.0
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product that the search finds."""
     embeddings = read_table(spark, data_dir, "embeddings")
