@@ -31,7 +31,10 @@ def rendered(html: Column) -> Column:
 
 
 def with_visible_text(pages: DataFrame) -> DataFrame:
-    """All rows with the `title` and `text` of their `html`, which replace any columns of those names."""
+    """All rows with the `title` and `text` of their `html`, which replace any columns of those names.
+
+    Each row is rendered on its own, so repeated rows stay repeated and an empty table stays empty.
+    """
     page = rendered(F.col("html"))
     return pages.withColumns({"title": page["title"], "text": page["text"]})
 

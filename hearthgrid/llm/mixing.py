@@ -104,8 +104,7 @@ def _numbered(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
     starts = Lookup.of(dealt.groupBy("stream", "bucket").count().withColumn("earlier", earlier))
     within = F.row_number().over(Window.partitionBy("stream", "bucket").orderBy(draw, "row.doc_id"))
-    # Buckets are even, so a join that cannot be broadcast needs no salt, and shares its shuffle with the sort.
-    joined = dealt.join(F.broadcast(starts.rows) if starts.is_small else starts.rows, ["stream", "bucket"])
+    joined = starts.join_even(dealt, ["stream", "bucket"])
     numbered = joined.select("row", "stream", (F.col("earlier") + within - 1).alias("number"))
     return numbered, starts.rows.groupBy("stream").agg(F.sum("count").alias("size"))
 
@@ -116,7 +115,8 @@ def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
     Ordered by position, the rows that are in the mix follow the target weights. The others continue the schedule,
     in which sources that have run out leave their slots empty; a source's last block may be short. Rows of a source
     without weight have no slot and are not in the mix. Texts are never read, repeated rows get a place each, and
-    columns with the names above are replaced.
+    columns with the names above are replaced. Equal deadlines go to the source that is named first, a null id is
+    shuffled like any other, and an empty table stays empty.
     """
     shares = mixture.shares()
     period, streams = sum(shares), {source: stream for stream, source in enumerate(mixture.weights)}

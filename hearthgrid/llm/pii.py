@@ -143,7 +143,11 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def redact_documents(documents: DataFrame, model: SpanModel) -> DataFrame:
-    """All rows and columns, with `text` redacted. Each row is treated on its own, so repeated rows stay repeated."""
+    """All rows and columns, with `text` redacted from beginning to end.
+
+    Each row is treated on its own, so repeated rows stay repeated and an empty table stays empty. Null and empty
+    texts stay as they are, and so do all other columns, whatever their names.
+    """
     return documents.withColumn("text", redacted(F.col("text"), personal_spans(F.col("text"), model)))
 
 

@@ -54,7 +54,11 @@ def quality_score(text: Column, model: ByteNetwork) -> Column:
 
 
 def keep_good_documents(documents: DataFrame, model: ByteNetwork, threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    """The rows whose `text` scores at least `threshold`, with all their columns. Each row is judged on its own."""
+    """The rows whose `text` scores at least `threshold`, with all their columns, whatever their names.
+
+    Each row is judged by its own text alone, so repeated rows stay or go together and other nulls do not matter. An
+    empty table stays empty.
+    """
     return documents.where(quality_score(F.col("text"), model) >= threshold)
 
 

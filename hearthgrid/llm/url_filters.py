@@ -92,6 +92,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     decides, then that with the longest path; on a tie blocking wins, then the least list name. A capture without
     such an entry, or without a URL or time, is not blocked and has nulls. URLs of any length are taken whole,
     repeated rows stay, and columns with the names above are replaced. A timestamp with a zone counts by its UTC day.
+    Empty lists block nothing, and no captures give no rows.
     """
     depths = {
         "labels": F.regexp_count(F.substring_index("entry", "/", 1), F.lit(r"\.")) + 1,

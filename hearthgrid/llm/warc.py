@@ -141,7 +141,7 @@ def write_warc(
     Of pages with equal payloads of at least `least_revisit_bytes`, only the one with the least id is stored whole,
     and the others revisit it. Record ids read urn:<crawl>:page:<id>. Null html is an empty payload, a null or empty
     URL is about:blank, a null id is left out of the record id, and every repeated row gets a record. Pages of any
-    length are kept whole, and other columns are ignored.
+    length are kept whole, and other columns are ignored. An empty table leaves the folder empty.
     """
     if not re.fullmatch(r"[A-Za-z0-9-]+", crawl) or not warc_format.DATE.fullmatch(date):
         raise ValueError("a crawl is named by letters, digits and hyphens, and dated like 2024-03-01T12:00:00Z")
