@@ -7,16 +7,18 @@
 3. Sets connected by keys form a cluster, which is cut into packs of bounded size. Within a pack, sets that share a
    key are compared by Hamming distance, and then exactly.
 4. Every pack also holds its cluster's most central set, so a huge group of near copies is linked in linear time.
-   Only the sets left unconnected to it still meet other packs, two packs to a task.
+   Only sets that are left unconnected to it, and have few shingles of their own, still meet the other packs, two
+   packs to a task.
 
 Tasks return one link per set, never all pairs. No candidate is capped or sampled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from hearthgrid.llm.parity_sketch import Pack, Similarity
@@ -25,46 +27,54 @@ from hearthgrid.operators.components import connected_components
 from hearthgrid.operators.joins import Lookup, with_group_totals
 from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import first_rows
-from hearthgrid.scratch import Staged, materialize, stage
+from hearthgrid.scratch import Staged, materialize, only_result, shuffles_discarded, stage
 
 # A pack holds about this many sets, or fewer if they have more than about this many shingles in all.
 PACK_SETS = 400
 PACK_SHINGLES = 2_000_000
+HOT_KEY_HOLDERS = 200
 STRICT_COPIES = Similarity(shingle_words=4, percent=85)
 
 SKETCH_COLUMNS = {
-    "doc_id": ("bigint", pa.int64()),
-    "n_shingles": ("bigint", pa.int64()),
-    "set_digest": ("binary", pa.binary()),
-    "differences": ("int", pa.int32()),
-    "keys_by_band": ("map<int, array<bigint>>", pa.map_(pa.int32(), pa.list_(pa.int64()))),
+    "doc_id": pa.int64(),
+    "n_shingles": pa.int64(),
+    "set_digest": pa.binary(),
+    "bands": pa.list_(pa.struct({"band": pa.int32(), "differences": pa.int32(), "keys": pa.list_(pa.int64())})),
 }
+# Two marks in the low bits of a pack's number. Packs that share one need not meet.
+IS_CORE, IS_LOOSE = 1, 2
 
 
 def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Each text's set size and digest, the `differences` that a partner may have, and its keys in each band."""
-    schema = pa.schema({name: kind for name, (_, kind) in SKETCH_COLUMNS.items()})
+    """Each text's set size and digest, and in each band its keys and the `differences` that a partner may have."""
+    schema = pa.schema(SKETCH_COLUMNS)
 
     def sketch(doc_id: pa.Scalar, text: pa.Scalar) -> tuple:
-        shingles = rule.shingles(text.as_py() or b"")
-        keys = [(band, rule.keys(shingles, band)) for band in rule.bands(len(shingles))]
-        return doc_id.as_py(), len(shingles), xxh3_128_digest(shingles), rule.most_differences(len(shingles)), keys
+        size = len(shingles := rule.shingles(text.as_py() or b""))
+        bands = [(band, rule.most_differences(size, band), rule.keys(shingles, band)) for band in rule.bands(size)]
+        return doc_id.as_py(), size, xxh3_128_digest(shingles), bands
 
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             yield pa.record_batch(list(zip(*map(sketch, batch["doc_id"], batch["text"]))), schema=schema)
 
-    return texts.mapInArrow(sketch_all, ", ".join(f"{name} {kind}" for name, (kind, _) in SKETCH_COLUMNS.items()))
+    return texts.mapInArrow(sketch_all, from_arrow_schema(schema))
+
+
+def _private_counts(rows: DataFrame, owner: Sequence[str], values: Column) -> DataFrame:
+    """Each `owner` with the number of its `values` that no other row has, as `private`, if there are any."""
+    holders = rows.select(*owner, F.explode(values).alias("value")).groupBy("value")
+    counted = holders.agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in owner))
+    return counted.where(F.col("holders") == 1).groupBy(*owner).agg(F.count("*").alias("private"))
 
 
 def _with_shared_keys(sketches: DataFrame) -> DataFrame:
     """The sketches that have few enough keys which no other sketch has."""
-    holders = sketches.select("doc_id", "band", F.explode("keys").alias("key")).groupBy("key")
-    sole = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("band").alias("band"))
-    private = sole.where(F.col("holders") == 1).groupBy("doc_id", "band").agg(F.count("*").alias("private"))
-    budgets = sketches.select("doc_id", "band", "differences").join(private, ["doc_id", "band"], "left")
-    hopeful = budgets.where(F.coalesce("private", F.lit(0)) <= F.col("differences")).select("doc_id", "band")
-    return Lookup.of(hopeful).join(sketches, ["doc_id", "band"], "left_semi")
+    owner = ["doc_id", "band"]
+    counts = _private_counts(sketches, owner, F.col("keys"))
+    budgets = sketches.select(*owner, "differences").join(counts, owner, "left")
+    hopeful = budgets.where(F.zeroifnull("private") <= F.col("differences")).select(*owner)
+    return Lookup.of(hopeful).join_even(sketches, owner, "left_semi")
 
 
 def _with_rarest_keys(sketches: DataFrame) -> DataFrame:
@@ -73,15 +83,19 @@ def _with_rarest_keys(sketches: DataFrame) -> DataFrame:
     `anchors` are the least nodes that hold those keys. `private` counts the keys that no other node holds.
     """
     numbered = materialize(sketches.withColumn("node", F.monotonically_increasing_id()))
-    keyed = numbered.withColumn("key", F.explode("keys")).drop("keys")
-    counts = keyed.groupBy("key").agg(F.count("*").alias("holders"), F.min("node").alias("anchor"))
-    counted = Lookup.of(counts.where(F.col("holders") > 1)).join(keyed, ["key"], "left")
-    ranked = counted.groupBy("node", "doc_id", "band", "n_shingles", "differences").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "key", "anchor"))).alias("ranked"),
-        F.count_if(F.isnull("holders")).alias("private"),
-    )
-    rarest = F.slice("ranked", F.col("private") + 1, F.col("differences") + 1 - F.col("private"))
-    hopeful = ranked.where(F.col("private") <= F.col("differences"))
+    keyed = numbered.select("node", F.explode("keys").alias("key"))
+    totals = {"holders": F.count("*"), "anchor": F.min("node")}
+    counts = keyed.groupBy("key").agg(*(total.alias(name) for name, total in totals.items()))
+    # The totals of a hot key are looked up, and its rows stay apart. All other keys are totalled in a window.
+    marked = Lookup.of(counts.where(F.col("holders") > HOT_KEY_HOLDERS)).join(keyed, ["key"], "left")
+    same_key = Window.partitionBy("key", F.when(F.isnotnull("holders"), F.col("node")))
+    totalled = marked.withColumns({name: F.coalesce(name, total.over(same_key)) for name, total in totals.items()})
+    shared = totalled.where(F.col("holders") > 1).groupBy("node")
+    ranked = shared.agg(F.sort_array(F.collect_list(F.struct("holders", "key", "anchor"))).alias("ranked"))
+    counted = numbered.withColumn("keys", F.size("keys")).join(ranked, "node")
+    private, differences = F.col("private"), F.col("differences")
+    hopeful = counted.withColumn("private", F.col("keys") - F.size("ranked")).where(private <= differences)
+    rarest = F.slice("ranked", 1, differences + 1 - private)
     return hopeful.withColumns({"keys": rarest["key"], "anchors": F.array_distinct(rarest["anchor"])}).drop("ranked")
 
 
@@ -91,7 +105,8 @@ def _clustered(nodes: DataFrame, texts: DataFrame) -> Staged:
     clusters = connected_components(stored.select(F.explode("anchors").alias("a"), F.col("node").alias("b")))
     centre = F.min(F.struct("private", "node"))["node"].alias("centre")
     members = with_group_totals(stored.drop("anchors").join(clusters, "node"), ["component"], centre, _packs_needed())
-    return stage(Lookup.of(members.drop("component")).join(texts, ["doc_id"]), most_packs=F.max("packs"))
+    wanted_texts = Lookup.of(stored.select("doc_id")).join_even(texts, ["doc_id"], "left_semi")
+    return stage(wanted_texts.join(members.drop("component"), "doc_id"), most_packs=F.max("packs"))
 
 
 def _packs_needed() -> Column:
@@ -118,19 +133,37 @@ def _within_packs(members: DataFrame, rule: Similarity) -> DataFrame:
     return _compare(members.withColumn("group", F.col("doc_id")).withColumn("tile", tile), rule)
 
 
+def _with_looseness(members: DataFrame, rule: Similarity) -> DataFrame:
+    """The nodes that share enough shingles with their cluster to link at all, marked if `is_loose`.
+
+    Of two linked sets, the smaller has at most half of their differences. A loose set has more shingles of its own
+    than that allows, so no two loose sets link, even if they have a long passage in common.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        own = (rule.shingles(text.as_py()).view("int64") ^ centre.as_py() for text, centre in zip(texts, centres))
+        return pa.array(own, pa.list_(pa.int64()))
+
+    counts = _private_counts(members, ["node"], shingles("text", "centre"))
+    private, size = F.zeroifnull("private"), F.col("n_shingles")
+    hopeful = members.drop("private").join(counts, "node", "left").where(rule.allows(private, 2 * size - private))
+    return hopeful.withColumn("is_loose", ~rule.allows(private, size))
+
+
 def _across_packs(members: DataFrame, linked: DataFrame, rule: Similarity) -> DataFrame:
-    """Let the nodes that `linked` leaves apart from their centre meet all nodes with which they share a key."""
+    """Let nodes that share a key meet, unless both are loose or `linked` has connected both to their centre."""
     central = linked.where(F.col("node") == F.col("centre")).select("centre", F.col("merged").alias("group")).distinct()
-    grouped = members.drop("packs").join(linked.groupBy("node").agg(F.min("merged").alias("group")), "node")
-    marked = Lookup.of(central.withColumn("is_core", F.lit(True))).join(grouped, ["centre", "group"], "left")
-    sized = with_group_totals(marked.fillna({"is_core": False}), ["centre", "is_core"], _packs_needed())
-    # The core's packs have negative numbers, and need not meet each other.
-    number = F.pmod(F.xxhash64("doc_id"), F.col("packs"))
-    packed = sized.withColumn("pack", F.when(F.col("is_core"), -1 - number).otherwise(number))
+    groups = linked.groupBy("node").agg(F.min("merged").alias("group"))
+    grouped = _with_looseness(members.drop("packs"), rule).join(groups, "node")
+    marked = Lookup.of(central.withColumn("core", F.lit(IS_CORE))).join(grouped, ["centre", "group"], "left")
+    marks = F.zeroifnull("core") + F.col("is_loose").cast("int") * IS_LOOSE
+    sized = with_group_totals(marked.withColumn("marks", marks), ["centre", "marks"], _packs_needed())
+    packed = sized.withColumn("pack", F.shiftleft(F.pmod(F.xxhash64("doc_id"), F.col("packs")), 2) + F.col("marks"))
 
     keyed = packed.select("node", "pack", F.explode("keys").alias("key"))
     holding = Lookup.of(keyed.groupBy("key").agg(F.collect_set("pack").alias("others")))
-    wanted = F.filter("others", lambda other: F.greatest(other, "pack") >= 0)
+    wanted = F.filter("others", lambda other: other.bitwiseAND(F.col("pack")).bitwiseAND(IS_CORE | IS_LOOSE) == 0)
     met = F.array_distinct(F.flatten(F.collect_list(wanted))).alias("others")
     routed = packed.join(holding.join(keyed, ["key"]).groupBy("node").agg(met), "node")
     tile = F.sort_array(F.array("pack", "other"))
@@ -139,7 +172,7 @@ def _across_packs(members: DataFrame, linked: DataFrame, rule: Similarity) -> Da
 
 def _least_linked(sketches: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """Each linked `set_id` with the least one that it is connected to, as `component_id`."""
-    banded = sketches.select("doc_id", "n_shingles", "differences", F.explode("keys_by_band").alias("band", "keys"))
+    banded = sketches.select("doc_id", "n_shingles", F.inline("bands"))
     members = _clustered(_with_rarest_keys(_with_shared_keys(banded)), texts)
     linked = materialize(_within_packs(members.rows, rule))
     if (members.metrics["most_packs"] or 0) > 1:
@@ -150,18 +183,24 @@ def _least_linked(sketches: DataFrame, texts: DataFrame, rule: Similarity) -> Da
 
 
 def _one_row_per_id(documents: DataFrame) -> DataFrame:
-    """The rows that have an id, and of those that share one the row with the least text. Only these are shuffled."""
-    identified = documents.where(F.isnotnull("doc_id"))
-    repeated = stage(identified.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    """Of rows that share an id, only the one with the least text. No other rows are shuffled."""
+    ids = documents.select("doc_id").dropna()
+    repeated = stage(ids.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
     if not repeated.count:
-        return identified
-    single, several = (Lookup.staged(repeated).join(identified, ["doc_id"], how) for how in ("left_anti", "left_semi"))
+        return documents
+    single, several = (Lookup.staged(repeated).join(documents, ["doc_id"], how) for how in ("left_anti", "left_semi"))
     chosen = first_rows(several.select(F.struct("*").alias("row")), ["row.doc_id"], ["row.text"]).select("row.*")
     return single.unionByName(chosen).select(*documents.columns)
 
 
 def _groups(documents: DataFrame, rule: Similarity) -> DataFrame:
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    """The stored groups. The sketches and shuffles behind them are freed, as they are about as large as the texts."""
+    with shuffles_discarded(documents.sparkSession):
+        return only_result(documents.sparkSession, lambda: _label_documents(documents, rule))
+
+
+def _label_documents(documents: DataFrame, rule: Similarity) -> DataFrame:
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna(subset="doc_id")
     sketches = materialize(_sketches(texts, rule))
     same_sets = sketches.where(F.col("n_shingles") > 0).groupBy("set_digest")
     copied = same_sets.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")).where(F.col("copies") > 1)
@@ -172,7 +211,7 @@ def _groups(documents: DataFrame, rule: Similarity) -> DataFrame:
 
     distinct_sets = with_set_id(sketches).where(F.col("set_id") == F.col("doc_id"))
     components = Lookup.of(_least_linked(distinct_sets, texts, rule))
-    labelled = components.join(with_set_id(sketches.drop("keys_by_band")), ["set_id"], "left")
+    labelled = components.join(with_set_id(sketches.drop("bands")), ["set_id"], "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("component_id"))
 
 
@@ -182,16 +221,19 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
     Words are split at ASCII white space, and A to Z are lower-cased. A text with too few words is one shingle. Null
     and blank texts have none and link with nothing. A similarity right on the threshold links. Texts are read whole.
     Rows without an id are left out, of rows with the same id the one with the least text counts, and other columns
-    are ignored.
+    are ignored. An empty table gives no rows.
     """
     return _groups(_one_row_per_id(documents.select("doc_id", "text")), rule)
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """Of each of the `near_duplicate_groups`, one row with the least id, with all its columns."""
+    """Of each of the `near_duplicate_groups`, one row with the least id, with all its columns.
+
+    Rows without an id belong to no group, and stay.
+    """
     rows = _one_row_per_id(documents)
     surplus = _groups(rows, rule).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return Lookup.of(surplus).join(rows, ["doc_id"], "left_anti").select(*documents.columns)
+    return Lookup.of(surplus).join_even(rows, ["doc_id"], "left_anti").select(*documents.columns)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ that is the XOR of their shingles' whole hashes, which makes chance agreement va
 
 from collections import defaultdict
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -45,12 +45,13 @@ class Similarity:
         hashes = np.sort(_mix(hashes))
         return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
 
-    def most_differences(self, size: int) -> int:
-        """The largest symmetric difference between a set of this size and any set that it links with."""
-        return size * (100 - self.percent) // self.percent
+    def most_differences(self, size: int, band: int) -> int:
+        """The largest symmetric difference between a set of this size and a partner that it meets in a band."""
+        largest_partner = size * 100 // self.percent if size < 1 << band else 1 << band
+        return (size + largest_partner) * (100 - self.percent) // (100 + self.percent)
 
-    def allows(self, differences: np.ndarray | int, summed_sizes: np.ndarray | int) -> np.ndarray | bool:
-        """Whether two sets link, given their symmetric difference. It restates the Jaccard test in integers."""
+    def allows(self, differences: Any, summed_sizes: Any) -> Any:
+        """Whether two sets link, given their symmetric difference, as numbers, arrays or columns."""
         return differences * (100 + self.percent) <= summed_sizes * (100 - self.percent)
 
     def bands(self, size: int) -> range:
@@ -60,11 +61,11 @@ class Similarity:
 
     def spare_keys(self, band: int) -> int:
         """A set offers this many keys more than it may differ in, and so shares this many with every partner."""
-        return 2 + self.most_differences(1 << band) // 4
+        return 2 + self.most_differences((1 << band) - 1, band) // 4
 
     def blocks(self, band: int) -> int:
-        """Enough for the keys of the largest set that is sketched in a band."""
-        return self.most_differences((100 << band) // self.percent) + self.spare_keys(band)
+        """Enough for even the largest set of a band to leave out its emptiest blocks."""
+        return self.most_differences((1 << band) - 1, band) + 2 * self.spare_keys(band)
 
     def keys(self, shingles: np.ndarray, band: int) -> np.ndarray:
         """The join keys of a set's fullest blocks. All sets rank equal blocks alike, so no partner is missed."""
@@ -73,7 +74,7 @@ class Similarity:
         keys = _mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 48))
         np.bitwise_xor.at(keys, block_of, shingles)
         fullest_first = np.argsort(-np.bincount(block_of, minlength=blocks), kind="stable")
-        return keys[fullest_first[: self.most_differences(len(shingles)) + self.spare_keys(band)]].view(np.int64)
+        return keys[fullest_first[: self.most_differences(len(shingles), band) + self.spare_keys(band)]].view(np.int64)
 
 
 def _bit_of(shingles: np.ndarray, blocks: int) -> np.ndarray:
