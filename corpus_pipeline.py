@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables. Its
 result is written as Parquet to the shared checkpoint folder and read back, so a lost executor never costs more than
-the stage at hand. Every stage passes other columns through, and gives an empty table for an empty one.
+the stage at hand. Every stage reads texts whole, however long, passes other columns through whatever their names,
+and gives an empty table for an empty one. Only the second stage merges repeated rows.
 """
 
 from collections.abc import Callable
@@ -24,7 +25,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked at 80 percent of their five-word shingles.
 
-    Null and blank texts are nobody's copies and stay. A repeated id stays once, and a row without an id goes.
+    Null and blank texts are nobody's copies and stay, as do rows without an id. A repeated id stays once.
     """
     return jaccard.drop_near_duplicates(docs)
 
