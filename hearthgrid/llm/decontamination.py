@@ -106,12 +106,15 @@ def _weighted_shingles(items: DataFrame, length: int) -> DataFrame:
 
 def _similarities(documents: DataFrame, items: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """The weighted Jaccard similarity of each candidate: the lesser counts of all shingles over the greater."""
-    # Texts are split after the join, and so only those with a candidate are.
-    suspects = Lookup.of(candidates.distinct()).join(documents.withColumn("text_key", _text_key()), ["text_key"])
-    first = F.greatest("first_word", F.lit(0))
-    stretch = F.slice(_words("text"), first + 1, F.col("first_word") + F.col("length") - first)
+    by_text = candidates.groupBy("text_key").agg(F.collect_set(F.struct("item", "length", "first_word")).alias("own"))
+    suspects = Lookup.of(by_text).join_even(documents.withColumn("text_key", _text_key()), ["text_key"])
+    # A text is split once, however many candidates it has.
+    suspects = suspects.withColumn("words", _words("text")).select("doc_id", "text_key", "words", F.inline("own"))
+    first = F.greatest(F.least("first_word", F.size("words") - F.col("length")), F.lit(0))
+    cut = suspects.withColumns({"first_word": first, "stretch": F.slice("words", first + 1, F.col("length"))})
     place = ["doc_id", "text_key", "item", "first_word"]
-    shingles = suspects.select(*place, F.explode(let(stretch, lambda words: _shingles(words, length))).alias("shingle"))
+    stretches = cut.select(*place, "stretch").dropDuplicates(place)
+    shingles = stretches.select(*place, F.explode(_shingles(F.col("stretch"), length)).alias("shingle"))
     counted = shingles.groupBy(*place, "shingle").agg(F.count("*").alias("found"))
 
     weighted = Lookup.of(_weighted_shingles(items, length))
@@ -146,9 +149,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: MatchRu
     Shingles that many items share, such as a common instruction, weigh less; those foreign to the item weigh 1.
     Verbatim copies are always found, in texts of any length. Null and empty texts hold no item, and an item with
     fewer words than a shingle matches nothing. Of equally good places the first counts, repeated rows count once,
-    and other columns are ignored.
+    and other columns are ignored. A null id is reported as null. If either table is empty, so is the result.
     """
-    best = F.min(F.struct((-F.col("similarity")).alias("rank"), F.greatest("first_word", F.lit(0)).alias("first_word")))
+    best = F.min(F.struct((-F.col("similarity")).alias("rank"), "first_word"))
     by_pair = _leaks(documents, benchmark, rule).groupBy("doc_id", "item_id")
     return by_pair.agg(F.max("similarity").alias("similarity"), best["first_word"].alias("first_word"))
 
@@ -157,7 +160,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, rule: MatchRule =
     """The rows in which `find_contamination` finds nothing, with all their columns. Each is judged by its own text."""
     leaking = Lookup.of(_leaks(documents, benchmark, rule).select("text_key").distinct())
     keyed = documents.select(F.struct("*").alias("row"), _text_key().alias("text_key"))
-    return leaking.join(keyed, ["text_key"], "left_anti").select("row.*")
+    return leaking.join_even(keyed, ["text_key"], "left_anti").select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ kept in the bytes of eight integers, the lanes, so one addition advances eight o
 small tiles; larger tiles add up two smaller ones, and a window adds up a few neighbouring tiles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import combinations
 from operator import add
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from hearthgrid.llm.arrays import steps
 
 LANES = [f"lane_{number}" for number in range(8)]
-LOWEST_BITS = 0x0101010101010101
+LOWEST_BITS, EVEN_BITS = 0x0101010101010101, 0x5555555555555555
+# Sums that fill all 64 bits start with the sign bit set, so that they cannot overflow. That inverts their top bit.
+SIGN_BIT = -(1 << 63)
 
 
 class Shape(NamedTuple):
@@ -50,29 +52,46 @@ def fitting_shape(features: Column) -> Column:
     return F.greatest(*(F.when(features >= shape.span, number) for number, shape in enumerate(SHAPES)))
 
 
-def _tallies(parts: Column, group: int, of_features: bool) -> Column:
-    """The lanes of each whole group of neighbouring parts, which are feature hashes or the lanes of smaller tiles."""
+def _in_groups(parts: Column, size: int, combine: Callable[[list[Column]], Column]) -> Column:
+    """One value for each whole group of so many neighbouring parts."""
+    starts = steps(F.size(parts) - size, size)
+    groups = F.transform(starts, lambda first: F.struct(*(parts[first + at].alias(f"_{at}") for at in range(size))))
+    return F.transform(groups, lambda group: combine([group[f"_{at}"] for at in range(size)]))
 
-    def lane_of(part: Column, lane: int) -> Column:
-        return F.shiftright(part, lane).bitwiseAND(LOWEST_BITS) if of_features else part[LANES[lane]]
 
-    def total(members: Column) -> Column:
-        sums = (reduce(add, (lane_of(members[f"_{at}"], lane) for at in range(group))) for lane in range(len(LANES)))
-        return F.struct(*(value.alias(name) for value, name in zip(sums, LANES)))
+def _smallest_tiles(features: Column, size: int) -> Column:
+    """The lanes of tiles of up to three features. Their tallies fit two bits, so two sums hold all 64 at first."""
 
-    starts = steps(F.size(parts) - group, group)
-    groups = F.transform(starts, lambda first: F.struct(*(parts[first + at].alias(f"_{at}") for at in range(group))))
-    return F.transform(groups, total)
+    def total(hashes: list[Column]) -> Column:
+        first, *others = (one.bitwiseAND(EVEN_BITS) for one in hashes)
+        return reduce(add, others, first.bitwiseOR(SIGN_BIT)).bitwiseXOR(SIGN_BIT)
+
+    def packed(hashes: list[Column]) -> Column:
+        return F.struct(total(hashes).alias("even"), total([F.shiftright(one, 1) for one in hashes]).alias("odd"))
+
+    def lanes(sums: Column) -> Column:
+        shifted = (F.shiftright(sums[half], shift) for shift in (0, 2, 4, 6) for half in ("even", "odd"))
+        return F.struct(*(bits.bitwiseAND(3 * LOWEST_BITS).alias(name) for bits, name in zip(shifted, LANES)))
+
+    return F.transform(_in_groups(features, size, packed), lanes)
+
+
+def _doubled_tiles(tiles: Column) -> Column:
+    return _in_groups(tiles, 2, lambda pair: F.struct(*((pair[0][name] + pair[1][name]).alias(name) for name in LANES)))
+
+
+def _with_tiles(rows: DataFrame, size: int) -> DataFrame:
+    if f"tiles_of_{size}" in rows.columns:
+        return rows
+    if size <= 3:
+        return rows.withColumn(f"tiles_of_{size}", _smallest_tiles(F.col("features"), size))
+    return _with_tiles(rows, size // 2).withColumn(f"tiles_of_{size}", _doubled_tiles(F.col(f"tiles_of_{size // 2}")))
 
 
 def window_fingerprints(rows: DataFrame, shapes: Sequence[int]) -> DataFrame:
     """Replace the array `features` by a row for each window: its `shape`, its `start` and its `fingerprint`."""
     carried = [name for name in rows.columns if name != "features"]
-    sizes = sorted({SHAPES[shape].tile for shape in shapes})
-    for size in sizes:
-        doubled = size % 2 == 0 and size // 2 in sizes
-        parts, group = (f"tiles_of_{size // 2}", 2) if doubled else ("features", size)
-        rows = rows.withColumn(f"tiles_of_{size}", _tallies(F.col(parts), group, of_features=not doubled))
+    rows = reduce(_with_tiles, sorted({SHAPES[shape].tile for shape in shapes}), rows)
 
     def described(shape: int) -> Column:
         fields = {"shape": shape, **SHAPES[shape]._asdict(), "tallies": F.col(f"tiles_of_{SHAPES[shape].tile}")}
@@ -84,14 +103,14 @@ def window_fingerprints(rows: DataFrame, shapes: Sequence[int]) -> DataFrame:
         .withColumn("first_tile", F.explode(steps(F.size("tallies") - tiles, F.col("step"))))
         .withColumns({f"part_{at}": F.when(tiles > at, F.get("tallies", first + at)) for at in range(most_tiles)})
         # Added to a lane, this raises the top bit of exactly those bytes whose tally is over half the window.
-        .withColumn("bias", (127 - F.shiftright(F.col("tile") * tiles, 1)) * LOWEST_BITS + -(1 << 63))
+        .withColumn("bias", ((127 - F.shiftright(F.col("tile") * tiles, 1)) * LOWEST_BITS).bitwiseOR(SIGN_BIT))
     )
 
     def majority(lane: int) -> Column:
         parts = (F.coalesce(F.col(f"part_{at}")[LANES[lane]], F.lit(0)) for at in range(most_tiles))
         return F.shiftleft(F.shiftright(reduce(add, parts, F.col("bias")), 7).bitwiseAND(LOWEST_BITS), lane)
 
-    # The bias starts from the least integer so that no sum overflows, which leaves the top byte inverted.
+    # The inverted top bits of the eight lanes make up the top byte.
     fingerprint = reduce(lambda bits, lane: bits.bitwiseXOR(majority(lane)), range(len(LANES)), F.lit(-1 << 56))
     return windows.select(*carried, "shape", (first * F.col("tile")).alias("start"), fingerprint.alias("fingerprint"))
 
