@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.feeds import RENTAL, SALE
-from hearthgrid.functions.dates import on_days
+from hearthgrid.functions.dates import midnight, on_days
 from hearthgrid.functions.logic import names_where
 from hearthgrid.functions.prices import LEAST_SALE_PRICE
 from hearthgrid.functions.text import district
@@ -29,8 +29,9 @@ def change_feed(accepted: DataFrame, key: str, loads: Sequence[date], may_mean_t
         return ~old[name].eqNullSafe(new[name]) & (~stays_today if name in may_mean_today else True)
 
     differing = names_where({name: differs(name) for name in compared})
+    crawled = midnight(F.col("scrape_day")).alias("scrape_dt")
     return (
-        beside_previous_load(accepted.select(key, "scrape_day", "scrape_dt", *compared), key, loads)
+        beside_previous_load(accepted.select(key, "scrape_day", crawled, *compared), key, loads)
         .where(old.isNull() | new.isNull() | (differing != ""))
         .select(
             key,
