@@ -36,7 +36,11 @@ def _densities(matcher: Matcher, folded: str) -> dict[int, float]:
 
 
 def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
-    """The probability that a whole text, of any length, is toxic. Null and empty texts score as those without hits."""
+    """The probability that a whole text, of any length, is toxic.
+
+    Null and empty texts score as those without hits. Nothing but the text is read, so repeated rows score alike,
+    other columns cannot clash, and an empty table gets no scores.
+    """
     entries, weights = list(lexicon.weights), list(lexicon.weights.values())
 
     @F.arrow_udf("double")
@@ -121,7 +125,7 @@ def fit_lexicon(
     with scratch_scope(documents.sparkSession):
         labelled = labelled_sample(documents, labels, "toxic", most_documents).withColumn("folded", folded("text"))
         once = [F.min(F.col("doc_id").cast("bigint")).alias("doc_id"), F.max(F.col("label").cast("int")).alias("label")]
-        sample = materialize(spread(labelled, "folded").groupBy("folded").agg(*once))
+        sample = materialize(spread(labelled.groupBy("folded").agg(*once), "doc_id"))
         entries = _candidate_entries(sample, most_entries)
         hits = _hit_table(sample, entries, exceptions)
     if not len(hits):
