@@ -27,12 +27,14 @@ from hearthgrid.operators.components import connected_components
 from hearthgrid.operators.joins import Lookup, with_group_totals
 from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import first_rows
-from hearthgrid.scratch import Staged, materialize, only_result, shuffles_discarded, stage
+from hearthgrid.scratch import Staged, materialize, only_result, session_setting, shuffles_discarded, stage
 
 # A pack holds about this many sets, or fewer if they have more than about this many shingles in all.
 PACK_SETS = 400
 PACK_SHINGLES = 2_000_000
 HOT_KEY_HOLDERS = 200
+# Texts reach Python in batches of this size. Both sides hold several copies of a batch outside the heap.
+TEXT_BATCH = "4m"
 STRICT_COPIES = Similarity(shingle_words=4, percent=85)
 
 SKETCH_COLUMNS = {
@@ -201,7 +203,8 @@ def _groups(documents: DataFrame, rule: Similarity) -> DataFrame:
 
 def _label_documents(documents: DataFrame, rule: Similarity) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna(subset="doc_id")
-    sketches = materialize(_sketches(texts, rule))
+    with session_setting(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH):
+        sketches = materialize(_sketches(texts, rule))
     same_sets = sketches.where(F.col("n_shingles") > 0).groupBy("set_digest")
     copied = same_sets.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")).where(F.col("copies") > 1)
     copies = Lookup.of(copied.drop("copies"))
