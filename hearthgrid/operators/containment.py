@@ -27,7 +27,7 @@ from hearthgrid.scratch import stage
 ANGLE_DECIMALS = 9
 # A span that crosses more grid columns than this is filed under columns that are this many times as wide.
 LONG_SPAN = 32
-# Edges are counted along one line per strip, at this share of its height, where no round coordinate lies.
+# Edges are counted along one line per strip, at this share of its height, where no corner is likely to lie.
 COUNTING_LINE = 0.4142135623730951
 
 

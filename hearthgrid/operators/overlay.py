@@ -122,7 +122,7 @@ def _locate(indexes: Sequence[ZoneIndex], points: DataFrame, keys: Sequence[str]
 def _touching(pairs: DataFrame, indexes: Sequence[ZoneIndex], corners: DataFrame) -> DataFrame:
     """Links a, b between owners whose edges meet, or of which one has a corner within the other.
 
-    Cutting rounds an edge's ends, so whether two meet is decided on the edges as they were given.
+    Cutting moves an edge by floating-point error, so whether two meet is decided on the edges as they were given.
     """
     a, b = _edge(_uncut("a")), _edge(_uncut("b"))
     b_start, b_end, a_start, a_end = map(F.signum, _sides(a, b).values())
@@ -188,12 +188,14 @@ def _pieces(pairs: DataFrame) -> DataFrame:
     return steps.where(is_own & (Edge.of_row().length() > TOLERANCE)).select(*_OWNED, *Edge._fields, "uncut")
 
 
-def _exposed(pairs: DataFrame, indexes: Sequence[ZoneIndex], with_bare: bool = False) -> DataFrame:
+def _exposed(pairs: DataFrame, indexes: Sequence[ZoneIndex], for_reuse: bool = False) -> DataFrame:
     """The pieces that have covered ground on one `hand` only: 1 for left and -1 for right.
 
-    `with_bare` adds those with none on either, such as spikes, whose hand is 0.
+    Pieces `for_reuse` in a further overlay keep their `uncut` edge. They also include those with covered ground on
+    neither hand, such as spikes, whose hand is 0.
     """
-    pieces = materialize(_pieces(pairs).withColumnRenamed("owner", "own_owner").drop(*[] if with_bare else ["uncut"]))
+    pieces = _pieces(pairs).withColumnRenamed("owner", "own_owner")
+    pieces = materialize(pieces if for_reuse else pieces.drop("uncut"))
     piece, hand = Edge.of_row(), F.col("hand")
     offset = hand * TOLERANCE / piece.length()
     beside = {
@@ -202,7 +204,7 @@ def _exposed(pairs: DataFrame, indexes: Sequence[ZoneIndex], with_bare: bool = F
     }
     probes = pieces.withColumn("hand", F.explode(F.lit([1, -1]))).withColumns(beside)
     covered = _locate(indexes, probes, [*pieces.columns, "hand"]).drop("owner")
-    if with_bare:
+    if for_reuse:
         covered = covered.unionByName(pieces.withColumn("hand", F.lit(0)))
     hands = covered.groupBy(*pieces.columns).agg(F.min(hand).alias("least"), F.max(hand).alias("most"))
     exposed = hands.where(F.col("most") - F.col("least") < 2).withColumnRenamed("own_owner", "owner")
@@ -226,7 +228,7 @@ def _dissolve_lots(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     merged = with_component_totals(parts, "polygon_id", _touching(*laid_out(lot, edges), corners), *least)
 
     members = edges.join(merged.select("polygon_id", "merged_id"), "polygon_id")
-    exposed = _exposed(*laid_out(F.col("merged_id"), members), with_bare=True)
+    exposed = _exposed(*laid_out(F.col("merged_id"), members), for_reuse=True)
     outlines = exposed.drop("layer").withColumnRenamed("owner", "polygon_id").join(merged, "polygon_id")
     renamed = {"owner": F.col("least_owner"), "polygon_id": F.col("merged_id"), "token": F.abs("hand")}
     northwards = dict(zip(Edge._fields, Edge.of_row().pointing_north()))

@@ -31,6 +31,7 @@ def test_components_over_several_passes(spark, monkeypatch):
 def test_routes_across_many_tiles_and_through_a_hub(spark, monkeypatch):
     monkeypatch.setattr(routing, "NODES_PER_TILE", 30)
     monkeypatch.setattr(routing, "ARCS_PER_NODE", 10)
+    monkeypatch.setattr(routing, "SWEEPS_PER_COMPACTION", 2)
     chance = random.Random(2)
     nodes = [(10 * x + y, x / 100 - 0.045, y / 100 - 0.025) for x, y in product(range(10), repeat=2)]
     steps = [(a, b) for (a, *here), (b, *there) in product(nodes, repeat=2) if math.dist(here, there) < 0.011]

@@ -1,5 +1,7 @@
 """What happens when one key, point or shape holds a third of all rows."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +64,12 @@ def test_a_tower_is_searched_without_pairing_its_homes(spark):
 
 def test_a_shape_repeated_many_times_is_overlaid_once(spark, tables):
     pond, sheet = polygon(rectangle(0, 0, 0.002, 0.002)), polygon(rectangle(0.001, 0, 0.003, 0.002))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
 
     (zone,) = flood_zone_outlines(spark, tables(flood_features=flood(sheet, *[pond] * 20_000))).collect()
 
+    assert [path.name.partition("-")[0] for path in set(shared.glob("*/*")) - before] == ["warehouse"]
     assert (zone.zone_id, zone.features, zone.area_sq_deg) == (1, 20_001, pytest.approx(6e-6))
 
 
