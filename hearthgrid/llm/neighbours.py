@@ -7,6 +7,7 @@ graph stays where it is. Neither vectors nor links are ever broadcast or collect
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -23,7 +24,7 @@ from hearthgrid.llm.nn_descent import neighbour_graph
 from hearthgrid.llm.tables import read_table
 from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import top_rows
-from hearthgrid.scratch import materialize, shuffles_discarded, stage
+from hearthgrid.scratch import materialize, session_setting, shuffles_discarded, stage
 
 # A walk starts from about this many random nodes, and from the node with the query's own vector if there is one.
 ENTRY_NODES = 24
@@ -33,6 +34,13 @@ SETTLED_SHARE = 1 / 16
 RESCORED_PER_RESULT = 3
 
 
+@contextmanager
+def _in_small_steps(spark: SparkSession) -> Iterator[None]:
+    """Free each step's shuffle files, and keep batches small, as every row carries a whole neighbourhood."""
+    with shuffles_discarded(spark), session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        yield
+
+
 def _score_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each visit, a list of the nodes `around` the visited one that beat the query's `bar`."""
     for batch in filter(len, batches):
@@ -67,7 +75,7 @@ class NeighbourIndex:
         non-finite component. A repeated id keeps its least vector. Shorter vectors count as padded with zeros.
         Equal vectors share one node, however many they are. Other columns are ignored.
         """
-        with shuffles_discarded(embeddings.sparkSession):
+        with _in_small_steps(embeddings.sparkSession):
             usable = stage(vectors.usable_vectors(embeddings), dimensions=F.max(F.size("vector")))
             dimensions = usable.metrics["dimensions"] or 1
             nodes = stage(vectors.as_nodes(usable.rows, dimensions, most_neighbours + 1))
@@ -84,7 +92,7 @@ class NeighbourIndex:
         if not 0 < neighbours <= self.most_neighbours:
             raise ValueError(f"this index answers for 1 to {self.most_neighbours} neighbours")
         rescored = RESCORED_PER_RESULT * (neighbours + 1)
-        with shuffles_discarded(queries.sparkSession):
+        with _in_small_steps(queries.sparkSession):
             asked = materialize(vectors.usable_vectors(queries))
             walkers = materialize(vectors.as_nodes(asked, self.dimensions, 1).withColumnRenamed("node", "key"))
             beams = self._walk(walkers, max(beam, rescored), neighbours + 1)
