@@ -1,10 +1,11 @@
 """Reading and writing folders of Zstandard WARC files.
 
-Tasks stream the files from and to shared storage, so a file may be far larger than memory. A file appears whole or
-not at all, and a retried task replaces its own.
+Tasks stream the files from and to shared storage, so a file may be far larger than memory, and a large one is decoded
+by many tasks. A file appears whole or not at all, and a retried task replaces its own.
 """
 
 import io
+import math
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -34,7 +35,9 @@ RECORD_COLUMNS = {
     "http_head": pa.binary(),
     "payload": pa.binary(),
 }
+SPLIT_COLUMNS = {"path": pa.string(), "length": pa.int64(), **dict.fromkeys(warc_format.Split._fields, pa.int64())}
 BATCH_BYTES = 8 * 1024 * 1024
+SPLIT_BYTES = 128 * 1024 * 1024
 # A file's dictionary has this size, and is trained on the beginnings of its first records, up to so many bytes.
 DICTIONARY_BYTES = 32 * 1024
 TRAINING_BYTES = 2 * 1024 * 1024
@@ -43,11 +46,35 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 URI_SIGNS = "!#$%&'()*+,/:;=?@[]"
 
 
-def _records(path: str, size: int, most_record_bytes: int) -> Iterator[tuple[dict, int]]:
-    """Each frame of a file as a row, with the bytes that the row holds."""
+def _open(path: str) -> BinaryIO:
     files, location = file_system(path)
-    with io.BufferedReader(files.open_input_file(location), 1 << 20) as file:
-        for frame in warc_format.read_frames(file, size, most_record_bytes):
+    return io.BufferedReader(files.open_input_file(location), 1 << 20)
+
+
+def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    """The splits of each `path` and `length`. Only files that need several are opened, and their splits dealt out."""
+    schema = pa.schema(SPLIT_COLUMNS)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with _open(listed["path"]) as file:
+                splits = warc_format.cut_into_splits(file, listed["length"], split_bytes)
+                yield pa.RecordBatch.from_pylist([listed | split._asdict() for split in splits], schema)
+
+    is_large = F.col("length") > split_bytes
+    whole = {"start": F.lit(0), "stop": F.col("length"), "dictionary": F.lit(None).cast("bigint")}
+    small, large = files.where(~is_large).withColumns(whole), files.where(is_large)
+    (large_bytes,) = large.agg(F.sum("length")).first()
+    if not large_bytes:
+        return small
+    tasks = math.ceil(large_bytes / split_bytes)
+    return small.unionByName(large.mapInArrow(cut, from_arrow_schema(schema)).repartition(tasks))
+
+
+def _records(path: str, size: int, split: warc_format.Split, most_record_bytes: int) -> Iterator[tuple[dict, int]]:
+    """Each frame of a split as a row, with the bytes that the row holds."""
+    with _open(path) as file:
+        for frame in warc_format.read_frames(file, size, most_record_bytes, split):
             row = {"file_path": path, "offset": frame.offset, "frame_bytes": frame.length, "error": frame.error}
             try:
                 row |= {} if frame.error else warc_format.parse_record(frame.content)._asdict()
@@ -56,19 +83,27 @@ def _records(path: str, size: int, most_record_bytes: int) -> Iterator[tuple[dic
             yield row, len(path) + len(frame.content or b"")
 
 
-def read_warc(spark: SparkSession, folder: str, strict: bool = False, most_record_bytes: int = 1 << 30) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    folder: str,
+    strict: bool = False,
+    most_record_bytes: int = 1 << 30,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
     """A row for each record of every .warc.zst file below a folder, with its `headers`, `http_head` and `payload`.
 
     `offset` and `frame_bytes` locate the record in its file. A damaged one, or one that unpacks to more than
     `most_record_bytes`, has only those and an `error`, and reading goes on behind it; if `strict`, the job fails
-    instead. Empty files and folders give no rows. Each file is read by one task.
+    instead. Empty files and folders give no rows. A file of more than `split_bytes` is decoded by several tasks,
+    each with the file's dictionary and about so many bytes of whole frames.
     """
     schema = pa.schema(RECORD_COLUMNS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            for row, size in _records(file["path"], file["length"], most_record_bytes):
+            split = warc_format.Split(file["start"], file["stop"], file["dictionary"])
+            for row, size in _records(file["path"], file["length"], split, most_record_bytes):
                 if strict and row["error"]:
                     raise ValueError(f"{row['error']} at byte {row['offset']} of {row['file_path']}")
                 rows.append(row)
@@ -79,7 +114,7 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = False, most_recor
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    return listing.select("path", "length").mapInArrow(read, from_arrow_schema(schema))
+    return _splits(listing.select("path", "length"), split_bytes).mapInArrow(read, from_arrow_schema(schema))
 
 
 def _page_record(page: dict, crawl: str, date: str) -> bytes:

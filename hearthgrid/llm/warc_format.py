@@ -1,7 +1,7 @@
 """WARC records (ISO 28500) in Zstandard files, as the IIPC's "Zstandard Compression for WARC Files" lays them out.
 
 A file may begin with a skippable frame that holds a dictionary, which may itself be compressed. Every record is a
-frame of its own, so damage to one leaves the others readable.
+frame of its own, so damage to one leaves the others readable, and a file can be read in independent splits.
 """
 
 import base64
@@ -9,6 +9,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -17,6 +18,8 @@ import zstandard
 FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_MAGIC = 0x184D2A5D
+# From RFC 8878: the longest frame header, its flag for a closing checksum, and the block type that repeats one byte.
+FRAME_HEADER_BYTES, CHECKSUM_FLAG, RUN_LENGTH_BLOCK = 18, 0b100, 1
 # The header fields that every record must have, and those that some types need besides.
 MANDATORY_FIELDS = ("warc-record-id", "warc-type", "warc-date", "content-length")
 FIELDS_BY_TYPE = {
@@ -42,6 +45,14 @@ class Frame(NamedTuple):
     error: str | None = None
 
 
+class Split(NamedTuple):
+    """The frames that begin from `start` until before `stop`, and where an earlier frame holds their `dictionary`."""
+
+    start: int
+    stop: int
+    dictionary: int | None = None
+
+
 class Record(NamedTuple):
     """Header fields by lower-case name, and the block, parted into any HTTP head and the payload."""
 
@@ -137,12 +148,65 @@ def _next_frame(file: BinaryIO, offset: int, size: int) -> int:
     return size
 
 
-def read_frames(file: BinaryIO, size: int, most_bytes: int) -> Iterator[Frame]:
-    """The record frames of a seekable file of `size` bytes, one in memory at a time. Damage is stepped over."""
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+def _opening(file: BinaryIO, offset: int) -> tuple[int, int]:
+    """The magic number at an offset, and the length that follows it if the frame is a skippable one."""
+    file.seek(offset)
+    return struct.unpack("<II", file.read(8).ljust(8, b"\0"))
+
+
+def _stated_end(file: BinaryIO, offset: int, size: int) -> int | None:
+    """Where the frame at an offset ends by its headers alone, or None if no whole frame is there."""
+    magic, skipped = _opening(file, offset)
+    if magic in SKIPPABLE_MAGICS:
+        return end if (end := offset + 8 + skipped) <= size else None
+    file.seek(offset)
+    header = file.read(FRAME_HEADER_BYTES).ljust(FRAME_HEADER_BYTES, b"\0")
+    if not header.startswith(FRAME_MAGIC):
+        return None
+    end, is_last = offset + zstandard.frame_header_size(header), False
+    while end < size and not is_last:
+        file.seek(end)
+        block = int.from_bytes(file.read(3), "little")
+        is_last, kind, length = block & 1, block >> 1 & 3, block >> 3
+        end += 3 + (1 if kind == RUN_LENGTH_BLOCK else length)
+    end += 4 if header[len(FRAME_MAGIC)] & CHECKSUM_FLAG else 0
+    return end if is_last and end <= size else None
+
+
+def cut_into_splits(file: BinaryIO, size: int, split_bytes: int) -> Iterator[Split]:
+    """Splits of about so many bytes that cover a file, each beginning where a frame does.
+
+    The cuts are found by stepping from block header to block header, without decompressing. Searching for a magic
+    number would not do, as it also finds the frames of an archive that is itself some record's payload.
+    """
+    split, dictionary, claimed = Split(0, size), None, 0
+    offset, end = 0, _stated_end(file, 0, size)
     while offset < size:
-        file.seek(offset)
-        magic, skipped = struct.unpack("<II", file.read(8).ljust(8, b"\0"))
+        magic, _ = _opening(file, offset)
+        if end and magic == DICTIONARY_MAGIC:
+            dictionary = offset
+        elif end and magic not in SKIPPABLE_MAGICS and offset >= max(split.start + split_bytes, claimed):
+            yield split._replace(stop=offset)
+            split = Split(offset, size, dictionary)
+        following = end and _stated_end(file, end, size)
+        if following or end == size:
+            offset, end = end, following
+        else:
+            # Only decoding can tell a cut-off frame from a sound one before stray bytes, so its extent stays uncut.
+            claimed, offset = max(claimed, end or 0), _next_frame(file, offset + 1, size)
+            end = _stated_end(file, offset, size)
+    yield split
+
+
+def read_frames(file: BinaryIO, size: int, most_bytes: int, split: Split | None = None) -> Iterator[Frame]:
+    """The record frames of a seekable file of `size` bytes, or of one split, one at a time. Damage is stepped over."""
+    decompressor, (offset, stop, dictionary) = zstandard.ZstdDecompressor(), split or Split(0, size)
+    if dictionary is not None:
+        # A damaged dictionary is reported once, by the split that holds it.
+        with suppress(DamagedRecord):
+            decompressor = _with_dictionary(file, _opening(file, dictionary)[1], most_bytes)
+    while offset < stop:
+        magic, skipped = _opening(file, offset)
         try:
             if magic not in SKIPPABLE_MAGICS:
                 file.seek(offset)

@@ -6,10 +6,11 @@ import struct
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from hearthgrid.llm import warc, warc_format
 from hearthgrid.llm.tables import read_table
-from hearthgrid.llm.warc_format import DamagedRecord, parse_record, read_frames
+from hearthgrid.llm.warc_format import DamagedRecord, cut_into_splits, parse_record, read_frames
 from tests.llm.corpus import prose, read_rows, sql_rows, table, with_decoys, write_corpus
 
 # Written by hand, with a folded header and a digest in hexadecimal.
@@ -76,6 +77,58 @@ def test_reading_goes_on_behind_damage(spark, tmp_path):
         warc.read_warc(spark, str(folder), strict=True).collect()
 
 
+def archive(seed: int, contents: list[bytes]) -> list[bytes]:
+    """The frame of a dictionary of its own, and a frame for each content."""
+    dictionary = zstandard.train_dictionary(2000, [RECORD + prose((seed, no), 30).encode() for no in range(100)])
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+    return [warc_format.dictionary_frame(dictionary), *map(compressor.compress, contents)]
+
+
+def read_in_splits(data: bytes, split_bytes: int) -> list[list[warc_format.Frame]]:
+    splits = cut_into_splits(io.BytesIO(data), len(data), split_bytes)
+    return [list(read_frames(io.BytesIO(data), len(data), 10**7, split)) for split in splits]
+
+
+def test_cuts_fall_between_frames_even_if_a_payload_is_an_archive():
+    chance = random.Random(2)
+    nested = chance.randbytes(9000) + zstandard.compress(RECORD) + chance.randbytes(9000)
+    contents = [RECORD, nested, bytes(500_000), chance.randbytes(300_000), b"", RECORD]
+    data = b"".join([*archive(1, contents), skippable(b"index", 0x184D2A5E), *archive(2, contents)])
+    assert zstandard.compress(RECORD) in data
+
+    splits = read_in_splits(data, split_bytes=1)
+
+    assert [[frame.content for frame in split] for split in splits if split] == [[one] for one in contents * 2]
+
+
+def test_a_damaged_file_reads_the_same_whole_and_in_splits():
+    chance = random.Random(3)
+    sound = archive(1, [RECORD + prose(number, 10 * number).encode() for number in range(20)])
+    for _ in range(1000):
+        parts = list(sound)
+        for at in chance.sample(range(len(parts)), chance.randint(1, 3)):
+            part, cut = parts[at], chance.randrange(len(parts[at]))
+            parts[at] = chance.choice([part[:cut], part[cut:], part + b"stray", part[:cut] + b"?" + part[cut + 1 :]])
+        data = b"".join(parts)
+
+        splits = read_in_splits(data, chance.choice([1, 500]))
+
+        assert [frame for split in splits for frame in split] == list(read_frames(io.BytesIO(data), len(data), 10**7))
+
+
+def test_a_large_file_is_decoded_by_many_tasks(spark, tmp_path):
+    large = b"".join(archive(1, [RECORD] * 3000))
+    (tmp_path / "large.warc.zst").write_bytes(large)
+    (tmp_path / "small.warc.zst").write_bytes(zstandard.compress(RECORD))
+
+    records = warc.read_warc(spark, str(tmp_path), strict=True, split_bytes=len(large) // 10)
+
+    by_task = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3001 and max(by_task) < 400
+    whole = warc.read_warc(spark, str(tmp_path))
+    assert records.orderBy("file_path", "offset").collect() == whole.orderBy("file_path", "offset").collect()
+
+
 def test_odd_pages_come_back_byte_for_byte(spark, tmp_path, either_join):
     long = random.Random(1).randbytes(5_000_000).hex()
     rows = [(1, None, None), (2, "", ""), (3, "http://é.org/a b\r\nX: y", "😀\r\n\r\nWARC/1.1\0"), (4, "u", long)]
