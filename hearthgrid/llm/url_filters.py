@@ -2,6 +2,9 @@
 
 An entry is a host, which covers its subdomains, optionally with a path, which covers what lies below it. A capture
 looks up each host and path that could cover it, so matching is an equi-join however long the lists are.
+
+Lists that are measured to be small are broadcast, and the captures are then judged in one scan without a shuffle.
+Larger lists meet the captures in salted joins.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,12 +12,14 @@ from pyspark.sql import functions as F
 
 from hearthgrid.llm.arrays import let, steps
 from hearthgrid.operators.joins import Lookup
-from hearthgrid.scratch import stage
+from hearthgrid.scratch import Staged, stage
 
 # Any scheme and user, then the host, any port, and the path up to a query or fragment.
 URL = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]/]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#]*+)"
 LISTED = ["list_name", "verdict", "entry"]
 ADDED_COLUMNS = ("blocked", "list_name", "entry", "valid_from", "valid_to")
+# An entry's depth is its number of labels and of segments. One scan takes a join for each, up to so many.
+MOST_DEPTHS = 32
 
 
 def _labels(url: Column) -> Column:
@@ -85,6 +90,60 @@ def _covering_entries(url: Column, most_labels: int, most_segments: int) -> Colu
     return let(F.struct(_labels(url).alias("labels"), _segments(url).alias("segments")), entries)
 
 
+def _ruling(listing: Column) -> Column:
+    """What one list says about an entry on a capture's `day`, or null. Of several rulings, the least prevails."""
+
+    def if_valid(period: Column) -> Column:
+        ruling = F.struct(
+            (-listing["labels"]).alias("host_rank"),
+            (-listing["segments"]).alias("path_rank"),
+            (listing["verdict"] != "block").alias("allows"),
+            *(listing[name].alias(name) for name in ("list_name", "entry")),
+            *(period[name].alias(name) for name in ("valid_from", "valid_to")),
+        )
+        return F.when(period.isNotNull() & F.coalesce(F.col("day") < period["valid_to"], F.lit(True)), ruling)
+
+    # The as-of step: of an entry's periods, only the last that began by the day of the fetch can hold it.
+    begun = F.filter(listing["timeline"], lambda period: period["valid_from"] <= F.col("day"))
+    return let(F.try_element_at(begun, F.lit(-1)), if_valid)
+
+
+def _rule_in_place(captures: DataFrame, listings: DataFrame, depths: list[tuple[int, int]]) -> DataFrame:
+    """Add each capture's `ruling` by one broadcast join per depth, so that no capture is repeated or moved."""
+    ruled = captures.withColumns({"host": _labels(F.col("url")), "path": _segments(F.col("url"))})
+    for number, (labels, segments) in enumerate(depths):
+        of_depth = listings.where((F.col("labels") == labels) & (F.col("segments") == segments))
+        by_entry = of_depth.groupBy("entry").agg(F.collect_list(F.struct(*listings.columns)).alias(f"found_{number}"))
+        covering = _entry(F.slice("host", -labels, labels), F.slice("path", 1, segments))
+        ruled = ruled.withColumn("entry", covering).join(F.broadcast(by_entry), "entry", "left")
+    found = F.flatten(F.array_compact(F.array(*(f"found_{number}" for number in range(len(depths))))))
+    return ruled.withColumn("ruling", F.array_min(F.transform(found, _ruling)))
+
+
+def _rule_by_url(captures: DataFrame, listings: Staged) -> DataFrame:
+    """Add each capture's `ruling` from lists of any size, by ruling on each URL and day and joining that back."""
+    covering = _covering_entries(F.col("url"), listings.metrics["labels"] or 0, listings.metrics["segments"] or 0)
+    lookups = captures.select("url", "day").dropna().withColumn("entry", F.explode(covering))
+    matched = Lookup.staged(listings).join(lookups, ["entry"])
+    rulings = matched.groupBy("url", "day").agg(F.min(_ruling(F.struct(*listings.rows.columns))).alias("ruling"))
+    return Lookup.of(rulings.where(F.isnotnull("ruling"))).join(captures, ["url", "day"], "left")
+
+
+def _with_rulings(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+    depth = {
+        "labels": F.regexp_count(F.substring_index("entry", "/", 1), F.lit(r"\.")) + 1,
+        "segments": F.regexp_count("entry", F.lit("/")),
+    }
+    timeline = F.sort_array(F.collect_set(F.struct("valid_from", "valid_to"))).alias("timeline")
+    timelines = intervals.dropna(subset="entry").groupBy(*LISTED).agg(timeline).withColumns(depth)
+    listings = stage(timelines, labels=F.max("labels"), segments=F.max("segments"))
+    if Lookup.staged(listings).is_small:
+        depths = listings.rows.select(*depth).distinct().take(MOST_DEPTHS + 1)
+        if 0 < len(depths) <= MOST_DEPTHS:
+            return _rule_in_place(captures, listings.rows, sorted(depths))
+    return _rule_by_url(captures, listings)
+
+
 def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """All captures with `blocked`, and the `list_name`, `entry`, `valid_from` and `valid_to` that decided it.
 
@@ -94,29 +153,11 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     repeated rows stay, and columns with the names above are replaced. A timestamp with a zone counts by its UTC day.
     Empty lists block nothing, and no captures give no rows.
     """
-    depths = {
-        "labels": F.regexp_count(F.substring_index("entry", "/", 1), F.lit(r"\.")) + 1,
-        "segments": F.regexp_count("entry", F.lit("/")),
-    }
-    timeline = F.sort_array(F.collect_set(F.struct("valid_from", "valid_to"))).alias("timeline")
-    by_entry = intervals.groupBy(*LISTED).agg(timeline).withColumns(depths)
-    timelines = stage(by_entry, labels=F.max("labels"), segments=F.max("segments"))
-    covering = _covering_entries(F.col("url"), timelines.metrics["labels"] or 0, timelines.metrics["segments"] or 0)
-
     time = F.col("fetched_at")
     if dict(captures.select(time).dtypes).popitem()[1] == "timestamp":
         time = F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400))
     keyed = captures.select(F.struct("*").alias("row"), "url", time.cast("date").alias("day"))
-    lookups = keyed.drop("row").dropna().withColumn("entry", F.explode(covering))
-
-    # The as-of step: of an entry's periods, only the last that began by the day of the fetch can hold it.
-    as_of = F.try_element_at(F.filter("timeline", lambda period: period["valid_from"] <= F.col("day")), F.lit(-1))
-    matched = Lookup.staged(timelines).join(lookups, ["entry"]).withColumn("period", as_of).select("*", "period.*")
-    valid = matched.where(F.isnotnull("valid_from") & (F.isnull("valid_to") | (F.col("day") < F.col("valid_to"))))
-    precedence = F.struct(-F.col("labels"), -F.col("segments"), F.col("verdict") != "block", "list_name")
-    decision = F.struct((F.col("verdict") == "block").alias("blocked"), *ADDED_COLUMNS[1:])
-    decisions = valid.groupBy("url", "day").agg(F.min_by(decision, precedence).alias("decision"))
 
     kept = (F.col("row")[name].alias(name) for name in captures.columns if name.lower() not in ADDED_COLUMNS)
-    judged = Lookup.of(decisions).join(keyed, ["url", "day"], "left").select(*kept, "decision.*")
-    return judged.withColumn("blocked", F.coalesce("blocked", F.lit(False)))
+    blocked = F.coalesce(~F.col("ruling.allows"), F.lit(False)).alias("blocked")
+    return _with_rulings(keyed, intervals).select(*kept, blocked, *(f"ruling.{name}" for name in ADDED_COLUMNS[1:]))

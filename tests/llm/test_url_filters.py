@@ -3,7 +3,9 @@
 import random
 from datetime import UTC, date, datetime
 
-from hearthgrid.llm.url_filters import judge_captures, validity_intervals
+from pyspark.sql import functions as F
+
+from hearthgrid.llm.url_filters import MOST_DEPTHS, judge_captures, validity_intervals
 from tests.llm.corpus import table, with_decoys
 from tests.made_up import march
 
@@ -59,7 +61,28 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, either_join):
     assert found == sorted((url, time, *replayed(url, time.date())) for url, time in captures)
 
 
-def test_odd_captures_get_a_defined_verdict(spark, plan):
+def test_small_lists_leave_every_capture_in_its_partition(spark):
+    lists = [change("a.org", "add", 1), change("x.a.org/p", "add", 1, verdict="allow"), change("b.org/p/1", "add", 1)]
+    url = F.format_string("http://x.%s.org/p/%d", F.when(F.col("id") % 3 == 0, "a").otherwise("b"), F.col("id") % 2)
+    captures = spark.range(600, numPartitions=5).select(url.alias("url"), F.lit(march(2)).alias("fetched_at"))
+
+    judged = judge_captures(captures, validity_intervals(table(spark, CHANGES, lists)))
+
+    by_partition = judged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("blocked"), F.count("entry"))
+    assert sorted(by_partition.collect()) == [(partition, 120, 40, 80) for partition in range(5)]
+    assert len({path.rpartition("/")[0] for path in judged.inputFiles()}) == 1
+
+
+def test_entries_of_very_many_depths_all_count(spark):
+    entries = ["a.org" + "/p" * depth for depth in range(MOST_DEPTHS + 2)]
+    intervals = validity_intervals(table(spark, CHANGES, [change(entry, "add", 1) for entry in entries]))
+
+    judged = judge_captures(table(spark, CAPTURES, [(entry, datetime(2024, 3, 2)) for entry in entries]), intervals)
+
+    assert dict(judged.select("url", "entry").collect()) == dict(zip(entries, entries))
+
+
+def test_odd_captures_get_a_defined_verdict(spark, plan, either_join):
     lists = [change("bad.org", "add", 2, 4), change("mixed.org/ads", "add", 1), change("[::1]", "add", 1)]
     intervals = validity_intervals(table(spark, CHANGES, lists))
     blocked = ["HTTP://user:pw@WWW.Bad.org.:8080", " //bad.org?q", "mixed.org//x/../%61ds/%zz", "http://[::1]:80/"]
