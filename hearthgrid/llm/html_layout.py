@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import accumulate, zip_longest
 from typing import NamedTuple
 
+from hearthgrid.llm.html_style import Cascade
 from hearthgrid.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_FRAME, Element, Page
 
 # Elements that a browser with scripts and media does not display.
@@ -22,15 +23,19 @@ COLUMN_GAP = 2
 # columns than this is written cell by cell. Both keep padding from outgrowing the text, and neither drops any.
 WIDEST_COLUMN = 60
 MOST_COLUMNS = 64
+ROMAN_NUMERALS = {
+    "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40, "x": 10, "ix": 9, "v": 5, "iv": 4,
+    "i": 1,
+}
 
 _SPACES = re.compile(r"  +")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|opacity|font-size|white-space|text-align)\s*+:\s*+([\w.-]+)")
 _ZERO = re.compile(r"(?:0*\.0+|0+)[a-z]*")
 
 
 class Context(NamedTuple):
     """What an element hands down to its children."""
 
+    cascade: Cascade
     visible: bool = True
     legible: bool = True
     preformatted: bool = False
@@ -98,23 +103,27 @@ class Flow:
         return self._lines
 
 
-def _style_rules(sheet: str) -> Iterator[tuple[str, dict[str, str]]]:
-    """Each selector with the declarations that matter here. Rules nested in others, as under @media, do not apply."""
-    depth, selectors = 0, ""
-    for text, brace in re.findall(r"([^{}]*+)([{}]|$)", re.sub(r"(?s)/\*.*?(?:\*/|$)", "", sheet)):
-        if brace == "{":
-            depth, selectors = depth + 1, "" if depth else text.rpartition(";")[2]
-        elif depth:
-            depth -= 1
-            if declarations := dict(_DECLARATION.findall(text.lower())):
-                yield from ((selector.strip(), declarations) for selector in selectors.split(","))
-
-
 def _number(element: Element, attribute: str, default: int) -> int:
     value = element.attributes.get(attribute) or ""
     return int(value) if re.fullmatch(r" *-?[0-9]{1,9} *", value) else default
 
 
+def _ordinal(number: int, kind: str | None) -> str:
+    """An item's number in the letters or Roman numerals that a list's type asks for, if they can write it."""
+    written = ""
+    if kind in ("a", "A") and number > 0:
+        while number:
+            number, letter = divmod(number - 1, 26)
+            written = chr(ord("a") + letter) + written
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for numeral, value in ROMAN_NUMERALS.items():
+            times, number = divmod(number, value)
+            written += numeral * times
+    else:
+        return str(number)
+    return written.upper() if kind.isupper() else written
+
+
 def _width(line: str) -> int:
     """In the columns of a terminal, where East Asian characters take two and combining accents none."""
     if line.isascii():
@@ -142,27 +151,20 @@ def _aligned(rows: list[list[Cell]]) -> Iterator[str]:
             yield line
 
 
+def _default_display(element: Element) -> str:
+    tag, attributes = element.tag, element.attributes
+    is_unseen = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+    return "none" if is_unseen else "block" if tag in BLOCKS or tag == "option" else "inline"
+
+
 class Layout:
-    """Renders one page, by the default style sheet, style attributes, and rules that select a tag, class or id."""
+    """Renders one page, by the default style sheet, its own style sheets and its style attributes."""
 
     def __init__(self, page: Page):
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in page.style_sheets:
-            for selector, declarations in _style_rules(sheet):
-                self._rules.setdefault(selector, {}).update(declarations)
-        self.text = "\n".join(self._lines(page.body, Context()))
-
-    def _style(self, element: Element) -> dict[str, str]:
-        tag, attributes = element.tag, element.attributes
-        is_unseen = tag in UNSEEN or "hidden" in attributes or tag == "dialog" and "open" not in attributes
-        style = {"display": "none" if is_unseen else "block" if tag in BLOCKS or tag == "option" else "inline"}
-        if self._rules:
-            names = [*(f".{name}" for name in (attributes.get("class") or "").split()), f"#{attributes.get('id')}"]
-            for selector in (tag, *(prefix + name for name in names for prefix in ("", tag))):
-                style |= self._rules.get(selector, {})
-        if inline := attributes.get("style"):
-            style.update(_DECLARATION.findall(inline.lower()))
-        return style
+        # A page that hides its whole body leaves it to a script to show, so only what lies within is styled.
+        _, within_root = Cascade.of(page.style_sheets).enter(page.root)
+        _, within_body = within_root.enter(page.body)
+        self.text = "\n".join(self._lines(page.body, Context(within_body)))
 
     def _shown(self, parent: Element, inherited: Context) -> Iterator[tuple[Element | str, dict[str, str], Context]]:
         """The children that take up room, each with its style and what it hands down."""
@@ -172,12 +174,14 @@ class Layout:
                 if inherited.visible and inherited.legible and not is_folded:
                     yield child, {}, inherited
                 continue
-            style = self._style(child)
-            if style["display"] == "none" or _ZERO.fullmatch(style.get("opacity", "")):
+            style, cascade = inherited.cascade.enter(child)
+            display = style.setdefault("display", _default_display(child))
+            if child.tag in UNSEEN or display == "none" or _ZERO.fullmatch(style.get("opacity", "")):
                 continue
             if child.tag == "summary" or not is_folded:
                 keeps_spaces = inherited.preformatted or child.tag in PREFORMATTED
                 yield child, style, Context(
+                    cascade,
                     style["visibility"] not in ("hidden", "collapse") if "visibility" in style else inherited.visible,
                     not _ZERO.fullmatch(style["font-size"]) if "font-size" in style else inherited.legible,
                     style["white-space"].startswith("pre") if "white-space" in style else keeps_spaces,
@@ -189,8 +193,13 @@ class Layout:
         self._fill(flow, element, context)
         return flow.finish()
 
+    def _count_items(self, parent: Element, inherited: Context) -> int:
+        return sum(isinstance(child, Element) and child.tag == "li" for child, _, _ in self._shown(parent, inherited))
+
     def _fill(self, flow: Flow, parent: Element, inherited: Context) -> None:
-        item = _number(parent, "start", 1) - 1 if parent.tag == "ol" else 0
+        step = -1 if parent.tag == "ol" and "reversed" in parent.attributes else 1
+        first = 1 if step > 0 else self._count_items(parent, inherited)
+        item = _number(parent, "start", first) - step if parent.tag == "ol" else 0
         for child, style, context in self._shown(parent, inherited):
             if isinstance(child, str) and context.preformatted:
                 opens_block = parent.tag in PREFORMATTED and child is parent.children[0]
@@ -207,8 +216,9 @@ class Layout:
                 if child.tag == "table":
                     self._table(flow, child, context)
                 elif child.tag == "li":
-                    item = _number(child, "value", item + 1)
-                    flow.add_block(self._lines(child, context), f"{item}. " if parent.tag == "ol" else "- ")
+                    item = _number(child, "value", item + step)
+                    marker = f"{_ordinal(item, parent.attributes.get('type'))}. " if parent.tag == "ol" else "- "
+                    flow.add_block(self._lines(child, context), marker)
                 elif child.tag in INDENTED:
                     flow.add_block(self._lines(child, context), "  ")
                 else:

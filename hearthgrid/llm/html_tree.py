@@ -64,10 +64,11 @@ def _unescaped(text: str) -> str:
 
 
 class Page:
-    """A parsed page: its `body`, the text of its first `title`, and its `style_sheets`. Any text is a page."""
+    """A parsed page: its `root` and `body`, its first `title`, and its `style_sheets`. Any text is a page."""
 
     def __init__(self, source: str):
         self.body = Element("body")
+        self.root = Element("html", children=[self.body])
         self.title: str | None = None
         self.style_sheets: list[str] = []
         self._open = [self.body]
@@ -108,7 +109,12 @@ class Page:
     def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if self._open[-1].tag == "head" and tag not in HEAD_CONTENT:
             self._open.pop()
-        if tag in ("html", "body", "colgroup") or tag in TABLE_PARTS and not self._outermost({"table"}, {"template"}):
+        if tag in ("html", "body"):
+            implied = self.root if tag == "html" else self.body
+            for name, value in attributes.items():
+                implied.attributes.setdefault(name, value)
+            return
+        if tag == "colgroup" or tag in TABLE_PARTS and not self._outermost({"table"}, {"template"}):
             return
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])

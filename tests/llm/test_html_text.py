@@ -94,3 +94,43 @@ def test_sample_pages_show_their_content_and_no_code(spark, sample_dir):
     texts = {row.page_id: row.text for row in page_texts(spark, sample_dir).collect()}
     assert len(texts) == len(read_rows(sample_dir, "pages"))
     assert all("©" in text and "track(" not in text and "margin:" not in text for text in texts.values())
+
+
+@pytest.mark.parametrize(
+    ("sheet", "body", "text"),
+    [
+        (".tab{display:none} .tab.open{display:block}", "<p class=tab>a<p class='open tab'>b", "b"),
+        (".x{display:none} .y{display:block}", "<p class='y x'>a<p class=x>b", "a"),
+        ("#top{display:block} p.x.y{display:none}", "<p id=top class='x y'>a<p class='x y'>b", "a"),
+        (".x{display:none !important}", "<p class=x style='display:block'>a<p>b", "b"),
+        ("#top{display:none}", "<p id=top style='display:block'>a", "a"),
+        ("NAV .sub{display:none}", "<nav><b><i class=sub>a</i>b</b></nav><i class=sub>c</i>", "b\nc"),
+        ("div>b i{display:none}", "<div><b><u><b><i>a</i></b></u></b><u><b><i>b</i></b></u></div>", "b"),
+        (".dark > body.home > p{display:none}", "<html class=dark><body class=home><p>a</p><div><p>b", "b"),
+        ("p:hover, p[lang], p + p{display:none}", "<p>a", "a"),
+        ("body{display:none} div *{display:block}", "<div><b>a</b><b>b</b><script>c</script></div>", "a\nb"),
+        ("<!-- .x{display:none} -->", "<p class=x>a<p>b", "b"),
+    ],
+)
+def test_rules_cascade_by_importance_specificity_and_order(sheet, body, text):
+    assert Layout(Page(f"<style>{sheet}</style>{body}")).text == text
+
+
+def test_an_element_meets_only_the_rules_that_its_ancestors_began():
+    # Trying every rule on every paragraph would take 400 million steps.
+    sheet = "".join(f".c{number} p{{display:none}}" for number in range(20_000))
+    page = f"<style>{sheet}</style><div class=c7><p>hidden</div>{'<p>a' * 20_000}"
+    assert Layout(Page(page)).text.split() == ["a"] * 20_000
+
+
+@pytest.mark.parametrize(
+    ("attributes", "markers"),
+    [
+        ("type=a start=25", "y. z. aa."),
+        ("type=I start=1993", "MCMXCIII. MCMXCIV. MCMXCV."),
+        ("reversed", "3. 2. 1."),
+        ("type=i reversed start=1", "i. 0. -1."),
+    ],
+)
+def test_lists_count_in_their_own_style_and_direction(attributes, markers):
+    assert Layout(Page(f"<ol {attributes}><li>x<li hidden>x<li>x<li>x</ol>")).text.split()[::2] == markers.split()
