@@ -6,7 +6,7 @@ Windows are fingerprinted by SimHash over word pairs, a multi-index join finds a
 Hamming radius, and each pair tells where in the document the item would start. The stretch of the item's own length
 from there is then compared with it exactly.
 
-The corpus is never shuffled: only the matching windows leave the scan.
+The corpus is fingerprinted once and never shuffled: only the matching windows leave the scan.
 """
 
 import math
@@ -25,8 +25,8 @@ from hearthgrid.scratch import materialize, stage
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Long texts are fingerprinted in overlapping segments of this many words, a multiple of every stride.
 SEGMENT_WORDS = 4800
-# The rows of one broadcast index. A larger benchmark is cut into parts, and the corpus is scanned for each.
-INDEX_ROWS = 1_000_000
+# The size of one broadcast index. A larger benchmark is cut into parts, which probe the corpus's stored fingerprints.
+INDEX_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,11 @@ def _candidates(documents: DataFrame, items: DataFrame, shapes: list[int], rule:
     """Each `text_key`, `item` and `first_word` at which windows of the two have close fingerprints."""
     item_windows = stage(_item_windows(items, shapes))
     fingerprints = item_windows.rows.select("shape", "fingerprint").distinct()
-    parts = max(math.ceil(item_windows.count * len(simhash.key_flips(rule.radius, rule.blocks)) / INDEX_ROWS), 1)
+    capacity = simhash.index_capacity(INDEX_BYTES, len(shapes), rule.radius, rule.blocks)
+    parts = max(math.ceil(item_windows.count / capacity), 1)
     probes = _document_windows(documents, shapes)
+    if parts > 1:
+        probes = materialize(probes)
 
     def matches(part: int) -> DataFrame:
         indexed = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), parts) == part)

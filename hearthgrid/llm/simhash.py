@@ -20,6 +20,8 @@ LANES = [f"lane_{number}" for number in range(8)]
 LOWEST_BITS, EVEN_BITS = 0x0101010101010101, 0x5555555555555555
 # Sums that fill all 64 bits start with the sign bit set, so that they cannot overflow. That inverts their top bit.
 SIGN_BIT = -(1 << 63)
+# What an index takes in memory for each entry, and for each key that has any.
+ENTRY_BYTES, KEY_BYTES = 9, 80
 
 
 class Shape(NamedTuple):
@@ -142,11 +144,18 @@ def key_flips(radius: int, blocks: int) -> list[tuple[int, int]]:
     ]
 
 
+def index_capacity(most_bytes: int, shapes: int, radius: int, blocks: int) -> int:
+    """How many fingerprints of so many shapes fit into an index of that size. Narrow blocks have few keys to fill."""
+    all_keys = shapes * sum(1 << width for width in _block_widths(blocks))
+    entries = max(most_bytes // (ENTRY_BYTES + KEY_BYTES), (most_bytes - all_keys * KEY_BYTES) // ENTRY_BYTES)
+    return max(entries // len(key_flips(radius, blocks)), 1)
+
+
 def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int) -> DataFrame:
     """Pair each of the `probes` with every `indexed` fingerprint of its shape within `radius` bits, as `near`.
 
-    A pair comes once for each block in which it meets. The index is broadcast, so the caller must bound it: it has
-    one entry per indexed fingerprint and key flip.
+    A pair comes once for each block in which it meets. The index is broadcast, so the caller must keep within
+    its `index_capacity`: it has one entry per indexed fingerprint and key flip.
     """
     keys = block_keys(F.col("fingerprint"), F.col("shape"), blocks)
     flips = ", ".join(f"named_struct('block', {block}, 'bits', {bits}L)" for block, bits in key_flips(radius, blocks))

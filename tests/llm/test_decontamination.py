@@ -49,8 +49,19 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
     assert set(met) == {(signed(a), signed(b)) for a in probes for b in indexed if (a ^ b).bit_count() <= radius}
 
 
+@pytest.mark.parametrize(("radius", "blocks"), [(11, 6), (9, 4), (3, 2)])
+def test_an_index_filled_to_capacity_stays_within_its_size(radius, blocks):
+    chance, flips, most_bytes = random.Random(5), simhash.key_flips(radius, blocks), 2_000_000
+    count = simhash.index_capacity(most_bytes, 1, radius, blocks)
+    fingerprints = [[chance.getrandbits((64 + block) // blocks) for block in range(blocks)] for _ in range(count)]
+
+    keys = {(block, fingerprint[block] ^ bits) for fingerprint in fingerprints for block, bits in flips}
+
+    assert most_bytes / 2 < count * len(flips) * simhash.ENTRY_BYTES + len(keys) * simhash.KEY_BYTES <= most_bytes
+
+
 def test_copies_of_items_of_any_length_are_found_wherever_they_start(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "INDEX_ROWS", 40_000)
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 20_000 * (simhash.ENTRY_BYTES + simhash.KEY_BYTES))
     items = {length: words(length, length) for length in [*range(3, 41), 47, 48, 71, 72, 96, 144, 300]}
     rows, expected = [], set()
     for length, item in items.items():
