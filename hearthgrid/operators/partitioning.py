@@ -1,17 +1,24 @@
 """Giving costly work enough tasks. Spark sizes tasks by bytes, which says little about geometry or compression."""
 
-from pyspark.sql import Column, DataFrame
+import math
 
+from pyspark.sql import Column, DataFrame, SparkSession
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by some keys into a fixed number of tasks, which adaptive execution then does not merge.
 
-    The number is the session's shuffle partitions. If nobody has sized that setting, it is one per core on a single
-    machine, and on a cluster at least Spark's default.
+def task_count(spark: SparkSession, needed: float = math.inf) -> int:
+    """The session's shuffle partitions, but no more than are `needed` once every core has a task.
+
+    If nobody has sized that setting, it counts as one per core on a single machine, and on a cluster as at least
+    Spark's default.
     """
-    settings, context, name = rows.sparkSession.conf, rows.sparkSession.sparkContext, "spark.sql.shuffle.partitions"
-    least = 1 if context.master.startswith("local") else int(settings.get(name))
-    return rows.repartition(int(settings.get(name, None) or max(context.defaultParallelism, least)), *keys)
+    cores, name = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    least = 1 if spark.sparkContext.master.startswith("local") else int(spark.conf.get(name))
+    return math.ceil(min(int(spark.conf.get(name, None) or max(cores, least)), max(needed, cores)))
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by some keys into a fixed `task_count`, which adaptive execution then does not merge."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
