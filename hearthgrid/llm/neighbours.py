@@ -2,7 +2,8 @@
 
 All queries walk the graph together, one join per step. Each keeps a beam of the best nodes that it has seen, visits
 the fresh ones, and scores their neighbours. A node is stored with its neighbours' codes, so the queries travel and the
-graph stays where it is. Neither vectors nor links are ever broadcast or collected.
+graph stays where it is. Only a node that very many queries visit at once is copied, to share them among tasks. Neither
+vectors nor links are ever collected, and no join depends on broadcasting them.
 """
 
 import math
@@ -19,10 +20,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import vectors
-from hearthgrid.llm.nn_descent import neighbour_graph
+from hearthgrid.llm import nn_descent, vectors
+from hearthgrid.llm.nn_descent import NODES_PER_TASK, join_nodes, neighbour_graph
 from hearthgrid.llm.tables import read_table
-from hearthgrid.operators.partitioning import spread
+from hearthgrid.operators.joins import Lookup
+from hearthgrid.operators.partitioning import spread, task_count
 from hearthgrid.operators.ranking import top_rows
 from hearthgrid.scratch import materialize, session_setting, shuffles_discarded, stage
 
@@ -32,6 +34,8 @@ ENTRY_NODES = 24
 SETTLED_SHARE = 1 / 16
 # So many nodes per result are scored again on the original vectors, as codes are slightly off.
 RESCORED_PER_RESULT = 3
+# Fewer walks than this are not worth a task of their own.
+WALKS_PER_TASK = 100
 
 
 @contextmanager
@@ -55,6 +59,23 @@ def _score_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield vectors.to_lists(keys[better], nodes.to_numpy()[better], scores[better], better[better])
 
 
+def _visits(graph: DataFrame, wanted: DataFrame, walks: int, tasks: int) -> DataFrame:
+    """Each `wanted` row with the nodes around its hub. A walk wants a hub once at most, so few make no crowd."""
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        return graph.join(rows.repartition(tasks, "hub").hint("shuffle_hash"), "hub")
+
+    if walks <= nn_descent.CROWDED_ROWS:
+        return in_place(wanted)
+    crowded = stage(wanted.groupBy("hub").count().where(F.col("count") > nn_descent.CROWDED_ROWS).select("hub"))
+    if not crowded.count:
+        return in_place(wanted)
+    hubs = Lookup.staged(crowded)
+    popular = Lookup(hubs.join_even(graph, ["hub"], "left_semi"), is_small=False)
+    others, crowds = (hubs.join(wanted, ["hub"], how) for how in ("left_anti", "left_semi"))
+    return in_place(others).unionByName(popular.join(crowds, ["hub"]))
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
     """Two stored tables: the distinct vectors as `nodes`, and the `links` between them."""
@@ -94,11 +115,13 @@ class NeighbourIndex:
         rescored = RESCORED_PER_RESULT * (neighbours + 1)
         with _in_small_steps(queries.sparkSession):
             asked = materialize(vectors.usable_vectors(queries))
-            walkers = materialize(vectors.as_nodes(asked, self.dimensions, 1).withColumnRenamed("node", "key"))
-            beams = self._walk(walkers, max(beam, rescored), neighbours + 1)
+            distinct = stage(vectors.as_nodes(asked, self.dimensions, 1).withColumnRenamed("node", "key"))
+            walkers, walks = distinct.rows, distinct.count
+            beams = self._walk(walkers, walks, max(beam, rescored), neighbours + 1)
 
         found = beams.select("key", F.explode(F.slice("nodes", 1, rescored)).alias("node"))
-        pairs = found.join(walkers.select("key", F.col("vector").alias("query")), "key").join(self.nodes, "node")
+        with_query = found.join(walkers.select("key", F.col("vector").alias("query")), "key")
+        pairs = join_nodes(with_query, self.nodes, walks)
         scored = pairs.select("key", vectors.inner_product("query", "vector").alias("score"), "vec_ids")
         result = F.struct((-F.col("score")).alias("order"), "vec_id", "score")
         ranked = scored.withColumn("vec_id", F.explode("vec_ids")).groupBy("key")
@@ -120,13 +143,15 @@ class NeighbourIndex:
         beams = entries.groupBy("key").agg(F.collect_set("node").alias("nodes"))
         return beams.withColumns({name: F.array_repeat(value, F.size("nodes")) for name, value in unknown.items()})
 
-    def _walk(self, walkers: DataFrame, beam: int, results: int) -> DataFrame:
-        """The last beam of each walker."""
+    def _walk(self, walkers: DataFrame, walks: int, beam: int, results: int) -> DataFrame:
+        """The last beam of each of so many `walks`."""
+        tasks = task_count(walkers.sparkSession, max(self.count / NODES_PER_TASK, walks / WALKS_PER_TASK))
         codes = self.nodes.select("node", "code")
-        with_self = self.links.unionByName(codes.select(F.col("node").alias("hub"), "node")).join(codes, "node")
+        with_self = self.links.unionByName(codes.select(F.col("node").alias("hub"), "node"))
+        coded = join_nodes(with_self, codes, self.count)
         around = F.collect_list(F.struct("node", "code")).alias("around")
         # The cache keeps the graph partitioned between steps. A lost part is rebuilt from the stored tables.
-        graph = spread(with_self, "hub").groupBy("hub").agg(around).persist(StorageLevel.DISK_ONLY)
+        graph = coded.repartition(tasks, "hub").groupBy("hub").agg(around).persist(StorageLevel.DISK_ONLY)
 
         unsettled = F.size(vectors.fresh_nodes()) >= math.ceil(beam * SETTLED_SHARE)
         goes_on = unsettled | F.array_contains(F.slice("fresh", 1, results), True)
@@ -136,13 +161,12 @@ class NeighbourIndex:
             while True:
                 steps = walking.select("key", vectors.fresh_nodes().alias("to"), bar)
                 wanted = steps.join(walkers, "key").select("key", "code", "bar", F.explode("to").alias("hub"))
-                visits = graph.join(spread(wanted, "hub").hint("shuffle_hash"), "hub")
-                seen = visits.mapInArrow(_score_neighbours, vectors.LIST_SCHEMA)
-                merged = vectors.merge_lists(vectors.followed_up(walking).unionByName(seen), beam)
+                seen = _visits(graph, wanted, walks, tasks).mapInArrow(_score_neighbours, vectors.LIST_SCHEMA)
+                merged = vectors.merge_lists(vectors.followed_up(walking).unionByName(seen), beam, tasks)
                 beams = stage(merged, walking=F.count_if(goes_on))
                 finished.append(beams.rows.where(~goes_on))
-                walking = beams.rows.where(goes_on)
-                if not beams.metrics["walking"]:
+                walking, walks = beams.rows.where(goes_on), beams.metrics["walking"]
+                if not walks:
                     return reduce(DataFrame.unionByName, finished)
         finally:
             graph.unpersist()

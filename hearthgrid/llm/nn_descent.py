@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.vectors import LIST_SCHEMA, decode, followed_up, fresh_nodes, merge_lists, score_to_beat, to_lists
-from hearthgrid.operators.partitioning import spread
+from hearthgrid.llm import vectors
+from hearthgrid.operators.joins import Lookup
+from hearthgrid.operators.partitioning import task_count
 from hearthgrid.operators.ranking import top_rows
 from hearthgrid.scratch import Staged, stage
 
@@ -25,15 +26,29 @@ START_GROUP = 256
 SHORTCUTS = 4
 # The descent ends once a pass replaces less than this share of the links.
 SETTLED_SHARE = 0.1
+# Fewer nodes than this are not worth a task of their own.
+NODES_PER_TASK = 2000
+# A node is crowded if more rows than this lead to it.
+CROWDED_ROWS = 100_000
 
 
-def _introduce(members: DataFrame, degree: int) -> DataFrame:
+def join_nodes(rows: DataFrame, nodes: DataFrame, most_per_node: int) -> DataFrame:
+    """Join rows to a table by `node`, with salt if a node may be crowded.
+
+    By inner product, the few longest vectors can be among the nearest of all the others.
+    """
+    if most_per_node <= CROWDED_ROWS:
+        return rows.join(nodes, "node")
+    return Lookup(nodes, is_small=False).join(rows, ["node"])
+
+
+def _introduce(members: DataFrame, degree: int, tasks: int) -> DataFrame:
     """Lists of each `node`'s best matches above its `bar` among the other members of each `hub` that it is in."""
 
     def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             nodes, bars, fresh, codes = batch["members"].flatten().flatten()
-            (nodes, bars, fresh), (directions, scales) = map(np.asarray, (nodes, bars, fresh)), decode(codes)
+            (nodes, bars, fresh), (directions, scales) = map(np.asarray, (nodes, bars, fresh)), vectors.decode(codes)
             found = []
             for start, end in pairwise(np.cumsum([0, *batch["members"].value_lengths().to_pylist()])):
                 own = start + np.unique(nodes[start:end], return_index=True)[1]
@@ -47,10 +62,10 @@ def _introduce(members: DataFrame, degree: int) -> DataFrame:
                 one, other = np.nonzero(is_better)
                 found.append((nodes[own[one]], nodes[own[other]], scores[one, other]))
             keys, matches, scores = map(np.concatenate, zip(*found))
-            yield to_lists(keys, matches, scores, np.ones(len(keys), bool))
+            yield vectors.to_lists(keys, matches, scores, np.ones(len(keys), bool))
 
     gathered = F.collect_list(F.struct("node", "bar", "fresh", "code")).alias("members")
-    return spread(members, "hub").groupBy("hub").agg(gathered).mapInArrow(score_pairs, LIST_SCHEMA)
+    return members.repartition(tasks, "hub").groupBy("hub").agg(gathered).mapInArrow(score_pairs, vectors.LIST_SCHEMA)
 
 
 def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
@@ -60,8 +75,9 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
     return links.toDF("hub", "node", "score", "fresh").unionByName(backwards.drop("position")).drop("score")
 
 
-def _stored(lists: DataFrame, degree: int) -> Staged:
-    return stage(merge_lists(lists, degree), replaced=F.avg(F.size(fresh_nodes()) / F.size("nodes")))
+def _stored(lists: DataFrame, degree: int, tasks: int) -> Staged:
+    replaced = F.avg(F.size(vectors.fresh_nodes()) / F.size("nodes"))
+    return stage(vectors.merge_lists(lists, degree, tasks), replaced=replaced)
 
 
 def neighbour_graph(codes: DataFrame, count: int, degree: int, passes: int | None = None) -> DataFrame:
@@ -70,17 +86,18 @@ def neighbour_graph(codes: DataFrame, count: int, degree: int, passes: int | Non
     Each node ends with about `degree` nearest neighbours, as many backward links, and a few shortcuts. By default
     there is at most one pass for each time that the number of start groups quadruples.
     """
+    tasks = task_count(codes.sparkSession, count / NODES_PER_TASK)
     groups = max(math.ceil(count / START_GROUP), 1)
     start_groups = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), groups) + draw * groups for draw in range(2)))
-    strangers = codes.withColumns({"bar": F.lit(float("-inf")), "fresh": F.lit(True)})
-    first = graph = _stored(_introduce(strangers.withColumn("hub", F.explode(start_groups)), degree), degree)
+    strangers = codes.withColumns({"bar": F.lit(float("-inf")), "fresh": F.lit(True), "hub": F.explode(start_groups)})
+    first = graph = _stored(_introduce(strangers, degree, tasks), degree, tasks)
 
     for _ in range(math.ceil(math.log(groups + 1, 4)) if passes is None else passes):
         if (graph.metrics["replaced"] or 0) < SETTLED_SHARE:
             break
-        bars = graph.rows.select(F.col("key").alias("node"), score_to_beat(degree).alias("bar"))
-        members = _neighbourhoods(graph.rows, degree).join(codes.join(bars, "node"), "node")
-        graph = _stored(followed_up(graph.rows).unionByName(_introduce(members, degree)), degree)
+        bars = graph.rows.select(F.col("key").alias("node"), vectors.score_to_beat(degree).alias("bar"))
+        members = join_nodes(_neighbourhoods(graph.rows, degree), codes.join(bars, "node"), count)
+        graph = _stored(vectors.followed_up(graph.rows).unionByName(_introduce(members, degree, tasks)), degree, tasks)
 
     shortcuts = first.rows.select(F.col("key").alias("hub"), F.explode(F.slice("nodes", 1, SHORTCUTS)).alias("node"))
     return _neighbourhoods(graph.rows, degree).drop("fresh").unionByName(shortcuts)

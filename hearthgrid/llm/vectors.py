@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import top_rows
 
 LIST_SCHEMA = "key bigint, nodes array<bigint>, scores array<double>, fresh array<boolean>"
@@ -84,7 +83,7 @@ def _merged(batches: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
     return to_lists(keys[best], nodes[best], scores[best], fresh[best])
 
 
-def merge_lists(lists: DataFrame, size: int) -> DataFrame:
+def merge_lists(lists: DataFrame, size: int, tasks: int) -> DataFrame:
     """One list per key with its `size` best nodes. Lists are merged as they stream by, so a key may have any number."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +95,7 @@ def merge_lists(lists: DataFrame, size: int) -> DataFrame:
         yield from unfinished
 
     filled = lists.select("key", "nodes", "scores", "fresh").where(F.size("nodes") > 0)
-    return spread(filled, "key").sortWithinPartitions("key").mapInArrow(merge, LIST_SCHEMA)
+    return filled.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(merge, LIST_SCHEMA)
 
 
 def score_to_beat(size: int) -> Column:

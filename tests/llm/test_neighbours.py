@@ -5,6 +5,7 @@ import pytest
 
 from hearthgrid.llm import nn_descent
 from hearthgrid.llm.neighbours import NeighbourIndex, embedding_neighbours, measure_recall
+from hearthgrid.operators import joins
 from tests.llm.corpus import table, with_decoys, write_corpus
 
 
@@ -43,6 +44,18 @@ def test_a_third_of_the_rows_may_be_one_vector(spark, tmp_path):
     assert [row.vec_id for row in sorted(found) if row.query_id == 0] == list(range(3, 63, 3))
 
 
+def test_long_vectors_that_every_query_visits_lose_no_result_to_salting(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "CROWDED_ROWS", 30)
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 10)
+    matrix = np.random.default_rng(2).integers(1, 100, size=(120, 8)).astype(float)
+    matrix[:6] *= 10
+    rows = table(spark, "embeddings", enumerate(matrix.tolist()))
+
+    found = NeighbourIndex.build(rows, most_neighbours=3, degree=8).search(rows, neighbours=3, beam=12).collect()
+
+    assert sorted((row.query_id, row.vec_id) for row in found) == sorted(true_pairs(dict(enumerate(matrix)), matrix, 3))
+
+
 def test_recall_is_measured_against_every_vector(spark):
     embeddings = table(spark, "embeddings", enumerate([[1.0], [5.0], [4.0], [4.0], [2.0], None]))
     results = [(0, 1, 1, 5.0), (0, 2, 3, 4.0), (1, 1, 2, 20.0), (1, 2, 4, 10.0)]
