@@ -1,7 +1,7 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,10 @@ class Lookup:
         """A table of narrow rows whose number is known not to exceed `most_rows`."""
         return cls(rows, most_rows <= BROADCAST_ROWS)
 
+    def renamed(self, *names: str) -> Self:
+        """The same table with other column names, to join it in another role."""
+        return replace(self, rows=self.rows.toDF(*names))
+
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to the table. `how` is inner, left, left_semi or left_anti."""
         if self.is_small:

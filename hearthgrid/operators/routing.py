@@ -82,14 +82,14 @@ def _settle(block: tuple, labels: pa.Table, arcs: pa.Table, budget: float) -> pa
     return pa.table(list(zip(*changed)), schema=_LABEL) if changed else _LABEL.empty_table()
 
 
-def _tile_nodes(nodes: DataFrame) -> DataFrame:
+def _tile_nodes(nodes: DataFrame) -> Lookup:
     """Each node_id with its tile: a stretch of a curve that finishes one square of the map before the next.
 
     Any assignment gives the same routes. This one bounds a tile's nodes and keeps its border short.
     """
     squares = [F.floor(F.col(axis) * per_degree) for per_degree in SQUARES_PER_DEGREE for axis in POINT]
     tile = F.floor(F.monotonically_increasing_id() / NODES_PER_TILE)
-    return materialize(nodes.orderBy(*squares, "node_id").select("node_id", tile.alias("tile")))
+    return Lookup.of(nodes.orderBy(*squares, "node_id").select("node_id", tile.alias("tile")))
 
 
 def _split_hubs(arcs: DataFrame) -> DataFrame:
@@ -113,12 +113,9 @@ class Router:
 
     def __init__(self, nodes: DataFrame, arcs: DataFrame):
         self._tiles = _tile_nodes(nodes.select("node_id", *POINT).distinct())
-        tiled = (
-            arcs.groupBy("network", "start", "end")
-            .agg(F.min("cost").alias("cost"))
-            .join(self._tiles.toDF("end", "end_tile"), "end")
-            .join(self._tiles.toDF("start", "tile"), "start")
-        )
+        cheapest = arcs.groupBy("network", "start", "end").agg(F.min("cost").alias("cost"))
+        tiled = self._tiles.renamed("end", "end_tile").join(cheapest, ["end"])
+        tiled = self._tiles.renamed("start", "tile").join(tiled, ["start"])
         self._arcs = _split_hubs(materialize(tiled.sortWithinPartitions("tile")))
 
     def least_costs(self, seeds: DataFrame, budget: float = math.inf) -> DataFrame:
@@ -128,7 +125,7 @@ class Router:
         """
         label, least_cost = ["network", "origin", "node_id"], F.min("cost").alias("cost")
         first_offers = seeds.groupBy(*label).agg(least_cost, F.lit(True).alias("is_offer"))
-        changed, sweep_paths = first_offers.join(self._tiles, "node_id").select(*_LABEL.names), []
+        changed, sweep_paths = self._tiles.join_even(first_offers, ["node_id"]).select(*_LABEL.names), []
         offered_tile = F.when(F.col("is_offer"), F.col("tile"))
         while True:
             sweep = stage(changed, first_tile=F.min(offered_tile), last_tile=F.max(offered_tile))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthgrid.functions.sphere import EARTH_RADIUS_M, POINT
 from hearthgrid.operators.contours import contour_edges
+from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.outlines import gather_outlines
 from hearthgrid.operators.polygons import Edge
 from hearthgrid.operators.routes import BAND, CUTOFFS
@@ -36,8 +37,8 @@ def street_cells(allowed: DataFrame, times: DataFrame, per_degree: int, leaving:
     extent = F.greatest(F.abs(way.x2 - way.x1), F.abs(way.y2 - way.y1))
     share_in_time = F.least(F.try_divide(CUTOFFS[-1] - F.col("cost"), "minutes"), F.lit(1.0))
     samples = (
-        allowed.withColumn("node_id", F.col(f"{near}.node_id"))
-        .join(times, ["network", "node_id"])
+        Lookup.of(times)
+        .join(allowed.withColumn("node_id", F.col(f"{near}.node_id")), ["network", "node_id"])
         .withColumn("steps", F.floor(extent * per_degree) + 1)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.floor(F.col("steps") * share_in_time))))
     )

@@ -17,6 +17,7 @@ from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
 
 MAP_TABLES = ("map_nodes", "map_ways", "map_way_nodes")
+ROAD_TAGS = ("highway", "oneway", "maxspeed")
 
 
 @dataclass(frozen=True)
@@ -32,25 +33,29 @@ class StreetMap:
     def segments(self) -> DataFrame:
         """Consecutive nodes of every road, as structs `a` and `b`, with length_m and the road's tags.
 
-        A node that is missing, or is no point, breaks its way at that spot.
+        A node that is missing, or is no point, breaks its way at that spot. Neither a node at which very many ways
+        meet nor an endless way is left to one task.
         """
-        node = F.struct("node_id", F.col("lon").alias("longitude"), F.col("lat").alias("latitude"))
-        points = self.nodes.where(is_point("lon", "lat")).select("node_id", node)
-        located = (
-            with_previous(self.way_nodes, ["way_id"], "seq", "node_id")
-            .select("way_id", F.col("previous.node_id").alias("previous_id"), "node_id")
-            .join(self.ways.dropna(subset="highway"), "way_id")
-            .join(points.toDF("previous_id", "a"), "previous_id")
-            .join(points.toDF("node_id", "b"), "node_id")
+        node = F.struct("node_id", F.col("lon").alias("longitude"), F.col("lat").alias("latitude")).alias("node")
+        points, roads = side_by_side(
+            self.nodes.sparkSession,
+            lambda: Lookup.of(self.nodes.where(is_point("lon", "lat")).select("node_id", node)),
+            lambda: Lookup.of(self.ways.dropna(subset="highway").select("way_id", *ROAD_TAGS)),
         )
+        steps = with_previous(self.way_nodes, ["way_id"], "seq", "node_id").where(F.isnotnull("previous.node_id"))
+        ends = steps.select("way_id", F.col("previous.node_id").alias("a_id"), F.col("node_id").alias("b_id"))
+        located = roads.join(ends, ["way_id"])
+        for end in ("a", "b"):
+            located = points.renamed(f"{end}_id", end).join(located, [f"{end}_id"])
         length = distance_m(F.col("a.longitude"), F.col("a.latitude"), F.col("b.longitude"), F.col("b.latitude"))
-        return located.select("a", "b", length.alias("length_m"), "highway", "oneway", "maxspeed")
+        return located.select("a", "b", length.alias("length_m"), *ROAD_TAGS)
 
 
 def clip_map(warehouse: Warehouse, streets: StreetMap, box: Box) -> StreetMap:
     """Store the nodes in a box and every way with a node in it, whole, so that no road ends at the border."""
     in_box = box.contains("lon", "lat")
-    touching = streets.way_nodes.join(streets.nodes.where(in_box), "node_id", "left_semi")
+    inner_nodes = Lookup.of(streets.nodes.where(in_box).select("node_id"))
+    touching = inner_nodes.join(streets.way_nodes.select("way_id", "node_id"), ["node_id"], "left_semi")
     kept_ways = Lookup.of(touching.select("way_id").distinct())
 
     def store_kept(table: str, rows: DataFrame) -> DataFrame:

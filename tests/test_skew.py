@@ -12,13 +12,18 @@ from hearthgrid.plans.feeds.validation import feed_load_audit
 from hearthgrid.plans.flood.shapes import flood_zone_outlines
 from hearthgrid.plans.history.relisting import relisting_chains
 from hearthgrid.plans.market.value import find_comparables
+from hearthgrid.plans.streets.network import StreetMap
 from tests.made_up import flood, polygon, rectangle, sale
 
 
 @pytest.fixture
 def many_tasks(spark):
     """Shuffles into twenty partitions that are not merged, so that an uneven one shows."""
-    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -45,6 +50,18 @@ def test_a_salted_join_spreads_exact_copies_of_one_row(spark, many_tasks, monkey
     assert joined.agg(F.count("*"), F.sum("value")).first() == (30_000, 20_000 if hot_key is None else 30_000)
 
 
+def test_the_roads_that_end_at_one_hub_are_spread_over_tasks(spark, many_tasks, either_join):
+    ids = spark.range(6001, numPartitions=20)
+    nodes = ids.selectExpr("id AS node_id", "id / 1e4 AS lon", "0d AS lat")
+    ways = ids.where("id > 0").selectExpr("id AS way_id", "'primary' AS highway", "'no' AS oneway", "'50' AS maxspeed")
+    way_nodes = ways.select("way_id", F.posexplode(F.array("way_id", F.lit(0))).alias("seq", "node_id"))
+
+    segments = StreetMap(nodes, ways, way_nodes).segments()
+
+    assert largest_share(segments) < 0.12
+    assert sorted(segments.select("a.node_id", "b.node_id").collect()) == [(node, 0) for node in range(1, 6001)]
+
+
 def test_a_tower_is_searched_without_pairing_its_homes(spark):
     # All pairs of the tower's 40,000 homes would be over a billion rows.
     in_tower = F.col("id") % 3 == 0
