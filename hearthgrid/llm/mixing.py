@@ -36,7 +36,8 @@ class Mixture:
     """Target `weights` by source, in any unit, for shares of the documents.
 
     The weight of None belongs to all other sources together, a null source among them. The mixture lasts so many
-    `slots`, or by default until the first one that its source has no block for.
+    `slots`, or by default until the first one that its source has no block for. Weights that are no whole shares of a
+    period up to LONGEST_PERIOD are rounded, and the bound of one block then holds for the rounded `shares`.
     """
 
     weights: Mapping[str | None, float]
