@@ -5,25 +5,31 @@ For a source of weight w, block j (from 0) is released at slot floor(j / w) and
 Each slot goes to the released block with the earliest deadline. All deadlines are then met, so after any number of
 slots t every source has had fewer than one block more or less than w * t (Baruah, Cohen, Plaxton and Varvel, 1996).
 
-With weights that are whole shares of a period, the schedule repeats. So only one period is worked out step by step,
-and every block finds its slot by a join and a multiplication.
+The weights are exact whole shares of a period, however long, after which the schedule repeats. The period is cut into
+stretches that are scheduled side by side, since the blocks that wait at the start of one can be told without
+scheduling those before it. Sources that follow each other with equal shares form a cohort. Their blocks of one number
+have the same release and deadline, and are handled together as one batch.
 """
 
+import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.arrays import let, steps
+from hearthgrid.llm.arrays import let
 from hearthgrid.llm.tables import read_table
 from hearthgrid.operators.joins import Lookup
-from hearthgrid.scratch import materialize
+from hearthgrid.operators.partitioning import task_count
+from hearthgrid.scratch import materialize, stage
 
-# Weights that need a longer period than this are rounded up to whole shares of it.
-LONGEST_PERIOD = 10_000
+# A stretch has this many slots, or one for each cohort if that is more. The schedule does not depend on it.
+STRETCH_SLOTS = 512
 # So many sources can have a weight of their own.
 MOST_SOURCES = 1000
 # A source is numbered in buckets of about this many documents, and in at least this many buckets.
@@ -31,13 +37,25 @@ BUCKET_DOCUMENTS = 20_000
 LEAST_BUCKETS = 1024
 
 
+@dataclass(frozen=True)
+class MixtureTable:
+    """A mixture whose `streams` are a table: each `source` with its `stream` number, whole `share` and `cohort`.
+
+    The streams of a cohort have consecutive numbers and the same share. A null source stands for all that have no row.
+    """
+
+    streams: DataFrame
+    block_size: int = 4
+    slots: int | None = None
+    seed: int = 0
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Target `weights` by source, in any unit, for shares of the documents.
 
     The weight of None belongs to all other sources together, a null source among them. The mixture lasts so many
-    `slots`, or by default until the first one that its source has no block for. Weights that are no whole shares of a
-    period up to LONGEST_PERIOD are rounded, and the bound of one block then holds for the rounded `shares`.
+    `slots`, or by default until the first one that its source has no block for. Weights are never rounded.
     """
 
     weights: Mapping[str | None, float]
@@ -55,43 +73,121 @@ class Mixture:
         """Each weight as a number of slots in one period."""
         exact = [Fraction(str(weight)) for weight in self.weights.values()]
         parts = [weight / (sum(exact) or 1) for weight in exact]
-        period = min(math.lcm(*(part.denominator for part in parts)), LONGEST_PERIOD)
-        return [math.ceil(part * period) for part in parts]
+        period = math.lcm(*(part.denominator for part in parts))
+        return [int(part * period) for part in parts]
+
+    def as_table(self, spark: SparkSession) -> MixtureTable:
+        shares = [(share, cohort) for cohort, (_, equal) in enumerate(groupby(self.shares())) for share in equal]
+        rows = [
+            {"source": source, "stream": stream, "share": share, "cohort": cohort}
+            for stream, (source, (share, cohort)) in enumerate(zip(self.weights, shares))
+        ]
+        schema = "array<struct<source: string, stream: bigint, share: decimal(38, 0), cohort: bigint>>"
+        _check_digits(sum(row["share"] for row in rows))
+        streams = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
+        return MixtureTable(streams, self.block_size, self.slots, self.seed)
 
 
-def _whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+def _check_digits(product: int, position: int = 0) -> None:
+    if product >= 10**38 or position >= 2**63:
+        raise ValueError("the weights have too many digits, or lie too far apart, to be scheduled exactly")
+
+
+def _whole_quotient(dividend: Column, divisor: Column | Decimal | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
+def _release(block: Column, share: Column, period: Decimal) -> Column:
     return _whole_quotient(block * period, share)
 
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
+def _deadline(block: Column, share: Column, period: Decimal) -> Column:
     return _whole_quotient((block + 1) * period + share - 1, share)
 
 
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """For each `stream` and each `turn` that it has in a period, the `offset` of that slot. Ties go to the first."""
-    period, all_shares = sum(shares), F.lit(shares).cast("array<int>")
+def _batches(cohorts: DataFrame, period: Decimal, slots: int, length: int, tasks: int) -> DataFrame:
+    """For each stretch's `start`, the batches that could have a slot in it, and all blocks `released` by its end."""
+    start, share, turn = F.col("start"), F.col("share"), F.col("turn")
+    first, last = _whole_quotient(start * share, period), _whole_quotient((start + length) * share - 1, period)
+    released = F.sum(F.col("blocks") * (last + 1)).over(Window.partitionBy("start"))
+    # Each cohort lists its stretches in two steps, so that no task lists them all. That is at most a row per slot.
+    lane_starts = F.sequence(F.lit(0).cast("bigint"), F.lit((tasks - 1) * length), F.lit(length))
+    lanes = cohorts.withColumn("start", F.explode(lane_starts)).where(start < slots).repartition(tasks, "start")
+    starts = F.sequence(start, F.lit(slots - 1), F.lit(tasks * length))
+    paired = lanes.withColumn("start", F.explode(starts)).repartition(tasks, "start").withColumn("released", released)
+    times = {"release": _release(turn, share, period), "deadline": _deadline(turn, share, period)}
+    return paired.withColumn("turn", F.explode(F.sequence(first, last))).withColumns(times).drop("share")
+
+
+def _handed_on(batches: DataFrame, length: int) -> DataFrame:
+    """The batches that are released before a stretch's `start` and due after it, with their `room`.
+
+    No slot is idle, so the backlog at any time is the number of blocks released less the slots gone by. A batch's
+    room is the least backlog since its release: of it and all before it, no more blocks can still be waiting.
+    """
+    end, release, released = F.col("start") + length, F.col("release"), F.col("released")
+    latest_first = Window.partitionBy("start").orderBy(release.desc())
+    backlog = F.when(release >= F.col("start"), released - F.sum("blocks").over(latest_first) - release)
+    least_later = F.min("backlog").over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
+    within = batches.withColumn("backlog", backlog).withColumn("room", F.least(least_later, released - end))
+    room = F.min("room").over(Window.partitionBy("last_stream", "turn").orderBy("start"))
+    return within.where(F.col("deadline") > end).withColumn("room", room).withColumn("start", end).drop("backlog")
+
+
+def _still_waiting(batches: Column) -> Column:
+    """Batches that were handed on, least urgent first, each cut to its waiting `blocks`. They fill the room in turn."""
+
+    def wait(state: Column, batch: Column) -> Column:
+        def reserve(blocks: Column) -> Column:
+            left = F.zip_with(rooms, state["left"], lambda room, left: left - blocks * (room >= own).cast("int"))
+            return F.struct(left.alias("left"), F.array_append(state["blocks"], blocks).alias("blocks"))
+
+        own = batch["room"]
+        limits = F.zip_with(rooms, state["left"], lambda room, left: F.when(room >= own, left))
+        return let(F.least(batch["blocks"], F.array_min(limits)), reserve)
+
+    rooms = batches["room"]
+    empty = F.struct(rooms.alias("left"), F.array().cast("array<bigint>").alias("blocks"))
+    waiting = F.aggregate(batches, empty, wait)["blocks"]
+    return F.zip_with(batches, waiting, lambda batch, blocks: batch.withField("blocks", blocks))
+
+
+def _served(batches: Column, start: Column, length: int) -> Column:
+    """A stretch's batches, most urgent first, with their `slots`. Each takes the first free ones from its release."""
+
+    def serve(state: Column, batch: Column) -> Column:
+        def take(slots: Column) -> Column:
+            free = F.filter(state["free"], lambda slot: ~F.array_contains(slots, slot))
+            return F.struct(free.alias("free"), F.array_append(state["slots"], slots).alias("slots"))
+
+        usable = F.filter(state["free"], lambda slot: slot >= batch["release"])
+        return let(F.slice(usable, 1, F.least(batch["blocks"], F.lit(length)).cast("int")), take)
+
+    idle = F.struct(F.sequence(start, start + length - 1), F.array())
+    taken = F.aggregate(batches, idle.cast("struct<free: array<bigint>, slots: array<array<bigint>>>"), serve)["slots"]
+    return F.zip_with(batches, taken, lambda batch, slots: batch.withField("slots", slots))
 
-    def take_slot(state: Column, slot: Column) -> Column:
-        def due(served: Column, share: Column) -> Column:
-            is_released = (served < share) & (_release(served, share, period) <= slot)
-            return F.when(is_released, _deadline(served, share, period))
 
-        def serve(stream: Column) -> Column:
-            served = F.transform(state["served"], lambda count, at: count + (at == stream).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state["order"], stream).alias("order"))
+def _turns(streams: DataFrame, period: Decimal, slots: int) -> DataFrame:
+    """For each `stream` and each `turn` that it has in the first `slots`, the slot's `offset`. Ties go to the first."""
+    members = F.count("*").alias("blocks"), F.max("stream").alias("last_stream")
+    cohorts = stage(streams.groupBy("cohort", "share").agg(*members).drop("cohort"))
+    spark, length = streams.sparkSession, max(STRETCH_SLOTS, cohorts.count)
+    tasks = task_count(spark, slots / length)
+    batches = materialize(_batches(cohorts.rows, period, slots, length, tasks))
 
-        deadlines = F.zip_with(state["served"], all_shares, due)
-        return let((F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int"), serve)
+    start, is_new = F.col("start"), F.col("release") >= F.col("start")
+    rows = batches.where(is_new).unionByName(_handed_on(batches, length).where(start < slots), allowMissingColumns=True)
+    batch = F.struct("deadline", "last_stream", "turn", "release", "blocks", "room")
+    new, old = F.collect_list(F.when(is_new, batch)), F.sort_array(F.collect_list(F.when(~is_new, batch)), asc=False)
+    gathered = rows.repartition(tasks, "start").groupBy("start").agg(new.alias("new"), old.alias("old"))
+    by_urgency = F.sort_array(F.concat("new", _still_waiting(F.col("old"))))
+    served = gathered.select(F.inline(let(by_urgency, lambda ordered: _served(ordered, start, length))))
 
-    idle = F.struct(F.array_repeat(F.lit(0), len(shares)).alias("served"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(steps(F.lit(period - 1)), idle, take_slot)["order"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("offset", "stream"))
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
-    return slots.withColumns({"turn": turn, "share": all_shares[F.col("stream")]})
+    # A cohort's streams are served in order, so the blocks that were still waiting are those of its last ones.
+    stream = F.col("last_stream") - F.col("blocks") + 1 + F.col("member")
+    each = served.select("last_stream", "blocks", "turn", F.posexplode("slots").alias("member", "offset"))
+    return each.select(stream.alias("stream"), "turn", "offset")
 
 
 def _numbered(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -106,11 +202,11 @@ def _numbered(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     starts = Lookup.of(dealt.groupBy("stream", "bucket").count().withColumn("earlier", earlier))
     within = F.row_number().over(Window.partitionBy("stream", "bucket").orderBy(draw, "row.doc_id"))
     joined = starts.join_even(dealt, ["stream", "bucket"])
-    numbered = joined.select("row", "stream", (F.col("earlier") + within - 1).alias("number"))
+    numbered = joined.select(*rows.columns, (F.col("earlier") + within - 1).alias("number"))
     return numbered, starts.rows.groupBy("stream").agg(F.sum("count").alias("size"))
 
 
-def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
+def mix_sources(documents: DataFrame, mixture: Mixture | MixtureTable) -> DataFrame:
     """All rows, with their `block`, its `release`, `deadline` and `slot`, their `position`, and `in_mix`.
 
     Ordered by position, the rows that are in the mix follow the target weights. The others continue the schedule,
@@ -119,26 +215,36 @@ def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
     columns with the names above are replaced. Equal deadlines go to the source that is named first, a null id is
     shuffled like any other, and an empty table stays empty.
     """
-    shares = mixture.shares()
-    period, streams = sum(shares), {source: stream for stream, source in enumerate(mixture.weights)}
-    other_sources = F.lit(streams.pop(None, len(shares)))
-    named = F.create_map(*(F.lit(part) for pair in streams.items() for part in pair)).cast("map<string, int>")
-    stream = F.coalesce(F.try_element_at(named, F.col("source")), other_sources)
-    numbered, sizes = _numbered(documents.select(F.struct("*").alias("row"), stream.alias("stream")), mixture.seed)
-
-    # One period has at most LONGEST_PERIOD + MOST_SOURCES + 1 slots.
-    turns = F.broadcast(materialize(_one_period(documents.sparkSession, shares)))
+    if isinstance(mixture, Mixture):
+        mixture = mixture.as_table(documents.sparkSession)
     block, share = F.col("block"), F.col("share")
+    of_others = {name: F.max(F.when(F.isnull("source"), F.col(name))) for name in ("stream", "share")}
+    streams = stage(mixture.streams, period=F.sum(share), **of_others)
+    period, weighted = Decimal(streams.metrics["period"] or 0), streams.rows.where(share > 0)
+
+    packed = documents.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"))
+    stream = F.coalesce("stream", F.lit(streams.metrics["stream"]), F.lit(-1)).alias("stream")
+    own_share = F.nullif(F.coalesce(share, F.lit(streams.metrics["share"])), F.lit(0)).alias("share")
+    assigned = Lookup.staged(streams).join(packed, ["source"], "left").select("row", stream, own_share)
+    numbered, sizes = _numbered(assigned, mixture.seed)
+
+    # The schedule is needed for one period, or until every source has run out if that is sooner.
+    blocks = F.ceil(F.coalesce("size", F.lit(0)) / mixture.block_size)
+    first_missing = weighted.join(sizes, "stream", "left").withColumn("block", blocks)
+    (periods,) = first_missing.agg(F.max((block + 2) / share.cast("double"))).first()
+    reach = math.ceil((periods or 0) * int(period))
+    needed = min(reach, int(period))
+    beyond = needed + STRETCH_SLOTS + streams.count
+    _check_digits((reach + beyond) * int(period), (reach + beyond) * mixture.block_size)
+    turns = Lookup.of(_turns(weighted, period, needed))
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        turn = F.try_mod(block, F.get(F.lit(shares).cast("array<int>"), F.col("stream")))
-        found = blocks.withColumn("turn", turn).join(turns, ["stream", "turn"], "left")
-        return found.withColumn("slot", _whole_quotient(block, share) * period + F.col("offset"))
+        found = turns.join(blocks.withColumn("turn", (block % share).cast("bigint")), ["stream", "turn"], "left")
+        return found.withColumn("slot", (_whole_quotient(block, share) * period).cast("bigint") + F.col("offset"))
 
     slots = mixture.slots
     if slots is None:
-        first_missing = sizes.select("stream", F.ceil(F.col("size") / mixture.block_size).alias("block"))
-        (slots,) = with_slot(first_missing).agg(F.min("slot")).first()
+        (slots,) = with_slot(first_missing.where(block > 0)).agg(F.min("slot")).first()
 
     scheduled = with_slot(numbered.withColumn("block", _whole_quotient(F.col("number"), mixture.block_size)))
     added = {
@@ -165,9 +271,7 @@ def capped_mixture(documents: DataFrame, most_times_mean: float = 2.0, block_siz
         sizes[None] = others
     most = most_times_mean * sum(sizes.values()) / max(len(sizes), 1)
     blocks = {source: math.ceil(min(size, most) / block_size) for source, size in sizes.items()}
-    shares = Mixture(blocks).shares()
-    last_deadlines = (-(-wanted * sum(shares) // share) for wanted, share in zip(blocks.values(), shares))
-    return Mixture(blocks, block_size, slots=max(last_deadlines, default=0))
+    return Mixture(blocks, block_size, slots=sum(blocks.values()))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

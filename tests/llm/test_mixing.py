@@ -5,7 +5,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.mixing import LONGEST_PERIOD, Mixture, mix_sources, source_mixture
+from hearthgrid.llm import mixing
+from hearthgrid.llm.mixing import Mixture, mix_sources, source_mixture
 from tests.llm.corpus import table, with_decoys, write_corpus
 
 
@@ -18,6 +19,16 @@ def slot_by_slot(weights: dict[str, Fraction], slots: int) -> list[str]:
     return order
 
 
+def documents_of(spark, sizes: dict[str | None, int]):
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    return spark.createDataFrame(list(enumerate(sources)), "doc_id bigint, source string")
+
+
+def parts_of(targets: dict[str | None, float]) -> dict[str | None, Fraction]:
+    total = sum(Fraction(str(target)) for target in targets.values())
+    return {source: Fraction(str(target)) / total for source, target in targets.items()}
+
+
 # Ordering by deadlines alone would let the first source of the second case run five blocks ahead.
 @pytest.mark.parametrize("targets", [(0.5, 0.3, 0.2), (10, *[1] * 10), (0.137, 0.611, 0.002, 0.25)])
 def test_the_schedule_is_earliest_deadline_first_and_never_a_block_off(spark, plan, targets):
@@ -42,6 +53,35 @@ def test_the_schedule_is_earliest_deadline_first_and_never_a_block_off(spark, pl
         assert all(abs(served[source] - weight * elapsed) < 1 for source, weight in weights.items())
 
 
+def test_a_long_period_is_never_a_block_off(spark):
+    sizes = {"a": 12_007, "b": 9001, "c": 5003, "d": 4001, "e": 37, "f": 3, "g": 1, "h": 1}
+    weights = parts_of(sizes)
+
+    rows = mix_sources(documents_of(spark, sizes), Mixture(sizes, block_size=1)).orderBy("slot").collect()
+
+    served = Counter()
+    for elapsed, row in enumerate(rows, 1):
+        served[row.source] += 1
+        assert all(abs(served[source] - weight * elapsed) < 1 for source, weight in weights.items())
+        assert row.release == math.floor(row.block / weights[row.source])
+        assert row.deadline == math.ceil((row.block + 1) / weights[row.source])
+    assert [row.slot for row in rows if row.in_mix] == list(range(sum(sizes.values())))
+    assert [row.source for row in rows] == slot_by_slot(weights, len(rows))
+
+
+@pytest.mark.parametrize("targets", [(1, 1, 1, 97, 2, 2, 41, 41, 5, 3, *[1] * 20), (math.pi, 1, 1 / 3, 1 / 70, 1 / 90)])
+def test_stretches_join_up_to_the_schedule_made_slot_by_slot(spark, monkeypatch, targets):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 7)
+    named = {f"s{number}": target for number, target in enumerate(targets)}
+    documents = documents_of(spark, {source: math.ceil(3 * target) + 2 for source, target in named.items()})
+
+    rows = mix_sources(documents, Mixture(named, block_size=1)).collect()
+
+    order = slot_by_slot(parts_of(named), max(row.slot for row in rows) + 1)
+    assert len(rows) == documents.count()
+    assert all(order[row.slot] == row.source and order[: row.slot].count(row.source) == row.block for row in rows)
+
+
 def test_odd_rows_get_a_defined_place(spark, either_join):
     sources = ["a"] * 6 + [None, None, "unnamed", "muted"]
     rows = [(at // 2 or None, "x" * 10**6 if at == 3 else None, None, source) for at, source in enumerate(sources)]
@@ -67,9 +107,11 @@ def test_only_an_oversized_source_loses_documents(spark, tmp_path):
     assert source_mixture(spark, write_corpus(tmp_path / "empty")).isEmpty()
 
 
-def test_weights_are_checked_and_their_period_is_bounded():
+def test_weights_are_checked_and_never_rounded(spark):
     assert Mixture({"a": 0.75, "b": 0.25}).shares() == [3, 1]
-    assert sum(Mixture({"a": math.pi, "b": 1, "c": 1e-9}).shares()) <= LONGEST_PERIOD + 3
+    assert Mixture({"a": math.pi, "b": 1, "c": 1e-9}).shares() == [3_141_592_653_589_793, 10**15, 10**6]
+    with pytest.raises(ValueError, match="too many digits"):
+        mix_sources(documents_of(spark, {"a": 1}), Mixture({"a": 1, "b": 1e-40}))
     for weight in (-1, math.nan, math.inf):
         with pytest.raises(ValueError):
             Mixture({"a": weight})
