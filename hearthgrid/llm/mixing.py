@@ -26,12 +26,11 @@ from hearthgrid.llm.arrays import let
 from hearthgrid.llm.tables import read_table
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import task_count
+from hearthgrid.operators.ranking import with_positions
 from hearthgrid.scratch import materialize, stage
 
 # A stretch has this many slots, or one for each cohort if that is more. The schedule does not depend on it.
 STRETCH_SLOTS = 512
-# So many sources can have a weight of their own.
-MOST_SOURCES = 1000
 # A source is numbered in buckets of about this many documents, and in at least this many buckets.
 BUCKET_DOCUMENTS = 20_000
 LEAST_BUCKETS = 1024
@@ -66,8 +65,6 @@ class Mixture:
     def __post_init__(self) -> None:
         if self.block_size < 1 or not all(0 <= weight < math.inf for weight in self.weights.values()):
             raise ValueError("a block needs a document, and weights must be finite and not negative")
-        if len(self.weights.keys() - {None}) > MOST_SOURCES:
-            raise ValueError(f"at most {MOST_SOURCES} sources can be named; let the others share the weight of None")
 
     def shares(self) -> list[int]:
         """Each weight as a number of slots in one period."""
@@ -219,7 +216,8 @@ def mix_sources(documents: DataFrame, mixture: Mixture | MixtureTable) -> DataFr
         mixture = mixture.as_table(documents.sparkSession)
     block, share = F.col("block"), F.col("share")
     of_others = {name: F.max(F.when(F.isnull("source"), F.col(name))) for name in ("stream", "share")}
-    streams = stage(mixture.streams, period=F.sum(share), **of_others)
+    exact = mixture.streams.withColumn("share", share.cast("decimal(38, 0)"))
+    streams = stage(exact, period=F.sum(share), **of_others)
     period, weighted = Decimal(streams.metrics["period"] or 0), streams.rows.where(share > 0)
 
     packed = documents.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"))
@@ -259,19 +257,24 @@ def mix_sources(documents: DataFrame, mixture: Mixture | MixtureTable) -> DataFr
     return scheduled.select(*kept, *(value.alias(name) for name, value in added.items()))
 
 
-def capped_mixture(documents: DataFrame, most_times_mean: float = 2.0, block_size: int = 4) -> Mixture:
+def capped_mixture(documents: DataFrame, most_times_mean: float = 2.0, block_size: int = 4) -> MixtureTable:
     """Targets under which sources count by their size, but none for more than some multiple of the mean size.
 
-    The mixture lasts until every source has given that much, so only oversized sources lose documents. Beyond the
-    MOST_SOURCES largest, the remaining sources count as one, together with the documents that have none.
+    The mixture lasts until every source has given that much, so only oversized sources lose documents. Every source
+    has its own quota, however many there are, and the documents that have none count as one source.
     """
-    largest = documents.where(F.isnotnull("source")).groupBy("source").count().orderBy(F.desc("count"), "source")
-    sizes: dict[str | None, int] = dict(largest.limit(MOST_SOURCES).collect())
-    if others := documents.count() - sum(sizes.values()):
-        sizes[None] = others
-    most = most_times_mean * sum(sizes.values()) / max(len(sizes), 1)
-    blocks = {source: math.ceil(min(size, most) / block_size) for source, size in sizes.items()}
-    return Mixture(blocks, block_size, slots=sum(blocks.values()))
+    if block_size < 1 or not most_times_mean >= 0:
+        raise ValueError("a block needs a document, and the multiple of the mean must not be negative")
+    sizes = stage(documents.groupBy(F.col("source").cast("string").alias("source")).count(), total=F.sum("count"))
+    most = most_times_mean * (sizes.metrics["total"] or 0) / max(sizes.count, 1)
+    quotas = sizes.rows.withColumn("share", F.ceil(F.least("count", F.lit(most)) / block_size))
+    (slots,) = quotas.agg(F.sum("share")).first()
+
+    # Ordered by size, sources of equal share follow each other. Only the null source stands apart, at the end.
+    ranked = with_positions(quotas, [F.isnull("source"), F.desc("count"), F.col("source")])
+    cohort = F.when(F.isnotnull("source"), F.col("share")).alias("cohort")
+    streams = ranked.select("source", (F.col("position") - 1).alias("stream"), "share", cohort)
+    return MixtureTable(streams, block_size, slots or 0)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

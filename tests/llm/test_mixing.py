@@ -5,8 +5,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hearthgrid.llm import mixing
-from hearthgrid.llm.mixing import Mixture, mix_sources, source_mixture
+from hearthgrid.llm.mixing import Mixture, capped_mixture, mix_sources, source_mixture
 from tests.llm.corpus import table, with_decoys, write_corpus
 
 
@@ -107,6 +108,29 @@ def test_only_an_oversized_source_loses_documents(spark, tmp_path):
     assert source_mixture(spark, write_corpus(tmp_path / "empty")).isEmpty()
 
 
+def test_thousands_of_equal_sources_lose_no_row(spark, tmp_path):
+    sizes = {f"s{number}": 8 for number in range(2000)}
+    documents = documents_of(spark, sizes)
+
+    capped = corpus_pipeline.mix_to_target_weights(spark, documents, str(tmp_path)).collect()
+
+    assert [row.position for row in capped] == list(range(16_000))
+    assert Counter(row.source for row in capped[:8000]) == dict.fromkeys(sizes, 4)
+    assert mix_sources(documents, Mixture(sizes)).where("in_mix").count() == 16_000
+
+
+def test_the_cap_comes_from_the_mean_of_all_sources(spark, either_join):
+    # 1,502 sources hold 7,510 documents, so twice the mean is 10 documents, or three blocks.
+    sizes = {f"s{number}": 1 + number % 5 for number in range(1500)} | {"hot": 3000, None: 10}
+    documents = documents_of(spark, sizes)
+
+    mixed = mix_sources(documents, capped_mixture(documents)).collect()
+
+    assert Counter(row.source for row in mixed if row.in_mix) == sizes | {"hot": 12}
+    assert len({row.position for row in mixed}) == len(mixed) == 7510
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
+
+
 def test_weights_are_checked_and_never_rounded(spark):
     assert Mixture({"a": 0.75, "b": 0.25}).shares() == [3, 1]
     assert Mixture({"a": math.pi, "b": 1, "c": 1e-9}).shares() == [3_141_592_653_589_793, 10**15, 10**6]
