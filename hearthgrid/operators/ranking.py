@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthgrid.operators.partitioning import task_count
 from hearthgrid.scratch import materialize
 
 STRETCH = 1 << 16
@@ -27,6 +28,21 @@ def with_positions(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return sliced.withColumn("position", F.col("_serial") + shift).drop(*numbering)
 
 
+def with_total_before(stored: DataFrame, order: Sequence[str], size: str) -> DataFrame:
+    """Add `before`, the sum of the column `size` over all earlier rows. `order` must break all ties.
+
+    The rows are cut into ranges of the order and summed up within each. Only one total per range is collected.
+    """
+    tasks = task_count(stored.sparkSession)
+    sliced = materialize(stored.repartitionByRange(tasks, *order).withColumn("_slice", F.spark_partition_id()))
+    totals = dict(sliced.groupBy("_slice").agg(F.sum(size)).collect())
+    starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+
+    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_slice")]
+    within = F.sum(size).over(Window.partitionBy("_slice").orderBy(*order)) - F.col(size)
+    return sliced.withColumn("before", start + within).drop("_slice")
+
+
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group with their `position`. Spark trims groups before the shuffle."""
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))

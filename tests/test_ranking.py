@@ -71,3 +71,12 @@ def test_the_previous_row_is_found_across_stretches_and_gaps(spark):
 
     expected = [None, *[(value,) for _, _, value in rows[: len(numbers) - 1]]]
     assert [row.previous for row in sorted(found.collect())] == expected * 2
+
+
+def test_running_totals_cross_ranges_and_pass_32_bits(spark):
+    rows = spark.range(500).selectExpr("IF(id % 3 = 0, 7, id * 37 % 101) AS key", "id", "id % 5 * 1000000000 AS size")
+
+    found = sorted(ranking.with_total_before(rows, ["key", "id"], "size").collect())
+
+    assert [row.before for row in found] == [sum(row.size for row in found[:at]) for at in range(500)]
+    assert ranking.with_total_before(rows.limit(0), ["id"], "size").collect() == []
