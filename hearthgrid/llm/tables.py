@@ -9,7 +9,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 # Spark gives a scan no more tasks than it has pieces of this size.
 LEAST_SPLIT_BYTES = 4 * 1024 * 1024
