@@ -29,18 +29,18 @@ def _tokenized(documents: DataFrame, encoder: Encoder, seed: int) -> DataFrame:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = shared.value.encode(batch["text"].fill_null(b"").to_pylist())
-            keys = curve_keys([np.frombuffer(one, ID_TYPE) for one in ids], seed)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "curve_key": keys, "ids": pa.array(ids, pa.binary())})
+            encoded = shared.value.encode(batch["text"])
+            ids = pa.array([one.tobytes() for one in encoded], pa.binary())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "curve_key": curve_keys(encoded, seed), "ids": ids})
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     described = {
         "doc_tokens": F.expr(f"length(ids) div {ID_TYPE.itemsize}"),
         "content": F.xxhash64("ids"),
         "row": F.monotonically_increasing_id(),
     }
     tokenized = texts.mapInArrow(tokenize, "doc_id bigint, curve_key bigint, ids binary").withColumns(described)
-    with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m"):
+    with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"):
         stored = materialize(tokenized)
     shared.destroy()
     return stored

@@ -1,20 +1,20 @@
-"""Token ids of whole texts, as little-endian unsigned 32-bit integers in one binary value."""
+"""Token ids of whole texts, as little-endian unsigned 32-bit integers."""
 
 import os
-from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-# A worker remembers the ids of words up to about this much memory, of which each word takes this much beside its text.
-MEMORY_BYTES, BYTES_PER_WORD = 160 * 1024 * 1024, 130
-# The tokenizer gets so many texts at a time, since its results take far more memory than their ids.
-TEXTS_PER_CALL = 1000
+# A worker remembers words and their ids up to this size.
+MEMORY_BYTES = 64 * 1024 * 1024
+# New words go through the tokenizer so many at a time, each on a line of its own.
+WORDS_PER_CALL, LINE_BREAK = 200, "\n"
 
 
 class Encoder:
@@ -27,10 +27,9 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int, drops_spacing: bool = False):
         self._definition = definition
-        self._end = np.array([end_id], ID_TYPE).tobytes()
+        self._end = np.array([end_id], ID_TYPE)
         self._drops_spacing = drops_spacing
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))})
 
     @classmethod
     def from_file(cls, name: str, end_id: int, drops_spacing: bool = False, folder: str | None = None) -> Self:
@@ -38,17 +37,11 @@ class Encoder:
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
         return cls(definition, end_id, drops_spacing)
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of texts in UTF-8."""
-        if not self._drops_spacing:
-            return [ids + self._end for ids in self._tokenized(texts)]
-        self._make_room()
-        worded = [text.split() for text in texts]
-        new_words = list(set(chain.from_iterable(worded)).difference(self._known))
-        new_ids = self._tokenized(new_words)
-        self._known.update(zip(new_words, new_ids))
-        self._known_bytes += sum(map(len, chain(new_words, new_ids))) + BYTES_PER_WORD * len(new_words)
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in worded]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text. Null counts as empty, and bytes that are no UTF-8 as the replacement character."""
+        texts = texts.fill_null("").cast(pa.string())
+        encoded = self._word_by_word(texts) if self._drops_spacing else map(self._tokenized, texts)
+        return [np.concatenate([ids, self._end], dtype=ID_TYPE) for ids in encoded]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -57,18 +50,31 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self._drops_spacing:
+            tokenizer.add_tokens([AddedToken(LINE_BREAK, normalized=False)])
         return tokenizer
 
-    def _tokenized(self, texts: Sequence[bytes]) -> list[bytes]:
-        ids = []
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[first : first + TEXTS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return ids
+    def _tokenized(self, text: pa.StringScalar) -> np.ndarray:
+        decoded = text.as_buffer().to_pybytes().decode(errors="replace")
+        return np.array(self._tokenizer.encode_batch_fast([decoded], add_special_tokens=False)[0].ids, ID_TYPE)
 
-    def _make_room(self) -> None:
-        """Forget the later half of a full memory. Frequent words are met early."""
-        if self._known_bytes > MEMORY_BYTES:
-            while self._known_bytes > MEMORY_BYTES // 2:
-                self._known_bytes -= sum(map(len, self._known.popitem())) + BYTES_PER_WORD
+    def _word_by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        # Frequent words are met early, so it is the later half of a full memory that goes.
+        while len(self._known) and self._known.nbytes > MEMORY_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        worded, known = pc.ascii_split_whitespace(texts), len(self._known)
+        numbered = pa.concat_arrays([self._known["word"], worded.flatten()]).dictionary_encode()
+        ids = pa.concat_arrays([self._known["ids"], self._ids_of_words(numbered.dictionary[known:])])
+        self._known = pa.record_batch({"word": numbered.dictionary, "ids": ids})
+
+        spelled = ids.take(numbered.indices[known:])
+        text_ends = spelled.offsets.to_numpy()[worded.offsets.to_numpy()[1:]]
+        return np.split(spelled.flatten().to_numpy(), text_ends)[:-1]
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        calls = pa.array([*range(0, len(words), WORDS_PER_CALL), len(words)], pa.int32())
+        pages = pc.binary_join(pa.ListArray.from_arrays(calls, words), LINE_BREAK)
+        line_break = np.array([self._tokenizer.token_to_id(LINE_BREAK)], ID_TYPE)
+        ids = np.concatenate([line_break, *(part for page in pages for part in (self._tokenized(page), line_break))])
+        breaks = np.flatnonzero(ids == line_break)
+        return pa.ListArray.from_arrays(pa.array(breaks - np.arange(len(breaks)), pa.int32()), ids[ids != line_break])

@@ -7,6 +7,7 @@ from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,15 +48,16 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 
 def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 3000)
+    monkeypatch.setattr(tokens, "WORDS_PER_CALL", 3)
     encoder = word_encoder()
-    troublesome = st.sampled_from([*" \t\n\x0b\x0c\r\x1c\x85  ́ΣİAe7'.", "'s", "<|endoftext|>", "🏡"])
+    troublesome = st.sampled_from([*" \t\n\v\f\r\x1c\x85\xa0\u2003\u0301ΣİAe7'.", "'s", "<|endoftext|>", "🏡"])
     text = st.lists(troublesome | st.characters(codec="utf-8"), max_size=30).map("".join)
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(text, max_size=5))
     def check(texts: list[str]) -> None:
-        expected = [as_bytes(plain_ids(tokenizer, one)) for one in texts]
-        assert encoder.encode([one.encode() for one in texts]) == expected
+        found = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids.tolist() for ids in found] == [plain_ids(tokenizer, one) for one in texts]
 
     check()
 
@@ -63,7 +65,7 @@ def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer, monkeypatch)
 def test_a_tokenizer_that_keeps_spacing_sees_whole_texts():
     name, text = "byte_bpe_50k.json", "two  spaces\nand a line"
     keeps_spacing = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
-    assert Encoder.from_file(name, END_ID).encode([text.encode()]) == [as_bytes(plain_ids(keeps_spacing, text))]
+    assert Encoder.from_file(name, END_ID).encode(pa.array([text]))[0].tolist() == plain_ids(keeps_spacing, text)
 
 
 def test_pieces_cover_every_id_once_and_fill_the_sequences(spark, small_dir, tmp_path, tokenizer):
