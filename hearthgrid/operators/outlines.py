@@ -1,21 +1,24 @@
-"""Directed outline edges to GeoJSON.
+"""Directed outline edges to GeoJSON, without ever bringing a shape's edges together.
 
-A shape is one text value, so its edges have to meet in one task. Only its finished outline does: whatever lay
-inside has been dropped before. All rings of an Arrow batch are traced together on flat arrays, in which positions
-are complex numbers, longitude first.
+Edges are chained into short paths, which find their successors at the corners that they share. List ranking turns
+these links into rings and places, a ring's signed area tells a shell from a hole, and a point-in-polygon join finds
+each hole's shell. A shape is one text value, so the paths' finished texts alone meet in one task.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import product
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.geojson import POLYGONS, as_geojson
+from hearthgrid.functions.sphere import POINT
+from hearthgrid.operators.components import with_components
+from hearthgrid.operators.containment import ZoneIndex
+from hearthgrid.operators.cycles import rank_cycles
+from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
+from hearthgrid.operators.paths import chain_edges
+from hearthgrid.operators.polygons import SHELL, Edge, grid_cell
+from hearthgrid.scratch import Staged, materialize, stage
 
 NO_POLYGONS = '{"type":"MultiPolygon","coordinates":[]}'
 # Floating point parts the ends of edges where three meet. A wider gap than this, in degrees, is a fault.
@@ -26,116 +29,161 @@ class OpenOutlineError(ValueError):
     """Some edges do not form closed rings."""
 
 
-def _numbered(*keys: np.ndarray) -> np.ndarray:
-    """A number that rows share exactly if they agree in all keys."""
-    order = np.lexsort(keys)
-    is_new = np.any([key[order][1:] != key[order][:-1] for key in keys], axis=0)
-    numbers = np.zeros(len(order), np.intp)
-    numbers[order[1:]] = np.cumsum(is_new)
-    return numbers
-
-
-def _corners(shapes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the corners that each edge leaves and reaches. A loose end reaches a loose start beside it."""
-    positions = np.concatenate([starts, ends])
-    leaves, reaches = np.split(_numbered(positions.real, positions.imag, np.tile(shapes, 2)), 2)
-    surplus = np.bincount(reaches, minlength=len(positions)) - np.bincount(leaves, minlength=len(positions))
-
-    def square(edge: int, position: complex) -> tuple:
-        return shapes[edge], position.real // WIDEST_GAP, position.imag // WIDEST_GAP
-
-    loose_starts = defaultdict(list)
-    for edge in np.flatnonzero(surplus[leaves] < 0):
-        loose_starts[square(edge, starts[edge])].append(edge)
-    for edge in np.flatnonzero(surplus[reaches] > 0):
-        if surplus[reaches[edge]] > 0:
-            shape, x, y = square(edge, ends[edge])
-            around = (loose_starts[shape, x + dx, y + dy] for dx, dy in product((-1, 0, 1), repeat=2))
-            gaps = [(abs(starts[other] - ends[edge]), leaves[other]) for others in around for other in others]
-            gap, corner = min(((gap, corner) for gap, corner in gaps if surplus[corner] < 0), default=(np.inf, None))
-            if gap > WIDEST_GAP:
-                raise OpenOutlineError(f"an outline breaks off at ({ends[edge].real}, {ends[edge].imag})")
-            surplus[[reaches[edge], corner]] += -1, 1
-            reaches[edge] = corner
-    return leaves, reaches
-
-
-def _successors(leaves: np.ndarray, reaches: np.ndarray, headings: np.ndarray, turn_left: bool) -> np.ndarray:
-    """The edge that follows each, with the sharpest turn. Around a corner, edges arrive and leave by turns."""
-    back, onwards = np.angle(-headings + 0), np.angle(headings + 0)
-    arriving, leaving = np.lexsort((back, reaches)), np.lexsort((onwards, leaves))
-    first, last = (np.searchsorted(leaves[leaving], leaves[leaving], side) for side in ("left", "right"))
-    shift = (onwards[leaving[first]] < back[arriving[first]]).astype(np.intp) - turn_left
-    successors = np.empty_like(leaving)
-    successors[arriving] = leaving[first + (np.arange(len(first)) - first + shift) % (last - first)]
-    return successors
-
-
-def _rings(successors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each edge, the least edge of its ring and the number of steps to it, found in doubling jumps."""
-    least, steps, jump = np.arange(len(successors)), np.zeros(len(successors), np.intp), 1
-    while (is_less := least[successors] < least).any():
-        least, steps = np.where(is_less, least[successors], least), np.where(is_less, steps[successors] + jump, steps)
-        successors, jump = successors[successors], 2 * jump
-    return least, steps
-
-
-def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
-    rays = shell - (hole[0] + hole[1]) / 2
-    return abs(np.angle(rays[1:] * rays[:-1].conj()).sum()) > np.pi
-
-
-def _shells(positions: np.ndarray, offsets: np.ndarray, shapes: np.ndarray, areas: np.ndarray) -> np.ndarray:
-    """For each ring, itself if it is a shell, and otherwise the smallest shell of its shape around it."""
-    by_size = np.flatnonzero(areas > 0)[np.lexsort((areas[areas > 0], shapes[areas > 0]))]
-    first, last = (np.searchsorted(shapes[by_size], shapes, side) for side in ("left", "right"))
-    if (first == last).any():
+def _ends(paths: DataFrame, keys: list[str]) -> DataFrame:
+    """Each path as a `departure` from one corner x, y and as an `arrival` at another, at an angle seen from there."""
+    departure = F.struct(F.atan2("dy1", "dx1").alias("angle"), "path", "x1", "y1", "dx1", "dy1", "area", "bends")
+    arrival = F.struct(F.atan2(-F.col("dy2"), -F.col("dx2")).alias("angle"), "path", "dx2", "dy2")
+    both = F.stack(F.lit(2), "x1", "y1", F.lit(None), departure, "x2", "y2", arrival, F.lit(None))
+    return paths.select(*keys, both.alias("x", "y", "arrival", "departure"))
+
+
+def _paired(ends: DataFrame, corner: list[str], turn_left: bool) -> DataFrame:
+    """Each arrival with the departure that makes the sharpest turn. Around a corner, the two alternate.
+
+    A corner `is_shared` if several edges arrive at it, and has a `surplus` of arrivals over departures.
+    """
+    in_turn = [F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("arrival", "departure")]
+    arrivals, departures, place = F.col("arrivals"), F.col("departures"), F.col("place")
+    passes = F.greatest(F.size(arrivals), F.size(departures))
+    shift = F.zeroifnull((F.get(departures, 0)["angle"] < F.get(arrivals, 0)["angle"]).cast("int")) - int(turn_left)
+    corners = spread(ends.withColumn("spot", F.xxhash64(*corner)), "spot").groupBy("spot", *corner).agg(*in_turn)
+    paired = corners.withColumn("place", F.explode(F.sequence(F.lit(0), passes - 1))).select(
+        *corner,
+        F.get(arrivals, place).alias("arrival"),
+        F.get(departures, F.pmod(place + shift, passes)).alias("departure"),
+        (passes > 1).alias("is_shared"),
+        (F.size(arrivals) - F.size(departures)).alias("surplus"),
+    )
+    return paired.withColumns({"node": F.col("arrival.path"), "next": F.col("departure.path")})
+
+
+def _welded(ends: DataFrame, loose: DataFrame, keys: list[str]) -> DataFrame:
+    """The ends, with the `loose` corners that lie within a rounding error of each other made into one."""
+    corners = materialize(loose.distinct().withColumn("a", F.monotonically_increasing_id()))
+    squares = corners.withColumns({f"square_{axis}": grid_cell(F.col(axis), 1 / WIDEST_GAP) for axis in "xy"})
+    around = squares.withColumnsRenamed({"a": "b", "x": "other_x", "y": "other_y"})
+    for square in ("square_x", "square_y"):
+        around = around.withColumn(square, F.explode(F.sequence(F.col(square) - 1, F.col(square) + 1)))
+    neighbours = squares.join(around, [*keys, "square_x", "square_y"])
+    close = neighbours.where(F.expr("hypot(x - other_x, y - other_y)") <= WIDEST_GAP)
+
+    members = materialize(with_components(corners, "a", close.select("a", "b")))
+    welds = members.groupBy("component").agg(F.min(F.struct("x", "y")).alias("weld"), F.sum("surplus").alias("left"))
+    if unmatched := welds.where(F.col("left") != 0).first():
+        raise OpenOutlineError(f"an outline breaks off at ({unmatched.weld.x}, {unmatched.weld.y})")
+    moves = Lookup.of(members.join(welds, "component").select(*keys, "x", "y", "weld"))
+    moved = moves.join_even(ends, [*keys, "x", "y"], "left")
+    return moved.withColumns({axis: F.coalesce(f"weld.{axis}", axis) for axis in "xy"})
+
+
+def _on_rings(paths: DataFrame, keys: list[str]) -> DataFrame:
+    """Each numbered `path` with its `cycle`, its `rank` on it, and whether the ring `turns` at its start."""
+    ends, corner = _ends(paths, keys), [*keys, "x", "y"]
+    oddities = {"loose": F.count_if(F.col("surplus") != 0), "shared": F.count_if("is_shared")}
+    links = stage(_paired(ends, corner, turn_left=True), **oddities)
+    if links.metrics["loose"]:
+        ends = _welded(ends, links.rows.where("surplus <> 0").select(*corner, "surplus"), keys)
+        links = stage(_paired(ends, corner, turn_left=True), **oddities)
+
+    # Turning left keeps polygons that only touch apart. Turning right within each then parts the holes that touch.
+    ranked = rank_cycles(links)
+    if links.metrics["shared"]:
+        parted = stage(_paired(ranked.where("is_shared"), [*corner, "cycle"], turn_left=False), **oddities)
+        if parted.metrics["shared"]:
+            ranked = rank_cycles(stage(links.rows.where("NOT is_shared").unionByName(parted.rows.drop("cycle"))))
+
+    turns = F.expr("arrival.dx2 * departure.dy1 <> arrival.dy2 * departure.dx1")
+    return ranked.select(*keys, "cycle", "rank", "departure.*", turns.alias("turns"))
+
+
+def _rings(traced: DataFrame, keys: list[str]) -> Staged:
+    """Each cycle that encloses ground, with its `area`, its `size` in paths, and its least bend as `start`."""
+    rings = traced.groupBy(*keys, "cycle").agg(
+        F.sum("area").alias("area"),
+        F.count("*").alias("size"),
+        (F.sum("bends") + F.count_if("turns")).alias("bends"),
+        F.min(F.when(F.col("turns"), F.struct("x1", "y1", "dx1", "dy1", "rank"))).alias("start"),
+    )
+    return stage(rings.where("area <> 0 AND bends >= 3").drop("bends"), holes=F.count_if(F.col("area") < 0))
+
+
+def _innermost_shells(holes: DataFrame, shell_paths: DataFrame, keys: list[str]) -> DataFrame:
+    """For each hole's `cycle`, the start of the smallest of some shells `around` it, if there is one."""
+    inner = "from_json('[' || substr(text, 2) || ']', 'array<array<double>>')"
+    steps = (
+        shell_paths.withColumn("inner", F.expr(inner))
+        .withColumn("ends", F.expr("arrays_zip(array(array(x1, y1)) || inner, inner || array(array(x2, y2)))"))
+        .select(*keys, "cycle", "area", "start", F.inline("ends").alias("a", "b"))
+    )
+    edge = Edge(*(F.col(end)[axis] for end in "ab" for axis in (0, 1)))
+    polygon = [F.col("cycle").alias("polygon_id"), F.lit(SHELL).cast("bigint").alias("token")]
+    walls = steps.select(*keys, "area", "start", *polygon, *edge.pointing_north())
+    # Rings touch only at corners, so the middle of a hole's edge is strictly inside or outside each shell.
+    middle = {name: F.expr(f"start.{axis}1 + start.d{axis}1 / 2") for name, axis in zip(POINT, "xy")}
+    inside = ZoneIndex(walls, ["area", "start"], by=keys).locate(holes.withColumns(middle), [*keys, "cycle"])
+    return inside.groupBy("cycle").agg(F.min_by("start", "area").alias("around"))
+
+
+def _with_shells(rings: Staged, traced: DataFrame, paths: Staged, keys: list[str]) -> DataFrame:
+    """Add the start of each ring's `shell`: itself, or for a hole the smallest shell of its shape around it.
+
+    A hole that no other shell encloses belongs to its shape's largest, which therefore needs no index.
+    """
+    start, is_shell = F.col("start"), F.col("area") > 0
+    if not rings.metrics["holes"]:
+        return rings.rows.withColumn("shell", start)
+
+    shapes = rings.rows.where(is_shell).groupBy(*keys).agg(F.max_by(start, "area"), F.count("*"))
+    is_contested = ~is_shell & (F.col("shells") > 1)
+    described = stage(
+        Lookup.counted(shapes.toDF(*keys, "largest", "shells"), rings.count).join(rings.rows, keys, "left"),
+        contested=F.count_if(is_contested),
+        orphans=F.count_if(F.isnull("largest")),
+    )
+    if described.metrics["orphans"]:
         raise OpenOutlineError("an outline has a hole but no shell")
-    shells = np.where(areas > 0, np.arange(len(areas)), by_size[last - 1])
-    sides = np.stack([positions.real, positions.imag, -positions.real, -positions.imag], axis=1)
-    boxes, rings = np.maximum.reduceat(sides, offsets[:-1]), np.split(positions, offsets[1:-1])
-    for hole in np.flatnonzero((areas < 0) & (last - first > 1)):
-        lesser = by_size[first[hole] : last[hole] - 1]
-        around = lesser[(boxes[lesser] >= boxes[hole]).all(axis=1)]
-        shells[hole] = next((shell for shell in around if _encloses(rings[shell], rings[hole])), shells[hole])
-    return shells
 
+    placed = described.rows.withColumn("around", F.col("largest"))
+    if described.metrics["contested"]:
+        lesser = described.rows.where(is_shell & (start != F.col("largest"))).select("cycle", "area", "start")
+        members = Lookup.counted(lesser, rings.count).join(traced.select("path", "cycle"), ["cycle"])
+        shell_paths = paths.rows.drop("area").join(members, "path")
+        found = _innermost_shells(described.rows.where(is_contested), shell_paths, keys)
+        placed = materialize(described.rows.join(found, "cycle", "left"))
+    shell = F.when(is_shell, start).otherwise(F.coalesce("around", "largest"))
+    return placed.select(*rings.rows.columns, shell.alias("shell"))
 
-def _lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, lengths)), pa.int32()), values)
 
+def _spelled(paths: DataFrame) -> DataFrame:
+    """Each path's `place` on its ring and its whole `text`. A ring's first closes the brackets of what precedes it."""
+    place = F.col("place")
 
-def trace_polygons(outlines: pa.Array) -> pa.Array:
-    """Nested polygons from flat lists of x1, y1, x2, y2 whose edges have the inside on their left."""
-    starts, ends = outlines.flatten().to_numpy().view(complex).reshape(-1, 2).T
-    shapes = np.repeat(np.arange(len(outlines)), outlines.value_lengths().to_numpy() // 4)
-    (leaves, reaches), headings = _corners(shapes, starts, ends), ends - starts
+    def position(before: Column, x: str, y: str) -> Column:
+        return F.concat(before, F.concat_ws(",", x, y), F.lit("]"))
 
-    # Turning left keeps polygons that only touch apart. Turning right within each then parts the holes that touch.
-    ring_of, _ = _rings(_successors(leaves, reaches, headings, turn_left=True))
-    own_corners = np.split(_numbered(np.append(leaves, reaches), np.tile(ring_of, 2)), 2)
-    successors = _successors(*own_corners, headings, turn_left=False)
-    ring_of, steps = _rings(successors)
-    local = starts - starts[ring_of]
-    areas = np.bincount(ring_of, (local.conj() * local[successors]).imag, len(starts))
-
-    # Only the positions at which a ring turns are kept, and the first is repeated at its end.
-    turning = successors[(headings.conj() * headings[successors]).imag != 0]
-    is_ring = (areas != 0) & (np.bincount(ring_of[turning], minlength=len(starts)) >= 3)
-    turning = turning[is_ring[ring_of[turning]]]
-    turning = turning[np.lexsort((-steps[turning], ring_of[turning]))]
-    rings, firsts, sizes = np.unique(ring_of[turning], return_index=True, return_counts=True)
-    positions = starts[np.insert(turning, firsts + sizes, turning[firsts])]
-
-    shells = _shells(positions, np.cumsum(np.append(0, sizes + 1)), shapes[rings], areas[rings])
-    as_rings = _lists(_lists(pa.array(positions.view(float)), np.full(len(positions), 2)), sizes + 1)
-    polygons, ring_counts = np.unique(shells, return_counts=True)
-    as_polygons = _lists(as_rings.take(np.lexsort((-areas[rings], shells))), ring_counts)
-    return _lists(as_polygons, np.bincount(shapes[rings[polygons]], minlength=len(outlines)))
+    brackets = F.when(place > 0, ",[").when(F.col("area") < 0, "],[[").otherwise("]],[[[")
+    opening = F.when(F.col("turns"), position(brackets, "x1", "y1"))
+    closing = F.when(place == F.col("size") - 1, position(F.lit(",["), "start.x1", "start.y1"))
+    placed = paths.withColumn("place", F.pmod(F.col("rank") - F.col("start.rank"), "size"))
+    return placed.withColumn("text", F.concat_ws("", opening, "text", closing))
 
 
 def gather_outlines(edges: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per group of directed edges (x1, y1, x2, y2), with the aggregates and a GeoJSON `outline`."""
-    coordinates = F.flatten(F.sort_array(F.collect_list(F.array("x1", "y1", "x2", "y2"))))
-    gathered = spread(edges, *keys).groupBy(*keys).agg(*aggregates, coordinates.alias("outline"))
-    return gathered.withColumn("outline", as_geojson("MultiPolygon", F.arrow_udf(trace_polygons, POLYGONS)("outline")))
+    """One row per shape with the aggregates over its edges, and a GeoJSON MultiPolygon as `outline`.
+
+    A shape's edges x1, y1, x2, y2 share their `keys`, which are not null, and have the inside on their left. Only
+    positions at which a ring turns are kept. Rings start at their least position, and come in that order.
+    """
+    keys, stored = list(keys), stage(edges)
+    paths = stage(chain_edges(stored, keys).withColumn("path", F.monotonically_increasing_id()))
+    traced = _on_rings(paths.rows, keys)
+    rings = _rings(traced, keys)
+    of_rings = Lookup.counted(_with_shells(rings, traced, paths, keys).drop(*keys), rings.count)
+    places = of_rings.join(traced.select("path", "cycle", "rank", "turns"), ["cycle"])
+    spelled = _spelled(paths.rows.drop("area").join(places, "path"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("shell", F.col("area") < 0, "start", "place", "text")))
+    texts = spread(spelled, *keys).groupBy(*keys).agg(F.array_join(in_order["text"], "").alias("outline"))
+    polygons = F.concat(F.lit(NO_POLYGONS[:-2]), F.substr("outline", F.lit(len("]],") + 1)), F.lit("]]]}"))
+    measured = stored.rows.groupBy(*keys).agg(*aggregates) if aggregates else stored.rows.select(*keys).distinct()
+    return measured.join(texts, keys, "left").withColumn("outline", F.coalesce(polygons, F.lit(NO_POLYGONS)))
