@@ -7,7 +7,8 @@ ground between them that is wholly inside or wholly outside. A span is one clust
             west       east                   reach
 
 Most points land on that ground and match by two comparisons. Only those among a cluster's handful of edges need a
-crossing test (Shimrit, 1962), so the cost of a match does not grow with the size of the polygon.
+crossing test (Shimrit, 1962), so the cost of a match does not grow with the size of the polygon. Strips are worked
+out independently, so the index of one huge polygon is built by many tasks.
 """
 
 import math
@@ -117,7 +118,7 @@ class ZoneIndex:
         crosses_base = Edge.of_row().crosses((F.col("strip") + COUNTING_LINE) / self._strips)
         edges = edge_rows(polygons, [*self._by, *self.zone]) if "rings" in polygons.columns else polygons
         clusters = (
-            in_strips(edges, self._strips)
+            spread(in_strips(edges, self._strips), "polygon_id", "strip")
             .withColumn("after_gap", F.col("west") > passed)
             .withColumn("cluster", F.count_if("after_gap").over(eastwards))
             .groupBy(*strip, "cluster")

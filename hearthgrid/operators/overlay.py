@@ -4,9 +4,9 @@ Edges are paired only within small grid cells and cut wherever they meet. A piec
 if the ground on exactly one of its sides is covered, which a point-in-polygon join decides. No task ever holds a
 whole layer.
 
-Two things keep a crowded cell from pairing everything with everything. Its polygons are first dissolved in small
-lots, then lots of lots, so that each step sees only the edges that are still exposed. And a cell that has many
-edges even so is split into smaller ones.
+Three things keep a crowded cell from pairing everything with everything. Its polygons are first dissolved in small
+lots, then lots of lots, so that each step sees only the edges that are still exposed. A cell that has many edges
+even so is split into smaller ones. And if its edges are too long for that to part them, they go through a sweep.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,8 @@ from hearthgrid.operators.components import with_component_totals
 from hearthgrid.operators.containment import ZoneIndex
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
-from hearthgrid.operators.polygons import MARGIN, Edge, bounds_in_strip, edge_rows, grid_cell, in_cells
+from hearthgrid.operators.polygons import GRID_DEGREES, MARGIN, Edge, bounds_in_strip, edge_rows, grid_cell, in_cells
+from hearthgrid.operators.sweep import meeting_edges
 from hearthgrid.scratch import materialize, side_by_side, stage
 
 CELLS_PER_DEGREE = 512
@@ -28,6 +29,8 @@ CELLS_PER_DEGREE = 512
 TOLERANCE = 2e-11
 # A cell is crowded beyond this many edges. It is then split so that a line across it has a quarter as many per part.
 CROWDED_EDGES = 128
+# A crowded cell is swept, not split, if its edges would on average pass through more of its parts than this.
+MOST_PARTS_PER_EDGE = 8
 # So many polygons of a crowded cell are dissolved together at a time.
 LOT_SIZE = 16
 # A piece is probed at this share of its length, which is unlikely to be level with any corner.
@@ -75,8 +78,17 @@ class _Cells:
         packed = F.struct(*Edge._fields, "owner", "uncut").alias("b")
         self._filed = stage(in_cells(edges, CELLS_PER_DEGREE).select(*_CELL, "polygon_id", packed))
         split = F.pow(2, F.ceil(F.log2(4 * F.count("*") / CROWDED_EDGES))).cast("bigint").alias("split")
-        sizes = self._filed.rows.groupBy(*_CELL).agg(split, F.count_distinct("polygon_id").alias("polygons"))
-        self._crowds = stage(sizes.where(F.col("split") > 4), split=F.max("split"), polygons=F.max("polygons"))
+        reach = F.avg(F.least(_edge("b").length() * CELLS_PER_DEGREE, F.lit(1.0))).alias("reach")
+        sizes = self._filed.rows.groupBy(*_CELL).agg(split, reach, F.count_distinct("polygon_id").alias("polygons"))
+        # The outermost strips reach on without end, which the slabs of a sweep do not.
+        is_inner = F.abs("strip") < GRID_DEGREES * CELLS_PER_DEGREE
+        is_swept = is_inner & (F.col("reach") * F.col("split") > MOST_PARTS_PER_EDGE)
+        self._crowds = stage(
+            sizes.where(F.col("split") > 4).withColumn("is_swept", is_swept),
+            split=F.max(F.when(~F.col("is_swept"), F.col("split"))),
+            swept=F.count_if("is_swept"),
+            polygons=F.max("polygons"),
+        )
         self.finest_split: int = self._crowds.metrics["split"] or 1
         self.most_polygons: int = self._crowds.metrics["polygons"] or 0
 
@@ -86,11 +98,15 @@ class _Cells:
         return in_crowds.where(F.col("polygons") > LOT_SIZE).select("polygon_id").distinct()
 
     def pairs(self) -> DataFrame:
-        """The `layer` and edges `a` and `b` whose boxes meet, each edge with itself too."""
+        """The `layer` and edges `a` and `b` that may meet, each edge with itself too."""
         cells = stage(self._split()) if self._crowds.count else self._filed
         edges = Lookup(cells.rows.drop("polygon_id"), Lookup.staged(cells).is_small)
         pairs = edges.join(edges.rows.withColumnRenamed("b", "a"), edges.rows.drop("b").columns)
-        return pairs.where(_boxes_meet(_edge("a"), _edge("b"), TOLERANCE)).select("layer", "a", "b")
+        pairs = pairs.select("layer", "a", "b")
+        if self._crowds.metrics["swept"]:
+            tangled = Lookup.staged(self._crowds).join(self._filed.rows, _CELL).where("is_swept")
+            pairs = pairs.union(materialize(meeting_edges(tangled, TOLERANCE)))
+        return pairs.where(_boxes_meet(_edge("a"), _edge("b"), TOLERANCE))
 
     def _split(self) -> DataFrame:
         split = F.col("split")
@@ -103,6 +119,7 @@ class _Cells:
         return (
             Lookup.staged(self._crowds)
             .join(self._filed.rows, _CELL, "left")
+            .where("is_swept IS NOT TRUE")
             .select(*_CELL, F.coalesce(split, F.lit(1)).alias("split"), "b", "b.*")
             .withColumn("per_degree", CELLS_PER_DEGREE * split)
             .withColumn("strip", parts_of("strip", F.col("y1") - MARGIN, F.col("y2") + MARGIN))

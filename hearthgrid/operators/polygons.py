@@ -21,6 +21,8 @@ SHELL = 1
 MARGIN = 1e-9
 # Grids end just beyond the globe. Their outermost cells reach on without end, so a wild coordinate adds no cells.
 GRID_DEGREES = 181
+# Rings are dealt to tasks in arcs of this many edges.
+EDGES_PER_ARC = 4096
 
 
 class Edge(NamedTuple):
@@ -91,16 +93,22 @@ def polygon_rows(shapes: DataFrame, zone: Sequence[str]) -> DataFrame:
 def edge_rows(polygons: DataFrame, zone: Sequence[str]) -> DataFrame:
     """One row per edge of each distinct polygon: the `zone` columns, polygon_id, its ring's token, and x1 to y2.
 
-    The result is partitioned by polygon_id, so work within a polygon needs no further shuffle.
+    Rings are cut into short arcs before they are shuffled, so even one huge polygon is unpacked by many tasks.
     """
     polygon_id = F.xxhash64(*zone, "rings", F.transform("rings", lambda ring: F.size(ring)))
-    distinct = spread(polygons.select(*zone, polygon_id.alias("polygon_id"), "rings"), "polygon_id").distinct()
-    rings = distinct.select(*zone, "polygon_id", F.posexplode("rings").alias("ring_no", "ring"))
+    starts = f"sequence(1, greatest(size(ring) - 1, 1), {EDGES_PER_ARC})"
+    cut = F.expr(f"transform(rings, ring -> transform({starts}, start -> slice(ring, start, {EDGES_PER_ARC + 1})))")
+    arcs = (
+        polygons.select(*zone, polygon_id.alias("polygon_id"), cut.alias("cut"))
+        .select(*zone, "polygon_id", F.posexplode("cut").alias("ring_no", "arcs"))
+        .select(*zone, "polygon_id", "ring_no", F.posexplode("arcs").alias("arc_no", "arc"))
+    )
+    distinct = spread(arcs, "polygon_id", "ring_no", "arc_no").distinct()
 
     token = F.when(F.col("ring_no") == 0, SHELL).otherwise(F.xxhash64("ring_no"))
-    edges_in_ring = F.size("ring") - 1
-    neighbours = F.arrays_zip(F.slice("ring", 1, edges_in_ring), F.slice("ring", 2, edges_in_ring))
-    steps = rings.select(*zone, "polygon_id", token.alias("token"), F.inline(neighbours).alias("a", "b"))
+    edges_in_arc = F.size("arc") - 1
+    neighbours = F.arrays_zip(F.slice("arc", 1, edges_in_arc), F.slice("arc", 2, edges_in_arc))
+    steps = distinct.select(*zone, "polygon_id", token.alias("token"), F.inline(neighbours).alias("a", "b"))
     return steps.where("a[0] <> b[0] OR a[1] <> b[1]").select(*zone, "polygon_id", "token", *_pointing_north("a", "b"))
 
 

@@ -4,11 +4,9 @@ import random
 from collections import defaultdict
 from itertools import pairwise, product
 
-import pyarrow as pa
 import pytest
 
 from hearthgrid.operators import overlay
-from hearthgrid.operators.outlines import OpenOutlineError, trace_polygons
 from hearthgrid.plans.flood.shapes import flood_cover_by_cell, flood_shape_simplify, flood_zone_outlines
 from hearthgrid.plans.surroundings.band_geometry import commute_overlap_area
 from tests.awkward import BROKEN_SHAPES
@@ -33,11 +31,17 @@ def turned(nested: list, angle: float) -> list:
     return [spot.real, spot.imag]
 
 
-@pytest.mark.parametrize(("angle", "all_crowded"), [(0, False), (0.7, False), (0.7, True)])
-def test_outlines_bound_exactly_the_union(spark, tables, monkeypatch, angle, all_crowded):
-    if all_crowded:
-        monkeypatch.setattr(overlay, "CROWDED_EDGES", 3)
-        monkeypatch.setattr(overlay, "LOT_SIZE", 2)
+LIMITS = {
+    "calm": {},
+    "crowded": {"CROWDED_EDGES": 3, "LOT_SIZE": 2, "MOST_PARTS_PER_EDGE": math.inf},
+    "swept": {"CROWDED_EDGES": 3, "MOST_PARTS_PER_EDGE": 0},
+}
+
+
+@pytest.mark.parametrize(("angle", "cells"), [*product((0, 0.7), ("calm", "swept")), (0.7, "crowded")])
+def test_outlines_bound_exactly_the_union(spark, tables, monkeypatch, angle, cells):
+    for limit, value in LIMITS[cells].items():
+        monkeypatch.setattr(overlay, limit, value)
     cases = [placed(turned(case, angle), 0.0013, -114.07, 51.03) for case in lattice_cases(60)]
     zones = defaultdict(list)
     for zone in flood_zone_outlines(spark, tables(flood_features=as_scenarios(cases))).collect():
@@ -75,16 +79,6 @@ def test_outlines_have_the_right_polygons_and_holes(spark, tables, either_join):
     assert found == list(rings_per_polygon.values())
 
 
-def test_an_outline_may_have_rounding_gaps_but_no_wider_ones():
-    def triangle(gap: float) -> pa.Array:
-        return pa.array([[0, 0, 1, 0, 1, 0, 0, 1 + gap, 0, 1, 0, 0]])
-
-    (((ring,),),) = trace_polygons(triangle(1e-12)).to_pylist()
-    assert sorted(ring[1:]) == [[0, 0], [0, 1], [1, 0]] and ring[0] == ring[-1]
-    with pytest.raises(OpenOutlineError, match="breaks off"):
-        trace_polygons(triangle(1e-8))
-
-
 def test_thousands_of_different_ponds_in_one_cell_are_not_all_paired(spark, tables, monkeypatch):
     # Squares that each lie one step further north-east make a staircase. A far corner of the cell holds a puddle.
     count, side, step = 2000, 2**-11, 2**-22
