@@ -1,13 +1,13 @@
 """How far homes are from flood zones. A risk label treats a home just outside the line like one miles away."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.containment import ZoneIndex
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.nearest import SegmentIndex
-from hearthgrid.operators.polygons import Edge, edge_rows
+from hearthgrid.operators.polygons import SHELL, Edge, edge_rows
 from hearthgrid.plans.feeds.listings import LISTING, latest_of_both_feeds
 from hearthgrid.plans.surroundings.inputs import flood_polygons
 from hearthgrid.scratch import materialize, side_by_side, stage
@@ -16,6 +16,21 @@ from hearthgrid.scratch import materialize, side_by_side, stage
 PIECES_PER_DEGREE = 256
 
 
+def _with_covered_rim(edges: DataFrame) -> DataFrame:
+    """The edges, and the stretches of longitude 180, east or west, along which their polygons leave the globe."""
+    edge, rim = Edge.of_row(), F.col("rim")
+    is_beyond = [F.signum(rim) * x > 180 for x in (edge.x1, edge.x2)]
+    crossings = (
+        edges.withColumn("rim", F.explode(F.lit([-180.0, 180.0])))
+        .where(is_beyond[0] != is_beyond[1])
+        .withColumn("y", edge.y1 + (rim - edge.x1) / (edge.x2 - edge.x1) * (edge.y2 - edge.y1))
+    )
+    northwards = Window.partitionBy("return_period", "polygon_id", rim).orderBy("y")
+    chord = {"next_y": F.lead("y").over(northwards), "rings": F.bit_xor("token").over(northwards)}
+    covered = crossings.withColumns(chord).where(F.col("rings") == SHELL)
+    return edges.select("return_period", *Edge._fields).union(covered.select("return_period", rim, "y", rim, "next_y"))
+
+
 def _short_pieces(edges: DataFrame) -> DataFrame:
     """What lies on the globe of each edge, in short pieces with a return_period, a start and an end."""
     edge, enters, leaves, pieces = Edge.of_row(), F.col("enters"), F.col("leaves"), F.col("pieces")
@@ -49,7 +64,7 @@ def metres_to_flood(listings: DataFrame, polygons: DataFrame) -> DataFrame:
     inside, to_edges = side_by_side(
         spark,
         lambda: ZoneIndex(flood.rows, [], by=by).locate(points, keys).select(*keys, F.lit(0.0)),
-        lambda: SegmentIndex(_short_pieces(edge_rows(flood.rows, by)), by).nearest(points, keys),
+        lambda: SegmentIndex(_short_pieces(_with_covered_rim(edge_rows(flood.rows, by))), by).nearest(points, keys),
     )
     least = to_edges.select(*keys, "distance_m").union(inside).groupBy(*keys).agg(F.min("distance_m"))
     return Lookup.of(least.toDF(*keys, "m_to_flood")).join(homes.select("*", every_period), keys, "left")

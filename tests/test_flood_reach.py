@@ -53,6 +53,17 @@ def test_distances_are_to_the_nearest_spot_on_any_edge(spark, tables):
     assert len(rows) == 3 * len(homes) and found == pytest.approx(expected, rel=1e-4, abs=0.05)
 
 
+def test_a_zone_that_leaves_the_globe_ends_at_longitude_180(spark, tables):
+    beyond = [polygon(rectangle(179, -1, 181, 1), rectangle(179.5, 0.4, 180.5, 0.6))]
+    beyond += [polygon(rectangle(-181, 40, -180, 42))]
+    homes = homes_at((-179.99, 0), (-179.99, 0.5), (179.99, 41))
+
+    rows = flood_zone_distance(spark, tables(sale_listings=homes, flood_features=flood(*beyond))).collect()
+
+    expected = [metres((-179.99, 0), (180, 0)), metres((-179.99, 0.5), (180, 0.6)), metres((179.99, 41), (180, 41))]
+    assert [row.m_to_flood for row in sorted(rows)] == pytest.approx(expected, rel=1e-4)
+
+
 def test_a_road_is_closed_if_any_part_of_it_is_under_water(spark, tables):
     # Nodes 0 to 4 lie along the equator, and 5 and 6 on a road of their own. There is a store at 0 and one at 4.
     nodes = [{"node_id": no, "lon": no / 100, "lat": 0.0} for no in range(7)]
