@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hearthgrid.feeds import Feed
 from hearthgrid.functions.logic import any_of, computed_once, names_where
 
+COPIES_PER_LOT = 1 << 16
+
 
 @cache
 def is_rejected(feed: Feed) -> Column:
@@ -27,13 +29,41 @@ def clean(feed: Feed, raw: DataFrame, *carried: str) -> DataFrame:
     return readable.withColumns(feed.helpers()).select(*_snapshot_columns(feed), *carried, "scrape_day")
 
 
+def _without_copies(feed: Feed, rows: DataFrame) -> DataFrame:
+    identity = [name for name in rows.columns if name not in feed.remarks]
+    remarks = [F.min(name).alias(name) for name in feed.remarks]
+    return rows.groupBy(*identity).agg(*remarks, F.count("*").alias("_copies"))
+
+
 def snapshot(feed: Feed, raw: DataFrame) -> DataFrame:
     """Clean rows without the copies that overlapping pages and areas produce."""
-    rows = clean(feed, raw)
-    if not feed.remarks:
-        return rows.distinct()
-    identity = [name for name in rows.columns if name not in feed.remarks]
-    return rows.groupBy(*identity).agg(*[F.min(name).alias(name) for name in feed.remarks])
+    return _without_copies(feed, clean(feed, raw)).drop("_copies")
+
+
+def sorted_out(feed: Feed, raw: DataFrame) -> DataFrame:
+    """The rows of the `snapshot` and the rejected records together, from one pass.
+
+    A rejected record has no scrape_day, and its snapshot columns mean nothing. Its struct `rejected` holds the
+    `record` as `rejected` would give it, and the number of its `copies`.
+    """
+    record = F.struct(*raw.columns, names_where(feed.faults).alias("reasons"))
+    wanted = raw.where(~feed.is_unwanted()).withColumn("_is_bad", computed_once(any_of(feed.faults.values())))
+    judged = wanted.withColumn("_record", F.when(F.col("_is_bad"), record))
+    rows = judged.withColumns(feed.helpers()).select(*_snapshot_columns(feed), "scrape_day", "_record")
+
+    is_clean = F.isnull("_record")
+    outcome = {
+        "scrape_day": F.when(is_clean, F.col("scrape_day")),
+        "rejected": F.when(~is_clean, F.expr("named_struct('record', _record, 'copies', _copies)")),
+    }
+    return _without_copies(feed, rows).withColumns(outcome).drop("_record", "_copies")
+
+
+def every_copy(set_aside: DataFrame) -> DataFrame:
+    """The records in the structs `rejected`, each as often as it came. No array grows with the copies themselves."""
+    lots = set_aside.selectExpr("rejected.*", f"explode(sequence(1, rejected.copies, {COPIES_PER_LOT})) AS first")
+    copies = lots.selectExpr("record", f"explode(sequence(first, least(first + {COPIES_PER_LOT - 1}, copies)))")
+    return copies.select("record.*")
 
 
 def rejected(feed: Feed, raw: DataFrame) -> DataFrame:

@@ -96,9 +96,9 @@ class Enricher:
 
     @property
     def fingerprint(self) -> str:
-        """Equal for two enrichers that give the same answers, so that stored answers can be kept."""
+        """Equal for two enrichers that have the same `findings`, so that stored ones can be kept."""
         digests = [index.digest if index else "left out" for index in (self._bands, self._flood, self._stores)]
-        return hashlib.sha256(repr((self.routes, digests)).encode()).hexdigest()
+        return hashlib.sha256(repr((list(self._slots), digests)).encode()).hexdigest()
 
     def limited_to(self, routes: Sequence[Route]) -> Self:
         """An enricher that shares these indexes but adds the columns of only some of their routes."""
@@ -111,6 +111,10 @@ class Enricher:
 
         They are read more than once, so pass a stored table.
         """
+        return self.widened(self._with_findings(listings), listings.columns)
+
+    def widened(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The `kept` columns of rows that have their points' `findings`, and those findings as wide columns."""
         added = [column for route in self.routes for column in _route_columns(route, self._slots[route])]
         if self._stores:
             added += GROCERY_COLUMNS
@@ -118,13 +122,13 @@ class Enricher:
             risks = [f"1 in {period} flood risk" for period in SCENARIOS]
             scenarios = F.shiftright(*_slot_position(self._flood_slot))
             added.append(name_of_lowest_bit(scenarios, risks, OUTSIDE_FLOOD_MAP).alias("flood_risk"))
-        return self._with_findings(listings).select(*listings.columns, *added)
+        return self._outside_by_default(rows).select(*kept, *added)
 
     def with_route_masks(self, listings: DataFrame) -> DataFrame:
         """Add `masks`, an array with the listing's bit mask of cutoffs on each route."""
         slots = [F.shiftright(*_slot_position(self._slots[route])) for route in self.routes]
         masks = F.array(*[slot.bitwiseAND((1 << _SLOT_BITS) - 1) for slot in slots]).cast("array<int>")
-        return self._with_findings(listings).select(*listings.columns, masks.alias("masks"))
+        return self._outside_by_default(self._with_findings(listings)).select(*listings.columns, masks.alias("masks"))
 
     def findings(self, points: DataFrame) -> DataFrame:
         """For each of some distinct points that has any, its words of zone bits and its nearest store."""
@@ -138,8 +142,10 @@ class Enricher:
         return stacked.groupBy(*POINT).agg(*merged) if len(found) > 1 else stacked
 
     def _with_findings(self, listings: DataFrame) -> DataFrame:
-        found = Lookup.of(self.findings(listings.select(*POINT).distinct()))
-        return found.join(listings, POINT, "left").fillna(0, self._words if self._bands or self._flood else [])
+        return Lookup.of(self.findings(listings.select(*POINT).distinct())).join(listings, POINT, "left")
+
+    def _outside_by_default(self, rows: DataFrame) -> DataFrame:
+        return rows.fillna(0, self._words if self._bands or self._flood else [])
 
     def _find_zones(self, index: ZoneIndex, points: DataFrame) -> DataFrame:
         word, bit = F.col("word"), F.col("bit")

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,12 @@ class Lookup:
         folder = Folder(table.rows.sparkSession, table.path)
         return cls(table.rows, table.count <= BROADCAST_ROWS and folder.size() <= BROADCAST_BYTES)
 
+    @classmethod
+    def stored(cls, scan: DataFrame) -> Self:
+        """Measure a table that is read straight from its files."""
+        sizes = accumulate(Folder(scan.sparkSession, unquote(file)).size() for file in scan.inputFiles())
+        return cls(scan, all(size <= BROADCAST_BYTES for size in sizes) and scan.count() <= BROADCAST_ROWS)
+
     @classmethod
     def counted(cls, rows: DataFrame, most_rows: int) -> Self:
         """A table of narrow rows whose number is known not to exceed `most_rows`."""
@@ -48,22 +56,29 @@ class Lookup:
         """Join `rows`, as the left side, to the table. `how` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), how)
-        return _salted_join(stage(rows), self.rows, list(keys), how)
+        left = stage(rows)
+        return _salted_join(left.rows, left.count, self.rows, list(keys), how)
+
+    def join_stored(self, scan: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """The same for rows that are read straight from their files, and so need no second copy to be salted."""
+        if self.is_small:
+            return self.join(scan, keys, how)
+        return _salted_join(scan, scan.count(), self.rows, list(keys), how)
 
     def join_even(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """The same for rows of which few share a key, such as an id. They need no salt, and so no stored copy."""
         return rows.join(F.broadcast(self.rows) if self.is_small else self.rows, list(keys), how)
 
 
-def _salted_join(left: Staged, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(left: DataFrame, count: int, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal the rows of each hot key into shards, and repeat only that key's part of the table for them."""
-    shard_size = max(ROWS_PER_SHARD, left.count / MOST_HOT_KEYS)
-    sizes = left.rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
+    shard_size = max(ROWS_PER_SHARD, count / MOST_HOT_KEYS)
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
     hot_keys = F.broadcast(materialize(sizes.where(F.col("_shards") > 1)))
     shards = F.coalesce("_shards", F.lit(1))
 
     # A row's place in its stored file tells even exact copies apart, and is the same when a task is retried.
-    numbered = left.rows.withColumn("_shard", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    numbered = left.withColumn("_shard", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     dealt = join_null_safe(numbered, hot_keys, keys, "left").withColumn("_shard", F.pmod("_shard", shards))
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     repeated = table.join(hot_keys, keys, "left").withColumn("_shard", every_shard).drop("_shards")

@@ -63,13 +63,9 @@ def write_snapshots(
 
 
 def _clean_days(warehouse: Warehouse, feed: Feed, raw: DataFrame, days: Sequence[date], strict: bool) -> None:
-    raw = raw.where(on_days(days))
-    with warehouse.transaction():
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.replace_partitions(SNAPSHOTS, cleaning.snapshot(feed, on_all_cores(raw)), days),
-            lambda: warehouse.replace_partitions(REJECTED, cleaning.rejected(feed, raw), days),
-        )
+    rows = cleaning.sorted_out(feed, on_all_cores(raw.where(on_days(days))))
+    with warehouse.replacing_partitions(SNAPSHOTS, rows, days, aside="rejected") as set_aside:
+        warehouse.replace_partitions(REJECTED, cleaning.every_copy(set_aside), days)
         if strict and (example := warehouse.read(REJECTED, days).first()):
             raise RejectedRecordError(f"a {feed.name} record of {example.scrape_day} has {example.reasons}")
 

@@ -72,12 +72,19 @@ def run_day(
         return _load_and_publish(warehouse, feed, day, enricher, searches, reports).drop("listing_id")
 
 
+def serve_day(warehouse: Warehouse, feed: Feed, day: date | None, enricher: Enricher) -> DataFrame:
+    """Replace the current and wide tables from a day's snapshot, then let older copies expire. Returns the wide one."""
+    with warehouse.transaction():
+        load_current(warehouse, feed, day)
+        wide = refresh_wide(warehouse, enricher)
+    warehouse.expire()
+    return wide
+
+
 def _load_and_publish(
     warehouse: Warehouse, feed: Feed, day: date | None, enricher: Enricher, searches: Sequence[Search], reports: str
 ) -> DataFrame:
-    with warehouse.transaction():
-        load_current(warehouse, feed, day)
-        wide = refresh_wide(warehouse, feed, enricher)
+    wide = serve_day(warehouse, feed, day, enricher)
     publish_reports(wide, feed, searches, reports)
     listed = wide.withColumn("listing_id", F.col(feed.key).cast("string"))
     return read_reports(warehouse.spark, searches, reports).join(listed, "listing_id")

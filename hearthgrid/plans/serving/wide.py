@@ -11,7 +11,7 @@ from hearthgrid.functions.dates import on_days
 from hearthgrid.functions.sphere import POINT
 from hearthgrid.operators.constraints import in_serving_schema
 from hearthgrid.operators.enrichment import GROCERY_COLUMNS, Enricher
-from hearthgrid.operators.joins import join_null_safe
+from hearthgrid.operators.joins import Lookup
 from hearthgrid.plans.feeds.current import CURRENT
 from hearthgrid.plans.feeds.listings import Listings
 from hearthgrid.plans.surroundings.inputs import read_surroundings
@@ -19,25 +19,28 @@ from hearthgrid.scratch import materialize, side_by_side
 from hearthgrid.sources.warehouse import Warehouse
 
 WIDE = "wide"
+FINDINGS = "findings"
 
 
-def refresh_wide(warehouse: Warehouse, feed: Feed, enricher: Enricher) -> DataFrame:
+def refresh_wide(warehouse: Warehouse, enricher: Enricher) -> DataFrame:
     """Bring the stored wide table up to the current table, all or nothing, and return it.
 
-    Enrichment depends only on a listing's point, so listings that have not moved keep theirs. If the bands, stores,
-    flood map or routes differ from those of the last refresh, everything is enriched again.
+    Enrichment depends only on a listing's point, so what was found is stored per point, in a few columns, and only new
+    points are looked up. The old wide table is not even read, and the new one is widened after the last shuffle. If
+    the bands, stores, flood map or routes differ from those of the last refresh, all points are new.
     """
     current = warehouse.read(CURRENT)
-    if WIDE in warehouse and warehouse.notes.get("surroundings") == enricher.fingerprint:
-        pin = [feed.key, *POINT]
-        known = warehouse.read(WIDE).drop(*[name for name in current.columns if name not in pin])
-        new_or_moved = materialize(join_null_safe(current, known, pin, "left_anti"))
-        wide = join_null_safe(current, known, pin).unionByName(enricher.enrich(new_or_moved))
+    points = current.select(*POINT).dropna().distinct()
+    if FINDINGS in warehouse and warehouse.notes.get("surroundings") == enricher.fingerprint:
+        known = warehouse.read(FINDINGS)
+        new_points = materialize(points.join(known, POINT, "left_anti"))
+        findings = known.join(points, POINT, "left_semi").unionByName(enricher.findings(new_points))
     else:
-        wide = enricher.enrich(current)
+        findings = enricher.findings(points)
     with warehouse.transaction():
         warehouse.notes["surroundings"] = enricher.fingerprint
-        return warehouse.replace(WIDE, wide)
+        found = Lookup.stored(warehouse.replace(FINDINGS, findings))
+        return warehouse.replace(WIDE, enricher.widened(found.join_stored(current, POINT, "left"), current.columns))
 
 
 def serve_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> dict[Feed, Warehouse]:
@@ -53,7 +56,7 @@ def serve_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> dict[Feed,
     )
 
     def refresh(feed: Feed) -> None:
-        refresh_wide(warehouses[feed], feed, enricher.limited_to(WIDE_ROUTES[feed.name]))
+        refresh_wide(warehouses[feed], enricher.limited_to(WIDE_ROUTES[feed.name]))
 
     side_by_side(spark, *[partial(refresh, feed) for feed in feeds])
     return warehouses
@@ -95,9 +98,9 @@ def wide_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse.replace(CURRENT, previous_load),
         lambda: materialize(sales.current()),
     )
-    refresh_wide(warehouse, SALE, enricher)
+    refresh_wide(warehouse, enricher)
     with warehouse.transaction():
         warehouse.replace(CURRENT, latest)
-        updated = refresh_wide(warehouse, SALE, enricher)
+        updated = refresh_wide(warehouse, enricher)
     shown = ["price", "work_car_time", "downtown_walk_transit_time", *GROCERY_COLUMNS, "flood_risk"]
     return refresh_actions(previous, updated, SALE.key).select(SALE.key, "action", *shown)

@@ -29,6 +29,17 @@ class Folder:
         """The bytes held by all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_sizes(self) -> dict[str, int]:
+        """The files that the path names, as a file, a folder or a glob. Hidden ones within a folder are left out."""
+        if not (matches := self._files.globStatus(self._path)):
+            raise FileNotFoundError(self.uri)
+        return {
+            entry.getPath().toString(): entry.getLen()
+            for match in matches
+            for entry in self._files.listStatus(match.getPath())
+            if match.isFile() or (entry.isFile() and not entry.getPath().getName().startswith((".", "_")))
+        }
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._path, name))
         try:
@@ -63,16 +74,26 @@ class TemporaryFolder(Folder):
         self._files.cancelDeleteOnExit(self._path)
 
 
-class OwnFiles(Folder):
-    """A record of what this run has made below a folder. Nothing else can be removed through it."""
+class OwnFiles:
+    """The files and folders that this run of the program has made. Nothing else can be removed through it."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self) -> None:
         self._made: set[str] = set()
 
-    def add(self, name: str) -> None:
-        self._made.add(name)
+    def __contains__(self, uri: str) -> bool:
+        return uri in self._made
+
+    def add(self, uri: str) -> None:
+        self._made.add(uri)
+
+    def remove(self, spark: SparkSession, uri: str, part: str = "") -> None:
+        """Remove something that was made, or just the `part` of it at a relative path."""
+        if uri not in self._made:
+            raise PermissionError(f"{uri} was not made by this run")
+        target = Folder(spark, f"{uri}/{part}")
+        target._files.delete(target._path, True)
+        if not part:
+            self._made.discard(uri)
+
 
-    def remove(self, name: str) -> None:
-        self._made.remove(name)
-        self._files.delete(self._to_path(self._path, name), True)
+own_files = OwnFiles()

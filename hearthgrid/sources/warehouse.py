@@ -2,12 +2,17 @@
 
 Every write goes to a fresh folder, and a small JSON manifest then names the folders that make up each table.
 Until that manifest appears, readers see the old tables, so a half-written table or day never counts. Nothing is
-overwritten. A long-running job can `expire` the versions that it wrote itself, and `superseded` lists what earlier
-runs have left for a retention rule.
+overwritten.
+
+Each folder is marked as the warehouse's before any row goes into it. From these marks and the manifest, any later run
+can tell exactly what has `expired`, the remains of stopped runs included.
 """
 
 import copy
 import json
+import logging
+import math
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -19,25 +24,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthgrid.scratch import new_folder
-from hearthgrid.sources.folders import Folder, OwnFiles
+from hearthgrid.sources.folders import Folder, own_files
 
 Partitions = Iterable[date | int]
 
+OWNER_MARK = "_OWNER"
+_WRITTEN_FOLDER = re.compile(r"_write=v([0-9]+)-[0-9a-f]{12}")
+_WRITTEN_FILE = re.compile(r"part-[0-9]+-[0-9a-f-]{36}.*[.]parquet|_SUCCESS|_temporary")
+_MANIFEST = re.compile(r"[0-9]{9}[.]json")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
-    """The tables of one job. One job writes to a root at a time; a second one fails at its commit."""
+    """The tables of one job. One job writes to a root at a time; a second one fails at its commit.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The last `kept_copies` that were replaced of each table do not expire, so that their readers can finish.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kept_copies: int = 1):
         self.spark = spark
         self.root = Folder(spark, root).uri
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._in_transaction = False
         self._exposed: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {}
-        self._own_files = OwnFiles(spark, self.root)
-        self._last_used: dict[str, int] = {}
-        self._manifest = {"version": 0, "tables": {}, "notes": {}}
-        if committed := [name for name in self._manifests.names() if name.endswith(".json")]:
-            self._manifest = json.loads(self._manifests.read_text(committed[-1]))
+        self._kept_copies = kept_copies
+        self._manifest = {"version": 0, "tables": {}, "notes": {}, "replaced": {}}
+        if committed := self._committed():
+            self._manifest |= json.loads(self._manifests.read_text(committed[-1]))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -70,7 +85,7 @@ class Warehouse:
         self._manifest["version"] += 1
         try:
             yield
-            self._publish()
+            self._publish(before)
         except BaseException:
             self._manifest = before
             raise
@@ -84,7 +99,7 @@ class Warehouse:
         """Replace a whole table, and return it as stored."""
         with self.transaction():
             folder = self._fresh_folder(table)
-            rows.write.parquet(f"{self.root}/{table}/{folder}")
+            rows.write.mode("append").parquet(f"{self.root}/{table}/{folder}")
             self._manifest["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
         return self.read(table)
 
@@ -92,6 +107,21 @@ class Warehouse:
         """Replace some partitions of a table and leave the others alone. One without rows is finished too."""
         self._write_partitions(table, rows, partitions, by, append=False)
 
+    @contextmanager
+    def replacing_partitions(
+        self, table: str, rows: DataFrame, partitions: Partitions, aside: str, by: str = "scrape_day"
+    ) -> Iterator[DataFrame]:
+        """The same, but the write sets the rows without a partition aside. The block reads their column `aside`.
+
+        That column is no part of the table. This lets one pass feed both a table and its small quarantine.
+        """
+        with self.transaction():
+            folder = self._write_partitions(table, rows, partitions, by, append=False, aside=aside)
+            part, schema = f"{by}={_NULL_PARTITION}", rows.select(aside).schema
+            has_any = part in Folder(self.spark, folder).names()
+            yield self.spark.read.schema(schema).parquet(f"{folder}/{part}") if has_any else self._empty(schema)
+            own_files.remove(self.spark, folder, part)
+
     def append_partitions(self, table: str, rows: DataFrame, partitions: Partitions, by: str = "scrape_day") -> None:
         """Add rows to some partitions of a table without touching their files."""
         self._write_partitions(table, rows, partitions, by, append=True)
@@ -132,30 +162,74 @@ class Warehouse:
         self.spark.catalog.dropTempView(view)
 
     def superseded(self) -> list[str]:
-        """Folders that their table no longer uses: replaced versions and the remains of failed writes."""
-        folders = {table: Folder(self.spark, f"{self.root}/{table}").names() for table in self.tables}
-        written = {f"{table}/{name}" for table, names in folders.items() for name in names}
-        return [f"{self.root}/{path}" for path in sorted(written - self._in_use())]
-
-    def expire(self, kept_versions: int) -> None:
-        """Remove the folders and manifests that this object wrote and that none of the last versions uses."""
-        for path, version in list(self._last_used.items()):
-            if version <= self._manifest["version"] - max(kept_versions, 1):
-                self._own_files.remove(path)
-                del self._last_used[path]
-
-    def _in_use(self) -> set[str]:
-        return {f"{table}/{folder.split('/')[0]}" for table in self.tables for folder in self._folders(table, None)}
-
-    def _publish(self) -> None:
-        version = self._manifest["version"]
-        name = f"{version:09d}.json"
+        """The warehouse's folders that no table uses: replaced copies and the remains of failed writes."""
+        return [f"{self.root}/{path}" for path in self._unused(through=math.inf)]
+
+    def expired(self) -> list[str]:
+        """The paths that may be removed, whichever run wrote them.
+
+        These are the superseded folders but for the kept copies, and old manifests. Where somebody else has put a file
+        into such a folder, only the warehouse's own files in it are listed.
+        """
+        return [f"{uri}/{part}".rstrip("/") for uri, part in self._expired()]
+
+    def expire(self) -> None:
+        """Remove what has expired, as far as this run of the program wrote it.
+
+        The library never removes what another run has left. Hand `expired` to the storage's own tools for that.
+        """
+        left = 0
+        for uri, part in self._expired():
+            if uri in own_files:
+                own_files.remove(self.spark, uri, part)
+            else:
+                left += 1
+        if left:
+            log.warning("earlier runs have left %d expired paths in %s", left, self.root)
+
+    def _expired(self) -> list[tuple[str, str]]:
+        if self._in_transaction:
+            raise RuntimeError("a copy expires only after its replacement is published")
+        kept = {path for copies in self._manifest["replaced"].values() for paths in copies for path in paths}
+        folders = [f"{self.root}/{path}" for path in self._unused(self._manifest["version"]) if path not in kept]
+        manifests = [(f"{self._manifests.uri}/{name}", "") for name in self._committed()[: -1 - self._kept_copies]]
+        return [(uri, part) for uri in folders for part in self._own_parts(uri)] + manifests
+
+    def _unused(self, through: float) -> Iterator[str]:
+        """The marked folders outside all tables, up to a version. One yet to come may belong to a running job."""
+        for table in Folder(self.spark, self.root).names():
+            in_use = _folders_in_use(self._manifest, table)
+            for name in Folder(self.spark, f"{self.root}/{table}").names():
+                path, written = f"{table}/{name}", _WRITTEN_FOLDER.fullmatch(name)
+                if written and int(written[1]) <= through and path not in in_use:
+                    folder = Folder(self.spark, f"{self.root}/{path}")
+                    if OWNER_MARK in folder.names() and folder.read_text(OWNER_MARK) == path:
+                        yield path
+
+    def _own_parts(self, uri: str) -> list[str]:
+        """The relative paths of what was written into a folder: just the empty one, if there is nothing else."""
+        names, parts = [name for name in Folder(self.spark, uri).names() if name != OWNER_MARK], []
+        for name in names:
+            if _WRITTEN_FILE.fullmatch(name):
+                parts.append(name)
+            elif "=" in name and Folder(self.spark, f"{uri}/{name}").exists():
+                parts += [f"{name}/{part}".rstrip("/") for part in self._own_parts(f"{uri}/{name}")]
+        return [""] if parts == names else parts
+
+    def _committed(self) -> list[str]:
+        return [name for name in self._manifests.names() if _MANIFEST.fullmatch(name)]
+
+    def _publish(self, before: dict) -> None:
+        replaced = self._manifest["replaced"]
+        for table in before["tables"]:
+            if released := sorted(_folders_in_use(before, table) - _folders_in_use(self._manifest, table)):
+                replaced[table] = [released, *replaced.get(table, [])][: self._kept_copies]
+        name = f"{self._manifest['version']:09d}.json"
         # The name alone cannot tell that another job was faster, as that job may have expired its manifest since.
-        if max(self._manifests.names(), default="") > name:
+        if max(self._committed(), default="") > name:
             raise FileExistsError(f"{self.root} was written by another job")
         self._manifests.publish_text(name, json.dumps(self._manifest))
-        self._own_files.add(f"_manifests/{name}")
-        self._last_used |= dict.fromkeys([f"_manifests/{name}", *self._last_used.keys() & self._in_use()], version)
+        own_files.add(f"{self._manifests.uri}/{name}")
 
     def _empty(self, schema: StructType) -> DataFrame:
         return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
@@ -171,17 +245,21 @@ class Warehouse:
 
     def _fresh_folder(self, table: str) -> str:
         name = f"_write=v{self._manifest['version']}-{uuid.uuid4().hex[:12]}"
-        self._own_files.add(f"{table}/{name}")
-        self._last_used[f"{table}/{name}"] = self._manifest["version"]
+        folder = Folder(self.spark, f"{self.root}/{table}/{name}")
+        folder.publish_text(OWNER_MARK, f"{table}/{name}")
+        own_files.add(folder.uri)
         return name
 
-    def _write_partitions(self, table: str, rows: DataFrame, partitions: Partitions, by: str, append: bool) -> None:
+    def _write_partitions(
+        self, table: str, rows: DataFrame, partitions: Partitions, by: str, append: bool, aside: str | None = None
+    ) -> str:
         subfolders = {str(value): f"{by}={value}" for value in partitions}
         with self.transaction():
             folder = self._fresh_folder(table)
-            rows.write.partitionBy(by).parquet(f"{self.root}/{table}/{folder}")
-            written = {name for name in Folder(self.spark, f"{self.root}/{table}/{folder}").names() if "=" in name}
-            if strays := written.difference(subfolders.values()):
+            uri = f"{self.root}/{table}/{folder}"
+            rows.write.mode("append").partitionBy(by).parquet(uri)
+            written = {name for name in Folder(self.spark, uri).names() if "=" in name}
+            if strays := written.difference(subfolders.values(), [f"{by}={_NULL_PARTITION}"] if aside else []):
                 raise ValueError(f"rows for {table} lie outside the partitions being written: {sorted(strays)}")
 
             stored = self._partitions(table)
@@ -189,4 +267,12 @@ class Warehouse:
                 kept = stored[value]["folders"] if append and value in stored else []
                 added = [f"{folder}/{subfolder}"] if subfolder in written else []
                 stored[value] = {"version": self._manifest["version"], "folders": kept + added}
-            self._manifest["tables"][table] = {"schema": rows.schema.jsonValue(), "partitions": stored}
+            schema = StructType([field for field in rows.schema if field.name != aside])
+            self._manifest["tables"][table] = {"schema": schema.jsonValue(), "partitions": stored}
+        return uri
+
+
+def _folders_in_use(manifest: dict, table: str) -> set[str]:
+    stored = manifest["tables"].get(table, {})
+    parts = [stored, *stored.get("partitions", {}).values()]
+    return {f"{table}/{folder.split('/')[0]}" for part in parts for folder in part.get("folders", [])}

@@ -8,9 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hearthgrid.scratch import scratch_scope
 from hearthgrid.sources.warehouse import Warehouse
 
-# A reader of a stream's tables has this many batches to finish before its files may go.
-KEPT_VERSIONS = 10
-
 
 def start(writer: DataStreamWriter, root: str, every: str | None = None) -> StreamingQuery:
     """Take in what has landed and stop; or, with `every` such as '1 minute', keep running in the background.
@@ -30,8 +27,8 @@ def follow(
 ) -> StreamingQuery:
     """Apply each micro-batch in one transaction. A warehouse serves one stream.
 
-    A batch's number is committed with its tables, so a batch that Spark replays after a crash is skipped. Table
-    versions that the stream has replaced are removed a few batches later, so its storage does not grow with time.
+    A batch's number is committed with its tables, so a batch that Spark replays after a crash is skipped. After
+    each batch, old copies expire by the warehouse's rule. Give it more `kept_copies` if readers outlast a batch.
     """
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
@@ -39,7 +36,7 @@ def follow(
             with scratch_scope(warehouse.spark), warehouse.transaction():
                 apply(batch)
                 warehouse.notes["next_batch"] = batch_no + 1
-            warehouse.expire(KEPT_VERSIONS)
+            warehouse.expire()
 
     query = start(stream.writeStream.foreachBatch(apply_once), warehouse.root, every)
     if not every and "next_batch" not in warehouse.notes:

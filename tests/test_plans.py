@@ -6,17 +6,23 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hearthgrid.feeds import RENTAL, SALE
-from hearthgrid.operators import joins
+from hearthgrid.operators import cleaning, joins
 from hearthgrid.operators.enrichment import Enricher, Surroundings
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import on_all_cores
 from hearthgrid.operators.routes import Route
 from hearthgrid.plans.archive.inspection import archive_day_list
 from hearthgrid.plans.feeds import listings
+from hearthgrid.plans.feeds.current import CURRENT
 from hearthgrid.plans.feeds.fields import listing_scope
 from hearthgrid.plans.feeds.listings import Listings
+from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS, write_snapshots
+from hearthgrid.plans.serving.retention import rows_on_disk
+from hearthgrid.plans.serving.wide import refresh_wide
 from hearthgrid.plans.surroundings.inputs import band_polygons, flood_polygons
-from tests.made_up import flood, polygon, rectangle, small_town
+from hearthgrid.sources.warehouse import Warehouse
+from tests.comparing import assert_same_frames
+from tests.made_up import flood, polygon, rectangle, sale, small_town
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -61,6 +67,37 @@ def test_a_large_feed_is_cleaned_in_compiled_code_with_one_narrow_shuffle(spark,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
 
 
+def test_a_pending_day_is_scanned_once_for_its_snapshot_and_its_quarantine(spark, tables, warehouse, monkeypatch):
+    monkeypatch.setattr(cleaning, "COPIES_PER_LOT", 2)
+    records = [sale(1), sale(1), *[sale(2, bedrooms="a + b")] * 5, sale(3, property_type="Vacant Land")]
+    raw, scanning = Listings(spark, tables(sale_listings=records), SALE).raw, []
+    write = Warehouse._write_partitions
+
+    def spy(self, table, rows, *others, **options):
+        scanning.extend([table] * bool(set(rows.inputFiles()) & set(raw.inputFiles())))
+        return write(self, table, rows, *others, **options)
+
+    monkeypatch.setattr(Warehouse, "_write_partitions", spy)
+    write_snapshots(warehouse, SALE, raw)
+
+    assert scanning == [SNAPSHOTS] and rows_on_disk(warehouse, SNAPSHOTS) == 1
+    assert_same_frames(warehouse.read(SNAPSHOTS), cleaning.snapshot(SALE, raw))
+    assert_same_frames(warehouse.read(REJECTED), cleaning.rejected(SALE, raw))
+
+
+def test_a_refresh_neither_reads_nor_shuffles_wide_rows(spark, tables, warehouse, plan, either_join, monkeypatch):
+    data_dir = tables(sale_listings=[sale(1), sale(2, longitude=None)], **small_town())
+    enricher = Enricher(Surroundings(band_polygons(spark, data_dir)), [Route("work", "CAR")])
+    warehouse.replace(CURRENT, Listings(spark, data_dir, SALE).current())
+    first, replace, plans = refresh_wide(warehouse, enricher), warehouse.replace, []
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows: plans.append(plan(rows)) or replace(table, rows))
+
+    assert_same_frames(refresh_wide(warehouse, enricher), first)
+
+    moved = re.findall(r"(?:Exchange|Scan parquet) *\n.*", "".join(plans))
+    assert moved and not [step for step in moved if "work_car" in step]
+
+
 def test_a_lookup_is_broadcast_only_while_small(spark, plan, monkeypatch):
     rows = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     table = spark.range(5000).selectExpr("id AS key", "-id AS value")

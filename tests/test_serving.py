@@ -86,28 +86,29 @@ def test_refresh_enriches_only_what_changed_and_views_follow(spark, tables, ware
     data_dir = tables(sale_listings=before + after, **small_town())
     sales, routes = Listings(spark, data_dir, SALE), city.WIDE_ROUTES["sale"]
     around = read_surroundings(spark, data_dir)
-    enricher, enrich, enriched = Enricher(around, routes), Enricher.enrich, []
+    enricher, findings, enriched = Enricher(around, routes), Enricher.findings, []
+    afresh = enricher.enrich(sales.current())
 
-    def spy(self, listings):
-        enriched.append({row.mls_id for row in listings.collect()})
-        return enrich(self, listings)
+    def spy(self, points):
+        enriched.append(sorted(row.longitude for row in points.collect()))
+        return findings(self, points)
 
-    monkeypatch.setattr(Enricher, "enrich", spy)
+    monkeypatch.setattr(Enricher, "findings", spy)
     warehouse.replace(CURRENT, sales.accepted().where(on_days([march(9)])).select(*sales.current().columns))
-    wide.refresh_wide(warehouse, SALE, enricher)
+    wide.refresh_wide(warehouse, enricher)
     views = ServingViews(warehouse, SALE, [city.COMMUTER_SEARCH])
     views.create()
     assert {row.mls_id for row in spark.table("commuter_candidates").collect()} == {1, 2, 3}
 
-    current = warehouse.replace(CURRENT, sales.current())
-    assert_same_frames(wide.refresh_wide(warehouse, SALE, enricher), enrich(enricher, current))
+    warehouse.replace(CURRENT, sales.current())
+    assert_same_frames(wide.refresh_wide(warehouse, enricher), afresh)
     risks = dict(spark.sql("SELECT mls_id, flood_risk FROM commuter_candidates").collect())
     assert risks == {2: "1 in 100 flood risk", 5: "Outside flood map"}
 
     emptied = Enricher(replace(around, stores=around.stores.limit(0)), routes)
-    without_stores = wide.refresh_wide(warehouse, SALE, emptied)
+    without_stores = wide.refresh_wide(warehouse, emptied)
     assert {row.m_to_grocery for row in without_stores.collect()} == {None}
-    assert enriched == [{1, 2, 3, 4}, {2, 5}, {1, 2, 4, 5}]
+    assert enriched == [[-114.07], [-114.025], [-114.07, -114.025]]
 
     for _ in range(2):
         views.drop()

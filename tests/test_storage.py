@@ -64,19 +64,6 @@ def test_the_second_of_two_writers_fails(spark, warehouse):
     assert Warehouse(spark, warehouse.root).read("table").count() == 1
 
 
-def test_a_job_expires_only_its_own_versions_and_a_slow_rival_still_fails(spark, warehouse):
-    earlier_run = Warehouse(spark, warehouse.root)
-    first = earlier_run.replace("table", spark.range(1))
-    job = Warehouse(spark, warehouse.root)
-    for size in (2, 3, 4):
-        job.replace("table", spark.range(size))
-        job.expire(kept_versions=1)
-
-    assert (first.count(), job.read("table").count(), len(job.superseded())) == (1, 4, 1)
-    with pytest.raises(FileExistsError):
-        earlier_run.replace("table", spark.range(9))
-
-
 def test_scratch_lies_in_the_configured_folder(spark):
     (file,) = scratch.materialize(spark.range(0, 1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
