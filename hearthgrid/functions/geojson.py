@@ -50,13 +50,19 @@ def as_geojson(kind: str, coordinates: Column) -> Column:
     return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
 
 
-def bounds(rings: Column | str) -> list[Column]:
-    """Aggregates for the box around a group of polygons: west, south, east and north."""
+def box_around(rings: Column | str) -> dict[str, Column]:
+    """The west, south, east and north of some rings."""
     longitudes = F.transform(F.flatten(rings), lambda position: position[0])
     latitudes = F.transform(F.flatten(rings), lambda position: position[1])
-    return [
-        F.min(F.array_min(longitudes)).alias("west"),
-        F.min(F.array_min(latitudes)).alias("south"),
-        F.max(F.array_max(longitudes)).alias("east"),
-        F.max(F.array_max(latitudes)).alias("north"),
-    ]
+    return {
+        "west": F.array_min(longitudes),
+        "south": F.array_min(latitudes),
+        "east": F.array_max(longitudes),
+        "north": F.array_max(latitudes),
+    }
+
+
+def bounds(rings: Column | str) -> list[Column]:
+    """Aggregates for the box around a group of polygons: west, south, east and north."""
+    sides = zip(box_around(rings).items(), (F.min, F.min, F.max, F.max))
+    return [outermost(side).alias(name) for (name, side), outermost in sides]

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.geojson import bounds
@@ -16,6 +16,10 @@ FLOOD_MAP = "flood_map"
 UNUSABLE_FEATURES = "unusable_flood_features"
 
 
+def scenario_name() -> Column:
+    return F.format_string("1 in %d chance flood", "return_period").alias("scenario")
+
+
 def load_scenario(warehouse: Warehouse, return_period: int, path: str, start_afresh: bool = False) -> None:
     """Put one scenario's distinct polygons into the flood map beside the others, or begin a new map with them.
 
@@ -53,7 +57,7 @@ def describe_flood_map(warehouse: Warehouse) -> DataFrame:
     """Per stored scenario, its features, how many were unusable, and the size and extent of the rest."""
     unusable = warehouse.read(UNUSABLE_FEATURES).select("return_period", F.lit(1).alias("features"))
     stored = warehouse.read(FLOOD_MAP).unionByName(unusable, allowMissingColumns=True)
-    return stored.groupBy(F.format_string("1 in %d chance flood", "return_period").alias("scenario")).agg(
+    return stored.groupBy(scenario_name()).agg(
         F.sum("features").alias("features"),
         F.count_if(F.isnull("rings")).alias("rejected"),
         F.count("rings").alias("polygons"),

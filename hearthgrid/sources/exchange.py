@@ -1,19 +1,20 @@
 """The file formats in which surroundings are exchanged: store CSV, places and isochrone JSON, GeoJSON."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.text import json_object, null_if_empty
+from hearthgrid.functions.logic import computed_once
+from hearthgrid.functions.text import json_object, null_if_empty, whole_json
+from hearthgrid.sources.json_arrays import read_array_elements
 from hearthgrid.sources.named_files import Layout, write_named_files
 
 STORE_CSV = "name string, latitude double, longitude double"
 PLACES_JSON = "map<string, struct<coordinate: array<double>, time: string, weekday: boolean>>"
 ISOCHRONE_JSON = "place_name string, mode string, cutoff_time int, shape string"
-FEATURE_COLLECTION = "features array<struct<id: string, geometry: string>>"
-FEATURES_PER_FILE = 500
+FEATURE = "struct<id: string, geometry: string>"
+FEATURE_COLLECTION = Layout('{"type":"FeatureCollection","features":[', ",", "]}")
 
 # RFC 4180 quoting, with nothing trimmed and line breaks inside names left as they are.
 _CSV_OPTIONS = {
@@ -30,10 +31,10 @@ def _json_members(value: Column) -> Column:
     return F.regexp_extract(F.to_json(value, {"ignoreNullFields": "false"}), r"(?s)\{(.*)\}", 1)
 
 
-def _json_with_shape(record: Column, key: str) -> Column:
-    """A struct as JSON, with the column `shape` nested under `key` as an object, or as null if it is none."""
-    shape = F.coalesce(json_object(F.col("shape")), F.lit("null"))
-    return F.concat(F.lit("{"), _json_members(record), F.lit(f',"{key}":'), shape, F.lit("}"))
+def _json_with_objects(record: Column, **texts: Column) -> Column:
+    """A struct as JSON on one line, with more members from JSON `texts`. One that is no object becomes null."""
+    nested = [F.concat(F.lit(f',"{key}":'), F.coalesce(json_object(texts[key]), F.lit("null"))) for key in texts]
+    return F.concat(F.lit("{"), _json_members(record), *nested, F.lit("}"))
 
 
 def write_store_csv(stores: DataFrame, path: str) -> None:
@@ -64,7 +65,7 @@ def read_places_json(spark: SparkSession, path: str) -> DataFrame:
 def write_isochrone_json(isochrones: DataFrame, path: str) -> None:
     """Write isochrones as JSON Lines, each with its shape as a nested GeoJSON object."""
     band = F.struct("place_name", F.col("commute_mode").alias("mode"), "cutoff_time")
-    isochrones.select(_json_with_shape(band, "shape")).write.text(path)
+    isochrones.select(_json_with_objects(band, shape=F.col("shape"))).write.text(path)
 
 
 def read_isochrone_json(spark: SparkSession, path: str, is_array: bool = False) -> DataFrame:
@@ -73,27 +74,30 @@ def read_isochrone_json(spark: SparkSession, path: str, is_array: bool = False)
     return records.withColumnRenamed("mode", "commute_mode")
 
 
+def _write_collections(rows: DataFrame, root: str, key: str, properties: Column) -> None:
+    feature = F.struct(F.lit("Feature").alias("type"), F.col(key).alias("id"))
+    text = _json_with_objects(feature, properties=properties, geometry=F.col("shape"))
+    write_named_files(rows.select("file_path", key, text.alias("text")), root, FEATURE_COLLECTION, order=[key])
+
+
 def write_features(rows: DataFrame, root: str, key: str, properties: Sequence[str]) -> None:
     """Write each row's GeoJSON `shape` as a feature of the FeatureCollection at its `file_path` below `root`."""
-    described = F.struct(*properties).alias("properties")
-    feature = F.struct(F.lit("Feature").alias("type"), F.col(key).alias("id"), described)
-    texts = rows.select("file_path", _json_with_shape(feature, "geometry").alias("text"))
-    write_named_files(texts, root, Layout('{"type":"FeatureCollection","features":[\n', ",\n", "\n]}\n"))
+    _write_collections(rows, root, key, F.to_json(F.struct(*properties), {"ignoreNullFields": "false"}))
 
 
 def write_feature_collections(features: DataFrame, root: str) -> dict[int, str]:
-    """Write flood features as FeatureCollections, and return the folder that each return period went to.
-
-    A collection can only be read whole, so each is kept to a few hundred features.
-    """
-    sizes = dict(features.groupBy("return_period").count().collect())
-    files = math.ceil(max(sizes.values(), default=1) / FEATURES_PER_FILE)
-    file_path = F.format_string("%d/part_%d.geojson", "return_period", F.pmod(F.xxhash64("feature_id"), F.lit(files)))
-    write_features(features.withColumn("file_path", file_path), root, "feature_id", ["return_period"])
-    return {period: f"{root}/{period}" for period in sizes}
+    """Write one FeatureCollection per return period, in the order of the ids, and return the folder of each."""
+    placed = features.withColumn("file_path", F.format_string("%d/flood.geojson", "return_period"))
+    _write_collections(placed, root, "feature_id", F.col("attributes"))
+    return {period: f"{root}/{period}" for (period,) in features.select("return_period").distinct().collect()}
 
 
 def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
-    """One row per feature: its id as text and its geometry as the GeoJSON text `shape`."""
-    collections = spark.read.schema(FEATURE_COLLECTION).options(multiLine=True, mode="FAILFAST").json(path)
-    return collections.select(F.inline("features").alias("feature_id", "shape"))
+    """One row per feature: its `feature_no` in its file, its id as text, and its geometry as the GeoJSON `shape`.
+
+    A file of any size is read by many tasks. One that is cut off, or has a feature that is no JSON, is an error.
+    """
+    fault = F.format_string("feature %d of %s is no JSON object", "element_no", "file_path")
+    feature = F.coalesce(whole_json(F.col("json"), FEATURE), F.when(F.col("json") != "null", F.raise_error(fault)))
+    features = read_array_elements(spark, path, "features").withColumn("feature", computed_once(feature))
+    return features.select("element_no", "feature.*").toDF("feature_no", "feature_id", "shape")
