@@ -6,17 +6,23 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import task_count
 from hearthgrid.scratch import materialize
 
 STRETCH = 1 << 16
 
 
-def with_positions(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Number all rows from 1 as `position`. `order` must break all ties.
+def with_positions(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Number all rows, or those of each group `by` keys that are not null, from 1 as `position`.
 
-    The rows are sorted across tasks and numbered within each. Only one row count per task is collected.
+    `order` must break all ties. The rows are sorted across tasks and numbered within each, so a group may span many.
+    Only one row count per task is collected.
     """
+    if by:
+        numbered = with_positions(rows, [*map(F.col, by), *order])
+        firsts = Lookup.of(numbered.groupBy(*by).agg(F.min("position").alias("_first")))
+        return firsts.join(numbered, by).select(*rows.columns, F.expr("position - _first + 1 AS position"))
     numbering = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     # A sort samples its input before reading it, so the input is stored first.
     sliced = materialize(materialize(rows).orderBy(*order).withColumns(numbering))
@@ -71,3 +77,22 @@ def with_previous(rows: DataFrame, by: Sequence[str], number: str, *columns: str
     within = cut.withColumn("previous", F.lag(values).over(Window.partitionBy(*stretch).orderBy(number)))
     previous = F.coalesce("previous", "_handed_on").alias("previous")
     return within.join(handed_on, stretch, "left").select(*rows.columns, previous)
+
+
+def with_greatest_before(rows: DataFrame, by: Sequence[str], number: str, value: Column) -> DataFrame:
+    """Add `greatest`, the greatest `value` of all earlier rows in each group, or null if they have none.
+
+    The numeric column `number` orders a group and is unique within it. As in `with_previous`, only a stretch of
+    numbers is ever sorted in one place.
+    """
+
+    def earlier(group: Sequence[str], order: str) -> Window:
+        return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    stretch = [*by, "_stretch"]
+    cut = rows.withColumn("_stretch", F.floor(F.col(number) / STRETCH))
+    of_stretches = cut.groupBy(*stretch).agg(F.max(value).alias("_handed_on"))
+    handed_on = of_stretches.withColumn("_handed_on", F.max("_handed_on").over(earlier(by, "_stretch"))).dropna()
+    within = cut.withColumn("greatest", F.max(value).over(earlier(stretch, number)))
+    greatest = F.greatest("greatest", "_handed_on").alias("greatest")
+    return within.join(handed_on, stretch, "left").select(*rows.columns, greatest)

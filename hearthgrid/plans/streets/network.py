@@ -31,7 +31,7 @@ class StreetMap:
         return cls(*(read_table(spark, data_dir, name) for name in MAP_TABLES))
 
     def segments(self) -> DataFrame:
-        """Consecutive nodes of every road, as structs `a` and `b`, with length_m and the road's tags.
+        """Consecutive nodes of every road, as structs `a` and `b` at `a_seq` and `b_seq`, with length_m and the way.
 
         A node that is missing, or is no point, breaks its way at that spot. Neither a node at which very many ways
         meet nor an endless way is left to one task.
@@ -42,13 +42,13 @@ class StreetMap:
             lambda: Lookup.of(self.nodes.where(is_point("lon", "lat")).select("node_id", node)),
             lambda: Lookup.of(self.ways.dropna(subset="highway").select("way_id", *ROAD_TAGS)),
         )
-        steps = with_previous(self.way_nodes, ["way_id"], "seq", "node_id").where(F.isnotnull("previous.node_id"))
-        ends = steps.select("way_id", F.col("previous.node_id").alias("a_id"), F.col("node_id").alias("b_id"))
+        steps = with_previous(self.way_nodes, ["way_id"], "seq", "seq", "node_id").where(F.isnotnull("previous.seq"))
+        ends = steps.select("way_id", "previous.*", "seq", "node_id").toDF("way_id", "a_seq", "a_id", "b_seq", "b_id")
         located = roads.join(ends, ["way_id"])
         for end in ("a", "b"):
             located = points.renamed(f"{end}_id", end).join(located, [f"{end}_id"])
         length = distance_m(F.col("a.longitude"), F.col("a.latitude"), F.col("b.longitude"), F.col("b.latitude"))
-        return located.select("a", "b", length.alias("length_m"), *ROAD_TAGS)
+        return located.select("a", "b", length.alias("length_m"), *ROAD_TAGS, "way_id", "a_seq", "b_seq")
 
 
 def clip_map(warehouse: Warehouse, streets: StreetMap, box: Box) -> StreetMap:

@@ -31,6 +31,11 @@ class TravelMode:
     speed: Callable[[], Column]
     obeys_oneway: bool = False
 
+    def minutes(self, is_forward: Column) -> Column:
+        """The time for a row's length_m, in or against its way's order. It is null where the mode may not go."""
+        is_barred = F.lit(self.obeys_oneway) & F.col("oneway").eqNullSafe(F.when(is_forward, "-1").otherwise("yes"))
+        return F.when(~is_barred, F.col("length_m") / (self.speed() * 1000.0 / 60))
+
 
 def _driving() -> Column:
     posted = integer(F.col("maxspeed")).or_null
@@ -59,13 +64,11 @@ TRAVEL_MODES = (CAR, WALK, BICYCLE, WALK_TRANSIT, BICYCLE_TRANSIT)
 
 def moves(segments: DataFrame, modes: Sequence[TravelMode]) -> DataFrame:
     """Every allowed move along a segment: the mode as `network`, nodes `start` and `end`, length_m and minutes."""
-    rules = [value for mode in modes for value in (F.lit(mode.name), mode.speed(), F.lit(mode.obeys_oneway))]
-    by_mode = F.stack(F.lit(len(modes)), *rules).alias("network", "speed", "obeys_oneway")
-    both_ways = F.stack(F.lit(2), "a", "b", F.lit("-1"), "b", "a", F.lit("yes")).alias("start", "end", "barred_by")
-    is_barred = F.isnull("speed") | (F.col("obeys_oneway") & F.col("oneway").eqNullSafe(F.col("barred_by")))
-    minutes = F.col("length_m") / (F.col("speed") * 1000.0 / 60)
-    allowed = segments.select("*", by_mode).select("*", both_ways).where(~is_barred)
-    return allowed.select("network", "start", "end", "length_m", minutes.alias("minutes"))
+    both_ways = F.expr("stack(2, a, b, true, b, a, false) AS (start, end, is_forward)")
+    times = [value for mode in modes for value in (F.lit(mode.name), mode.minutes(F.col("is_forward")))]
+    by_mode = F.stack(F.lit(len(modes)), *times).alias("network", "minutes")
+    allowed = segments.select("*", both_ways).select("*", by_mode).where(F.isnotnull("minutes"))
+    return allowed.select("network", "start", "end", "length_m", "minutes")
 
 
 def nearest_nodes(allowed: DataFrame, points: DataFrame) -> DataFrame:
