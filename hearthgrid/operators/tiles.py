@@ -19,6 +19,17 @@ class Box:
         return F.col(longitude).between(self.west, self.east) & F.col(latitude).between(self.south, self.north)
 
 
+def z_order(longitude: str = "longitude", latitude: str = "latitude") -> Column:
+    """A point's place on a curve through cells of two metres, which finishes each quadrant before the next."""
+
+    def spaced_bits(degrees: str) -> Column:
+        cell = F.floor((F.greatest(F.least(degrees, F.lit(180.0)), F.lit(-180.0)) + 180) * 2**16)
+        # Read in base 4, binary digits move apart and leave room for those of the other axis.
+        return F.conv(F.bin(cell), 4, 10).cast("bigint")
+
+    return spaced_bits(longitude) + 2 * spaced_bits(latitude)
+
+
 @dataclass(frozen=True)
 class _Axis:
     """Evenly spaced lines that run from a greater coordinate down to a lesser one."""

@@ -5,7 +5,7 @@ Nothing is filtered or deduplicated here, except by the scope of a crawl.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.city import CITY_BOX
@@ -17,6 +17,10 @@ from hearthgrid.functions.text import Parsed, number
 from hearthgrid.operators.tiles import Box
 from hearthgrid.sources.tables import read_table
 
+CRAWLED_PRICES = (0, 10_000_000)
+RESIDENTIAL = ("Single Family",)
+SCOPE_COLUMNS = ["id", "scrape_day", "area_id", "page_no", "price", *POINT]
+
 
 def _readings(raw: DataFrame, **fields: Parsed) -> DataFrame:
     """Each field's value, null where it is bad, and whether any of them `is_bad`."""
@@ -86,28 +90,27 @@ def rental_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.withColumns(RENTAL.helpers()).select("id", "scrape_day", is_home_on_offer, *terms)
 
 
-def sales_in_scope(
-    raw: DataFrame, box: Box, price_range: tuple[float, float], property_types: Sequence[str]
-) -> DataFrame:
-    """The raw sale records within a box, a price range and some property types, with those numbers added."""
-    return (
-        raw.where(F.col("property.type").isin(*property_types))
-        .withColumns({name: sale_fields.raw_coordinate(name).or_null for name in POINT})
-        .withColumn("price", sale_fields.raw_price().or_null)
-        .where(box.contains() & F.col("price").between(*price_range))
-    )
+def with_scope_values(raw: DataFrame) -> DataFrame:
+    """Add the property_type, price, longitude and latitude of raw sale records. Unreadable numbers are null."""
+    point = {name: sale_fields.raw_coordinate(name).or_null for name in POINT}
+    return raw.withColumns({"property_type": F.col("property.type"), "price": sale_fields.raw_price().or_null} | point)
+
+
+def is_in_scope(box: Box, price_range: tuple[float, float], property_types: Sequence[str]) -> Column:
+    """Whether those values lie within a box, a price range and some property types."""
+    return F.col("property_type").isin(*property_types) & box.contains() & F.col("price").between(*price_range)
 
 
 def listing_scope(
     spark: SparkSession,
     data_dir: str,
     box: Box = CITY_BOX,
-    price_range: tuple[float, float] = (0, 10_000_000),
-    property_types: Sequence[str] = ("Single Family",),
+    price_range: tuple[float, float] = CRAWLED_PRICES,
+    property_types: Sequence[str] = RESIDENTIAL,
 ) -> DataFrame:
     """The part of the raw sale feed that a crawl for residential property in the city would ask for.
 
     All limits are inclusive. A record whose price or coordinates cannot be read is out of scope.
     """
-    kept = sales_in_scope(read_table(spark, data_dir, SALE.table), box, price_range, property_types)
-    return kept.select("id", "scrape_day", "area_id", "page_no", "price", *POINT)
+    records = with_scope_values(read_table(spark, data_dir, SALE.table))
+    return records.where(is_in_scope(box, price_range, property_types)).select(*SCOPE_COLUMNS)
