@@ -4,15 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthgrid.plans.archive import backfill, inspection, packing
+from hearthgrid.plans.archive import backfill, completeness, inspection, packing
 from hearthgrid.plans.crawl import paging, tiling
-from hearthgrid.plans.feeds import current, fields, pins, snapshots, validation
-from hearthgrid.plans.flood import access, distance, loading, risk, shapes
+from hearthgrid.plans.feeds import current, fields, pins, scope, snapshots, validation
+from hearthgrid.plans.flood import access, distance, loading, risk, shapes, staging
 from hearthgrid.plans.history import changes, ledgers, relisting, rentals
 from hearthgrid.plans.market import price_index, sketches, summaries, value
 from hearthgrid.plans.models import estimates, segments
-from hearthgrid.plans.serving import areas, daily, reports, saved_searches, searches, views, wide
-from hearthgrid.plans.streets import comparison, departures, isochrones, network, travel
+from hearthgrid.plans.serving import areas, daily, keywords, reports, retention, saved_searches, searches, views, wide
+from hearthgrid.plans.streets import comparison, departures, graph, isochrones, network, travel
 from hearthgrid.plans.surroundings import band_geometry, bands, commutes, stores
 from hearthgrid.streaming import alerts, ingest, prices, sessions, unpacking
 
@@ -26,6 +26,7 @@ _QUERIES: tuple[Query, ...] = (
     fields.rental_rooms_and_area,
     fields.rental_terms,
     fields.listing_scope,
+    scope.clustered_listing_scope,
     snapshots.sale_daily_snapshots,
     snapshots.rental_daily_snapshots,
     snapshots.snapshot_catch_up,
@@ -42,6 +43,7 @@ _QUERIES: tuple[Query, ...] = (
     inspection.archive_page_scan,
     inspection.archive_day_list,
     inspection.archive_key_drift,
+    completeness.crawl_completeness_audit,
     backfill.sale_archive_backfill,
     backfill.rental_archive_backfill,
     # Planning and checking crawls
@@ -65,6 +67,7 @@ _QUERIES: tuple[Query, ...] = (
     stores.store_duplicate_groups,
     # The flood map
     loading.flood_map_load,
+    staging.flood_published_staging,
     risk.listing_flood_risk,
     risk.flood_exposure,
     shapes.flood_connected_zones,
@@ -85,11 +88,13 @@ _QUERIES: tuple[Query, ...] = (
     searches.search_daily_changes,
     saved_searches.saved_search_matches,
     areas.saved_search_areas,
+    keywords.description_keyword_search,
     views.serving_views_setup,
     reports.candidate_html_reports,
     daily.sale_daily_run,
     daily.rental_daily_run,
     daily.archive_daily_run,
+    retention.daily_storage_retention,
     # History
     changes.sale_daily_changes,
     changes.rental_daily_changes,
@@ -111,6 +116,7 @@ _QUERIES: tuple[Query, ...] = (
     # Streets
     network.map_clip_to_box,
     network.street_network_islands,
+    graph.street_graph_build,
     travel.drive_time_to_places,
     travel.street_distance_to_store,
     isochrones.isochrone_build,

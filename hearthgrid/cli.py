@@ -15,9 +15,11 @@ from hearthgrid.plans.archive.backfill import backfill_snapshots
 from hearthgrid.plans.archive.packing import archive_rental_pages, archive_sale_pages
 from hearthgrid.plans.flood.loading import load_flood_map
 from hearthgrid.plans.serving.daily import run_archive_day, run_day
+from hearthgrid.plans.serving.keywords import description_keyword_search
 from hearthgrid.plans.serving.views import ServingViews
 from hearthgrid.plans.serving.wide import WIDE
 from hearthgrid.plans.streets.departures import save_departure_bands
+from hearthgrid.plans.streets.graph import build_graph
 from hearthgrid.plans.streets.isochrones import save_isochrones
 from hearthgrid.plans.streets.network import StreetMap
 from hearthgrid.plans.surroundings.bands import load_bands
@@ -92,6 +94,18 @@ def isochrones(spark: SparkSession, args: argparse.Namespace) -> None:
     save(StreetMap.read(spark, args.input), read_table(spark, args.input, "places"), args.output)
 
 
+def graph(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the routing graph from the street map, unless there is a finished one."""
+    built = build_graph(Warehouse(spark, args.output), StreetMap.read(spark, args.input), args.force)
+    print(f"{built.junctions.count()} junctions, {built.edges.count()} edges")
+
+
+def find(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the current listings whose descriptions match some keywords best."""
+    ranked = description_keyword_search(spark, args.input, [args.keywords])
+    ranked.where(ranked.position <= args.rows).drop("keywords").orderBy("feed", "position").show(args.rows * len(FEEDS))
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a statement over the named tables and searches in the output folder of the daily runs."""
     for feed in FEEDS.values():
@@ -102,11 +116,17 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of a feed's tables that are no longer read and may be expired."""
+    """List the folders that a feed's tables no longer use, including those still kept for readers."""
     for folder in Warehouse(spark, f"{args.output}/{args.feed}").superseded():
         print(folder)
 
 
+def expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what earlier runs have left of a feed's tables and is safe to remove, one path per line."""
+    for path in Warehouse(spark, f"{args.output}/{args.feed}").expired():
+        print(path)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query, and show its first rows or write all of them as Parquet."""
     result = all_queries()[args.name](spark, args.input)
@@ -156,6 +176,13 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("statement", help="such as 'SELECT * FROM commuter_candidates'")
     options.add_argument("--rows", type=int, default=20, help="how many rows to show")
     command(superseded, "output").add_argument("feed", choices=FEEDS)
+    command(expired, "output").add_argument("feed", choices=FEEDS)
+
+    options = command(find, "input")
+    options.add_argument("keywords", help="such as 'quiet sunny balcony'")
+    options.add_argument("--rows", type=int, default=10, help="how many listings of each feed to show")
+
+    command(graph, "input", "output").add_argument("--force", action="store_true", help="build a finished graph again")
 
     options = command(archive, "input", "output")
     options.add_argument("--day", type=date.fromisoformat, help="the day to archive (default: all)")

@@ -63,6 +63,18 @@ def test_following_a_feed_leaves_superseded_folders_to_expire(spark, tables, tmp
     assert sum("/sale/current/" in folder for folder in capsys.readouterr().out.splitlines()) == 1
 
 
+def test_finding_keywords_and_building_the_graph(spark, tables, tmp_path, capsys):
+    nodes = [{"node_id": no, "lon": no / 100, "lat": 0.0, "way_id": 1, "seq": no} for no in range(3)]
+    streets = {"map_nodes": nodes, "map_way_nodes": nodes, "map_ways": [{"way_id": 1, "highway": "primary"}]}
+    data_dir = tables(sale_listings=[sale(4711, publicremarks="Has a yard."), sale(4712)], **streets)
+
+    main(f"find yard --input {data_dir}".split())
+    main(f"graph --input {data_dir} --output {tmp_path}".split())
+
+    printed = capsys.readouterr().out
+    assert "4711" in printed and "4712" not in printed and "2 junctions, 1 edges" in printed
+
+
 def test_archiving_one_day(spark, tables, tmp_path):
     data_dir = tables(sale_listings=[sale(1, 1), sale(1, 2)], rental_listings=[rental(1, 2, page=4)])
 

@@ -1,13 +1,17 @@
 """Queries on a handful of rows, against answers that were worked out by hand."""
 
+import json
+import math
 from datetime import datetime
 
 import pytest
 
 from hearthgrid.catalog import all_queries
+from hearthgrid.plans.surroundings.bands import plan_requests
+from hearthgrid.sources.exchange import read_places_json
 from tests.brute_force import metres
 from tests.comparing import assert_same_rows
-from tests.made_up import archived_page, band, march, polygon, rectangle, rental, sale, small_town, store_answer
+from tests.made_up import archived_page, band, frame, march, polygon, rectangle, rental, sale, small_town, store_answer
 
 
 @pytest.fixture
@@ -186,3 +190,119 @@ def test_archive_day_list(run):
     files += [archived_page(0, b"[]", day=4), late | {"file_path": "area_1/rental/2024-03-09/notes.txt"}]
     expected = [(march(1), 2, 2, 1, datetime(2024, 3, 2), None), (march(4), 1, 1, 0, datetime(2024, 3, 4, 2), 3)]
     assert_same_rows(run("archive_day_list", feed_archives=files), [("rental", *row) for row in expected])
+
+
+def test_pins_are_repaired_from_the_median_of_their_neighbours(run):
+    pins = [("-114.0", "51.0"), ("-114.2", "51.2"), ("-114.1", "51.1"), ("51.05", "-114.05"), ("0", "0"), ("10", "10")]
+    homes = [sale(no, longitude=x, latitude=y) for no, (x, y) in enumerate(pins)]
+    homes += [sale(6, longitude=None, postalcode="ZZA002"), sale(7, longitude=None, postalcode="YYY001")]
+    homes += [sale(8, longitude="10", latitude="10", postalcode=None)]
+
+    # The code's plausible pins are the first three and the far one. A latitude of -114.05 makes no point.
+    anchor = (-114.05, 51.05)
+    repaired = [("kept", -114.0, 51.0), ("kept", -114.2, 51.2), ("kept", -114.1, 51.1), ("swapped", -114.05, 51.05)]
+    repaired += [("imputed", *anchor)] * 3 + [("unknown", None, None), ("kept", 10.0, 10.0)]
+    assert_same_rows(run("sale_pin_repair", sale_listings=homes), [(no, *pin) for no, pin in enumerate(repaired)])
+
+
+def test_the_price_index_follows_the_same_homes_only(run):
+    homes = [priced(1, 100, 1), priced(1, 400, 2), priced(1, 200, 5), priced(2, 300, 1), priced(2, 300, 2)]
+    homes += [priced(3, 7, 1, building_type="Duplex"), priced(3, 9000, 5, building_type="Duplex")]
+
+    columns = ["code", "day(scrape_day)", "pairs", "price_ratio", "price_index"]
+    of_houses = [(1, 0, None, 100.0), (2, 2, 2.0, 200.0), (5, 1, 0.5, 100.0)]
+    expected = [(code, *load) for code in ("", "House") for load in of_houses]
+    expected += [("Duplex", day, 0, None, 100.0) for day in (1, 2, 5)]
+    assert_same_rows(run("asking_price_index", *columns, sale_listings=homes), expected)
+
+
+def test_the_router_is_held_against_the_streets(run):
+    # A road along the equator at 60 km/h, with a node every 0.1 degrees, or 11.12 km. The place is entered at 0 to 2.
+    nodes = [{"node_id": no, "lon": no / 10, "lat": 0.0, "way_id": 1, "seq": no} for no in range(9)]
+    rows = run(
+        "router_drive_comparison",
+        *["listing_id", "node_id", "round(minutes, 2)", "street_cutoff", "router_cutoff", "verdict"],
+        sale_listings=[sale(no, longitude=f"0.{no}", latitude="0.01") for no in (2, 3, 4, 8)],
+        places=[{"place_name": "work", "coordinate": [0.0, 0.0]}],
+        isochrones=[band("work", "CAR", 15, polygon(rectangle(0, -1, 0.45, 1)))],
+        map_nodes=nodes,
+        map_way_nodes=nodes,
+        map_ways=[{"way_id": 1, "highway": "primary", "maxspeed": "60"}],
+    )
+
+    # Each home is 1.112 km, or 1.33 minutes, from its node.
+    assert sorted(rows) == [
+        ("2", 2, 1.33, 10, 15, "streets_faster"),
+        ("3", 3, 12.45, 15, 15, "agree"),
+        ("4", 4, 23.57, 25, 15, "router_faster"),
+        ("8", 8, None, None, None, "agree"),
+    ]
+
+
+def test_requests_are_planned_from_a_hand_written_places_file(spark, tmp_path):
+    (tmp_path / "places.json").write_text(
+        """{
+          "work":   {"time": "7:30am", "weekday": true, "coordinate": [51.04, -114.07], "floor": 3},
+          "caf\\u00e9": {"coordinate": [51], "weekday": false},
+          "unsure": {}
+        }"""
+    )
+    places = read_places_json(spark, str(tmp_path / "places.json"))
+    loaded = frame(spark, "isochrones", [band("work", "WALK", 15, None)] * 2)
+
+    requests = plan_requests(places, loaded, [march(6), march(10)])
+
+    # A week after the two days come Wednesday the 13th and Sunday the 17th.
+    assert (requests.count(), requests.where("is_loaded").count()) == (330, 2)
+    assert sorted(requests.where("commute_mode = 'WALK' AND cutoff_time = 15").collect()) == [
+        (march(6), "café", "WALK", 15, 900, 51, None, None, "03-16-2024", False),
+        (march(6), "unsure", "WALK", 15, 900, None, None, None, None, False),
+        (march(6), "work", "WALK", 15, 900, 51.04, -114.07, "7:30am", "03-13-2024", True),
+        (march(10), "café", "WALK", 15, 900, 51, None, None, "03-17-2024", False),
+        (march(10), "unsure", "WALK", 15, 900, None, None, None, None, False),
+        (march(10), "work", "WALK", 15, 900, 51.04, -114.07, "7:30am", "03-18-2024", True),
+    ]
+
+
+def test_crawls_that_lost_pages_are_suspect(run):
+    def sale_page(number: int, day: int, *prices: object) -> dict:
+        records = [{"Property": {"PriceUnformattedValue": price}} for price in prices] + [{"Property": "none"}]
+        return archived_page(number, json.dumps(records).encode(), day, "sale")
+
+    rental_pages = {
+        1: {0: b"[{}]", "00": b"[{}]", 1: b"[]"},
+        2: {1: b"[]", 4: b"[{}]", "x": b"[]", 10**9: b"[]"},
+        3: {0: b"[{}]", 1: b"[{", 2: b"[]"},
+        4: {0: b"{}"},
+    }
+    files = [archived_page(number, page, day) for day in rental_pages for number, page in rental_pages[day].items()]
+    files += [sale_page(1, 1, "0", "900000"), sale_page(2, 1, "5", "7"), sale_page(3, 1, 900000, "950000.5")]
+    files += [sale_page(1, 2, "10", "20"), sale_page(2, 2, "20.01", "-5", "1e9"), sale_page(3, 2, "700000")]
+    files += [sale_page(4, 2), sale_page(1, 3, "ask"), files[0] | {"file_path": "area_1/notes.txt"}]
+
+    assert sorted(run("crawl_completeness_audit", feed_archives=files)) == [
+        ("area_1", "rental", march(1), 3, 0, 0, True, False),
+        ("area_1", "rental", march(2), 4, 0, 3, False, True),
+        ("area_1", "rental", march(3), 3, 1, 1, True, True),
+        ("area_1", "rental", march(4), 1, 1, 0, False, True),
+        ("area_1", "sale", march(1), 3, 0, 0, None, False),
+        ("area_1", "sale", march(2), 4, 0, 2, None, True),
+        ("area_1", "sale", march(3), 1, 0, 0, None, False),
+    ]
+
+
+def test_keywords_rank_each_feed_on_its_own(run, either_join):
+    remarks = {9: "Yard, YARD; fruit", 10: "fruit yard-yard", 3: "backyard Café_2", 4: None}
+    homes = [sale(no, publicremarks=text) for no, text in remarks.items()]
+
+    rows = run("description_keyword_search", sale_listings=homes, rental_listings=[rental(1, title="yard")])
+
+    # The sales have 9 words in 4 descriptions, so one of 3 words is damped by 1.2 * (0.25 + 0.75 * 3 / 2.25) = 1.5.
+    twice_and_once = math.log(2) * (4.4 / 3.5 + 2.2 / 2.5)
+    expected = [
+        ("yard fruit trees", "sale", "10", 1, 2, twice_and_once),
+        ("yard fruit trees", "sale", "9", 2, 2, twice_and_once),
+        ("yard fruit trees", "rental", "1_0", 1, 1, math.log(4 / 3)),
+        ("CAFÉ, transit", "sale", "3", 1, 1, math.log(1 + 3.5 / 1.5) * 2.2 / 2.5),
+    ]
+    assert_same_rows(rows, expected)
