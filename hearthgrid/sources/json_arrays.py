@@ -120,6 +120,7 @@ def _members(file: pa.NativeFile, span: SimpleNamespace, key: str) -> Iterator[d
     is_outermost = (depths == 0) | ((depths == 1) & (_STEP[marks] > 0))
     cuts = [*[0] * (span.depth == 0), *(places - span.start + (depths == 0))[is_outermost], span.size]
     outside = b"".join(block.data[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+    outside = outside.removeprefix(BOM_UTF8[span.start :][: span.size]).strip(_SPACE)
     yield {
         "inherited": len(inherited),
         "own": sum(map(len, arrays)),
@@ -127,7 +128,7 @@ def _members(file: pa.NativeFile, span: SimpleNamespace, key: str) -> Iterator[d
         "ends_in_array": bool(arrays) and arrays[-1] is begun[-1] if begun else None,
         "arrays": len(arrays),
         "objects": np.count_nonzero(marks[is_outermost] == ord("}")),
-        "strays": len(outside.removeprefix(BOM_UTF8).strip(_SPACE)) + np.count_nonzero(marks[depths <= 0] != ord("}")),
+        "strays": len(outside) + np.count_nonzero(marks[depths <= 0] != ord("}")),
     }
 
 
