@@ -1,17 +1,16 @@
 """Approximate nearest neighbours by inner product: greedy search in a graph that NN-descent has built.
 
 All queries walk the graph together, one join per step. Each keeps a beam of the best nodes that it has seen, visits
-the fresh ones, and scores their neighbours. A node is stored with its neighbours' codes, so the queries travel and the
-graph stays where it is. Only a node that very many queries visit at once is copied, to share them among tasks. Neither
-vectors nor links are ever collected, and no join depends on broadcasting them.
+the fresh ones, and scores their neighbours on the original vectors. A shard of the graph is stored with all vectors that
+it links to, so the queries travel and the graph stays where it is. Only a shard that very many queries visit at once is
+copied, to share them among tasks. Neither vectors nor links are ever collected, and no join depends on broadcasting.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -20,22 +19,23 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import nn_descent, vectors
-from hearthgrid.llm.nn_descent import NODES_PER_TASK, join_nodes, neighbour_graph
+from hearthgrid.llm import vectors
+from hearthgrid.llm.nn_descent import neighbour_graph
 from hearthgrid.llm.tables import read_table
+from hearthgrid.llm.vectors import LIST_SCHEMA, Shards
 from hearthgrid.operators.joins import Lookup
-from hearthgrid.operators.partitioning import spread, task_count
+from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import top_rows
-from hearthgrid.scratch import materialize, session_setting, shuffles_discarded, stage
+from hearthgrid.scratch import materialize, only_result, session_setting, shuffles_discarded, stage
 
 # A walk starts from about this many random nodes, and from the node with the query's own vector if there is one.
 ENTRY_NODES = 24
 # A walk ends when none of its results, and less than this share of its beam, is left to visit.
 SETTLED_SHARE = 1 / 16
-# So many nodes per result are scored again on the original vectors, as codes are slightly off.
-RESCORED_PER_RESULT = 3
-# Fewer walks than this are not worth a task of their own.
-WALKS_PER_TASK = 100
+# A task takes about this many walks at most.
+WALKS_PER_TASK = 100_000
+# Scores that differ by less than this share may be equal but for the order in which they were summed.
+ROUNDING = 1e-12
 
 
 @contextmanager
@@ -45,63 +45,70 @@ def _in_small_steps(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def _score_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each visit, a list of the nodes `around` the visited one that beat the query's `bar`."""
-    for batch in filter(len, batches):
-        nodes, codes = batch["around"].flatten().flatten()
-        sizes = batch["around"].value_lengths().to_numpy()
-        (directions, scales), (queries, query_scales) = vectors.decode(codes), vectors.decode(batch["code"])
-        visits = zip(pairwise([0, *sizes.cumsum().tolist()]), queries.astype(np.float32))
-        products = np.concatenate([directions[start:end].astype(np.float32) @ query for (start, end), query in visits])
-        scores = products * (scales * np.repeat(query_scales, sizes))
-        better = scores > np.repeat(batch["bar"], sizes)
-        keys = np.repeat(batch["key"], sizes)
-        yield vectors.to_lists(keys[better], nodes.to_numpy()[better], scores[better], better[better])
-
-
-def _visits(graph: DataFrame, wanted: DataFrame, walks: int, tasks: int) -> DataFrame:
-    """Each `wanted` row with the nodes around its hub. A walk wants a hub once at most, so few make no crowd."""
-
-    def in_place(rows: DataFrame) -> DataFrame:
-        return graph.join(rows.repartition(tasks, "hub").hint("shuffle_hash"), "hub")
-
-    if walks <= nn_descent.CROWDED_ROWS:
-        return in_place(wanted)
-    crowded = stage(wanted.groupBy("hub").count().where(F.col("count") > nn_descent.CROWDED_ROWS).select("hub"))
-    if not crowded.count:
-        return in_place(wanted)
-    hubs = Lookup.staged(crowded)
-    popular = Lookup(hubs.join_even(graph, ["hub"], "left_semi"), is_small=False)
-    others, crowds = (hubs.join(wanted, ["hub"], how) for how in ("left_anti", "left_semi"))
-    return in_place(others).unionByName(popular.join(crowds, ["hub"]))
+def _score_neighbours(shards: Shards, beam: int, visits: pa.Table, stock: pa.Table) -> pa.Table:
+    """For each walk, a list of the best nodes around its `hubs` in one shard, as far as they reach its `bar`."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(visits):
+        stock = stock.sort_by("node")
+        ids, around = stock["node"].to_numpy(), stock["nodes"].combine_chunks()
+        matrix, queries = shards.unpacked(stock["packed"]), shards.unpacked(visits["packed"])
+        links = pa.ListArray.from_arrays(around.offsets, np.searchsorted(ids, around.values.to_numpy()))
+        for key, bar, hubs, query in zip(visits["key"].to_numpy(), visits["bar"].to_numpy(), visits["hubs"], queries):
+            seen = np.sort(links.take(np.searchsorted(ids, hubs.values.to_numpy())).flatten().to_numpy())
+            seen = seen[vectors.run_starts(seen)]
+            scores = matrix[seen] @ query.astype(np.float64)
+            best = np.flatnonzero(scores >= bar)
+            best = best[np.argsort(-scores[best], kind="stable")[:beam]]
+            found.append((np.full(len(best), key), ids[seen[best]], scores[best]))
+    keys, nodes, scores = map(np.concatenate, zip(*found))
+    return pa.table(vectors.to_lists(keys, nodes, scores, np.ones(len(keys), bool)))
+
+
+def _visit(graph: DataFrame, visits: DataFrame, walks: int, shards: Shards, beam: int) -> DataFrame:
+    """What so many `walks` see on their `visits`. Those of a crowded shard are dealt into lots, each with its copy."""
+
+    def meet(asked: DataFrame, stocked: DataFrame, *keys: str) -> DataFrame:
+        both = asked.groupBy(*keys).cogroup(stocked.groupBy(*keys))
+        return both.applyInArrow(lambda rows, stock: _score_neighbours(shards, beam, rows, stock), LIST_SCHEMA)
+
+    if walks <= WALKS_PER_TASK:
+        return meet(shards.dealt(visits), graph, "shard")
+    visits = materialize(visits)
+    lots = Lookup.of(visits.groupBy("shard").agg(F.ceil(F.count("*") / WALKS_PER_TASK).alias("lots")))
+    dealt = lots.join(visits, ["shard"]).withColumn("lot", F.pmod(F.xxhash64("key"), "lots")).drop("lots")
+    crowded = lots.join_even(graph, ["shard"]).where("lots > 1")
+    copies = crowded.withColumn("lot", F.expr("explode(sequence(1, lots - 1))")).drop("lots")
+    in_place = meet(shards.dealt(dealt.where("lot = 0")), graph, "shard")
+    return in_place.unionByName(meet(dealt.where("lot > 0"), copies, "shard", "lot"))
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Two stored tables: the distinct vectors as `nodes`, and the `links` between them."""
+    """Two stored tables: the distinct vectors as `nodes`, and the `links` from each `key` to other `nodes`."""
 
     nodes: DataFrame
     links: DataFrame
     count: int
-    dimensions: int
+    shards: Shards
     most_neighbours: int
 
     @classmethod
-    def build(
-        cls, embeddings: DataFrame, most_neighbours: int = 20, degree: int = 32, passes: int | None = None
-    ) -> Self:
+    def build(cls, embeddings: DataFrame, most_neighbours: int = 20, degree: int = 32) -> Self:
         """Index every `vec_id` and `embedding`, for searches of up to `most_neighbours` results.
 
         Rows without an id take no part, nor do vectors that are null, empty or zero, or that hold a null or
         non-finite component. A repeated id keeps its least vector. Shorter vectors count as padded with zeros.
         Equal vectors share one node, however many they are. Other columns are ignored.
         """
-        with _in_small_steps(embeddings.sparkSession):
+        spark, component = embeddings.sparkSession, vectors.component_type(embeddings)
+        with _in_small_steps(spark):
             usable = stage(vectors.usable_vectors(embeddings), dimensions=F.max(F.size("vector")))
             dimensions = usable.metrics["dimensions"] or 1
-            nodes = stage(vectors.as_nodes(usable.rows, dimensions, most_neighbours + 1))
-            links = materialize(neighbour_graph(nodes.rows.select("node", "code"), nodes.count, degree, passes))
-        return cls(nodes.rows, links, nodes.count, dimensions, most_neighbours)
+            nodes = stage(vectors.as_nodes(usable.rows, dimensions, component, most_neighbours + 1))
+            shards = Shards.for_graph(spark, nodes.count, dimensions, dimensions * component.itemsize, degree)
+            packed = nodes.rows.select("node", "packed")
+            links = only_result(spark, partial(neighbour_graph, packed, nodes.count, shards, degree))
+        return cls(nodes.rows, links, nodes.count, shards, most_neighbours)
 
     def search(self, queries: DataFrame, neighbours: int = 20, beam: int = 256, skip_own_id: bool = True) -> DataFrame:
         """Each query's nearest found: `query_id`, `rank` from 1, `vec_id`, and the exact inner product as `score`.
@@ -112,16 +119,19 @@ class NeighbourIndex:
         """
         if not 0 < neighbours <= self.most_neighbours:
             raise ValueError(f"this index answers for 1 to {self.most_neighbours} neighbours")
-        rescored = RESCORED_PER_RESULT * (neighbours + 1)
         with _in_small_steps(queries.sparkSession):
             asked = materialize(vectors.usable_vectors(queries))
-            distinct = stage(vectors.as_nodes(asked, self.dimensions, 1).withColumnRenamed("node", "key"))
-            walkers, walks = distinct.rows, distinct.count
-            beams = self._walk(walkers, walks, max(beam, rescored), neighbours + 1)
+            distinct = stage(vectors.as_nodes(asked, self.shards.dimensions, vectors.component_type(queries), 1))
+            walkers = distinct.rows.withColumnRenamed("node", "key")
+            beams = self._walk(walkers, distinct.count, max(beam, neighbours + 1), neighbours + 1)
 
-        found = beams.select("key", F.explode(F.slice("nodes", 1, rescored)).alias("node"))
+        last = vectors.score_to_beat(neighbours + 1)
+        ties_or_beats = F.filter("nodes", lambda _, at: F.col("scores")[at] >= last - ROUNDING * F.abs(last))
+        found = beams.select("key", F.explode(ties_or_beats).alias("node"))
         with_query = found.join(walkers.select("key", F.col("vector").alias("query")), "key")
-        pairs = join_nodes(with_query, self.nodes, walks)
+        # By inner product, the few longest vectors can be among the nearest of all queries.
+        nodes = Lookup(self.nodes, is_small=False)
+        pairs = (nodes.join_even if distinct.count <= WALKS_PER_TASK else nodes.join)(with_query, ["node"])
         scored = pairs.select("key", vectors.inner_product("query", "vector").alias("score"), "vec_ids")
         result = F.struct((-F.col("score")).alias("order"), "vec_id", "score")
         ranked = scored.withColumn("vec_id", F.explode("vec_ids")).groupBy("key")
@@ -145,13 +155,12 @@ class NeighbourIndex:
 
     def _walk(self, walkers: DataFrame, walks: int, beam: int, results: int) -> DataFrame:
         """The last beam of each of so many `walks`."""
-        tasks = task_count(walkers.sparkSession, max(self.count / NODES_PER_TASK, walks / WALKS_PER_TASK))
-        codes = self.nodes.select("node", "code")
-        with_self = self.links.unionByName(codes.select(F.col("node").alias("hub"), "node"))
-        coded = join_nodes(with_self, codes, self.count)
-        around = F.collect_list(F.struct("node", "code")).alias("around")
+        links = self.links.select(self.shards.of("key"), F.col("key").alias("node"), "nodes")
+        linked = self.nodes.select("node", "packed").join(links.drop("shard"), "node")
+        own_links = F.when(F.col("shard") == self.shards.of("node"), F.col("nodes"))
+        stock = vectors.stock_for(links, linked).withColumn("nodes", own_links)
         # The cache keeps the graph partitioned between steps. A lost part is rebuilt from the stored tables.
-        graph = coded.repartition(tasks, "hub").groupBy("hub").agg(around).persist(StorageLevel.DISK_ONLY)
+        graph = self.shards.dealt(stock).sortWithinPartitions("shard").persist(StorageLevel.DISK_ONLY)
 
         unsettled = F.size(vectors.fresh_nodes()) >= math.ceil(beam * SETTLED_SHARE)
         goes_on = unsettled | F.array_contains(F.slice("fresh", 1, results), True)
@@ -159,10 +168,10 @@ class NeighbourIndex:
         walking, finished = materialize(self._first_beams(walkers)), []
         try:
             while True:
-                steps = walking.select("key", vectors.fresh_nodes().alias("to"), bar)
-                wanted = steps.join(walkers, "key").select("key", "code", "bar", F.explode("to").alias("hub"))
-                seen = _visits(graph, wanted, walks, tasks).mapInArrow(_score_neighbours, vectors.LIST_SCHEMA)
-                merged = vectors.merge_lists(vectors.followed_up(walking).unionByName(seen), beam, tasks)
+                steps = walking.select("key", bar, F.explode(vectors.fresh_nodes()).alias("hub"))
+                by_shard = steps.groupBy(self.shards.of("hub"), "key", "bar").agg(F.collect_list("hub").alias("hubs"))
+                seen = _visit(graph, by_shard.join(walkers.select("key", "packed"), "key"), walks, self.shards, beam)
+                merged = vectors.merge_lists(vectors.followed_up(walking).unionByName(seen), beam, self.shards.count)
                 beams = stage(merged, walking=F.count_if(goes_on))
                 finished.append(beams.rows.where(~goes_on))
                 walking, walks = beams.rows.where(goes_on), beams.metrics["walking"]

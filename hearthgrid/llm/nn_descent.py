@@ -1,8 +1,9 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011), as a sequence of Spark joins.
 
-A neighbour's neighbour is likely a neighbour. In each pass, every node's neighbours, in both directions, are joined
-to their codes and gathered. They are scored against each other there, and whatever beats a node's current list is
-sent to that node. A gathering has a bounded size even around a node that everybody points to.
+A neighbour's neighbour is likely a neighbour. In each pass, every node's neighbours, in both directions, are scored
+against each other, and whatever beats a node's current list is sent to that node. Neighbourhoods are only lists of
+ids, of a bounded size even around a node that everybody points to. They are dealt into shards, and a vector is joined
+once to each shard that needs it, however many of its neighbourhoods do.
 """
 
 import math
@@ -15,10 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid.llm import vectors
-from hearthgrid.operators.joins import Lookup
-from hearthgrid.operators.partitioning import task_count
-from hearthgrid.operators.ranking import top_rows
-from hearthgrid.scratch import Staged, stage
+from hearthgrid.llm.vectors import LIST_SCHEMA, Shards
+from hearthgrid.scratch import Staged, materialize, stage
 
 # Nodes get their first neighbours from two random groups of about this size.
 START_GROUP = 256
@@ -26,78 +25,81 @@ START_GROUP = 256
 SHORTCUTS = 4
 # The descent ends once a pass replaces less than this share of the links.
 SETTLED_SHARE = 0.1
-# Fewer nodes than this are not worth a task of their own.
-NODES_PER_TASK = 2000
-# A node is crowded if more rows than this lead to it.
-CROWDED_ROWS = 100_000
 
 
-def join_nodes(rows: DataFrame, nodes: DataFrame, most_per_node: int) -> DataFrame:
-    """Join rows to a table by `node`, with salt if a node may be crowded.
-
-    By inner product, the few longest vectors can be among the nearest of all the others.
-    """
-    if most_per_node <= CROWDED_ROWS:
-        return rows.join(nodes, "node")
-    return Lookup(nodes, is_small=False).join(rows, ["node"])
-
-
-def _introduce(members: DataFrame, degree: int, tasks: int) -> DataFrame:
-    """Lists of each `node`'s best matches above its `bar` among the other members of each `hub` that it is in."""
-
-    def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            nodes, bars, fresh, codes = batch["members"].flatten().flatten()
-            (nodes, bars, fresh), (directions, scales) = map(np.asarray, (nodes, bars, fresh)), vectors.decode(codes)
-            found = []
-            for start, end in pairwise(np.cumsum([0, *batch["members"].value_lengths().to_pylist()])):
-                own = start + np.unique(nodes[start:end], return_index=True)[1]
-                matrix = directions[own].astype(np.float32)
-                scores = matrix @ matrix.T * np.outer(scales[own], scales[own])
-                np.fill_diagonal(scores, -np.inf)
-                # Two members that were both here in an earlier pass have met already.
-                is_better = (scores > bars[own, None]) & (fresh[own, None] | fresh[own])
-                crowded = np.flatnonzero(is_better.sum(axis=1) > degree)
+def _introduce(groups: DataFrame, nodes: DataFrame, shards: Shards, degree: int) -> DataFrame:
+    """Lists of each node's best matches above its `bar`, among the other `nodes` of every `key` that lists it."""
+
+    def score_pairs(lists: pa.Table, stock: pa.Table) -> pa.Table:
+        stock = stock.sort_by("node")
+        ids, bars, matrix = stock["node"].to_numpy(), stock["bar"].to_numpy(), shards.unpacked(stock["packed"])
+        keys, members, fresh = vectors.entries(lists, "nodes", "fresh")
+        order = np.lexsort((~fresh, members, keys))
+        order = order[vectors.run_starts(keys[order], members[order])]
+        places, fresh = np.searchsorted(ids, members[order]), fresh[order]
+
+        found = []
+        for start, end in pairwise([*vectors.run_starts(keys[order]), len(order)]):
+            own, is_fresh = places[start:end], fresh[start:end]
+            exact = matrix[own].astype(np.float64)
+            scores = exact @ exact.T
+            np.fill_diagonal(scores, -np.inf)
+            # Two members that were both here in an earlier pass have met already.
+            is_better = (scores > bars[own, None]) & (is_fresh[:, None] | is_fresh)
+            if len(crowded := np.flatnonzero(is_better.sum(axis=1) > degree)):
                 is_better[crowded[:, None], np.argsort(-scores[crowded], axis=1)[:, degree:]] = False
-                one, other = np.nonzero(is_better)
-                found.append((nodes[own[one]], nodes[own[other]], scores[one, other]))
-            keys, matches, scores = map(np.concatenate, zip(*found))
-            yield vectors.to_lists(keys, matches, scores, np.ones(len(keys), bool))
+            one, other = np.nonzero(is_better)
+            found.append((ids[own[one]], ids[own[other]], scores[one, other]))
+        keys, matches, scores = map(np.concatenate, zip(*found))
+        return pa.table(vectors.to_lists(keys, matches, scores, np.ones(len(keys), bool)))
+
+    lists = groups.select(shards.of("key"), "key", "nodes", "fresh")
+    asked, stocked = (shards.dealt(rows).groupBy("shard") for rows in (lists, vectors.stock_for(lists, nodes)))
+    return asked.cogroup(stocked).applyInArrow(score_pairs, LIST_SCHEMA)
 
-    gathered = F.collect_list(F.struct("node", "bar", "fresh", "code")).alias("members")
-    return members.repartition(tasks, "hub").groupBy("hub").agg(gathered).mapInArrow(score_pairs, vectors.LIST_SCHEMA)
 
+def _reversed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, nodes, scores, fresh = vectors.entries(pa.table(batch), "nodes", "scores", "fresh")
+        order = np.argsort(nodes)
+        yield vectors.to_lists(nodes[order], keys[order], scores[order], fresh[order])
 
-def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
-    """Each `hub` with every `node` that it points to, and the nearest `degree` of those that point to it."""
-    links = graph.select("key", F.inline(F.arrays_zip("nodes", "scores", "fresh")))
-    backwards = top_rows(links.toDF("node", "hub", "score", "fresh"), ["hub"], [F.desc("score"), "node"], degree)
-    return links.toDF("hub", "node", "score", "fresh").unionByName(backwards.drop("position")).drop("score")
 
+def _neighbourhoods(graph: DataFrame, shards: Shards, degree: int) -> DataFrame:
+    """Each `key` with the `nodes` that it points to, and the nearest `degree` of those that point to it."""
+    backwards = vectors.merge_lists(graph.mapInArrow(_reversed, LIST_SCHEMA), degree, shards.count)
+    both = graph.join(backwards.select("key", F.struct("nodes", "fresh").alias("back")), "key", "left")
+    joined = [F.coalesce(F.concat(name, f"back.{name}"), name).alias(name) for name in ("nodes", "fresh")]
+    return both.select("key", *joined)
 
-def _stored(lists: DataFrame, degree: int, tasks: int) -> Staged:
+
+def _stored(lists: DataFrame, shards: Shards, degree: int) -> Staged:
     replaced = F.avg(F.size(vectors.fresh_nodes()) / F.size("nodes"))
-    return stage(vectors.merge_lists(lists, degree, tasks), replaced=replaced)
+    return stage(vectors.merge_lists(lists, degree, shards.count), replaced=replaced)
 
 
-def neighbour_graph(codes: DataFrame, count: int, degree: int, passes: int | None = None) -> DataFrame:
-    """Links from each of `count` nodes, as `hub`, to every `node` that is worth a visit from there.
+def neighbour_graph(packed: DataFrame, count: int, shards: Shards, degree: int) -> DataFrame:
+    """Each of `count` nodes as a `key`, with the `nodes` that are worth a visit from there, itself the first.
 
-    Each node ends with about `degree` nearest neighbours, as many backward links, and a few shortcuts. By default
-    there is at most one pass for each time that the number of start groups quadruples.
+    Each node ends with about `degree` nearest neighbours, as many backward links, and a few shortcuts.
     """
-    tasks = task_count(codes.sparkSession, count / NODES_PER_TASK)
     groups = max(math.ceil(count / START_GROUP), 1)
     start_groups = F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), groups) + draw * groups for draw in range(2)))
-    strangers = codes.withColumns({"bar": F.lit(float("-inf")), "fresh": F.lit(True), "hub": F.explode(start_groups)})
-    first = graph = _stored(_introduce(strangers, degree, tasks), degree, tasks)
+    drawn = packed.select("node", F.explode(start_groups).alias("key")).groupBy("key")
+    strangers = drawn.agg(F.collect_list("node").alias("nodes"), F.collect_list(F.lit(True)).alias("fresh"))
+    unmatched = packed.withColumn("bar", F.lit(-math.inf))
+    first = graph = _stored(_introduce(strangers, unmatched, shards, degree), shards, degree)
 
-    for _ in range(math.ceil(math.log(groups + 1, 4)) if passes is None else passes):
-        if (graph.metrics["replaced"] or 0) < SETTLED_SHARE:
-            break
+    while (graph.metrics["replaced"] or 0) >= SETTLED_SHARE:
         bars = graph.rows.select(F.col("key").alias("node"), vectors.score_to_beat(degree).alias("bar"))
-        members = join_nodes(_neighbourhoods(graph.rows, degree), codes.join(bars, "node"), count)
-        graph = _stored(vectors.followed_up(graph.rows).unionByName(_introduce(members, degree, tasks)), degree, tasks)
-
-    shortcuts = first.rows.select(F.col("key").alias("hub"), F.explode(F.slice("nodes", 1, SHORTCUTS)).alias("node"))
-    return _neighbourhoods(graph.rows, degree).drop("fresh").unionByName(shortcuts)
+        with_news = materialize(_neighbourhoods(graph.rows, shards, degree).where(F.array_contains("fresh", True)))
+        met = _introduce(with_news, packed.join(bars, "node"), shards, degree)
+        graph = _stored(vectors.followed_up(graph.rows).unionByName(met), shards, degree)
+
+    linked = (
+        packed.select(F.col("node").alias("key"))
+        .join(_neighbourhoods(graph.rows, shards, degree), "key", "left")
+        .join(first.rows.select("key", F.slice("nodes", 1, SHORTCUTS).alias("shortcuts")), "key", "left")
+    )
+    around = F.coalesce(F.concat(F.array("key"), "nodes", "shortcuts"), F.array("key"))
+    return linked.select("key", F.array_distinct(around).alias("nodes"))

@@ -1,18 +1,26 @@
-"""Vectors as nodes of a graph, their compact codes, and lists of the best nodes that were found for some key.
+"""Vectors as nodes of a graph, the shards in which they meet, and lists of the best nodes for some key.
 
 A list is a row of `key`, `nodes`, `scores` and `fresh`, best first. A node is fresh until it has been followed up.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthgrid.operators.partitioning import task_count
 from hearthgrid.operators.ranking import top_rows
 
 LIST_SCHEMA = "key bigint, nodes array<bigint>, scores array<double>, fresh array<boolean>"
+# The vectors that one shard needs take no more than this, even if none of its neighbourhoods share a node.
+STOCK_BYTES = 128 * 1024 * 1024
+# Fewer nodes than this are not worth a task of their own.
+NODES_PER_TASK = 8000
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -29,55 +37,83 @@ def inner_product(one: str, other: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _code_type(dimensions: int) -> np.dtype:
-    return np.dtype([("scale", "<f8"), ("direction", "i1", (dimensions,))])
+@dataclass(frozen=True)
+class Shards:
+    """How the nodes are dealt into `count` shards, and how their vectors of so many `dimensions` travel there."""
 
+    count: int
+    dimensions: int
 
-def as_nodes(vectors: DataFrame, dimensions: int, ids_per_node: int) -> DataFrame:
-    """One `node` per distinct `vector`, with the least of its `vec_ids` and its `code`.
+    @classmethod
+    def for_graph(cls, spark: SparkSession, nodes: int, dimensions: int, vector_bytes: int, degree: int) -> Self:
+        needed = math.ceil(nodes * 2 * degree * vector_bytes / STOCK_BYTES)
+        return cls(max(needed, task_count(spark, nodes / NODES_PER_TASK)), dimensions)
 
-    A code has one byte per dimension, and stands in for the vector wherever many are shuffled.
-    """
+    def of(self, node: Column | str) -> Column:
+        return F.pmod(F.xxhash64(node), self.count).cast("int").alias("shard")
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.count, "shard")
+
+    def unpacked(self, packed: pa.ChunkedArray) -> np.ndarray:
+        """One or more packed vectors as the rows of a matrix."""
+        width = len(packed[0].as_py())
+        fixed = packed.cast(pa.binary(width)).combine_chunks()
+        values = fixed.buffers()[1][fixed.offset * width :][: len(fixed) * width]
+        return np.frombuffer(values, f"<f{width // self.dimensions}").reshape(len(fixed), self.dimensions)
+
+
+def stock_for(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each of the `nodes` once for every `shard` whose lists name it. So even a node that all name is no hot key."""
+    return lists.select("shard", F.explode("nodes")).toDF("shard", "node").distinct().join(nodes, "node")
+
+
+def component_type(embeddings: DataFrame) -> np.dtype:
+    """The narrowest type that holds a table's components exactly."""
+    return np.dtype("<f4" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "<f8")
+
+
+def as_nodes(vectors: DataFrame, dimensions: int, component: np.dtype, ids_per_node: int) -> DataFrame:
+    """One `node` per distinct `vector`, with the least of its `vec_ids`, and the vector `packed` into bytes."""
 
     @F.arrow_udf("binary")
-    def encode(batch: pa.Array) -> pa.Array:
-        codes = np.zeros(len(batch), _code_type(dimensions))
-        for code, vector in zip(codes, batch):
-            parts = vector.values.to_numpy()
-            code["scale"] = np.abs(parts).max() / 127
-            code["direction"][: len(parts)] = np.rint(parts[:dimensions] / np.abs(parts).max() * 127)
-        return pa.array([code.tobytes() for code in codes], pa.binary())
+    def pack(batch: pa.Array) -> pa.Array:
+        matrix = np.zeros((len(batch), dimensions), component)
+        for row, vector in zip(matrix, batch):
+            row[: len(vector)] = vector.values.to_numpy()[:dimensions]
+        return pa.array([row.tobytes() for row in matrix], pa.binary())
 
     least_ids = top_rows(vectors, ["vector"], ["vec_id"], ids_per_node).groupBy("vector")
     nodes = least_ids.agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("vec_ids"))
-    return nodes.withColumn("code", encode("vector"))
+    return nodes.withColumn("packed", pack("vector"))
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The places at which any of some integer columns changes, from 0."""
+    return np.flatnonzero(np.any([np.diff(column, prepend=~column[:1]) for column in columns], axis=0))
 
 
-def decode(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The directions and scales of one or more codes, without copying them."""
-    width = len(codes[0].as_py())
-    fixed = codes.cast(pa.binary(width))
-    parsed = np.frombuffer(fixed.buffers()[1], _code_type(width - 8), len(fixed), fixed.offset * width)
-    return parsed["direction"], parsed["scale"]
+def entries(lists: pa.Table, *names: str) -> list[np.ndarray]:
+    """The key of every entry of some lists, and its values in the named columns."""
+    columns = [lists[name].combine_chunks() for name in names]
+    keys = np.repeat(lists["key"].to_numpy(), columns[0].value_lengths())
+    return [keys, *(column.flatten().to_numpy(zero_copy_only=False) for column in columns)]
 
 
 def to_lists(keys: np.ndarray, nodes: np.ndarray, scores: np.ndarray, fresh: np.ndarray) -> pa.RecordBatch:
     """A list for each run of entries with the same key."""
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    starts = run_starts(keys)
     offsets = pa.array(np.append(starts, len(keys)), pa.int32())
     lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (nodes, scores, fresh)]
     return pa.record_batch([keys[starts], *lists], names=["key", "nodes", "scores", "fresh"])
 
 
 def _merged(batches: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
-    keys = np.concatenate([np.repeat(batch["key"], batch["nodes"].value_lengths()) for batch in batches])
-    nodes, scores, fresh = (
-        np.concatenate([batch[name].flatten() for batch in batches]) for name in ("nodes", "scores", "fresh")
-    )
+    parts = [entries(pa.table(batch), "nodes", "scores", "fresh") for batch in batches]
+    keys, nodes, scores, fresh = map(np.concatenate, zip(*parts))
     order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) | np.diff(nodes, prepend=0))
-    keys, nodes = keys[starts], nodes[starts]
+    starts = run_starts(keys[order], nodes[order])
+    keys, nodes = keys[order[starts]], nodes[order[starts]]
     scores, fresh = np.fmax.reduceat(scores[order], starts), np.logical_and.reduceat(fresh[order], starts)
     best = np.lexsort((-scores, keys))[np.arange(len(keys)) - np.searchsorted(keys, keys) < size]
     return to_lists(keys[best], nodes[best], scores[best], fresh[best])

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from hearthgrid.llm import nn_descent
+from hearthgrid.llm import neighbours, nn_descent
 from hearthgrid.llm.neighbours import NeighbourIndex, embedding_neighbours, measure_recall
 from hearthgrid.operators import joins
 from tests.llm.corpus import table, with_decoys, write_corpus
@@ -26,7 +26,7 @@ def test_descent_and_search_find_the_true_neighbours(spark, monkeypatch):
     found = sorted(index.search(queries, neighbours=10, beam=64).collect())
 
     nearest = true_pairs(dict(enumerate(matrix[:300])), matrix, 10)
-    assert len(nearest & set(index.links.collect())) >= 0.9 * len(nearest)
+    assert len(nearest & set(index.links.selectExpr("key", "explode(nodes)").collect())) >= 0.9 * len(nearest)
     assert len(true_pairs(unseen, matrix, 10) & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * 500
     assert [row.rank for row in found] == list(range(1, 11)) * 50
     assert [row.score for row in found] == pytest.approx([points[row.query_id] @ points[row.vec_id] for row in found])
@@ -44,8 +44,21 @@ def test_a_third_of_the_rows_may_be_one_vector(spark, tmp_path):
     assert [row.vec_id for row in sorted(found) if row.query_id == 0] == list(range(3, 63, 3))
 
 
+def test_near_copies_are_told_apart_however_close_they_are(spark, tmp_path):
+    chance = np.random.default_rng(3)
+    matrix = chance.normal(size=(3000, 64))
+    for first, noise in ((0, 0.05), (1, 0.001)):
+        matrix[first::3] = matrix[first] + noise * chance.normal(size=(1000, 64))
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32).astype(float)
+
+    found = embedding_neighbours(spark, write_corpus(tmp_path, embeddings=enumerate(matrix.tolist()))).collect()
+
+    wanted = true_pairs({vec_id: matrix[vec_id] for vec_id in range(0, 3000, 20)}, matrix, 20)
+    assert len(wanted & {(row.query_id, row.vec_id) for row in found}) >= 0.97 * len(wanted)
+
+
 def test_long_vectors_that_every_query_visits_lose_no_result_to_salting(spark, monkeypatch):
-    monkeypatch.setattr(nn_descent, "CROWDED_ROWS", 30)
+    monkeypatch.setattr(neighbours, "WALKS_PER_TASK", 30)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 10)
     matrix = np.random.default_rng(2).integers(1, 100, size=(120, 8)).astype(float)
     matrix[:6] *= 10
