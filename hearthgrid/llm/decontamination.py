@@ -6,6 +6,9 @@ Windows are fingerprinted by SimHash over word pairs, a multi-index join finds a
 Hamming radius, and each pair tells where in the document the item would start. The stretch of the item's own length
 from there is then compared with it exactly.
 
+An item that shares a passage with many others, such as an instruction, is looked for by its own parts alone. A text
+that quotes only the instruction is then no candidate for any of them.
+
 The corpus is fingerprinted once and never shuffled: only the matching windows leave the scan.
 """
 
@@ -22,7 +25,12 @@ from hearthgrid.llm.tables import read_for_all_cores, read_table
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.scratch import materialize, stage
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+LETTER = r"\p{L}\p{M}\p{N}"
+# The blocks of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = f"(?:[a-z0-9]++|[[{LETTER}]&&[^{UNSPACED}]])++|[{LETTER}]"
+# A shingle is common if more items than this have it.
+COMMON_HOLDERS = 4
 # Long texts are fingerprinted in overlapping segments of this many words, a multiple of every stride.
 SEGMENT_WORDS = 4800
 # The size of one broadcast index. A larger benchmark is cut into parts, which probe the corpus's stored fingerprints.
@@ -44,7 +52,10 @@ class MatchRule:
 
 
 def _words(text: str) -> Column:
-    """Runs of letters and digits in lower case, so that case, spacing and punctuation hide no copy."""
+    """Runs of letters and digits in lower case, so that case, spacing and punctuation hide no copy.
+
+    In a script without spaces, each character is a word.
+    """
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
 
 
@@ -52,7 +63,9 @@ def _pair_hashes(words: Column) -> Column:
     return F.transform(steps(F.size(words) - 2), lambda at: F.xxhash64(words[at], words[at + 1]))
 
 
-def _shingles(words: Column, length: int) -> Column:
+def _shingles(words: Column, most_words: int) -> Column:
+    """The shingles of some words, for a row's item. An item with too few words is a single shingle."""
+    length = F.least("length", F.lit(most_words))
     return F.transform(steps(F.size(words) - length), lambda at: F.array_join(F.slice(words, at + 1, length), " "))
 
 
@@ -61,14 +74,42 @@ def _text_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _item_windows(items: DataFrame, shapes: list[int]) -> DataFrame:
-    """The fingerprint of each window of an item's own shape, with its `offset` in the item."""
+def _own_parts(items: DataFrame, shingles: DataFrame, shingle_words: int) -> DataFrame:
+    """The `words` of the longest stretches between an item's common shingles, each with its `first` word's place.
+
+    An item stays whole if it has no such stretch, or if its common shingles make up half of its weight.
+    """
+    is_common, weight = F.col("holders") > COMMON_HOLDERS, 1 / F.col("holders")
+    cuts = shingles.groupBy("item").agg(
+        F.sort_array(F.collect_list(F.when(is_common, F.col("at")))).alias("cuts"),
+        (F.sum(F.when(is_common, weight)) / F.sum(weight)).alias("common_share"),
+    )
+    firsts = F.array_prepend(F.transform("cuts", lambda at: at + shingle_words - 1), 0)
+    between = F.zip_with(
+        firsts,
+        F.array_append("cuts", F.col("length") - 1),
+        lambda first, last: F.struct((last - first + 1).alias("size"), first.alias("first")),
+    )
+    longest, whole = F.col("longest"), F.array(F.struct(F.col("length").alias("size"), F.lit(0).alias("first")))
+    parts = F.when(longest > 1, F.filter("between", lambda part: 2 * part["size"] > longest)).otherwise(whole)
+    return (
+        items.join(cuts.where("common_share < 0.5"), "item", "left")
+        .withColumn("between", between)
+        .withColumn("longest", F.array_max("between.size"))
+        .select("item", "length", "words", F.inline(parts))
+        .withColumn("words", F.slice("words", F.col("first") + 1, F.col("size")))
+        .withColumn("own_shape", simhash.fitting_shape(F.col("size") - 1))
+    )
+
+
+def _item_windows(parts: DataFrame, shapes: list[int]) -> DataFrame:
+    """The fingerprint of each window of a part's own shape, with its `offset` in the item."""
     stride = F.lit([shape.stride for shape in simhash.SHAPES])[F.col("own_shape")]
-    shifted = items.withColumn("shift", F.explode(steps(stride - 1)))
+    shifted = parts.withColumn("shift", F.explode(steps(stride - 1)))
     features = F.slice(_pair_hashes(F.col("words")), F.col("shift") + 1, F.col("length"))
     windows = simhash.window_fingerprints(shifted.withColumn("features", features).drop("words"), shapes)
     own = windows.where(F.col("shape") == F.col("own_shape"))
-    return own.select("item", "length", "shape", "fingerprint", (F.col("shift") + F.col("start")).alias("offset"))
+    return own.selectExpr("item", "length", "shape", "fingerprint", "first + shift + start AS offset")
 
 
 def _document_windows(documents: DataFrame, shapes: list[int]) -> DataFrame:
@@ -80,9 +121,9 @@ def _document_windows(documents: DataFrame, shapes: list[int]) -> DataFrame:
     return windows.select("text_key", "shape", "fingerprint", (segment + F.col("start")).alias("start"))
 
 
-def _candidates(documents: DataFrame, items: DataFrame, shapes: list[int], rule: MatchRule) -> DataFrame:
+def _candidates(documents: DataFrame, own_parts: DataFrame, shapes: list[int], rule: MatchRule) -> DataFrame:
     """Each `text_key`, `item` and `first_word` at which windows of the two have close fingerprints."""
-    item_windows = stage(_item_windows(items, shapes))
+    item_windows = stage(_item_windows(own_parts, shapes))
     fingerprints = item_windows.rows.select("shape", "fingerprint").distinct()
     capacity = simhash.index_capacity(INDEX_BYTES, len(shapes), rule.radius, rule.blocks)
     parts = max(math.ceil(item_windows.count / capacity), 1)
@@ -100,14 +141,22 @@ def _candidates(documents: DataFrame, items: DataFrame, shapes: list[int], rule:
     return aligned.select("text_key", "item", "length", (F.col("start") - F.col("offset")).alias("first_word"))
 
 
-def _weighted_shingles(items: DataFrame, length: int) -> DataFrame:
-    """Each item's shingles with how often it `has` them, and a `weight` of one over the items that share them."""
-    shingles = items.select("item", F.explode(_shingles(F.col("words"), length)).alias("shingle"))
-    counted = shingles.groupBy("item", "shingle").agg(F.count("*").alias("has"))
-    return counted.join(counted.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
+def _single_words(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The candidates for items of one word, which have no pair. Such a window's fingerprint is its word's hash."""
+    wanted = Lookup.of(items.where("length = 1").selectExpr("item", "length", "xxhash64(words[0]) AS fingerprint"))
+    words = documents.select(_text_key().alias("text_key"), F.posexplode(_words("text")).alias("at", "word"))
+    met = wanted.join(words.select("text_key", "at", F.xxhash64("word").alias("fingerprint")), ["fingerprint"])
+    return met.groupBy("text_key", "item", "length").agg(F.min("at").alias("first_word"))
+
+
+def _item_shingles(items: DataFrame, length: int) -> DataFrame:
+    """Each item's `shingle` `at` every place, with the number of items that are its `holders`."""
+    shingles = items.select("item", F.posexplode(_shingles(F.col("words"), length)).alias("at", "shingle"))
+    holders = Lookup.of(shingles.groupBy("shingle").agg(F.count_distinct("item").alias("holders")))
+    return holders.join(shingles, ["shingle"])
 
 
-def _similarities(documents: DataFrame, items: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
+def _similarities(documents: DataFrame, item_shingles: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """The weighted Jaccard similarity of each candidate: the lesser counts of all shingles over the greater."""
     by_text = candidates.groupBy("text_key").agg(F.collect_set(F.struct("item", "length", "first_word")).alias("own"))
     suspects = Lookup.of(by_text).join_even(documents.withColumn("text_key", _text_key()), ["text_key"])
@@ -116,11 +165,12 @@ def _similarities(documents: DataFrame, items: DataFrame, candidates: DataFrame,
     first = F.greatest(F.least("first_word", F.size("words") - F.col("length")), F.lit(0))
     cut = suspects.withColumns({"first_word": first, "stretch": F.slice("words", first + 1, F.col("length"))})
     place = ["doc_id", "text_key", "item", "first_word"]
-    stretches = cut.select(*place, "stretch").dropDuplicates(place)
+    stretches = cut.select(*place, "length", "stretch").dropDuplicates(place)
     shingles = stretches.select(*place, F.explode(_shingles(F.col("stretch"), length)).alias("shingle"))
     counted = shingles.groupBy(*place, "shingle").agg(F.count("*").alias("found"))
 
-    weighted = Lookup.of(_weighted_shingles(items, length))
+    by_shingle = item_shingles.groupBy("item", "shingle", (1 / F.col("holders")).alias("weight"))
+    weighted = Lookup.of(by_shingle.agg(F.count("*").alias("has")))
     weight, shared = F.coalesce("weight", F.lit(1.0)), F.least("found", F.coalesce("has", F.lit(0)))
     overlaps = (
         weighted.join(counted, ["item", "shingle"], "left")
@@ -136,12 +186,16 @@ def _similarities(documents: DataFrame, items: DataFrame, candidates: DataFrame,
 def _leaks(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     """A row for each verified place of a text and each `item_id` that was found there."""
     texts = documents.select("doc_id", "text")
-    worded = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= rule.shingle_words)
+    worded = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
     named = worded.withColumn("item", F.xxhash64("words"))
-    sized = {"length": F.size("words"), "own_shape": simhash.fitting_shape(F.size("words") - 1)}
-    items = stage(named.select("item", "words").distinct().withColumns(sized), shapes=F.collect_set("own_shape"))
-    candidates = _candidates(texts, items.rows, sorted(items.metrics["shapes"]) or [0], rule)
-    similarities = _similarities(texts, items.rows, candidates, rule.shingle_words)
+    distinct = named.select("item", "words", F.size("words").alias("length")).distinct()
+    items = stage(distinct, shortest=F.min("length"))
+    shingles = _item_shingles(items.rows, rule.shingle_words)
+    parts = stage(_own_parts(items.rows, shingles, rule.shingle_words), shapes=F.collect_set("own_shape"))
+    candidates = _candidates(texts, parts.rows, sorted(parts.metrics["shapes"]) or [0], rule)
+    if items.metrics["shortest"] == 1:
+        candidates = candidates.unionByName(_single_words(texts, items.rows))
+    similarities = _similarities(texts, shingles, candidates, rule.shingle_words)
     verified = similarities.where(F.col("similarity") >= rule.threshold)
     return Lookup.of(named.select("item", "item_id").distinct()).join(verified, ["item"])
 
@@ -150,9 +204,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: MatchRu
     """One row per `doc_id` and `item_id` found in it, with the best `similarity` and its `first_word`, from 0.
 
     Shingles that many items share, such as a common instruction, weigh less; those foreign to the item weigh 1.
-    Verbatim copies are always found, in texts of any length. Null and empty texts hold no item, and an item with
-    fewer words than a shingle matches nothing. Of equally good places the first counts, repeated rows count once,
-    and other columns are ignored. A null id is reported as null. If either table is empty, so is the result.
+    Verbatim copies are always found, in texts of any length. An item with fewer words than a shingle must be there
+    whole, and one without any matches nothing, as do null and empty texts. Of equally good places the first counts,
+    repeated rows count once, and other columns are ignored. A null id is reported as null. If either table is empty,
+    so is the result.
     """
     best = F.min(F.struct((-F.col("similarity")).alias("rank"), "first_word"))
     by_pair = _leaks(documents, benchmark, rule).groupBy("doc_id", "item_id")

@@ -68,13 +68,38 @@ def test_copies_of_items_of_any_length_are_found_wherever_they_start(spark, monk
         for start in (0, length % 7 + 1, 13, *[decontamination.SEGMENT_WORDS - length // 2] * (length % 12 == 0)):
             disguised = ",\n".join(item).upper() if start == 13 else " ".join(item)
             rows.append((len(rows), " ".join([*words("start", start), disguised, *words("end", start % 2 * 9)])))
-            expected |= {(len(rows) - 1, length, 1.0, start)} if length >= 5 else set()
+            expected |= {(len(rows) - 1, length, 1.0, start)}
 
     found = find_contamination(table(spark, "documents", rows), table(spark, "benchmark", joined(items)))
 
     assert set(found.collect()) == expected
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["Who wrote Paradise Lost?", "哪座山是世界上最高的山？", "Xylophone!", "two words"]
+    texts = ["Quiz: who wrote Paradise Lost, and when?", "请问哪座山是世界上最高的山呢", "a xylophone, a XYLOPHONE"]
+    texts += ["two words", "who wrote Paradise Regained? words, two xylophones, 世界上最高"]
+
+    found = find_contamination(table(spark, "documents", enumerate(texts)), table(spark, "benchmark", enumerate(items)))
+
+    assert sorted(found.collect()) == [(0, 0, 1, 1), (1, 1, 1, 2), (2, 2, 1, 1), (3, 3, 1, 0)]
+
+
+def test_a_shared_instruction_makes_no_candidates(spark, monkeypatch):
+    before, after = words("instruction", 30), words("closing", 12)
+    own = [[f"q{number}w{at}" for at in range(14 + number % 9)] for number in range(400)]
+    items = {number: before + own[number][6:] + after + own[number][:6] for number in range(1, 200)}
+    texts = {number: before + own[number] + after for number in range(200, 400)}
+    texts |= {number: words("start", number) + items[number] for number in range(1, 20)}
+    candidates, counted = decontamination._candidates, []
+    monkeypatch.setattr(decontamination, "_candidates", lambda *args: counted.append(candidates(*args)) or counted[0])
+
+    found = find_contamination(table(spark, "documents", joined(texts)), table(spark, "benchmark", joined(items)))
+
+    assert sorted(found.collect()) == [(number, number, 1, number) for number in range(1, 20)]
+    assert counted[0].select("text_key", "item").distinct().count() == 19
+
+
 def shingles(text: list[str]) -> Counter:
     return Counter(zip(*(text[offset:] for offset in range(5))))
 
@@ -115,7 +140,7 @@ def test_odd_rows_are_judged_by_their_own_text(spark, plan):
     rows = [(1, None), (2, ""), (3, "too short"), (4, item), (4, clean), (None, item), (None, clean), (5, clean)] * 2
     rows += [(6, f"{prose('long', 100_000)} {item}")]
     documents = with_decoys(table(spark, "documents", rows), "row", "text_key", "item", "start")
-    benchmark = table(spark, "benchmark", [(1, item), (None, item), (2, None), (3, "too short")] * 2)
+    benchmark = table(spark, "benchmark", [(1, item), (None, item), (2, None), (3, "too short, yes"), (4, "?")] * 2)
 
     kept = decontaminate(documents, with_decoys(benchmark, "words"))
 
