@@ -1,10 +1,12 @@
 """Laying out an element tree as the plain text that a reader would see."""
 
+import math
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import accumulate, zip_longest
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Generator, Iterator
+from itertools import zip_longest
+from typing import Any, NamedTuple
 
 from hearthgrid.llm.html_style import Cascade
 from hearthgrid.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_FRAME, Element, Page
@@ -19,10 +21,10 @@ SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "ta
 PREFORMATTED = frozenset({"listing", "plaintext", "pre", "textarea", "xmp"})
 INDENTED = frozenset({"blockquote", "dd"})
 COLUMN_GAP = 2
-# Columns are padded to at most this width; a longer line pushes the rest of its row along. A table with more
-# columns than this is written cell by cell. Both keep padding from outgrowing the text, and neither drops any.
-WIDEST_COLUMN = 60
-MOST_COLUMNS = 64
+# The most columns that the HTML standard lets one cell span.
+WIDEST_SPAN = 1000
+# Kinds of input whose value is not shown as text.
+WORDLESS_INPUTS = frozenset("checkbox color file hidden image password radio range".split())
 ROMAN_NUMERALS = {
     "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40, "x": 10, "ix": 9, "v": 5, "iv": 4,
     "i": 1,
@@ -31,6 +33,22 @@ ROMAN_NUMERALS = {
 _SPACES = re.compile(r"  +")
 _ZERO = re.compile(r"(?:0*\.0+|0+)[a-z]*")
 
+# A step of the layout, which yields the steps that it has to wait for and is sent their results.
+Work = Generator["Work", Any, Any]
+
+
+def _result_of(work: Work) -> Any:
+    """Carry out nested work on a stack of its own, which no depth of a page can exhaust."""
+    waiting, result = [work], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            waiting.pop()
+            result = finished.value
+    return result
+
 
 class Context(NamedTuple):
     """What an element hands down to its children."""
@@ -40,6 +58,7 @@ class Context(NamedTuple):
     legible: bool = True
     preformatted: bool = False
     in_list: bool = False
+    indents: int = 0
 
 
 class Cell(NamedTuple):
@@ -90,11 +109,13 @@ class Flow:
                 self.break_line()
             self._append(line)
 
-    def add_block(self, lines: list[str], marker: str = "") -> None:
-        """Add finished lines, the first behind `marker` and the others indented as far."""
+    def add_block(self, lines: list[str], marker: str = "", hangs: bool = True) -> None:
+        """Add finished lines, the first behind `marker`. If it `hangs`, the others are indented as far."""
         self.end_block()
-        for number, line in enumerate(lines):
-            self._add_line(((" " * len(marker) if number else marker) + line).rstrip())
+        if lines:
+            self._add_line((marker + lines[0]).rstrip())
+            indent = " " * len(marker) * hangs
+            self._lines += [line and indent + line for line in lines[1:]] if indent else lines[1:]
 
     def finish(self) -> list[str]:
         self.end_block()
@@ -131,15 +152,23 @@ def _width(line: str) -> int:
     return sum(0 if unicodedata.combining(one) else 1 + (unicodedata.east_asian_width(one) in "WF") for one in line)
 
 
-def _aligned(rows: list[list[Cell]]) -> Iterator[str]:
+def _column_edges(rows: list[list[Cell]], widest_column: float) -> dict[int, int]:
+    """Where each column starts at which some cell begins or ends: as far left as the cells before it allow."""
+    ending = defaultdict(list)
+    for cell in (cell for row in rows for cell in row if cell.lines):
+        ending.setdefault(cell.column, [])
+        ending[cell.column + cell.columns].append(cell)
+    edges, edge = {}, 0
+    for column in sorted(ending):
+        for cell in ending[column]:
+            edge = max(edge, edges[cell.column] + min(max(map(_width, cell.lines)), widest_column) + COLUMN_GAP)
+        edges[column] = edge
+    return edges
+
+
+def _aligned(rows: list[list[Cell]], widest_column: float) -> Iterator[str]:
     """The lines of a table in which the cells of a column start at the same place."""
-    cells = sorted((cell for row in rows for cell in row if cell.lines), key=lambda cell: cell.columns)
-    widths = [0] * MOST_COLUMNS
-    for cell in cells:
-        needed = min(max(map(_width, cell.lines)), WIDEST_COLUMN) + COLUMN_GAP
-        end = cell.column + cell.columns
-        widths[end - 1] += max(needed - sum(widths[cell.column : end]), 0)
-    edges = list(accumulate(widths, initial=0))
+    edges = _column_edges(rows, widest_column)
     for row in rows:
         for parts in zip_longest(*(cell.lines for cell in row)):
             line, used = "", 0
@@ -158,13 +187,18 @@ def _default_display(element: Element) -> str:
 
 
 class Layout:
-    """Renders one page, by the default style sheet, its own style sheets and its style attributes."""
+    """Renders one page, by the default style sheet, its own style sheets and its style attributes.
+
+    Two settings keep blanks from outgrowing the text, and change nothing else. No column is padded beyond
+    `widest_column`, and lists and quotations within more than `most_indents` others are not indented further.
+    """
 
-    def __init__(self, page: Page):
+    def __init__(self, page: Page, widest_column: float = math.inf, most_indents: float = 100):
+        self._widest_column, self._most_indents = widest_column, most_indents
         # A page that hides its whole body leaves it to a script to show, so only what lies within is styled.
         _, within_root = Cascade.of(page.style_sheets).enter(page.root)
         _, within_body = within_root.enter(page.body)
-        self.text = "\n".join(self._lines(page.body, Context(within_body)))
+        self.text = "\n".join(_result_of(self._lines(page.body, Context(within_body))))
 
     def _shown(self, parent: Element, inherited: Context) -> Iterator[tuple[Element | str, dict[str, str], Context]]:
         """The children that take up room, each with its style and what it hands down."""
@@ -186,17 +220,18 @@ class Layout:
                     not _ZERO.fullmatch(style["font-size"]) if "font-size" in style else inherited.legible,
                     style["white-space"].startswith("pre") if "white-space" in style else keeps_spaces,
                     inherited.in_list or child.tag == "li",
+                    inherited.indents + (child.tag == "li" or child.tag in INDENTED),
                 )
 
-    def _lines(self, element: Element, context: Context) -> list[str]:
+    def _lines(self, element: Element, context: Context) -> Work:
         flow = Flow()
-        self._fill(flow, element, context)
+        yield from self._fill(flow, element, context)
         return flow.finish()
 
     def _count_items(self, parent: Element, inherited: Context) -> int:
         return sum(isinstance(child, Element) and child.tag == "li" for child, _, _ in self._shown(parent, inherited))
 
-    def _fill(self, flow: Flow, parent: Element, inherited: Context) -> None:
+    def _fill(self, flow: Flow, parent: Element, inherited: Context) -> Work:
         step = -1 if parent.tag == "ol" and "reversed" in parent.attributes else 1
         first = 1 if step > 0 else self._count_items(parent, inherited)
         item = _number(parent, "start", first) - step if parent.tag == "ol" else 0
@@ -208,52 +243,61 @@ class Layout:
                 flow.write(child)
             elif child.tag == "br":
                 flow.break_line()
+            elif child.tag == "input":
+                has_words = child.attributes.get("type", "").lower() not in WORDLESS_INPUTS
+                if has_words and context.visible and context.legible and child.attributes.get("value"):
+                    flow.write(f" {child.attributes['value']} ")
             elif style["display"].startswith(("inline", "contents")) and child.tag != "table":
-                self._fill(flow, child, context)
+                yield self._fill(flow, child, context)
             else:
                 spaced = child.tag in SPACED and not (child.tag in LISTS and context.in_list)
                 flow.end_block(spaced)
+                hangs = context.indents <= self._most_indents
                 if child.tag == "table":
-                    self._table(flow, child, context)
+                    yield self._table(flow, child, context)
                 elif child.tag == "li":
                     item = _number(child, "value", item + step)
                     marker = f"{_ordinal(item, parent.attributes.get('type'))}. " if parent.tag == "ol" else "- "
-                    flow.add_block(self._lines(child, context), marker)
+                    flow.add_block((yield self._lines(child, context)), marker, hangs)
                 elif child.tag in INDENTED:
-                    flow.add_block(self._lines(child, context), "  ")
+                    flow.add_block((yield self._lines(child, context)), "  " * hangs)
                 else:
-                    self._fill(flow, child, context)
+                    yield self._fill(flow, child, context)
                 flow.end_block(spaced)
 
-    def _rows(self, flow: Flow, frame: Element, inherited: Context) -> Iterator[list[tuple[Element, dict, Context]]]:
+    def _rows(self, flow: Flow, frame: Element, inherited: Context) -> Work:
         """The cells of each row. Captions, and whatever else stands outside the cells, go above the table."""
-        cells = []
+        rows, cells = [], []
         for child, style, context in self._shown(frame, inherited):
             if isinstance(child, str):
                 flow.write(child)
             elif child.tag in CELLS:
                 cells.append((child, style, context))
             elif child.tag in TABLE_FRAME:
-                yield from self._rows(flow, child, context)
+                rows += yield self._rows(flow, child, context)
             else:
-                flow.add_block(self._lines(child, context))
-        if cells or frame.tag == "tr":
-            yield cells
+                flow.add_block((yield self._lines(child, context)))
+        return [*rows, cells] if cells or frame.tag == "tr" else rows
 
-    def _table(self, flow: Flow, table: Element, inherited: Context) -> None:
+    def _table(self, flow: Flow, table: Element, inherited: Context) -> Work:
         rows: list[list[Cell]] = []
-        taken_until = [0] * MOST_COLUMNS
-        for number, elements in enumerate(self._rows(flow, table, inherited)):
+        # The first column of each cell that spans rows, the column after it, and the row after it.
+        reaching: list[tuple[int, int, int]] = []
+        for number, elements in enumerate((yield self._rows(flow, table, inherited))):
             rows.append([])
-            column = 0
+            reaching = [span for span in reaching if span[2] > number]
+            column, in_the_way = 0, sorted(reaching, reverse=True)
             for element, style, context in elements:
-                while column < MOST_COLUMNS and taken_until[column] > number:
-                    column += 1
-                columns = max(min(_number(element, "colspan", 1), MOST_COLUMNS - column), 1)
-                for spanned in range(column, min(column + columns, MOST_COLUMNS)):
-                    taken_until[spanned] = number + _number(element, "rowspan", 1)
+                while in_the_way and in_the_way[-1][0] <= column:
+                    column = max(column, in_the_way.pop()[1])
+                columns = max(min(_number(element, "colspan", 1), WIDEST_SPAN), 1)
+                reaching.append((column, column + columns, number + _number(element, "rowspan", 1)))
                 alignment = style.get("text-align") or element.attributes.get("align")
-                rows[-1].append(Cell(column, columns, self._lines(element, context), alignment == "right"))
+                rows[-1].append(Cell(column, columns, (yield self._lines(element, context)), alignment == "right"))
                 column += columns
-        fits = all(cell.column < MOST_COLUMNS for row in rows for cell in row)
-        flow.add_block(list(_aligned(rows)) if fits else [line for row in rows for cell in row for line in cell.lines])
+        cells = [cell for row in rows for cell in row]
+        if any(cell.column or cell.flush_right for cell in cells):
+            flow.add_block(list(_aligned(rows, self._widest_column)))
+        else:
+            for cell in cells:
+                flow.add_block(cell.lines)

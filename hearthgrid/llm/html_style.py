@@ -11,12 +11,18 @@ from typing import NamedTuple, Self
 
 from hearthgrid.llm.html_tree import Element
 
+SCREEN_PIXELS = 1280
+
 _PROPERTIES = "display|visibility|opacity|font-size|white-space|text-align"
 _DECLARATION = re.compile(rf"(?:^|;)\s*+({_PROPERTIES})\s*+:\s*+([\w.-]++)(%?\s*+!\s*+important)?")
 _NAME = re.compile(r"[.#]?[\w-]++")
 _COMPOUND = r"(?:\*|[.#]?[\w-]++)++"
 _SELECTOR = re.compile(rf"{_COMPOUND}(?:\s*+>?\s*+{_COMPOUND})*+")
 _STEP = re.compile(rf"\s*+(>?)\s*+({_COMPOUND})")
+_WIDTH = re.compile(r"\(\s*+(min|max)-width\s*+:\s*+([0-9]++(?:\.[0-9]++)?)(px|r?em)\s*+\)")
+_MEDIA_QUERY = re.compile(
+    rf"\s*+(?:(?P<mode>only|not)\s++)?(?P<kind>[a-z]*+)(?:\s*+(?:and)?\s*+{_WIDTH.pattern})*\s*+"
+)
 
 
 class Declaration(NamedTuple):
@@ -47,15 +53,28 @@ def _declarations(found: list[tuple[str, ...]], specificity: tuple[int, ...], ru
         yield Declaration(bool(important), specificity, (rule, at), name, value)
 
 
-def _rules(sheets: Iterable[str]) -> Iterator[tuple[str, list[tuple[str, ...]]]]:
-    """Each selector with the declarations that matter here. Rules nested in others, as under @media, do not apply."""
-    for sheet in sheets:
-        depth, selectors = 0, ""
+def _suits_screen(media: str) -> bool:
+    """Whether a list of media queries holds on a desktop screen. One that asks about more than width does not."""
+    for query in filter(None, map(_MEDIA_QUERY.fullmatch, media.lower().split(","))):
+        limits = [(bound, float(size) * (1 if unit == "px" else 16)) for bound, size, unit in _WIDTH.findall(query[0])]
+        fits = all(SCREEN_PIXELS >= pixels if bound == "min" else SCREEN_PIXELS <= pixels for bound, pixels in limits)
+        if (fits and query["kind"] in ("", "all", "screen")) != (query["mode"] == "not"):
+            return True
+    return False
+
+
+def _rules(sheets: Iterable[tuple[str, str]]) -> Iterator[tuple[str, list[tuple[str, ...]]]]:
+    """Each selector with the declarations that matter here. Of nested rules, only those under suitable @media apply."""
+    for sheet in (text for media, text in sheets if _suits_screen(media)):
+        # For each open block, whether the rules within it apply, and its own selectors if they do.
+        blocks = [(True, "")]
         for text, brace in re.findall(r"([^{}]*+)([{}]|$)", re.sub(r"(?s)/\*.*?(?:\*/|$)|<!--|-->", "", sheet)):
             if brace == "{":
-                depth, selectors = depth + 1, "" if depth else text.rpartition(";")[2]
-            elif depth:
-                depth -= 1
+                head = text.rpartition(";")[2].strip() if blocks[-1][0] else ""
+                is_media = head.lower().startswith("@media")
+                blocks.append((_suits_screen(head[len("@media") :]), "") if is_media else (False, head))
+            elif len(blocks) > 1:
+                _, selectors = blocks.pop()
                 if found := _DECLARATION.findall(text.lower()):
                     known = filter(_SELECTOR.fullmatch, map(str.strip, selectors.split(",")))
                     yield from ((selector, found) for selector in known)
@@ -68,7 +87,7 @@ class Cascade(NamedTuple):
     by_parent: frozenset[Step] = frozenset()
 
     @classmethod
-    def of(cls, sheets: Iterable[str]) -> Self:
+    def of(cls, sheets: Iterable[tuple[str, str]]) -> Self:
         root = Step()
         for number, (selector, found) in enumerate(_rules(sheets)):
             step, tags = root, 0

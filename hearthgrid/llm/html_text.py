@@ -13,8 +13,8 @@ from hearthgrid.llm.html_tree import Page
 from hearthgrid.llm.tables import read_for_all_cores
 
 
-def rendered(html: Column) -> Column:
-    """A struct of a whole page's `title` and `text`.
+def rendered(html: Column, **settings: float) -> Column:
+    """A struct of a whole page's `title` and `text`. The `settings` are those of `Layout`.
 
     Blocks are parted by line breaks, and paragraphs by empty lines. List items get their bullet or number and are
     indented by depth, table cells are aligned in columns, and preformatted text keeps its spacing. Broken markup is
@@ -25,7 +25,7 @@ def rendered(html: Column) -> Column:
     def render(batch: pa.Array) -> pa.Array:
         pages = (Page((source.as_py() or b"").decode(errors="replace")) for source in batch)
         fields = pa.struct({"title": pa.string(), "text": pa.string()})
-        return pa.array([(page.title, Layout(page).text.encode()) for page in pages], fields)
+        return pa.array([(page.title, Layout(page, **settings).text.encode()) for page in pages], fields)
 
     return render(html.cast("binary"))
 

@@ -2,6 +2,8 @@
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
 
@@ -36,8 +38,9 @@ IMPLIED_ENDS = {
     **dict.fromkeys(CELLS, (CELLS | {"caption"}, {"table", "template"})),
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (TABLE_PARTS, {"table", "template"})),
 }
-# As in browsers, elements nested deeper than this become siblings. No text is lost.
-DEEPEST = 200
+# Formatting that another tag has cut short goes on with the next text, up to so many elements that look alike.
+RESUMED, MOST_ALIKE = FORMATTING - {"span"}, 3
+STYLING_ATTRIBUTES = ("class", "hidden", "id", "style")
 
 # A comment, a tag with its slash, name and attributes, or a declaration. One that is never closed runs to the end of
 # the page, so no text is scanned twice.
@@ -57,6 +60,10 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
 
+    def looks_like(self, other: "Element") -> bool:
+        same_styling = (self.attributes.get(name) == other.attributes.get(name) for name in STYLING_ATTRIBUTES)
+        return self.tag == other.tag and all(same_styling)
+
 
 def _unescaped(text: str) -> str:
     # Python refuses to read a number of thousands of digits, which would name no character anyway.
@@ -64,14 +71,17 @@ def _unescaped(text: str) -> str:
 
 
 class Page:
-    """A parsed page: its `root` and `body`, its first `title`, and its `style_sheets`. Any text is a page."""
+    """A parsed page: its `root` and `body`, its first `title`, and each of its `style_sheets` with its media."""
 
     def __init__(self, source: str):
         self.body = Element("body")
         self.root = Element("html", children=[self.body])
         self.title: str | None = None
-        self.style_sheets: list[str] = []
-        self._open = [self.body]
+        self.style_sheets: list[tuple[str, str]] = []
+        # The open elements, with gaps for those that ended out of turn, and the depths at which each tag is open.
+        self._open: list[Element | None] = [self.body]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._cut_short: list[list[Element]] = [[]]
         self._read(source.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff"))
 
     def _read(self, source: str) -> None:
@@ -92,23 +102,58 @@ class Page:
                     position += len(raw)
         self._text(_unescaped(source[position:]))
 
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or 0."""
+        return max((depths[-1] for depths in map(self._depths.get, tags) if depths), default=0)
+
     def _outermost(self, tags: Collection[str], shields: Collection[str] = ()) -> int | None:
         """The depth of the outermost open element with one of the tags, on this side of any shield."""
-        found = None
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                found = depth
-            elif self._open[depth].tag in shields:
-                break
-        return found
+        if not (open_at := list(filter(None, map(self._depths.get, tags)))):
+            return None
+        shield = self._innermost([tag for tag in shields if tag not in tags])
+        return min((depths[bisect_right(depths, shield)] for depths in open_at if depths[-1] > shield), default=None)
 
     def _end(self, tags: Collection[str], shields: Collection[str]) -> None:
         if depth := self._outermost(tags, shields):
-            del self._open[depth:]
+            self._close(depth)
+
+    def _close(self, depth: int = -1) -> None:
+        """Close the element at a depth, by default the innermost, and all within it."""
+        depth %= len(self._open)
+        while len(self._open) > depth or self._open[-1] is None:
+            if element := self._open.pop():
+                self._depths[element.tag].pop()
+                if element.tag in SCOPES:
+                    self._cut_short.pop()
+                elif element.tag in RESUMED and len(self._open) > depth:
+                    if sum(map(element.looks_like, self._cut_short[-1])) < MOST_ALIKE:
+                        self._cut_short[-1].append(element)
+
+    def _add(self, tag: str, attributes: dict[str, str]) -> None:
+        element = Element(tag, attributes)
+        self._open[-1].children.append(element)
+        if tag not in VOID:
+            self._depths[tag].append(len(self._open))
+            self._open.append(element)
+            if tag in SCOPES:
+                self._cut_short.append([])
+
+    def _resume_formatting(self) -> None:
+        while self._cut_short[-1]:
+            element = self._cut_short[-1].pop()
+            self._add(element.tag, element.attributes)
+
+    def _abandon(self, tag: str) -> bool:
+        """Give up the innermost formatting with a tag that waits to be resumed, and say whether there was any."""
+        for at, element in enumerate(self._cut_short[-1]):
+            if element.tag == tag:
+                del self._cut_short[-1][at]
+                return True
+        return False
 
     def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if self._open[-1].tag == "head" and tag not in HEAD_CONTENT:
-            self._open.pop()
+            self._close()
         if tag in ("html", "body"):
             implied = self.root if tag == "html" else self.body
             for name, value in attributes.items():
@@ -121,39 +166,43 @@ class Page:
         if tag in BLOCKS:
             self._end({"p"}, SCOPES)
         while tag in TABLE_PARTS and self._open[-1].tag not in TABLE_FRAME:
-            self._open.pop()
+            self._close()
         if tag in CELLS and self._open[-1].tag != "tr":
             self._start_tag("tr", {})
-
-        element = Element(tag, attributes)
-        del self._open[DEEPEST:]
-        self._open[-1].children.append(element)
-        if tag not in VOID:
-            self._open.append(element)
+        if tag == "a":
+            self._abandon(tag)
+        if tag not in BLOCKS and tag not in TABLE_PARTS and tag not in HEAD_CONTENT:
+            self._resume_formatting()
+        self._add(tag, attributes)
 
     def _end_tag(self, tag: str) -> None:
+        if self._abandon(tag):
+            return
+        if self._open[-1].tag == tag != "body":
+            self._close()
+            return
         if tag == "br" or tag == "p" and not self._outermost({"p"}, SCOPES):
             self._start_tag(tag, {})
-        tags = HEADINGS if tag in HEADINGS else (tag,)
         shields = () if tag == "template" else ("table",) if tag in TABLE_PARTS or tag == "table" else SCOPES
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                # An inline element that ends too early leaves the blocks within it open.
-                misnested = tag in FORMATTING and any(inner.tag in BLOCKS for inner in self._open[depth:])
-                del self._open[depth : depth + 1 if misnested else None]
-                return
-            if self._open[depth].tag in shields:
-                return
+        depth = self._innermost(HEADINGS if tag in HEADINGS else (tag,))
+        if not depth or depth < self._innermost(shields):
+            return
+        # An inline element that ends too early leaves the blocks within it open.
+        if tag in FORMATTING and depth < self._innermost(BLOCKS):
+            self._open[self._depths[tag].pop()] = None
+        else:
+            self._close(depth)
 
     def _text(self, data: str) -> None:
         if not data:
             return
         if self._open[-1].tag == "head" and not data.isspace():
-            self._open.pop()
+            self._close()
+        if self._cut_short[-1] and self._open[-1].tag not in RAW_TEXT and not data.isspace():
+            self._resume_formatting()
         parent = self._open[-1]
         if parent.tag == "style" and not self._outermost({"template"}):
-            if (parent.attributes.get("media") or "all").lower() in ("all", "screen"):
-                self.style_sheets.append(data)
+            self.style_sheets.append((parent.attributes.get("media", ""), data))
         elif parent.tag == "title" and self.title is None and not self._outermost({"svg"}):
             self.title = " ".join(data.split())
         parent.children.append(data)

@@ -1,7 +1,9 @@
 """The pages, and the damage to their markup, are made up for the test."""
 
+import random
 import re
 from collections import Counter
+from itertools import zip_longest
 
 import pytest
 from hypothesis import given, settings
@@ -45,7 +47,10 @@ RENDERINGS = {
     ),
     "<details><summary>more</summary>no<p>no</details><details open>yes</details><dialog>no</dialog>": "more\nyes",
     "<ul><li hidden>no<li>yes</ul><table><tr hidden><td>no<tr><td>too</table>": "- yes\n\ntoo",
+    "Name<input value='Jo Doe'><input type=HIDDEN value=no><input type=submit value=Send>": "Name Jo Doe Send",
     # Misnesting
+    "<p><b hidden>no<p>also</b>yes<ul><li><i hidden>no<li>no</ul></i>too": "yes\n\ntoo",
+    "<table><td><b hidden>no<td>yes</table><p><a hidden>no</p><a>too": "yes\n\ntoo",
     "<b>one<p>two</b> three</p>1 < 2": "one\n\ntwo three\n\n1 < 2",
 }
 TAGS = "p div b a li ul ol table tr td th tbody caption h1 pre dd br select option button blockquote".split()
@@ -74,6 +79,52 @@ def test_extreme_nesting_and_width_keep_all_text(opening):
     assert Layout(Page("<table>" + f"{opening}word " * 2000)).text.count("word") == 2000
 
 
+@pytest.mark.parametrize("opening", ["<font>", "<div>", "<table><td>"])
+def test_a_page_looks_the_same_within_any_number_of_open_tags(opening):
+    page = "<div hidden><p>secret</div><table><tr><td>12<td>34<tr><td>56<td>78</table><ol><li>a<li>b</ol>"
+    assert {Layout(Page(opening * depth + page)).text for depth in (5, 5000)} == {"12  34\n56  78\n\n1. a\n2. b"}
+
+
+def test_tables_of_any_width_keep_their_rows_and_columns():
+    assert Layout(Page("<table>" + f"<tr>{'<td>x' * 650}" * 2)).text.splitlines() == ["  ".join("x" * 650)] * 2
+    uneven = Page(f"<table><tr><td>{'x' * 100}<td>a<tr><td>x<td>b")
+    assert [len(line) for line in Layout(uneven).text.splitlines()] == [103, 103]
+    assert [len(line) for line in Layout(uneven, widest_column=10).text.splitlines()] == [103, 13]
+
+
+def random_block(chance: random.Random, depth: int, in_list: bool = False) -> tuple[str, list[str]]:
+    """Some markup with optional end tags left out, and its lines. An empty line at either end is a margin."""
+
+    def content(within_list: bool = in_list) -> tuple[str, list[str]]:
+        parts = [random_block(chance, depth - 1, within_list) for _ in range(chance.randint(1, 3))]
+        text = re.sub("\n{3,}", "\n\n", "\n".join(line for _, lines in parts for line in lines))
+        return "".join(html for html, _ in parts), text.strip("\n").split("\n")
+
+    kind = chance.choice(["p", "div", *["ol", "ul", "blockquote", "table"] * bool(depth)])
+    if kind in ("p", "div"):
+        word, margin = "w" * chance.randint(1, 6), [""] * (kind == "p")
+        return f"<{kind}> {word}\n<b>in<i hidden>no</i>line</b> </{kind}>", [*margin, f"{word} inline", *margin]
+    if kind == "blockquote":
+        html, lines = content()
+        return f"<blockquote>{html}</blockquote>", ["", *(f"  {line}".rstrip() for line in lines), ""]
+    if kind == "table":
+        rows = [[content(), content()] for _ in range(2)]
+        width = max(len(line) for (_, lines), _ in rows for line in lines)
+        pairs = [pair for (_, left), (_, right) in rows for pair in zip_longest(left, right, fillvalue="")]
+        html = "".join(f"<tr><td>{left}<td>{right}" for (left, _), (right, _) in rows)
+        return f"<table>{html}</table>", ["", *(f"{left:{width}}  {right}".rstrip() for left, right in pairs), ""]
+    items, margin, written = [content(True) for _ in range(2)], [""] * (not in_list), []
+    for marker, (_, lines) in zip(["1. ", "2. "] if kind == "ol" else ["- "] * 2, items):
+        written += [marker + lines[0], *((" " * len(marker) + line).rstrip() for line in lines[1:])]
+    return f"<{kind}>{''.join(f'<li>{html}' for html, _ in items)}</{kind}>", [*margin, *written, *margin]
+
+
+def test_generated_pages_look_as_they_were_laid_out():
+    for seed in range(300):
+        html, lines = random_block(random.Random(seed), depth=3)
+        assert Layout(Page(html)).text == "\n".join(lines).strip("\n"), html
+
+
 @pytest.mark.parametrize("unclosed", ["<a x='", "<!--", "<a ", "<![", "<script>", "<p x=" + "y" * 9])
 def test_markup_that_never_ends_takes_linear_time(unclosed):
     assert Layout(Page(f"text &#{'9' * 5000};" + unclosed * 200_000)).text == "text \ufffd"
@@ -109,6 +160,9 @@ def test_sample_pages_show_their_content_and_no_code(spark, sample_dir):
         (".dark > body.home > p{display:none}", "<html class=dark><body class=home><p>a</p><div><p>b", "b"),
         ("p:hover, p[lang], p + p{display:none}", "<p>a", "a"),
         ("body{display:none} div *{display:block}", "<div><b>a</b><b>b</b><script>c</script></div>", "a\nb"),
+        ("@media print, only screen {.x{display:none}} p{opacity:1}", "<p class=x>a<p>b", "b"),
+        ("@media (max-width:600px){p{display:none}} @media (min-width:48em){i{display:none}}", "<p>a<i>b</i>", "a"),
+        ("@media not print{@media all{i{display:none}}} @media print{@media all{p{display:none}}}", "<p>a<i>b", "a"),
         ("<!-- .x{display:none} -->", "<p class=x>a<p>b", "b"),
     ],
 )
