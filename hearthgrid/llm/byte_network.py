@@ -23,6 +23,8 @@ PADDING, ECHO, SYMBOLS = 256, 257, 258
 ECHO_REACH = 24
 # So many chunks are convolved at once, which bounds memory and keeps their responses in the processor's cache.
 CHUNKS_AT_ONCE = 24
+# A step of training visits so many texts, and sees so many chunks of each.
+VISITS_PER_STEP, CHUNKS_PER_VISIT = 32, 2
 
 
 def cut_chunks(text: bytes) -> np.ndarray:
@@ -77,6 +79,9 @@ class ByteNetwork:
         responses = self.filters[0].take(symbols[:positions], axis=0)
         for offset in range(1, FILTER_WIDTH):
             responses += self.filters[offset].take(symbols[offset : offset + positions], axis=0)
+        # A filter that sees only padding has no say, unless there is nothing else to see.
+        if (is_idle := symbols[1:positions] == PADDING).any():
+            responses[1:][is_idle] = -np.inf
         return responses
 
     def _activations(self, pooled: np.ndarray) -> np.ndarray:
@@ -108,13 +113,12 @@ class ByteNetwork:
         return [by_filters, pooled.T @ by_hidden, by_hidden.sum(axis=0), by_logit @ activations, by_logit.sum()]
 
 
-def train(texts: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
-    """Fit the network to symbols by text, chunk and position. Each step draws 32 texts, and two chunks of each."""
+def train(visits: np.ndarray, labels: np.ndarray, seed: int) -> ByteNetwork:
+    """Fit the network in one shuffled pass over symbols by visit, chunk and position."""
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
-    optimiser = Adam(network.weights())
-    for step in range(steps if len(texts) else 0):
-        drawn = random.integers(len(texts), size=32)
-        chunks = texts[drawn[:, None], random.integers(texts.shape[1], size=(len(drawn), 2))]
-        optimiser.step(network.gradients(chunks, labels[drawn]), rate=0.02 * (1 - step / steps))
+    optimiser, order = Adam(network.weights()), random.permutation(len(visits))
+    for first in range(0, len(visits), VISITS_PER_STEP):
+        drawn = order[first : first + VISITS_PER_STEP]
+        optimiser.step(network.gradients(visits[drawn], labels[drawn]), rate=0.02 * (1 - first / len(visits)))
     return network

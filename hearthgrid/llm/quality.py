@@ -4,53 +4,63 @@ The network is fitted on a bounded sample of labelled documents. It has about 42
 travels with the tasks, and scores every byte of every text in one pass without a shuffle.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks, to_symbols, train
+from hearthgrid.llm.byte_network import (
+    CHUNK_BYTES,
+    CHUNKS_PER_VISIT,
+    VISITS_PER_STEP,
+    ByteNetwork,
+    cut_chunks,
+    to_symbols,
+    train,
+)
 from hearthgrid.llm.tables import read_for_all_cores, read_table
 from hearthgrid.llm.training import DECISION_THRESHOLD, in_fold, labelled_sample, predictions
+from hearthgrid.scratch import scratch_scope, stage
 
 HELD_OUT_FOLD, FOLDS = 0, 5
 
 
 def fit_quality_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    most_documents: int = 5000,
-    chunks_per_document: int = 8,
-    steps: int = 400,
-    seed: int = 0,
+    documents: DataFrame, labels: DataFrame, most_documents: int = 5000, steps: int = 400, seed: int = 0
 ) -> ByteNetwork:
-    """Learn `labels.quality` from the texts alone.
+    """Learn `labels.quality` from at most `most_documents` labelled texts.
 
-    Training sees at most `most_documents` texts, each as `chunks_per_document` chunks spread evenly from its first
-    byte to its last: 10 MB by default. The same rows give the same model in any order. Without any labelled
-    document, the model scores every text 0.5.
+    All are visited equally often, for at least so many `steps`. Every visit draws new chunks from anywhere in its
+    text, and only those are collected: under 10 MB by default. The same rows give the same model in any order. Without
+    any labelled document, the model gives every text a probability of 0.5.
     """
-    text = F.col("text").cast("binary")
-    stride = F.greatest(F.octet_length("text") - CHUNK_BYTES, F.lit(0)) / max(chunks_per_document - 1, 1)
-    chunks = [F.substring(text, (stride * index).cast("int") + 1, CHUNK_BYTES) for index in range(chunks_per_document)]
-    sample = (
-        labelled_sample(documents, labels, "quality", most_documents)
-        .groupBy("doc_id", "label")
-        .agg(F.min(F.array(*chunks)).alias("chunks"))
-    )
-    rows = sorted(sample.collect())
-    texts = np.array([[to_symbols(cut_chunks(chunk))[0] for chunk in row.chunks] for row in rows], np.uint16)
-    return train(texts, np.array([row.label for row in rows]), steps, seed)
+    labelled = labelled_sample(documents, labels, "quality", most_documents)
+    with scratch_scope(documents.sparkSession):
+        sample = stage(labelled.groupBy("doc_id", "label").agg(F.min(F.col("text").cast("binary")).alias("text")))
+        visits = math.ceil(steps * VISITS_PER_STEP / max(sample.count, 1))
+        draws = sample.rows.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(visits * CHUNKS_PER_VISIT))))
+        places = F.greatest(F.length("text") - CHUNK_BYTES, F.lit(0)) + 1
+        start = F.pmod(F.xxhash64("doc_id", "draw", F.lit(seed)), places).cast("int")
+        chunks = draws.select("doc_id", "draw", "label", F.substring("text", start + 1, CHUNK_BYTES).alias("chunk"))
+        drawn = chunks.toArrow().sort_by([("doc_id", "ascending"), ("draw", "ascending")])
+    symbols = np.array([to_symbols(cut_chunks(chunk)) for chunk in drawn["chunk"].to_pylist()], np.uint16)
+    by_visit = symbols.reshape(-1, CHUNKS_PER_VISIT, CHUNK_BYTES)
+    return train(by_visit, drawn["label"].to_numpy()[::CHUNKS_PER_VISIT], seed)
 
 
 def quality_score(text: Column, model: ByteNetwork) -> Column:
-    """The probability that a whole text, of any length, is of good quality. Null is scored as the empty text."""
+    """The probability that a whole text, of any length, is of good quality.
+
+    A text without a single letter or digit says nothing and scores 0. That includes null, empty and blank ones.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.probability(one.as_py() or b"") for one in texts], pa.float64())
+        return pa.array([model.probability(one.as_py()) if one.is_valid else 0.0 for one in texts], pa.float64())
 
-    return score(text.cast("binary"))
+    return score(F.when(text.rlike(r"[\p{L}\p{N}]"), text.cast("binary")))
 
 
 def keep_good_documents(documents: DataFrame, model: ByteNetwork, threshold: float = DECISION_THRESHOLD) -> DataFrame:

@@ -24,7 +24,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, sample_dir):
         docs = materialize(stage(spark, docs, sample_dir))
         removed[name] = before - {row.doc_id for row in docs.select("doc_id").collect()}
 
-    assert list(removed.values()) == [{10}, {11}, {12}, set(), set()]
+    assert list(removed.values()) == [{10, 14, 15}, {11}, {12}, set(), set()]
     result = {row.doc_id: row for row in docs.collect()}
     expected = {row[0]: row[1] for row in rows if row[0] in result} | {13: f"{plain[8]} <EMAIL>"}
     assert {doc_id: row.text for doc_id, row in result.items()} == expected and docs.count() == len(expected)

@@ -1,3 +1,4 @@
+import math
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthgrid.llm import byte_network, quality
 from hearthgrid.llm.byte_network import CHUNK_BYTES, ECHO, PADDING, ByteNetwork, cut_chunks, to_symbols
-from tests.llm.corpus import read_rows, table, with_decoys, write_corpus
+from tests.llm.corpus import prose, read_rows, table, with_decoys, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,41 @@ def test_padding_and_echoes_get_their_own_symbols():
     assert symbols.tolist() == [*b"made up! ", ECHO, ECHO, *b"de up! x", *[PADDING] * (CHUNK_BYTES - 19)]
 
 
+def plain_probability(network: ByteNetwork, text: bytes) -> float:
+    """The forward pass, one number at a time."""
+    filters, hidden, hidden_bias, output, (bias,) = (weight.tolist() for weight in network.weights())
+    logits = []
+    for start in sorted({min(start, max(len(text) - 256, 0)) for start in range(0, len(text), 240)}):
+        chunk = text[start : start + 256]
+        echoes = [at + 8 <= len(chunk) and chunk[at : at + 8] in chunk[max(at - 24, 0) : at + 7] for at in range(256)]
+        symbols = [ECHO if echo else byte for byte, echo in zip(chunk, echoes)] + [PADDING] * 4
+        places = range(min(len(chunk), 252))
+        pooled = [max(sum(filters[k][symbols[at + k]][no] for k in range(5)) for at in places) for no in range(32)]
+        units = [sum(value * row[unit] for value, row in zip(pooled, hidden)) + hidden_bias[unit] for unit in range(16)]
+        logits.append(sum(math.tanh(unit) * weight for unit, weight in zip(units, output)))
+    return 1 / (1 + math.exp(-sum(logits) / len(logits) - bias))
+
+
+def test_scores_equal_a_plain_forward_pass(spark):
+    chance = np.random.default_rng(2)
+    network = ByteNetwork(*(chance.normal(0, 0.2, weight.shape) for weight in ByteNetwork.untrained(chance).weights()))
+    texts = ["x", "again and again and again", "a" * 256, "é" * 129, prose(1, 1200)]
+
+    scored = table(spark, "documents", enumerate(texts)).select("text", quality.quality_score(F.col("text"), network))
+
+    assert dict(scored.collect()) == pytest.approx({text: plain_probability(network, text.encode()) for text in texts})
+
+
+def test_training_reaches_every_part_of_a_long_text(spark, monkeypatch):
+    seen, numbers = [], [f"{number:05d}" for number in range(10_000)]
+    monkeypatch.setattr(quality, "cut_chunks", lambda chunk: seen.append(chunk.decode()) or cut_chunks(chunk))
+
+    documents = table(spark, "documents", [(1, " ".join(numbers))])
+    quality.fit_quality_model(documents, table(spark, "labels", [(1, 1)]), steps=50)
+
+    assert len(set(numbers) - set(" ".join(seen).split())) < 20
+
+
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(1)
     network = ByteNetwork(*(chance.normal(0, 0.1, weight.shape) for weight in ByteNetwork.untrained(chance).weights()))
@@ -62,16 +98,17 @@ def test_the_whole_text_counts_and_odd_rows_get_a_score(spark, sample_dir, model
     labels = read_rows(sample_dir, "labels")
     good, bad = (" ".join(texts[doc_id] for doc_id, label, _ in labels if label == kind) for kind in (1, 0))
     rows = [(1, good[:20_000] + bad * 5), (2, bad[:20_000] + good), (3, None), (4, ""), (None, "x"), (None, "x")]
+    rows += [(5, " \n"), (6, "@@@@")]
     documents = with_decoys(table(spark, "documents", rows), "score", "label")
 
     scores = dict(documents.select("doc_id", quality.quality_score(F.col("text"), model)).collect())
     kept = quality.keep_good_documents(documents, model)
 
-    assert scores[1] < 0.3 < scores[2] and 0 <= scores[3] == scores[4] <= 1
+    assert scores[1] < 0.3 < scores[2] and scores[3] == scores[4] == scores[5] == scores[6] == 0
     assert kept.columns == documents.columns and kept.count() == sum(scores[row[0]] >= 0.3 for row in rows)
 
 
 def test_without_usable_labels_nothing_is_rejected(spark, tmp_path):
-    unlabelled = write_corpus(tmp_path / "some", documents=[(1, "a"), (2, None)], labels=[(1, None), (9, 1), (None, 0)])
+    unlabelled = write_corpus(tmp_path / "some", documents=[(1, "a"), (2, "b")], labels=[(1, None), (9, 1), (None, 0)])
     assert {(row.score, row.predicted) for row in quality.document_quality(spark, unlabelled).collect()} == {(0.5, 1)}
     assert quality.document_quality(spark, write_corpus(tmp_path / "none")).isEmpty()
