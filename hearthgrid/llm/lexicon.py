@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
@@ -14,7 +14,7 @@ import ahocorasick
 LOOK_ALIKES = {
     **dict(zip("АВЕКМНОРСТУХЅІЈавекмнорстухѕіјԁԛԝ", "ABEKMHOPCTYXSIJabekmhopctyxsijdqw")),
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαβεηικνορτυχ", "ABEZHIKMNOPTYXabenikvoptux")),
-    **dict(zip("01345789@$", "oieastbgas")),
+    **dict(zip("0345789@$", "oeastbgas")),
 }
 # Digits and signs that stand for no letter: whole numbers, the sign that opens a mention, and ornamental runs.
 NO_LETTERS = re.compile(r"[0-9@$](?:(?<=\b[0-9])[0-9]*\b|(?<=[@$])[@$]{2,}|(?<=\B@))")
@@ -46,7 +46,8 @@ _FOLDING = _Folding()
 def fold(text: str) -> str:
     """Lower-case words with single spaces, rid of styled letters, invisible signs, look-alikes and digit spellings.
 
-    Accented letters stay as they are, since they tell words apart in many languages.
+    Accented letters stay as they are, since they tell words apart in many languages. So does a 1 within a word, which
+    may stand for an i or an l.
     """
     return " ".join(NO_LETTERS.sub(" ", unicodedata.normalize("NFKC", text)).translate(_FOLDING).split())
 
@@ -63,27 +64,41 @@ class Lexicon:
     exceptions: tuple[str, ...] = HARMLESS_PHRASES
 
 
-def _spelling(folded: str) -> str:
-    """The form that is matched. A 1 may stand for an i or an l, so the two letters are not told apart."""
-    return f" {folded} ".replace("l", "i")
+def _blurred(folded: str) -> str:
+    """The form that the automaton sees, in which i, l and 1 look alike."""
+    return folded.replace("l", "i").replace("1", "i")
+
+
+def _reads_as(written: str, pattern: str) -> bool:
+    """Whether two spellings that blur alike differ only where one of them has a 1."""
+    return written == pattern or all(one == other or "1" in (one, other) for one, other in zip(written, pattern))
 
 
 class Matcher:
     """Finds all entries and exception phrases in one pass over a text, however many there are."""
 
     def __init__(self, entries: Iterable[str], exceptions: Iterable[str]):
-        self._automaton = ahocorasick.Automaton()
+        alike = defaultdict(list)
         for number, entry in [*enumerate(entries), *((None, phrase) for phrase in exceptions)]:
-            pattern = _spelling(fold(entry)).removesuffix(" " if entry.endswith("*") else "")
-            if pattern.strip():
-                self._automaton.add_word(pattern, (number, len(pattern)))
+            if folded := fold(entry):
+                pattern = f" {folded}" if entry.endswith("*") else f" {folded} "
+                alike[_blurred(pattern)].append((number, pattern))
+        self._automaton = ahocorasick.Automaton()
+        for blurred, patterns in alike.items():
+            self._automaton.add_word(blurred, patterns)
         self._automaton.make_automaton()
 
     def hits(self, folded: str) -> Counter[int]:
         """How often each entry, by its number, occurs in a folded text outside the exception phrases."""
         if not len(self._automaton):
             return Counter()
-        found = [(end - length, end, number) for end, (number, length) in self._automaton.iter(_spelling(folded))]
+        text = f" {folded} "
+        found = [
+            (end - len(pattern), end, number)
+            for end, patterns in self._automaton.iter(_blurred(text))
+            for number, pattern in patterns
+            if _reads_as(text[end + 1 - len(pattern) : end + 1], pattern)
+        ]
         excepted = sorted((start, end) for start, end, number in found if number is None)
         starts = [start for start, _ in excepted]
         reach = list(accumulate((end for _, end in excepted), max, initial=-1))

@@ -23,8 +23,8 @@ LENGTH_ALLOWANCE = 100
 # A beginning of so many letters may become an entry if enough different words share it. That covers unseen forms.
 STEM_LETTERS = range(3, 9)
 LEAST_FORMS = 3
-# Longer runs of letters are no words, and never become entries whole.
-LONGEST_WORD = 100
+# A candidate must be in this many more toxic texts than clean ones.
+LEAST_EXCESS = 2
 # The loss that one unit of weight must save, in nats. It keeps words out that merely accompany insults.
 WEIGHT_PENALTY = 0.1
 
@@ -54,25 +54,23 @@ def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
     return score(text)
 
 
-def _candidate_entries(sample: DataFrame, most_entries: int) -> list[str]:
-    """The words and stems whose uses in toxic texts most outnumber those in clean ones."""
+def _candidate_entries(sample: DataFrame) -> list[str]:
+    """All words and stems whose uses in toxic texts outnumber those in clean ones."""
     is_toxic = F.col("label") == 1
     vocabulary = (
         sample.select("label", F.explode(F.array_distinct(F.split("folded", " "))).alias("word"))
-        .where(F.length("word").between(1, LONGEST_WORD))
+        .where(F.col("word") != "")
         .groupBy("word")
         .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
     )
     stems = [F.concat(F.left("word", F.lit(letters)), F.lit("*")) for letters in STEM_LETTERS]
-    best = (
+    supported = (
         vocabulary.withColumn("entry", F.explode(F.array_distinct(F.array("word", *stems))))
         .groupBy("entry")
         .agg((F.sum("toxic") - F.sum("clean")).alias("excess"), F.count_if(F.col("toxic") > 0).alias("forms"))
-        .where((F.col("excess") >= 2) & (~F.col("entry").endswith("*") | (F.col("forms") >= LEAST_FORMS)))
-        .orderBy(F.desc("excess"), "entry")
-        .limit(most_entries)
+        .where((F.col("excess") >= LEAST_EXCESS) & (~F.col("entry").endswith("*") | (F.col("forms") >= LEAST_FORMS)))
     )
-    return [row.entry for row in best.collect()]
+    return sorted(row.entry for row in supported.select("entry").collect())
 
 
 def _hit_table(sample: DataFrame, entries: list[str], exceptions: tuple[str, ...]) -> pa.Table:
@@ -109,10 +107,9 @@ def fit_lexicon(
     documents: DataFrame,
     labels: DataFrame,
     most_documents: int = 20_000,
-    most_entries: int = 2000,
     exceptions: tuple[str, ...] = HARMLESS_PHRASES,
 ) -> Lexicon:
-    """Learn at most `most_entries` weighted entries for `labels.toxic`, from at most `most_documents` texts.
+    """Learn weighted entries for `labels.toxic`, from at most `most_documents` texts.
 
     Texts that fold to the same words count once. Without any labelled document, the lexicon is empty and calls no
     text toxic.
@@ -126,7 +123,7 @@ def fit_lexicon(
         labelled = labelled_sample(documents, labels, "toxic", most_documents).withColumn("folded", folded("text"))
         once = [F.min(F.col("doc_id").cast("bigint")).alias("doc_id"), F.max(F.col("label").cast("int")).alias("label")]
         sample = materialize(spread(labelled.groupBy("folded").agg(*once), "doc_id"))
-        entries = _candidate_entries(sample, most_entries)
+        entries = _candidate_entries(sample)
         hits = _hit_table(sample, entries, exceptions)
     if not len(hits):
         return Lexicon({}, exceptions=exceptions)

@@ -1,5 +1,7 @@
 """The insults and their disguises are made up for the test."""
 
+import random
+import re
 import zlib
 from collections import Counter
 
@@ -47,6 +49,45 @@ def test_the_automaton_finds_what_a_plain_search_finds(words):
     assert Matcher(entries, exceptions).hits(" ".join(words)) == expected
 
 
+def test_only_a_digit_stands_for_either_of_two_letters():
+    matcher = Matcher(["balls", "fail", "fall"], [])
+    assert matcher.hits(fold("he bails out, and will fail")) == {1: 1}
+    assert matcher.hits(fold("ba11s fa1l")) == {0: 1, 1: 1, 2: 1}
+
+
+def test_whole_scores_equal_a_plain_search(spark):
+    lexicon = Lexicon({"fail": 1.5, "fall": 0.5, "ill*": 2.0, "lil fool": 3.0, "fool": 1.0}, -2, ("fall in", "no fool"))
+    chance, spellings = random.Random(1), "fail FALL fa1l f4il ill illy lll 1ll lil iil f00l fооl in no".split()
+    texts = [", ".join(chance.choices(spellings, k=chance.randrange(12))) for _ in range(300)]
+
+    def plain_score(text: str) -> float:
+        plain = text.lower().replace(",", "").translate(str.maketrans("40о", "aoo"))
+
+        def spans(entry: str) -> list[tuple[int, int]]:
+            pattern = re.sub("[il]", r"[\g<0>1]", entry).replace("*", r"\w*")
+            return [match.span(1) for match in re.finditer(rf"\b(?=({pattern})\b)", plain)]
+
+        excepted = [span for phrase in lexicon.exceptions for span in spans(phrase)]
+        found = [(weight, *span) for entry, weight in lexicon.weights.items() for span in spans(entry)]
+        total = sum(weight for weight, start, end in found if not any(a <= start and end <= b for a, b in excepted))
+        return sigmoid(lexicon.bias + total * 100 / (100 + len(plain.split())))
+
+    scored = table(spark, "documents", enumerate(texts)).select("text", toxicity.toxicity_score(F.col("text"), lexicon))
+
+    assert dict(scored.collect()) == pytest.approx({text: plain_score(text) for text in texts})
+
+
+def test_a_lexicon_has_as_many_entries_as_the_labels_support(spark):
+    insults = ["".join(random.Random(number).choices("bcdfghjkmnpqrstvwxzéñüø", k=9)) for number in range(2100)]
+    insults.append("z" * 150)
+    texts = [f"{word} {filler}" for word in insults for filler in ("you", "so")] + [f"you so {n}x" for n in range(9000)]
+    labels = table(spark, "labels", [(number, None, int(number < 2 * len(insults))) for number in range(len(texts))])
+
+    matcher = Matcher(toxicity.fit_lexicon(table(spark, "documents", enumerate(texts)), labels).weights, [])
+
+    assert all(map(matcher.hits, insults))
+
+
 def test_scores_follow_weight_and_length_to_the_last_word(spark):
     lexicon = Lexicon({"trash": 8.0, "moron*": 3.0}, bias=-4)
     logits = {
