@@ -6,7 +6,7 @@ group of rows can be too large.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from hearthgrid.llm.pii_examples import made_up_examples
 from hearthgrid.llm.tables import read_for_all_cores
 
 BASE_KINDS = KINDS[:4]
-# One text in so many is kept from the trees, to calibrate their probabilities and thresholds.
+# One context in so many is kept from a first set of trees, to calibrate probabilities and thresholds.
 CALIBRATION_FOLDS = 3
 
 
@@ -44,7 +44,8 @@ def fit_span_model(examples: DataFrame, precision: float = 0.95, most_candidates
     """Learn from texts whose personal `spans` are known, as an array of their start and end.
 
     A candidate is personal if it lies mostly within a known span. At most `most_candidates` are used, picked by a
-    hash. Without any, the model adds nothing to the base spans.
+    hash. Calibration is on wordings that the trees have never seen; they are then grown again on all.
+    Without any candidate, the model adds nothing to the base spans.
     """
     span = F.col("span")
 
@@ -55,7 +56,7 @@ def fit_span_model(examples: DataFrame, precision: float = 0.95, most_candidates
     candidates = examples.select("text", "spans", F.explode(candidate_spans(F.col("text"))).alias("span"))
     described = candidates.where(~span["is_base"]).select(
         F.xxhash64("text", "span").alias("draw"),
-        (F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0).alias("held_out"),
+        (F.pmod(F.xxhash64(span["before"], span["after"]), CALIBRATION_FOLDS) == 0).alias("held_out"),
         span["kind"],
         span_features(span),
         F.coalesce(F.exists("spans", covers), F.lit(False)),
@@ -68,7 +69,7 @@ def fit_span_model(examples: DataFrame, precision: float = 0.95, most_candidates
     trees = fit_boosted_trees(rows[~held_out], labels[~held_out]).calibrated(rows[held_out], labels[held_out])
     probabilities, of_kind = trees.probabilities(rows), {kind: held_out & (kinds == kind) for kind in KINDS}
     thresholds = {kind: _threshold(probabilities[own], labels[own], precision) for kind, own in of_kind.items()}
-    return SpanModel(trees, thresholds)
+    return SpanModel(replace(trees, trees=fit_boosted_trees(rows, labels).trees), thresholds)
 
 
 def _reach_before(spans: Column) -> Column:

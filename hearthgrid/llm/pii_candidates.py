@@ -23,7 +23,8 @@ PERSONAL_CUES = (
     "account|address|call|card|cell|contact|fax|host|iban|ip|mail|mobile|phone|reach|ssn|social|tel|text|visa|whatsapp"
     "|write|correo|tarjeta|teléfono|carte|courriel|téléphone|handy|karte|konto|telefon"
 )
-SECRET_CUES = "auth|bearer|credential|key|passwd|password|pwd|secret|token|contraseña|passe|passwort"
+PASSWORD_CUES = "passwd|password|pwd|contraseña|passe|passwort"
+SECRET_CUES = f"auth|bearer|credential|key|secret|token|{PASSWORD_CUES}"
 IMPERSONAL_CUES = (
     "build|checksum|commit|digest|hash|invoice|isbn|item|md5|order|part|price|ref|serial|sha1|sha256|sku|ticket"
     "|timestamp|total|tracking|version"
@@ -141,9 +142,9 @@ def candidate_spans(text: Column) -> Column:
 def span_features(span: Column) -> Column:
     """An array of numbers that describe a candidate's format and its context."""
     value, before = span["value"], span["before"]
-    counted = ("[0-9]", "[a-z]", "[A-Z]", "[g-zG-Z]", " ", r"\.", "-", ":", r"[^\w .:-]")
+    counted = ("[0-9]", "[a-z]", "[A-Z]", "[g-zG-Z]", " ", r"\.", "-", ":", "_", r"[^\w .:-]", "[a-z]{3,}")
     shapes = (r"^\+", r"^\(", "^0", "^[3-6]", "::", f"^({KEY_PREFIXES})", r"(?i)\bdot\b|[\[(]at", r"\b(com|net|org)$")
-    cues = (PERSONAL_CUES, SECRET_CUES, IMPERSONAL_CUES)
+    cues = (PERSONAL_CUES, PASSWORD_CUES, SECRET_CUES, IMPERSONAL_CUES)
     features = (
         *(span["kind"] == kind for kind in KINDS),
         F.length(value),

@@ -35,6 +35,8 @@ CARDS = ("4##############~", "5### #### #### ###~", "4###-####-####-###~", "4###
 LONG_NUMBERS = ("#" * 16, "4" + "#" * 15, "#### #### #### ####", "####-####-####-####", "#" * 20)
 DIGESTS = ("%" * 18, "%" * 32, "%" * 40, "%" * 64)
 WORDS = ("??????", "^????????", "?????_????", "????????????")
+REMARK = ("The key: {} comes first", "her secret: {} and luck", "one token: {} of thanks", "key point: {} is all")
+NAMES = ("^?_^???_^???????_^???#", "???_????_??????_????#", "???^????^?????^???#", "^^^_^^^^^^_^^^^^_#")
 
 # Whether the values are personal data, their masks, and the sentences that they stand in.
 TEMPLATES = (
@@ -57,6 +59,9 @@ TEMPLATES = (
     (True, WORDS, ("password={}", 'passwd: "{}"')),
     (False, DIGESTS, PLAIN + CODE),
     (False, ("^" * 16, "^" * 18, "^" * 20, "^" * 24, "????-????-?????-####", "????_??????_???_v#"), PLAIN),
+    (False, WORDS, REMARK),
+    (False, NAMES, PLAIN + SETTING),
+    (False, ("a::b", "%::%", "add::face", "%%::%%%", "C::e"), (*PLAIN, "call {} here")),
     (False, (*WORDS, "######", "#.##.#-???"), SETTING),
 )
 

@@ -80,6 +80,9 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
         "commit 0a1b2c3d4e5f6a7b8c fixed it",
         "we met at 12:30:45 in 1999, version 1.2.3",
         "the figure 4111111111111112 appears",
+        "The key: understanding comes first",
+        "a::b",
+        "we use My_Long_Function_Name2 and a::b there",
         prose(1, 500),
         "",
         None,
