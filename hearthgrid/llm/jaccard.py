@@ -6,14 +6,17 @@
    partner, so a passage that a third of the corpus shares brings no sets together.
 3. Sets connected by keys form a cluster, which is cut into packs of bounded size. Within a pack, sets that share a
    key are compared by Hamming distance, and then exactly.
-4. Every pack also holds its cluster's most central set, so a huge group of near copies is linked in linear time.
-   Only sets that are left unconnected to it, and have few shingles of their own, still meet the other packs, two
-   packs to a task.
+4. Every pack also holds its cluster's most central set, and the groups that form in different packs meet through one
+   member each. So huge families of near copies are linked in linear time.
+5. A set can link with another family only through shingles that some member of it has. Only sets with enough of
+   those still meet that family's packs, two packs to a task.
 
 Tasks return one link per set, never all pairs. No candidate is capped or sampled.
 """
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from hearthgrid.llm.parity_sketch import Pack, Similarity
 from hearthgrid.llm.tables import read_for_all_cores
-from hearthgrid.operators.components import connected_components
+from hearthgrid.operators.components import connected_components, with_components
 from hearthgrid.operators.joins import Lookup, with_group_totals
 from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import first_rows
@@ -43,8 +46,10 @@ SKETCH_COLUMNS = {
     "set_digest": pa.binary(),
     "bands": pa.list_(pa.struct({"band": pa.int32(), "differences": pa.int32(), "keys": pa.list_(pa.int64())})),
 }
-# Two marks in the low bits of a pack's number. Packs that share one need not meet.
-IS_CORE, IS_LOOSE = 1, 2
+# A group is a family if it fills this share of a pack. All other sets of a cluster are its rest.
+FAMILY_SHARE, REST = 0.25, -1
+# Marks in the low bits of a pack's number. Packs that share one need not meet.
+ON_ONE_SIDE, ON_OTHER_SIDE, IS_LOOSE, MARK_BITS = 1, 2, 4, 3
 
 
 def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -135,11 +140,43 @@ def _within_packs(members: DataFrame, rule: Similarity) -> DataFrame:
     return _compare(members.withColumn("group", F.col("doc_id")).withColumn("tile", tile), rule)
 
 
-def _with_looseness(members: DataFrame, rule: Similarity) -> DataFrame:
-    """The nodes that share enough shingles with their cluster to link at all, marked if `is_loose`.
+def _between_groups(members: DataFrame, linked: DataFrame, rule: Similarity) -> DataFrame:
+    """Add to `linked` what one member of each group links to, in packs of their own, for as long as that pays.
 
-    Of two linked sets, the smaller has at most half of their differences. A loose set has more shingles of its own
-    than that allows, so no two loose sets link, even if they have a long passage in common.
+    A set that is still alone takes part only in a cluster where most are not.
+    """
+    found, before = [linked], math.inf
+    while True:
+        sizes = found[-1].groupBy("centre", F.col("merged").alias("doc_id")).count()
+        groups = with_group_totals(sizes, ["centre"], F.avg("count").alias("mean")).where("count > 1 OR mean >= 2")
+        leaders = members.drop("packs").join(groups, ["centre", "doc_id"], "left_semi")
+        sized = stage(with_group_totals(leaders, ["centre"], _packs_needed()), most_packs=F.max("packs"))
+        if 2 * sized.count > before:
+            break
+        found.append(materialize(_within_packs(sized.rows, rule)))
+        if (sized.metrics["most_packs"] or 0) <= 1:
+            break
+        before = sized.count
+    return reduce(DataFrame.unionByName, found)
+
+
+def _links(linked: DataFrame) -> DataFrame:
+    return linked.selectExpr("merged AS a", "group AS b").where("a <> b")
+
+
+def _with_families(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Add each node's connected `group`, and its `family`: the group's least node if it is large, or else REST."""
+    labelled = with_components(members.select("centre", "node", "doc_id"), "doc_id", _links(linked))
+    family = F.when(F.count("*") >= FAMILY_SHARE * PACK_SETS, F.min("node")).otherwise(REST).alias("family")
+    families = with_group_totals(labelled, ["centre", "component"], family)
+    return Lookup.of(families.selectExpr("node", "component AS group", "family")).join_even(members, ["node"])
+
+
+def _prospects(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Each `node` with every `target` family in which it may have a partner, and whether it `is_loose` there.
+
+    A node's slack is its share of the differences that a link allows, less its shingles that no set of the target
+    has. Two nodes link only if their slacks add up to 0 or more. So two loose ones, which have less, never do.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -147,29 +184,39 @@ def _with_looseness(members: DataFrame, rule: Similarity) -> DataFrame:
         own = (rule.shingles(text.as_py()).view("int64") ^ centre.as_py() for text, centre in zip(texts, centres))
         return pa.array(own, pa.list_(pa.int64()))
 
-    counts = _private_counts(members, ["node"], shingles("text", "centre"))
-    private, size = F.zeroifnull("private"), F.col("n_shingles")
-    hopeful = members.drop("private").join(counts, "node", "left").where(rule.allows(private, 2 * size - private))
-    return hopeful.withColumn("is_loose", ~rule.allows(private, size))
-
-
-def _across_packs(members: DataFrame, linked: DataFrame, rule: Similarity) -> DataFrame:
-    """Let nodes that share a key meet, unless both are loose or `linked` has connected both to their centre."""
-    central = linked.where(F.col("node") == F.col("centre")).select("centre", F.col("merged").alias("group")).distinct()
-    groups = linked.groupBy("node").agg(F.min("merged").alias("group"))
-    grouped = _with_looseness(members.drop("packs"), rule).join(groups, "node")
-    marked = Lookup.of(central.withColumn("core", F.lit(IS_CORE))).join(grouped, ["centre", "group"], "left")
-    marks = F.zeroifnull("core") + F.col("is_loose").cast("int") * IS_LOOSE
-    sized = with_group_totals(marked.withColumn("marks", marks), ["centre", "marks"], _packs_needed())
-    packed = sized.withColumn("pack", F.shiftleft(F.pmod(F.xxhash64("doc_id"), F.col("packs")), 2) + F.col("marks"))
-
-    keyed = packed.select("node", "pack", F.explode("keys").alias("key"))
-    holding = Lookup.of(keyed.groupBy("key").agg(F.collect_set("pack").alias("others")))
-    wanted = F.filter("others", lambda other: other.bitwiseAND(F.col("pack")).bitwiseAND(IS_CORE | IS_LOOSE) == 0)
+    node, family, target = ["centre", "node", "family", "n_shingles"], F.col("family"), F.col("target")
+    held = members.select(*node, F.explode(shingles("text", "centre")).alias("shingle"))
+    by_family = held.groupBy("shingle", "family").count().groupBy("shingle")
+    joins_rest = F.bool_or((family == REST) & (F.col("count") > 1)).alias("joins_rest")
+    holders = by_family.agg(F.collect_list(family).alias("families"), joins_rest)
+    shared = Lookup.of(holders.where("size(families) > 1 OR joins_rest"))
+    reaching = shared.join(held, ["shingle"]).withColumn("target", F.explode("families"))
+    overlaps = reaching.where((target != family) | ((target == REST) & F.col("joins_rest"))).groupBy(*node, target)
+    size = F.col("n_shingles")
+    slacks = materialize(overlaps.agg(rule.slack(size - F.count("*"), size).alias("slack")))
+
+    sides = ["centre", "family", "target"]
+    opposite = Lookup.of(slacks.groupBy("centre", target, family).agg(F.max("slack")).toDF(*sides, "best_slack"))
+    hopeful = opposite.join(slacks, sides).where("slack + best_slack >= 0")
+    return hopeful.selectExpr("node", "target", "slack < 0 AS is_loose")
+
+
+def _across_packs(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Let the nodes that share a key meet, if each has prospects in the other's family and not both are loose."""
+    family, target = F.col("family"), F.col("target")
+    side = F.when(family < target, ON_ONE_SIDE).when(family > target, ON_OTHER_SIDE).otherwise(0)
+    roles = {"marks": side + F.col("is_loose").cast("int") * IS_LOOSE, "meeting": F.sort_array(F.array(family, target))}
+    marked = members.drop("packs").join(_prospects(members, rule), "node").withColumns(roles)
+    sized = with_group_totals(marked, ["centre", "meeting", "marks"], _packs_needed())
+    packed = sized.withColumn("pack", F.shiftleft(F.pmod(F.xxhash64("doc_id"), "packs"), MARK_BITS) + F.col("marks"))
+
+    keyed = packed.select("node", "meeting", "pack", F.explode("keys").alias("key"))
+    holding = Lookup.of(keyed.groupBy("meeting", "key").agg(F.collect_set("pack").alias("others")))
+    wanted = F.filter("others", lambda other: other.bitwiseAND(F.col("pack")) % (1 << MARK_BITS) == 0)
     met = F.array_distinct(F.flatten(F.collect_list(wanted))).alias("others")
-    routed = packed.join(holding.join(keyed, ["key"]).groupBy("node").agg(met), "node")
-    tile = F.sort_array(F.array("pack", "other"))
-    return _compare(routed.withColumn("other", F.explode("others")).withColumn("tile", tile), rule)
+    routes = holding.join(keyed, ["meeting", "key"]).groupBy("node", "meeting").agg(met)
+    routed = packed.join(routes, ["node", "meeting"]).withColumn("other", F.explode("others"))
+    return _compare(routed.withColumn("tile", F.concat("meeting", F.sort_array(F.array("pack", "other")))), rule)
 
 
 def _least_linked(sketches: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -178,9 +225,11 @@ def _least_linked(sketches: DataFrame, texts: DataFrame, rule: Similarity) -> Da
     members = _clustered(_with_rarest_keys(_with_shared_keys(banded)), texts)
     linked = materialize(_within_packs(members.rows, rule))
     if (members.metrics["most_packs"] or 0) > 1:
-        linked = linked.unionByName(_across_packs(members.rows.where(F.col("packs") > 1), linked, rule))
-    links = linked.select(F.col("merged").alias("a"), F.col("group").alias("b")).where(F.col("a") != F.col("b"))
-    labelled = with_group_totals(connected_components(links), ["component"], F.min("node").alias("component_id"))
+        split = members.rows.where(F.col("packs") > 1)
+        linked = _between_groups(split, linked, rule)
+        linked = linked.unionByName(_across_packs(_with_families(split, linked), rule))
+    components = connected_components(_links(linked))
+    labelled = with_group_totals(components, ["component"], F.min("node").alias("component_id"))
     return labelled.select(F.col("node").alias("set_id"), "component_id")
 
 

@@ -50,9 +50,13 @@ class Similarity:
         largest_partner = size * 100 // self.percent if size < 1 << band else 1 << band
         return (size + largest_partner) * (100 - self.percent) // (100 + self.percent)
 
+    def slack(self, differences: Any, summed_sizes: Any) -> Any:
+        """How far some differences stay below what the sizes allow. Slacks add up, as their arguments do."""
+        return summed_sizes * (100 - self.percent) - differences * (100 + self.percent)
+
     def allows(self, differences: Any, summed_sizes: Any) -> Any:
         """Whether two sets link, given their symmetric difference, as numbers, arrays or columns."""
-        return differences * (100 + self.percent) <= summed_sizes * (100 - self.percent)
+        return self.slack(differences, summed_sizes) >= 0
 
     def bands(self, size: int) -> range:
         """The size bands in which a set is sketched. Two sets meet in the band of the smaller: its size's bit count."""

@@ -78,8 +78,27 @@ def test_neither_near_copies_nor_a_common_passage_make_packs_meet(spark, monkeyp
     sizes = near_duplicate_groups(documents).groupBy("component_id").count()
 
     assert dict(sizes.collect()) == {0: 4000} | dict.fromkeys(range(2, 6000, 3), 1)
-    within_packs, across_packs = compared
-    assert within_packs < 6000 and across_packs == 0
+    *within_packs, across_packs = compared
+    assert sum(within_packs) < 6000 and across_packs == 0
+
+
+@pytest.mark.parametrize("templates", [2, 10])
+def test_families_just_too_unlike_to_link_are_compared_in_linear_time(spark, monkeypatch, templates):
+    monkeypatch.setattr(jaccard, "PACK_SETS", 100)
+    compare, compared = jaccard._compare, []
+    monkeypatch.setattr(jaccard, "_compare", lambda tiles, rule: compared.append(tiles.count()) or compare(tiles, rule))
+    # Each template is the one before, moved on by 18 of 183 words, which leaves a similarity of 0.82.
+    scroll, chance, copies = [f"w{number}" for number in range(400)], random.Random(1), 6000
+    texts = [scroll[18 * (no % templates) :][:183] for no in range(copies)]
+    for no, text in enumerate(texts):
+        text[chance.randrange(183)] = f"own{no}"
+    # This one links with none, but has shingles that only the first family has.
+    texts.append(scroll[:150] + words("stray", 33))
+
+    groups = near_duplicate_groups(table(spark, "documents", enumerate(map(" ".join, texts))), Similarity(4, 85))
+
+    assert [row.component_id for row in sorted(groups.collect())] == [*(no % templates for no in range(copies)), copies]
+    assert sum(compared) < 1.3 * copies
 
 
 def test_one_whole_row_of_each_group_stays(spark):
