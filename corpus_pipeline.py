@@ -6,7 +6,7 @@ the stage at hand. Every stage reads texts whole, however long, passes other col
 and gives an empty table for an empty one. Only the second stage merges repeated rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,11 @@ from hearthgrid.llm import decontamination, jaccard, mixing, pii, quality
 from hearthgrid.llm.tables import read_for_all_cores, read_table
 from hearthgrid.scratch import only_result
 
+Weights = Mapping[str | None, float]
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. A null text is judged as the empty one."""
+    """Drop the rows that the quality classifier rejects, which include all null, empty and blank texts."""
     return quality.keep_good_documents(docs, quality.corpus_quality_model(spark, sf_dir))
 
 
@@ -41,13 +43,15 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
-def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mixture in training order, in which no source counts for more than twice the mean source.
+def mix_to_target_weights(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights | None = None, length: int | None = None
+) -> DataFrame:
+    """A mixture of `length` documents in training order, with the sources in the shares of their `weights`.
 
-    Only an oversized source loses rows. Rows without a source count as one source. The columns of the schedule are
-    added, and replace any of the same name.
+    By default the weights are as even as they can be while nine tenths of the rows stay. Rows without a source count
+    as one source. The columns of the schedule are added, and replace any of the same name.
     """
-    scheduled = mixing.mix_sources(docs, mixing.capped_mixture(docs))
+    scheduled = mixing.mix_sources(docs, mixing.target_mixture(docs, weights, length))
     return scheduled.where("in_mix").drop("in_mix").orderBy("position")
 
 
@@ -60,9 +64,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` of a corpus folder."""
-    docs = read_for_all_cores(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = only_result(spark, partial(apply_stage, spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, weights: Weights | None = None, length: int | None = None) -> DataFrame:
+    """Apply all stages to the table `documents` of a corpus folder. `weights` and `length` are for the mixture."""
+    docs, options = read_for_all_cores(spark, sf_dir, "documents"), {"mixing": {"weights": weights, "length": length}}
+    for name, apply_stage in STAGES:
+        docs = only_result(spark, partial(apply_stage, spark, docs, sf_dir, **options.get(name, {})))
     return docs

@@ -34,6 +34,8 @@ STRETCH_SLOTS = 512
 # A source is numbered in buckets of about this many documents, and in at least this many buckets.
 BUCKET_DOCUMENTS = 20_000
 LEAST_BUCKETS = 1024
+# Without stated targets, the largest sources may give up this share of all documents, for a more even mixture.
+SPARED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -193,11 +195,12 @@ def _numbered(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     Rows are sorted only within buckets of a hash, whose sizes tell where each starts, so no stream fills a task.
     """
     buckets = max(LEAST_BUCKETS, rows.count() // BUCKET_DOCUMENTS)
-    draw = F.xxhash64("row.doc_id", F.lit(seed))
+    content = F.xxhash64(F.col("row").cast("string"))
+    draw = F.xxhash64("row.doc_id", F.when(F.isnull("row.doc_id"), content), F.lit(seed))
     dealt = rows.withColumn("bucket", F.pmod(draw, buckets))
     earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("count")
     starts = Lookup.of(dealt.groupBy("stream", "bucket").count().withColumn("earlier", earlier))
-    within = F.row_number().over(Window.partitionBy("stream", "bucket").orderBy(draw, "row.doc_id"))
+    within = F.row_number().over(Window.partitionBy("stream", "bucket").orderBy(draw, "row.doc_id", content))
     joined = starts.join_even(dealt, ["stream", "bucket"])
     numbered = joined.select(*rows.columns, (F.col("earlier") + within - 1).alias("number"))
     return numbered, starts.rows.groupBy("stream").agg(F.sum("count").alias("size"))
@@ -208,9 +211,9 @@ def mix_sources(documents: DataFrame, mixture: Mixture | MixtureTable) -> DataFr
 
     Ordered by position, the rows that are in the mix follow the target weights. The others continue the schedule,
     in which sources that have run out leave their slots empty; a source's last block may be short. Rows of a source
-    without weight have no slot and are not in the mix. Texts are never read, repeated rows get a place each, and
-    columns with the names above are replaced. Equal deadlines go to the source that is named first, a null id is
-    shuffled like any other, and an empty table stays empty.
+    without weight have no slot and are not in the mix. Texts of any length pass through, repeated rows get a place
+    each, and columns with the names above are replaced. Equal deadlines go to the source that is named first. Rows
+    whose ids are equal or null are shuffled by their content, and an empty table stays empty.
     """
     if isinstance(mixture, Mixture):
         mixture = mixture.as_table(documents.sparkSession)
@@ -257,16 +260,31 @@ def mix_sources(documents: DataFrame, mixture: Mixture | MixtureTable) -> DataFr
     return scheduled.select(*kept, *(value.alias(name) for name, value in added.items()))
 
 
-def capped_mixture(documents: DataFrame, most_times_mean: float = 2.0, block_size: int = 4) -> MixtureTable:
-    """Targets under which sources count by their size, but none for more than some multiple of the mean size.
+def _level(sources_by_size: list[tuple[int, int]], length: int) -> float:
+    """The most that any source must give for a mixture of some length, if the smaller ones give all that they have."""
+    sources = sum(count for _, count in sources_by_size)
+    for size, count in sorted(sources_by_size):
+        if size * sources >= length:
+            return length / sources
+        length, sources = length - size * count, sources - count
+    return math.inf
 
-    The mixture lasts until every source has given that much, so only oversized sources lose documents. Every source
-    has its own quota, however many there are, and the documents that have none count as one source.
+
+def even_mixture(documents: DataFrame, length: int | None = None, block_size: int = 4) -> MixtureTable:
+    """The most even weights that fill `length` documents without repeating one (Chung and others, 2023).
+
+    By default the length is nine tenths of the corpus, or more where a source of at most the mean size would lose
+    documents. Every source has a weight of its own, however many there are; documents without one are one source.
     """
-    if block_size < 1 or not most_times_mean >= 0:
-        raise ValueError("a block needs a document, and the multiple of the mean must not be negative")
+    if block_size < 1 or (length or 0) < 0:
+        raise ValueError("a block needs a document, and the length must not be negative")
     sizes = stage(documents.groupBy(F.col("source").cast("string").alias("source")).count(), total=F.sum("count"))
-    most = most_times_mean * (sizes.metrics["total"] or 0) / max(sizes.count, 1)
+    # Sources of n documents in all have fewer than sqrt(2 n) different sizes.
+    by_size, total = sizes.rows.groupBy(F.col("count").alias("size")).count().collect(), sizes.metrics["total"] or 0
+    if length is None:
+        most = max(_level(by_size, math.ceil(total * (1 - SPARED_SHARE))), total / max(sizes.count, 1))
+    else:
+        most = _level(by_size, length)
     quotas = sizes.rows.withColumn("share", F.ceil(F.least("count", F.lit(most)) / block_size))
     (slots,) = quotas.agg(F.sum("share")).first()
 
@@ -277,7 +295,18 @@ def capped_mixture(documents: DataFrame, most_times_mean: float = 2.0, block_siz
     return MixtureTable(streams, block_size, slots or 0)
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a mixture in which no source counts for more than twice the mean source."""
+def target_mixture(
+    documents: DataFrame, weights: Mapping[str | None, float] | None = None, length: int | None = None
+) -> Mixture | MixtureTable:
+    """A mixture of `length` documents, rounded up to whole blocks, by stated weights or else by the most even ones."""
+    if weights is None:
+        return even_mixture(documents, length)
+    return Mixture(weights, slots=None if length is None else math.ceil(length / Mixture.block_size))
+
+
+def source_mixture(
+    spark: SparkSession, data_dir: str, weights: Mapping[str | None, float] | None = None, length: int | None = None
+) -> DataFrame:
+    """Every document's place in a mixture of the sources by target weights, as `target_mixture` sets them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(documents, capped_mixture(documents))
+    return mix_sources(documents, target_mixture(documents, weights, length))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hearthgrid.llm import mixing
-from hearthgrid.llm.mixing import Mixture, capped_mixture, mix_sources, source_mixture
+from hearthgrid.llm.mixing import Mixture, even_mixture, mix_sources, source_mixture
 from tests.llm.corpus import table, with_decoys, write_corpus
 
 
@@ -103,7 +103,7 @@ def test_only_an_oversized_source_loses_documents(spark, tmp_path):
 
     mixed = sorted(source_mixture(spark, write_corpus(tmp_path / "one", documents=rows)).collect())
 
-    assert Counter(row.source for row in mixed if row.in_mix) == Counter(sizes | {"hot": 668})
+    assert Counter(row.source for row in mixed if row.in_mix) == Counter(sizes | {"hot": 1300})
     assert mixed == sorted(source_mixture(spark, write_corpus(tmp_path / "other", documents=rows[::-1])).collect())
     assert source_mixture(spark, write_corpus(tmp_path / "empty")).isEmpty()
 
@@ -119,18 +119,34 @@ def test_thousands_of_equal_sources_lose_no_row(spark, tmp_path):
     assert mix_sources(documents, Mixture(sizes)).where("in_mix").count() == 16_000
 
 
-def test_the_cap_comes_from_the_mean_of_all_sources(spark, either_join):
-    # 1,502 sources hold 7,510 documents, so twice the mean is 10 documents, or three blocks.
-    sizes = {f"s{number}": 1 + number % 5 for number in range(1500)} | {"hot": 3000, None: 10}
+def test_a_long_tail_cannot_empty_the_main_sources(spark, either_join):
+    # Nine tenths of 7,510 documents are 6,759. The tail has 4,510, which leaves 1,124.5 or 282 blocks for each.
+    sizes = {f"s{number}": 1 + number % 5 for number in range(1500)} | {"hot": 1800, "warm": 1200, None: 10}
     documents = documents_of(spark, sizes)
 
-    mixed = mix_sources(documents, capped_mixture(documents)).collect()
+    mixed = mix_sources(documents, even_mixture(documents)).collect()
 
-    assert Counter(row.source for row in mixed if row.in_mix) == sizes | {"hot": 12}
+    assert Counter(row.source for row in mixed if row.in_mix) == sizes | {"hot": 1128, "warm": 1128}
     assert len({row.position for row in mixed}) == len(mixed) == 7510
     assert all(row.release <= row.slot < row.deadline for row in mixed)
 
 
+@pytest.mark.parametrize(
+    ("weights", "expected"),
+    [({"a": 0.5, "b": 0.3, None: 0.2}, {"a": 200, "b": 120, "s": 80}), (None, {"a": 100, "b": 100, "s": 200})],
+)
+def test_stated_weights_and_lengths_are_followed(spark, weights, expected):
+    documents = documents_of(spark, {"a": 300, "b": 900} | {f"s{number}": 1 for number in range(200)})
+    mixed = corpus_pipeline.mix_to_target_weights(spark, documents, "", weights, length=400)
+    assert Counter(row.source[0] for row in mixed.collect()) == expected
+
+
+def test_rows_with_equal_or_null_ids_are_placed_by_their_content(spark):
+    rows = [(doc_id, f"text {number}", None, "a") for number in range(30) for doc_id in (None, 7)]
+    one, other = (mix_sources(table(spark, "documents", dealt), Mixture({"a": 1})) for dealt in (rows, rows[::-1]))
+    assert one.orderBy("position").collect() == other.orderBy("position").collect()
+
+
 def test_weights_are_checked_and_never_rounded(spark):
     assert Mixture({"a": 0.75, "b": 0.25}).shares() == [3, 1]
     assert Mixture({"a": math.pi, "b": 1, "c": 1e-9}).shares() == [3_141_592_653_589_793, 10**15, 10**6]
