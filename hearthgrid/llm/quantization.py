@@ -142,8 +142,8 @@ class ProductQuantizer:
                 sums = np.zeros(totals.shape, _exact_type(matrix, self.codebooks))
                 np.add.at(sums, slots, matrix.reshape(-1, width).astype(sums.dtype))
                 totals, counts = totals + sums.astype(object), counts + np.bincount(slots, minlength=len(counts))
-            exact_totals = pa.array(totals.ravel().tolist(), pa.decimal128(38))
-            yield pa.record_batch({"cell": np.arange(totals.size), "total": exact_totals, "count": counts.repeat(width)})
+            exact = pa.array(totals.ravel().tolist(), pa.decimal128(38))
+            yield pa.record_batch({"cell": np.arange(totals.size), "total": exact, "count": counts.repeat(width)})
 
         of_tasks = vectors.mapInArrow(sum_up, "cell bigint, total decimal(38), count bigint").where("count > 0")
         moved = self.codebooks.flatten()

@@ -1,5 +1,7 @@
 """The pages and the damaged records are made up for the test."""
 
+import base64
+import hashlib
 import io
 import random
 import struct
@@ -158,9 +160,20 @@ def test_written_files_follow_the_published_layout(spark, sample_dir, tmp_path):
     assert magic == warc_format.DICTIONARY_MAGIC and plain.count(b"WARC/1.1\r\n") == len(read_rows(sample_dir, "pages"))
 
 
-def test_the_round_trip_matches_the_sql(spark, small_dir, tmp_path):
+def plain_report(pages: list[tuple]) -> list[tuple]:
+    report, first_with = [], {}
+    for page_id, _, html in sorted(pages):
+        payload = (html or "").encode()
+        record = ("revisit", first_with[payload]) if payload in first_with else ("response", None)
+        first_with.setdefault(payload, page_id)
+        report.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *record))
+    return report
+
+
+def test_the_round_trip_matches_plain_digests_and_the_sql(spark, small_dir, tmp_path):
     pages = read_rows(small_dir, "pages")
     pages += [(-1, None, pages[3][2]), (900, "u", pages[3][2]), (901, "u", None), (902, "u", "")]
-    for data_dir in (write_corpus(tmp_path / "some", pages=pages), write_corpus(tmp_path / "none")):
-        expected = sql_rows(data_dir, warc.ARCHIVED_PAGES_SQL)
-        assert sorted(warc.page_archive_round_trip(spark, data_dir).collect()) == sorted(expected)
+    for name, rows in {"some": pages, "none": []}.items():
+        data_dir = write_corpus(tmp_path / name, pages=rows)
+        found = sorted(warc.page_archive_round_trip(spark, data_dir).collect())
+        assert found == plain_report(rows) == sorted(sql_rows(data_dir, warc.ARCHIVED_PAGES_SQL))
