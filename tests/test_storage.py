@@ -34,7 +34,7 @@ def test_a_failed_transaction_publishes_nothing(spark, warehouse):
     for reader in (warehouse, Warehouse(spark, warehouse.root)):
         assert reader.read("one").count() == 1
         assert "other" not in reader and not reader.notes
-    assert len(warehouse.superseded()) == 1
+    assert [Path(folder).parent.name for folder in warehouse.superseded()] == ["one", "other"]
 
 
 def test_days_are_replaced_on_their_own(spark, warehouse):
