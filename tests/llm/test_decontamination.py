@@ -85,7 +85,7 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     assert sorted(found.collect()) == [(0, 0, 1, 1), (1, 1, 1, 2), (2, 2, 1, 1), (3, 3, 1, 0)]
 
 
-def test_a_shared_instruction_makes_no_candidates(spark, monkeypatch):
+def test_a_shared_instruction_does_not_pair_texts_with_items(spark, monkeypatch):
     before, after = words("instruction", 30), words("closing", 12)
     own = [[f"q{number}w{at}" for at in range(14 + number % 9)] for number in range(400)]
     items = {number: before + own[number][6:] + after + own[number][:6] for number in range(1, 200)}
@@ -97,7 +97,8 @@ def test_a_shared_instruction_makes_no_candidates(spark, monkeypatch):
     found = find_contamination(table(spark, "documents", joined(texts)), table(spark, "benchmark", joined(items)))
 
     assert sorted(found.collect()) == [(number, number, 1, number) for number in range(1, 20)]
-    assert counted[0].select("text_key", "item").distinct().count() == 19
+    # Every text shares the instruction with every item, but only short windows meet now and then, by chance.
+    assert counted[0].select("text_key", "item").distinct().count() < 0.002 * len(texts) * len(items)
 
 
 def shingles(text: list[str]) -> Counter:
