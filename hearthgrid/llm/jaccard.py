@@ -164,12 +164,25 @@ def _links(linked: DataFrame) -> DataFrame:
     return linked.selectExpr("merged AS a", "group AS b").where("a <> b")
 
 
-def _with_families(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """Add each node's connected `group`, and its `family`: the group's least node if it is large, or else REST."""
-    labelled = with_components(members.select("centre", "node", "doc_id"), "doc_id", _links(linked))
-    family = F.when(F.count("*") >= FAMILY_SHARE * PACK_SETS, F.min("node")).otherwise(REST).alias("family")
-    families = with_group_totals(labelled, ["centre", "component"], family)
-    return Lookup.of(families.selectExpr("node", "component AS group", "family")).join_even(members, ["node"])
+def _with_families(members: DataFrame, linked: DataFrame, rule: Similarity) -> DataFrame:
+    """Add the `group` that each node is known to be connected to, and its `family`: a node of it, or else REST.
+
+    The groups that hold a cluster's centre are one family. Others are looked for only if they could fill a pack.
+    """
+    central = Lookup.of(linked.where("node = centre").selectExpr("centre", "merged", "group AS core").distinct())
+    nodes = members.select("centre", "node", "doc_id")
+    marked = central.join(linked.join(nodes, ["centre", "node"]), ["centre", "merged"], "left")
+    known = marked.groupBy("node", "doc_id").agg(
+        F.min(F.coalesce("core", "merged")).alias("group"),
+        F.min(F.when(F.isnotnull("core"), F.col("centre")).otherwise(REST)).alias("family"),
+    )
+    families = stage(known, linked_apart=F.count_if(F.expr(f"family = {REST} AND group <> doc_id")))
+    if families.metrics["linked_apart"] > PACK_SETS:
+        labelled = with_components(nodes, "doc_id", _links(_between_groups(members, linked, rule)))
+        family = F.when(F.count("*") >= FAMILY_SHARE * PACK_SETS, F.min("node")).otherwise(REST).alias("family")
+        totalled = with_group_totals(labelled, ["centre", "component"], family)
+        families = stage(totalled.selectExpr("node", "doc_id", "component AS group", "family"))
+    return Lookup.staged(families).join_even(members, ["node", "doc_id"])
 
 
 def _prospects(members: DataFrame, rule: Similarity) -> DataFrame:
@@ -224,12 +237,11 @@ def _least_linked(sketches: DataFrame, texts: DataFrame, rule: Similarity) -> Da
     banded = sketches.select("doc_id", "n_shingles", F.inline("bands"))
     members = _clustered(_with_rarest_keys(_with_shared_keys(banded)), texts)
     linked = materialize(_within_packs(members.rows, rule))
+    links = _links(linked)
     if (members.metrics["most_packs"] or 0) > 1:
-        split = members.rows.where(F.col("packs") > 1)
-        linked = _between_groups(split, linked, rule)
-        linked = linked.unionByName(_across_packs(_with_families(split, linked), rule))
-    components = connected_components(_links(linked))
-    labelled = with_group_totals(components, ["component"], F.min("node").alias("component_id"))
+        split = _with_families(members.rows.where(F.col("packs") > 1), linked, rule)
+        links = links.union(split.select("group", "doc_id")).union(_links(_across_packs(split, rule)))
+    labelled = with_group_totals(connected_components(links), ["component"], F.min("node").alias("component_id"))
     return labelled.select(F.col("node").alias("set_id"), "component_id")
 
 
