@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product: greedy search in a graph that NN-descent has built.
 
 All queries walk the graph together, one join per step. Each keeps a beam of the best nodes that it has seen, visits
-the fresh ones, and scores their neighbours on the original vectors. A shard of the graph is stored with all vectors that
+the fresh ones, and scores their neighbours on the original vectors. A shard of the graph is stored with all vectors
 it links to, so the queries travel and the graph stays where it is. Only a shard that very many queries visit at once is
 copied, to share them among tasks. Neither vectors nor links are ever collected, and no join depends on broadcasting.
 """

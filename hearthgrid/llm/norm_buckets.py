@@ -11,7 +11,6 @@ within their tasks and never shuffled.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
