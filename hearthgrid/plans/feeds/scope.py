@@ -8,7 +8,6 @@ a scan skip it.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthgrid.city import CITY_BOX
 from hearthgrid.feeds import SALE

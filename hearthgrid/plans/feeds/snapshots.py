@@ -12,7 +12,6 @@ from hearthgrid.functions.dates import day_array, midnight, on_days
 from hearthgrid.operators import cleaning
 from hearthgrid.operators.partitioning import on_all_cores
 from hearthgrid.operators.runs import load_days
-from hearthgrid.scratch import side_by_side
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
 
