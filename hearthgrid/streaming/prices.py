@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthgrid.feeds import SALE
 from hearthgrid.functions.sale_fields import raw_price
+from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.ranking import top_rows
 from hearthgrid.scratch import side_by_side, stage
 from hearthgrid.sources.tables import stream_table
 from hearthgrid.sources.warehouse import Warehouse
 from hearthgrid.streaming.runner import follow
+from hearthgrid.streaming.state import MergedState
 
 DAILY_PRICES = "daily_prices"
 RECENT_PRICES = "recent_prices"
@@ -20,7 +22,11 @@ PRICE_CHANGES = "price_changes"
 
 
 def _least_per_day(prices: DataFrame) -> DataFrame:
-    return prices.groupBy("id", "scrape_day").agg(F.min("price").alias("price")).dropna()
+    return prices.groupBy("id", "scrape_day", "bucket").agg(F.min("price").alias("price")).dropna()
+
+
+def _last_two(prices: DataFrame) -> DataFrame:
+    return top_rows(_least_per_day(prices), ["id"], [F.desc("scrape_day")], 2).drop("position")
 
 
 def _changes(daily_prices: DataFrame) -> DataFrame:
@@ -34,35 +40,41 @@ def _changes(daily_prices: DataFrame) -> DataFrame:
     ).where(F.col("old_price") != F.col("new_price"))
 
 
-def track_price_changes(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_price_changes(
+    stream: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = 8
+) -> StreamingQuery:
     """Keep each sale id's least price per day, and the days on which it differs from the price before.
 
     A batch can affect only its own ids, each from its earliest day in the batch on. Every id's last two prices are
-    kept at hand, so the older days are read only for rows that are older than their id's last price.
+    kept at hand, so the older days are read only for rows that are older than their id's last price. Those last
+    prices lie in `buckets` by id, whose number a warehouse keeps from its first batch on. A batch reads only its own
+    buckets and takes only its own ids from them, and a small one rewrites neither a bucket nor a day's prices.
     """
+    daily = MergedState(warehouse, DAILY_PRICES, "scrape_day", _least_per_day)
+    latest = MergedState(warehouse, RECENT_PRICES, "bucket", _last_two)
 
     def apply(batch: DataFrame) -> None:
-        staged = stage(_least_per_day(batch), days=F.collect_set(F.col("scrape_day").cast("string")))
-        landed, days = staged.rows, sorted(map(date.fromisoformat, staged.metrics["days"]))
-        same_days = landed.unionByName(warehouse.read_or_empty(DAILY_PRICES, landed.schema, days))
-        recent = warehouse.read_or_empty(RECENT_PRICES, landed.schema)
-        history = _least_per_day(landed.unionByName(recent))
-        last_two = top_rows(history, ["id"], [F.desc("scrape_day")], 2).drop("position")
-        touched, is_affected = landed.groupBy("id").agg(F.min("scrape_day").alias("since")), "scrape_day >= since"
+        bucket = F.pmod(F.hash("id"), warehouse.notes.setdefault("buckets", buckets))
+        staged = stage(_least_per_day(batch.withColumn("bucket", bucket)))
+        spark, landed = warehouse.spark, staged.rows
+        by_day, by_bucket = side_by_side(spark, lambda: daily.sizes(landed), lambda: latest.sizes(landed))
+        touched = Lookup.counted(landed.groupBy("id").agg(F.min("scrape_day").alias("since")), staged.count)
+        recent = touched.join_even(warehouse.read_or_empty(RECENT_PRICES, landed.schema, by_bucket), ["id"])
         late, *_ = side_by_side(
-            warehouse.spark,
-            lambda: stage(recent.join(touched, "id").where("scrape_day > since").select("id")),
-            lambda: warehouse.replace_partitions(DAILY_PRICES, _least_per_day(same_days), days),
-            lambda: warehouse.replace(RECENT_PRICES, last_two),
+            spark,
+            lambda: stage(recent.where("scrape_day > since").select("id").distinct()),
+            lambda: daily.add(landed, by_day),
+            lambda: latest.add(landed, by_bucket),
         )
+        history = landed.unionByName(recent.drop("since"))
         if late.count:
-            older = warehouse.read(DAILY_PRICES).join(late.rows, "id", "left_semi")
-            history = _least_per_day(history.unionByName(older))
+            history = history.unionByName(Lookup.staged(late).join_even(warehouse.read(DAILY_PRICES), ["id"]))
 
-        affected = [day for day in warehouse.days(DAILY_PRICES) if days and day >= days[0]]
-        renewed = _changes(history).join(touched, "id").where(is_affected).drop("since")
+        affected = [day for day in warehouse.days(DAILY_PRICES) if day >= min(by_day, default=date.max)]
+        is_affected = "scrape_day >= since"
+        renewed = touched.join_even(_changes(_least_per_day(history)), ["id"]).where(is_affected).drop("since")
         stored = warehouse.read_or_empty(PRICE_CHANGES, renewed.schema, affected)
-        standing = stored.join(touched, "id", "left").where(f"({is_affected}) IS NOT TRUE").drop("since")
+        standing = touched.join_even(stored, ["id"], "left").where(f"({is_affected}) IS NOT TRUE").drop("since")
         warehouse.replace_partitions(PRICE_CHANGES, renewed.unionByName(standing), affected)
 
     return follow(stream.select("id", "scrape_day", raw_price().or_null.alias("price")), warehouse, apply, every)
