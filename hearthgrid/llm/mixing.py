@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hearthgrid.llm.arrays import let
 from hearthgrid.llm.tables import read_table
-from hearthgrid.operators.joins import Lookup
+from hearthgrid.operators.joins import ROWS_PER_SHARD, Lookup
 from hearthgrid.operators.partitioning import task_count
 from hearthgrid.operators.ranking import with_positions
 from hearthgrid.scratch import materialize, stage
@@ -238,9 +238,13 @@ def mix_sources(documents: DataFrame, mixture: Mixture | MixtureTable) -> DataFr
     beyond = needed + STRETCH_SLOTS + streams.count
     _check_digits((reach + beyond) * int(period), (reach + beyond) * mixture.block_size)
     turns = Lookup.of(_turns(weighted, period, needed))
+    # A turn gets one block a period. Only over very many periods can it be hot, and worth a stored copy of the texts.
+    join = turns.join if (periods or 0) * mixture.block_size > ROWS_PER_SHARD else turns.join_even
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        found = turns.join(blocks.withColumn("turn", (block % share).cast("bigint")), ["stream", "turn"], "left")
+        # A source without weight has no turns to match, and its blocks' own numbers spread it over the tasks.
+        turn = F.coalesce((block % share).cast("bigint"), block.cast("bigint"))
+        found = join(blocks.withColumn("turn", turn), ["stream", "turn"], "left")
         return found.withColumn("slot", (_whole_quotient(block, share) * period).cast("bigint") + F.col("offset"))
 
     slots = mixture.slots

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from hearthgrid.llm import mixing
 from hearthgrid.llm.mixing import Mixture, even_mixture, mix_sources, source_mixture
+from hearthgrid.operators import joins
 from tests.llm.corpus import table, with_decoys, write_corpus
 
 
@@ -147,6 +148,21 @@ def test_rows_with_equal_or_null_ids_are_placed_by_their_content(spark):
     assert one.orderBy("position").collect() == other.orderBy("position").collect()
 
 
+@pytest.mark.parametrize(("hot_rows", "copies"), [(1000, 0), (10, 1)])
+def test_texts_are_stored_on_the_way_only_if_a_turn_is_hot(spark, monkeypatch, hot_rows, copies):
+    stage, stored = joins.stage, []
+    monkeypatch.setattr(joins, "stage", lambda rows: stored.extend(rows.columns) or stage(rows))
+    # The three sources can be broadcast, but not the seven turns of a period.
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+    monkeypatch.setattr(mixing, "ROWS_PER_SHARD", hot_rows)
+    documents, weights = documents_of(spark, {"a": 80, "b": 60, "muted": 70}), {"a": 4, "b": 3}
+
+    rows = mix_sources(documents, Mixture(weights | {"muted": 0}, block_size=1)).orderBy("slot").collect()
+
+    assert [row.source for row in rows] == ["muted"] * 70 + slot_by_slot(parts_of(weights), 140)
+    assert stored.count("row") == copies
+
+
 def test_weights_are_checked_and_never_rounded(spark):
     assert Mixture({"a": 0.75, "b": 0.25}).shares() == [3, 1]
     assert Mixture({"a": math.pi, "b": 1, "c": 1e-9}).shares() == [3_141_592_653_589_793, 10**15, 10**6]
