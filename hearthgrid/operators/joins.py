@@ -53,29 +53,46 @@ class Lookup:
         return replace(self, rows=self.rows.toDF(*names))
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `rows`, as the left side, to the table. `how` is inner, left, left_semi or left_anti."""
+        """Join `rows`, as the left side, to the table. `how` is inner, left, left_semi or left_anti.
+
+        Unless the table is broadcast, a first pass counts the rows' keys. Only if one is hot are the rows stored.
+        """
         if self.is_small:
-            return rows.join(F.broadcast(self.rows), list(keys), how)
-        left = stage(rows)
-        return _salted_join(left.rows, left.count, self.rows, list(keys), how)
+            return self.join_even(rows, keys, how)
+        hot = _hot_keys(rows, keys)
+        return _salted_join(materialize(rows) if hot.count else rows, hot, self.rows, list(keys), how)
 
     def join_stored(self, scan: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """The same for rows that are read straight from their files, and so need no second copy to be salted."""
         if self.is_small:
-            return self.join(scan, keys, how)
-        return _salted_join(scan, scan.count(), self.rows, list(keys), how)
+            return self.join_even(scan, keys, how)
+        return _salted_join(scan, _hot_keys(scan, keys), self.rows, list(keys), how)
+
+    def join_costly(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """The same for rows that cost more to compute twice than to store, as in a long chain of joins."""
+        return self.join_stored(rows if self.is_small else materialize(rows), keys, how)
 
     def join_even(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """The same for rows of which few share a key, such as an id. They need no salt, and so no stored copy."""
         return rows.join(F.broadcast(self.rows) if self.is_small else self.rows, list(keys), how)
 
 
-def _salted_join(left: DataFrame, count: int, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Staged:
+    """The keys whose rows need several `_shards`. Shards are large enough to leave at most MOST_HOT_KEYS of them."""
+    size = F.col("_size")
+
+    def exceeding(sizes: DataFrame, shard_size: float) -> Staged:
+        return stage(sizes.where(size > shard_size).withColumn("_shards", F.ceil(size / shard_size)), total=F.sum(size))
+
+    hot = exceeding(rows.groupBy(*keys).agg(F.count("*").alias("_size")), ROWS_PER_SHARD)
+    return hot if hot.count <= MOST_HOT_KEYS else exceeding(hot.rows, hot.metrics["total"] / MOST_HOT_KEYS)
+
+
+def _salted_join(left: DataFrame, hot: Staged, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal the rows of each hot key into shards, and repeat only that key's part of the table for them."""
-    shard_size = max(ROWS_PER_SHARD, count / MOST_HOT_KEYS)
-    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
-    hot_keys = F.broadcast(materialize(sizes.where(F.col("_shards") > 1)))
-    shards = F.coalesce("_shards", F.lit(1))
+    if not hot.count:
+        return left.join(table.hint("merge"), keys, how)
+    hot_keys, shards = F.broadcast(hot.rows.select(*keys, "_shards")), F.coalesce("_shards", F.lit(1))
 
     # A row's place in its stored file tells even exact copies apart, and is the same when a task is retried.
     numbered = left.withColumn("_shard", F.xxhash64("_metadata.file_name", "_metadata.row_index"))

@@ -79,6 +79,21 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.set(name, before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most_bytes: str) -> Iterator[None]:
+    """Limit the Arrow batches that the block's tasks hand to Python, unless the session states a limit of its own.
+
+    The limit travels with the jobs of this thread and of its `side_by_side` steps. Other threads do not see it.
+    """
+    context, name = spark.sparkContext, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = context.getLocalProperty(name)
+    context.setLocalProperty(name, most_bytes)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(name, before)
+
+
 def shuffles_discarded(spark: SparkSession) -> AbstractContextManager[None]:
     """Free each step's shuffle files as soon as its result is stored, and not when the JVM next collects garbage."""
     return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -13,6 +13,7 @@ from hearthgrid.plans.flood.shapes import flood_zone_outlines
 from hearthgrid.plans.history.relisting import relisting_chains
 from hearthgrid.plans.market.value import find_comparables
 from hearthgrid.plans.streets.network import StreetMap
+from tests.comparing import assert_same_frames
 from tests.made_up import flood, polygon, rectangle, sale
 
 
@@ -50,6 +51,34 @@ def test_a_salted_join_spreads_exact_copies_of_one_row(spark, many_tasks, monkey
     assert joined.agg(F.count("*"), F.sum("value")).first() == (30_000, 20_000 if hot_key is None else 30_000)
 
 
+def test_a_join_without_a_hot_key_stores_no_copy_of_its_rows(spark):
+    rows = spark.range(300).selectExpr("id % 100 AS key", "id AS payload")
+    table = Lookup(spark.range(50).selectExpr("id AS key", "-id AS value"), is_small=False)
+
+    joined = table.join(rows, ["key"])
+
+    assert joined.inputFiles() == []
+    assert sorted(joined.collect()) == sorted((n % 100, n, -(n % 100)) for n in range(300) if n % 100 < 50)
+
+
+def test_hot_keys_are_counted_without_computing_the_other_columns(spark):
+    rows = spark.range(300).selectExpr("id AS key", "CAST(raise_error('computed') AS int) AS costly")
+
+    joined = Lookup(spark.range(50).toDF("key"), is_small=False).join(rows, ["key"])
+
+    assert joined.select("key").count() == 50
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_too_many_hot_keys_get_larger_shards_and_lose_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 2)
+    monkeypatch.setattr(joins, "MOST_HOT_KEYS", 8)
+    rows = spark.range(300).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 20 END AS key", "id % 2 AS payload")
+    table = spark.range(20).selectExpr("id % 10 AS key", "id AS value")
+
+    assert_same_frames(Lookup(table, is_small=False).join(rows, ["key"], how), rows.join(table, "key", how))
+
+
 def test_the_roads_that_end_at_one_hub_are_spread_over_tasks(spark, many_tasks, either_join):
     ids = spark.range(6001, numPartitions=20)
     nodes = ids.selectExpr("id AS node_id", "id / 1e4 AS lon", "0d AS lat")
