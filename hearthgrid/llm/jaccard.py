@@ -30,7 +30,7 @@ from hearthgrid.operators.components import connected_components, with_component
 from hearthgrid.operators.joins import Lookup, with_group_totals
 from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import first_rows
-from hearthgrid.scratch import Staged, materialize, only_result, session_setting, shuffles_discarded, stage
+from hearthgrid.scratch import Staged, materialize, only_result, shuffles_discarded, small_batches, stage
 
 # A pack holds about this many sets, or fewer if they have more than about this many shingles in all.
 PACK_SETS = 400
@@ -203,7 +203,7 @@ def _prospects(members: DataFrame, rule: Similarity) -> DataFrame:
     joins_rest = F.bool_or((family == REST) & (F.col("count") > 1)).alias("joins_rest")
     holders = by_family.agg(F.collect_list(family).alias("families"), joins_rest)
     shared = Lookup.of(holders.where("size(families) > 1 OR joins_rest"))
-    reaching = shared.join(held, ["shingle"]).withColumn("target", F.explode("families"))
+    reaching = shared.join_costly(held, ["shingle"]).withColumn("target", F.explode("families"))
     overlaps = reaching.where((target != family) | ((target == REST) & F.col("joins_rest"))).groupBy(*node, target)
     size = F.col("n_shingles")
     slacks = materialize(overlaps.agg(rule.slack(size - F.count("*"), size).alias("slack")))
@@ -264,7 +264,7 @@ def _groups(documents: DataFrame, rule: Similarity) -> DataFrame:
 
 def _label_documents(documents: DataFrame, rule: Similarity) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna(subset="doc_id")
-    with session_setting(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH):
+    with small_batches(documents.sparkSession, TEXT_BATCH):
         sketches = materialize(_sketches(texts, rule))
     same_sets = sketches.where(F.col("n_shingles") > 0).groupBy("set_digest")
     copied = same_sets.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")).where(F.col("copies") > 1)

@@ -21,7 +21,7 @@ from hearthgrid.llm.norm_buckets import Query, top_products
 from hearthgrid.llm.tables import read_for_all_cores, read_table
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.ranking import with_total_before
-from hearthgrid.scratch import Staged, materialize, only_result, session_setting, side_by_side, stage
+from hearthgrid.scratch import Staged, materialize, only_result, side_by_side, small_batches, stage
 
 # A block holds the queries that start within this many bytes of query text.
 BLOCK_BYTES = 2 * 1024 * 1024
@@ -124,7 +124,7 @@ def search(documents: DataFrame, queries: DataFrame, query_id: str = "query_id",
     digest = F.sha2(text, 256).alias("digest")
     asked = materialize(queries.where(F.length(text) > 0).select(F.col(query_id).alias("asker"), text, digest))
     distinct = asked.select("digest", "text", F.length("text").alias("bytes")).distinct()
-    with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"):
+    with small_batches(spark, "8m"):
         blocks = _blocks(stage(distinct, bytes=F.sum("bytes")))
         found = [only_result(spark, partial(_search_block, documents, block, results)) for block in blocks]
 

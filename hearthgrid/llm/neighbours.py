@@ -26,7 +26,7 @@ from hearthgrid.llm.vectors import LIST_SCHEMA, Shards
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.ranking import top_rows
-from hearthgrid.scratch import materialize, only_result, session_setting, shuffles_discarded, stage
+from hearthgrid.scratch import materialize, only_result, shuffles_discarded, small_batches, stage
 
 # A walk starts from about this many random nodes, and from the node with the query's own vector if there is one.
 ENTRY_NODES = 24
@@ -41,7 +41,7 @@ ROUNDING = 1e-12
 @contextmanager
 def _in_small_steps(spark: SparkSession) -> Iterator[None]:
     """Free each step's shuffle files, and keep batches small, as every row carries a whole neighbourhood."""
-    with shuffles_discarded(spark), session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+    with shuffles_discarded(spark), small_batches(spark, "4m"):
         yield
 
 

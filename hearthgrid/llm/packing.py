@@ -16,7 +16,7 @@ from hearthgrid.llm.hilbert import curve_keys
 from hearthgrid.llm.tables import read_for_all_cores
 from hearthgrid.llm.tokens import ID_TYPE, Encoder
 from hearthgrid.operators.ranking import with_total_before
-from hearthgrid.scratch import materialize, session_setting
+from hearthgrid.scratch import materialize, small_batches
 
 SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
@@ -40,7 +40,7 @@ def _tokenized(documents: DataFrame, encoder: Encoder, seed: int) -> DataFrame:
         "row": F.monotonically_increasing_id(),
     }
     tokenized = texts.mapInArrow(tokenize, "doc_id bigint, curve_key bigint, ids binary").withColumns(described)
-    with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"):
+    with small_batches(spark, "8m"):
         stored = materialize(tokenized)
     shared.destroy()
     return stored
