@@ -8,10 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +23,8 @@ from hearthgrid.sources.folders import TemporaryFolder
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_cleanup_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_cleanup_lock = Lock()
 
 
 @dataclass(frozen=True)
@@ -68,17 +72,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings for the jobs of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @contextmanager
 def small_batches(spark: SparkSession, most_bytes: str) -> Iterator[None]:
     """Limit the Arrow batches that the block's tasks hand to Python, unless the session states a limit of its own.
@@ -94,9 +87,22 @@ def small_batches(spark: SparkSession, most_bytes: str) -> Iterator[None]:
         context.setLocalProperty(name, before)
 
 
-def shuffles_discarded(spark: SparkSession) -> AbstractContextManager[None]:
-    """Free each step's shuffle files as soon as its result is stored, and not when the JVM next collects garbage."""
-    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+@contextmanager
+def shuffles_discarded(spark: SparkSession) -> Iterator[None]:
+    """Free each step's shuffle files as soon as its result is stored, and not when the JVM next collects garbage.
+
+    Spark has this switch only for a whole session, where it changes no result. The blocks of several threads may end
+    in any order; the last one puts it back.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, []).append(spark.conf.get(name))
+        spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(name, _cleanup_before[spark].pop())
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -59,6 +60,17 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture
+def set_for_test(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, str], None]:
+    """Change one of the session's settings until the test ends."""
+
+    def change(name: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    return change
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
     """Run a test as on small data, and again as if nothing could be broadcast and most keys were hot."""

@@ -9,7 +9,6 @@ import pytest
 from hearthgrid.operators.tiles import Box, z_order
 from hearthgrid.plans.feeds.fields import listing_scope
 from hearthgrid.plans.feeds.scope import clustered_listing_scope, store_by_location, stored_sales_in_scope
-from hearthgrid.scratch import session_setting
 from tests.made_up import frame, sale
 
 # For each field, the values that just pass and those that just fail.
@@ -38,13 +37,13 @@ def test_the_curve_finishes_each_quadrant_before_the_next(spark):
     assert spark.createDataFrame(sorted(in_order), ["longitude", "latitude"]).orderBy(z_order()).collect() == in_order
 
 
-def test_a_small_box_skips_most_row_groups(spark, warehouse, capsys):
+def test_a_small_box_skips_most_row_groups(spark, warehouse, capsys, set_for_test):
     chance, box = random.Random(1), Box(3, 3, 4, 4)
     spots = [(round(chance.uniform(0, 16), 4), round(chance.uniform(0, 16), 4)) for _ in range(4000)] + [(9, 9)] * 2000
     inside = [no for no, spot in enumerate(spots) if 3 <= min(spot) and max(spot) <= 4]
     records = [sale(no, longitude=f"{x:.4f}", latitude=f"{y:.4f}") for no, (x, y) in enumerate(spots)]
-    with session_setting(spark, "spark.sql.shuffle.partitions", "40"):
-        store_by_location(warehouse, frame(spark, "sale_listings", records))
+    set_for_test("spark.sql.shuffle.partitions", "40")
+    store_by_location(warehouse, frame(spark, "sale_listings", records))
 
     found = stored_sales_in_scope(warehouse, box, (0, 500_000), ["Single Family"])
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from functools import partial
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.scratch import side_by_side, small_batches, stage
+from hearthgrid.scratch import shuffles_discarded, side_by_side, small_batches, stage
 
 ROWS = 1000
 
@@ -41,3 +42,16 @@ def test_an_inner_limit_gives_way_to_the_outer_one_even_after_a_failure(spark):
             raise ZeroDivisionError
 
         assert 9 < largest_batch(spark) <= 65
+
+
+def test_shuffles_are_discarded_until_the_last_of_two_overlapping_blocks_ends(spark, set_for_test):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    set_for_test(name, "false")
+
+    with ExitStack() as first:
+        first.enter_context(shuffles_discarded(spark))
+        with shuffles_discarded(spark):
+            first.close()
+            assert spark.conf.get(name) == "true"
+
+    assert spark.conf.get(name) == "false"

@@ -18,19 +18,11 @@ from tests.made_up import flood, polygon, rectangle, sale
 
 
 @pytest.fixture
-def many_tasks(spark):
+def many_tasks(set_for_test):
     """Shuffles into twenty partitions that are not merged, so that an uneven one shows."""
-    settings = {
-        "spark.sql.shuffle.partitions": "20",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    set_for_test("spark.sql.shuffle.partitions", "20")
+    set_for_test("spark.sql.adaptive.enabled", "false")
+    set_for_test("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def largest_share(rows: DataFrame) -> float:
