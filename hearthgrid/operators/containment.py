@@ -93,13 +93,15 @@ class ZoneIndex:
         )
 
     def _matches(self, points: DataFrame, keys: Sequence[str], only_on_globe: bool) -> DataFrame:
-        """A row for each polygon that a point is in or on, partitioned by `_point`. Only one on it has a `view`."""
+        """A row for each polygon that a point is in or on, with its hash `_point`. Only one on it has a `view`."""
         x, y, rings = F.col("_x"), F.col("_y"), F.col("rings")
         wanted = points.where(is_point()) if only_on_globe else points
         placed = wanted.select(*keys, F.col("longitude").alias("_x"), F.col("latitude").alias("_y"))
+        hashed = placed.withColumn("_point", F.xxhash64(*placed.columns))
         # Spark would shuffle again to group by floating-point keys, unless the rows are spread by a hash of them.
+        # That would be in vain for an index too large to broadcast, whose join deals them out by cell.
         probes = (
-            spread(placed.withColumn("_point", F.xxhash64(*placed.columns)), "_point")
+            (spread(hashed, "_point") if self._spans.is_small else hashed)
             .withColumn("is_long", F.explode(F.lit(self._kinds_of_span)))
             .withColumn("cell", _cell(grid_cell(y, self._strips), self._grid_column("_x")))
             .drop("is_long")

@@ -115,4 +115,4 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     A window would bring a whole group into one task. Here the totals are combined map-side and joined back.
     """
     stored = materialize(rows)
-    return Lookup.of(stored.groupBy(*keys).agg(*totals)).join(stored, keys)
+    return Lookup.of(stored.groupBy(*keys).agg(*totals)).join_stored(stored, keys)

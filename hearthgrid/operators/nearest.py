@@ -91,10 +91,10 @@ class NearestIndex:
         carried = [F.col(name) for name in frontier.columns if name != "parent"]
         measures = [F.col("cell").alias("parent"), to_box.alias("to_box"), to_site.alias("to_site")]
         for level in self._levels.values():
-            children = level.join(frontier, [*self._by, "parent"]).where(to_box <= bound).select(*carried, *measures)
-            frontier = children.withColumn("bound", tighter_bound).where(F.col("to_box") <= bound)
+            children = level.join_costly(frontier, [*self._by, "parent"]).where(to_box <= bound)
+            frontier = children.select(*carried, *measures).withColumn("bound", tighter_bound).where("to_box <= bound")
 
-        candidates = self._sites.join(frontier, [*self._by, "parent"])
+        candidates = self._sites.join_costly(frontier, [*self._by, "parent"])
         measured = self._measure(candidates).select(*point, "distance_m", "target")
         if within_m < math.inf:
             measured = measured.where(F.col("distance_m") <= within_m)

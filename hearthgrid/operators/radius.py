@@ -91,7 +91,8 @@ class RadiusIndex:
         is_cut = any_of(F.abs(distance - radius) <= width + SLACK_M for radius in radii_m)
         found = pairs_within(points, self._top, max(radii_m) + self._widest_m)
         for level in self._finer:
-            opened = level.join(found.withColumn("parent", F.when(is_cut, F.col("target.cell"))), ["parent"], "left")
+            parents = found.withColumn("parent", F.when(is_cut, F.col("target.cell")))
+            opened = level.join_costly(parents, ["parent"], "left")
             found = opened.select(*points.columns, F.coalesce("part", "target").alias("target"))
             found = found.withColumn("distance_m", metres_to("target"))
         return found.where(distance <= max(radii_m))

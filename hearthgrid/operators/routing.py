@@ -114,8 +114,8 @@ class Router:
     def __init__(self, nodes: DataFrame, arcs: DataFrame):
         self._tiles = _tile_nodes(nodes.select("node_id", *POINT).distinct())
         cheapest = arcs.groupBy("network", "start", "end").agg(F.min("cost").alias("cost"))
-        tiled = self._tiles.renamed("end", "end_tile").join(cheapest, ["end"])
-        tiled = self._tiles.renamed("start", "tile").join(tiled, ["start"])
+        tiled = self._tiles.renamed("end", "end_tile").join_costly(cheapest, ["end"])
+        tiled = self._tiles.renamed("start", "tile").join_costly(tiled, ["start"])
         self._arcs = _split_hubs(materialize(tiled.sortWithinPartitions("tile")))
 
     def least_costs(self, seeds: DataFrame, budget: float = math.inf) -> DataFrame:

@@ -77,7 +77,7 @@ def _descend(entering: DataFrame, ordered: DataFrame, shift: int) -> DataFrame:
     if "place" not in entering.columns:
         return Lookup.of(bundles).join(entering, _SLAB)
     within = Lookup.of(bundles.withColumn("place", F.shiftright("inner", BUNDLE_BITS)))
-    return within.join(entering.drop("other"), [*_SLAB, "place"]).drop("place")
+    return within.join_costly(entering.drop("other"), [*_SLAB, "place"]).drop("place")
 
 
 def meeting_edges(edges: DataFrame, gap: float) -> DataFrame:
@@ -107,5 +107,5 @@ def meeting_edges(edges: DataFrame, gap: float) -> DataFrame:
     pairs = entering.selectExpr("layer", "stack(2, edge, other, other, edge) AS (a_no, b_no)").distinct()
     by_number = Lookup(numbered.rows.select("edge", "b"), Lookup.staged(numbered).is_small)
     for side in ("a", "b"):
-        pairs = by_number.renamed(f"{side}_no", side).join(pairs, [f"{side}_no"])
+        pairs = by_number.renamed(f"{side}_no", side).join_costly(pairs, [f"{side}_no"])
     return pairs.select("layer", "a", "b")

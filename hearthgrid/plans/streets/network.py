@@ -44,9 +44,9 @@ class StreetMap:
         )
         steps = with_previous(self.way_nodes, ["way_id"], "seq", "seq", "node_id").where(F.isnotnull("previous.seq"))
         ends = steps.select("way_id", "previous.*", "seq", "node_id").toDF("way_id", "a_seq", "a_id", "b_seq", "b_id")
-        located = roads.join(ends, ["way_id"])
+        located = roads.join_costly(ends, ["way_id"])
         for end in ("a", "b"):
-            located = points.renamed(f"{end}_id", end).join(located, [f"{end}_id"])
+            located = points.renamed(f"{end}_id", end).join_costly(located, [f"{end}_id"])
         length = distance_m(F.col("a.longitude"), F.col("a.latitude"), F.col("b.longitude"), F.col("b.latitude"))
         return located.select("a", "b", length.alias("length_m"), *ROAD_TAGS, "way_id", "a_seq", "b_seq")
 
