@@ -62,6 +62,31 @@ def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer, monkeypatch)
     check()
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Wait... what?! e.g. a.b,c;d:e it's.'s 3.14, x.\u0301 <|endoftext|>. end.<|endoftext|>",
+        # In lower case, a dotted capital I gains a mark, which cuts its word in three and joins a full stop.
+        "from DİYARBAKIR to İzmir and Kİ.",
+        "",
+    ],
+)
+def test_punctuation_and_letters_that_split_keep_their_ids(tokenizer, text):
+    encoder = word_encoder()
+    first, remembered = (encoder.encode(pa.array(["skipped", text])[1:])[0].tolist() for _ in range(2))
+
+    assert first == remembered == plain_ids(tokenizer, text)
+
+
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(tokenizer):
+    # Made up for the test: a cut-off character and a stray byte.
+    broken = b"caf\xc3. and \xffword, too"
+
+    (ids,) = word_encoder().encode(pa.array([broken]).view(pa.string()))
+
+    assert ids.tolist() == plain_ids(tokenizer, broken.decode(errors="replace"))
+
+
 def test_a_tokenizer_that_keeps_spacing_sees_whole_texts():
     name, text = "byte_bpe_50k.json", "two  spaces\nand a line"
     keeps_spacing = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
