@@ -151,10 +151,12 @@ def test_rows_with_equal_or_null_ids_are_placed_by_their_content(spark):
 @pytest.mark.parametrize(("hot_rows", "copies"), [(1000, 0), (10, 1)])
 def test_texts_are_stored_on_the_way_only_if_a_turn_is_hot(spark, monkeypatch, hot_rows, copies):
     stage, stored = joins.stage, []
-    monkeypatch.setattr(joins, "stage", lambda rows: stored.extend(rows.columns) or stage(rows))
+    monkeypatch.setattr(joins, "stage", lambda rows, **more: stored.extend(rows.columns) or stage(rows, **more))
+    monkeypatch.setattr(joins, "materialize", lambda rows: joins.stage(rows).rows)
     # The three sources can be broadcast, but not the seven turns of a period.
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
-    monkeypatch.setattr(mixing, "ROWS_PER_SHARD", hot_rows)
+    for module in (joins, mixing):
+        monkeypatch.setattr(module, "ROWS_PER_SHARD", hot_rows)
     documents, weights = documents_of(spark, {"a": 80, "b": 60, "muted": 70}), {"a": 4, "b": 3}
 
     rows = mix_sources(documents, Mixture(weights | {"muted": 0}, block_size=1)).orderBy("slot").collect()
