@@ -5,10 +5,12 @@ from itertools import combinations
 
 import pytest
 
+from hearthgrid.operators import joins, nearest
 from hearthgrid.operators.clustering import with_cluster
 from hearthgrid.operators.nearest import NearestIndex
 from hearthgrid.operators.radius import RadiusIndex, pairs_within
 from tests.brute_force import least_connected, metres
+from tests.measuring import bytes_shuffled
 
 POINTS = "no bigint, kind int, longitude double, latitude double"
 
@@ -41,6 +43,37 @@ def test_nearest_matches_all_pairs(spark, either_join, count, by, within_m):
     assert [found[place].target.no for place in in_town] == [expected[place][3] for place in in_town]
 
 
+@pytest.mark.parametrize(("count", "kinds", "within_m"), [(1, 1, math.inf), (9, 2, 300_000), (2, 90, math.inf)])
+def test_neighbours_are_found_across_blocks_and_shards(spark, monkeypatch, count, kinds, within_m):
+    monkeypatch.setattr(nearest, "TARGETS_PER_BLOCK", 8)
+    monkeypatch.setattr(nearest, "POINTS_PER_SHARD", 40)
+    points, targets = ([(no, no % kinds, *spot) for no, _, *spot in scattered(seed)] for seed in (1, 2))
+    without_kind = [(-1, None, -114.0, 51.0)]
+    index = NearestIndex(spark.createDataFrame(targets + without_kind, POINTS), ["no"], count, ["kind"])
+
+    asking = spark.createDataFrame([*points, *without_kind, (-2, kinds, -114.0, 51.0)], POINTS)
+    found = index.nearest(asking, ["no"], within_m, whole_cm=True).select("no", "position", "target.no").collect()
+
+    expected = []
+    for no, kind, *spot in points:
+        distances = [(metres(spot, other[2:]), other[0]) for other in targets if other[1] == kind]
+        ranked = sorted((math.floor(100 * far + 0.5), other) for far, other in distances if far <= within_m)
+        expected += [(no, place, other) for place, (_, other) in enumerate(ranked[:count], 1)]
+    assert sorted(found) == expected
+
+
+def test_a_dense_town_too_large_to_broadcast_costs_few_shuffled_bytes_per_point(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    chance = random.Random(9)
+    spots = [(no, 0, chance.gauss(-114, 0.02), chance.gauss(51, 0.01)) for no in range(5000)]
+    homes = spark.createDataFrame(spots, POINTS)
+    before = bytes_shuffled(spark)
+
+    found = NearestIndex(homes, ["no"], count=6).nearest(homes, ["no"], within_m=2000).collect()
+
+    assert len(found) > 5 * len(spots) and 0 < bytes_shuffled(spark) - before < 700 * len(spots)
+
+
 def test_without_targets_nothing_is_found(spark):
     points = spark.createDataFrame(scattered(1), POINTS)
     assert NearestIndex(points.limit(0), ["no"]).nearest(points, ["no"]).isEmpty()
