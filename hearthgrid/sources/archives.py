@@ -4,6 +4,7 @@ Python only opens the zips, which Spark cannot. Paths are filtered before that a
 both in the JVM.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -17,8 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from hearthgrid.functions.text import matches
-from hearthgrid.operators.partitioning import on_all_cores, spread
-from hearthgrid.scratch import materialize
+from hearthgrid.operators.partitioning import on_all_cores, spread, task_count
+from hearthgrid.scratch import materialize, stage
 from hearthgrid.sources.folders import Folder
 from hearthgrid.sources.named_files import file_system
 from hearthgrid.sources.tables import SCHEMAS
@@ -28,6 +29,7 @@ Extract = Callable[[Iterator[Record]], Any]
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 PAGES_PER_BATCH = 64
+FOLDERS_PER_TASK = 64
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PAGE_PATH = f"area_[0-9]+/(?:sale/{_DAY}/sale_[^/]*_maxprice_|rental/{_DAY}/rental_[^/]*_page_)[^/]*[.]zip"
@@ -43,9 +45,17 @@ def _as_archive(files: DataFrame, root_uri: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files with content below a folder: file_path relative to it, landed_at and content."""
-    uri = Folder(spark, root).uri
-    return _as_archive(spark.read.format("binaryFile").load(uri, recursiveFileLookup=True), uri)
+    """The files with content below a folder: file_path relative to it, landed_at and content.
+
+    Tasks list and open them. Spark's own reader would gather every path on the driver, and start a task per few files.
+    """
+    uri, is_visible = Folder(spark, root).uri, ~F.col("file_path").rlike("(?:^|/)[._]")
+    folders = level = _top_folder(spark)
+    while (below := stage(_entries_of(level, uri, want_files=False).where(is_visible))).count:
+        level = below.rows.repartition(min(task_count(spark), math.ceil(below.count / FOLDERS_PER_TASK)))
+        folders = folders.union(level.select("file_path"))
+    listing = _entries_of(folders, uri, want_files=True).where(is_visible)
+    return _with_contents(listing, uri).where(F.length("content") > 0)
 
 
 def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,6 +67,10 @@ def stream_files(spark: SparkSession, root: str, files_per_batch: int | None = N
     return _as_archive(reader.load(uri), uri)
 
 
+def _top_folder(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+
+
 def _entries_of(folders: DataFrame, root_uri: str, want_files: bool) -> DataFrame:
     """The files, or else the folders, directly within each `file_path`. Tasks do the listing."""
 
@@ -78,11 +92,13 @@ def read_archive_folder(spark: SparkSession, root: str, wanted: Column | str = "
     `wanted` is a condition on feed and scrape_day. The folders of other days are not even listed.
     """
     root_uri, names = Folder(spark, root).uri, F.split("file_path", "/")
-    areas = _entries_of(spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), root_uri, False)
+    areas = _entries_of(_top_folder(spark), root_uri, False)
     days = _entries_of(_entries_of(spread(areas, "file_path"), root_uri, False), root_uri, False)
     due = days.withColumns({"feed": names[1], "scrape_day": names[2].try_cast("date")}).where(wanted)
-    listing = materialize(_entries_of(spread(due, "file_path"), root_uri, want_files=True))
+    return _with_contents(_entries_of(spread(due, "file_path"), root_uri, want_files=True), root_uri)
+
 
+def _with_contents(listing: DataFrame, root_uri: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = file_system(root_uri)
 
@@ -93,7 +109,7 @@ def read_archive_folder(spark: SparkSession, root: str, wanted: Column | str = "
         for few in _in_small_batches(batches):
             yield few.append_column("content", pa.array(map(content, few["file_path"].to_pylist()), pa.binary()))
 
-    return spread(listing, "file_path").mapInArrow(read, SCHEMAS["feed_archives"])
+    return spread(materialize(listing), "file_path").mapInArrow(read, SCHEMAS["feed_archives"])
 
 
 def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,10 @@ from hearthgrid.plans.archive.packing import archive_rental_pages, archive_sale_
 from hearthgrid.plans.feeds.snapshots import REJECTED, SNAPSHOTS
 from hearthgrid.plans.serving.daily import archive_daily_run, run_archive_day
 from hearthgrid.plans.surroundings.inputs import read_surroundings
+from hearthgrid.sources.archives import read_files
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
+from hearthgrid.sources.zipped import new_member
 from hearthgrid.sql_specs import sql_specs
 from tests.comparing import assert_matches_sql, assert_same_frames, assert_same_rows
 from tests.made_up import archived_page, frame, march, read_rows, rental, small_town, zipped
@@ -154,3 +156,30 @@ def test_the_daily_run_gives_the_same_reports_from_a_folder_and_from_the_table(s
     assert finished.items() < Warehouse(spark, f"{output}/rental").days(SNAPSHOTS).items()
     assert len(list(tmp_path.glob("out/reports/*/*.html"))) == 8
     assert_same_frames(archive_daily_run(spark, data_dir), from_folder)
+
+
+@pytest.mark.parametrize("records", [0, 40_000])
+def test_a_page_is_a_standard_lzma_zip_with_a_small_history(records):
+    text, file = json.dumps([{"id": no} for no in range(records)]).encode(), io.BytesIO()
+    with new_member(file, "day/café.zip") as member:
+        member.write(text[:1])
+        member.write(text[1:])
+
+    with zipfile.ZipFile(file) as archive:
+        (entry,) = archive.infolist()
+        assert (entry.filename, entry.compress_type, entry.file_size) == ("café.json", zipfile.ZIP_LZMA, len(text))
+        assert archive.read(entry) == text
+    _, _, settings = file.getvalue().partition(bytes([9, 4, 5, 0]))
+    assert 0 < int.from_bytes(settings[1:5], "little") <= 1 << 20
+
+
+def test_many_small_files_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    shown = {f"area_{no % 3}/{'day/' * (no % 4)}{no}.zip": b"%d" % no for no in range(400)} | {"top.zip": b"top"}
+    for file_path, content in (shown | {".drafts/half": b"x", "area_0/_SUCCESS": b"x", "area_0/empty": b""}).items():
+        (tmp_path / file_path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / file_path).write_bytes(content)
+
+    files = read_files(spark, str(tmp_path))
+
+    assert sorted(files.select("file_path", "content").collect()) == sorted(shown.items())
+    assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
