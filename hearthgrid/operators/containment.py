@@ -72,15 +72,16 @@ class ZoneIndex:
         seen = pairs.agg(F.bool_or(F.isnull("view")).alias("is_clear"), F.collect_set("view").alias("views"))
         return seen.where(F.col("is_clear") | _is_surrounded("views")).select(*keys, *self.zone)
 
-    def bit_sets(self, points: DataFrame, words: Mapping[str, Column]) -> DataFrame:
+    def bit_sets(self, points: DataFrame, words: Mapping[str, Column], are_few: bool = False) -> DataFrame:
         """Each longitude and latitude that is inside a zone, with the bitwise or of some `words` over its zones.
 
-        Unlike `locate`, this merges a point's many plain matches in a hash table, without sorting them.
+        Unlike `locate`, this merges a point's many plain matches in a hash table, without sorting them. Points that
+        `are_few` enough are broadcast to an index that is not, which is then scanned where it lies.
         """
         merged = [F.bit_or(name).alias(name) for name in words]
         on_edge_of = F.when(F.isnotnull("view"), F.struct(*self.zone)).alias("on_edge_of")
         return (
-            self._matches(points, [], only_on_globe=True)
+            self._matches(points, [], only_on_globe=True, are_few=are_few)
             .withColumns(dict(words))
             .groupBy("_point", "_x", "_y", on_edge_of, "view")
             .agg(*merged)
@@ -92,7 +93,7 @@ class ZoneIndex:
             .drop("_point")
         )
 
-    def _matches(self, points: DataFrame, keys: Sequence[str], only_on_globe: bool) -> DataFrame:
+    def _matches(self, points: DataFrame, keys: Sequence[str], only_on_globe: bool, are_few: bool = False) -> DataFrame:
         """A row for each polygon that a point is in or on, with its hash `_point`. Only one on it has a `view`."""
         x, y, rings = F.col("_x"), F.col("_y"), F.col("rings")
         wanted = points.where(is_point()) if only_on_globe else points
@@ -106,7 +107,11 @@ class ZoneIndex:
             .withColumn("cell", _cell(grid_cell(y, self._strips), self._grid_column("_x")))
             .drop("is_long")
         )
-        met = self._spans.join(probes, ["cell", *self._by]).where((x >= F.col("west")) & (x < F.col("reach")))
+        if are_few and not self._spans.is_small:
+            in_cell = self._spans.rows.join(F.broadcast(probes), ["cell", *self._by])
+        else:
+            in_cell = self._spans.join(probes, ["cell", *self._by])
+        met = in_cell.where((x >= F.col("west")) & (x < F.col("reach")))
         around = F.when(x >= F.col("east"), SHELL).otherwise(_rings_around("_x", "_y"))
         # Filtering within the generator keeps the crossing test from being evaluated twice.
         classified = met.withColumn("rings", F.explode(F.filter(F.array(around), _is_shell_or_edge)))

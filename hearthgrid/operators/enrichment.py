@@ -130,9 +130,12 @@ class Enricher:
         masks = F.array(*[slot.bitwiseAND((1 << _SLOT_BITS) - 1) for slot in slots]).cast("array<int>")
         return self._outside_by_default(self._with_findings(listings)).select(*listings.columns, masks.alias("masks"))
 
-    def findings(self, points: DataFrame) -> DataFrame:
-        """For each of some distinct points that has any, its words of zone bits and its nearest store."""
-        searches = [partial(self._find_zones, index, points) for index in (self._bands, self._flood) if index]
+    def findings(self, points: DataFrame, are_few: bool = False) -> DataFrame:
+        """For each of some distinct points that has any, its words of zone bits and its nearest store.
+
+        If they `are_few` enough to broadcast, no map of zones is shuffled for them.
+        """
+        searches = [partial(self._find_zones, index, points, are_few) for index in (self._bands, self._flood) if index]
         merged = [F.bit_or(word).alias(word) for word in self._words if searches]
         if self._stores:
             searches.append(partial(self._find_stores, points))
@@ -147,9 +150,9 @@ class Enricher:
     def _outside_by_default(self, rows: DataFrame) -> DataFrame:
         return rows.fillna(0, self._words if self._bands or self._flood else [])
 
-    def _find_zones(self, index: ZoneIndex, points: DataFrame) -> DataFrame:
+    def _find_zones(self, index: ZoneIndex, points: DataFrame, are_few: bool) -> DataFrame:
         word, bit = F.col("word"), F.col("bit")
-        return index.bit_sets(points, {name: F.when(word == no, bit) for no, name in enumerate(self._words)})
+        return index.bit_sets(points, {name: F.when(word == no, bit) for no, name in enumerate(self._words)}, are_few)
 
     def _find_stores(self, points: DataFrame) -> DataFrame:
         nearest = self._stores.nearest(points, POINT)

@@ -3,6 +3,10 @@
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A split with fewer rows than this is done before a shuffle could pay off.
+LEAST_ROWS_TO_DEAL = 10_000
 
 
 def task_count(spark: SparkSession, needed: float = math.inf) -> int:
@@ -27,3 +31,13 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     if scan.isStreaming or 2 * scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores)
+
+
+def evenly_on_all_cores(scan: DataFrame) -> DataFrame:
+    """The same for a filtered scan, whose rows may all lie in a few of its splits. They are counted first."""
+    if (dealt := on_all_cores(scan)) is not scan:
+        return dealt
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    sizes = [size for _, size in scan.select(F.spark_partition_id().alias("split")).groupBy("split").count().collect()]
+    is_uneven = max(sizes, default=0) > max(2 * sum(sizes) / cores, LEAST_ROWS_TO_DEAL)
+    return scan.repartition(cores) if is_uneven else scan

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthgrid.feeds import RENTAL, SALE, Feed
 from hearthgrid.functions.dates import day_array, midnight, on_days
 from hearthgrid.operators import cleaning
-from hearthgrid.operators.partitioning import on_all_cores
+from hearthgrid.operators.partitioning import evenly_on_all_cores
 from hearthgrid.operators.runs import load_days
 from hearthgrid.sources.tables import read_table
 from hearthgrid.sources.warehouse import Warehouse
@@ -62,7 +62,7 @@ def write_snapshots(
 
 
 def _clean_days(warehouse: Warehouse, feed: Feed, raw: DataFrame, days: Sequence[date], strict: bool) -> None:
-    rows = cleaning.sorted_out(feed, on_all_cores(raw.where(on_days(days))))
+    rows = cleaning.sorted_out(feed, evenly_on_all_cores(raw.where(on_days(days))))
     with warehouse.replacing_partitions(SNAPSHOTS, rows, days, aside="rejected") as set_aside:
         warehouse.replace_partitions(REJECTED, cleaning.every_copy(set_aside), days)
         if strict and (example := warehouse.read(REJECTED, days).first()):

@@ -22,7 +22,7 @@ from hearthgrid.plans.serving.wide import refresh_wide
 from hearthgrid.plans.surroundings.inputs import band_polygons, flood_polygons
 from hearthgrid.sources.warehouse import Warehouse
 from tests.comparing import assert_same_frames
-from tests.made_up import flood, polygon, rectangle, sale, small_town
+from tests.made_up import flood, land, march, polygon, rectangle, sale, small_town
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -129,3 +129,32 @@ def test_bands_stay_in_one_broadcast_join_when_the_flood_map_outgrows_the_limit(
         (-114.015, True, "1 in 20 flood risk"),
         (10.005, False, "1 in 100 flood risk"),
     ]
+
+
+def test_a_refresh_does_not_shuffle_a_large_flood_map_for_a_few_new_points(spark, tables, warehouse, plan, monkeypatch):
+    town = small_town()
+    town["flood_features"] += flood(polygon(rectangle(10, 0, 10.01, 8)), first_id=3)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1000)
+    enricher = Enricher(Surroundings(flood=flood_polygons(spark, tables(**town))))
+    homes = spark.createDataFrame([(-114.07, 51.05), (-114.015, 51.05), (10.005, 4.0)], ["longitude", "latitude"])
+    warehouse.replace(CURRENT, homes.where("longitude = -114.07"))
+    refresh_wide(warehouse, enricher)
+    warehouse.replace(CURRENT, homes)
+    replace, plans = warehouse.replace, []
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows: plans.append(plan(rows)) or replace(table, rows))
+
+    assert_same_frames(refresh_wide(warehouse, enricher), enricher.enrich(homes))
+
+    assert plans and "hashpartitioning(cell#" not in "".join(plans)
+
+
+def test_a_day_that_lies_in_one_split_is_cleaned_on_all_cores(spark, tmp_path, warehouse, monkeypatch):
+    for day, homes in {1: 12_000, 2: 1, 3: 1}.items():
+        land(tmp_path, "sale_listings", [sale(no, day) for no in range(homes)])
+    sorted_out, cleaned = cleaning.sorted_out, []
+    monkeypatch.setattr(cleaning, "sorted_out", lambda feed, raw: cleaned.append(raw) or sorted_out(feed, raw))
+
+    write_snapshots(warehouse, SALE, Listings(spark, str(tmp_path), SALE).raw, [march(1)])
+
+    assert cleaned[0].selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+    assert warehouse.read(SNAPSHOTS).count() == 12_000
