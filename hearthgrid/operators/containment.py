@@ -9,10 +9,14 @@ ground between them that is wholly inside or wholly outside. A span is one clust
 Most points land on that ground and match by two comparisons. Only those among a cluster's handful of edges need a
 crossing test (Shimrit, 1962), so the cost of a match does not grow with the size of the polygon. Strips are worked
 out independently, so the index of one huge polygon is built by many tasks.
+
+An index too large to broadcast has a sketch of one bigint per cell, whose bits mark the slices that spans cover. Only
+points and spans that share a slice are then shuffled.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +26,7 @@ from hearthgrid.functions.sphere import is_point
 from hearthgrid.operators.joins import Lookup
 from hearthgrid.operators.partitioning import spread
 from hearthgrid.operators.polygons import SHELL, Edge, edge_rows, grid_cell, in_strips
-from hearthgrid.scratch import stage
+from hearthgrid.scratch import materialize, stage
 
 # Edges through one point whose directions agree to this many decimals of a radian run along one line.
 ANGLE_DECIMALS = 9
@@ -30,6 +34,8 @@ ANGLE_DECIMALS = 9
 LONG_SPAN = 32
 # Edges are counted along one line per strip, at this share of its height, where no corner is likely to lie.
 COUNTING_LINE = 0.4142135623730951
+# From west to east, a cell has one slice for each bit of a bigint.
+SLICES = 64
 
 
 class ZoneIndex:
@@ -60,6 +66,7 @@ class ZoneIndex:
             has_long=F.bool_or("is_long"),
         )
         self._spans = Lookup.staged(staged)
+        self._sketch = None if self._spans.is_small else Lookup.of(_slices_by_cell(staged.rows))
         self._kinds_of_span = [False, True] if staged.metrics["has_long"] else [False]
         self.digest: int | None = staged.metrics["digest"]
 
@@ -105,19 +112,28 @@ class ZoneIndex:
             (spread(hashed, "_point") if self._spans.is_small else hashed)
             .withColumn("is_long", F.explode(F.lit(self._kinds_of_span)))
             .withColumn("cell", _cell(grid_cell(y, self._strips), self._grid_column("_x")))
+            .withColumn("_slices", self._slices_between("_x", "_x", self._grid_column("_x")))
             .drop("is_long")
         )
-        if are_few and not self._spans.is_small:
-            in_cell = self._spans.rows.join(F.broadcast(probes), ["cell", *self._by])
-        else:
-            in_cell = self._spans.join(probes, ["cell", *self._by])
-        met = in_cell.where((x >= F.col("west")) & (x < F.col("reach")))
+        met = self._with_spans(probes, are_few).where((x >= F.col("west")) & (x < F.col("reach")))
         around = F.when(x >= F.col("east"), SHELL).otherwise(_rings_around("_x", "_y"))
         # Filtering within the generator keeps the crossing test from being evaluated twice.
         classified = met.withColumn("rings", F.explode(F.filter(F.array(around), _is_shell_or_edge)))
         view = F.when(rings.isNull(), _view_from("_x", "_y")).alias("view")
         return classified.select("_point", *placed.columns, *self.zone, view)
 
+    def _with_spans(self, probes: DataFrame, are_few: bool) -> DataFrame:
+        """Each probe with the spans of its cell, among them all that it lies in."""
+        spans, keys = self._spans, ["cell", *self._by]
+        if are_few and not spans.is_small:
+            return spans.rows.join(F.broadcast(probes.drop("_slices")), keys)
+        if spans.is_small or not self._sketch.is_small:
+            return spans.join(probes.drop("_slices"), keys)
+        near = materialize(_in_slices(probes, self._sketch.rows))
+        # These probes lie in no other cells than the sketch has, so their own is no larger.
+        visited = _in_slices(spans.rows, _slices_by_cell(near)).drop("_slices")
+        return replace(spans, rows=visited).join_stored(near, keys)
+
     def _spans_of(self, polygons: DataFrame) -> DataFrame:
         strip = [*self._by, *self.zone, "polygon_id", "strip"]
         eastwards = Window.partitionBy(*strip).orderBy("west")
@@ -150,13 +166,32 @@ class ZoneIndex:
             .withColumn("grid_column", F.explode(F.sequence(self._grid_column("west"), self._grid_column("reach"))))
             .withColumn("edges", F.when(has_edges, F.col("edges")))
             .withColumn("cell", _cell(F.col("strip"), F.col("grid_column")))
+            .withColumn("_slices", self._slices_between("west", "reach", F.col("grid_column")))
         )
         # A point visits all spans of its cell, which is faster when they lie together in memory.
         return cells.drop("strip", "grid_column").sortWithinPartitions("cell")
 
-    def _grid_column(self, longitude: str) -> Column:
+    def _grid_column(self, longitude: str, parts: int = 1) -> Column:
         per_degree = F.when(F.col("is_long"), self._columns / LONG_SPAN).otherwise(self._columns)
-        return grid_cell(F.col(longitude), per_degree)
+        return grid_cell(F.col(longitude), per_degree * parts)
+
+    def _slices_between(self, west: str, east: str, grid_column: Column) -> Column:
+        """One bit for each slice of a grid column that an interval of longitudes touches."""
+        first, last = (self._grid_column(end, SLICES) - grid_column * SLICES for end in (west, east))
+        before, after = (F.greatest(untouched, F.lit(0)).cast("int") for untouched in (first, SLICES - 1 - last))
+        every = F.lit(-1).cast("bigint")
+        from_first = F.call_function("shiftleft", every, before)
+        return from_first.bitwiseAND(F.call_function("shiftrightunsigned", every, after))
+
+
+def _slices_by_cell(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("cell").agg(F.bit_or("_slices").alias("_marked"))
+
+
+def _in_slices(rows: DataFrame, sketch: DataFrame) -> DataFrame:
+    """The rows that touch a slice which a small sketch has marked."""
+    is_marked = F.col("_slices").bitwiseAND(F.col("_marked")) != 0
+    return rows.join(F.broadcast(sketch), "cell").where(is_marked).drop("_marked")
 
 
 def _cell(strip: Column, grid_column: Column) -> Column:

@@ -29,18 +29,29 @@ def _roads(allowed: DataFrame) -> DataFrame:
     return allowed.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), *edge.pointing_north()).distinct()
 
 
+def _in_cells_of(others: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows that share their grid cell with any of the others. One bigint marks the cells of a tile of 8 by 8."""
+    tile = F.expr("shiftleft(shiftright(strip, 3), 32) + shiftright(grid_column, 3)").alias("tile")
+    bit = F.expr("shiftleft(1L, int((strip & 7) * 8 + (grid_column & 7)))")
+    tiles = Lookup.of(others.groupBy(tile).agg(F.bit_or(bit).alias("marks")))
+    return tiles.join(rows.select("*", tile), ["tile"]).where(bit.bitwiseAND(F.col("marks")) != 0).select(*rows.columns)
+
+
 def closed_roads(roads: DataFrame, polygons: DataFrame, index: ZoneIndex) -> DataFrame:
     """Each road `a`, `b` with every `return_period` whose area has some part of it strictly inside.
 
     A road is cut wherever an edge meets it, which leaves stretches that are wet or dry throughout. A stretch is wet
     if the ground just beside it is on both hands, so one that runs along a zone's rim stays open.
+
+    Most roads are far from any shore and most shores from any road, so only cells that hold both are joined.
     """
     road, shore, share, hand = Edge.of_row(), Edge.of_struct(F.col("shore")), F.col("share"), F.col("hand")
     shores = in_cells(edge_rows(polygons, ["return_period"]), CELLS_PER_DEGREE)
-    nearby = Lookup.of(shores.select(*_CELL, F.struct(*Edge._fields).alias("shore")))
+    by_water = materialize(_in_cells_of(shores, in_cells(roads, CELLS_PER_DEGREE)))
+    nearby = Lookup.of(_in_cells_of(by_water, shores.select(*_CELL, F.struct(*Edge._fields).alias("shore"))))
     start, end = shore.side(road.x1, road.y1), shore.side(road.x2, road.y2)
     straddles = F.signum(road.side(shore.x1, shore.y1)) * F.signum(road.side(shore.x2, shore.y2)) <= 0
-    met = nearby.join(in_cells(roads, CELLS_PER_DEGREE), _CELL).where(straddles)
+    met = nearby.join_stored(by_water, _CELL).where(straddles)
     crossings = met.select(*roads.columns, F.try_divide(start, start - end).alias("share")).where(share.between(0, 1))
 
     cuts = crossings.unionByName(roads.withColumn("share", F.lit(0.0)))
@@ -67,7 +78,7 @@ def road_access(listings: DataFrame, stores: DataFrame, polygons: DataFrame, str
     """For each listing with a point and each flood scenario, the stores that roads lead to with and without it."""
     spark = listings.sparkSession
     scenarios = polygons.where(F.col("return_period").isin(*SCENARIOS))
-    inputs = (listings, stores, scenarios, moves(streets.segments(), [CAR]))
+    inputs = (listings, stores, scenarios, moves(streets.segments(), [CAR]).select("start", "end"))
     homes, stores, flood, allowed = side_by_side(spark, *[partial(materialize, rows) for rows in inputs])
     index, roads, _ = side_by_side(
         spark,
