@@ -66,8 +66,12 @@ def metres_to_flood(listings: DataFrame, polygons: DataFrame) -> DataFrame:
         lambda: ZoneIndex(flood.rows, [], by=by).locate(points, keys).select(*keys, F.lit(0.0)),
         lambda: SegmentIndex(_short_pieces(_with_covered_rim(edge_rows(flood.rows, by))), by).nearest(points, keys),
     )
-    least = to_edges.select(*keys, "distance_m").union(inside).groupBy(*keys).agg(F.min("distance_m"))
-    return Lookup.of(least.toDF(*keys, "m_to_flood")).join(homes.select("*", every_period), keys, "left")
+    # A point has at most two distances per scenario. They share one row, so a home is joined once for all scenarios.
+    measured = to_edges.select(*keys, "distance_m").union(inside)
+    by_point = Lookup.of(measured.groupBy(*POINT).agg(F.collect_list(F.struct(*by, "distance_m")).alias("_distances")))
+    own = F.filter("_distances", lambda distance: distance["return_period"] == F.col("return_period"))
+    scenarios = by_point.join_stored(homes, POINT, "left").select("*", every_period)
+    return scenarios.select(*dict.fromkeys([*keys, *homes.columns]), F.array_min(own["distance_m"]).alias("m_to_flood"))
 
 
 def flood_zone_distance(spark: SparkSession, data_dir: str) -> DataFrame:
