@@ -89,9 +89,9 @@ def test_refresh_enriches_only_what_changed_and_views_follow(spark, tables, ware
     enricher, findings, enriched = Enricher(around, routes), Enricher.findings, []
     afresh = enricher.enrich(sales.current())
 
-    def spy(self, points):
+    def spy(self, points, *options):
         enriched.append(sorted(row.longitude for row in points.collect()))
-        return findings(self, points)
+        return findings(self, points, *options)
 
     monkeypatch.setattr(Enricher, "findings", spy)
     warehouse.replace(CURRENT, sales.accepted().where(on_days([march(9)])).select(*sales.current().columns))
